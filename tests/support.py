@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from typing import NamedTuple
@@ -103,6 +104,20 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def for_each(check: Callable[..., None], *cases: object) -> None:
+    """Run a check on several inputs at once. Spark mostly waits on such small ones."""
+
+    def run(case: object) -> None:
+        try:
+            check(case)
+        except Exception as error:
+            error.add_note(f"Input: {case}")
+            raise
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(run, cases))
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """Return a result, or some of its columns, as sorted tuples with times in UTC."""
     table = _normalized(result)

@@ -23,7 +23,7 @@ def train_propensity(
     """Learn an outcome from the weeks before `cutoff`, store the model, and score the users."""
     users = materialize(propensity.snapshots(actions, outcome, cutoff, training_weeks))
     model = propensity.train(users, outcome, cutoff)
-    classifier.save(model, _model_path(output_dir, outcome.name))
+    classifier.save(actions.sparkSession, model, _model_path(output_dir, outcome.name))
     return propensity.predict(model, users, outcome, cutoff)
 
 
@@ -31,7 +31,7 @@ def score_propensity(
     actions: DataFrame, outcome: propensity.Outcome, cutoff: date, output_dir: str
 ) -> DataFrame:
     """Score the users at `cutoff` with the stored model of an outcome."""
-    model = classifier.load(_model_path(output_dir, outcome.name))
+    model = classifier.load(actions.sparkSession, _model_path(output_dir, outcome.name))
     users = propensity.snapshots(actions, outcome, cutoff, past_weeks=0)
     return propensity.predict(model, users, outcome, cutoff)
 
@@ -42,7 +42,7 @@ def train_incident_risk(
     """Learn from the incidents before `test_from`, store the model, and score the later points."""
     points = materialize(incidents.with_labels(incident_risk.describe(actions, grid), labels, grid))
     model = incident_risk.train(points, test_from)
-    classifier.save(model, _model_path(output_dir, "incident_risk"))
+    classifier.save(actions.sparkSession, model, _model_path(output_dir, "incident_risk"))
     return incident_risk.predict(model, points, test_from)
 
 
@@ -50,7 +50,7 @@ def score_incident_risk(
     actions: DataFrame, grid: utc.Grid, score_from: date, output_dir: str
 ) -> DataFrame:
     """Score the points from `score_from` with the stored model. Earlier ones are the baseline."""
-    model = classifier.load(_model_path(output_dir, "incident_risk"))
+    model = classifier.load(actions.sparkSession, _model_path(output_dir, "incident_risk"))
     return incident_risk.predict(model, incident_risk.describe(actions, grid), score_from)
 
 

@@ -48,14 +48,8 @@ def stretches(actions: DataFrame, start: date, end: date, min_days: int = 3) ->
     return levels.withColumns(edges)
 
 
-def _levels(points: pd.DataFrame, min_length: int) -> pd.DataFrame:
-    values = points["value"].to_numpy(float)
-    edges = [0, *_best_cuts(values, min(min_length, len(values))), len(values)]
-    rows = [(first, stop - 1, values[first:stop].mean()) for first, stop in pairwise(edges)]
-    return pd.DataFrame(rows, columns=["first_day", "last_day", "level"])
-
-
-def _best_cuts(values: np.ndarray, min_length: int) -> list[int]:
+def best_cuts(values: np.ndarray, min_length: int) -> list[int]:
+    """Return the positions at which the cheapest cutting of one series starts a new stretch."""
     size = len(values)
     penalty = np.log(size) * np.sum(np.diff(values) ** 2) / max(size - 1, 1)
     spread = np.full((size + 1, size + 1), np.inf)
@@ -76,3 +70,10 @@ def _best_cuts(values: np.ndarray, min_length: int) -> list[int]:
         budget -= spread[position, cut] + penalty
         cuts.append(position := cut)
     return cuts
+
+
+def _levels(points: pd.DataFrame, min_length: int) -> pd.DataFrame:
+    values = points["value"].to_numpy(float)
+    edges = [0, *best_cuts(values, min(min_length, len(values))), len(values)]
+    rows = [(first, stop - 1, values[first:stop].mean()) for first, stop in pairwise(edges)]
+    return pd.DataFrame(rows, columns=["first_day", "last_day", "level"])

@@ -30,18 +30,18 @@ def fit(examples: DataFrame, features: Sequence[str], label: str, ridge: float)
     return Pipeline(stages=[assembler, regression]).fit(training)
 
 
-def save(model: PipelineModel, path: str) -> None:
+def save(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Store `model` as the next version under `path`. It becomes visible only when complete."""
-    folder = Folder(SparkSession.active(), path)
+    folder = Folder(spark, path)
     draft = f"draft-{uuid.uuid4().hex}"
     model.save(f"{path}/{draft}")
     latest = folder.last_name("v[0-9]*")
     folder.move(draft, f"v{int(latest[1:]) + 1 if latest else 1:06d}")
 
 
-def load(path: str) -> PipelineModel:
+def load(spark: SparkSession, path: str) -> PipelineModel:
     """Load the latest version stored under `path`."""
-    latest = Folder(SparkSession.active(), path).last_name("v[0-9]*")
+    latest = Folder(spark, path).last_name("v[0-9]*")
     if latest is None:
         raise FileNotFoundError(f"No model has been saved under {path}")
     return PipelineModel.load(f"{path}/{latest}")

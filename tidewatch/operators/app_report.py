@@ -152,7 +152,8 @@ def _retention_panel(activity: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def _hourly_panel(actions: DataFrame, as_of: datetime) -> DataFrame:
-    hours = audience.hourly_active_by_os(filters.on_days(actions, [periods.yesterday(as_of)]))
+    one_day = filters.on_days(actions, [periods.yesterday(as_of)])
+    hours = audience.hourly_active_by_os(filters.identified(one_day))
     series = F.concat_ws("/", "service", "os")
     return _points(hours, F.lit("hourly"), series, "hour", "active_users")
 

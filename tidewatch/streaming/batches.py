@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
@@ -15,7 +16,7 @@ from tidewatch.functions.numeric import zero_if_null
 from tidewatch.workspace import cached
 
 # State grows with the audience, so it is kept on disk rather than on the executors' heap.
-STATE_SETTINGS = {
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -23,6 +24,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 def start_query(
     stream: DataFrame,
@@ -49,10 +52,13 @@ def start_query(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{interval.total_seconds():f} seconds")
-    # In update mode a batch without data emits nothing; the next one with data evicts as well.
-    idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append")}
-    with _defaults(stream.sparkSession, STATE_SETTINGS | idle_batches):
-        return writer.foreachBatch(on_batch).start()
+    spark = stream.sparkSession
+    with _STARTING:
+        settings = {key: spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
+        # A batch without data emits closed groups in append mode, and nothing in update mode.
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(mode == "append")
+        with _configured(spark, settings):
+            return writer.foreachBatch(on_batch).start()
 
 
 def with_batch_time(rows: DataFrame) -> DataFrame:
@@ -99,13 +105,16 @@ def total_increments(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session lacks while a query starts and takes its own copy."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings just while a query starts and takes its own copy of them."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

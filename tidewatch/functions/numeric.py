@@ -37,3 +37,8 @@ def sum_if(condition: Column, value: Column | str) -> Column:
     """Aggregate: the sum of `value` over the rows that meet `condition`; 0 if none does."""
     value = F.col(value) if isinstance(value, str) else value
     return zero_if_null(F.sum(F.when(condition, value)))
+
+
+def totals(*columns: str) -> list[Column]:
+    """Aggregates: the sum of each column, under the column's own name."""
+    return [F.sum(name).alias(name) for name in columns]

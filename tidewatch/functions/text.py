@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 MISSING = "n/a"
 
 
-def number(value: Column | str, pattern: str = "0") -> Column:
+def number(value: Column | str, pattern: Column | str = "0") -> Column:
     """`value` written with a decimal pattern such as `0.00` or `#,##0`; null shows as `n/a`.
 
     The double's exact value is rounded half-even. `format_string("%.2f")` would round half-up.
@@ -46,5 +46,5 @@ def lookup(table: Mapping, key: Column | str) -> Column:
     return F.try_element_at(entries, key)
 
 
-def _decimal(value: Column | str, pattern: str) -> Column:
+def _decimal(value: Column | str, pattern: Column | str) -> Column:
     return F.call_function("format_number", value, F.lit(pattern))

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import utc
 from tidewatch.operators import alerts, intraday, periods
-from tidewatch.operators.detector import DEFAULT_DETECTOR, Detector, newest
+from tidewatch.operators.detector import DEFAULT_DETECTOR, Detector
 from tidewatch.sinks import charts, outbox
 from tidewatch.sources.logs import LogPaths, read_actions
 from tidewatch.workspace import materialize
 
 JOB = "alerts"
+CHART_AXIS = "timestamp"
 
 
 def run(
@@ -36,13 +37,13 @@ def run(
     """
     detector = Detector(iqr_factor, history)
     series = materialize(run_series(read_actions(spark, logs), as_of, metrics, fill_gaps))
-    verdicts = materialize(newest(detector.check(series, ["metric"]), ["metric"]))
+    verdicts = materialize(alerts.latest_verdicts(series, detector))
     messages = alerts.raised(verdicts).select(
         F.col("metric").alias("subject"), "message", outbox.figures(*alerts.FIGURES)
     )
     publish_chart(series, as_of, output_dir, detector)
     outbox.publish_run(messages, output_dir, JOB, as_of, channel, outbox.MARKDOWN)
-    return alerts.with_change(verdicts.select("metric", "ts", *alerts.FIGURES, "alert"))
+    return alerts.with_change(verdicts)
 
 
 def run_series(

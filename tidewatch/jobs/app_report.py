@@ -13,6 +13,7 @@ from tidewatch.sources.logs import LogPaths, read_actions
 from tidewatch.workspace import materialize
 
 JOB = "app_report"
+CHART_AXIS = "string"
 
 
 def run(
@@ -27,8 +28,7 @@ def run(
     Returns the published figures. History is scanned once, for the text and the chart together.
     """
     actions = read_actions(spark, logs)
-    days = app_report.recent_days(actions, as_of)
-    activity = materialize(days.groupBy(days.columns).count())
+    activity = scan_history(actions, as_of)
     figures = materialize(app_report.figures(activity, as_of, weight="count"))
     message = app_report.message(app_report.lines(figures, as_of)).withColumn(
         "subject", F.lit(periods.yesterday(as_of).isoformat())
@@ -38,6 +38,12 @@ def run(
     return figures
 
 
+def scan_history(actions: DataFrame, as_of: datetime) -> DataFrame:
+    """Reduce the logs once to the `count` of rows per service, user, source and recent day."""
+    days = app_report.recent_days(actions, as_of)
+    return materialize(days.groupBy(days.columns).count())
+
+
 def publish_chart(
     activity: DataFrame, actions: DataFrame, as_of: datetime, output_dir: str
 ) -> DataFrame:

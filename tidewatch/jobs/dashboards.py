@@ -22,18 +22,22 @@ SKETCH_SCHEMA = "service string, day date, events long, sketch binary"
 
 def backfill_feed_metrics(feed_log: DataFrame, output_dir: str) -> DataFrame:
     """Replace the days of `feed_log` in the `feed_daily` table, and return the table."""
-    return _store(feed.daily_metrics(feed_log), f"{output_dir}/feed_daily", "date")
+    metrics, path = feed.daily_metrics(feed_log), f"{output_dir}/feed_daily"
+    tables.replace_partitions(metrics, path, ["date"], tiny=True)
+    return tables.read_table(feed_log.sparkSession, path, metrics.schema)
 
 
 def build_kpi_cube(actions: DataFrame, output_dir: str) -> DataFrame:
     """Replace the days of `actions` in the `kpi_cube` table, and return the table."""
-    return _store(segments.kpi_cube(actions), f"{output_dir}/kpi_cube", "day")
+    cube, path = segments.kpi_cube(actions), f"{output_dir}/kpi_cube"
+    tables.replace_partitions(cube, path, ["day"])
+    return tables.read_table(actions.sparkSession, path, cube.schema)
 
 
 def store_audience_sketches(actions: DataFrame, output_dir: str) -> None:
     """Replace the days of `actions`, which hold both logs, in the `audience_sketches` table."""
     path = f"{output_dir}/audience_sketches"
-    tables.replace_partitions(sketches.daily_sketches(actions), path, ["day"])
+    tables.replace_partitions(sketches.daily_sketches(actions), path, ["day"], tiny=True)
 
 
 def read_audience_sketches(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -65,8 +69,3 @@ def restate_figures(actions: DataFrame, end: date, output_dir: str) -> DataFrame
 
     difference = F.col("corrected") - F.col("reported")
     return figures.withColumn("difference", difference).where(F.col("difference") != 0)
-
-
-def _store(rows: DataFrame, path: str, day: str) -> DataFrame:
-    tables.replace_partitions(rows, path, [day])
-    return tables.read_table(rows.sparkSession, path, rows.schema)

@@ -14,6 +14,7 @@ from tidewatch.sources.logs import read_log
 from tidewatch.workspace import materialize
 
 JOB = "feed_report"
+CHART_AXIS = "date"
 
 
 def run(

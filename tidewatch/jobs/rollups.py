@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions import events, utc
+from tidewatch.functions.numeric import totals
 from tidewatch.operators import filters
 from tidewatch.sinks.versioned import VersionedTable
 
@@ -32,35 +33,47 @@ class Rollup:
 
     def table(self, spark: SparkSession, output_dir: str) -> VersionedTable:
         """Return the stored table."""
-        return VersionedTable(spark, f"{output_dir}/{self.name}", self.schema, F.col(self.partition))
-
-    def apply(self, actions: DataFrame, batch: str, output_dir: str) -> None:
+        path = f"{output_dir}/{self.name}"
+        return VersionedTable(spark, path, self.schema, F.col(self.partition))
+
+    def apply(
+        self,
+        actions: DataFrame,
+        batch: str,
+        output_dir: str,
+        touched: Collection[str] | None = None,
+    ) -> None:
         """Merge one batch of actions, unless a batch of that name was applied before."""
         changes = self.summarize(filters.identified(actions))
-        self.table(actions.sparkSession, output_dir).merge(changes, batch, self.combine)
+        self.table(actions.sparkSession, output_dir).merge(changes, batch, self.combine, touched)
 
-    def catch_up(self, actions: DataFrame, output_dir: str) -> DataFrame:
+    def catch_up(
+        self, actions: DataFrame, output_dir: str, complete_until: datetime | None = None
+    ) -> DataFrame:
         """Apply all that has arrived since the last call, a week of arrivals at a time.
 
         A batch is named after its latest `ingested_at`, and the next call resumes behind it, also
-        in the middle of a week or after a stop. Returns the table.
+        in the middle of a week or after a stop. For logs that are still being written, pass the
+        arrival time before which both are complete. Returns the table.
         """
         table = self.table(actions.sparkSession, output_dir)
         arrival = F.col("ingested_at")
-        applied = table.last_batch(prefix="through-")
-        if applied is not None:
-            actions = actions.where(arrival > F.timestamp_micros(F.lit(int(applied))))
-        weeks = actions.groupBy(utc.monday(utc.day(arrival))).agg(F.unix_micros(F.max(arrival)))
-        for monday, latest in sorted(weeks.collect()):
-            self.apply(_arrived(actions, monday, latest), f"through-{latest}", output_dir)
+        if (applied := table.last_batch(prefix="through-")) is not None:
+            actions = actions.where(arrival > utc.instant(utc.from_micros(int(applied))))
+        if complete_until is not None:
+            actions = actions.where(arrival < utc.instant(complete_until))
+        weeks = (
+            actions.groupBy(utc.monday(utc.day(arrival)).alias("monday"), self.partition)
+            .agg(F.unix_micros(F.max(arrival)).alias("latest"))
+            .groupBy("monday")
+            .agg(F.max("latest"), F.collect_set(F.col(self.partition).cast("string")))
+        )
+        for monday, latest, touched in sorted(weeks.collect()):
+            in_week = arrival.between(utc.instant(monday), utc.instant(utc.from_micros(latest)))
+            self.apply(actions.where(in_week), f"through-{latest}", output_dir, touched)
         return table.read()
 
 
-def _arrived(actions: DataFrame, first_day: date, last_micros: int) -> DataFrame:
-    last = F.timestamp_micros(F.lit(last_micros))
-    return actions.where(F.col("ingested_at").between(utc.instant(first_day), last))
-
-
 def _as_user_days(actions: DataFrame) -> DataFrame:
     return actions.select(
         *USER_DAY,
@@ -74,20 +87,18 @@ def _as_user_days(actions: DataFrame) -> DataFrame:
 
 def _combine_user_days(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*USER_DAY).agg(
-        *(F.sum(name).alias(name) for name in ("events", "views", "likes")),
+        *totals("events", "views", "likes"),
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),
     )
 
 
 def _as_sightings(actions: DataFrame) -> DataFrame:
-    return actions.select(
-        "service",
-        "user_id",
-        F.col("time").alias("first_time"),
-        F.col("day").alias("first_day"),
-        F.col("source").alias("first_source"),
-        F.col("time").alias("last_time"),
+    # Taking the least struct needs a sort, so a hash aggregation thins out the rows before it.
+    return actions.groupBy("service", "user_id", F.col("source").alias("first_source")).agg(
+        F.min("time").alias("first_time"),
+        utc.day(F.min("time")).alias("first_day"),
+        F.max("time").alias("last_time"),
     )
 
 

@@ -6,12 +6,14 @@ Each signal is held against what nearly all accounts stay below, so no limit is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions import utc
-from tidewatch.functions.numeric import zero_if_null
-from tidewatch.operators import filters
+from tidewatch.functions.numeric import totals, zero_if_null
+from tidewatch.operators import filters, intraday
 from tidewatch.operators.joins import broadcast_if_small
 from tidewatch.workspace import materialize
 
@@ -22,7 +24,9 @@ SUSPICIOUS_MULTIPLE = 3
 # With fewer pauses than this, an even rhythm may be chance.
 MIN_PAUSES = 20
 # Clocks may tick in whole seconds, so less variation between pauses cannot be told from none.
-CLOCK_NOISE_SECONDS = 0.3
+CLOCK_NOISE = timedelta(seconds=0.3)
+# An account's rows within one tick are one event, so redelivered rows do not make it a script.
+TICK = timedelta(seconds=0.1)
 
 
 def account_scores(actions: DataFrame) -> DataFrame:
@@ -30,8 +34,8 @@ def account_scores(actions: DataFrame) -> DataFrame:
 
     `peak_events` is the account's busiest quarter hour, `hours_per_day` its clock hours with
     activity per active day, and `steadiness` the mean of its pauses over their deviation.
-    Redelivered rows count once. Scores lie between 0 and 1. The verdict is `shared`, else
-    `scripted`, for a score of at least one half, and otherwise `ordinary`.
+    Scores lie between 0 and 1. The verdict is `shared`, else `scripted`, for a score of at least
+    one half, and otherwise `ordinary`.
     """
     accounts = materialize(_signals(actions))
     limits = accounts.agg(
@@ -62,39 +66,37 @@ def without_automated(actions: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def _signals(actions: DataFrame) -> DataFrame:
-    # Pauses are measured within a quarter hour, so no task sorts more of one account than that.
-    in_quarter = Window.partitionBy("user_id", "ts").orderBy("time")
-    pause = utc.micros_between(F.lag("time").over(in_quarter), "time") / 1e6
-    sums = [F.sum(name).alias(name) for name in ("events", "pauses", "total", "squares")]
-    mean = F.try_divide("total", "pauses")
+    # A quarter hour has 9,000 ticks, which bounds the list however busy an account is.
+    ticks = F.sort_array(F.collect_set(F.floor(F.unix_micros("time") / utc.micros(TICK))))
+    pause_count = F.size("ticks") - 1
+    pauses = F.zip_with(
+        F.slice("ticks", 1, pause_count), F.slice("ticks", 2, pause_count), lambda a, b: b - a
+    )
+    sums = totals("events", "pauses", "paused", "squares")
+    mean = F.try_divide("paused", "pauses")
     deviation = F.sqrt(F.greatest(F.try_divide("squares", "pauses") - mean**2, F.lit(0.0)))
-    steadiness = F.when(F.col("pauses") >= MIN_PAUSES, mean / (deviation + CLOCK_NOISE_SECONDS))
+    steadiness = F.when(F.col("pauses") >= MIN_PAUSES, mean / (deviation + CLOCK_NOISE / TICK))
     return (
         filters.identified(actions)
-        .select("user_id", "time", "service", "action")
-        .distinct()
-        .withColumn("ts", utc.floor("time", utc.QUARTER_HOUR))
-        .withColumn("pause", F.nullif(pause, F.lit(0.0)))
-        .groupBy("user_id", "ts")
-        .agg(
-            F.count("*").alias("events"),
-            F.count("pause").alias("pauses"),
-            F.sum("pause").alias("total"),
-            F.sum(F.col("pause") ** 2).alias("squares"),
+        .groupBy("user_id", intraday.quarter())
+        .agg(ticks.alias("ticks"))
+        .withColumns(
+            {
+                "events": F.size("ticks"),
+                "pauses": pause_count,
+                "paused": F.array_max("ticks") - F.array_min("ticks"),
+                "squares": F.aggregate(pauses, F.lit(0.0), lambda total, x: total + x * x),
+            }
         )
-        .groupBy("user_id", utc.day("ts"))
+        .groupBy("user_id")
         .agg(
             *sums,
             F.max("events").alias("peak_events"),
-            F.size(F.collect_set(utc.period_of_day("ts", utc.HOUR))).alias("hours"),
+            F.size(F.collect_set(utc.day("ts"))).alias("active_days"),
+            F.size(F.collect_set(utc.period_number("ts", utc.HOUR))).alias("active_hours"),
         )
-        .groupBy("user_id")
-        .agg(
-            *sums,
-            F.count("*").alias("active_days"),
-            F.max("peak_events").alias("peak_events"),
-            F.avg("hours").alias("hours_per_day"),
+        .withColumns(
+            {"steadiness": steadiness, "hours_per_day": F.col("active_hours") / F.col("active_days")}
         )
-        .withColumn("steadiness", steadiness)
         .select("user_id", "events", "active_days", *SIGNALS)
     )

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.functions.numeric import totals
 from tidewatch.operators import accounts
 from tidewatch.workspace import materialize
 
@@ -19,10 +20,7 @@ def assign(actions: DataFrame, clusters: int = 5) -> DataFrame:
     users = materialize(
         accounts.daily_actions(actions)
         .groupBy("user_id")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("views", "likes", "messages")),
-            F.count("*").cast("int").alias("active_days"),
-        )
+        .agg(*totals("views", "likes", "messages"), F.count("*").cast("int").alias("active_days"))
     )
     # Most users share their counts with many others, so k-means runs on far fewer, weighted rows.
     patterns = materialize(_with_vector(users.groupBy(*USAGE).count()))

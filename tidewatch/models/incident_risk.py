@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions import events, utc
-from tidewatch.functions.numeric import zero_if_null
+from tidewatch.functions.numeric import totals, zero_if_null
 from tidewatch.models import classifier
 from tidewatch.operators import filters, intraday
 
@@ -86,7 +86,7 @@ def _counts(actions: DataFrame, grid: utc.Grid) -> DataFrame:
         .groupBy("service", "position")
         .agg(
             F.count("*").alias("users"),
-            *(F.sum(name).alias(name) for name in ("events", "likes")),
+            *totals("events", "likes"),
             *(F.count_if(os).alias(os) for os in SYSTEMS),
         )
     )

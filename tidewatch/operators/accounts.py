@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions import events
-from tidewatch.functions.numeric import zero_if_null
+from tidewatch.functions.numeric import totals, zero_if_null
 from tidewatch.operators import filters
 from tidewatch.operators.detector import DEFAULT_DETECTOR, Detector, is_above
 from tidewatch.operators.per_series import apply_per_series
@@ -21,7 +21,7 @@ QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 def daily_events(actions: DataFrame) -> DataFrame:
     """Return the `events` of each service, day and user."""
-    user_days = filters.identified(actions).groupBy("service", "day", "user_id")
+    user_days = filters.attributed(actions).groupBy("service", "day", "user_id")
     return user_days.agg(F.count("*").alias("events"))
 
 
@@ -85,9 +85,9 @@ def top_users(actions: DataFrame, places: int = 10) -> DataFrame:
         .withColumn("rank", F.row_number().over(by_activity))
         .where(F.col("rank") <= places)
     )
-    totals = user_days.groupBy("service", "day").agg(F.sum("events").alias("total"))
+    day_totals = user_days.groupBy("service", "day").agg(F.sum("events").alias("total"))
     share = (F.col("events") / F.col("total")).alias("share")
-    return leaders.join(totals, ["service", "day"]).select(
+    return leaders.join(day_totals, ["service", "day"]).select(
         "service", "day", "rank", "user_id", "events", share, "events_day_ago"
     )
 
@@ -108,14 +108,14 @@ def daily_actions(actions: DataFrame) -> DataFrame:
 
 def profiles(actions: DataFrame) -> DataFrame:
     """Return one row per user: span, active days, longest streak, activity, CTR and main device."""
-    totals = [F.sum(name).alias(name) for name in ("views", "likes", "messages")]
+    sums = totals("views", "likes", "messages")
     # Along consecutive days the date and the row number rise together; a gap parts them.
     streak = F.unix_date("day") - F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
     usage = (
         daily_actions(actions)
         .withColumn("streak", streak)
         .groupBy("user_id", "streak")
-        .agg(F.min("day").alias("since"), F.max("day").alias("until"), *totals)
+        .agg(F.min("day").alias("since"), F.max("day").alias("until"), *sums)
         .withColumn("days", F.datediff("until", "since") + 1)
         .groupBy("user_id")
         .agg(
@@ -123,7 +123,7 @@ def profiles(actions: DataFrame) -> DataFrame:
             F.max("until").alias("last_day"),
             F.sum("days").cast("int").alias("active_days"),
             F.max("days").alias("longest_streak"),
-            *totals,
+            *sums,
         )
     )
     return usage.select("*", events.ctr()).join(_main_os(actions), "user_id", "left")

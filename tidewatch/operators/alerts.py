@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import text, utc
 from tidewatch.functions.numeric import quantile_of_sorted
-from tidewatch.operators.detector import DEFAULT_DETECTOR, Detector, is_outside
+from tidewatch.operators.detector import DEFAULT_DETECTOR, Detector, is_outside, newest
 
 # The marker that opens an alert of each direction, and how often it is repeated.
 MARKERS = {"peak": "🟢", "drop": "🔴", "flat": "🟡"}
@@ -23,6 +23,12 @@ MESSAGE = (
 )
 
 
+def latest_verdicts(series: DataFrame, detector: Detector = DEFAULT_DETECTOR) -> DataFrame:
+    """Return `metric, ts, value, prev, low, high, alert` for the newest point of each metric."""
+    checked = newest(detector.check(series, ["metric"]), ["metric"])
+    return checked.select("metric", "ts", *FIGURES, "alert")
+
+
 def with_change(checked: DataFrame) -> DataFrame:
     """Add the relative `deviation` from the preceding value, and the `direction` of the move.
 

@@ -9,43 +9,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions import events, text, utc
-from tidewatch.functions.numeric import zero_if_null
 from tidewatch.operators import audience, cohorts, filters, periods
 
 # The earliest day that the report shows, counted back from the run: last week's cohort.
 LOOKBACK_DAYS = 2 * cohorts.FIRST_WEEK
 
-# The report's figures in the order of its lines: metric and scope, and the column that holds it.
-FIGURES = {
-    ("dau", "app"): "app_dau",
-    ("new_users", "app"): "app_new",
-    ("activity", "app"): "activity",
-    ("dau", "feed"): "feed_dau",
-    ("dau", "msg"): "msg_dau",
-    ("dau", "both"): "both_dau",
-    ("new_users", "feed"): "feed_new",
-    ("new_users", "msg"): "msg_new",
-    ("new_users", "both"): "both_new",
-    ("avg_activity", "feed"): "feed_avg",
-    ("avg_activity", "msg"): "msg_avg",
-    ("avg_activity", "both"): "both_avg",
-}
+# The report's figures in the order of its lines: `metric/scope`, the daily column, the caption.
+FIGURES = (
+    ("dau/app", "app_dau", "Active users of the app"),
+    ("new_users/app", "app_new", "Users new to a service"),
+    ("activity/app", "activity", "Events in all"),
+    ("dau/feed", "feed_dau", "Active users, feed"),
+    ("dau/msg", "msg_dau", "Active users, messenger"),
+    ("dau/both", "both_dau", "Active users, both services"),
+    ("new_users/feed", "feed_new", "New users, feed"),
+    ("new_users/msg", "msg_new", "New users, messenger"),
+    ("new_users/both", "both_new", "New users, both services"),
+    ("avg_activity/feed", "feed_avg", "Events per user, feed"),
+    ("avg_activity/msg", "msg_avg", "Events per user, messenger"),
+    ("avg_activity/both", "both_avg", "Events per user, whole app"),
+)
+FIGURE_NAMES = [name for name, _, _ in FIGURES]
 PERIODS = ("yesterday", "day_ago", "week_ago")
 
 WORDING = {
-    "title": "App report for {figures} (in brackets: a day and a week earlier)",
-    "app_dau": "Active users of the app: {figures}",
-    "app_new": "Users new to a service: {figures}",
-    "activity": "Events in all: {figures}",
-    "feed_dau": "Active users, feed: {figures}",
-    "msg_dau": "Active users, messenger: {figures}",
-    "both_dau": "Active users, both services: {figures}",
-    "feed_new": "New users, feed: {figures}",
-    "msg_new": "New users, messenger: {figures}",
-    "both_new": "New users, both services: {figures}",
-    "feed_avg": "Events per user, feed: {figures}",
-    "msg_avg": "Events per user, messenger: {figures}",
-    "both_avg": "Events per user, whole app: {figures}",
+    "title": "App report for {} (in brackets: a day and a week earlier)",
+    **{name: f"{caption}: {{}}" for name, _, caption in FIGURES},
 }
 
 
@@ -67,54 +56,43 @@ def figures(activity: DataFrame, as_of: datetime, weight: str | None = None) ->
     compared. `weight` is as in `audience.daily_usage`.
     """
     days = dict(zip(PERIODS, periods.compared_days(as_of).values()))
-    on_compared_day = F.col("day").isin(*days.values())
-    daily = audience.daily_audience(activity.where(on_compared_day), weight).unionByName(
-        audience.new_users(activity).where(on_compared_day), allowMissingColumns=True
+    daily = audience.daily_audience(filters.on_days(activity, days.values()), weight).unionByName(
+        audience.new_users(activity), allowMissingColumns=True
     )
+    named = [F.col(column).alias(name) for name, column, _ in FIGURES]
+    every_figure = activity.sparkSession.tvf.explode(F.lit(FIGURE_NAMES)).toDF("figure")
 
-    def cell(metric: str, scope: str, period: str) -> Column:
-        if scope == events.APP and period != "yesterday":
-            return F.lit(None)
-        value = F.max(F.when(F.col("day") == days[period], F.col(FIGURES[metric, scope])))
-        return value if metric == "avg_activity" else zero_if_null(value)
+    def cell(period: str) -> Column:
+        value = F.max(F.when(F.col("day") == days[period], F.col("value")))
+        shown = F.coalesce(value, F.when(F.col("metric") != "avg_activity", 0.0))
+        return shown if period == "yesterday" else F.when(F.col("scope") != events.APP, shown)
 
-    rows = [
-        F.struct(
-            F.lit(metric).alias("metric"),
-            F.lit(scope).alias("scope"),
-            *(cell(metric, scope, period).cast("double").alias(period) for period in PERIODS),
-        )
-        for metric, scope in FIGURES
-    ]
-    return daily.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    parts = F.split("figure", "/")
+    return (
+        daily.unpivot("day", named, "figure", "value")
+        .unionByName(every_figure, allowMissingColumns=True)
+        .withColumns({"metric": parts[0], "scope": parts[1]})
+        .groupBy("metric", "scope")
+        .agg(*(cell(period).alias(period) for period in PERIODS))
+    )
 
 
 def lines(compared: DataFrame, as_of: datetime, wording: Mapping[str, str] = WORDING) -> DataFrame:
     """Word the result of `figures` as `line_no, figures, line`: a title, then one line each."""
-    value = {
-        period: F.when(F.col("metric") == "avg_activity", text.number(period, "0.0#")).otherwise(
-            text.number(period)
-        )
-        for period in PERIODS
-    }
-    shown = F.when(F.col("scope") == events.APP, value["yesterday"]).otherwise(
-        text.fill("{yesterday} ({day_ago}, {week_ago})", **value)
+    pattern = F.when(F.col("metric") == "avg_activity", "0.0#").otherwise("0")
+    value = {period: text.number(period, pattern) for period in PERIODS}
+    shown = (
+        F.when(F.col("name") == "title", f"{periods.yesterday(as_of):%d-%m-%Y}")
+        .when(F.col("scope") == events.APP, value["yesterday"])
+        .otherwise(text.fill("{yesterday} ({day_ago}, {week_ago})", **value))
+    )
+    figure = F.concat_ws("/", "metric", "scope")
+    title = F.when(figure == FIGURE_NAMES[0], "title")
+    return compared.withColumn("name", F.explode(F.array_compact(F.array(title, figure)))).select(
+        F.array_position(F.lit(["title", *FIGURE_NAMES]), F.col("name")).cast("int").alias("line_no"),
+        shown.alias("figures"),
+        F.replace(text.lookup(wording, "name"), F.lit("{}"), shown).alias("line"),
     )
-
-    def line(line_no: int, name: str, content: Column) -> Column:
-        return F.struct(
-            F.lit(line_no).alias("line_no"),
-            content.alias("figures"),
-            text.fill(wording[name], figures=content).alias("line"),
-        )
-
-    title = line(1, "title", F.lit(f"{periods.yesterday(as_of):%d-%m-%Y}"))
-    per_figure = []
-    for position, ((metric, scope), name) in enumerate(FIGURES.items()):
-        own = line(position + 2, name, F.col("shown"))
-        is_figure = (F.col("metric") == metric) & (F.col("scope") == scope)
-        per_figure.append(F.when(is_figure, F.array(own) if position else F.array(title, own)))
-    return compared.withColumn("shown", shown).select(F.inline(F.coalesce(*per_figure)))
 
 
 def message(report_lines: DataFrame) -> DataFrame:

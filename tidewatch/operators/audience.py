@@ -12,13 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions import events, utc
-from tidewatch.functions.numeric import round_half_even, sum_if
+from tidewatch.functions.numeric import round_half_even, sum_if, totals
 from tidewatch.operators import filters, periods
-
-
-def known(activity: DataFrame) -> DataFrame:
-    """Keep the activity that has both a user and a day."""
-    return activity.where(events.has_user() & F.col("day").isNotNull())
+from tidewatch.operators.joins import join_users
+from tidewatch.workspace import materialize
 
 
 def daily_usage(activity: DataFrame, weight: str | None = None) -> DataFrame:
@@ -37,6 +34,12 @@ def daily_usage(activity: DataFrame, weight: str | None = None) -> DataFrame:
     )
 
 
+def users_of_both(activity: DataFrame) -> DataFrame:
+    """Return the `daily_usage` of the users who were in both services on that day."""
+    usage = daily_usage(filters.attributed(activity))
+    return usage.where((F.col("feed_rows") > 0) & (F.col("msg_rows") > 0))
+
+
 def daily_audience(activity: DataFrame, weight: str | None = None) -> DataFrame:
     """Return each day's exact users, total `activity` and rows per user, to two decimals.
 
@@ -69,7 +72,7 @@ def daily_audience(activity: DataFrame, weight: str | None = None) -> DataFrame:
 
 def service_dau(activity: DataFrame) -> DataFrame:
     """Return the users of the feed, the messenger, both and either, for each day that has any."""
-    audience = daily_audience(known(activity))
+    audience = daily_audience(filters.attributed(activity))
     return audience.select("day", "feed_dau", "msg_dau", "both_dau", "app_dau")
 
 
@@ -79,16 +82,17 @@ def service_avg_activity(activity: DataFrame) -> DataFrame:
 
 
 def first_days(activity: DataFrame) -> DataFrame:
-    """Return `user_id, feed_first, msg_first`; null for a service that the user never used.
+    """Return each user's `feed_first` and `msg_first` day, null if never used, and input `rows`.
 
     It needs all history: a lower date bound would turn returning users into new ones.
     """
     return (
-        known(activity)
+        filters.attributed(activity)
         .groupBy("user_id")
         .agg(
             F.min(F.when(events.in_feed(), F.col("day"))).alias("feed_first"),
             F.min(F.when(events.in_messenger(), F.col("day"))).alias("msg_first"),
+            F.count("*").alias("rows"),
         )
     )
 
@@ -118,7 +122,7 @@ def new_users(activity: DataFrame) -> DataFrame:
 
 def source_starts(activity: DataFrame) -> DataFrame:
     """Return the `start_date` of each user under each `source` in each service."""
-    pairs = known(activity).groupBy("service", "user_id", "source")
+    pairs = filters.attributed(activity).groupBy("service", "user_id", "source")
     return pairs.agg(F.min("day").alias("start_date"))
 
 
@@ -150,7 +154,7 @@ def user_day_sets(activity: DataFrame) -> DataFrame:
         return F.sort_array(F.collect_list(F.when(F.col(rows) > 0, F.col("day"))))
 
     sets = (
-        daily_usage(known(activity))
+        daily_usage(filters.attributed(activity))
         .groupBy("user_id")
         .agg(days_with("feed_rows").alias("feed_days"), days_with("msg_rows").alias("msg_days"))
         .withColumn("both_days", F.array_intersect("feed_days", "msg_days"))
@@ -159,5 +163,19 @@ def user_day_sets(activity: DataFrame) -> DataFrame:
     return sets.withColumn("active_days", in_either)
 
 
+def messages_of_feed_users(actions: DataFrame) -> DataFrame:
+    """Keep the messages whose sender also used the feed on the same day."""
+    senders = materialize(
+        users_of_both(actions)
+        .groupBy("user_id")
+        .agg(F.collect_list("day").alias("both_days"), *totals("msg_rows"))
+    )
+    return (
+        join_users(actions.where(events.in_messenger()), senders, weight="msg_rows")
+        .where(F.array_contains("both_days", F.col("day")))
+        .select(actions.columns)
+    )
+
+
 def _per_user(rows: str, users: str) -> Column:
     return round_half_even(F.try_divide(rows, users), 2)

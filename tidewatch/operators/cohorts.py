@@ -5,6 +5,7 @@ A cohort is defined by users' first appearance, so the input must reach back ove
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
@@ -12,14 +13,16 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import events, text, utc
 from tidewatch.functions.numeric import round_half_even, sum_if
-from tidewatch.operators import filters
+from tidewatch.operators import audience, filters
+from tidewatch.operators.joins import join_users
+from tidewatch.workspace import materialize
 
 FIRST_WEEK = 7
 
 
 def user_days(activity: DataFrame) -> DataFrame:
     """Return the distinct, complete `service, user_id, day` of `activity`."""
-    return activity.select("service", "user_id", "day").dropna().distinct()
+    return filters.attributed(activity).select("service", "user_id", "day").distinct()
 
 
 def with_age(days: DataFrame) -> DataFrame:
@@ -43,21 +46,45 @@ def cohort_retention(activity: DataFrame, ages: int = FIRST_WEEK) -> DataFrame:
     )
 
 
+def with_shares(retention: DataFrame) -> DataFrame:
+    """Add to `cohort_retention` the `share` of its cohort that each row stands for."""
+    size = F.first("retained").over(Window.partitionBy("service", "cohort_day").orderBy("age"))
+    return retention.withColumn("share", F.col("retained") / size)
+
+
+def member_actions(actions: DataFrame, cohort_days: Collection[date]) -> DataFrame:
+    """Keep each user's rows in the services that they first used on one of `cohort_days`."""
+    rows = filters.identified(actions)
+    members = materialize(
+        audience.first_days(rows).where(
+            F.col("feed_first").isin(*cohort_days) | F.col("msg_first").isin(*cohort_days)
+        )
+    )
+    cohort_day = F.when(events.in_feed(), F.col("feed_first")).otherwise(F.col("msg_first"))
+    return (
+        join_users(rows, members, weight="rows")
+        .select(*actions.columns, cohort_day.alias("cohort_day"))
+        .where(F.col("cohort_day").isin(*cohort_days))
+    )
+
+
+def compared_cohorts(as_of: datetime) -> tuple[date, date]:
+    """Return the days of the latest cohort that has had a whole week, and of the one a week older."""
+    return utc.days_before(as_of, FIRST_WEEK), utc.days_before(as_of, 2 * FIRST_WEEK)
+
+
 def week_over_week(retention: DataFrame, as_of: datetime) -> DataFrame:
     """Lay the `cohort_retention` of the cohorts from one and two weeks ago on one date axis.
 
     Each non-empty cohort gets all seven ages, with `norm_retention` as a share of its size.
     """
-    current, previous = (utc.days_before(as_of, weeks * FIRST_WEEK) for weeks in (1, 2))
+    current, previous = compared_cohorts(as_of)
     week = text.lookup({current: "current", previous: "previous"}, "cohort_day")
+    curve = F.array(*(sum_if(F.col("age") == age, "retained") for age in range(FIRST_WEEK)))
     curves = (
         retention.where(F.col("cohort_day").isin(current, previous))
         .groupBy("service", "cohort_day")
-        .agg(
-            F.array(*(sum_if(F.col("age") == age, "retained") for age in range(FIRST_WEEK))).alias(
-                "curve"
-            )
-        )
+        .agg(curve.alias("curve"))
     )
     return curves.select("*", F.posexplode("curve").alias("age", "retained")).select(
         "service",

@@ -5,17 +5,20 @@ These operators need the `ingested_at` column.
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions import events, utc
-from tidewatch.functions.numeric import sum_if
-from tidewatch.operators import filters, periods
+from tidewatch.functions.numeric import sum_if, totals
+from tidewatch.operators import filters, intraday, periods
+from tidewatch.operators.detector import DEFAULT_DETECTOR, Detector
 from tidewatch.operators.quantiles import exact_quantiles
 
 DELAY_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+WAIT_MINUTES = (0, 1, 2, 5, 10, 15, 30, 60, 180, 720, 1440)
 
 # Most delays are a few seconds. In microseconds, 20 bits make buckets of about one second.
 DELAY_BUCKET_BITS = 20
@@ -49,7 +52,7 @@ def delay_profile(actions: DataFrame) -> DataFrame:
     """
     rows = filters.timed(actions).withColumn("delay", events.delay_micros())
     group = ["service", "day"]
-    quarter_end = utc.shift(utc.floor("time", utc.QUARTER_HOUR), utc.QUARTER_HOUR)
+    quarter_end = intraday.closing_time(grace=timedelta(0))
     counts = rows.groupBy(group).agg(
         F.count("*").alias("row_count"),
         F.max("delay").alias("max_delay"),
@@ -63,6 +66,87 @@ def delay_profile(actions: DataFrame) -> DataFrame:
     )
 
 
+def completeness(
+    actions: DataFrame, waits: Sequence[int] = WAIT_MINUTES, enough: float = 0.95
+) -> DataFrame:
+    """Show what waiting `wait_minutes` past the end of a quarter hour buys, per service.
+
+    `row_share` is the part of all rows that has arrived by then, and `quarter_share` the part of
+    the quarter hours that have `enough` of theirs. It is the basis for choosing a grace period.
+    """
+    overdue = utc.micros_between(intraday.closing_time(grace=timedelta(0)), "ingested_at")
+    arrived = (
+        F.struct(
+            F.lit(wait).alias("wait_minutes"),
+            F.count_if(overdue < utc.micros(wait * utc.MINUTE)).alias("arrived"),
+        )
+        for wait in waits
+    )
+    is_complete = F.col("arrived") / F.col("rows") >= enough
+    return (
+        filters.timed(actions)
+        .groupBy("service", intraday.quarter())
+        .agg(F.count("*").alias("rows"), F.array(*arrived).alias("waits"))
+        .select("service", "rows", F.inline("waits"))
+        .groupBy("service", "wait_minutes")
+        .agg(
+            (F.sum("arrived") / F.sum("rows")).alias("row_share"),
+            F.avg(is_complete.cast("int")).alias("quarter_share"),
+        )
+    )
+
+
+def repeat_inflation(actions: DataFrame) -> DataFrame:
+    """Return each day's views, likes and messages as `reported`, and `unique` without repeats."""
+    metric = (
+        F.when(events.in_messenger(), "messages")
+        .when(events.is_view(), "views")
+        .when(events.is_like(), "likes")
+    )
+    return (
+        filters.identified(actions)
+        .where(metric.isNotNull())
+        .groupBy(metric.alias("metric"), "user_id", "time", "source", "os")
+        .count()
+        .groupBy(utc.day("time").alias("day"), "metric")
+        .agg(F.sum("count").alias("reported"), F.count("*").alias("unique"))
+        .withColumn("inflation", F.col("reported") / F.col("unique") - 1)
+    )
+
+
+def alert_revisions(
+    actions: DataFrame, grace: timedelta = intraday.GRACE, detector: Detector = DEFAULT_DETECTOR
+) -> DataFrame:
+    """Compare the alerts on the rows that came before their quarter hour closed with those on all.
+
+    The `outcome` is `confirmed`, `withdrawn` for a false alarm that late rows explain, as after a
+    stalled delivery, or `missed` for a breach that only the complete data shows.
+    """
+    is_on_time = F.col("ingested_at") < intraday.closing_time(grace)
+    per_user = (
+        filters.timed(actions)
+        .groupBy(intraday.quarter(), "user_id", is_on_time.alias("on_time"))
+        .agg(*intraday.row_counts())
+        .withColumn("live", F.explode(F.array_distinct(F.array("on_time", F.lit(False)))))
+        .groupBy("live", "ts", "user_id")
+        .agg(*totals(*intraday.ROW_COUNTS))
+    )
+    points = intraday.feed_points(intraday.sum_users(per_user, "live", "ts"), "live")
+    checked = detector.check(intraday.as_series(points, keep=["live", "ts"]), ["live", "metric"])
+    live, alert = F.col("live"), F.col("alert")
+    was_raised, is_true = F.bool_or(alert & live), F.bool_or(alert & ~live)
+    outcome = F.when(was_raised & is_true, "confirmed").when(was_raised, "withdrawn")
+    return (
+        checked.groupBy("metric", "ts")
+        .agg(
+            F.max(F.when(live, F.col("value"))).alias("live_value"),
+            F.max(F.when(~live, F.col("value"))).alias("final_value"),
+            outcome.when(is_true, "missed").alias("outcome"),
+        )
+        .where(F.col("outcome").isNotNull())
+    )
+
+
 def reported_and_corrected(actions: DataFrame, end: date) -> DataFrame:
     """Return `service, day, metric, reported, corrected` for every day before `end`.
 

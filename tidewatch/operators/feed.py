@@ -8,35 +8,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions import events, utc
-from tidewatch.functions.numeric import zero_if_null
+from tidewatch.functions.numeric import totals, zero_if_null
 from tidewatch.operators import cohorts, filters
 
 # A standard error below this is rounding noise, and dividing by it would invent significance.
 SMALLEST_STD_ERROR = 1e-7
 
 
-def metrics_by(feed: DataFrame, *keys: Column | str) -> DataFrame:
-    """Return `dau, views, likes, ctr` per group. Users count whatever their action."""
-    dau = F.count_distinct("user_id").alias("dau")
-    return feed.groupBy(*keys).agg(dau, events.views(), events.likes()).select("*", events.ctr())
-
-
 def daily_metrics(feed: DataFrame) -> DataFrame:
-    """Return `date, dau, views, likes, ctr` for every day that has feed rows."""
-    return metrics_by(filters.timed(feed), F.col("day").alias("date"))
+    """Return `date, dau, views, likes, ctr` of each day with rows. Any action makes a user active."""
+    return (
+        filters.timed(feed)
+        .groupBy(F.col("day").alias("date"))
+        .agg(F.count_distinct("user_id").alias("dau"), events.views(), events.likes())
+        .select("*", events.ctr())
+    )
 
 
 def local_day_metrics(feed: DataFrame, zones: Sequence[str]) -> DataFrame:
-    """Return the daily metrics per `zone` and `local_day`, with each zone's own midnights."""
-    local_days = [
-        F.struct(
-            F.lit(zone).alias("zone"),
-            utc.day(F.from_utc_timestamp("time", zone)).alias("local_day"),
-        )
-        for zone in dict.fromkeys(zones)
-    ]
-    zoned = filters.identified(feed).select("user_id", "action", F.inline(F.array(*local_days)))
-    return metrics_by(zoned, "zone", "local_day")
+    """Return the daily metrics per `zone` and `local_day`, with each zone's own midnights.
+
+    Rows are grouped by their dates in all zones at once and copied per zone only after the
+    shuffle, so a further zone costs little.
+    """
+    local_days = {zone: utc.day(F.from_utc_timestamp("time", zone)) for zone in zones}
+    user_days = (
+        filters.identified(feed)
+        .withColumns(local_days)
+        .groupBy("user_id", *local_days)
+        .agg(events.views(), events.likes())
+        .repartition("user_id")
+        .select("*", F.explode(F.map_from_arrays(F.lit(list(local_days)), F.array(*local_days))))
+        .groupBy("user_id", F.col("key").alias("zone"), F.col("value").alias("local_day"))
+        .agg(*totals("views", "likes"))
+    )
+    return _sum_user_days(user_days, "zone", "local_day")
 
 
 def metrics_by_tenure(feed: DataFrame) -> DataFrame:
@@ -53,12 +59,7 @@ def metrics_by_tenure(feed: DataFrame) -> DataFrame:
         .when(age < 28, "first_month")
         .otherwise("older")
     )
-    return (
-        cohorts.with_age(user_days)
-        .groupBy("day", tenure.alias("tenure"))
-        .agg(F.count("*").alias("dau"), *(F.sum(name).alias(name) for name in ("views", "likes")))
-        .select("*", events.ctr())
-    )
+    return _sum_user_days(cohorts.with_age(user_days), "day", tenure.alias("tenure"))
 
 
 def source_ctr_test(feed: DataFrame) -> DataFrame:
@@ -101,3 +102,8 @@ def source_ctr_test(feed: DataFrame) -> DataFrame:
     )
     std_error = F.when(F.col("std_error") >= SMALLEST_STD_ERROR, F.col("std_error"))
     return weeks.withColumn("z", (F.col("ads_ctr") - F.col("organic_ctr")) / std_error)
+
+
+def _sum_user_days(user_days: DataFrame, *keys: Column | str) -> DataFrame:
+    counts = user_days.groupBy(*keys).agg(F.count("*").alias("dau"), *totals("views", "likes"))
+    return counts.select("*", events.ctr())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions import text, utc
@@ -26,42 +26,39 @@ PANELS = {"dau": "dau", "views": "likes_views", "likes": "likes_views", "ctr": "
 HEADROOM = {"dau": 1.3, "likes_views": 1.2, "ctr": 1.3}
 
 
-def report_rows(feed_log: DataFrame, as_of: datetime, days: int = REPORT_DAYS) -> DataFrame:
-    """Keep the rows of the last `days` complete days."""
-    return filters.during(feed_log, utc.days_before(as_of, days), utc.days_before(as_of, 0))
-
-
 def recent_metrics(feed_log: DataFrame, as_of: datetime, days: int = REPORT_DAYS) -> DataFrame:
     """Return the daily metrics of the last `days` complete days. An empty day has no row."""
-    return feed.daily_metrics(report_rows(feed_log, as_of, days))
+    start, today = utc.days_before(as_of, days), utc.days_before(as_of, 0)
+    return feed.daily_metrics(filters.during(feed_log, start, today))
+
+
+def headline(template: str = HEADLINE) -> Column:
+    """The Markdown headline of a row of daily metrics."""
+    plain = {name: F.col(name) for name in ("date", "dau", "views", "likes")}
+    return text.fill(template, **plain, ctr=text.number("ctr", "0.00"))
 
 
 def with_headline(metrics: DataFrame, as_of: datetime, template: str = HEADLINE) -> DataFrame:
-    """Add `message` to daily metrics: the Markdown headline on yesterday's row, else null."""
-    headline = text.fill(
-        template,
-        date=F.col("date"),
-        dau=F.col("dau"),
-        views=F.col("views"),
-        likes=F.col("likes"),
-        ctr=text.number("ctr", "0.00"),
-    )
+    """Add `message` to daily metrics: the headline on yesterday's row, and null elsewhere."""
     is_yesterday = F.col("date") == periods.yesterday(as_of)
-    return metrics.withColumn("message", F.when(is_yesterday, headline))
+    return metrics.withColumn("message", F.when(is_yesterday, headline(template)))
 
 
 def chart_series(metrics: DataFrame) -> DataFrame:
-    """Return `panel, series, x, y, label, y_max`: labelled points and each panel's axis ceiling."""
-    points = metrics.unpivot("date", list(METRICS), "series", "y").withColumn(
-        "panel", text.lookup(PANELS, "series")
-    )
-    label = F.when(F.col("series") == "ctr", text.number("y", "0.0000")).otherwise(text.number("y"))
+    """Return `panel, series, x, y, label`, with each panel's axis ceiling `y_max` and its label."""
+    is_ctr = F.col("series") == "ctr"
     peak = F.max("y").over(Window.partitionBy("panel"))
-    return points.select(
-        "panel",
-        "series",
-        F.col("date").alias("x"),
-        "y",
-        label.alias("label"),
-        (peak * text.lookup(HEADROOM, "panel")).alias("y_max"),
+    points = (
+        metrics.unpivot("date", list(METRICS), "series", "y")
+        .withColumn("panel", text.lookup(PANELS, "series"))
+        .select(
+            "panel",
+            "series",
+            F.col("date").alias("x"),
+            "y",
+            text.number("y", F.when(is_ctr, "0.0000").otherwise("0")).alias("label"),
+            (peak * text.lookup(HEADROOM, "panel")).alias("y_max"),
+        )
     )
+    as_ratio, as_count = text.number("y_max", "#,##0.00"), text.thousands(F.col("y_max"))
+    return points.withColumn("y_max_label", F.when(is_ctr, as_ratio).otherwise(as_count))

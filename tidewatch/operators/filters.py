@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date, datetime
 from functools import reduce
 
@@ -23,6 +23,11 @@ def identified(actions: DataFrame) -> DataFrame:
     return actions.where(events.is_identified())
 
 
+def attributed(rows: DataFrame) -> DataFrame:
+    """Keep the rows that have both a user and a `day`; they need no `time` column."""
+    return rows.where(events.has_user() & F.col("day").isNotNull())
+
+
 def before(actions: DataFrame, end: date | datetime) -> DataFrame:
     """Keep the rows timed before `end`."""
     return actions.where(_is_before(end))
@@ -33,10 +38,12 @@ def during(actions: DataFrame, start: date | datetime, end: date | datetime) ->
     return actions.where(_is_from(start) & _is_before(end))
 
 
-def on_days(actions: DataFrame, days: Iterable[date]) -> DataFrame:
-    """Keep the rows timed on any of `days`."""
+def on_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
+    """Keep the rows of any of `days`, from actions or from rows that only have a `day`."""
+    if "time" not in rows.columns:
+        return rows.where(F.col("day").isin(*days))
     on_each = (_is_from(day) & _is_before(day + utc.DAY) for day in days)
-    return actions.where(reduce(operator.or_, on_each, F.lit(False)))
+    return rows.where(reduce(operator.or_, on_each, F.lit(False)))
 
 
 def _is_from(start: date | datetime) -> Column:

@@ -1,4 +1,7 @@
-"""The incidents that people on call have noted, as labels on a time axis."""
+"""The incidents that people on call have noted, set against the time axis and the alerts.
+
+An incident lasts from `started_at` to before `ended_at`. One without a later end is skipped.
+"""
 
 from __future__ import annotations
 
@@ -8,20 +11,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions import utc
+from tidewatch.functions.events import FEED, MESSENGER, SERVICES
+from tidewatch.operators import intraday
+from tidewatch.operators.detector import DEFAULT_DETECTOR, Detector
 
 
 def with_labels(points: DataFrame, incidents: DataFrame, grid: utc.Grid) -> DataFrame:
-    """Add `labelled` to `points(service, position)`: whether the period overlaps an incident.
+    """Add `labelled` to `points(service, position)`: whether the period overlaps an incident."""
+    covered = _periods(incidents, grid).select("service", "position", F.lit(True).alias("labelled"))
+    labelled = points.join(covered.distinct(), ["service", "position"], "left")
+    return labelled.fillna({"labelled": False})
+
 
-    An incident lasts from `started_at` to before `ended_at`. One without a later end is skipped.
+def detection(
+    actions: DataFrame, incidents: DataFrame, grid: utc.Grid, detector: Detector = DEFAULT_DETECTOR
+) -> DataFrame:
+    """Return, for each incident, the `alerts` on its service's metrics and how soon the first came.
+
+    The detector runs on the unbroken `grid`. An alert is known when its period has ended.
     """
+    service = F.when(F.col("metric").startswith("messages"), MESSENGER).otherwise(FEED)
+    series = intraday.as_series(intraday.unbroken_metrics(actions, grid))
+    alerts = (
+        detector.check(series, ["metric"])
+        .where("alert")
+        .select(service.alias("service"), grid.position("ts").alias("position"), "ts")
+    )
+    waited = utc.micros_between("started_at", utc.shift(F.min("ts"), grid.step))
+    return (
+        _periods(incidents, grid)
+        .join(alerts, ["service", "position"], "left")
+        .groupBy("service", "started_at", "ended_at")
+        .agg(
+            F.count("ts").alias("alerts"),
+            (waited / utc.micros(utc.MINUTE)).alias("minutes_to_detect"),
+        )
+    )
+
+
+def _periods(incidents: DataFrame, grid: utc.Grid) -> DataFrame:
+    """Repeat each distinct incident for every `position` of `grid` that it overlaps."""
     last_moment = utc.shift("ended_at", -datetime.resolution)
     first = F.greatest(grid.position("started_at"), F.lit(0))
     last = F.least(grid.position(last_moment), F.lit(grid.size - 1))
-    covered = (
-        incidents.where((F.col("ended_at") > F.col("started_at")) & (first <= last))
-        .select("service", F.explode(F.sequence(first, last)).alias("position"))
+    is_valid = F.col("service").isin(*SERVICES) & (F.col("ended_at") > F.col("started_at"))
+    return (
+        incidents.where(is_valid & (first <= last))
         .distinct()
-        .withColumn("labelled", F.lit(True))
+        .withColumn("position", F.explode(F.sequence(first, last)))
     )
-    return points.join(covered, ["service", "position"], "left").fillna({"labelled": False})

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions import events, utc
-from tidewatch.functions.numeric import sum_if
+from tidewatch.functions.numeric import sum_if, totals
 from tidewatch.operators import filters, periods
 
 METRICS = ("feed_users", "views", "likes", "ctr", "messages_users", "messages_sent")
+ROW_COUNTS = ("feed_rows", "views", "likes", "messages_sent")
+
+# How long after its end a quarter hour stays open for rows that are still on their way.
+GRACE = timedelta(minutes=5)
 
 
 def quarter() -> Column:
@@ -20,6 +24,11 @@ def quarter() -> Column:
     return utc.floor("time", utc.QUARTER_HOUR).alias("ts")
 
 
+def closing_time(grace: timedelta = GRACE) -> Column:
+    """When a row's quarter hour closes. A row that arrives then or afterwards is late."""
+    return utc.shift(utc.floor("time", utc.QUARTER_HOUR), utc.QUARTER_HOUR + grace)
+
+
 def closed_rows(actions: DataFrame, as_of: datetime) -> DataFrame:
     """Keep the rows of the quarter hours that have ended by `as_of`."""
     return filters.before(actions, utc.period_start(as_of, utc.QUARTER_HOUR))
@@ -32,7 +41,7 @@ def run_rows(actions: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def row_counts() -> list[Column]:
-    """Aggregates: the counts behind the metrics that can be added up across users and batches."""
+    """Aggregates: the `ROW_COUNTS`, which can be added up across users and batches."""
     return [
         F.count_if(events.in_feed()).alias("feed_rows"),
         events.views(),
@@ -46,7 +55,7 @@ def sum_users(per_user: DataFrame, *keys: str) -> DataFrame:
     return per_user.groupBy(*keys).agg(
         F.count_if(events.has_user() & (F.col("feed_rows") > 0)).alias("feed_users"),
         F.count_if(F.col("messages_sent") > 0).alias("messages_users"),
-        *(F.sum(name).alias(name) for name in ("feed_rows", "views", "likes", "messages_sent")),
+        *totals(*ROW_COUNTS),
     )
 
 
@@ -84,8 +93,7 @@ def zero_filled(counts: DataFrame, axis: DataFrame) -> DataFrame:
     """Add a row of zeros to `counts` for each row of `axis`, its keys, that it lacks."""
     measures = [name for name in counts.columns if name not in axis.columns]
     zeros = axis.withColumns({name: F.lit(0) for name in measures})
-    sums = (F.sum(name).alias(name) for name in measures)
-    return counts.unionByName(zeros).groupBy(*axis.columns).agg(*sums)
+    return counts.unionByName(zeros).groupBy(*axis.columns).agg(*totals(*measures))
 
 
 def unbroken_metrics(actions: DataFrame, grid: utc.Grid) -> DataFrame:

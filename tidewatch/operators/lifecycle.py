@@ -50,6 +50,24 @@ def rolling_active_users(activity: DataFrame) -> DataFrame:
     )
 
 
+def usage_frequency(actions: DataFrame, end: date, days: int = 28) -> DataFrame:
+    """Return how many `users` of each scope were active on how many of the `days` before `end`.
+
+    `share_at_least` is the part of the audience that came this often or more: its habitual core.
+    """
+    recent = filters.during(actions, utc.days_before(end, days), end)
+    histogram = (
+        _scope_periods(recent, F.col("day"), "day")
+        .groupBy("user_id", "scope")
+        .agg(F.count("*").cast("int").alias("active_days"))
+        .groupBy("scope", "active_days")
+        .agg(F.count("*").alias("users"))
+    )
+    scope = Window.partitionBy("scope")
+    at_least = F.sum("users").over(scope.orderBy(F.desc("active_days")))
+    return histogram.withColumn("share_at_least", at_least / F.sum("users").over(scope))
+
+
 def weekly_growth(actions: DataFrame, end: date) -> DataFrame:
     """Split each week's users before `end` into new, retained and returned; count those gone."""
     in_order = Window.partitionBy("user_id", "scope").orderBy("week")
@@ -179,7 +197,7 @@ def _first_time(condition: Column) -> Column:
 def _scope_periods(activity: DataFrame, period: Column, name: str) -> DataFrame:
     """Return the distinct `user_id, scope` and period, partitioned by user for later windows."""
     return (
-        audience.known(activity)
+        filters.attributed(activity)
         .select("user_id", "service", period.alias(name))
         .distinct()
         .repartition("user_id")

@@ -37,18 +37,23 @@ def with_channels(rows: DataFrame, destinations: DataFrame, default: str) -> Dat
 
 
 def report_figures(actions: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add to each of `runs(scope, as_of)` its `report_day`, and the `dau, activity` that it saw."""
-    rows = filters.timed(actions).select("*", events.scopes())
+    """Add the `report_day, dau, activity` that each of `runs` saw in its `scope`, feed or app."""
     totals = _running_totals(
-        rows.withColumnRenamed("day", "report_day"),
-        ["scope", "report_day"],
-        audiences={"dau": F.lit(True)},
-        counts=[F.count("*").alias("activity")],
+        filters.timed(actions).withColumnRenamed("day", "report_day"),
+        ["report_day"],
+        audiences={"feed_dau": events.in_feed(), "app_dau": F.lit(True)},
+        counts=[F.count_if(events.in_feed()).alias("feed_rows"), F.count("*").alias("app_rows")],
         runs=runs,
     )
+
+    def in_scope(figure: str) -> Column:
+        of_feed = F.when(F.col("scope") == events.FEED, F.col(f"feed_{figure}"))
+        return zero_if_null(of_feed.otherwise(F.col(f"app_{figure}")))
+
     dated = runs.withColumn("report_day", F.date_sub(utc.day("as_of"), 1))
-    seen = _as_seen_by(dated, totals, ["scope", "report_day"], "left")
-    return seen.withColumns({name: zero_if_null(name) for name in ("dau", "activity")})
+    return _as_seen_by(dated, totals, ["report_day"], "left").select(
+        *dated.columns, in_scope("dau").alias("dau"), in_scope("rows").alias("activity")
+    )
 
 
 def replay_alerts(

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions import events
-from tidewatch.functions.numeric import sum_if
+from tidewatch.functions.numeric import sum_if, totals, zero_if_null
 from tidewatch.operators import filters, intraday
 from tidewatch.operators.detector import DEFAULT_DETECTOR, Detector
+from tidewatch.workspace import materialize
 
 SEGMENT = ("service", "os", "source")
 
@@ -25,7 +26,7 @@ def kpi_cube(actions: DataFrame) -> DataFrame:
     `cube` with a distinct count would shuffle each user's day once per subset. Here the day is
     moved once, and its eight copies are made and merged again within the task.
     """
-    totals = [F.sum(name).alias(name) for name in ("events", "views", "likes")]
+    sums = totals("events", "views", "likes")
     subsets = [kept for size in range(len(SEGMENT) + 1) for kept in combinations(SEGMENT, size)]
     cells = F.inline(F.array(*map(_cube_cell, subsets)))
     return (
@@ -35,9 +36,9 @@ def kpi_cube(actions: DataFrame) -> DataFrame:
         .repartition("day", "user_id")
         .select("day", "user_id", "events", "views", "likes", cells)
         .groupBy("day", "user_id", "dims", *SEGMENT)
-        .agg(*totals)
+        .agg(*sums)
         .groupBy("day", "dims", *SEGMENT)
-        .agg(F.count("*").alias("users"), *totals)
+        .agg(F.count("*").alias("users"), *sums)
         .select("*", events.ctr())
     )
 
@@ -67,6 +68,50 @@ def period_comparison(actions: DataFrame, end: date) -> DataFrame:
     )
 
 
+def ctr_change(feed: DataFrame) -> DataFrame:
+    """Split each day's change in the feed's CTR among the systems and sources.
+
+    `rate_effect` is due to a segment liking more or less, and `mix_effect` to its share of the
+    views moving while its CTR differs from the rest. A segment without views on one of the two
+    days has only a mix effect. A day's effects add up to its `ctr_change`.
+    """
+    is_today = F.col("lag") == 0
+    paired = (
+        filters.identified(feed)
+        .where(F.col("action").isin(*events.ACTIONS))
+        .groupBy("day", "os", "source")
+        .agg(events.views(), events.likes())
+        .withColumn("lag", F.explode(F.lit([0, 1])))
+        .groupBy(F.date_add("day", "lag").alias("day"), "os", "source")
+        .agg(
+            *(sum_if(is_today, name).alias(f"{name}_now") for name in ("views", "likes")),
+            *(sum_if(~is_today, name).alias(f"{name}_then") for name in ("views", "likes")),
+        )
+    )
+    whole_day = Window.partitionBy("day")
+    figures = {}
+    for when in ("now", "then"):
+        all_views, all_likes = (F.sum(f"{n}_{when}").over(whole_day) for n in ("views", "likes"))
+        figures |= {
+            f"total_{when}": F.try_divide(all_likes, all_views),
+            f"part_{when}": F.try_divide(f"likes_{when}", all_views),
+            f"share_{when}": F.try_divide(f"views_{when}", all_views),
+            f"rate_{when}": F.try_divide(f"likes_{when}", f"views_{when}"),
+        }
+
+    def change(name: str) -> Column:
+        return F.col(f"{name}_now") - F.col(f"{name}_then")
+
+    def mean(name: str) -> Column:
+        return (F.col(f"{name}_now") + F.col(f"{name}_then")) / 2
+
+    rate_effect = zero_if_null(mean("share") * change("rate"))
+    mix_effect = change("part") - mean("total") * change("share") - rate_effect
+    effects = {"rate_effect": rate_effect, "mix_effect": mix_effect, "ctr_change": change("total")}
+    explained = paired.withColumns(figures).withColumns(effects)
+    return explained.where(F.col("ctr_change").isNotNull()).select("day", "os", "source", *effects)
+
+
 def anomaly_alerts(actions: DataFrame, detector: Detector = DEFAULT_DETECTOR) -> DataFrame:
     """Return the quarter hours in which a segment's `users` or `events` leave their own band."""
     series = (
@@ -87,11 +132,12 @@ def top_movers(
     `change` is a segment's rows at the alerting point minus those at the point before, and
     `total_change` the same for the whole service.
     """
-    segment_rows = filters.identified(actions).groupBy(*SEGMENT, intraday.quarter()).count()
-    totals = segment_rows.groupBy("service", "ts").agg(F.sum("count").alias("value"))
+    per_segment = filters.identified(actions).groupBy(*SEGMENT, intraday.quarter())
+    segment_rows = materialize(per_segment.count())
+    series = segment_rows.groupBy("service", "ts").agg(F.sum("count").alias("value"))
     prev_ts = F.lag("ts").over(Window.partitionBy("service").orderBy("ts"))
     compared_points = (
-        detector.check(totals, ["service"])
+        detector.check(series, ["service"])
         .withColumn("prev_ts", prev_ts)
         .where("alert")
         .select(

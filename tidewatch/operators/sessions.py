@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions import events, utc
+from tidewatch.functions.numeric import totals
 from tidewatch.operators import filters
 
 GAP = timedelta(minutes=30)
@@ -36,7 +37,6 @@ def merge_spans(spans: DataFrame, gap: timedelta = GAP) -> DataFrame:
     """Join a user's spans that overlap or lie at most `gap` apart, adding up their counts."""
     in_order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
     busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    counts = [F.sum(name).alias(name) for name in spans.columns if name not in SPAN]
     return (
         spans.withColumn("opens", F.col("session_start") > utc.shift(busy_until, gap))
         .withColumn("session", F.count_if("opens").over(in_order))
@@ -44,7 +44,7 @@ def merge_spans(spans: DataFrame, gap: timedelta = GAP) -> DataFrame:
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
-            *counts,
+            *totals(*spans.drop(*SPAN).columns),
         )
         .drop("session")
     )

@@ -151,4 +151,7 @@ def heavy_users(actions: DataFrame, share: float = 0.005) -> DataFrame:
 
 
 def _union_size(sketch: Column) -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg(sketch))
+    # A sketch that was never merged keeps an estimate that depends on the order of its rows.
+    # Merging it with itself leaves one that depends on the set of users alone.
+    union = F.hll_union_agg(sketch)
+    return F.hll_sketch_estimate(F.hll_union(union, union))

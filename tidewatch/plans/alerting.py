@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewatch.functions import utc
 from tidewatch.jobs import alerts as alert_job
 from tidewatch.jobs import scheduled, tuning
-from tidewatch.operators import accounts, alerts, filters, intraday, segments
+from tidewatch.operators import accounts, alerts, delivery, filters, incidents, intraday, segments
 from tidewatch.operators.detector import DEFAULT_DETECTOR
 from tidewatch.plans import defaults
 from tidewatch.plans.defaults import ALERT_TIME, HISTORY_START, TEST_START, TODAY
@@ -24,6 +24,12 @@ def alerts_job(
     return alert_job.run(spark, as_of, LogPaths.under(data_dir), defaults.output(spark, output_dir))
 
 
+def anomaly_check(spark: SparkSession, data_dir: str, as_of: datetime = ALERT_TIME) -> DataFrame:
+    """Return the verdicts that an alert run at `as_of` reaches, without publishing anything."""
+    series = alert_job.run_series(defaults.actions(spark, data_dir), as_of)
+    return alerts.latest_verdicts(series)
+
+
 def alert_chart_series(
     spark: SparkSession, data_dir: str, as_of: datetime = ALERT_TIME, output_dir: str | None = None
 ) -> DataFrame:
@@ -105,6 +111,23 @@ def service_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return intraday.outages(defaults.actions(spark, data_dir))
 
 
+def alert_revisions(spark: SparkSession, data_dir: str, as_of: datetime = ALERT_TIME) -> DataFrame:
+    """Return which live alerts late rows have since confirmed or withdrawn, and those missed."""
+    actions = defaults.actions(spark, data_dir, arrivals=True)
+    return delivery.alert_revisions(intraday.closed_rows(actions, as_of))
+
+
+def incident_detection(
+    spark: SparkSession, data_dir: str, start: date = HISTORY_START, as_of: datetime = ALERT_TIME
+) -> DataFrame:
+    """Return whether, and how soon, the detector noticed each of the `incident_labels`."""
+    return incidents.detection(
+        defaults.actions(spark, data_dir),
+        settings.read_incident_labels(spark, defaults.table(data_dir, "incident_labels")),
+        utc.Grid(start, as_of, utc.QUARTER_HOUR),
+    )
+
+
 def alert_rule_sweep(
     spark: SparkSession, data_dir: str, as_of: datetime = ALERT_TIME, output_dir: str | None = None
 ) -> DataFrame:

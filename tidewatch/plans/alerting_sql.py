@@ -30,6 +30,8 @@ WITH {RUN_POINTS}, {checked("metric")}
 SELECT metric, ts, value, prev, low, high, alert, {CHANGE} FROM checked WHERE newest
 """
 
+ANOMALY_CHECK = f"SELECT * EXCLUDE (deviation, direction) FROM ({ALERTS_JOB})"
+
 ALERT_CHART_SERIES = f"""
 WITH {RUN_POINTS}, {checked("metric", ahead=3)}
 SELECT metric AS panel, unnest(['value', 'low', 'high']) AS series, ts AS x,
@@ -61,16 +63,16 @@ WITH {ALL_POINTS}, {checked("metric", ahead=3)}
 SELECT metric, ts, value, q25, q75, q75 - q25 AS iqr, low, high FROM checked
 """
 
+ALERT_MESSAGE = """concat_ws(chr(10),
+    repeat(MAP {'peak': '🟢', 'drop': '🔴', 'flat': '🟡'}[direction], 5) || printf(' *%s*', direction),
+    printf('Metric `%s` has left its usual range.', metric),
+    printf('Value: *%.2f*', value),
+    printf('Change from the point before: *%s*', coalesce(printf('%.0f%%', deviation * 100), 'n/a'))
+)"""
+
 ANOMALY_ALERTS = f"""
 WITH {ALL_POINTS}, {checked("metric")}
-SELECT metric, ts, value, prev, low, high, {CHANGE},
-       concat_ws(chr(10),
-           repeat(MAP {{'peak': '🟢', 'drop': '🔴', 'flat': '🟡'}}[direction], 5)
-               || printf(' *%s*', direction),
-           printf('Metric `%s` has left its usual range.', metric),
-           printf('Value: *%.2f*', value),
-           printf('Change from the point before: *%s*',
-                  coalesce(printf('%.0f%%', deviation * 100), 'n/a'))) AS message
+SELECT metric, ts, value, prev, low, high, {CHANGE}, {ALERT_MESSAGE} AS message
 FROM checked WHERE alert
 """
 
@@ -160,6 +162,34 @@ SELECT service, gap_start, gap_end, date_diff('minute', gap_start, gap_end) // 1
 FROM gaps
 """
 
+LIVE_POINTS = points(f"{CLOSED} AND ingested_at < ts + INTERVAL 20 MINUTE")
+
+ALERT_REVISIONS = f"""
+SELECT metric, ts, live.value AS live_value, final.value AS final_value,
+       CASE WHEN live.alert AND final.alert THEN 'confirmed'
+            WHEN live.alert THEN 'withdrawn' ELSE 'missed' END AS outcome
+FROM (WITH {ALL_POINTS}, {checked("metric")} FROM checked) final
+LEFT JOIN (WITH {ACTIONS}, {LIVE_POINTS}, {SERIES}, {checked("metric")} FROM checked) live
+    USING (metric, ts)
+WHERE live.alert OR final.alert
+"""
+
+INCIDENT_DETECTION = f"""
+WITH incidents AS (
+    SELECT DISTINCT service, make_timestamp(epoch_us(started_at)) AS started_at,
+           make_timestamp(epoch_us(ended_at)) AS ended_at
+    FROM incident_labels WHERE service IN ('feed', 'msg')
+)
+SELECT service, started_at, ended_at, count(ts) AS alerts,
+       (epoch_us(min(ts)) - epoch_us(started_at)) / 60e6 + 15 AS minutes_to_detect
+FROM incidents LEFT JOIN ({GAP_FILLED_ALERTS})
+    ON service = if(metric IN ('messages_users', 'messages_sent'), 'msg', 'feed')
+   AND ts < ended_at AND ts + INTERVAL 15 MINUTE > started_at
+WHERE greatest(started_at, '2025-03-03') < least(ended_at, '2025-04-14 11:15:00')
+  AND ended_at IS NOT NULL
+GROUP BY service, started_at, ended_at
+"""
+
 ALERT_RULE_SWEEP = f"""
 WITH {ALL_POINTS},
 rules AS (

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tidewatch.plans import (
     alerting,
+    drilldown,
     estimates,
     ingestion,
     predictions,
@@ -19,7 +20,18 @@ from tidewatch.plans import (
     users,
 )
 
-MODULES = (reports, alerting, usage, retention, users, ingestion, streams, estimates, predictions)
+MODULES = (
+    reports,
+    alerting,
+    usage,
+    retention,
+    users,
+    ingestion,
+    streams,
+    estimates,
+    predictions,
+    drilldown,
+)
 
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:

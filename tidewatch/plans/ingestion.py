@@ -55,3 +55,13 @@ def log_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return how late each day's rows came, and how many missed their check or their report."""
     return delivery.delay_profile(defaults.actions(spark, data_dir, arrivals=True))
+
+
+def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return how complete quarter hours are after waiting for different lengths of time."""
+    return delivery.completeness(defaults.actions(spark, data_dir, arrivals=True))
+
+
+def repeat_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return by how much redelivered rows inflate each day's views, likes and messages."""
+    return delivery.repeat_inflation(defaults.actions(spark, data_dir))

@@ -79,3 +79,23 @@ SELECT service, day, count(*) AS row_count, quantile_cont(delay, 0.5) AS p50,
        count(*) FILTER (WHERE ingested_at >= day + INTERVAL 35 HOUR) AS missed_report
 FROM delays GROUP BY service, day
 """
+
+DELIVERY_COMPLETENESS = f"""
+WITH {ACTIONS},
+quarters AS (
+    SELECT service, ts, wait_minutes, count(*) AS n,
+           count(*) FILTER (WHERE ingested_at < ts + to_minutes(15 + wait_minutes)) AS arrived
+    FROM (SELECT *, unnest([0, 1, 2, 5, 10, 15, 30, 60, 180, 720, 1440]) AS wait_minutes FROM timed)
+    GROUP BY ALL
+)
+SELECT service, wait_minutes, sum(arrived) / sum(n) AS row_share,
+       count(*) FILTER (WHERE arrived * 20 >= n * 19) / count(*) AS quarter_share
+FROM quarters GROUP BY ALL
+"""
+
+REPEAT_INFLATION = f"""
+WITH {ACTIONS}
+SELECT day, coalesce(action, 'message') || 's' AS metric, count(*) AS reported,
+       count(DISTINCT (user_id, time, source, os)) AS "unique", reported / "unique" - 1 AS inflation
+FROM known WHERE service = 'msg' OR action IN ('view', 'like') GROUP BY 1, 2
+"""

@@ -5,13 +5,17 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidewatch.functions.events import APP
+from tidewatch.functions.numeric import sum_if
+from tidewatch.jobs import alerts, dashboards, scheduled
 from tidewatch.jobs import app_report as app_job
-from tidewatch.jobs import dashboards, scheduled
 from tidewatch.jobs import feed_report as feed_job
-from tidewatch.operators import app_report, feed_report
+from tidewatch.operators import app_report, audience, feed, feed_report, filters, periods
 from tidewatch.plans import defaults
-from tidewatch.plans.defaults import REPORT_TIME, TODAY
+from tidewatch.plans.defaults import ALERT_TIME, REPORT_TIME, TODAY
+from tidewatch.sinks import charts, outbox
 from tidewatch.sources import settings
 from tidewatch.sources.logs import LogPaths
 
@@ -51,12 +55,50 @@ def feed_daily_metrics(
     return dashboards.backfill_feed_metrics(feed_log, defaults.output(spark, output_dir))
 
 
+def feed_yesterday(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """Return yesterday's feed metrics alone; no row if the day was empty."""
+    return feed_report.recent_metrics(defaults.feed_log(spark, data_dir), as_of, days=1)
+
+
+def feed_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the feed report's headline `text` for every day of the history."""
+    metrics = feed.daily_metrics(defaults.feed_log(spark, data_dir))
+    return metrics.select("date", feed_report.headline().alias("text"))
+
+
 def feed_chart_series(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME, output_dir: str | None = None
 ) -> DataFrame:
     """Store and return the labelled points of the feed report's three panels."""
     week = feed_report.recent_metrics(defaults.feed_log(spark, data_dir), as_of)
-    return feed_job.publish_chart(week, as_of, defaults.output(spark, output_dir))
+    chart = feed_job.publish_chart(week, as_of, defaults.output(spark, output_dir))
+    return chart.drop("y_max_label")
+
+
+def app_activity(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """Return one row with yesterday's events in both services."""
+    rows = filters.on_days(defaults.actions(spark, data_dir), [periods.yesterday(as_of)])
+    return rows.agg(F.count("*").alias("activity_sum"))
+
+
+def app_dau(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """Return one row with yesterday's exact users of either service."""
+    rows = filters.on_days(defaults.actions(spark, data_dir), [periods.yesterday(as_of)])
+    return rows.agg(F.count_distinct("user_id").alias("dau"))
+
+
+def app_new_users(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """Return one row with the users who were new to at least one service yesterday."""
+    daily = audience.new_users(defaults.actions(spark, data_dir))
+    return daily.agg(sum_if(F.col("day") == periods.yesterday(as_of), "app_new").alias("new_users"))
+
+
+def period_comparison(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
+) -> DataFrame:
+    """Return the services' users, newcomers and activity beside a day and a week earlier."""
+    figures = app_report.figures(defaults.actions(spark, data_dir), as_of)
+    return figures.where(F.col("scope") != APP).withColumnRenamed("yesterday", "current")
 
 
 def app_report_text(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
@@ -69,13 +111,42 @@ def app_chart_series(
 ) -> DataFrame:
     """Store and return the app report's panels: acquisition, retention and hourly users."""
     actions = defaults.actions(spark, data_dir)
-    activity = app_report.recent_days(actions, as_of)
+    activity = app_job.scan_history(actions, as_of)
     return app_job.publish_chart(activity, actions, as_of, defaults.output(spark, output_dir))
 
 
+def published_messages(
+    spark: SparkSession, data_dir: str, as_of: datetime = ALERT_TIME, output_dir: str | None = None
+) -> DataFrame:
+    """Run both reports and the alert check, and return the outbox as a notifier finds it."""
+    output_dir = _run_all_jobs(spark, data_dir, as_of, output_dir)
+    return outbox.read(spark, output_dir).drop("run", "figures")
+
+
+def published_charts(
+    spark: SparkSession, data_dir: str, as_of: datetime = ALERT_TIME, output_dir: str | None = None
+) -> DataFrame:
+    """Run both reports and the alert check, and return all charts as a dashboard finds them."""
+    output_dir = _run_all_jobs(spark, data_dir, as_of, output_dir)
+    feed_chart, app_chart, alert_chart = (
+        charts.read(spark, output_dir, job.JOB, job.CHART_AXIS) for job in (feed_job, app_job, alerts)
+    )
+    return feed_chart.unionByName(app_chart).unionByName(alert_chart)
+
+
 def report_restatements(
     spark: SparkSession, data_dir: str, end: date = TODAY, output_dir: str | None = None
 ) -> DataFrame:
     """Correct the published daily figures that late rows have changed, and return those."""
     actions = defaults.actions(spark, data_dir, arrivals=True)
     return dashboards.restate_figures(actions, end, defaults.output(spark, output_dir))
+
+
+def _run_all_jobs(
+    spark: SparkSession, data_dir: str, as_of: datetime, output_dir: str | None
+) -> str:
+    logs, output_dir = LogPaths.under(data_dir), defaults.output(spark, output_dir)
+    feed_job.run(spark, as_of, logs.feed, output_dir)
+    app_job.run(spark, as_of, logs, output_dir)
+    alerts.run(spark, as_of, logs, output_dir)
+    return output_dir

@@ -1,5 +1,6 @@
 """DuckDB definitions of the report plans, for their default arguments."""
 
+from tidewatch.plans.alerting_sql import ALERT_CHART_SERIES, ALERT_MESSAGE, ALERTS_JOB
 from tidewatch.plans.retention_sql import RETENTION_WEEK_OVER_WEEK
 from tidewatch.plans.shared_sql import ACTIONS, FEED_METRICS
 from tidewatch.plans.usage_sql import (
@@ -15,13 +16,20 @@ WITH {ACTIONS}
 SELECT day AS date, {FEED_METRICS} FROM timed WHERE service = 'feed' GROUP BY day
 """
 
+FEED_YESTERDAY = f"SELECT * FROM ({FEED_DAILY_METRICS}) WHERE date = DATE '2025-04-13'"
+
+FEED_REPORT_TEXT = f"""
+SELECT date,
+       concat_ws(chr(10), '*News feed report for ' || date || '*', printf('DAU: `%d`', dau),
+                 printf('Views: `%d`', views), printf('Likes: `%d`', likes),
+                 'CTR: `' || coalesce(printf('%.2f', ctr), 'n/a') || '`') AS text
+FROM ({FEED_DAILY_METRICS})
+"""
+
 FEED_REPORT_JOB = f"""
-SELECT *,
-       CASE date WHEN DATE '2025-04-13' THEN concat_ws(chr(10),
-           '*News feed report for 2025-04-13*', printf('DAU: `%d`', dau),
-           printf('Views: `%d`', views), printf('Likes: `%d`', likes),
-           'CTR: `' || coalesce(printf('%.2f', ctr), 'n/a') || '`') END AS message
-FROM ({FEED_DAILY_METRICS}) WHERE date BETWEEN DATE '2025-04-07' AND DATE '2025-04-13'
+SELECT metrics.*, CASE date WHEN DATE '2025-04-13' THEN text END AS message
+FROM ({FEED_DAILY_METRICS}) metrics JOIN ({FEED_REPORT_TEXT}) USING (date)
+WHERE date BETWEEN DATE '2025-04-07' AND DATE '2025-04-13'
 """
 
 FEED_CHART_SERIES = f"""
@@ -58,6 +66,16 @@ SELECT metric, scope, max(value) FILTER (WHERE back = 1) AS yesterday,
 FROM cells GROUP BY metric, scope
 """
 
+APP_FIGURES = f"(SELECT metric, yesterday::BIGINT AS n FROM ({APP_REPORT_JOB}) WHERE scope = 'app')"
+APP_ACTIVITY = f"SELECT n AS activity_sum FROM {APP_FIGURES} WHERE metric = 'activity'"
+APP_DAU = f"SELECT n AS dau FROM {APP_FIGURES} WHERE metric = 'dau'"
+APP_NEW_USERS = f"SELECT n AS new_users FROM {APP_FIGURES} WHERE metric = 'new_users'"
+
+PERIOD_COMPARISON = f"""
+SELECT metric, scope, yesterday AS current, day_ago, week_ago
+FROM ({APP_REPORT_JOB}) WHERE scope <> 'app'
+"""
+
 APP_REPORT_TEXT = f"""
 WITH shown AS (
     SELECT metric, scope, list_transform([yesterday, day_ago, week_ago], lambda x: coalesce(
@@ -116,6 +134,31 @@ FROM seen LEFT JOIN destinations ON destinations.job = seen.job AND enabled
 WHERE seen.job = 'app_report' OR activity > 0
 """
 
+PUBLISHED_MESSAGES = f"""
+WITH messages(job, subject, text_format, message) AS (
+    SELECT 'feed_report', '2025-04-13', 'markdown', message
+    FROM ({FEED_REPORT_JOB}) WHERE message IS NOT NULL
+    UNION ALL
+    SELECT 'app_report', '2025-04-13', 'plain', string_agg(line, chr(10) ORDER BY line_no)
+    FROM ({APP_REPORT_TEXT})
+    UNION ALL
+    SELECT 'alerts', metric, 'markdown', {ALERT_MESSAGE} FROM ({ALERTS_JOB}) WHERE alert
+)
+SELECT job, TIMESTAMP '2025-04-14 11:15:00' AS as_of, 'default' AS channel,
+       subject, text_format, message
+FROM messages
+"""
+
+PUBLISHED_CHARTS = f"""
+SELECT 'feed_report' AS job, '2025-04-13' AS chart, panel, series, x::VARCHAR AS x, y
+FROM ({FEED_CHART_SERIES}) WHERE EXISTS ({FEED_YESTERDAY})
+UNION ALL
+SELECT 'app_report', '2025-04-13', * FROM ({APP_CHART_SERIES})
+UNION ALL
+SELECT 'alerts', '20250414_111500_000000', panel, series, strftime(x, '%Y-%m-%d %H:%M'), y
+FROM ({ALERT_CHART_SERIES})
+"""
+
 REPORT_RESTATEMENTS = f"""
 WITH {ACTIONS},
 vintages AS (

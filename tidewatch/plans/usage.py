@@ -76,3 +76,13 @@ def local_day_metrics(
 def source_ctr_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return a weekly z-test of the CTR difference between ads and organic users."""
     return feed.source_ctr_test(defaults.feed_log(spark, data_dir))
+
+
+def ctr_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return why CTR moved each day: segments liking differently, or their mix shifting."""
+    return segments.ctr_change(defaults.feed_log(spark, data_dir))
+
+
+def usage_frequency(spark: SparkSession, data_dir: str, end: date = TODAY) -> DataFrame:
+    """Return the audience of the last 28 days by the number of days on which they came."""
+    return lifecycle.usage_frequency(defaults.actions(spark, data_dir), end)

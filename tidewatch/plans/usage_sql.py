@@ -153,3 +153,36 @@ SELECT week, coalesce(a.n, 0) AS ads_users, coalesce(o.n, 0) AS organic_users,
        CASE WHEN std_error >= 1e-7 THEN (a.ctr - o.ctr) / std_error END AS z
 FROM (FROM arms WHERE source = 'ads') a FULL JOIN (FROM arms WHERE source = 'organic') o USING (week)
 """
+
+CTR_CHANGE_BREAKDOWN = f"""
+WITH {ACTIONS},
+counts AS (
+    SELECT day + back AS day, os, source,
+           count(*) FILTER (WHERE back = 0 AND action = 'view') AS v1,
+           count(*) FILTER (WHERE back = 0 AND action = 'like') AS l1,
+           count(*) FILTER (WHERE back = 1 AND action = 'view') AS v0,
+           count(*) FILTER (WHERE back = 1 AND action = 'like') AS l0
+    FROM (SELECT *, unnest([0, 1]) AS back FROM known WHERE action IN ('view', 'like'))
+    GROUP BY 1, 2, 3
+),
+days AS (
+    SELECT day, sum(v1) AS n1, sum(v0) AS n0, sum(l1) / n1 AS c1, sum(l0) / n0 AS c0
+    FROM counts GROUP BY day HAVING n1 > 0 AND n0 > 0
+)
+SELECT day, os, source,
+       if(v1 * v0 > 0, (v1 / n1 + v0 / n0) / 2 * (l1 / v1 - l0 / v0), 0) AS rate_effect,
+       if(v1 * v0 > 0, (l1 / v1 + l0 / v0) / 2 * (v1 / n1 - v0 / n0), l1 / n1 - l0 / n0)
+           - (c1 + c0) / 2 * (v1 / n1 - v0 / n0) AS mix_effect,
+       c1 - c0 AS ctr_change
+FROM counts JOIN days USING (day)
+"""
+
+USAGE_FREQUENCY = f"""
+WITH {ACTIONS}, {SCOPED},
+habits AS (
+    SELECT scope, count(DISTINCT day)::INT AS active_days,
+           cume_dist() OVER (PARTITION BY scope ORDER BY active_days DESC) AS share_at_least
+    FROM scoped WHERE DATE '2025-04-14' - day BETWEEN 1 AND 28 GROUP BY scope, user_id
+)
+SELECT scope, active_days, count(*) AS users, share_at_least FROM habits GROUP BY ALL
+"""

@@ -5,8 +5,11 @@ Each job has one table, divided by chart name and panel, with at least `series,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tidewatch.functions import utc
 from tidewatch.sinks import tables
 
 
@@ -16,3 +19,11 @@ def publish(points: DataFrame, output_dir: str, job: str, name: str) -> DataFram
     ordered = points.repartition("panel", "series").sortWithinPartitions("panel", "series", "x")
     tables.replace_table(ordered, path, ["panel"])
     return tables.read_table(points.sparkSession, path, points.schema)
+
+
+def read(spark: SparkSession, output_dir: str, job: str, axis: str) -> DataFrame:
+    """Read all of a job's charts, whose `x` is stored under the type `axis`, with `x` as text."""
+    schema = StructType.fromDDL(f"chart string, panel string, series string, x {axis}, y double")
+    points = tables.read_table(spark, f"{output_dir}/charts/{job}", schema)
+    x = utc.formatted("x", "yyyy-MM-dd HH:mm") if axis == "timestamp" else F.col("x").cast("string")
+    return points.withColumn("x", x).select(F.lit(job).alias("job"), "*")

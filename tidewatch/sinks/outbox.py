@@ -22,6 +22,7 @@ SCHEMA = (
     "job string, run string, as_of timestamp, channel string, subject string,"
     " text_format string, message string, figures map<string, double>"
 )
+LAYOUT = ("job", "run")
 
 
 def run_name(as_of: datetime) -> str:
@@ -41,38 +42,37 @@ def read(spark: SparkSession, output_dir: str, job: str | None = None) -> DataFr
     return messages if job is None else messages.where(F.col("job") == job)
 
 
-def publish(messages: DataFrame, output_dir: str, runs: DataFrame | None = None) -> None:
-    """Publish the messages of any number of runs.
+def publish(messages: DataFrame, output_dir: str, runs: DataFrame) -> None:
+    """Publish `messages` as all that `runs(job, as_of)` have to say.
 
-    A run is named after its `as_of`, unless `messages` bring their own `run` column. Any of
-    `runs(job, as_of)` that has no message now loses those of its earlier attempts.
+    A run that has no message now loses those of its earlier attempts.
     """
-    rows = _with_run(messages).to(StructType.fromDDL(SCHEMA))
-    covering = None if runs is None else _with_run(runs)
-    tables.replace_partitions(rows, _path(output_dir), ["job", "run"], covering)
+    name = utc.formatted("as_of", "yyyyMMdd_HHmmss_SSSSSS")
+    rows = messages.withColumn("run", name).to(StructType.fromDDL(SCHEMA))
+    covering = runs.withColumn("run", name)
+    tables.replace_partitions(rows, _path(output_dir), LAYOUT, covering, tiny=True)
 
 
 def publish_run(
     messages: DataFrame, output_dir: str, job: str, as_of: datetime, channel: str, text_format: str
 ) -> None:
     """Publish `messages(subject, message, figures)` as all that one run has to say."""
-    run = {"job": F.lit(job), "as_of": utc.instant(as_of)}
-    addressed = messages.withColumns(
-        {**run, "channel": F.lit(channel), "text_format": F.lit(text_format)}
-    )
+    run = _literals(job=job, as_of=utc.moment(as_of))
+    addressed = messages.withColumns(run | _literals(channel=channel, text_format=text_format))
     publish(addressed, output_dir, messages.sparkSession.range(1).withColumns(run))
 
 
-def publish_batch(messages: DataFrame, output_dir: str, job: str, batch_id: int, channel: str) -> None:
-    """Publish Markdown `messages(as_of, subject, message, figures)` of a stream's micro-batch."""
-    envelope = {"job": job, "run": f"batch_{batch_id}", "channel": channel, "text_format": MARKDOWN}
-    publish(messages.withColumns({key: F.lit(value) for key, value in envelope.items()}), output_dir)
+def publish_batch(
+    messages: DataFrame, output_dir: str, job: str, batch_id: int, channel: str
+) -> None:
+    """Publish the Markdown `messages(as_of, subject, message, figures)` of one micro-batch."""
+    envelope = _literals(job=job, run=f"batch_{batch_id}", channel=channel, text_format=MARKDOWN)
+    rows = messages.withColumns(envelope).to(StructType.fromDDL(SCHEMA))
+    tables.replace_partitions(rows, _path(output_dir), LAYOUT)
 
 
-def _with_run(rows: DataFrame) -> DataFrame:
-    if "run" in rows.columns:
-        return rows
-    return rows.withColumn("run", utc.formatted("as_of", "yyyyMMdd_HHmmss_SSSSSS"))
+def _literals(**values: object) -> dict[str, Column]:
+    return {name: F.lit(value) for name, value in values.items()}
 
 
 def _path(output_dir: str) -> str:

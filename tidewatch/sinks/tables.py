@@ -34,24 +34,32 @@ def replace_table(rows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, by: Sequence[str], covering: DataFrame | None = None
+    rows: DataFrame,
+    path: str,
+    by: Sequence[str],
+    covering: DataFrame | None = None,
+    tiny: bool = False,
 ) -> None:
     """Replace the partitions that `rows` fall into and leave the others as they are.
 
-    The `by` columns of `covering` name further partitions that this write stands for. Those that
+    The `by` columns of `covering` name all the partitions that this write stands for. Those that
     get no rows are emptied, so that a rerun does not leave an earlier run's rows behind.
+
+    `tiny` says that each partition has just a few rows. Creating files is then all the work, so it
+    is spread over the cores rather than sized by bytes, which would leave it to a single task.
     """
-    table = Folder(rows.sparkSession, path)
-    if covering is not None and table.exists():
-        for partition in covering.select(*by).subtract(rows.select(*by)).collect():
-            name = "/".join(
-                f"{column}={NULL_PARTITION if value is None else value}"
-                for column, value in zip(by, partition)
-            )
-            if table.exists(name):
-                replace_table(rows.drop(*by).limit(0), f"{path}/{name}")
-    writer = _sized(rows, by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*by).parquet(path)
+    spark = rows.sparkSession
+    table = Folder(spark, path)
+    covered = [] if covering is None or not table.exists() else _partition_names(covering, by)
+    old_files = {name: table.last_name(f"{name}/part-*") for name in covered}
+
+    spread = rows.repartition(spark.sparkContext.defaultParallelism, *by)
+    writer = (spread if tiny else _sized(rows, by)).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+
+    for name, old_file in old_files.items():
+        if old_file is not None and table.exists(f"{name}/{old_file}"):
+            replace_table(empty_table(spark, rows.drop(*by).schema), f"{path}/{name}")
 
 
 def append(rows: DataFrame, path: str, by: Sequence[str]) -> None:
@@ -81,6 +89,13 @@ def append_missing(rows: DataFrame, path: str, by: str, keys: Sequence[str]) ->
     append(rows, path, [by])
 
 
+def _partition_names(rows: DataFrame, by: Sequence[str]) -> list[str]:
+    def folder(column: str, value: object) -> str:
+        return f"{column}={NULL_PARTITION if value is None else value}"
+
+    return ["/".join(map(folder, by, values)) for values in rows.select(*by).distinct().collect()]
+
+
 def _sized(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Let adaptive execution merge small partitions and split large ones over many writers."""
     return rows.hint("rebalance", *by)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewatch.operators.joins import without_keys_of
+from tidewatch.functions.numeric import totals
 from tidewatch.sinks.files import Folder
 from tidewatch.sinks.tables import append, empty_table
 
@@ -83,19 +83,30 @@ class VersionedTable:
         self._folder.create_text(f"commits/{version:010d}.{batch}.json", json.dumps(kept | written))
 
     def merge(
-        self, changes: DataFrame, batch: str | int, combine: Callable[[DataFrame], DataFrame]
+        self,
+        changes: DataFrame,
+        batch: str | int,
+        combine: Callable[[DataFrame], DataFrame],
+        touched: Collection[str] | None = None,
     ) -> None:
-        """Fold `changes` into their partitions; `combine` reduces old and new rows to one a key."""
+        """Fold `changes` into their partitions; `combine` reduces old and new rows to one a key.
+
+        A caller that knows the `touched` partitions saves a pass over `changes`.
+        """
         if not self.has_batch(batch):
-            self.replace(combine(self.read_around(changes).unionByName(changes)), batch)
+            stored = self.read_around(changes) if touched is None else self.read(touched)
+            self.replace(combine(stored.unionByName(changes, allowMissingColumns=True)), batch)
 
     def add(self, increments: DataFrame, batch: str | int, keys: Sequence[str]) -> None:
         """Add `increments` to the stored counts. Every column outside `keys` is a count."""
-        sums = [F.sum(name).alias(name) for name in self._schema.names if name not in keys]
+        sums = totals(*self._values(keys))
         self.merge(increments, batch, lambda rows: rows.groupBy(*keys).agg(*sums))
 
     def upsert(self, changes: DataFrame, batch: str | int, keys: Sequence[str]) -> None:
         """Put `changes` in place of the stored rows that have the same `keys`, or add them."""
-        if not self.has_batch(batch):
-            unchanged = without_keys_of(self.read_around(changes), changes, keys)
-            self.replace(unchanged.unionByName(changes), batch)
+        newer = [F.max_by(name, F.isnotnull("changed")).alias(name) for name in self._values(keys)]
+        marked = changes.withColumn("changed", F.lit(True))
+        self.merge(marked, batch, lambda rows: rows.groupBy(*keys).agg(*newer))
+
+    def _values(self, keys: Sequence[str]) -> list[str]:
+        return [name for name in self._schema.names if name not in keys]

@@ -58,3 +58,11 @@ def read_actions(spark: SparkSession, logs: LogPaths, arrivals: bool = False) ->
     """Read both logs as one relation. Messages have a null `action`."""
     feed = read_log(spark, logs.feed, FEED, arrivals)
     return feed.unionByName(read_log(spark, logs.messages, MESSENGER, arrivals))
+
+
+def query_log(log: DataFrame, query: str, **parameters: object) -> DataFrame:
+    """Run Spark SQL in which `{log}` stands for `log` and each `:name` for a parameter.
+
+    Values are bound, not pasted into the text, so one query serves any log and any day.
+    """
+    return log.sparkSession.sql(query, args=parameters, log=log)

@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewatch.functions import utc
 from tidewatch.operators import alerts, intraday
 from tidewatch.operators.detector import DEFAULT_DETECTOR, Detector
+from tidewatch.operators.intraday import GRACE, closing_time
 from tidewatch.sinks import outbox
 from tidewatch.sinks.versioned import VersionedTable
 from tidewatch.streaming.arrivals import Arrivals
 from tidewatch.streaming.batches import start_query
-from tidewatch.streaming.closed_quarters import GRACE, closing_time
 
 NAME = "live_alerts"
 POINT_SCHEMA = (

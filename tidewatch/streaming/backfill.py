@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from datetime import timedelta
 from functools import reduce
 
@@ -14,6 +14,7 @@ from tidewatch.sinks import tables
 from tidewatch.sinks.files import Folder
 from tidewatch.sources.logs import read_log
 from tidewatch.streaming.arrivals import Arrivals
+from tidewatch.streaming.batches import starting_with
 from tidewatch.workspace import new_run_dir
 
 # The most Parquet that one micro-batch should hand to each core.
@@ -33,15 +34,25 @@ def backfill(
     way as it would have live. Without a `period`, logs that fit into one micro-batch are read
     where they lie, and larger ones are replayed by the day.
     """
-    if period is None:
-        size = sum(Folder(spark, path).size() for path in paths.values())
-        if size <= BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism:
-            start(Arrivals(spark, paths, in_step=True), output_dir).awaitTermination()
-            return
+    cores = spark.sparkContext.defaultParallelism
+    size = sum(Folder(spark, path).size() for path in paths.values())
+    if period is None and size <= BATCH_BYTES_PER_CORE * cores:
+        # State partitions are not merged adaptively, and one per core is enough at this size.
+        with starting_with(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            query = start(Arrivals(spark, paths, in_step=True), output_dir)
+        query.awaitTermination()
+    else:
+        for arrivals in _deliveries(spark, paths, period or utc.DAY):
+            start(arrivals, output_dir).awaitTermination()
 
+
+def _deliveries(
+    spark: SparkSession, paths: Mapping[str, str], period: timedelta
+) -> Iterator[Arrivals]:
+    """Divide the logs by period in one pass; yield an inbox each time the next has been put in."""
     work_dir = new_run_dir(spark, "replay")
     logs = (read_log(spark, path, service, arrivals=True) for service, path in paths.items())
-    delivery = utc.period_number("ingested_at", period or utc.DAY)
+    delivery = utc.period_number("ingested_at", period)
     rows = reduce(DataFrame.unionByName, logs).drop("day").withColumn("delivery", delivery)
     tables.append(rows, f"{work_dir}/waiting", ["delivery", "service"])
 
@@ -51,4 +62,4 @@ def backfill(
     numbers = (int(name.partition("=")[2]) for name in folder.names("waiting/delivery=*"))
     for number in sorted(numbers):
         folder.move(f"waiting/delivery={number}", f"inbox/{number}")
-        start(arrivals, output_dir).awaitTermination()
+        yield arrivals

@@ -24,7 +24,10 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_STARTING = threading.Lock()
+# A stateful query turns adaptive execution off, but its sink runs batch queries that rely on it.
+SINK_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
+
+_STARTING = threading.RLock()
 
 
 def start_query(
@@ -41,7 +44,8 @@ def start_query(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch if condense is None else condense(batch)) as rows:
+        rows = batch if condense is None else condense(batch)
+        with _configured(batch.sparkSession, SINK_SETTINGS), cached(rows):
             # Counting runs every partition once, and so commits the state even if `store` then
             # finds that this batch was stored before a restart.
             if rows.count():
@@ -53,12 +57,18 @@ def start_query(
     else:
         writer = writer.trigger(processingTime=f"{interval.total_seconds():f} seconds")
     spark = stream.sparkSession
-    with _STARTING:
-        settings = {key: spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
-        # A batch without data emits closed groups in append mode, and nothing in update mode.
-        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(mode == "append")
-        with _configured(spark, settings):
-            return writer.foreachBatch(on_batch).start()
+    settings = {key: spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
+    # A batch without data emits closed groups in append mode, and nothing in update mode.
+    settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(mode == "append")
+    with starting_with(spark, settings):
+        return writer.foreachBatch(on_batch).start()
+
+
+@contextmanager
+def starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give `settings` to the queries started in a `with` block, each of which keeps its own copy."""
+    with _STARTING, _configured(spark, settings):
+        yield
 
 
 def with_batch_time(rows: DataFrame) -> DataFrame:
@@ -106,7 +116,6 @@ def total_increments(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 @contextmanager
 def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change the session's settings just while a query starts and takes its own copy of them."""
     previous = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)

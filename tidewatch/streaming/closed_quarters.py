@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -12,13 +12,12 @@ from pyspark.sql.types import StructType
 from tidewatch.functions import events, utc
 from tidewatch.functions.numeric import zero_if_null
 from tidewatch.operators import filters, intraday
+from tidewatch.operators.intraday import GRACE, closing_time
 from tidewatch.sinks import tables
 from tidewatch.streaming.arrivals import Arrivals
 from tidewatch.streaming.batches import start_query
 
 NAME = "closed_quarters"
-GRACE = timedelta(minutes=5)
-
 QUARTER = ("service", "ts")
 SCHEMAS = {
     "closed_quarters": "service string, ts timestamp, events long, users long, week date",
@@ -34,11 +33,6 @@ SCHEMAS = {
 }
 
 
-def closing_time(grace: timedelta = GRACE) -> Column:
-    """When a row's quarter hour closes. A row that arrives then or afterwards is late."""
-    return utc.shift(utc.floor("time", utc.QUARTER_HOUR), utc.QUARTER_HOUR + grace)
-
-
 def start(
     arrivals: Arrivals, output_dir: str, interval: timedelta | None = None, grace: timedelta = GRACE
 ) -> StreamingQuery:

@@ -93,6 +93,11 @@ def write_logs(data_dir: Path, events: Iterable[Event]) -> str:
     return str(data_dir)
 
 
+def data_files(folder: str | Path) -> set[Path]:
+    """Return the Parquet files under `folder`. Spark gives every file that it writes a new name."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables in `data_dir`."""
     with duckdb.connect() as connection:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import for_each, rows, run_sql
 from tidewatch.functions import utc
 from tidewatch.operators import sketches
-from tidewatch.plans import estimates, streams, usage_sql
+from tidewatch.plans import defaults, estimates, streams, usage_sql
 from tidewatch.plans.shared_sql import ACTIONS, channels
 
 
@@ -40,6 +40,15 @@ def test_daily_users(spark, inputs):
     for_each(check, *inputs)
 
 
+def test_daily_users_do_not_depend_on_repeats_or_order(spark, large_dir):
+    actions = defaults.actions(spark, large_dir)
+    once, twice = (
+        sketches.daily_users(sketches.daily_sketches(log)).select("scope", "day", "approx_users")
+        for log in (actions, actions.union(actions).repartition(5))
+    )
+    assert rows(once) == rows(twice)
+
+
 def test_rolling_users(spark, inputs):
     def check(data_dir):
         result = estimates.approx_rolling_active_users(spark, data_dir)

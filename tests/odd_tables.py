@@ -16,7 +16,7 @@ SYSTEMS = ["Android"] * 9 + ["iOS"] * 7 + ["", None, "ｉＯＳ", "📱", "a/b=c
 # Delays that fall on, just before and just after each limit that some job draws.
 DELAYS = [
     limit + nudge
-    for limit in (timedelta(minutes=m) for m in (0, 15, 20, 30, 60 * 24, 60 * 35, 60 * 48, 60 * 168))
+    for limit in (timedelta(hours=hours) for hours in (0, 1 / 4, 1 / 3, 1 / 2, 24, 35, 48, 168))
     for nudge in (-TICK, timedelta(0), TICK)
 ] + [timedelta(hours=-3), timedelta(days=-9), timedelta(days=20)]
 
@@ -32,7 +32,8 @@ def odd_events(seed: int = 7) -> list[Event]:
             user = GUEST
         time = at("03-03 00:00") + quarter * timedelta(minutes=15)
         for _ in range(rng.choice([1, 1, 2, 3, 9])):
-            delay = rng.choice(DELAYS) if rng.random() < 0.3 else timedelta(seconds=rng.randrange(9))
+            is_unusual = rng.random() < 0.3
+            delay = rng.choice(DELAYS) if is_unusual else timedelta(seconds=rng.randrange(9))
             row = feed(user, time, *map(rng.choice, (ACTIONS, SOURCES, SYSTEMS)), time + delay)
             if rng.random() < 0.35:
                 row = row._replace(service="msg", action=None)
@@ -101,7 +102,8 @@ def write_odd_tables(data_dir: Path, seed: int = 7) -> str:
 
     channels = [("team", True), ("team", True), ("", True), (None, True), ("old", False)]
     destinations = [("feed_report", *channel) for channel in channels]
-    write_table(data_dir, "destinations", [*destinations, ("app_report", "x", None), (None, "y", True)])
+    destinations += [("app_report", "x", None), (None, "y", True)]
+    write_table(data_dir, "destinations", destinations)
 
     rules = [
         *(("views", None, None), ("views", 2.0, 7), ("ctr", 0.0, 1), ("likes", 1.5, 4)),

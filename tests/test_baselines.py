@@ -108,7 +108,8 @@ def test_masked_alerts(spark, inputs):
 
 
 def test_joint_anomaly_scores(spark, inputs):
-    counts = [("feed", "users"), ("feed", "views"), ("feed", "likes"), ("msg", "users"), ("msg", "events")]
+    counts = [("feed", metric) for metric in ("users", "views", "likes")]
+    counts += [("msg", metric) for metric in ("users", "events")]
     split = 28 * 96
 
     def check(data_dir):
@@ -148,7 +149,7 @@ def test_audience_projection(spark, inputs):
 
 
 def cuttings(first, size):
-    """Yield the cuts of every way to divide the days from `first` into stretches of three or more."""
+    """Yield every way to cut the days from `first` on into stretches of three or more."""
     yield ()
     for cut in range(first + 3, size - 2):
         yield from ((cut, *rest) for rest in cuttings(cut, size))
@@ -186,7 +187,8 @@ def test_change_points_find_a_step_and_count_only_true_newcomers(spark, actions_
 def test_change_point_stretches_cover_each_series(spark, inputs):
     def check(data_dir):
         stretches = defaultdict(list)
-        for service, metric, first, last, level in rows(predictions.metric_change_points(spark, data_dir)):
+        found = predictions.metric_change_points(spark, data_dir)
+        for service, metric, first, last, level in rows(found):
             stretches[service, metric].append(((last - first).days + 1, level))
         assert len(stretches) == 6
         for parts in stretches.values():

@@ -76,7 +76,7 @@ def noisy_values(seed):
 def test_chart_band_is_a_centred_mean_of_rolling_fences(spark, detector):
     values = noisy_values(detector.history)
     past = pd.Series(values, dtype=float).rolling(detector.history, closed="left")
-    fence = (1 + detector.iqr_factor) * past.quantile(0.75) - detector.iqr_factor * past.quantile(0.25)
+    fence = past.quantile(0.75) + detector.iqr_factor * (past.quantile(0.75) - past.quantile(0.25))
     high = fence.rolling(detector.history, min_periods=1, center=True).mean()
     expected = [(ts, None if math.isnan(value) else value) for ts, value in high.items()]
     banded = detector.chart_band(series_of(spark, m=values), ["metric"])

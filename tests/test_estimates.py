@@ -32,7 +32,8 @@ def test_daily_users(spark, inputs):
 
     def check(data_dir):
         result = estimates.approx_daily_users(spark, data_dir)
-        for (events, users, ratio), (exact_events, exact) in paired(result, run_sql(sql, data_dir), 2):
+        counted = run_sql(sql, data_dir)
+        for (events, users, ratio), (exact_events, exact) in paired(result, counted, 2):
             assert events == exact_events
             assert abs(users - exact) <= max(3, 0.03 * exact)
             assert ratio == (events / users if exact else None)
@@ -52,7 +53,7 @@ def test_daily_users_do_not_depend_on_repeats_or_order(spark, large_dir):
 def test_rolling_users(spark, inputs):
     def check(data_dir):
         result = estimates.approx_rolling_active_users(spark, data_dir)
-        exact = run_sql(f"SELECT scope, day, wau, mau FROM ({usage_sql.ROLLING_ACTIVE_USERS})", data_dir)
+        exact = run_sql(usage_sql.ROLLING_ACTIVE_USERS, data_dir).drop(["dau", "stickiness"])
         for found, wanted in paired(result, exact, 2):
             assert found == pytest.approx(wanted, rel=0.05, abs=3)
 

@@ -28,7 +28,7 @@ def frame(result):
 
 def auc(outcome: pd.Series, probability: pd.Series) -> float:
     positives, negatives = outcome.sum(), (~outcome).sum()
-    return (probability.rank()[outcome].sum() - positives * (positives + 1) / 2) / positives / negatives
+    return (probability.rank()[outcome].mean() - (positives + 1) / 2) / negatives
 
 
 def relative_squared_error(outcome: pd.Series, probability: pd.Series) -> float:
@@ -104,11 +104,13 @@ def test_incidents_are_recognized(spark, sample_dir, large_dir, odd_dir, empty_d
 
 
 def test_incident_risk_ignores_later_rows_and_labels(spark, sample_dir, output_dir):
-    actions, split, now = defaults.actions(spark, sample_dir), defaults.TEST_START, at("04-04 09:30")
+    actions = defaults.actions(spark, sample_dir)
+    split, now = defaults.TEST_START, at("04-04 09:30")
     labels = read_incident_labels(spark, defaults.table(sample_dir, "incident_labels"))
     informed = scoring.train_incident_risk(actions, labels, QUARTERS, split, output_dir)
 
-    so_far, old_labels = filters.before(actions, now), labels.where(F.col("started_at") < at("03-31"))
+    so_far = filters.before(actions, now)
+    old_labels = labels.where(F.col("started_at") < utc.instant(split))
     scoring.train_incident_risk(so_far, old_labels, QUARTERS, split, output_dir)
     reloaded = scoring.score_incident_risk(so_far, QUARTERS, split, output_dir)
     is_past = F.col("ts") < now
@@ -122,10 +124,12 @@ def test_forecast_beats_repeating_last_week(spark, sample_dir, large_dir):
 
     def check(data_dir):
         users = {row[:2]: row[2] for row in rows(run_sql(sql, data_dir))}
-        for service, hours in frame(predictions.traffic_forecast(spark, data_dir)).groupby("service"):
+        forecasts = frame(predictions.traffic_forecast(spark, data_dir))
+        for service, hours in forecasts.groupby("service"):
             assert hours.actual.tolist() == [users.get((service, h), 0) for h in hours.hour_start]
             repeated = [users.get((service, hour - utc.WEEK), 0) for hour in hours.hour_start]
-            error, naive = ((hours.actual - guess).abs().mean() for guess in (hours.forecast, repeated))
+            error = (hours.actual - hours.forecast).abs().mean()
+            naive = (hours.actual - repeated).abs().mean()
             assert len(hours) == 168 and error <= 0.95 * naive
 
     for_each(check, sample_dir, large_dir)
@@ -203,7 +207,7 @@ def test_planted_scripts_and_shared_accounts_are_flagged(actions_of):
             start = at("04-01") + timedelta(days=day, hours=rng.uniform(7, 22))
             visit(person, start, [rng.expovariate(1 / 40) for _ in range(rng.randrange(3, 12))])
     for hour in range(48):
-        visit(1001, at("04-01") + timedelta(hours=hour), [rng.expovariate(1 / 90) for _ in range(5)])
+        visit(1001, at("04-01") + hour * utc.HOUR, [rng.expovariate(1 / 90) for _ in range(5)])
     visit(1002, at("04-02 12:00"), [rng.expovariate(1) for _ in range(200)])
     visit(1003, at("04-02 12:00"), [100] * 30)
     events += [feed(5, "04-01 03:00")] * 500 + [feed(None, "04-01"), feed(7, None, arrived="04-01")]
@@ -220,7 +224,8 @@ def test_open_ended_scores_cope_with_odd_and_empty_logs(spark, odd_dir, empty_di
         users = run_sql(f"WITH {ACTIONS} SELECT DISTINCT user_id FROM known", data_dir)
         scores = predictions.automated_account_scores(spark, data_dir).toArrow()
         assert rows(scores, "user_id") == rows(users)
-        assert all(0 <= min(row) <= max(row) <= 1 for row in rows(scores, "scripted_score", "shared_score"))
+        for scripted, shared in rows(scores, "scripted_score", "shared_score"):
+            assert 0 <= scripted <= 1 and 0 <= shared <= 1
         assert rows(predictions.user_clusters(spark, data_dir), "user_id") == rows(users)
         bursts = predictions.acquisition_campaign_lift(spark, data_dir)
         assert all(seen > usual for seen, usual in rows(bursts, "new_users", "expected_users"))

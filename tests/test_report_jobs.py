@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import at, data_files, feed, message, rows
-from tidewatch.jobs import alerts, app_report, feed_report, scheduled
+from tests.support import assert_same, at, data_files, feed, message, rows
+from tidewatch.jobs import alerts, app_report, feed_report, rollups, scheduled
 from tidewatch.sinks import charts, outbox
 
 AS_OF = at("01-16 21:15")
@@ -51,7 +51,8 @@ def test_feed_report_publishes_once_per_run(spark, logs, output_dir):
         (date(2025, 1, 10), 1, 0, 1, None),
         (date(2025, 1, 15), 3, 3, 1, 1 / 3),
     ]
-    earlier, latest = rows(outbox.read(spark, output_dir), "as_of", "channel", "text_format", "message")
+    published = outbox.read(spark, output_dir)
+    earlier, latest = rows(published, "as_of", "channel", "text_format", "message")
     assert earlier[:3] == (at("01-11 11:00"), "default", "markdown") and "`n/a`" in earlier[3]
     assert latest[:3] == (AS_OF, "team", "markdown")
     assert latest[3].splitlines()[1:] == ["DAU: `3`", "Views: `3`", "Likes: `1`", "CTR: `0.33`"]
@@ -102,6 +103,17 @@ def test_app_report_is_completed_by_a_retry(spark, logs, output_dir, monkeypatch
     ]
 
 
+def test_app_report_can_take_old_days_from_the_rollup(spark, logs_of, actions_of, output_dir):
+    old_rows = [message(6, "01-01 23:59:59"), feed(4, "01-01", source="organic")]
+    user_days = rollups.USER_DAYS.catch_up(actions_of(old_rows + EVENTS[:2]), output_dir)
+    whole, short = f"{output_dir}/whole", f"{output_dir}/short"
+    assert_same(
+        app_report.run(spark, AS_OF, logs_of(EVENTS), short, user_days=user_days),
+        app_report.run(spark, AS_OF, logs_of(old_rows + EVENTS), whole),
+    )
+    assert_same(stored_chart(spark, short, app_report), stored_chart(spark, whole, app_report))
+
+
 @pytest.fixture(scope="module")
 def flooded_logs(logs_of):
     """One view in each quarter hour from 08:00, nine in that of 10:00, and then silence."""
@@ -167,7 +179,8 @@ def test_alert_history_holds_each_replayed_alert_once(spark, actions_of, output_
     steady = [feed(1, at("01-16 08:00") + timedelta(minutes=15 * i)) for i in range(9)]
     actions = actions_of(steady + [feed(1, "01-16 10:01", arrived="01-16 10:20")] * 8)
     for times in (["10:20", "10:21", "10:21"], ["10:21", "11:15"]):
-        runs = spark.createDataFrame([("alerts", at(f"01-16 {t}")) for t in times], ["job", "as_of"])
+        attempts = [("alerts", at(f"01-16 {time}")) for time in times]
+        runs = spark.createDataFrame(attempts, ["job", "as_of"])
         history = scheduled.replay_alerts(actions, runs, output_dir)
     assert rows(history, "as_of", "ts", "value") == [
         (at("01-16 10:21"), at("01-16 10:00"), 9.0),

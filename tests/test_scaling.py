@@ -10,20 +10,37 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_close, assert_same, rows
 from tidewatch import workspace
-from tidewatch.operators.joins import broadcast_if_small, join_users
+from tidewatch.operators.joins import broadcast_if_small, heavy_users, join_users
 from tidewatch.operators.quantiles import exact_quantiles
 from tidewatch.plans import alerting, estimates, reports, retention, usage, users
 
 # Plans that are one lazy query over the logs.
 LAZY_PLANS = [
-    *(alerting.anomaly_alerts, alerting.alert_episodes, alerting.gap_filled_alerts),
-    *(alerting.segment_anomaly_alerts, alerting.user_activity_anomalies, alerting.service_outages),
-    *(usage.service_dau, usage.service_new_users, usage.rolling_active_users, usage.intraday_pacing),
-    *(usage.feed_metrics_by_tenure, usage.local_day_metrics, usage.source_ctr_test),
-    *(retention.cohort_retention, retention.weekly_growth_accounting, retention.audience_transitions),
-    *(users.user_profiles, users.user_sessions, users.message_feed_attribution),
-    *(users.activity_distribution, users.top_users_daily, users.user_day_sets),
-    *(reports.app_report_text, estimates.approx_daily_users, estimates.approx_heavy_users),
+    alerting.anomaly_alerts,
+    alerting.alert_episodes,
+    alerting.gap_filled_alerts,
+    alerting.segment_anomaly_alerts,
+    alerting.user_activity_anomalies,
+    alerting.service_outages,
+    usage.service_dau,
+    usage.service_new_users,
+    usage.rolling_active_users,
+    usage.intraday_pacing,
+    usage.feed_metrics_by_tenure,
+    usage.local_day_metrics,
+    usage.source_ctr_test,
+    retention.cohort_retention,
+    retention.weekly_growth_accounting,
+    retention.audience_transitions,
+    users.user_profiles,
+    users.user_sessions,
+    users.message_feed_attribution,
+    users.activity_distribution,
+    users.top_users_daily,
+    users.user_day_sets,
+    reports.period_comparison,
+    estimates.approx_daily_users,
+    estimates.approx_heavy_users,
 ]
 
 
@@ -55,12 +72,14 @@ def test_top_users_scan_once_and_rank_before_shuffling(spark, sample_dir, capsys
     assert text.count("FileScan") == 2 and re.search("WindowGroupLimit.*Partial", text)
 
 
-@pytest.mark.parametrize("heavy_users", [1, 3, 1000])
-def test_joining_around_heavy_users_loses_nothing(spark, heavy_users):
+@pytest.mark.parametrize(("share", "heavy_count"), [(0.9, 0), (0.3, 1), (0.001, 40)])
+def test_joining_around_heavy_users_loses_nothing(spark, share, heavy_count):
     user = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 50 != 1, F.col("id") % 40)
     events = spark.range(3000).withColumn("user_id", user)
-    known = events.where("user_id < 30").groupBy("user_id").count()
-    assert_same(join_users(events, known, "count", heavy_users), events.join(known, "user_id"))
+    everybody = events.dropna().groupBy("user_id").count()
+    heavy, wanted = heavy_users(everybody, "count", share), everybody.where("user_id < 30")
+    assert len(heavy) == heavy_count
+    assert_same(join_users(events, wanted, heavy), events.join(wanted, "user_id"))
 
 
 def test_only_counted_small_sides_are_broadcast(spark, capsys):
@@ -83,10 +102,11 @@ def test_exact_quantiles_do_not_depend_on_the_buckets(spark, bucket_bits):
     values = [(name, value) for name, group in groups.items() for value in [*group, None]]
     probabilities = {"least": 0.0, "p50": 0.5, "p99": 0.99, "greatest": 1.0}
     found = exact_quantiles(
-        spark.createDataFrame(values, "name string, x long"), ["name"], "x", probabilities, bucket_bits
+        spark.createDataFrame(values, ["name", "x"]), ["name"], "x", probabilities, bucket_bits
     )
     wanted = list(probabilities.values())
-    assert_close(rows(found), [(name, *np.quantile(group, wanted)) for name, group in groups.items()])
+    expected = [(name, *np.quantile(group, wanted)) for name, group in groups.items()]
+    assert_close(rows(found), expected)
 
 
 def test_a_cluster_must_name_a_shared_folder():

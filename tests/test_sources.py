@@ -60,7 +60,8 @@ def test_a_day_range_replaces_just_its_days(spark, logs_of, connection, output_d
         copy = ingest.extract_log(spark, connection, "app", "messages", "msg", output_dir, *days)
         return [(day.day, count) for day, count in rows(copy, "day", "row_count")]
 
-    assert extract([message(1, f"03-0{day}") for day in (3, 4, 5, 6)]) == [(d, 1) for d in (3, 4, 5, 6)]
+    original = [message(1, f"03-0{day}") for day in (3, 4, 5, 6)]
+    assert extract(original) == [(3, 1), (4, 1), (5, 1), (6, 1)]
     changed = [message(1, "03-03 23:59:59.999"), message(1, "03-04"), message(1, "03-06")] * 2
     assert extract(changed, date(2025, 3, 4), date(2025, 3, 5)) == [(3, 1), (4, 2), (6, 1)]
 

@@ -126,7 +126,10 @@ def test_rollups_stay_readable_in_a_stop_and_resume_mid_week(
 def test_upserts_match_null_keys_and_can_set_null(spark, output_dir):
     schema = "shard int, key string, value int"
     table = VersionedTable(spark, output_dir, schema, F.col("shard"))
-    batches = [[(1, None, 1), (1, "a", 2), (1, "b", 3)], [(1, None, 10), (1, "a", None), (2, "c", 4)]]
+    batches = [
+        [(1, None, 1), (1, "a", 2), (1, "b", 3)],
+        [(1, None, 10), (1, "a", None), (2, "c", 4)],
+    ]
     for number, batch in enumerate(batches):
         table.upsert(spark.createDataFrame(batch, schema), number, ["shard", "key"])
     assert rows(table.read()) == [(1, "a", None), (1, "b", 3), (1, None, 10), (2, "c", 4)]

@@ -10,10 +10,11 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.functions.events import SERVICES
-from tidewatch.jobs import alerts, app_report, feed_report, ingest, tuning
+from tidewatch.jobs import alerts, app_report, feed_report, ingest, rollups, tuning
 from tidewatch.operators.detector import DEFAULT_DETECTOR
 from tidewatch.operators.intraday import METRICS
 from tidewatch.plans.catalog import all_plans
@@ -22,6 +23,7 @@ from tidewatch.sinks.outbox import DEFAULT_CHANNEL
 from tidewatch.sources import exports
 from tidewatch.sources.database import DEFAULT_SLICES, Connection
 from tidewatch.sources.logs import LogPaths, query_log, read_actions
+from tidewatch.streaming import closed_quarters
 from tidewatch.streaming.arrivals import Arrivals
 from tidewatch.streaming.catalog import STREAMS
 
@@ -47,7 +49,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 0
     try:
         result = options.command(spark or build_session(options.master), options)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         print(f"tidewatch: {error}", file=sys.stderr)
         return 1
     if result is not None and options.save is not None:
@@ -84,7 +86,8 @@ def _parser() -> argparse.ArgumentParser:
 
     logs, publishing = ("--feed", "--messages"), ("--output-dir", "--as-of", "--channel")
     add("feed-report", _feed_report, "--feed", *publishing)
-    add("app-report", _app_report, *logs, *publishing)
+    app = add("app-report", _app_report, *logs, *publishing)
+    app.add_argument("--use-rollup", action="store_true", help="take old days from user_days")
 
     alerting = add("alerts", _alerts, *logs, *publishing)
     alerting.add_argument("--metrics", nargs="+", choices=METRICS, default=METRICS)
@@ -93,11 +96,13 @@ def _parser() -> argparse.ArgumentParser:
     alerting.add_argument("--tuned-for", choices=SERVICES, help="use the stored tuning instead")
     alerting.add_argument("--fill-gaps", action="store_true", help="count silence as zeros")
 
-    stream = add("stream", _stream, *logs, "--output-dir")
+    stream = add("stream", _stream, *logs, "--output-dir", "--channel")
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--every", type=float, help="seconds between batches; else catch up and end")
+    stream.add_argument("--every", type=float, help="seconds between batches; else just catch up")
     stream.add_argument("--in-step", action="store_true", help="both logs are delivered together")
     stream.add_argument("--max-bytes-per-trigger", type=int)
+    repair = add("repair-quarters", _repair_quarters, "--output-dir")
+    repair.add_argument("--since", type=date.fromisoformat, help="leave earlier weeks as they are")
 
     add("load", _load, *logs, "--output-dir")
     for name, command in (("ingest-exports", _ingest_exports), ("merge-exports", _merge_exports)):
@@ -136,7 +141,15 @@ def _feed_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _app_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish the daily app report."""
-    return app_report.run(spark, options.as_of, _logs(options), options.output_dir, options.channel)
+    user_days = None
+    if options.use_rollup:
+        rollup = rollups.USER_DAYS.table(spark, options.output_dir)
+        if not rollup.locations():
+            raise ValueError(f"{options.output_dir} holds no user_days table yet")
+        user_days = rollup.read()
+    return app_report.run(
+        spark, options.as_of, _logs(options), options.output_dir, options.channel, user_days
+    )
 
 
 def _alerts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -159,10 +172,18 @@ def _alerts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job from where it last stopped."""
-    paths = _logs(options).by_service()
+    job = STREAMS[options.name]
+    paths = _logs(options).by_service(job.SERVICES)
     arrivals = Arrivals(spark, paths, options.in_step, options.max_bytes_per_trigger)
     interval = None if options.every is None else timedelta(seconds=options.every)
-    STREAMS[options.name].start(arrivals, options.output_dir, interval).awaitTermination()
+    publishes = "channel" in inspect.signature(job.start).parameters
+    address = {"channel": options.channel} if publishes else {}
+    job.start(arrivals, options.output_dir, interval, **address).awaitTermination()
+
+
+def _repair_quarters(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Work the late rows that the closed_quarters stream set aside into its figures."""
+    closed_quarters.repair(spark, options.output_dir, options.since)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -22,28 +22,40 @@ def run(
     logs: LogPaths,
     output_dir: str,
     channel: str = outbox.DEFAULT_CHANNEL,
+    user_days: DataFrame | None = None,
 ) -> DataFrame:
     """Publish yesterday's audience, new users and activity, with the four-panel chart.
 
     Returns the published figures. History is scanned once, for the text and the chart together.
+    Given the stored `user_days` rollup, only the last two weeks are read from the logs.
     """
     actions = read_actions(spark, logs)
-    activity = scan_history(actions, as_of)
+    activity = scan_history(actions, as_of, user_days)
     figures = materialize(app_report.figures(activity, as_of, weight="count"))
-    message = app_report.message(app_report.lines(figures, as_of)).withColumn(
-        "subject", F.lit(periods.yesterday(as_of).isoformat())
-    )
     publish_chart(activity, actions, as_of, output_dir)
-    outbox.publish_run(message, output_dir, JOB, as_of, channel, outbox.PLAIN)
+    publish_text(figures, as_of, output_dir, channel)
     return figures
 
 
-def scan_history(actions: DataFrame, as_of: datetime) -> DataFrame:
+def scan_history(
+    actions: DataFrame, as_of: datetime, user_days: DataFrame | None = None
+) -> DataFrame:
     """Reduce the logs once to the `count` of rows per service, user, source and recent day."""
-    days = app_report.recent_days(actions, as_of)
+    days = app_report.recent_days(actions, as_of, user_days)
     return materialize(days.groupBy(days.columns).count())
 
 
+def publish_text(
+    figures: DataFrame, as_of: datetime, output_dir: str, channel: str = outbox.DEFAULT_CHANNEL
+) -> DataFrame:
+    """Word the `figures`, publish the lines as one plain-text message, and return the lines."""
+    lines = app_report.lines(figures, as_of)
+    subject = F.lit(periods.yesterday(as_of).isoformat())
+    message = app_report.message(lines).withColumn("subject", subject)
+    outbox.publish_run(message, output_dir, JOB, as_of, channel, outbox.PLAIN)
+    return lines
+
+
 def publish_chart(
     activity: DataFrame, actions: DataFrame, as_of: datetime, output_dir: str
 ) -> DataFrame:

@@ -40,7 +40,7 @@ def run(
         # The chart goes first, so that whoever picks up the message finds it.
         publish_chart(week, as_of, output_dir)
         outbox.publish_run(headline, output_dir, JOB, as_of, channel, outbox.MARKDOWN)
-    return report
+    return report.orderBy("date")
 
 
 def publish_chart(week: DataFrame, as_of: datetime, output_dir: str) -> DataFrame:

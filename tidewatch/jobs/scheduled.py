@@ -33,7 +33,8 @@ def serve_reports(
     spark = actions.sparkSession
     runs = schedule.distinct_runs(job_runs, list(SCOPES))
     run = ["job", "as_of"]
-    due = materialize(runs if again else runs.join(outbox.read(spark, output_dir), run, "left_anti"))
+    pending = runs.join(outbox.read(spark, output_dir), run, "left_anti")
+    due = materialize(runs if again else pending)
 
     is_feed = F.col("job") == feed_report.JOB
     figures = schedule.report_figures(

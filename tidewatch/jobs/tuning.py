@@ -36,7 +36,7 @@ def sweep_rules(
 def tune_detector(
     actions: DataFrame, labels: DataFrame, grid: utc.Grid, test_from: date, output_dir: str
 ) -> DataFrame:
-    """Score detector settings on each service's traffic, and store the best for `tuned_detector`."""
+    """Score detector settings on each service's traffic, and store each service's best."""
     rows = filters.identified(filters.during(actions, grid.start, grid.stop))
     counts = rows.groupBy("service", grid.position("time").alias("position")).agg(
         F.count("*").alias("value")

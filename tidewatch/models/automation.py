@@ -96,7 +96,7 @@ def _signals(actions: DataFrame) -> DataFrame:
             F.size(F.collect_set(utc.period_number("ts", utc.HOUR))).alias("active_hours"),
         )
         .withColumns(
-            {"steadiness": steadiness, "hours_per_day": F.col("active_hours") / F.col("active_days")}
+            {"steadiness": steadiness, "hours_per_day": F.try_divide("active_hours", "active_days")}
         )
         .select("user_id", "events", "active_days", *SIGNALS)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions import events
-from tidewatch.operators import filters
+from tidewatch.operators import cohorts, filters
 
 # A day is compared with the days up to this far before and after it.
 NEIGHBOUR_DAYS = 7
@@ -57,17 +57,11 @@ def campaign_lift(actions: DataFrame, end: date, lasting: tuple[int, int] = (7,
 
 def _cohorts(actions: DataFrame, end: date, lasting: tuple[int, int]) -> DataFrame:
     """Return the `new_users` of each channel and day, and its `lasting_users` once known."""
-    by_user = Window.partitionBy("user_id").orderBy("day")
     is_known = F.date_add("cohort_day", lasting[1]) < end
     return (
-        filters.identified(filters.before(actions, end))
-        .groupBy("user_id", "day")
-        .agg(events.first_channel())
-        .withColumns(
-            {"cohort_day": F.first("day").over(by_user), "channel": F.first("channel").over(by_user)}
-        )
-        .groupBy("user_id", "channel", "cohort_day")
-        .agg(F.bool_or(F.datediff("day", "cohort_day").between(*lasting)).alias("lasted"))
+        cohorts.periods_with_origin(filters.before(actions, end), ["user_id"], F.col("day"))
+        .groupBy("user_id", "channel", F.col("cohort").alias("cohort_day"))
+        .agg(F.bool_or(F.datediff("period", "cohort").between(*lasting)).alias("lasted"))
         .groupBy("channel", "cohort_day")
         .agg(
             F.count("*").alias("new_users"),

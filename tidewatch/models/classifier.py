@@ -21,7 +21,7 @@ def fit(examples: DataFrame, features: Sequence[str], label: str, ridge: float)
     of each outcome is added as a prior, so the fit also exists if an outcome never occurred.
     """
     blanks = (F.lit(0.0).alias(name) for name in features)
-    prior = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").alias(label), *blanks)
+    prior = examples.sparkSession.range(2, numPartitions=1).toDF(label).select(label, *blanks)
     training = examples.select(F.col(label).cast("long"), *features).unionByName(prior)
     regression = GeneralizedLinearRegression(
         family="binomial", labelCol=label, predictionCol="probability", regParam=ridge

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from calendar import SATURDAY
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidewatch.functions import utc
@@ -33,10 +34,9 @@ def hourly_users(
     is_known = (F.col("day") < start) & (F.sum("users").over(_within("day")) > 0)
     cleaned = _without_incidents(hours.withColumn("seen", F.when(is_known, F.col("users"))))
 
-    elapsed, kind_of_day = F.datediff("day", F.lit(start)), _within(F.weekday("day") >= 5)
-    line = F.regr_intercept("seen", elapsed).over(_within()) + elapsed * F.regr_slope(
-        "seen", elapsed
-    ).over(_within())
+    elapsed, kind_of_day = F.datediff("day", F.lit(start)), _within(F.weekday("day") >= SATURDAY)
+    slope = F.regr_slope("seen", elapsed).over(_within())
+    line = F.regr_intercept("seen", elapsed).over(_within()) + slope * elapsed
     fitted_trend = F.when(F.col("seen").isNotNull(), F.col("trend"))
     weekend = F.try_divide(F.sum("seen").over(kind_of_day), F.sum(fitted_trend).over(kind_of_day))
     profile = F.try_divide(F.avg("seen").over(_within("hour")), F.avg("seen").over(_within()))
@@ -45,7 +45,8 @@ def hourly_users(
         cleaned.withColumn("trend", F.coalesce(line, F.avg("seen").over(_within())))
         .withColumn("forecast", F.greatest(forecast, F.lit(0.0)))
         .where(F.col("day") >= start)
-        .select("service", F.col("ts").alias("hour_start"), F.col("users").alias("actual"), "forecast")
+        .select("service", "ts", "users", "forecast")
+        .withColumnsRenamed({"ts": "hour_start", "users": "actual"})
     )
 
 
@@ -62,5 +63,5 @@ def _without_incidents(hours: DataFrame) -> DataFrame:
     )
 
 
-def _within(*keys):
+def _within(*keys: Column | str) -> WindowSpec:
     return Window.partitionBy("service", *keys)

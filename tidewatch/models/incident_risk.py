@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidewatch.functions import events, utc
@@ -43,17 +43,20 @@ def describe(actions: DataFrame, grid: utc.Grid) -> DataFrame:
     def recent_ratio(part: str, whole: str) -> Column:
         return F.try_divide(F.sum(part).over(last_day), F.sum(whole).over(last_day))
 
+    # The last day's level adjusts for growth; it is capped so that a surge does not raise it.
+    expected_users = F.col("usual") * recent_ratio("capped", "usual")
+    expectations = {
+        "expected_users": expected_users,
+        "expected_likes": F.col("events") * recent_ratio("likes", "events"),
+        **{f"expected_{os}": expected_users * recent_ratio(os, "users") for os in SYSTEMS},
+    }
     # `nearby` looks two periods ahead, but is only ever read a day or more later.
     expected = (
         _counts(actions, grid)
         .withColumn("nearby", F.avg("users").over(in_order.rowsBetween(-2, 2)))
         .withColumn("usual", F.coalesce(F.percentile("nearby", 0.5).over(earlier_days), "users"))
         .withColumn("capped", F.least("users", 3 * F.col("usual") + 3))
-        .withColumn("expected_users", F.col("usual") * recent_ratio("capped", "usual"))
-        .withColumns(
-            {f"expected_{os}": F.col("expected_users") * recent_ratio(os, "users") for os in SYSTEMS}
-        )
-        .withColumn("expected_likes", F.col("events") * recent_ratio("likes", "events"))
+        .withColumns(expectations)
     )
     features = {}
     for span in SPANS:
@@ -93,7 +96,7 @@ def _counts(actions: DataFrame, grid: utc.Grid) -> DataFrame:
     return intraday.fill_grid(counts, grid)
 
 
-def _surprise(count: str, span: Window) -> Column:
+def _surprise(count: str, span: WindowSpec) -> Column:
     """The deviations by which a Poisson count exceeds its expectation, on the square-root scale."""
     seen, expected = (F.sum(name).over(span) for name in (count, f"expected_{count}"))
     return zero_if_null(2 * (F.sqrt(seen) - F.sqrt(expected)))

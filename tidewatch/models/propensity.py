@@ -64,6 +64,7 @@ def snapshots(actions: DataFrame, outcome: Outcome, cutoff: date, past_weeks: in
     cutoffs = [cutoff - weeks * utc.WEEK for weeks in range(past_weeks + 1)]
     days_ago = F.datediff("cutoff", "day")
     is_past = days_ago > 0
+    counts = ("rows", "ads_rows", "likes", "messages")
     histories = (
         filters.identified(filters.before(actions, cutoff + HORIZON_DAYS * utc.DAY))
         .groupBy("user_id", "day")
@@ -83,7 +84,7 @@ def snapshots(actions: DataFrame, outcome: Outcome, cutoff: date, past_weeks: in
             F.count_if(is_past).alias("days"),
             F.count_if(days_ago.between(1, 7)).alias("days_last_week"),
             F.count_if(days_ago.between(1, 14)).alias("days_last_fortnight"),
-            *(sum_if(is_past, name).alias(name) for name in ("rows", "ads_rows", "likes", "messages")),
+            *(sum_if(is_past, name).alias(name) for name in counts),
             *(sum_if(~is_past, name).alias(f"coming_{name}") for name in ("rows", "messages")),
         )
         .where((F.col("days") > 0) & outcome.is_eligible())
@@ -98,7 +99,7 @@ def train(users: DataFrame, outcome: Outcome, cutoff: date) -> PipelineModel:
 
 
 def predict(model: PipelineModel, users: DataFrame, outcome: Outcome, cutoff: date) -> DataFrame:
-    """Return each user's `probability` at `cutoff`, beside the outcome as far as the logs show it."""
+    """Return each user's `probability` at `cutoff`, and the outcome as far as it is known."""
     scored = model.transform(users.where(F.col("cutoff") == cutoff))
     return scored.select("user_id", outcome.name, "probability")
 

@@ -38,15 +38,22 @@ WORDING = {
 }
 
 
-def recent_days(actions: DataFrame, as_of: datetime) -> DataFrame:
+def recent_days(
+    actions: DataFrame, as_of: datetime, user_days: DataFrame | None = None
+) -> DataFrame:
     """Return `service, user_id, source, day` of the complete days, with the old days as one.
 
     Days before the report's earliest only tell that a user is not new. Folding them keeps every
-    later aggregation from growing with the length of the history.
+    later aggregation from growing with the length of the history. If a summary `user_days` with
+    these columns is given, the old days are taken from it rather than from `actions`.
     """
-    day = F.greatest("day", F.lit(utc.days_before(as_of, LOOKBACK_DAYS + 1)))
-    complete_days = filters.before(actions, utc.days_before(as_of, 0))
-    return complete_days.select("service", "user_id", "source", day.alias("day"))
+    earliest, today = utc.days_before(as_of, LOOKBACK_DAYS), utc.days_before(as_of, 0)
+    day = F.greatest("day", F.lit(earliest - utc.DAY))
+    columns = ["service", "user_id", "source", day.alias("day")]
+    if user_days is None:
+        return filters.before(actions, today).select(columns)
+    old_days = user_days.where(F.col("day") < earliest).select(columns)
+    return filters.during(actions, earliest, today).select(columns).union(old_days)
 
 
 def figures(activity: DataFrame, as_of: datetime, weight: str | None = None) -> DataFrame:
@@ -88,8 +95,9 @@ def lines(compared: DataFrame, as_of: datetime, wording: Mapping[str, str] = WOR
     )
     figure = F.concat_ws("/", "metric", "scope")
     title = F.when(figure == FIGURE_NAMES[0], "title")
+    line_no = F.array_position(F.lit(["title", *FIGURE_NAMES]), F.col("name"))
     return compared.withColumn("name", F.explode(F.array_compact(F.array(title, figure)))).select(
-        F.array_position(F.lit(["title", *FIGURE_NAMES]), F.col("name")).cast("int").alias("line_no"),
+        line_no.cast("int").alias("line_no"),
         shown.alias("figures"),
         F.replace(text.lookup(wording, "name"), F.lit("{}"), shown).alias("line"),
     )

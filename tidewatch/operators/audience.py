@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions import events, utc
 from tidewatch.functions.numeric import round_half_even, sum_if, totals
 from tidewatch.operators import filters, periods
-from tidewatch.operators.joins import join_users
+from tidewatch.operators.joins import heavy_users, join_users
 from tidewatch.workspace import materialize
 
 
@@ -165,13 +165,15 @@ def user_day_sets(activity: DataFrame) -> DataFrame:
 
 def messages_of_feed_users(actions: DataFrame) -> DataFrame:
     """Keep the messages whose sender also used the feed on the same day."""
+    both_days = F.collect_list(F.when(F.col("feed_rows") > 0, F.col("day")))
     senders = materialize(
-        users_of_both(actions)
+        daily_usage(filters.identified(actions))
+        .where(F.col("msg_rows") > 0)
         .groupBy("user_id")
-        .agg(F.collect_list("day").alias("both_days"), *totals("msg_rows"))
+        .agg(both_days.alias("both_days"), *totals("msg_rows"))
     )
     return (
-        join_users(actions.where(events.in_messenger()), senders, weight="msg_rows")
+        join_users(actions.where(events.in_messenger()), senders, heavy_users(senders, "msg_rows"))
         .where(F.array_contains("both_days", F.col("day")))
         .select(actions.columns)
     )

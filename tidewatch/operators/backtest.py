@@ -27,9 +27,9 @@ def checked_rules(rules: DataFrame) -> DataFrame:
             "history_points": F.coalesce("history_points", F.lit(DEFAULT_DETECTOR.history)),
         }
     )
-    factor = F.col("iqr_factor")
+    metric, factor = F.col("metric"), F.col("iqr_factor")
     problem = (
-        F.when(F.col("metric").isNull() | ~F.col("metric").isin(*intraday.METRICS), "unknown metric")
+        F.when(metric.isNull() | ~metric.isin(*intraday.METRICS), "unknown metric")
         .when(~((factor >= 0) & (factor < math.inf)), "iqr_factor is negative or not finite")
         .when(F.col("history_points") < 1, "history_points is not positive")
     )
@@ -45,21 +45,19 @@ def sweep_rules(series: DataFrame, rules: DataFrame) -> DataFrame:
     valid = checked_rules(rules).where(F.col("problem").isNull())
     histories = [row[0] for row in valid.select("history_points").distinct().collect()]
     points = materialize(series)
-    branches = [valid.select("rule_id", "metric", *_no_verdict())]
+    sides = is_above().alias("above"), is_below().alias("below")
+    # Each rule starts with a row that has no verdict, so it is listed even if it tests nothing.
+    verdicts = valid.select("rule_id", "metric").withColumns(
+        dict.fromkeys(["above", "below"], F.lit(None).cast("boolean"))
+    )
     for history in histories:
         ruled = points.join(valid.where(F.col("history_points") == history), "metric")
         checked = Detector(F.col("iqr_factor"), history).check(ruled, ["rule_id"])
-        branches.append(
-            checked.select("rule_id", "metric", is_above().alias("above"), is_below().alias("below"))
-        )
-    return (
-        reduce(DataFrame.unionByName, branches)
-        .groupBy("rule_id", "metric")
-        .agg(
-            F.count("above").alias("tested"),
-            F.count_if("above").alias("above"),
-            F.count_if("below").alias("below"),
-        )
+        verdicts = verdicts.unionByName(checked.select("rule_id", "metric", *sides))
+    return verdicts.groupBy("rule_id", "metric").agg(
+        F.count("above").alias("tested"),
+        F.count_if("above").alias("above"),
+        F.count_if("below").alias("below"),
     )
 
 
@@ -89,11 +87,6 @@ def tune_detector(
     )
 
 
-def _no_verdict() -> list[Column]:
-    """Columns for a row that keeps a rule in the result even if it tests nothing."""
-    return [F.lit(None).cast("boolean").alias(side) for side in ("above", "below")]
-
-
 def _f1(among: Column) -> Column:
     alert, labelled = among & F.col("alert"), among & F.col("labelled")
     score = F.try_divide(2 * F.count_if(alert & labelled), F.count_if(alert) + F.count_if(labelled))

@@ -5,16 +5,16 @@ A cohort is defined by users' first appearance, so the input must reach back ove
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions import events, text, utc
 from tidewatch.functions.numeric import round_half_even, sum_if
 from tidewatch.operators import audience, filters
-from tidewatch.operators.joins import join_users
+from tidewatch.operators.joins import heavy_users, join_users
 from tidewatch.workspace import materialize
 
 FIRST_WEEK = 7
@@ -33,6 +33,21 @@ def with_age(days: DataFrame) -> DataFrame:
     )
 
 
+def periods_with_origin(actions: DataFrame, member: Sequence[str], period: Column) -> DataFrame:
+    """Return the `events` of each `member` and `period`, with the member's `cohort` and `channel`.
+
+    `member` is the columns that identify one, and the cohort is their first period.
+    """
+    in_order = Window.partitionBy(*member).orderBy("period")
+    cohort, channel = (F.first(name).over(in_order) for name in ("period", "channel"))
+    return (
+        filters.identified(actions)
+        .groupBy(*member, period.alias("period"))
+        .agg(events.first_channel(), F.count("*").alias("events"))
+        .withColumns({"cohort": cohort, "channel": channel})
+    )
+
+
 def cohort_retention(activity: DataFrame, ages: int = FIRST_WEEK) -> DataFrame:
     """Return how many of each daily cohort are `retained` at each of its first `ages` days.
 
@@ -55,21 +70,20 @@ def with_shares(retention: DataFrame) -> DataFrame:
 def member_actions(actions: DataFrame, cohort_days: Collection[date]) -> DataFrame:
     """Keep each user's rows in the services that they first used on one of `cohort_days`."""
     rows = filters.identified(actions)
-    members = materialize(
-        audience.first_days(rows).where(
-            F.col("feed_first").isin(*cohort_days) | F.col("msg_first").isin(*cohort_days)
-        )
+    firsts = materialize(audience.first_days(rows))
+    members = firsts.where(
+        F.col("feed_first").isin(*cohort_days) | F.col("msg_first").isin(*cohort_days)
     )
     cohort_day = F.when(events.in_feed(), F.col("feed_first")).otherwise(F.col("msg_first"))
     return (
-        join_users(rows, members, weight="rows")
+        join_users(rows, members, heavy_users(firsts, "rows"))
         .select(*actions.columns, cohort_day.alias("cohort_day"))
         .where(F.col("cohort_day").isin(*cohort_days))
     )
 
 
 def compared_cohorts(as_of: datetime) -> tuple[date, date]:
-    """Return the days of the latest cohort that has had a whole week, and of the one a week older."""
+    """Return the day of the latest cohort that has had a whole week, and the day a week before."""
     return utc.days_before(as_of, FIRST_WEEK), utc.days_before(as_of, 2 * FIRST_WEEK)
 
 
@@ -102,21 +116,10 @@ def weekly_retention_by_source(actions: DataFrame) -> DataFrame:
 
     `events_per_member` accumulates over the weeks, and shows what an acquired user is worth.
     """
-    user_weeks = (
-        filters.identified(actions)
-        .groupBy("user_id", utc.monday("day").alias("week"))
-        .agg(events.first_channel(), F.count("*").alias("events"))
-    )
-    by_user = Window.partitionBy("user_id").orderBy("week")
+    week_no = (F.datediff("period", "cohort") / 7).cast("int")
     cohort_weeks = (
-        user_weeks.withColumns(
-            {
-                "cohort_week": F.first("week").over(by_user),
-                "channel": F.first("channel").over(by_user),
-            }
-        )
-        .withColumn("week_no", (F.datediff("week", "cohort_week") / 7).cast("int"))
-        .groupBy("cohort_week", "channel", "week_no")
+        periods_with_origin(actions, ["user_id"], utc.monday("day"))
+        .groupBy(F.col("cohort").alias("cohort_week"), "channel", week_no.alias("week_no"))
         .agg(F.count("*").alias("retained"), F.sum("events").alias("events"))
     )
     so_far = Window.partitionBy("cohort_week", "channel").orderBy("week_no")
@@ -167,19 +170,13 @@ def retention_curve_fit(actions: DataFrame, end: date, max_age: int = 28) -> Dat
     Retention at an age is measured among the users who were old enough before `end`. The fit is
     by least squares on logarithms, over the ages at which anybody came back; it needs two.
     """
-    days = (
-        filters.identified(filters.before(actions, end))
-        .groupBy("service", "user_id", "day")
-        .agg(events.first_channel())
-    )
-    by_user = Window.partitionBy("service", "user_id").orderBy("day")
-    first_day = F.first("day").over(by_user)
     visits = (
-        days.select(
+        periods_with_origin(filters.before(actions, end), ["service", "user_id"], F.col("day"))
+        .select(
             "service",
-            F.first("channel").over(by_user).alias("channel"),
-            F.datediff("day", first_day).alias("seen_at"),
-            F.datediff(F.lit(end), first_day).alias("observed"),
+            "channel",
+            F.datediff("period", "cohort").alias("seen_at"),
+            F.datediff(F.lit(end), "cohort").alias("observed"),
         )
         .where(F.col("seen_at") <= max_age)
         .groupBy("service", "channel", "seen_at", "observed")

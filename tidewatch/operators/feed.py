@@ -16,7 +16,7 @@ SMALLEST_STD_ERROR = 1e-7
 
 
 def daily_metrics(feed: DataFrame) -> DataFrame:
-    """Return `date, dau, views, likes, ctr` of each day with rows. Any action makes a user active."""
+    """Return `date, dau, views, likes, ctr` of each day with rows. Any action counts for `dau`."""
     return (
         filters.timed(feed)
         .groupBy(F.col("day").alias("date"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 1_000_000
-HEAVY_USERS = 10_000
+HEAVY_SHARE = 0.001
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -16,18 +16,22 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
-def join_users(
-    events: DataFrame, users: DataFrame, weight: str, heavy_users: int = HEAVY_USERS
-) -> DataFrame:
+def heavy_users(per_user: DataFrame, rows: str, share: float = HEAVY_SHARE) -> list[int]:
+    """Return the users who have more than `share` of all `rows`: fewer than `1 / share` of them."""
+    total = per_user.agg(F.sum(rows)).first()[0] or 0
+    heavy = per_user.where(F.col(rows) > share * total).select("user_id")
+    return [user_id for (user_id,) in heavy.collect()]
+
+
+def join_users(events: DataFrame, users: DataFrame, heavy: Sequence[int]) -> DataFrame:
     """Inner-join raw `events` to `users`, which has one row per `user_id`, without a hot task.
 
-    `weight` is the column of `users` that says how many events each has. The `heavy_users`
-    heaviest are broadcast, so their events are never gathered. Everybody else is joined by a
-    shuffle, and none of them can hold more than one part in `heavy_users` of the events.
+    The rows of the `heavy_users` are broadcast, so their events are never gathered. Everybody else
+    is joined by a shuffle.
     """
-    heavy = F.broadcast(users.orderBy(F.desc(weight), "user_id").limit(heavy_users))
-    light_events = events.join(heavy, "user_id", "left_anti")
-    return events.join(heavy, "user_id").unionByName(light_events.join(users, "user_id"))
+    is_heavy = F.col("user_id").isin(*heavy)
+    in_place = events.where(is_heavy).join(F.broadcast(users.where(is_heavy)), "user_id")
+    return in_place.unionByName(events.where(~is_heavy).join(users, "user_id"))
 
 
 def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions import events, utc
 from tidewatch.functions.numeric import sum_if
 from tidewatch.operators import audience, filters
-from tidewatch.operators.joins import join_users
+from tidewatch.operators.joins import heavy_users, join_users
 from tidewatch.operators.quantiles import exact_quantiles
 from tidewatch.workspace import materialize
 
@@ -30,21 +30,19 @@ LAG_BUCKET_BITS = 28
 def rolling_active_users(activity: DataFrame) -> DataFrame:
     """Return the exact `dau, wau, mau` and `stickiness` of each scope on each of its days.
 
-    A visit stands for its user until their next one. So each user is in a window exactly once,
-    and the windows are sums over a small table of visits by day and pause.
+    A user is counted by their first visit in a window: the one whose pause reaches back out of
+    it. So the windows are sums over a small table of visits by day and pause.
     """
-    longest = F.lit(max(ROLLING_DAYS.values()))
-    next_day = F.lead("day").over(Window.partitionBy("user_id", "scope").orderBy("day"))
-    visits = (
-        _scope_periods(activity, F.col("day"), "day")
-        .withColumn("pause", F.least(F.datediff(next_day, "day"), longest))
-        .groupBy("scope", "day", "pause")
-        .count()
-    )
+    age, pause = F.col("age"), F.col("pause")
+
+    def users_within(days: int) -> Column:
+        return sum_if((age < days) & (pause.isNull() | (age + pause >= days)), "users")
+
     return (
-        visits.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("pause") - 1)))
-        .groupBy("scope", F.date_add("day", "age").alias("day"))
-        .agg(*(sum_if(F.col("age") < n, "count").alias(name) for name, n in ROLLING_DAYS.items()))
+        _visits_by_pause(activity)
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(ROLLING_DAYS.values()) - 1))))
+        .groupBy("scope", F.date_add("day", age).alias("day"))
+        .agg(*(users_within(days).alias(name) for name, days in ROLLING_DAYS.items()))
         .where(F.col("dau") > 0)
         .withColumn("stickiness", F.col("dau") / F.col("mau"))
     )
@@ -55,42 +53,38 @@ def usage_frequency(actions: DataFrame, end: date, days: int = 28) -> DataFrame:
 
     `share_at_least` is the part of the audience that came this often or more: its habitual core.
     """
-    recent = filters.during(actions, utc.days_before(end, days), end)
+    recent = filters.identified(filters.during(actions, utc.days_before(end, days), end))
     histogram = (
-        _scope_periods(recent, F.col("day"), "day")
-        .groupBy("user_id", "scope")
-        .agg(F.count("*").cast("int").alias("active_days"))
+        audience.daily_usage(recent)
+        .groupBy("user_id")
+        .agg(*(F.count_if(used).cast("int").alias(scope) for scope, used in _scopes_used().items()))
+        .unpivot("user_id", None, "scope", "active_days")
+        .where(F.col("active_days") > 0)
         .groupBy("scope", "active_days")
         .agg(F.count("*").alias("users"))
     )
-    scope = Window.partitionBy("scope")
-    at_least = F.sum("users").over(scope.orderBy(F.desc("active_days")))
-    return histogram.withColumn("share_at_least", at_least / F.sum("users").over(scope))
+    in_scope = Window.partitionBy("scope")
+    at_least = F.sum("users").over(in_scope.orderBy(F.desc("active_days")))
+    return histogram.withColumn("share_at_least", at_least / F.sum("users").over(in_scope))
 
 
 def weekly_growth(actions: DataFrame, end: date) -> DataFrame:
     """Split each week's users before `end` into new, retained and returned; count those gone."""
-    in_order = Window.partitionBy("user_id", "scope").orderBy("week")
-    week, next_week = F.col("week"), F.date_add("week", 7)
-    weeks = _scope_periods(filters.before(actions, end), utc.monday("day"), "week").withColumns(
-        {"earlier": F.lag(week).over(in_order), "later": F.lead(week).over(in_order)}
-    )
-    status = (
-        F.when(F.col("earlier").isNull(), "new_users")
-        .when(F.datediff(week, "earlier") == 7, "retained")
-        .otherwise("returned")
-    )
-    leaving = F.when(~F.col("later").eqNullSafe(next_week), "gone")
-    entries = F.stack(F.lit(2), week, status, next_week, leaving).alias("week", "status")
-    statuses = ("new_users", "retained", "returned", "gone")
+    weekly = filters.before(actions, end).withColumn("day", utc.monday("day"))
+    is_current, pause = F.col("lag") == 0, F.col("pause")
+    retained = sum_if(is_current & (pause == 7), "users")
     return (
-        weeks.select("scope", entries)
-        .where(F.col("status").isNotNull() & (week < end))
-        .groupBy("scope", "week")
+        _visits_by_pause(weekly)
+        .withColumn("lag", F.explode(F.lit([0, 7])))
+        .groupBy("scope", F.date_add("day", "lag").alias("week"))
         .agg(
-            F.count_if(F.col("status") != "gone").alias("active"),
-            *(F.count_if(F.col("status") == name).alias(name) for name in statuses),
+            sum_if(is_current, "users").alias("active"),
+            sum_if(is_current & pause.isNull(), "users").alias("new_users"),
+            retained.alias("retained"),
+            sum_if(is_current & (pause > 7), "users").alias("returned"),
+            (sum_if(~is_current, "users") - retained).alias("gone"),
         )
+        .where(F.col("week") < end)
     )
 
 
@@ -110,7 +104,9 @@ def transitions(actions: DataFrame, end: date) -> DataFrame:
     day, next_day = F.col("day"), F.date_add("day", 1)
     pause = F.datediff(day, F.lag(day).over(in_order))
     came_from = (
-        F.when(pause.isNull(), NEW).when(pause == 1, F.lag(state).over(in_order)).otherwise(INACTIVE)
+        F.when(pause.isNull(), NEW)
+        .when(pause == 1, F.lag(state).over(in_order))
+        .otherwise(INACTIVE)
     )
     left_for = F.when(~F.lead(day).over(in_order).eqNullSafe(next_day), INACTIVE)
     moves = F.stack(F.lit(2), day, "came_from", "state", next_day, "state", "left_for")
@@ -157,14 +153,27 @@ def activation_funnel(actions: DataFrame, within: timedelta = utc.WEEK) -> DataF
     Each step must come strictly after the one before and at most `within` after the first view.
     """
     rows = filters.identified(actions)
-    entrants = materialize(
-        rows.groupBy("user_id")
-        .agg(_first_time(events.is_view()).alias("entered"), events.likes(), events.messages())
-        .where(F.col("entered").isNotNull())
-        .withColumn("reached", F.col("entered"))
+    everybody = materialize(
+        rows.groupBy("user_id").agg(
+            _first_time(events.is_view()).alias("entered"),
+            F.count_if(events.is_like() | events.in_messenger()).alias("step_rows"),
+        )
     )
-    likers = materialize(_next_step(entrants, rows.where(events.is_like()), "likes", within))
-    senders = _next_step(likers, rows.where(events.in_messenger()), "messages", within)
+    heavy = heavy_users(everybody, "step_rows")
+
+    def advance(users: DataFrame, step: Column) -> DataFrame:
+        """Keep the `users` who take a `step` in time, with the moment they first `reached` it."""
+        time = F.col("time")
+        return (
+            join_users(rows.where(step).select("user_id", time), users, heavy)
+            .where((time > F.col("reached")) & (time <= utc.shift("entered", within)))
+            .groupBy("user_id", "entered")
+            .agg(F.min(time).alias("reached"))
+        )
+
+    entrants = everybody.dropna().select("user_id", "entered", F.col("entered").alias("reached"))
+    likers = materialize(advance(entrants, events.is_like()))
+    senders = advance(likers, events.in_messenger())
 
     steps = {"viewed": entrants, "liked": likers, "messaged": senders}
     viewed, liked, messaged = (
@@ -179,28 +188,36 @@ def activation_funnel(actions: DataFrame, within: timedelta = utc.WEEK) -> DataF
     )
 
 
-def _next_step(users: DataFrame, step_rows: DataFrame, weight: str, within: timedelta) -> DataFrame:
-    """Keep the `users` who have one of `step_rows` in time, and move `reached` to the first."""
-    in_time = (F.col("time") > F.col("reached")) & (F.col("time") <= utc.shift("entered", within))
-    return (
-        join_users(step_rows.select("user_id", "time"), users.where(F.col(weight) > 0), weight)
-        .where(in_time)
-        .groupBy(users.drop("reached").columns)
-        .agg(F.min("time").alias("reached"))
-    )
-
-
 def _first_time(condition: Column) -> Column:
     return F.min(F.when(condition, F.col("time")))
 
 
-def _scope_periods(activity: DataFrame, period: Column, name: str) -> DataFrame:
-    """Return the distinct `user_id, scope` and period, partitioned by user for later windows."""
+def _scopes_used() -> dict[str, Column]:
+    """Return, for each scope, whether a row of `audience.daily_usage` counts in it."""
+    return {
+        events.FEED: F.col("feed_rows") > 0,
+        events.MESSENGER: F.col("msg_rows") > 0,
+        events.APP: F.lit(True),
+    }
+
+
+def _visits_by_pause(activity: DataFrame) -> DataFrame:
+    """Count each scope's daily `users` by the `pause` in days since their last visit, if any."""
+    in_order = Window.partitionBy("user_id").orderBy("day")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    visits = [
+        F.struct(
+            F.lit(scope).alias("scope"),
+            used.alias("used"),
+            F.datediff("day", F.max(F.when(used, F.col("day"))).over(earlier)).alias("pause"),
+        )
+        for scope, used in _scopes_used().items()
+    ]
     return (
-        filters.attributed(activity)
-        .select("user_id", "service", period.alias(name))
-        .distinct()
-        .repartition("user_id")
-        .select("user_id", events.scopes(), name)
-        .distinct()
+        audience.daily_usage(filters.attributed(activity))
+        .withColumn("visits", F.array(*visits))
+        .select("day", F.inline("visits"))
+        .where("used")
+        .groupBy("scope", "day", "pause")
+        .agg(F.count("*").alias("users"))
     )

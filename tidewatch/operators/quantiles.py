@@ -6,7 +6,7 @@ import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidewatch.operators.joins import broadcast_if_small
@@ -57,7 +57,7 @@ def exact_quantiles(
     )
 
 
-def _rows_before(window: Window) -> Column:
+def _rows_before(window: WindowSpec) -> Column:
     return F.sum("count").over(window) - F.col("count")
 
 

@@ -12,8 +12,8 @@ RULED = """
 numbered AS (SELECT *, row_number() OVER (PARTITION BY trial ORDER BY ts) AS i FROM trials),
 fences AS (
     SELECT *,
-           CASE WHEN count(value) OVER past = n THEN quantile_cont(value, 0.25) OVER past END AS q25,
-           CASE WHEN count(value) OVER past = n THEN quantile_cont(value, 0.75) OVER past END AS q75
+           if(count(value) OVER past = n, quantile_cont(value, 0.25) OVER past, NULL) AS q25,
+           if(count(value) OVER past = n, quantile_cont(value, 0.75) OVER past, NULL) AS q75
     FROM numbered
     WINDOW past AS (PARTITION BY trial ORDER BY i ROWS BETWEEN n PRECEDING AND 1 PRECEDING)
 ),
@@ -41,7 +41,9 @@ FROM checked WHERE metric IN (SELECT metric FROM checked WHERE newest AND alert)
 
 SCHEDULED_ALERTS_REPLAY = f"""
 WITH {ACTIONS},
-runs AS (SELECT DISTINCT make_timestamp(epoch_us(as_of)) AS as_of FROM job_runs WHERE job = 'alerts'),
+runs AS (
+    SELECT DISTINCT make_timestamp(epoch_us(as_of)) AS as_of FROM job_runs WHERE job = 'alerts'
+),
 points AS (
     SELECT as_of, ts, {SIX_METRICS}
     FROM (SELECT as_of, as_of::DATE - unnest([0, 1]) AS day FROM runs) JOIN timed USING (day)
@@ -122,7 +124,8 @@ SELECT service, os, source, metric, ts, value, low, high FROM checked WHERE aler
 ALERT_TOP_MOVERS = f"""
 WITH {ACTIONS},
 series AS (
-    SELECT service, ts, count(*) AS value, lag(ts) OVER (PARTITION BY service ORDER BY ts) AS prev_ts
+    SELECT service, ts, count(*) AS value,
+           lag(ts) OVER (PARTITION BY service ORDER BY ts) AS prev_ts
     FROM known WHERE {CLOSED} GROUP BY service, ts
 ), {checked("service")},
 changes AS (
@@ -218,7 +221,8 @@ points AS (
                      AND epoch_us(ended_at) > epoch_us(axis.ts)) AS labelled
     FROM axis LEFT JOIN known USING (service, ts) GROUP BY axis.service, axis.ts
 ),
-settings AS (SELECT *, unnest([7, 12, 24]) AS n FROM (SELECT *, unnest([1, 2, 3, 4]) AS a FROM points)),
+factors AS (SELECT *, unnest([1, 2, 3, 4]) AS a FROM points),
+settings AS (SELECT *, unnest([7, 12, 24]) AS n FROM factors),
 trials AS (SELECT *, (service, a, n) AS trial FROM settings), {RULED},
 scores AS (
     SELECT service, a, n, ts < TIMESTAMP '2025-03-31' AS training,

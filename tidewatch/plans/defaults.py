@@ -1,4 +1,4 @@
-"""What plans assume unless told otherwise: the tables' names, the calendar and the output folder."""
+"""What plans assume unless told otherwise: table names, the calendar and the output folder."""
 
 from __future__ import annotations
 

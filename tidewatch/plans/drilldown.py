@@ -88,7 +88,9 @@ def retention_shares(spark: SparkSession, data_dir: str, end: date = TODAY) -> D
     return cohorts.with_shares(retention.cohort_retention(spark, data_dir, end))
 
 
-def retention_change(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+def retention_change(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
+) -> DataFrame:
     """Return this week's and last week's retention side by side, and the `change` at each age."""
     return (
         retention.retention_week_over_week(spark, data_dir, as_of)
@@ -99,7 +101,9 @@ def retention_change(spark: SparkSession, data_dir: str, as_of: datetime = REPOR
     )
 
 
-def alert_run_metrics(spark: SparkSession, data_dir: str, as_of: datetime = ALERT_TIME) -> DataFrame:
+def alert_run_metrics(
+    spark: SparkSession, data_dir: str, as_of: datetime = ALERT_TIME
+) -> DataFrame:
     """Return, in order of time, the quarter hours that one alert run looks at."""
     rows = intraday.run_rows(defaults.actions(spark, data_dir), as_of)
     return intraday.with_clock(intraday.quarter_metrics(rows)).orderBy("ts")

@@ -35,13 +35,17 @@ def export_backfill_merge(
     return ingest.merge_exports(lines, output_dir)
 
 
-def user_days_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def user_days_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Bring the table of activity per user and day up to date, and return it."""
     actions = defaults.actions(spark, data_dir, arrivals=True)
     return rollups.USER_DAYS.catch_up(actions, defaults.output(spark, output_dir))
 
 
-def first_seen_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def first_seen_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Bring the table of each user's first and last appearance up to date, and return it."""
     actions = defaults.actions(spark, data_dir, arrivals=True)
     return rollups.FIRST_SEEN.catch_up(actions, defaults.output(spark, output_dir))

@@ -36,7 +36,8 @@ EXPORT_BACKFILL_MERGE = f"""
 WITH {ACTIONS},
 copies AS (
     SELECT service, user_id, time, action, source, os, count(ingested_at) AS a, count(line_id) AS b
-    FROM (FROM known UNION ALL BY NAME FROM ({EXPORT_FILES_INGEST}) WHERE status = 'ok') GROUP BY ALL
+    FROM (FROM known UNION ALL BY NAME FROM ({EXPORT_FILES_INGEST}) WHERE status = 'ok')
+    GROUP BY ALL
 )
 SELECT service, time::DATE AS day, sum(a)::BIGINT AS rows_before,
        sum(greatest(b - a, 0))::BIGINT AS rows_added, sum(greatest(a, b))::BIGINT AS rows_after,
@@ -74,7 +75,8 @@ ARRIVAL_DELAY_PROFILE = f"""
 WITH {ACTIONS},
 delays AS (SELECT *, (epoch_us(ingested_at) - epoch_us(time)) / 1e6 AS delay FROM timed)
 SELECT service, day, count(*) AS row_count, quantile_cont(delay, 0.5) AS p50,
-       quantile_cont(delay, 0.95) AS p95, quantile_cont(delay, 0.99) AS p99, max(delay) AS max_delay,
+       quantile_cont(delay, 0.95) AS p95, quantile_cont(delay, 0.99) AS p99,
+       max(delay) AS max_delay,
        count(*) FILTER (WHERE ingested_at >= ts + INTERVAL 15 MINUTE) AS missed_check,
        count(*) FILTER (WHERE ingested_at >= day + INTERVAL 35 HOUR) AS missed_report
 FROM delays GROUP BY service, day

@@ -18,6 +18,7 @@ from tidewatch.plans.defaults import ALERT_TIME, REPORT_TIME, TODAY
 from tidewatch.sinks import charts, outbox
 from tidewatch.sources import settings
 from tidewatch.sources.logs import LogPaths
+from tidewatch.workspace import materialize
 
 
 def feed_report_job(
@@ -101,9 +102,12 @@ def period_comparison(
     return figures.where(F.col("scope") != APP).withColumnRenamed("yesterday", "current")
 
 
-def app_report_text(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
-    """Return the numbered lines that `app_report.message` joins into the app report's text."""
-    return app_report.lines(app_report.figures(defaults.actions(spark, data_dir), as_of), as_of)
+def app_report_text(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the app report's message without its chart, and return its numbered lines."""
+    figures = materialize(app_report.figures(defaults.actions(spark, data_dir), as_of))
+    return app_job.publish_text(figures, as_of, defaults.output(spark, output_dir))
 
 
 def app_chart_series(
@@ -129,7 +133,8 @@ def published_charts(
     """Run both reports and the alert check, and return all charts as a dashboard finds them."""
     output_dir = _run_all_jobs(spark, data_dir, as_of, output_dir)
     feed_chart, app_chart, alert_chart = (
-        charts.read(spark, output_dir, job.JOB, job.CHART_AXIS) for job in (feed_job, app_job, alerts)
+        charts.read(spark, output_dir, job.JOB, job.CHART_AXIS)
+        for job in (feed_job, app_job, alerts)
     )
     return feed_chart.unionByName(app_chart).unionByName(alert_chart)
 

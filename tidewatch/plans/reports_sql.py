@@ -121,7 +121,8 @@ seen AS (
     SELECT job, as_of, as_of::DATE - 1 AS report_day,
            count(DISTINCT user_id) AS dau, count(time) AS activity
     FROM runs LEFT JOIN timed
-        ON day = as_of::DATE - 1 AND ingested_at < as_of AND (job = 'app_report' OR service = 'feed')
+        ON day = as_of::DATE - 1 AND ingested_at < as_of
+       AND (job = 'app_report' OR service = 'feed')
     GROUP BY ALL
 )
 SELECT DISTINCT seen.job, as_of, coalesce(nullif(channel, ''), 'default') AS channel,

@@ -25,7 +25,7 @@ FROM axis LEFT JOIN retention USING (service, cohort_day, age)
 
 WEEKLY_RETENTION_BY_SOURCE = f"""
 WITH {ACTIONS}, {channels("user_id")},
-members AS (SELECT user_id, channel, date_trunc('week', first_day)::DATE AS cohort_week FROM starts),
+members AS (SELECT *, date_trunc('week', first_day)::DATE AS cohort_week FROM starts),
 sizes AS (SELECT cohort_week, channel, count(*) AS cohort_size FROM members GROUP BY ALL),
 weeks AS (
     SELECT cohort_week, channel, ((day - cohort_week) // 7)::INT AS week_no,
@@ -56,7 +56,8 @@ FROM steps
 
 RETENTION_CURVE_FIT = f"""
 WITH {ACTIONS}, {channels("service, user_id")},
-trials AS (SELECT *, first_day + age AS day FROM (SELECT *, unnest(range(1, 29))::INT AS age FROM starts)),
+aged AS (SELECT *, unnest(range(1, 29))::INT AS age FROM starts),
+trials AS (SELECT *, first_day + age AS day FROM aged),
 shares AS (
     SELECT service, channel, age,
            count(back) / nullif(count(*) FILTER (WHERE day < DATE '2025-04-14'), 0) AS share,
@@ -119,7 +120,7 @@ firsts AS (SELECT user_id, service, min(time) AS time FROM known GROUP BY ALL),
 entries AS (
     SELECT date_trunc('week', min(time))::DATE AS cohort_week,
            first(service ORDER BY time, service) AS entry_service,
-           CASE count(*) WHEN 2 THEN (epoch_us(max(time)) - epoch_us(min(time))) / 3600e6 END AS hours
+           if(count(*) = 2, (epoch_us(max(time)) - epoch_us(min(time))) / 3600e6, NULL) AS hours
     FROM firsts GROUP BY user_id
 )
 SELECT cohort_week, entry_service, count(*) AS users, count(hours) AS adopters,
@@ -134,7 +135,8 @@ WITH {ACTIONS},
 entered AS (SELECT user_id, min(time) AS viewed_at FROM known WHERE action = 'view' GROUP BY ALL),
 likers AS (
     SELECT user_id, viewed_at, min(time) AS liked_at FROM entered JOIN known USING (user_id)
-    WHERE action = 'like' AND time > viewed_at AND time <= viewed_at + INTERVAL 168 HOUR GROUP BY ALL
+    WHERE action = 'like' AND time > viewed_at AND time <= viewed_at + INTERVAL 168 HOUR
+    GROUP BY ALL
 ),
 senders AS (
     SELECT user_id, min(time) AS sent_at FROM likers JOIN known USING (user_id)

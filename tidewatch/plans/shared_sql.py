@@ -64,8 +64,8 @@ def checked(keys: str, ahead: int = 0) -> str:
     return f"""
 quartiles AS (
     SELECT *,
-           CASE WHEN count(value) OVER past = 7 THEN quantile_cont(value, 0.25) OVER past END AS q25,
-           CASE WHEN count(value) OVER past = 7 THEN quantile_cont(value, 0.75) OVER past END AS q75
+           if(count(value) OVER past = 7, quantile_cont(value, 0.25) OVER past, NULL) AS q25,
+           if(count(value) OVER past = 7, quantile_cont(value, 0.75) OVER past, NULL) AS q75
     FROM series
     WINDOW past AS (PARTITION BY {keys} ORDER BY ts ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
 ),

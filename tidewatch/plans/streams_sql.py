@@ -48,7 +48,8 @@ FROM known GROUP BY service, user_id
 STREAM_SLIDING_ACTIVE_USERS = f"""
 WITH {ACTIONS}, {SCOPED},
 windowed AS (
-    SELECT *, ts - to_minutes(unnest([0, 15, 30, 45])) AS window_start FROM scoped WHERE {WITHIN_A_DAY}
+    SELECT *, ts - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+    FROM scoped WHERE {WITHIN_A_DAY}
 )
 SELECT scope, window_start, window_start + INTERVAL 1 HOUR AS window_end,
        count(DISTINCT user_id) AS users, count(*) AS events

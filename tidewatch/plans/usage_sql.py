@@ -151,7 +151,8 @@ arms AS (
 SELECT week, coalesce(a.n, 0) AS ads_users, coalesce(o.n, 0) AS organic_users,
        a.ctr AS ads_ctr, o.ctr AS organic_ctr, sqrt(a.variance + o.variance) AS std_error,
        CASE WHEN std_error >= 1e-7 THEN (a.ctr - o.ctr) / std_error END AS z
-FROM (FROM arms WHERE source = 'ads') a FULL JOIN (FROM arms WHERE source = 'organic') o USING (week)
+FROM (FROM arms WHERE source = 'ads') a
+FULL JOIN (FROM arms WHERE source = 'organic') o USING (week)
 """
 
 CTR_CHANGE_BREAKDOWN = f"""

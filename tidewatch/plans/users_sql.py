@@ -8,7 +8,8 @@ daily AS (SELECT service, day, user_id, count(*) AS events FROM known GROUP BY A
 # `sessioned` is a table `visits` of actions with each row's session number.
 SESSIONED = """
 paused AS (
-    SELECT *, time > lag(time) OVER (PARTITION BY user_id ORDER BY time) + INTERVAL 30 MINUTE AS opens
+    SELECT *,
+           time > lag(time) OVER (PARTITION BY user_id ORDER BY time) + INTERVAL 30 MINUTE AS opens
     FROM visits
 ),
 sessioned AS (
@@ -32,7 +33,8 @@ devices AS (
     FROM (SELECT user_id, os, count(*) AS n FROM known WHERE os IS NOT NULL GROUP BY ALL)
     GROUP BY user_id
 )
-SELECT user_id, min(day) AS first_day, max(day) AS last_day, count(DISTINCT day)::INT AS active_days,
+SELECT user_id, min(day) AS first_day, max(day) AS last_day,
+       count(DISTINCT day)::INT AS active_days,
        longest_streak, {VIEWS} AS views, {LIKES} AS likes,
        count(*) FILTER (WHERE service = 'msg') AS messages, likes / nullif(views, 0) AS ctr, main_os
 FROM known JOIN streaks USING (user_id) LEFT JOIN devices USING (user_id)
@@ -90,10 +92,12 @@ FROM ranked GROUP BY service, day
 TOP_USERS_DAILY = f"""
 WITH {ACTIONS}, {DAILY_EVENTS}
 SELECT t.service, t.day,
-       row_number() OVER (PARTITION BY t.service, t.day ORDER BY t.events DESC, t.user_id)::INT AS rank,
+       row_number() OVER (PARTITION BY t.service, t.day ORDER BY t.events DESC, t.user_id)::INT
+           AS rank,
        t.user_id, t.events, t.events / sum(t.events) OVER (PARTITION BY t.service, t.day) AS share,
        coalesce(y.events, 0) AS events_day_ago
-FROM daily t LEFT JOIN daily y ON y.service = t.service AND y.user_id = t.user_id AND y.day = t.day - 1
+FROM daily t
+LEFT JOIN daily y ON y.service = t.service AND y.user_id = t.user_id AND y.day = t.day - 1
 QUALIFY rank <= 10
 """
 
@@ -102,12 +106,14 @@ WITH RECURSIVE {ACTIONS}, {DAILY_EVENTS},
 passes(service, day, pass, fence, kept_users, kept_events, greatest) AS (
     SELECT DISTINCT service, day, -1, 1e18::DOUBLE, 0::BIGINT, 0::BIGINT, 2e18::BIGINT FROM daily
     UNION ALL
-    SELECT service, day, pass + 1, 3 * quantile_cont(events, 0.75) - 2 * quantile_cont(events, 0.25),
+    SELECT service, day, pass + 1,
+           3 * quantile_cont(events, 0.75) - 2 * quantile_cont(events, 0.25),
            count(*), sum(events), max(events)
     FROM passes JOIN daily USING (service, day)
     WHERE greatest > fence AND events <= fence GROUP BY service, day, pass
 )
-SELECT service, day, pass AS rounds, fence, max(kept_users) OVER (PARTITION BY service, day) AS users,
+SELECT service, day, pass AS rounds, fence,
+       max(kept_users) OVER (PARTITION BY service, day) AS users,
        kept_users, kept_events, kept_events / kept_users AS trimmed_avg
 FROM passes QUALIFY greatest <= fence
 """

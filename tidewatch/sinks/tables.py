@@ -5,7 +5,7 @@ from __future__ import annotations
 import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,12 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
+def in_partitions_of(rows: DataFrame, by: str) -> Column:
+    """A filter that opens only those folders of a table divided `by` a column that `rows` touch."""
+    partition = F.col(by).cast("string")
+    return partition.isin([value for (value,) in rows.select(partition).distinct().collect()])
+
+
 def replace_table(rows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """Write `rows` in place of everything that the table held."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -83,8 +89,7 @@ def append_missing(rows: DataFrame, path: str, by: str, keys: Sequence[str]) ->
     """
     spark = rows.sparkSession
     if Folder(spark, path).exists():
-        touched = [row[by] for row in rows.select(by).distinct().collect()]
-        stored = read_table(spark, path, rows.schema).where(F.col(by).isin(touched))
+        stored = read_table(spark, path, rows.schema).where(in_partitions_of(rows, by))
         rows = rows.join(stored, [by, *keys], "left_anti").select(rows.columns)
     append(rows, path, [by])
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions import utc
-from tidewatch.functions.events import FEED, MESSENGER
+from tidewatch.functions.events import FEED, MESSENGER, SERVICES
 from tidewatch.sources.schemas import log_schema, require_schema
 
 
@@ -24,9 +25,10 @@ class LogPaths:
         """Return the logs under their usual names in `data_dir`."""
         return cls(f"{data_dir}/feed_actions.parquet", f"{data_dir}/message_actions.parquet")
 
-    def by_service(self) -> dict[str, str]:
-        """Return each service's log."""
-        return {FEED: self.feed, MESSENGER: self.messages}
+    def by_service(self, services: Sequence[str] = SERVICES) -> dict[str, str]:
+        """Return the log of each of `services`."""
+        paths = {FEED: self.feed, MESSENGER: self.messages}
+        return {service: paths[service] for service in services}
 
 
 def as_actions(log: DataFrame, service: str, arrivals: bool = False) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewatch.functions import utc
+from tidewatch.functions import events, utc
 from tidewatch.operators import alerts, intraday
 from tidewatch.operators.detector import DEFAULT_DETECTOR, Detector
 from tidewatch.operators.intraday import GRACE, closing_time
@@ -18,6 +18,7 @@ from tidewatch.streaming.arrivals import Arrivals
 from tidewatch.streaming.batches import start_query
 
 NAME = "live_alerts"
+SERVICES = events.SERVICES
 POINT_SCHEMA = (
     "ts timestamp, feed_users long, views long, likes long, ctr double, messages_users long,"
     " messages_sent long"
@@ -51,7 +52,8 @@ def start(
         if table.has_batch(batch_id):
             return
         tail = table.read().orderBy(F.desc("ts")).limit(detector.span - 1)
-        recent = points.withColumn("is_new", F.lit(True)).unionByName(tail, allowMissingColumns=True)
+        new_points = points.withColumn("is_new", F.lit(True))
+        recent = new_points.unionByName(tail, allowMissingColumns=True)
         checked = detector.check(intraday.as_series(recent, keep=["ts", "is_new"]), ["metric"])
         messages = alerts.raised(checked.where("is_new")).select(
             F.col("ts").alias("as_of"),

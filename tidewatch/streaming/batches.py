@@ -66,7 +66,7 @@ def start_query(
 
 @contextmanager
 def starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Give `settings` to the queries started in a `with` block, each of which keeps its own copy."""
+    """Give `settings` to the queries started in a `with` block; each keeps a copy of them."""
     with _STARTING, _configured(spark, settings):
         yield
 

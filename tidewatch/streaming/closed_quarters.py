@@ -18,6 +18,7 @@ from tidewatch.streaming.arrivals import Arrivals
 from tidewatch.streaming.batches import start_query
 
 NAME = "closed_quarters"
+SERVICES = events.SERVICES
 QUARTER = ("service", "ts")
 SCHEMAS = {
     "closed_quarters": "service string, ts timestamp, events long, users long, week date",

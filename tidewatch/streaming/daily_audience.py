@@ -15,6 +15,7 @@ from tidewatch.streaming.arrivals import Arrivals
 from tidewatch.streaming.batches import increments, start_query, total_increments
 
 NAME = "daily_audience"
+SERVICES = events.SERVICES
 KEY = ("day",)
 SCHEMA = "day date, feed_dau long, msg_dau long, both_dau long, app_dau long, activity long"
 
@@ -33,12 +34,12 @@ def start(
     rows = arrivals.rows
     if horizon is not None:
         rows = arrivals.until(utc.shift(utc.midnight("day"), utc.DAY + horizon))
-    everybody = F.lit(True)
+    any_row = F.lit(True)
     changes = increments(
         filters.identified(rows),
         KEY,
-        users={"feed_dau": events.in_feed(), "msg_dau": events.in_messenger(), "app_dau": everybody},
-        counts={"activity": everybody},
+        users={"feed_dau": events.in_feed(), "msg_dau": events.in_messenger(), "app_dau": any_row},
+        counts={"activity": any_row},
     )
 
     def condense(batch: DataFrame) -> DataFrame:

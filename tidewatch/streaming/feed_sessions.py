@@ -19,6 +19,7 @@ from tidewatch.streaming.arrivals import Arrivals
 from tidewatch.streaming.batches import start_query
 
 NAME = "feed_sessions"
+SERVICES = (events.FEED,)
 OPEN = "open"
 SCHEMA = (
     "user_id long, session_start timestamp, session_end timestamp, events long, views long,"

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewatch.functions import utc
+from tidewatch.functions import events, utc
 from tidewatch.operators import filters
 from tidewatch.sinks.versioned import VersionedTable
 from tidewatch.streaming.arrivals import Arrivals
 from tidewatch.streaming.batches import start_query
 
 NAME = "hourly_users"
+SERVICES = events.SERVICES
 KEY = ("service", "hour_start", "os")
 SCHEMA = "service string, hour_start timestamp, os string, events long, approx_users long"
 

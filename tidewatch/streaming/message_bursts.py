@@ -16,9 +16,10 @@ from tidewatch.streaming.arrivals import Arrivals
 from tidewatch.streaming.batches import start_query
 
 NAME = "message_bursts"
+SERVICES = (events.MESSENGER,)
 KEY = ("user_id", "ts")
 SCHEMA = "user_id long, ts timestamp, messages long, first_time timestamp, last_time timestamp"
-MESSAGE = "*Message flood*\nAccount `{user_id}` sent {messages} messages in the quarter hour from {ts}."
+MESSAGE = "*Message flood*\nAccount `{user_id}` sent {messages} messages in 15 minutes from {ts}."
 
 
 def start(

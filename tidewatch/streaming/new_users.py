@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewatch.functions import utc
+from tidewatch.functions import events, utc
 from tidewatch.operators import filters
 from tidewatch.sinks import tables
 from tidewatch.sinks.versioned import VersionedTable
@@ -16,6 +16,7 @@ from tidewatch.streaming.arrivals import Arrivals
 from tidewatch.streaming.batches import first_seen_now, start_query, with_batch_time
 
 NAME = "new_users"
+SERVICES = events.SERVICES
 KEY = ("service", "user_id")
 SCHEMA = "service string, user_id long, announced_at timestamp, announced_day date, first_day date"
 

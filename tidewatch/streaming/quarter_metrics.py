@@ -15,6 +15,7 @@ from tidewatch.streaming.arrivals import Arrivals
 from tidewatch.streaming.batches import increments, start_query, total_increments
 
 NAME = "quarter_metrics"
+SERVICES = events.SERVICES
 KEY = ("ts",)
 SCHEMA = (
     "ts timestamp, feed_users long, messages_users long, feed_rows long, views long, likes long,"

@@ -14,6 +14,7 @@ from tidewatch.streaming.arrivals import Arrivals
 from tidewatch.streaming.batches import increments, start_query, total_increments
 
 NAME = "sliding_users"
+SERVICES = events.SERVICES
 WINDOW = ("window_start", "window_end")
 SCHEMA = "scope string, window_start timestamp, window_end timestamp, users long, events long"
 
@@ -28,8 +29,9 @@ def start(
     quarter = utc.period_number("time", utc.QUARTER_HOUR)
     starts = [quarter - back for back in range(utc.HOUR // utc.QUARTER_HOUR)]
     window_start = F.explode(F.array(*(utc.period(number, utc.QUARTER_HOUR) for number in starts)))
+    deadline = utc.shift("window_start", utc.HOUR + max_delay)
     rows = (
-        arrivals.until(utc.shift("window_start", utc.HOUR + max_delay), window_start.alias(WINDOW[0]))
+        arrivals.until(deadline, window_start.alias("window_start"))
         .where(events.has_user() & (events.delay_micros() <= utc.micros(max_delay)))
         .withColumn("window_end", utc.shift("window_start", utc.HOUR))
     )

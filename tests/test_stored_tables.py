@@ -36,6 +36,12 @@ def test_loading_a_day_again_replaces_it_in_both_tables(spark, logs_of, output_d
     assert other_day < data_files(output_dir)
 
 
+def test_rows_without_a_time_outlast_later_loads(spark, logs_of, output_dir):
+    for arrived in ("03-03", "03-04", "03-04"):
+        stored = ingest.load_actions(spark, logs_of([feed(1, None, arrived=arrived)]), output_dir)
+    assert rows(stored) == [("feed", None, "no_time", 2, 1)]
+
+
 def test_stored_actions_serve_as_logs_that_skip_other_days(spark, logs_of, output_dir):
     ingest.load_actions(spark, logs_of([feed(1, "03-03"), message(2, "03-04")]), output_dir)
     actions = read_actions(spark, ingest.stored_logs(output_dir))
@@ -73,6 +79,7 @@ def test_merging_exports_tops_up_copies_once(
         return rows(merged, "day", "rows_before", "rows_added")
 
     monkeypatch.setattr(ingest, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(ingest, "COPIES_PER_PIECE", 2)
     held = [message(1, "03-03", source=None)] * 2 + [message(2, "03-04", source=None)]
     ingest.store_actions(actions_of(held), output_dir)
     unchanged = data_files(f"{output_dir}/actions/service=msg/day=2025-03-03")

@@ -1,4 +1,4 @@
-"""Forecast hourly active users as a growth trend times a weekend effect times a daily profile."""
+"""Forecast hourly active users as a damped trend times a weekend effect times a daily profile."""
 
 from __future__ import annotations
 
@@ -16,6 +16,11 @@ from tidewatch.operators import intraday
 INCIDENT_SHARE = 0.2
 INCIDENT_DEVIATIONS = 3
 
+# Past growth includes campaigns whose users fade again, so only this part of it is carried forward
+# from the middle of the last week, which lies four days before the forecast.
+DAMPING = 0.6
+LAST_WEEKS_MIDDLE = -4
+
 
 def hourly_users(
     actions: DataFrame, start: date, days: int = 7, training_days: int = 28
@@ -36,7 +41,9 @@ def hourly_users(
 
     elapsed, kind_of_day = F.datediff("day", F.lit(start)), _within(F.weekday("day") >= SATURDAY)
     slope = F.regr_slope("seen", elapsed).over(_within())
-    line = F.regr_intercept("seen", elapsed).over(_within()) + slope * elapsed
+    damped = LAST_WEEKS_MIDDLE + DAMPING * (elapsed - LAST_WEEKS_MIDDLE)
+    growth = slope * F.when(elapsed < 0, elapsed).otherwise(damped)
+    line = F.regr_intercept("seen", elapsed).over(_within()) + growth
     fitted_trend = F.when(F.col("seen").isNotNull(), F.col("trend"))
     weekend = F.try_divide(F.sum("seen").over(kind_of_day), F.sum(fitted_trend).over(kind_of_day))
     profile = F.try_divide(F.avg("seen").over(_within("hour")), F.avg("seen").over(_within()))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 250_000
 HEAVY_SHARE = 0.001
 
 
@@ -26,12 +26,13 @@ def heavy_users(per_user: DataFrame, rows: str, share: float = HEAVY_SHARE) -> l
 def join_users(events: DataFrame, users: DataFrame, heavy: Sequence[int]) -> DataFrame:
     """Inner-join raw `events` to `users`, which has one row per `user_id`, without a hot task.
 
-    The rows of the `heavy_users` are broadcast, so their events are never gathered. Everybody else
-    is joined by a shuffle.
+    The rows of the `heavy_users` are broadcast, so their events are never gathered. So are the
+    others' if they are few, and otherwise those are joined by a shuffle.
     """
     is_heavy = F.col("user_id").isin(*heavy)
     in_place = events.where(is_heavy).join(F.broadcast(users.where(is_heavy)), "user_id")
-    return in_place.unionByName(events.where(~is_heavy).join(users, "user_id"))
+    others = events.where(~is_heavy).join(broadcast_if_small(users), "user_id")
+    return in_place.unionByName(others)
 
 
 def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import secrets
 from collections.abc import Sequence
 
@@ -96,7 +97,10 @@ def append_missing(rows: DataFrame, path: str, by: str, keys: Sequence[str]) ->
 
 def _partition_names(rows: DataFrame, by: Sequence[str]) -> list[str]:
     def folder(column: str, value: object) -> str:
-        return f"{column}={NULL_PARTITION if value is None else value}"
+        name = NULL_PARTITION if value is None else str(value)
+        if not re.fullmatch(r"[A-Za-z0-9_-]+", name):
+            raise ValueError(f"{name!r} is no plain folder name for the partition column {column}")
+        return f"{column}={name}"
 
     return ["/".join(map(folder, by, values)) for values in rows.select(*by).distinct().collect()]
 

@@ -1,7 +1,8 @@
 """Feed sessions that stay current while rows arrive out of order.
 
 Spark's `session_window` emits a session only once it is final, here a day later. To show open
-sessions too, they are kept in a partition of the table itself and merged with each batch.
+sessions too, the table itself is the state. It is divided by the day on which a session ends, so a
+batch is merged with just the last days, which its rows can still reach.
 """
 
 from __future__ import annotations
@@ -20,10 +21,9 @@ from tidewatch.streaming.batches import start_query
 
 NAME = "feed_sessions"
 SERVICES = (events.FEED,)
-OPEN = "open"
 SCHEMA = (
     "user_id long, session_start timestamp, session_end timestamp, events long, views long,"
-    " likes long, state string"
+    " likes long"
 )
 
 
@@ -34,24 +34,20 @@ def start(
     gap: timedelta = sessions.GAP,
     max_delay: timedelta = utc.DAY,
 ) -> StreamingQuery:
-    """Extend, join and add sessions with the feed rows that are at most `max_delay` late.
-
-    A session that no such row can reach any more is written once more and never read again.
-    """
+    """Extend, join and add sessions with the feed rows that are at most `max_delay` late."""
     rows = arrivals.rows.where(events.in_feed() & (events.delay_micros() <= utc.micros(max_delay)))
 
     def condense(batch: DataFrame) -> DataFrame:
         counts = [F.count("*").alias("events"), events.views(), events.likes()]
-        return sessions.fragments(batch, [*counts, F.max("ingested_at").alias("arrived")], gap)
+        return sessions.fragments(batch, counts, gap)
 
     def store(fragments: DataFrame, batch_id: int) -> None:
         table = _table(fragments.sparkSession, output_dir)
-        clock = utc.from_micros(fragments.agg(F.unix_micros(F.max("arrived"))).first()[0])
-        is_final = F.col("session_end") < utc.instant(clock - max_delay - gap)
-        spans = table.read([OPEN]).drop("state").unionByName(fragments.drop("arrived"))
-        state = F.when(is_final, f"final_{batch_id}").otherwise(OPEN)
-        merged = sessions.merge_spans(spans, gap).withColumn("state", state)
-        table.replace(merged, batch_id, emptying=[OPEN])
+        reach = utc.day(utc.shift(F.min("session_start"), -gap))
+        first_day = fragments.agg(reach.cast("string")).first()[0]
+        open_days = [day for day in table.locations() if day >= first_day]
+        merged = sessions.merge_spans(table.read(open_days).unionByName(fragments), gap)
+        table.replace(merged, batch_id, emptying=open_days)
 
     checkpoint = f"{output_dir}/checkpoints/{NAME}"
     return start_query(rows, "append", store, checkpoint, interval, condense)
@@ -59,8 +55,8 @@ def start(
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:
     """Return every session, open or final, with its `events`, `views` and `likes`."""
-    return _table(spark, output_dir).read().drop("state")
+    return _table(spark, output_dir).read()
 
 
 def _table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output_dir}/{NAME}", SCHEMA, F.col("state"))
+    return VersionedTable(spark, f"{output_dir}/{NAME}", SCHEMA, utc.day("session_end"))

@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import at, feed, message, rows
 from tidewatch.cli import main
+from tidewatch.jobs.ingest import read_stored_actions
 from tidewatch.sinks import outbox
 from tidewatch.streaming import daily_audience
 
@@ -30,6 +31,23 @@ def test_a_stream_catches_up_and_ends(spark, both_logs, output_dir):
     assert rows(daily_audience.read(spark, output_dir), "both_dau", "app_dau") == [(1, 2)]
 
 
+def test_logs_and_exports_end_up_in_one_table(spark, both_logs, tmp_path, output_dir):
+    spool = tmp_path / "spool.tsv"
+    spool.write_text("msg\t9\t2025-03-03 10:00:00\t\\N\tads\tiOS\n")
+    assert main(["load", *both_logs, "--output-dir", output_dir], spark) == 0
+    for command in ("ingest-exports", "merge-exports"):
+        assert main([command, str(spool), "--text", "--output-dir", output_dir], spark) == 0
+    assert rows(read_stored_actions(spark, output_dir), "user_id") == [(1,), (1,), (2,), (9,)]
+
+
+def test_missing_inputs_fail_with_a_message(spark, both_logs, output_dir, capsys):
+    run = [*both_logs, "--output-dir", output_dir]
+    assert main(["app-report", *run, "--use-rollup"], spark) == 1
+    assert "no user_days table" in capsys.readouterr().err
+    assert main(["alerts", *run, "--tuned-for", "feed"], spark) == 1
+    assert "detector_settings" in capsys.readouterr().err
+
+
 def test_sql_binds_its_values(spark, both_logs, output_dir):
     query = "SELECT user_id FROM {log} WHERE action = :kind"
     main(["sql", query, *both_logs, "--bind", "kind", "like", "--save", output_dir], spark)

@@ -1,5 +1,6 @@
 """Schema checks, and extraction from an in-process database."""
 
+import json
 import uuid
 from datetime import date
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, feed, message, rows
+from tidewatch.cli import main
 from tidewatch.jobs import ingest
 from tidewatch.sources import database
 from tidewatch.sources.logs import LogPaths, read_log
@@ -75,6 +77,16 @@ def test_a_table_of_the_wrong_shape_or_name_is_refused(spark, logs_of, connectio
         database.read_log(spark, connection, "app", "messages WHERE 1 = 0", "msg")
 
 
+def test_the_command_line_takes_its_connection_from_a_file(spark, logs_of, connection, tmp_path):
+    log = spark.read.parquet(logs_of([message(1, "03-03"), message(2, "03-04")]).messages)
+    log.write.jdbc(connection.url, "app.messages")
+    settings = tmp_path / "connection.json"
+    settings.write_text(json.dumps({"url": connection.url, "fetchsize": 10}))
+    locations = ["--connection", str(settings), "--output-dir", str(tmp_path)]
+    main(["extract", "msg", "app", "messages", *locations, "--first-day", "2025-03-04"], spark)
+    assert rows(read_log(spark, f"{tmp_path}/messages", "msg"), "user_id") == [(2,)]
+
+
 def test_a_connection_never_shows_its_credentials():
     # These credentials are made up for the test.
     connection = database.Connection("jdbc:x://db?password=made-up", {"password": "made-up"})

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.functions import events
 from tidewatch.functions.numeric import zero_if_null
-from tidewatch.workspace import cached
+from tidewatch.workspace import cached, configured
 
 # State grows with the audience, so it is kept on disk rather than on the executors' heap.
 STATE_DEFAULTS = {
@@ -45,7 +45,7 @@ def start_query(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch if condense is None else condense(batch)
-        with _configured(batch.sparkSession, SINK_SETTINGS), cached(rows):
+        with configured(batch.sparkSession, SINK_SETTINGS), cached(rows):
             # Counting runs every partition once, and so commits the state even if `store` then
             # finds that this batch was stored before a restart.
             if rows.count():
@@ -67,7 +67,7 @@ def start_query(
 @contextmanager
 def starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Give `settings` to the queries started in a `with` block; each keeps a copy of them."""
-    with _STARTING, _configured(spark, settings):
+    with _STARTING, configured(spark, settings):
         yield
 
 
@@ -112,18 +112,3 @@ def total_increments(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up one batch of `increments` per `keys`."""
     totals = (zero_if_null(F.sum(name)).alias(name) for name in batch.columns if name not in keys)
     return batch.groupBy(*keys).agg(*totals)
-
-
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,19 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/tidewatch/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """Make a new folder in the shared one for a `with` block, and remove it afterwards."""
+    location = new_run_dir(spark, name)
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    storage = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    storage.mkdirs(path)
+    try:
+        yield location
+    finally:
+        storage.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` in the shared folder, so that later uses do not scan the logs again."""
     context = rows.sparkSession.sparkContext
@@ -49,3 +62,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session `settings` for the length of a `with` block."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,10 +1,19 @@
-"""The sample corpus that the tests share."""
+"""The sample corpus and the session settings that the tests share."""
 
 import pyarrow.parquet as pq
 import pytest
 
+from tidewatch.workspace import configured
+
 
 @pytest.fixture(scope="session")
 def sample_documents(sample_dir):
     table = pq.read_table(f"{sample_dir}/documents.parquet")
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
+
+
+@pytest.fixture
+def small_batches(spark):
+    """Hand Python a few rows at a time, so that small inputs cross batches as large ones do."""
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        yield

@@ -62,7 +62,7 @@ def test_a_match_needs_the_full_length_within_one_document(spark):
     assert spans == {1: [(1, 6)], 2: [(1, 6)], 3: [], 4: [], 5: []}
 
 
-def test_splitting_crowded_anchors_changes_nothing(spark):
+def test_splitting_crowded_anchors_changes_nothing(spark, small_batches):
     footer, line = prose(1, 50), prose(2, 18)
     documents = [(i, f"{prose(i, 30)} {line} {prose(-i - 500, 30)} {footer}") for i in range(150)]
     documents += [(200 + i, "ha " * (100 + i)) for i in range(30)]

@@ -6,14 +6,26 @@ as digests, so that two runs or two versions of a corpus can be compared row by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.llm import bpe, packing, quality, top_k
+from tidewatch.llm.exact_dedup import deduplicate_files
+from tidewatch.llm.simhash import near_duplicate_groups
 from tidewatch.llm.substring_dedup import remove_repeated_words
 from tidewatch.llm.suffix_dedup import remove_repeated_bytes
+from tidewatch.llm.token_counts import UnigramModel, count_tokens
+from tidewatch.llm.vocabulary import tokenizer_file
 
 REPEATED_BYTES = 200
 REPEATED_WORDS = 20
+QUALITY_THRESHOLD = 0.7
+FOLDS, HELD_OUT_FOLD = 4, 2
+BPE_FILE = "word_bpe_49k.json"
+PIECES_FILE = "piece_bpe_32k.model"
+SEPARATOR_ID = 1
+VECTOR_SCALE = 1024
+QUERY_STRIDE = 100
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -21,6 +33,26 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """Fit the quality classifier on the folder's labels, leaving one fold out to measure it on."""
+    labels = read(spark, data_dir, "labels").where(~_held_out())
+    return quality.fit(_texts(spark, data_dir), labels)
+
+
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and pack documents; return the boundary records, each with a checksum of its ids."""
+    tokenizer = bpe.BpeTokenizer(tokenizer_file(BPE_FILE, tokenizer_dir))
+    return packing.pack(bpe.encode(docs, tokenizer), SEPARATOR_ID).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("token_ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur more than once."""
     return remove_repeated_bytes(_texts(spark, data_dir), REPEATED_BYTES).select(
@@ -39,5 +71,66 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, which of its exact copies stays and how many there are."""
+    decisions = deduplicate_files(spark, f"{data_dir}/documents.parquet")
+    digest = F.col("digest").alias("text_sha256")
+    return decisions.select("doc_id", "keep_id", "group_size", "kept", digest)
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hex, and the smallest id among its near duplicates."""
+    fingerprint = F.format_string("%016x", "fingerprint").alias("fingerprint")
+    groups = near_duplicate_groups(_texts(spark, data_dir))
+    return groups.select("doc_id", fingerprint, "component_id")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was withheld."""
+    return quality.score(_texts(spark, data_dir), quality_model(spark, data_dir)).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens under a unigram model, and their log probability."""
+    model = UnigramModel.from_sentencepiece(tokenizer_file(PIECES_FILE, tokenizer_dir))
+    return count_tokens(_texts(spark, data_dir), model).drop("text")
+
+
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's BPE ids and the text that they decode to."""
+    tokenizer = bpe.BpeTokenizer(tokenizer_file(BPE_FILE, tokenizer_dir))
+    return bpe.decode(bpe.encode(_texts(spark, data_dir), tokenizer), tokenizer).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def sequence_packing(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in the training sequences of 2,048 tokens."""
+    return packed_pieces(_texts(spark, data_dir), tokenizer_dir)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest integer inner products of every hundredth embedding with all the others."""
+    vector = top_k.quantized("embedding", VECTOR_SCALE).alias("vector")
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", vector)
+    return top_k.top_inner_products(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,9 +12,43 @@ from pyspark.sql import functions as F
 from tidewatch.functions import events, utc
 from tidewatch.functions.numeric import totals
 from tidewatch.operators import filters
+from tidewatch.sinks.layered import LayeredTable
 from tidewatch.sinks.versioned import VersionedTable
 
 USER_DAY = ("service", "user_id", "source", "day")
+BATCH_PREFIX = "through-"
+
+Table = VersionedTable | LayeredTable
+
+
+def applied_through(table: Table) -> datetime | None:
+    """Return the latest arrival that `weekly_batches` have brought into a table."""
+    latest = table.last_batch(BATCH_PREFIX)
+    return None if latest is None else utc.from_micros(int(latest))
+
+
+def weekly_batches(
+    actions: DataFrame, table: Table, complete_until: datetime | None = None
+) -> Iterator[tuple[DataFrame, str, list[str]]]:
+    """Yield the rows, name and days of each week of arrivals that `table` does not have yet.
+
+    A batch is named after its latest `ingested_at`, and the next call resumes behind it, also in
+    the middle of a week or after a stop. For logs that are still being written, pass the arrival
+    time before which both are complete.
+    """
+    arrival = F.col("ingested_at")
+    if (applied := applied_through(table)) is not None:
+        actions = actions.where(arrival > utc.instant(applied))
+    if complete_until is not None:
+        actions = actions.where(arrival < utc.instant(complete_until))
+    weeks = actions.groupBy(utc.monday(utc.day(arrival)).alias("monday")).agg(
+        F.unix_micros(F.max(arrival)), F.collect_set("day").cast("array<string>")
+    )
+    for monday, latest, days in weeks.orderBy("monday").collect():
+        if monday is None:
+            raise ValueError("Rows without ingested_at belong to no batch.")
+        in_week = arrival.between(utc.instant(monday), utc.instant(utc.from_micros(latest)))
+        yield actions.where(in_week), f"{BATCH_PREFIX}{latest}", days
 
 
 @dataclass(frozen=True)
@@ -22,55 +56,41 @@ class Rollup:
     """A stored summary of the logs.
 
     `summarize` gives a batch of actions the table's columns, and `combine` reduces such rows,
-    stored or new, to one per key. Their result depends neither on batch edges nor on order.
+    stored or new, to one per key. Their result depends neither on batch edges nor on order. A batch
+    rewrites its own days of a table that is divided `by_day`, and is a new layer of any other.
     """
 
     name: str
     schema: str
-    partition: str
+    by_day: bool
     summarize: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
 
-    def table(self, spark: SparkSession, output_dir: str) -> VersionedTable:
+    def table(self, spark: SparkSession, output_dir: str) -> Table:
         """Return the stored table."""
         path = f"{output_dir}/{self.name}"
-        return VersionedTable(spark, path, self.schema, F.col(self.partition))
+        if self.by_day:
+            return VersionedTable(spark, path, self.schema, F.col("day"))
+        return LayeredTable(spark, path, self.schema, self.combine)
 
     def apply(
-        self,
-        actions: DataFrame,
-        batch: str,
-        output_dir: str,
-        touched: Collection[str] | None = None,
+        self, actions: DataFrame, batch: str, output_dir: str, days: Collection[str] | None = None
     ) -> None:
         """Merge one batch of actions, unless a batch of that name was applied before."""
         changes = self.summarize(filters.identified(actions))
-        self.table(actions.sparkSession, output_dir).merge(changes, batch, self.combine, touched)
+        table = self.table(actions.sparkSession, output_dir)
+        if self.by_day:
+            table.merge(changes, batch, self.combine, days)
+        else:
+            table.add(changes, batch)
 
     def catch_up(
         self, actions: DataFrame, output_dir: str, complete_until: datetime | None = None
     ) -> DataFrame:
-        """Apply all that has arrived since the last call, a week of arrivals at a time.
-
-        A batch is named after its latest `ingested_at`, and the next call resumes behind it, also
-        in the middle of a week or after a stop. For logs that are still being written, pass the
-        arrival time before which both are complete. Returns the table.
-        """
+        """Apply the `weekly_batches` that have arrived since the last call; return the table."""
         table = self.table(actions.sparkSession, output_dir)
-        arrival = F.col("ingested_at")
-        if (applied := table.last_batch(prefix="through-")) is not None:
-            actions = actions.where(arrival > utc.instant(utc.from_micros(int(applied))))
-        if complete_until is not None:
-            actions = actions.where(arrival < utc.instant(complete_until))
-        weeks = (
-            actions.groupBy(utc.monday(utc.day(arrival)).alias("monday"), self.partition)
-            .agg(F.unix_micros(F.max(arrival)).alias("latest"))
-            .groupBy("monday")
-            .agg(F.max("latest"), F.collect_set(F.col(self.partition).cast("string")))
-        )
-        for monday, latest, touched in sorted(weeks.collect()):
-            in_week = arrival.between(utc.instant(monday), utc.instant(utc.from_micros(latest)))
-            self.apply(actions.where(in_week), f"through-{latest}", output_dir, touched)
+        for rows, batch, days in weekly_batches(actions, table, complete_until):
+            self.apply(rows, batch, output_dir, days)
         return table.read()
 
 
@@ -120,7 +140,7 @@ USER_DAYS = Rollup(
         "service string, user_id long, source string, day date, events long, views long,"
         " likes long, first_time timestamp, last_time timestamp"
     ),
-    partition="day",
+    by_day=True,
     summarize=_as_user_days,
     combine=_combine_user_days,
 )
@@ -132,7 +152,7 @@ FIRST_SEEN = Rollup(
         "service string, user_id long, first_time timestamp, first_day date, first_source string,"
         " last_time timestamp"
     ),
-    partition="service",
+    by_day=False,
     summarize=_as_sightings,
     combine=_combine_sightings,
 )

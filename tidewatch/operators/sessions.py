@@ -17,7 +17,7 @@ from tidewatch.functions.numeric import totals
 from tidewatch.operators import filters
 
 GAP = timedelta(minutes=30)
-SPAN = ("user_id", "session_start", "session_end")
+SPAN = ("session_start", "session_end")
 
 
 def fragments(actions: DataFrame, counts: Sequence[Column], gap: timedelta = GAP) -> DataFrame:
@@ -33,18 +33,20 @@ def fragments(actions: DataFrame, counts: Sequence[Column], gap: timedelta = GAP
     )
 
 
-def merge_spans(spans: DataFrame, gap: timedelta = GAP) -> DataFrame:
-    """Join a user's spans that overlap or lie at most `gap` apart, adding up their counts."""
-    in_order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+def merge_spans(
+    spans: DataFrame, gap: timedelta = GAP, by: Sequence[str] = ("user_id",)
+) -> DataFrame:
+    """Join a group's spans that overlap or lie at most `gap` apart, adding up their counts."""
+    in_order = Window.partitionBy(*by).orderBy(*SPAN)
     busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("opens", F.col("session_start") > utc.shift(busy_until, gap))
         .withColumn("session", F.count_if("opens").over(in_order))
-        .groupBy("user_id", "session")
+        .groupBy(*by, "session")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
-            *totals(*spans.drop(*SPAN).columns),
+            *totals(*spans.drop(*by, *SPAN).columns),
         )
         .drop("session")
     )

@@ -68,3 +68,22 @@ WITH {ACTIONS}
 SELECT user_id, ts, count(*) AS messages, min(time) AS first_time, max(time) AS last_time
 FROM known WHERE service = 'msg' AND {WITHIN_A_DAY} GROUP BY user_id, ts HAVING count(*) >= 30
 """
+
+STREAM_FRESHNESS_ALERTS = f"""
+WITH {ACTIONS},
+aging AS (SELECT *, time + INTERVAL 15 MINUTE AS old_at FROM timed WHERE time <= ingested_at),
+arrivals AS (
+    SELECT service, max(max(old_at)) OVER so_far AS stale_from,
+           lead(ingested_at) OVER so_far AS fresh_at
+    FROM aging WHERE ingested_at < old_at GROUP BY service, ingested_at
+    WINDOW so_far AS (PARTITION BY service ORDER BY ingested_at)
+)
+SELECT *, (
+    SELECT count(*) FROM aging held
+    WHERE held.service = arrivals.service AND ingested_at >= old_at
+      AND time >= stale_from AND time < coalesce(fresh_at, 'infinity')
+) AS held_rows
+FROM arrivals
+WHERE stale_from < coalesce(fresh_at, 'infinity')
+  AND stale_from <= (SELECT max(ingested_at) FROM actions)
+"""

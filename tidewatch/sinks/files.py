@@ -23,9 +23,13 @@ class Folder:
         """Return whether the location is a single file."""
         return self._storage.isFile(self._root)
 
-    def size(self) -> int:
-        """Return the bytes that the folder holds."""
-        return self._storage.getContentSummary(self._root).getLength()
+    def uri(self) -> str:
+        """Return the absolute location with its scheme."""
+        return self._storage.makeQualified(self._root).toString()
+
+    def depth(self) -> int:
+        """Return the number of segments in the absolute path."""
+        return self._storage.makeQualified(self._root).depth()
 
     def names(self, pattern: str) -> list[str]:
         """Return the last path segment of every match, in order."""
@@ -44,6 +48,10 @@ class Folder:
         finally:
             stream.close()
 
+    def create_folder(self, name: str) -> None:
+        """Create a folder, unless it exists."""
+        self._storage.mkdirs(self._entry(name))
+
     def create_text(self, name: str, content: str) -> None:
         """Create a small file that readers see either whole or not at all."""
         draft = f".draft-{uuid.uuid4().hex}"

@@ -3,12 +3,14 @@
 A merge reads a table and rewrites part of it. Overwriting folders in place would lose the old
 rows if the job stopped halfway, and a retry could not tell whether it had been applied. So each
 batch is written to a new folder, and a small commit file then says where every partition lies.
+Commits are numbered without gaps, so the latest is found by a few probes and never by a listing.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,17 +38,18 @@ class VersionedTable:
 
     def has_batch(self, batch: str | int) -> bool:
         """Return whether a batch of that name has been committed."""
-        return self._folder.last_name(f"commits/*.{batch}.json") is not None
+        attempts = map(int, self._folder.names(f"batches/{batch}/*"))
+        return any(self._exists(v) and self._commit(v)["batch"] == str(batch) for v in attempts)
 
     def last_batch(self, prefix: str) -> str | None:
         """Return the rest of the name of the latest batch whose name starts with `prefix`."""
-        commit = self._folder.last_name(f"commits/*.{prefix}*.json")
-        return commit and commit.split(".")[1].removeprefix(prefix)
+        names = (self._commit(version)["batch"] for version in reversed(range(self._versions())))
+        return next((name.removeprefix(prefix) for name in names if name.startswith(prefix)), None)
 
     def locations(self) -> dict[str, str]:
         """Return each partition's current folder. Other data folders are no longer in use."""
-        latest = self._folder.last_name("commits/*.json")
-        return json.loads(self._folder.read_text(f"commits/{latest}")) if latest else {}
+        versions = self._versions()
+        return self._commit(versions - 1)["partitions"] if versions else {}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Read the latest version, or only some of its partitions."""
@@ -78,9 +81,10 @@ class VersionedTable:
             name.removeprefix("part="): f"{data}/{name}"
             for name in self._folder.names(f"{data}/part=*")
         }
-        latest = self._folder.last_name("commits/*.json")
-        version = int(latest.partition(".")[0]) + 1 if latest else 0
-        self._folder.create_text(f"commits/{version:010d}.{batch}.json", json.dumps(kept | written))
+        version = self._versions()
+        self._folder.create_folder(f"batches/{batch}/{version}")
+        commit = json.dumps({"batch": str(batch), "partitions": kept | written})
+        self._folder.create_text(f"commits/{version}.json", commit)
 
     def merge(
         self,
@@ -110,3 +114,16 @@ class VersionedTable:
 
     def _values(self, keys: Sequence[str]) -> list[str]:
         return [name for name in self._schema.names if name not in keys]
+
+    def _exists(self, version: int) -> bool:
+        return self._folder.exists(f"commits/{version}.json")
+
+    def _commit(self, version: int) -> dict:
+        return json.loads(self._folder.read_text(f"commits/{version}.json"))
+
+    def _versions(self) -> int:
+        """Count the commits, by doubling and then halving."""
+        beyond = 1
+        while self._exists(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2, key=lambda v: not self._exists(v))

@@ -1,8 +1,11 @@
-"""The feed and message logs, read from Parquet as one relation of actions."""
+"""The feed and message logs, read as one relation of actions."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,22 +13,27 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import utc
 from tidewatch.functions.events import FEED, MESSENGER, SERVICES
+from tidewatch.sinks.files import Folder
 from tidewatch.sources.schemas import log_schema, require_schema
+from tidewatch.workspace import new_run_dir
+
+# The name of a catalog table, the path of a Parquet file or folder, or the rows themselves.
+Log = str | DataFrame
 
 
 @dataclass(frozen=True)
 class LogPaths:
-    """Where the two logs lie. Each is a Parquet file or folder."""
+    """Where the two logs are to be found."""
 
-    feed: str
-    messages: str
+    feed: Log
+    messages: Log
 
     @classmethod
     def under(cls, data_dir: str) -> LogPaths:
         """Return the logs under their usual names in `data_dir`."""
         return cls(f"{data_dir}/feed_actions.parquet", f"{data_dir}/message_actions.parquet")
 
-    def by_service(self, services: Sequence[str] = SERVICES) -> dict[str, str]:
+    def by_service(self, services: Sequence[str] = SERVICES) -> dict[str, Log]:
         """Return the log of each of `services`."""
         paths = {FEED: self.feed, MESSENGER: self.messages}
         return {service: paths[service] for service in services}
@@ -49,11 +57,16 @@ def as_actions(log: DataFrame, service: str, arrivals: bool = False) -> DataFram
     )
 
 
-def read_log(spark: SparkSession, path: str, service: str, arrivals: bool = False) -> DataFrame:
+def read_log(spark: SparkSession, log: Log, service: str, arrivals: bool = False) -> DataFrame:
     """Read one log as actions. With `arrivals`, `ingested_at` is required and kept too."""
-    log = spark.read.parquet(path)
-    require_schema(log, log_schema(service, arrivals), f"{service} log at {path}")
-    return as_actions(log, service, arrivals)
+    if isinstance(log, DataFrame):
+        rows, origin = log, f"{service} log"
+    elif re.fullmatch(r"\w+(\.\w+){0,2}", log) and spark.catalog.tableExists(log):
+        rows, origin = spark.table(log), f"{service} log in {log}"
+    else:
+        rows, origin = spark.read.parquet(log), f"{service} log at {log}"
+    require_schema(rows, log_schema(service, arrivals), origin)
+    return as_actions(rows, service, arrivals)
 
 
 def read_actions(spark: SparkSession, logs: LogPaths, arrivals: bool = False) -> DataFrame:
@@ -62,6 +75,23 @@ def read_actions(spark: SparkSession, logs: LogPaths, arrivals: bool = False) ->
     return feed.unionByName(read_log(spark, logs.messages, MESSENGER, arrivals))
 
 
+@contextmanager
+def in_catalog(spark: SparkSession, paths: LogPaths) -> Iterator[LogPaths]:
+    """Register two Parquet logs in a new database for a `with` block; yield their table names.
+
+    The tables are external, so the logs' files are left alone when the database is dropped.
+    """
+    database = f"logs_{uuid.uuid4().hex}"
+    names = LogPaths(f"{database}.feed_actions", f"{database}.message_actions")
+    spark.sql(f"CREATE DATABASE {database} LOCATION {{home}}", home=new_run_dir(spark, "catalog"))
+    try:
+        spark.catalog.createTable(names.feed, Folder(spark, paths.feed).uri(), "parquet")
+        spark.catalog.createTable(names.messages, Folder(spark, paths.messages).uri(), "parquet")
+        yield names
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
 def query_log(log: DataFrame, query: str, **parameters: object) -> DataFrame:
     """Run Spark SQL in which `{log}` stands for `log` and each `:name` for a parameter.
 

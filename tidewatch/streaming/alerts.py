@@ -51,7 +51,8 @@ def start(
         table = points_table(points.sparkSession, output_dir)
         if table.has_batch(batch_id):
             return
-        tail = table.read().orderBy(F.desc("ts")).limit(detector.span - 1)
+        last_days = sorted(table.locations())[-detector.span :]
+        tail = table.read(last_days).orderBy(F.desc("ts")).limit(detector.span - 1)
         new_points = points.withColumn("is_new", F.lit(True))
         recent = new_points.unionByName(tail, allowMissingColumns=True)
         checked = detector.check(intraday.as_series(recent, keep=["ts", "is_new"]), ["metric"])
@@ -80,5 +81,4 @@ def read(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def points_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     """Return the table of closed quarter hours and their six metrics."""
-    month = utc.month(utc.day("ts"))
-    return VersionedTable(spark, f"{output_dir}/alert_points", POINT_SCHEMA, month)
+    return VersionedTable(spark, f"{output_dir}/alert_points", POINT_SCHEMA, utc.day("ts"))

@@ -1,65 +1,56 @@
-"""Run a streaming job over stored logs, whose files may lie in any order."""
+"""Run a streaming job over stored logs, by delivering them to it in order of arrival."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.functions import utc
-from tidewatch.sinks import tables
 from tidewatch.sinks.files import Folder
-from tidewatch.sources.logs import read_log
+from tidewatch.sources.logs import Log, read_log
 from tidewatch.streaming.arrivals import Arrivals
 from tidewatch.streaming.batches import starting_with
-from tidewatch.workspace import new_run_dir
+from tidewatch.workspace import scratch_dir
 
-# The most Parquet that one micro-batch should hand to each core.
-BATCH_BYTES_PER_CORE = 128 * 2**20
+POLL = timedelta(milliseconds=100)
+# Consumed deliveries are cleared between batches, never while the inbox is being listed.
+CLEAR_IN_TURN = {"spark.sql.streaming.fileSource.cleaner.numThreads": "0"}
 
 
 def backfill(
     spark: SparkSession,
-    start: Callable[[Arrivals, str], StreamingQuery],
-    paths: Mapping[str, str],
+    start: Callable[[Arrivals, str, timedelta], StreamingQuery],
+    logs: Mapping[str, Log],
     output_dir: str,
-    period: timedelta | None = None,
-) -> None:
-    """Feed the logs at `paths` in order of arrival to a job with a new `output_dir`; wait for it.
+    period: timedelta = utc.DAY,
+) -> StreamingQuery:
+    """Feed `logs` to one run of a job with a new `output_dir`; return the finished query.
 
-    The logs are replayed one `period` of `ingested_at` at a time, so that state expires along the
-    way as it would have live. Without a `period`, logs that fit into one micro-batch are read
-    where they lie, and larger ones are replayed by the day.
+    Each `period` of `ingested_at` is one delivery and one micro-batch, so state expires along the
+    way as it would have live. A delivery is read by a pushed-down range, holds both logs, appears
+    in the inbox by one rename, and is cleared once it is consumed.
     """
-    cores = spark.sparkContext.defaultParallelism
-    size = sum(Folder(spark, path).size() for path in paths.values())
-    if period is None and size <= BATCH_BYTES_PER_CORE * cores:
-        # State partitions are not merged adaptively, and one per core is enough at this size.
-        with starting_with(spark, {"spark.sql.shuffle.partitions": str(cores)}):
-            query = start(Arrivals(spark, paths, in_step=True), output_dir)
-        query.awaitTermination()
-    else:
-        for arrivals in _deliveries(spark, paths, period or utc.DAY):
-            start(arrivals, output_dir).awaitTermination()
-
-
-def _deliveries(
-    spark: SparkSession, paths: Mapping[str, str], period: timedelta
-) -> Iterator[Arrivals]:
-    """Divide the logs by period in one pass; yield an inbox each time the next has been put in."""
-    work_dir = new_run_dir(spark, "replay")
-    logs = (read_log(spark, path, service, arrivals=True) for service, path in paths.items())
-    delivery = utc.period_number("ingested_at", period)
-    rows = reduce(DataFrame.unionByName, logs).drop("day").withColumn("delivery", delivery)
-    tables.append(rows, f"{work_dir}/waiting", ["delivery", "service"])
-
-    folder = Folder(spark, work_dir)
-    inbox = {service: f"{work_dir}/inbox/*/service={service}" for service in paths}
-    arrivals = Arrivals(spark, inbox, in_step=True)
-    numbers = (int(name.partition("=")[2]) for name in folder.names("waiting/delivery=*"))
-    for number in sorted(numbers):
-        folder.move(f"waiting/delivery={number}", f"inbox/{number}")
-        yield arrivals
+    read = (read_log(spark, log, service, arrivals=True) for service, log in logs.items())
+    actions = reduce(DataFrame.unionByName, read).drop("day")
+    arrival = F.col("ingested_at")
+    numbers = actions.select(utc.period_number(arrival, period)).distinct().collect()
+
+    with scratch_dir(spark, "replay") as scratch:
+        reader = spark.readStream.schema(actions.schema).option("cleanSource", "delete")
+        inbox = reader.parquet(f"{scratch}/inbox/*").withColumn("day", utc.day("time"))
+        with starting_with(spark, CLEAR_IN_TURN):
+            query = start(Arrivals.of_actions(inbox), output_dir, POLL)
+        try:
+            for (number,) in sorted(numbers):
+                first, end = (utc.instant(utc.EPOCH + n * period) for n in (number, number + 1))
+                actions.where((arrival >= first) & (arrival < end)).write.parquet(f"{scratch}/next")
+                Folder(spark, scratch).move("next", f"inbox/{number}")
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    return query

@@ -57,13 +57,19 @@ def start_query(
     else:
         writer = writer.trigger(processingTime=f"{interval.total_seconds():f} seconds")
     spark = stream.sparkSession
-    settings = {key: spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
+    settings = state_settings(spark)
     # A batch without data emits closed groups in append mode, and nothing in update mode.
     settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(mode == "append")
     with starting_with(spark, settings):
         return writer.foreachBatch(on_batch).start()
 
 
+def state_settings(spark: SparkSession) -> dict[str, str]:
+    """Return `STATE_DEFAULTS` and a state partition per core, unless the session sets its own."""
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return {key: spark.conf.get(key, value) for key, value in (STATE_DEFAULTS | partitions).items()}
+
+
 @contextmanager
 def starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Give `settings` to the queries started in a `with` block; each keeps a copy of them."""
@@ -102,7 +108,7 @@ def increments(
         with_batch_time(rows.where(events.has_user()))
         .groupBy(*keys, *expiry, "user_id")
         .agg(*(first_seen_now(test).cast("long").alias(name) for name, test in users.items()))
-        .select(*keys, *users)
+        .select(*keys, "user_id", *users)
     )
     counted = rows.select(*keys, *(test.cast("long").alias(name) for name, test in counts.items()))
     return newcomers.unionByName(counted, allowMissingColumns=True)
@@ -110,5 +116,6 @@ def increments(
 
 def total_increments(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up one batch of `increments` per `keys`."""
-    totals = (zero_if_null(F.sum(name)).alias(name) for name in batch.columns if name not in keys)
+    counts = batch.drop(*keys, "user_id").columns
+    totals = (zero_if_null(F.sum(name)).alias(name) for name in counts)
     return batch.groupBy(*keys).agg(*totals)

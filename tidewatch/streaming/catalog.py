@@ -5,6 +5,7 @@ from tidewatch.streaming import (
     closed_quarters,
     daily_audience,
     feed_sessions,
+    freshness,
     hourly_users,
     message_bursts,
     new_users,
@@ -20,6 +21,7 @@ STREAMS = {
         closed_quarters,
         daily_audience,
         feed_sessions,
+        freshness,
         hourly_users,
         message_bursts,
         new_users,

@@ -1,54 +1,72 @@
-"""A live table of each day's users in the feed, the messenger, both and either."""
+"""A live table of each day's users in the feed, the messenger, both and either.
+
+State remembers who was counted on the last few days, and then expires. Every counted user and day
+also goes to a table, in which the few rows that come later than that are looked up.
+"""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidewatch.functions import events, utc
+from tidewatch.functions.numeric import totals, zero_if_null
 from tidewatch.operators import filters
+from tidewatch.operators.joins import broadcast_if_small
+from tidewatch.sinks import tables
 from tidewatch.sinks.versioned import VersionedTable
 from tidewatch.streaming.arrivals import Arrivals
 from tidewatch.streaming.batches import increments, start_query, total_increments
+from tidewatch.workspace import materialize
 
 NAME = "daily_audience"
 SERVICES = events.SERVICES
 KEY = ("day",)
+USER_DAY = ["day", "user_id"]
+AUDIENCES = ("feed_dau", "msg_dau", "app_dau")
 SCHEMA = "day date, feed_dau long, msg_dau long, both_dau long, app_dau long, activity long"
+COUNTED_SCHEMA = (
+    "user_id long, feed_dau long, msg_dau long, app_dau long, late boolean, day date, batch long"
+)
 
 
 def start(
     arrivals: Arrivals,
     output_dir: str,
     interval: timedelta | None = None,
-    horizon: timedelta | None = None,
+    horizon: timedelta = utc.WEEK,
 ) -> StreamingQuery:
-    """Update each day's exact audience with rows that arrive in any order, however late.
+    """Update each day's exact audience with its rows, however late they arrive.
 
-    That takes one small state entry per user and day for good. With a `horizon`, a day is final,
-    and its state is dropped, once it has been over for that long.
+    A day's state is dropped once the day has been over for `horizon`; that changes no result.
     """
-    rows = arrivals.rows
-    if horizon is not None:
-        rows = arrivals.until(utc.shift(utc.midnight("day"), utc.DAY + horizon))
-    any_row = F.lit(True)
-    changes = increments(
-        filters.identified(rows),
-        KEY,
-        users={"feed_dau": events.in_feed(), "msg_dau": events.in_messenger(), "app_dau": any_row},
-        counts={"activity": any_row},
-    )
+    deadline, any_row = utc.shift(utc.midnight("day"), utc.DAY + horizon), F.lit(True)
+    audiences = dict(zip(AUDIENCES, (events.in_feed(), events.in_messenger(), any_row)))
+    counts = {"activity": any_row}
+    in_time = increments(filters.identified(arrivals.until(deadline)), KEY, audiences, counts)
+    claims = (test.cast("long").alias(name) for name, test in (audiences | counts).items())
+    late = filters.identified(arrivals.rows).where(F.col("ingested_at") >= deadline)
+    late = late.select(*USER_DAY, *claims, any_row.alias("late"))
 
     def condense(batch: DataFrame) -> DataFrame:
-        overlap = F.col("feed_dau") + F.col("msg_dau") - F.col("app_dau")
-        return total_increments(batch, KEY).withColumn("both_dau", overlap)
+        return batch.groupBy(USER_DAY).agg(*_any_of(*AUDIENCES, "late"), *totals("activity"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        _table(batch.sparkSession, output_dir).add(batch, batch_id, KEY)
+        table, path = _table(batch.sparkSession, output_dir), f"{output_dir}/{NAME}_users"
+        if table.has_batch(batch_id):
+            return
+        news = materialize(_not_yet_counted(batch, path, batch_id))
+        counted = news.where(F.greatest(*AUDIENCES) > 0).drop("activity")
+        tables.append_batch(counted, path, "day", batch_id)
+        overlap = F.col("feed_dau") + F.col("msg_dau") - F.col("app_dau")
+        gains = total_increments(news.drop("user_id", "late"), KEY)
+        table.add(gains.withColumn("both_dau", overlap), batch_id, KEY)
 
+    changes = in_time.unionByName(late, allowMissingColumns=True)
     checkpoint = f"{output_dir}/checkpoints/{NAME}"
     return start_query(changes, "update", store, checkpoint, interval, condense)
 
@@ -58,5 +76,28 @@ def read(spark: SparkSession, output_dir: str) -> DataFrame:
     return _table(spark, output_dir).read()
 
 
+def _not_yet_counted(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Cancel a batch's claims for the users whom an earlier batch has counted.
+
+    A late row is checked against its whole day. The state has checked the others against all but
+    the late rows, which can precede them if one log runs ahead.
+    """
+    counted = tables.read_table(batch.sparkSession, path, StructType.fromDDL(COUNTED_SCHEMA))
+    unchecked = F.col("late") | tables.in_partitions_of(batch.where("late"), "day")
+    known = (
+        counted.where(tables.in_partitions_of(batch, "day") & unchecked)
+        .where(F.col("batch") < batch_id)
+        .join(broadcast_if_small(batch.select(USER_DAY)), USER_DAY, "left_semi")
+        .groupBy(USER_DAY)
+        .agg(F.struct(*_any_of(*AUDIENCES)).alias("known"))
+    )
+    news = {name: F.col(name) * (1 - zero_if_null(f"known.{name}")) for name in AUDIENCES}
+    return batch.join(known, USER_DAY, "left").withColumns(news).drop("known")
+
+
+def _any_of(*flags: str) -> list[Column]:
+    return [F.max(flag).alias(flag) for flag in flags]
+
+
 def _table(spark: SparkSession, output_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{output_dir}/{NAME}", SCHEMA, utc.month("day"))

@@ -1,13 +1,14 @@
 """Feed sessions that stay current while rows arrive out of order.
 
 Spark's `session_window` emits a session only once it is final, here a day later. To show open
-sessions too, the table itself is the state. It is divided by the day on which a session ends, so a
-batch is merged with just the last days, which its rows can still reach.
+sessions too, the table itself is the state. A batch adds the sessions of its own rows as a layer,
+and sessions that reach across layers are joined when those are combined.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.functions import events, utc
 from tidewatch.operators import sessions
-from tidewatch.sinks.versioned import VersionedTable
+from tidewatch.sinks.layered import LayeredTable
 from tidewatch.streaming.arrivals import Arrivals
 from tidewatch.streaming.batches import start_query
 
@@ -42,21 +43,17 @@ def start(
         return sessions.fragments(batch, counts, gap)
 
     def store(fragments: DataFrame, batch_id: int) -> None:
-        table = _table(fragments.sparkSession, output_dir)
-        reach = utc.day(utc.shift(F.min("session_start"), -gap))
-        first_day = fragments.agg(reach.cast("string")).first()[0]
-        open_days = [day for day in table.locations() if day >= first_day]
-        merged = sessions.merge_spans(table.read(open_days).unionByName(fragments), gap)
-        table.replace(merged, batch_id, emptying=open_days)
+        _table(fragments.sparkSession, output_dir, gap).add(fragments, batch_id)
 
     checkpoint = f"{output_dir}/checkpoints/{NAME}"
     return start_query(rows, "append", store, checkpoint, interval, condense)
 
 
-def read(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Return every session, open or final, with its `events`, `views` and `likes`."""
-    return _table(spark, output_dir).read()
+def read(spark: SparkSession, output_dir: str, gap: timedelta = sessions.GAP) -> DataFrame:
+    """Return every session, open or final, with its counts. `gap` is that of the stream."""
+    return _table(spark, output_dir, gap).read()
 
 
-def _table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output_dir}/{NAME}", SCHEMA, utc.day("session_end"))
+def _table(spark: SparkSession, output_dir: str, gap: timedelta) -> LayeredTable:
+    join = partial(sessions.merge_spans, gap=gap)
+    return LayeredTable(spark, f"{output_dir}/{NAME}", SCHEMA, join)

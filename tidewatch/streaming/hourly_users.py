@@ -47,4 +47,4 @@ def read(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output_dir}/{NAME}", SCHEMA, utc.month(utc.day("hour_start")))
+    return VersionedTable(spark, f"{output_dir}/{NAME}", SCHEMA, utc.day("hour_start"))

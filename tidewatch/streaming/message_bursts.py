@@ -72,4 +72,4 @@ def read(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output_dir}/{NAME}", SCHEMA, utc.monday(utc.day("ts")))
+    return VersionedTable(spark, f"{output_dir}/{NAME}", SCHEMA, utc.day("ts"))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewatch.functions import events, utc
 from tidewatch.operators import filters
 from tidewatch.sinks import tables
-from tidewatch.sinks.versioned import VersionedTable
+from tidewatch.sinks.layered import LayeredTable
 from tidewatch.streaming.arrivals import Arrivals
 from tidewatch.streaming.batches import first_seen_now, start_query, with_batch_time
 
@@ -45,7 +45,7 @@ def start(arrivals: Arrivals, output_dir: str, interval: timedelta | None = None
     def store(batch: DataFrame, batch_id: int) -> None:
         announcements = batch.where("is_new").drop("is_new", "first_day")
         tables.append_batch(announcements, f"{output_dir}/user_announcements", "service", batch_id)
-        _table(batch.sparkSession, output_dir).upsert(batch.drop("is_new"), batch_id, KEY)
+        _table(batch.sparkSession, output_dir).add(batch, batch_id)
 
     return start_query(changes, "update", store, f"{output_dir}/checkpoints/{NAME}", interval)
 
@@ -55,7 +55,10 @@ def read(spark: SparkSession, output_dir: str) -> DataFrame:
     return _table(spark, output_dir).read()
 
 
-def _table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    # Corrections follow soon after an announcement, so old weeks are hardly ever rewritten.
-    week = utc.monday(utc.day("announced_at"))
-    return VersionedTable(spark, f"{output_dir}/{NAME}", SCHEMA, week)
+def _table(spark: SparkSession, output_dir: str) -> LayeredTable:
+    def corrected(versions: DataFrame) -> DataFrame:
+        announced = F.min(F.struct("announced_at", "announced_day")).alias("announced")
+        earliest = versions.groupBy(*KEY).agg(announced, F.min("first_day").alias("first_day"))
+        return earliest.select(*KEY, "announced.*", "first_day")
+
+    return LayeredTable(spark, f"{output_dir}/{NAME}", SCHEMA, corrected)

@@ -73,5 +73,4 @@ def read(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    month = utc.month(utc.day("window_start"))
-    return VersionedTable(spark, f"{output_dir}/{NAME}", SCHEMA, month)
+    return VersionedTable(spark, f"{output_dir}/{NAME}", SCHEMA, utc.day("window_start"))

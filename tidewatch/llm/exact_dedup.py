@@ -24,8 +24,8 @@ from tidewatch.sinks.files import Folder
 from tidewatch.sinks.tables import read_table
 from tidewatch.streaming.batches import (
     SINK_SETTINGS,
-    STATE_DEFAULTS,
     starting_with,
+    state_settings,
     with_batch_time,
 )
 from tidewatch.workspace import configured, new_run_dir, scratch_dir
@@ -33,7 +33,6 @@ from tidewatch.workspace import configured, new_run_dir, scratch_dir
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 STATE_SETTINGS = {
-    **STATE_DEFAULTS,
     # The state never expires, so all of an executor's stores share one bounded cache.
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
@@ -96,7 +95,7 @@ class ExactDedup:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{interval.total_seconds():f} seconds")
-        with starting_with(self.spark, STATE_SETTINGS):
+        with starting_with(self.spark, state_settings(self.spark) | STATE_SETTINGS):
             return writer.start()
 
     def ledger(self) -> DataFrame:

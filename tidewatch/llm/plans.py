@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidewatch.llm import bpe, packing, quality, top_k
 from tidewatch.llm.exact_dedup import deduplicate_files
 from tidewatch.llm.simhash import near_duplicate_groups
+from tidewatch.llm.storage import store
 from tidewatch.llm.substring_dedup import remove_repeated_words
 from tidewatch.llm.suffix_dedup import remove_repeated_bytes
 from tidewatch.llm.token_counts import UnigramModel, count_tokens
@@ -104,9 +105,10 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Each document's BPE ids and the text that they decode to."""
+    """Each document's BPE ids, and the text that they decode to after being stored."""
     tokenizer = bpe.BpeTokenizer(tokenizer_file(BPE_FILE, tokenizer_dir))
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), tokenizer), tokenizer).select(
+    encoded = store(bpe.encode(_texts(spark, data_dir), tokenizer).drop("text"))
+    return bpe.decode(encoded, tokenizer).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -25,13 +25,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def sample_dir(data_dir):
+    return os.path.join(data_dir, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_dir):
+    return os.path.join(data_dir, "sf0.1")
 
 
 @pytest.fixture(scope="session")

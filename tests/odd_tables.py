@@ -124,5 +124,7 @@ def write_odd_tables(data_dir: Path, seed: int = 7) -> str:
         ("Feed", "04-07 10:00", "04-08 10:00"),
         (None, "04-07 10:00", "04-08 10:00"),
     ]
-    write_table(data_dir, "incident_labels", [(s, at(a), at(b)) for s, a, b in incidents])
+    noted = enumerate(incidents + incidents[1:2])
+    labels = [(i, service, at(start), at(end), "outage") for i, (service, start, end) in noted]
+    write_table(data_dir, "incident_labels", labels)
     return str(data_dir)

@@ -41,7 +41,13 @@ TABLES = {
         "iqr_factor": pa.float64(),
         "history_points": pa.int32(),
     },
-    "incident_labels": {"service": pa.string(), "started_at": INSTANT, "ended_at": INSTANT},
+    "incident_labels": {
+        "incident_id": pa.int64(),
+        "service": pa.string(),
+        "started_at": INSTANT,
+        "ended_at": INSTANT,
+        "kind": pa.string(),
+    },
 }
 LOGS = {"feed": "feed_actions", "msg": "message_actions"}
 

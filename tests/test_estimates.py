@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import for_each, rows, run_sql
 from tidewatch.functions import utc
-from tidewatch.operators import sketches
+from tidewatch.operators import feed, sketches
 from tidewatch.plans import defaults, estimates, streams, usage_sql
 from tidewatch.plans.shared_sql import ACTIONS, channels
 
@@ -93,24 +93,50 @@ def test_cohort_retention(spark, inputs):
     for_each(check, *inputs)
 
 
-def test_cohort_retention_holds_for_a_small_cohort_in_a_large_audience(spark):
-    def visits(first_id, last_id, step, day):
-        when = date(2025, 3, day)
-        return spark.range(first_id, last_id, step).select(
-            F.lit("feed").alias("service"),
-            F.col("id").alias("user_id"),
-            utc.instant(when).alias("time"),
-            F.lit(when).alias("day"),
-        )
-
-    large = visits(0, 900_000, 1, day=1).union(visits(0, 900_000, 2, day=3))
-    small = visits(-200, 0, 1, day=2).union(visits(-200, 0, 4, day=3))
-    result = sketches.cohort_retention(large.union(small), date(2025, 3, 4))
-    assert rows(result, "cohort_size", "age", "approx_retained") == [
+def visits(spark, first_id, last_id, step=1, day=1, service="feed"):
+    when = date(2025, 3, day)
+    return spark.range(first_id, last_id, step).select(
+        F.lit(service).alias("service"),
+        F.col("id").alias("user_id"),
+        utc.instant(when).alias("time"),
+        F.lit(when).alias("day"),
+        F.lit("view").alias("action"),
+    )
+
+
+def test_cohort_retention_holds_for_cohorts_of_any_size_in_a_large_audience(spark):
+    large = visits(spark, 0, 900_000).union(visits(spark, 0, 900_000, 2, day=4))
+    medium = visits(spark, -50_200, -200, day=2).union(visits(spark, -50_200, -200, 2, day=4))
+    small = visits(spark, -200, 0, day=3).union(visits(spark, -200, 0, 4, day=4))
+    result = sketches.cohort_retention(large.union(medium).union(small), date(2025, 3, 5))
+    assert rows(result.where("approx_retained > 0"), "cohort_size", "age", "approx_retained") == [
         (200, 1, 50),
-        (900_000, 1, 0),
-        (900_000, 2, pytest.approx(450_000, rel=0.03)),
+        (50_000, 2, pytest.approx(25_000, abs=0.05 * 50_000)),
+        (900_000, 3, pytest.approx(450_000, rel=0.03)),
     ]
+    assert result.count() == 6
+
+
+def test_audience_sketches_hold_far_beyond_their_capacity(spark):
+    in_feed = visits(spark, 0, 600_000)
+    actions = in_feed.union(visits(spark, 400_000, 700_000, service="msg"))
+    [overlap] = rows(sketches.audience_overlap(actions).drop("day"))
+    exact = (700_000, 200_000, 400_000, 100_000)
+    assert overlap != exact and overlap == pytest.approx(exact, rel=0.03)
+    [users] = rows(sketches.daily_audience(actions), "feed_dau", "msg_dau", "both_dau", "app_dau")
+    assert users == pytest.approx((600_000, 300_000, 200_000, 700_000), rel=0.03)
+    assert feed.daily_metrics(in_feed, approx=True).first().dau == pytest.approx(600_000, rel=0.03)
+
+
+def test_heavy_users_are_found_among_far_more_users_than_counters(spark):
+    shares = {-1: 100_000, -2: 2_001, -3: 999}
+    actions = visits(spark, 0, 400_000 - sum(shares.values()))
+    for user, events in shares.items():
+        actions = actions.union(visits(spark, 0, events).withColumn("user_id", F.lit(user)))
+    found = sketches.heavy_users(actions.repartition(7))
+    assert dict(rows(found, "user_id", "approx_events")) == pytest.approx(
+        {-1: 100_000, -2: 2_001}, abs=0.0025 * 400_000
+    )
 
 
 def test_delay_quantiles(spark, inputs):

@@ -1,13 +1,25 @@
 """The report and alert jobs, from worked logs to the outbox and the chart tables."""
 
 from datetime import date, timedelta
+from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.odd_tables import odd_events
 from tests.support import assert_same, at, data_files, feed, message, rows
-from tidewatch.jobs import alerts, app_report, feed_report, rollups, scheduled
-from tidewatch.sinks import charts, outbox
+from tidewatch.jobs import (
+    alerts,
+    app_report,
+    feed_report,
+    ingest,
+    report_archive,
+    rollups,
+    scheduled,
+)
+from tidewatch.sinks import charts, outbox, served
+from tidewatch.sources.logs import read_actions
 
 AS_OF = at("01-16 21:15")
 EVENTS = [
@@ -114,6 +126,61 @@ def test_app_report_can_take_old_days_from_the_rollup(spark, logs_of, actions_of
     assert_same(stored_chart(spark, short, app_report), stored_chart(spark, whole, app_report))
 
 
+def test_a_stale_rollup_changes_no_figure(spark, logs_of, actions_of, output_dir):
+    rolled_up, missed = message(6, "01-01 08:00"), message(8, "01-01 09:00")
+    user_days = rollups.USER_DAYS.catch_up(actions_of([rolled_up]), output_dir)
+    through = rollups.applied_through(rollups.USER_DAYS.table(spark, output_dir))
+    logs = logs_of([rolled_up, missed, *EVENTS])
+    figures = app_report.run(spark, AS_OF, logs, output_dir, "team", user_days, through)
+    assert_same(figures, app_report.run(spark, AS_OF, logs, output_dir))
+    assert rows(figures.where("metric = 'new_users' AND scope = 'msg'"), "yesterday") == [(1,)]
+
+
+def test_stored_logs_and_estimates_give_the_same_small_report(spark, logs_of, output_dir):
+    logs = logs_of([*EVENTS, feed(None, "01-15"), feed(9, "01-15", "share")])
+    ingest.load_actions(spark, logs, output_dir)
+    stored = ingest.stored_logs(spark, output_dir)
+    assert_same(
+        app_report.run(spark, AS_OF, stored, output_dir, approx=True),
+        app_report.run(spark, AS_OF, logs, output_dir),
+    )
+    assert_same(
+        feed_report.run(spark, AS_OF, stored.feed, output_dir, approx=True),
+        feed_report.run(spark, AS_OF, logs.feed, output_dir),
+    )
+
+
+def test_chart_series_are_stored_in_order_of_time(spark, logs_of, output_dir):
+    times = "01-15 10:00", "01-15 02:00", "01-14", "01-08"
+    app_report.run(spark, AS_OF, logs_of(map(feed, range(4), times)), output_dir)
+    points = pq.read_table(f"{output_dir}/charts/app_report").to_pandas().groupby("series").x
+    assert points.get_group("feed/iOS").tolist() == ["2", "10"]
+    assert points.get_group("ads").tolist() == ["week_ago", "day_before", "yesterday"]
+
+
+def test_the_archive_holds_what_each_report_would_have_published(spark, logs_of, output_dir):
+    as_of, events = at("03-29 11:00"), odd_events()
+    # Newcomers of the two cohorts and of yesterday; older rows of theirs come before or after the run.
+    for user, (day, disproved) in enumerate(product(("03-15", "03-22", "03-28"), ("03-29", "03-30"))):
+        older = feed(100 + user, "03-14", arrived=disproved)
+        events += [older, feed(100 + user, day), feed(100 + user, "03-28"), message(100 + user, day)]
+    runs = [("feed_report", as_of), ("app_report", as_of), ("feed_report", at("01-01"))]
+    job_runs = spark.createDataFrame(runs, "job string, as_of timestamp")
+    report_archive.run(spark, logs_of(events), job_runs, output_dir)
+    files = data_files(output_dir)
+    report_archive.run(spark, logs_of(events), job_runs, output_dir)
+    assert data_files(output_dir) == files
+
+    seen, live = logs_of(e for e in events if e.ingested_at < as_of), f"{output_dir}/live"
+    feed_report.run(spark, as_of, seen.feed, live)
+    app_report.run(spark, as_of, seen, live)
+    assert_same(*(outbox.read(spark, folder).drop("figures") for folder in (output_dir, live)))
+    for job in ("feed_report", "app_report"):
+        published = spark.read.parquet(f"{live}/charts/{job}").drop("chart")
+        archived = spark.read.parquet(f"{output_dir}/run_charts/{job}")
+        assert_same(archived.select(published.columns), published)
+
+
 @pytest.fixture(scope="module")
 def flooded_logs(logs_of):
     """One view in each quarter hour from 08:00, nine in that of 10:00, and then silence."""
@@ -175,6 +242,25 @@ def test_scheduled_reports_finish_pending_runs_and_replace_only_their_own(
     assert feed_files < data_files(output_dir) and outbox.read(spark, output_dir).count() == 2
 
 
+def test_an_empty_run_counts_as_served_and_a_new_run_opens_only_its_day(spark, logs, output_dir):
+    def serve(*times):
+        runs = spark.createDataFrame([("feed_report", at(time)) for time in times], ["job", "as_of"])
+        messages = rows(scheduled.serve_reports(actions, runs, no_rooms, output_dir), "message")
+        assert served.pending(runs, output_dir, scheduled.DIGESTS).isEmpty()
+        return [text.splitlines()[1:] for (text,) in messages]
+
+    ingest.load_actions(spark, logs, output_dir)
+    actions = read_actions(spark, ingest.stored_logs(spark, output_dir), arrivals=True)
+    no_rooms = spark.createDataFrame([], "job string, channel string, enabled boolean")
+    assert serve("01-01 11:00") == []
+    for path in data_files(f"{output_dir}/actions"):
+        if "day=2025-01-15" not in path.parts:
+            # Deliberately corrupted for the test: the run fails if it opens another day.
+            path.write_bytes(b"not parquet")
+    headline = ["DAU: `2`", "Views: `2`", "Likes: `1`", "CTR: `0.50`"]
+    assert serve("01-01 11:00", "01-16 11:00") == [headline]
+
+
 def test_alert_history_holds_each_replayed_alert_once(spark, actions_of, output_dir):
     steady = [feed(1, at("01-16 08:00") + timedelta(minutes=15 * i)) for i in range(9)]
     actions = actions_of(steady + [feed(1, "01-16 10:01", arrived="01-16 10:20")] * 8)

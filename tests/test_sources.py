@@ -11,7 +11,7 @@ from tests.support import assert_same, feed, message, rows
 from tidewatch.cli import main
 from tidewatch.jobs import ingest
 from tidewatch.sources import database
-from tidewatch.sources.logs import LogPaths, read_log
+from tidewatch.sources.logs import LogPaths, in_catalog, read_actions, read_log
 from tidewatch.sources.schemas import SchemaMismatch
 from tidewatch.streaming.arrivals import Arrivals
 
@@ -20,7 +20,8 @@ from tidewatch.streaming.arrivals import Arrivals
 def connection(spark):
     system = spark._jvm.java.lang.System
     system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return database.Connection(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    zone = spark._jvm.java.time.ZoneId.systemDefault().getId()
+    return database.Connection(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", zone=zone)
 
 
 def test_a_mismatch_names_the_log_and_every_fault(spark, logs_of, output_dir):
@@ -41,6 +42,21 @@ def test_arrival_times_are_needed_only_on_request(spark, logs_of, output_dir):
         read_log(spark, output_dir, "msg", arrivals=True)
 
 
+def test_a_log_may_be_a_path_a_catalog_table_or_rows(spark, logs_of):
+    paths = logs_of([feed(1, "03-03"), message(2, "03-04")])
+    with in_catalog(spark, paths) as names:
+        mixed = read_actions(spark, LogPaths(names.feed, spark.table(names.messages))).toArrow()
+        with pytest.raises(SchemaMismatch, match=f"feed log in {names.messages}: column action"):
+            read_log(spark, names.messages, "feed")
+    assert_same(mixed, read_actions(spark, paths))
+
+
+def test_a_read_that_would_shift_times_is_refused(spark, connection):
+    elsewhere = database.Connection(connection.url, zone="Pacific/Chatham")
+    with pytest.raises(ValueError, match="-Duser.timezone=Pacific/Chatham"):
+        database.read_log(spark, elsewhere, "app", "feed", "feed")
+
+
 def test_an_extract_is_an_exact_copy(spark, odd_dir, connection, output_dir):
     log = spark.read.parquet(LogPaths.under(odd_dir).feed)
     log.write.jdbc(connection.url, "app.feed")

@@ -1,16 +1,17 @@
 """Jobs that keep tables: reruns, untouched days, and stops in the middle."""
 
 import logging
+import shutil
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, at, data_files, feed, message, rows, run_sql
-from tidewatch.jobs import dashboards, ingest, rollups, tuning
+from tidewatch.jobs import dashboards, ingest, rollups, source_history, tuning
 from tidewatch.operators import filters
 from tidewatch.plans import alerting, defaults, ingestion_sql
-from tidewatch.sinks import tables
+from tidewatch.sinks import layered, tables
 from tidewatch.sinks.files import Folder
 from tidewatch.sinks.versioned import VersionedTable
 from tidewatch.sources.logs import read_actions
@@ -44,7 +45,7 @@ def test_rows_without_a_time_outlast_later_loads(spark, logs_of, output_dir):
 
 def test_stored_actions_serve_as_logs_that_skip_other_days(spark, logs_of, output_dir):
     ingest.load_actions(spark, logs_of([feed(1, "03-03"), message(2, "03-04")]), output_dir)
-    actions = read_actions(spark, ingest.stored_logs(output_dir))
+    actions = read_actions(spark, ingest.stored_logs(spark, output_dir))
     for path in data_files(f"{output_dir}/actions/service=feed"):
         # Deliberately corrupted for the test: the query fails if it opens the other day.
         path.write_bytes(b"not parquet")
@@ -59,13 +60,17 @@ def test_ingesting_text_files_again_adds_only_new_lines(spark, tmp_path, output_
     (spool / "a.tsv").write_text(line + "feed\t1\t2025-0\n" + line * 200)
     ingest.ingest_exports(spark, str(spool), output_dir, as_text=True)
 
-    (spool / "b.tsv").write_text(line)
+    moved = shutil.copytree(spool, tmp_path / "other" / "spool")
+    (moved / "more").mkdir()
+    (moved / "more" / "a.tsv").write_text(line)
     finely_split = spark.newSession()
     finely_split.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    stored = ingest.ingest_exports(finely_split, str(spool), output_dir, as_text=True)
-    assert rows(stored, "line_id") == [(1,), *((number,) for number in range(1, 203))]
-    [(name, *rejected)] = rows(spark.read.parquet(f"{output_dir}/export_quarantine"))
-    assert name.endswith("a.tsv") and rejected == [2, "feed\t1\t2025-0", "bad_shape"]
+    stored = ingest.ingest_exports(finely_split, str(moved), output_dir, as_text=True)
+    ids = [line_id for (line_id,) in rows(stored, "line_id")]
+    assert len(set(ids)) == len(ids) == 203
+    [(name, second, *rejected)] = rows(spark.read.parquet(f"{output_dir}/export_quarantine"))
+    assert (name, rejected) == ("a.tsv", ["feed\t1\t2025-0", "bad_shape"])
+    assert set(range(second - 1, second + 201)) < set(ids)
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
@@ -75,7 +80,8 @@ def test_merging_exports_tops_up_copies_once(
     def merge(copies):
         line = "msg\t{}\t2025-03-0{} 00:00:00\t\\N\t\\N\tiOS"
         lines = [(line.format(1, 3),)] + [(line.format(2, 4),)] * copies
-        merged = ingest.merge_exports(spark.createDataFrame(lines, ["line"]), output_dir)
+        exported = spark.createDataFrame(lines, ["line"])
+        merged = ingest.merge_exports(exported, output_dir, at("03-05"))
         return rows(merged, "day", "rows_before", "rows_added")
 
     monkeypatch.setattr(ingest, "BROADCAST_ROWS", broadcast_rows)
@@ -130,6 +136,60 @@ def test_rollups_stay_readable_in_a_stop_and_resume_mid_week(
     assert data_files(output_dir) == files
 
 
+def test_recovered_events_reach_the_rollup_and_quarantined_ones_are_not_doubled(
+    spark, logs_of, output_dir
+):
+    def rolled_up():
+        actions = read_actions(spark, ingest.stored_logs(spark, output_dir), arrivals=True)
+        return rows(rollups.USER_DAYS.catch_up(actions, output_dir), "user_id", "events")
+
+    ingest.load_actions(spark, logs_of([feed(1, "03-03"), feed(2, "03-03", "share")]), output_dir)
+    assert rolled_up() == [(1, 1), (2, 1)]
+    lines = [(f"feed\t{user}\t2025-03-03 00:00:00\tshare\tads\tiOS",) for user in (2, 3)]
+    ingest.merge_exports(spark.createDataFrame(lines, ["line"]), output_dir, at("03-20"))
+    assert rolled_up() == [(1, 1), (2, 1), (3, 1)]
+
+
+def test_a_batch_of_first_sightings_stores_only_its_own_users(spark, actions_of, output_dir):
+    rollups.FIRST_SEEN.apply(actions_of([feed(user, "03-04") for user in range(3)]), "a", output_dir)
+    earlier = data_files(output_dir)
+    rollups.FIRST_SEEN.apply(actions_of([feed(1, "03-03")]), "b", output_dir)
+    assert spark.read.parquet(*map(str, data_files(output_dir) - earlier)).count() == 1
+    stored = rollups.FIRST_SEEN.table(spark, output_dir).read()
+    assert rows(stored, "user_id", "first_day") == [(0, MARCH_4), (1, MARCH_3), (2, MARCH_4)]
+
+
+def test_layers_are_combined_by_tier_and_every_batch_counts_once(spark, output_dir, monkeypatch):
+    def total(counts):
+        return counts.groupBy("id").agg(F.sum("n").alias("n"))
+
+    monkeypatch.setattr(layered, "LAYERS_PER_TIER", 2)
+    table = layered.LayeredTable(spark, output_dir, "id long, n long", total)
+    for batch in (0, 1, 2, 1, 3, 4, 0):
+        table.add(spark.range(2).withColumn("n", F.lit(1)), batch)
+    assert rows(table.read()) == [(0, 5), (1, 5)]
+    assert sorted(layer[0] for layer in table.locations()) == ["0", "2"]
+
+
+def test_a_late_row_splits_a_period_and_a_stopped_batch_counts_once(
+    actions_of, output_dir, monkeypatch
+):
+    events = [feed(1, time, source="organic") for time in ("03-03 08:00", "03-03 12:00", "03-05")]
+    history = source_history.catch_up(actions_of(events), output_dir)
+    assert rows(history) == [(1, at("03-03 08:00"), None, "organic", 3)]
+
+    events.append(message(1, "03-03 12:00", arrived="03-11"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "create_text", stop)
+        source_history.catch_up(actions_of(events), output_dir)
+    events.append(feed(1, "03-12", source="organic"))
+    assert rows(source_history.catch_up(actions_of(events), output_dir)) == [
+        (1, at("03-03 08:00"), at("03-03 12:00"), "organic", 1),
+        (1, at("03-03 12:00"), at("03-05"), "ads", 2),
+        (1, at("03-05"), None, "organic", 2),
+    ]
+
+
 def test_upserts_match_null_keys_and_can_set_null(spark, output_dir):
     schema = "shard int, key string, value int"
     table = VersionedTable(spark, output_dir, schema, F.col("shard"))
@@ -172,6 +232,15 @@ def test_invalid_rules_are_reported(spark, odd_dir, output_dir, caplog):
     assert "6 invalid alert rules" in caplog.text
 
 
+def test_every_incident_is_accounted_for(spark, odd_dir, output_dir):
+    statuses = dict(rows(alerting.incident_detection(spark, odd_dir), "incident_id", "status"))
+    unusual = {3: "no_duration", 5: "no_duration", 8: "unknown_service", 9: "unknown_service"}
+    assert statuses == dict.fromkeys(range(11), "closed") | {6: "open"} | unusual
+    alerting.incident_impact(spark, odd_dir, output_dir=output_dir)
+    invalid = spark.read.parquet(f"{output_dir}/invalid_incidents")
+    assert dict(rows(invalid, "incident_id", "status")) == unusual
+
+
 def test_tuned_settings_can_be_loaded(spark, sample_dir, output_dir):
     scores = alerting.detector_tuning(spark, sample_dir, output_dir=output_dir)
     for service, factor, history in rows(scores.where("chosen"), "service", "a", "n"):

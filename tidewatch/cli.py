@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.functions.events import SERVICES
-from tidewatch.jobs import alerts, app_report, feed_report, ingest, rollups, tuning
+from tidewatch.jobs import alerts, app_report, feed_report, ingest, rollups, source_history, tuning
 from tidewatch.operators.detector import DEFAULT_DETECTOR
 from tidewatch.operators.intraday import METRICS
 from tidewatch.plans.catalog import all_plans
@@ -63,10 +63,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidewatch", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     shared = {
-        "--feed": {"required": True, "help": "the feed log"},
-        "--messages": {"required": True, "help": "the message log"},
+        "--feed": {"required": True, "help": "the feed log: a path or a catalog table"},
+        "--messages": {"required": True, "help": "the message log: a path or a catalog table"},
         "--output-dir": {"required": True, "help": "the folder for the job's tables"},
         "--channel": {"default": DEFAULT_CHANNEL, "help": "where the messages should go"},
+        "--approx": {"action": "store_true", "help": "estimate the active users"},
         "--as-of": {
             "type": datetime.fromisoformat,
             "default": datetime.now(timezone.utc),
@@ -85,8 +86,8 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     logs, publishing = ("--feed", "--messages"), ("--output-dir", "--as-of", "--channel")
-    add("feed-report", _feed_report, "--feed", *publishing)
-    app = add("app-report", _app_report, *logs, *publishing)
+    add("feed-report", _feed_report, "--feed", *publishing, "--approx")
+    app = add("app-report", _app_report, *logs, *publishing, "--approx")
     app.add_argument("--use-rollup", action="store_true", help="take old days from user_days")
 
     alerting = add("alerts", _alerts, *logs, *publishing)
@@ -105,8 +106,11 @@ def _parser() -> argparse.ArgumentParser:
     repair.add_argument("--since", type=date.fromisoformat, help="leave earlier weeks as they are")
 
     add("load", _load, *logs, "--output-dir")
-    for name, command in (("ingest-exports", _ingest_exports), ("merge-exports", _merge_exports)):
-        spool = add(name, command, "--output-dir")
+    add("roll-up", _roll_up, *logs, "--output-dir", "--as-of")
+    for spool in (
+        add("ingest-exports", _ingest_exports, "--output-dir"),
+        add("merge-exports", _merge_exports, "--output-dir", "--as-of"),
+    ):
         spool.add_argument("path", help="a Parquet table of lines, or a folder of text files")
         spool.add_argument("--text", action="store_true", help="the path holds text files")
 
@@ -136,19 +140,28 @@ def _parser() -> argparse.ArgumentParser:
 
 def _feed_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish the daily feed report."""
-    return feed_report.run(spark, options.as_of, options.feed, options.output_dir, options.channel)
+    return feed_report.run(
+        spark, options.as_of, options.feed, options.output_dir, options.channel, options.approx
+    )
 
 
 def _app_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish the daily app report."""
-    user_days = None
+    user_days = rolled_up_to = None
     if options.use_rollup:
         rollup = rollups.USER_DAYS.table(spark, options.output_dir)
         if not rollup.locations():
             raise ValueError(f"{options.output_dir} holds no user_days table yet")
-        user_days = rollup.read()
+        user_days, rolled_up_to = rollup.read(), rollups.applied_through(rollup)
     return app_report.run(
-        spark, options.as_of, _logs(options), options.output_dir, options.channel, user_days
+        spark,
+        options.as_of,
+        _logs(options),
+        options.output_dir,
+        options.channel,
+        user_days,
+        rolled_up_to,
+        options.approx,
     )
 
 
@@ -191,6 +204,13 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return ingest.load_actions(spark, _logs(options), options.output_dir)
 
 
+def _roll_up(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge what has arrived into the tables of user days, first sightings and channels."""
+    actions = read_actions(spark, _logs(options), arrivals=True)
+    for table in (rollups.USER_DAYS, rollups.FIRST_SEEN, source_history):
+        table.catch_up(actions, options.output_dir, complete_until=options.as_of)
+
+
 def _ingest_exports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Store export lines as typed events, and quarantine the invalid ones."""
     return ingest.ingest_exports(spark, options.path, options.output_dir, options.text)
@@ -199,7 +219,7 @@ def _ingest_exports(spark: SparkSession, options: argparse.Namespace) -> DataFra
 def _merge_exports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Add exported events that the stored actions lack."""
     lines = exports.read_lines(spark, options.path, options.text)
-    return ingest.merge_exports(lines, options.output_dir)
+    return ingest.merge_exports(lines, options.output_dir, options.as_of)
 
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidewatch.operators import app_report, periods
 from tidewatch.sinks import charts, outbox
 from tidewatch.sources.logs import LogPaths, read_actions
-from tidewatch.workspace import materialize
+from tidewatch.workspace import cached, materialize
 
 JOB = "app_report"
 CHART_AXIS = "string"
@@ -23,33 +23,30 @@ def run(
     output_dir: str,
     channel: str = outbox.DEFAULT_CHANNEL,
     user_days: DataFrame | None = None,
+    rolled_up_to: datetime | None = None,
+    approx: bool = False,
 ) -> DataFrame:
     """Publish yesterday's audience, new users and activity, with the four-panel chart.
 
-    Returns the published figures. History is scanned once, for the text and the chart together.
-    Given the stored `user_days` rollup, only the last two weeks are read from the logs.
+    Returns the published figures. History is scanned and divided by user once, for the text and the
+    chart together. Given the stored `user_days` and the arrival that they are `rolled_up_to`, only
+    the last two weeks and later arrivals are read from the logs. `approx` estimates active users.
     """
-    actions = read_actions(spark, logs)
-    activity = scan_history(actions, as_of, user_days)
-    figures = materialize(app_report.figures(activity, as_of, weight="count"))
-    publish_chart(activity, actions, as_of, output_dir)
+    actions = read_actions(spark, logs, arrivals=rolled_up_to is not None)
+    with cached(app_report.recent_activity(actions, as_of, user_days, rolled_up_to)) as activity:
+        # Once the cache is filled its partitioning is known, and no step shuffles users again.
+        activity.count()
+        figures = materialize(app_report.figures(activity, as_of, "count", approx))
+        publish_chart(activity, actions, as_of, output_dir)
     publish_text(figures, as_of, output_dir, channel)
     return figures
 
 
-def scan_history(
-    actions: DataFrame, as_of: datetime, user_days: DataFrame | None = None
-) -> DataFrame:
-    """Reduce the logs once to the `count` of rows per service, user, source and recent day."""
-    days = app_report.recent_days(actions, as_of, user_days)
-    return materialize(days.groupBy(days.columns).count())
-
-
 def publish_text(
     figures: DataFrame, as_of: datetime, output_dir: str, channel: str = outbox.DEFAULT_CHANNEL
 ) -> DataFrame:
     """Word the `figures`, publish the lines as one plain-text message, and return the lines."""
-    lines = app_report.lines(figures, as_of)
+    lines = app_report.lines(figures, F.lit(periods.yesterday(as_of)))
     subject = F.lit(periods.yesterday(as_of).isoformat())
     message = app_report.message(lines).withColumn("subject", subject)
     outbox.publish_run(message, output_dir, JOB, as_of, channel, outbox.PLAIN)
@@ -61,4 +58,5 @@ def publish_chart(
 ) -> DataFrame:
     """Store the report's four panels under yesterday's date, and return them."""
     name = periods.yesterday(as_of).isoformat()
-    return charts.publish(app_report.chart_series(activity, actions, as_of), output_dir, JOB, name)
+    points = app_report.chart_series(activity, actions, as_of)
+    return charts.publish(points, output_dir, JOB, name).drop("position")

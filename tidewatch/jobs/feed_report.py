@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.events import FEED
 from tidewatch.operators import feed_report, periods
 from tidewatch.sinks import charts, outbox
-from tidewatch.sources.logs import read_log
+from tidewatch.sources.logs import Log, read_log
 from tidewatch.workspace import materialize
 
 JOB = "feed_report"
@@ -20,16 +20,18 @@ CHART_AXIS = "date"
 def run(
     spark: SparkSession,
     as_of: datetime,
-    feed_path: str,
+    feed_log: Log,
     output_dir: str,
     channel: str = outbox.DEFAULT_CHANNEL,
+    approx: bool = False,
 ) -> DataFrame:
     """Publish yesterday's feed headline with a chart of the last seven days.
 
     Returns the seven days' metrics, with the published `message` on yesterday's row. If yesterday
-    has no rows, nothing is published.
+    has no rows, nothing is published. With `approx`, users are estimated.
     """
-    week = materialize(feed_report.recent_metrics(read_log(spark, feed_path, FEED), as_of))
+    actions = read_log(spark, feed_log, FEED)
+    week = materialize(feed_report.recent_metrics(actions, as_of, approx=approx))
     report = feed_report.with_headline(week, as_of)
     headline = report.where(F.col("message").isNotNull()).select(
         F.col("date").cast("string").alias("subject"),

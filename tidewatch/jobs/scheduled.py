@@ -9,11 +9,13 @@ from tidewatch.functions import events, text, utc
 from tidewatch.jobs import alerts, app_report, feed_report
 from tidewatch.operators import filters, schedule
 from tidewatch.operators.detector import DEFAULT_DETECTOR, Detector
-from tidewatch.sinks import outbox, tables
+from tidewatch.operators.feed_report import headline
+from tidewatch.sinks import outbox, served, tables
 from tidewatch.workspace import materialize
 
+DIGESTS = "report_digests"
+ALERT_HISTORY = "alert_history"
 SCOPES = {feed_report.JOB: events.FEED, app_report.JOB: events.APP}
-FEED_DIGEST = "*News feed report for {report_day}*\nDAU: `{dau}`\nEvents: `{activity}`"
 APP_DIGEST = "App report for {report_day}\nActive users: {dau}\nEvents: {activity}"
 
 
@@ -26,22 +28,22 @@ def serve_reports(
 ) -> DataFrame:
     """Publish a digest of each report run to each of its job's channels; return these messages.
 
-    Runs that the outbox already holds are skipped, so a call after a stop finishes the rest. With
+    Runs that are recorded as served are skipped, so a call after a stop finishes the rest. With
     `again`, all of `job_runs` are served and replace their own messages. A feed run that saw no
     rows has no message; such an app run reports zeros.
     """
     spark = actions.sparkSession
     runs = schedule.distinct_runs(job_runs, list(SCOPES))
     run = ["job", "as_of"]
-    pending = runs.join(outbox.read(spark, output_dir), run, "left_anti")
-    due = materialize(runs if again else pending)
+    due = materialize(runs if again else served.pending(runs, output_dir, DIGESTS))
 
     is_feed = F.col("job") == feed_report.JOB
     figures = schedule.report_figures(
-        _rows_in_view(actions, due), due.withColumn("scope", text.lookup(SCOPES, "job"))
+        _rows_in_view(actions, due, [1]), due.withColumn("scope", text.lookup(SCOPES, "job"))
     ).where(~is_feed | (F.col("activity") > 0))
+    figures = figures.withColumn("date", F.col("report_day"))
     fields = {name: F.col(name) for name in ("report_day", "dau", "activity")}
-    feed_digest, app_digest = text.fill(FEED_DIGEST, **fields), text.fill(APP_DIGEST, **fields)
+    feed_digest, app_digest = headline(), text.fill(APP_DIGEST, **fields)
     messages = schedule.with_channels(figures, destinations, outbox.DEFAULT_CHANNEL).select(
         *run,
         "channel",
@@ -51,6 +53,7 @@ def serve_reports(
         outbox.figures("dau", "activity"),
     )
     outbox.publish(materialize(messages), output_dir, due)
+    served.record(due, output_dir, DIGESTS)
 
     published = outbox.read(spark, output_dir).join(runs, run, "left_semi")
     return published.select(
@@ -67,18 +70,18 @@ def replay_alerts(
     actions: DataFrame, job_runs: DataFrame, output_dir: str, detector: Detector = DEFAULT_DETECTOR
 ) -> DataFrame:
     """Add what each alert run raised to the `alert_history` table, once; return the table."""
-    runs = materialize(schedule.distinct_runs(job_runs, [alerts.JOB]))
-    raised = schedule.replay_alerts(_rows_in_view(actions, runs), runs, detector)
+    runs = schedule.distinct_runs(job_runs, [alerts.JOB])
+    due = materialize(served.pending(runs, output_dir, ALERT_HISTORY))
+    raised = schedule.replay_alerts(_rows_in_view(actions, due, [0, 1]), due, detector)
     history = materialize(raised.withColumn("month", utc.month(utc.day("as_of"))))
-    path = f"{output_dir}/alert_history"
+    path = f"{output_dir}/{ALERT_HISTORY}"
     tables.append_missing(history, path, "month", ["as_of", "metric"])
+    served.record(due, output_dir, ALERT_HISTORY)
     return tables.read_table(actions.sparkSession, path, history.schema).drop("month")
 
 
-def _rows_in_view(actions: DataFrame, runs: DataFrame) -> DataFrame:
-    """Keep the rows that at least one of `runs` may see, so that a few runs scan a few days."""
-    in_micros = F.unix_micros("as_of")
-    span = runs.agg(F.min(in_micros), F.max(in_micros)).first()
-    first, last = (utc.from_micros(micros or 0) for micros in span)
-    recent = filters.during(actions, utc.days_before(first, 1), last)
-    return recent.where(F.col("ingested_at") < utc.instant(last))
+def _rows_in_view(actions: DataFrame, runs: DataFrame, days_back: list[int]) -> DataFrame:
+    """Keep the days that lie `days_back` before any of `runs`, so that no other day is opened."""
+    run_days = runs.select(utc.day("as_of")).distinct().collect()
+    days = {day - back * utc.DAY for (day,) in run_days for back in days_back}
+    return filters.on_days(actions, days)

@@ -1,4 +1,9 @@
-"""Forecast hourly active users as a damped trend times a weekend effect times a daily profile."""
+"""Forecast hourly active users as a damped trend times a weekend effect times a daily profile.
+
+Past growth includes campaigns whose users fade again, so only a part of it is carried forward. That
+part is chosen by a backtest: the model also forecasts the last weeks before the cutoff, each from
+the history before it, and the damping that does best there is used.
+"""
 
 from __future__ import annotations
 
@@ -8,52 +13,103 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidewatch.functions import utc
-from tidewatch.operators import intraday
+from tidewatch.functions import events, utc
+from tidewatch.functions.numeric import zero_if_null
+from tidewatch.operators import filters
 
 # An hour is an incident if it is off its typical value by this share plus so many deviations of
 # a Poisson count.
 INCIDENT_SHARE = 0.2
 INCIDENT_DEVIATIONS = 3
 
-# Past growth includes campaigns whose users fade again, so only this part of it is carried forward
-# from the middle of the last week, which lies four days before the forecast.
-DAMPING = 0.6
+HALF_LIFE_DAYS = 28
+DAMPINGS = [step / 10 for step in range(11)]
+BACKTEST_WEEKS = 2
+# Growth is damped from the middle of the last known week on, four days before the forecast.
 LAST_WEEKS_MIDDLE = -4
 
 
 def hourly_users(
-    actions: DataFrame, start: date, days: int = 7, training_days: int = 28
+    actions: DataFrame, start: date, days: int = 7, half_life_days: float = HALF_LIFE_DAYS
 ) -> DataFrame:
     """Return each service's `forecast` and `actual` users for every hour of `days` from `start`.
 
-    The model is learned from the `training_days` before `start` alone.
+    Everything is learned from all the rows before `start`, and from no later one. A day's weight
+    halves every `half_life_days`.
     """
-    grid = utc.Grid(utc.days_before(start, training_days), start + days * utc.DAY, utc.HOUR)
-    hours = (
-        intraday.service_traffic(actions, grid)
-        .withColumns({"day": utc.day("ts"), "hour": utc.period_of_day("ts", utc.HOUR)})
+    origins = [start - weeks * utc.WEEK for weeks in range(BACKTEST_WEEKS + 1)]
+    trials = (
+        _hours(actions, start, days)
         .repartition("service")
+        .withColumn("origin", F.explode(F.lit(origins)))
+        .withColumn("elapsed", F.datediff("day", "origin"))
+        .where(F.col("elapsed") < days)
+    )
+    miss = F.when(F.col("day") < start, F.abs(F.col("forecast") - F.col("users")))
+    error = F.round(F.sum(miss).over(Window.partitionBy("service", "damping")), 6)
+    best = F.min(F.struct("error", "damping")).over(Window.partitionBy("service"))
+    hour_start = utc.period(F.unix_date("day").cast("long") * 24 + F.col("hour"), utc.HOUR)
+    return (
+        _forecasts(trials, half_life_days)
+        .withColumn("error", error)
+        .withColumn("best", best["damping"])
+        .where((F.col("origin") == start) & (F.col("damping") == F.col("best")))
+        .select("service", hour_start.alias("hour_start"), F.col("users").alias("actual"), "forecast")
+    )
+
+
+def _hours(actions: DataFrame, start: date, days: int) -> DataFrame:
+    """Return the `users` in each hour of the days to forecast, and of earlier days that have any.
+
+    A day without any user lies before the log's beginning, or is one long outage.
+    """
+    counts = (
+        filters.identified(filters.before(actions, start + days * utc.DAY))
+        .groupBy("service", "day", utc.period_of_day("time", utc.HOUR).alias("hour"))
+        .agg(F.count_distinct("user_id").alias("users"))
+        .select("service", "day", F.struct("hour", "users").alias("entry"))
     )
-    # A day without any user lies before the log's beginning, or is one long outage.
-    is_known = (F.col("day") < start) & (F.sum("users").over(_within("day")) > 0)
-    cleaned = _without_incidents(hours.withColumn("seen", F.when(is_known, F.col("users"))))
-
-    elapsed, kind_of_day = F.datediff("day", F.lit(start)), _within(F.weekday("day") >= SATURDAY)
-    slope = F.regr_slope("seen", elapsed).over(_within())
-    damped = LAST_WEEKS_MIDDLE + DAMPING * (elapsed - LAST_WEEKS_MIDDLE)
-    growth = slope * F.when(elapsed < 0, elapsed).otherwise(damped)
-    line = F.regr_intercept("seen", elapsed).over(_within()) + growth
-    fitted_trend = F.when(F.col("seen").isNotNull(), F.col("trend"))
-    weekend = F.try_divide(F.sum("seen").over(kind_of_day), F.sum(fitted_trend).over(kind_of_day))
-    profile = F.try_divide(F.avg("seen").over(_within("hour")), F.avg("seen").over(_within()))
-    forecast = F.col("trend") * F.coalesce(weekend, F.lit(1.0)) * profile
+    ahead = actions.sparkSession.range(days).select(
+        F.explode(F.lit(list(events.SERVICES))).alias("service"),
+        F.date_add(F.lit(start), F.col("id").cast("int")).alias("day"),
+    )
+    return (
+        counts.unionByName(ahead, allowMissingColumns=True)
+        .groupBy("service", "day")
+        .agg(F.map_from_entries(F.collect_list("entry")).alias("users"))
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .withColumn("users", zero_if_null(F.try_element_at("users", "hour")))
+    )
+
+
+def _forecasts(trials: DataFrame, half_life_days: float) -> DataFrame:
+    """Fit the hours before each `origin`, and forecast the later ones with each `damping`."""
+    elapsed, seen = F.col("elapsed"), F.col("seen")
+    weight = F.when(seen.isNotNull(), F.pow(2, elapsed / half_life_days))
+
+    def mean(value: Column, *keys: Column | str) -> Column:
+        group = _within(*keys)
+        return F.try_divide(F.sum(weight * value).over(group), F.sum(weight).over(group))
+
+    def trend(day: Column) -> Column:
+        return F.col("level") + F.col("slope") * (day - F.col("centre"))
+
+    offset = elapsed - F.col("centre")
+    # A single known day has no slope, but rounding would give it any.
+    spread = F.round(mean(offset * offset), 9)
+    slope = zero_if_null(F.try_divide(mean(offset * (seen - F.col("level"))), spread))
+    is_weekend = F.weekday("day") >= SATURDAY
+    weekend = F.try_divide(mean(seen, is_weekend), mean(trend(elapsed), is_weekend))
+    profile = F.try_divide(mean(seen, "hour"), "level")
+    damped = LAST_WEEKS_MIDDLE + F.col("damping") * (elapsed - LAST_WEEKS_MIDDLE)
     return (
-        cleaned.withColumn("trend", F.coalesce(line, F.avg("seen").over(_within())))
-        .withColumn("forecast", F.greatest(forecast, F.lit(0.0)))
-        .where(F.col("day") >= start)
-        .select("service", "ts", "users", "forecast")
-        .withColumnsRenamed({"ts": "hour_start", "users": "actual"})
+        _without_incidents(trials.withColumn("seen", F.when(elapsed < 0, F.col("users"))))
+        .withColumns({"level": mean(seen), "centre": mean(elapsed)})
+        .withColumn("slope", slope)
+        .withColumn("season", F.coalesce(weekend, F.lit(1.0)) * profile)
+        .where(elapsed >= 0)
+        .withColumn("damping", F.explode(F.lit(DAMPINGS)))
+        .withColumn("forecast", F.greatest(trend(damped) * F.col("season"), F.lit(0.0)))
     )
 
 
@@ -71,4 +127,4 @@ def _without_incidents(hours: DataFrame) -> DataFrame:
 
 
 def _within(*keys: Column | str) -> WindowSpec:
-    return Window.partitionBy("service", *keys)
+    return Window.partitionBy("service", "origin", *keys)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions import events, text, utc
-from tidewatch.operators import audience, cohorts, filters, periods
+from tidewatch.operators import audience, cohorts, filters, periods, sketches
 
 # The earliest day that the report shows, counted back from the run: last week's cohort.
 LOOKBACK_DAYS = 2 * cohorts.FIRST_WEEK
@@ -38,32 +38,45 @@ WORDING = {
 }
 
 
-def recent_days(
-    actions: DataFrame, as_of: datetime, user_days: DataFrame | None = None
+def recent_activity(
+    actions: DataFrame,
+    as_of: datetime,
+    user_days: DataFrame | None = None,
+    rolled_up_to: datetime | None = None,
 ) -> DataFrame:
-    """Return `service, user_id, source, day` of the complete days, with the old days as one.
+    """Return the `count` of rows per service, user, source and complete day, divided by user.
 
-    Days before the report's earliest only tell that a user is not new. Folding them keeps every
-    later aggregation from growing with the length of the history. If a summary `user_days` with
-    these columns is given, the old days are taken from it rather than from `actions`.
+    Days before the report's earliest only tell that a user is not new. They are folded into one,
+    and users who have no later day are left out, so nothing after this grows with the history.
+
+    A summary `user_days` adds its old days. If it holds all arrivals up to `rolled_up_to`, only
+    later arrivals of those days are read from `actions`; however stale it is, nothing is missed.
     """
     earliest, today = utc.days_before(as_of, LOOKBACK_DAYS), utc.days_before(as_of, 0)
-    day = F.greatest("day", F.lit(earliest - utc.DAY))
-    columns = ["service", "user_id", "source", day.alias("day")]
-    if user_days is None:
-        return filters.before(actions, today).select(columns)
-    old_days = user_days.where(F.col("day") < earliest).select(columns)
-    return filters.during(actions, earliest, today).select(columns).union(old_days)
-
-
-def figures(activity: DataFrame, as_of: datetime, weight: str | None = None) -> DataFrame:
+    columns = ["service", "user_id", "source", F.greatest("day", F.lit(earliest - utc.DAY))]
+    rows = filters.before(actions, today)
+    if user_days is not None and rolled_up_to is not None:
+        is_missing = F.isnull("ingested_at") | (F.col("ingested_at") > utc.instant(rolled_up_to))
+        rows = rows.where(is_missing | (F.col("time") >= utc.instant(earliest)))
+    days = rows.select(columns).toDF("service", "user_id", "source", "day")
+    if user_days is not None:
+        days = days.union(user_days.where(F.col("day") < earliest).select(columns))
+    last_day = F.max("day").over(Window.partitionBy("user_id"))
+    counted = days.groupBy(days.columns).count().withColumn("last_day", last_day)
+    return counted.where(F.col("last_day") >= earliest).drop("last_day")
+
+
+def figures(
+    activity: DataFrame, as_of: datetime, weight: str | None = None, approx: bool = False
+) -> DataFrame:
     """Return the twelve rows `metric, scope, yesterday, day_ago, week_ago`.
 
     An empty count is 0 and an average without users is null. The app's own figures are not
-    compared. `weight` is as in `audience.daily_usage`.
+    compared. `weight` is as in `audience.daily_usage`. With `approx`, active users are estimated.
     """
+    daily_audience = sketches.daily_audience if approx else audience.daily_audience
     days = dict(zip(PERIODS, periods.compared_days(as_of).values()))
-    daily = audience.daily_audience(filters.on_days(activity, days.values()), weight).unionByName(
+    daily = daily_audience(filters.on_days(activity, days.values()), weight).unionByName(
         audience.new_users(activity), allowMissingColumns=True
     )
     named = [F.col(column).alias(name) for name, column, _ in FIGURES]
@@ -84,12 +97,17 @@ def figures(activity: DataFrame, as_of: datetime, weight: str | None = None) ->
     )
 
 
-def lines(compared: DataFrame, as_of: datetime, wording: Mapping[str, str] = WORDING) -> DataFrame:
-    """Word the result of `figures` as `line_no, figures, line`: a title, then one line each."""
+def lines(
+    compared: DataFrame, day: Column, wording: Mapping[str, str] = WORDING, by: Sequence[str] = ()
+) -> DataFrame:
+    """Word the `figures` of a `day` as `line_no, figures, line`: a title, then one line each.
+
+    The columns `by` tell several reports apart.
+    """
     pattern = F.when(F.col("metric") == "avg_activity", "0.0#").otherwise("0")
     value = {period: text.number(period, pattern) for period in PERIODS}
     shown = (
-        F.when(F.col("name") == "title", f"{periods.yesterday(as_of):%d-%m-%Y}")
+        F.when(F.col("name") == "title", F.date_format(day, "dd-MM-yyyy"))
         .when(F.col("scope") == events.APP, value["yesterday"])
         .otherwise(text.fill("{yesterday} ({day_ago}, {week_ago})", **value))
     )
@@ -97,22 +115,24 @@ def lines(compared: DataFrame, as_of: datetime, wording: Mapping[str, str] = WOR
     title = F.when(figure == FIGURE_NAMES[0], "title")
     line_no = F.array_position(F.lit(["title", *FIGURE_NAMES]), F.col("name"))
     return compared.withColumn("name", F.explode(F.array_compact(F.array(title, figure)))).select(
+        *by,
         line_no.cast("int").alias("line_no"),
         shown.alias("figures"),
         F.replace(text.lookup(wording, "name"), F.lit("{}"), shown).alias("line"),
     )
 
 
-def message(report_lines: DataFrame) -> DataFrame:
-    """Join the report's thirteen `lines` in order into one row with the plain-text `message`."""
+def message(report_lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Join a report's thirteen `lines` in order into one row with the plain-text `message`."""
     ordered = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    return report_lines.agg(F.array_join(ordered["line"], "\n").alias("message"))
+    return report_lines.groupBy(*by).agg(F.array_join(ordered["line"], "\n").alias("message"))
 
 
 def chart_series(activity: DataFrame, actions: DataFrame, as_of: datetime) -> DataFrame:
     """Return `panel, series, x, y` for acquisition per service, retention and hourly users.
 
-    Only the hourly panel goes back to the raw `actions`, and only for one day.
+    `position` orders a series in time. Only the hourly panel goes back to the raw `actions`, and
+    only for one day.
     """
     return (
         _acquisition_panels(activity, as_of)
@@ -125,29 +145,33 @@ def _acquisition_panels(activity: DataFrame, as_of: datetime) -> DataFrame:
     bars = (
         audience.acquisition_by_source(activity, as_of)
         .where(F.col("period").isNotNull())
-        .unpivot(["service", "period"], list(events.SOURCES), "source", "users")
+        .withColumn("offset", F.datediff("start_date", F.lit(utc.days_before(as_of, 0))))
+        .unpivot(["service", "period", "offset"], list(events.SOURCES), "source", "users")
     )
     panel = F.concat(F.lit("acquisition_"), "service")
-    return _points(bars, panel, F.col("source"), "period", "users")
+    return _points(bars, panel, F.col("source"), "period", "users", "offset")
 
 
 def _retention_panel(activity: DataFrame, as_of: datetime) -> DataFrame:
     curves = cohorts.week_over_week(cohorts.cohort_retention(activity), as_of)
     series = F.concat_ws("/", "service", "week")
-    return _points(curves, F.lit("retention"), series, "short_date", "norm_retention")
+    return _points(curves, F.lit("retention"), series, "short_date", "norm_retention", "age")
 
 
 def _hourly_panel(actions: DataFrame, as_of: datetime) -> DataFrame:
     one_day = filters.on_days(actions, [periods.yesterday(as_of)])
     hours = audience.hourly_active_by_os(filters.identified(one_day))
     series = F.concat_ws("/", "service", "os")
-    return _points(hours, F.lit("hourly"), series, "hour", "active_users")
+    return _points(hours, F.lit("hourly"), series, "hour", "active_users", "hour")
 
 
-def _points(rows: DataFrame, panel: Column, series: Column, x: str, y: str) -> DataFrame:
+def _points(
+    rows: DataFrame, panel: Column, series: Column, x: str, y: str, position: str
+) -> DataFrame:
     return rows.select(
         panel.alias("panel"),
         series.alias("series"),
         F.col(x).cast("string").alias("x"),
         F.col(y).cast("double").alias("y"),
+        F.col(position).alias("position"),
     )

@@ -48,7 +48,7 @@ def daily_audience(activity: DataFrame, weight: str | None = None) -> DataFrame:
     """
     in_feed = events.has_user() & (F.col("feed_rows") > 0)
     in_messenger = events.has_user() & (F.col("msg_rows") > 0)
-    totals = (
+    daily = (
         daily_usage(activity, weight)
         .groupBy("day")
         .agg(
@@ -59,9 +59,13 @@ def daily_audience(activity: DataFrame, weight: str | None = None) -> DataFrame:
             F.sum("feed_rows").alias("feed_rows"),
             F.sum("msg_rows").alias("msg_rows"),
         )
-        .withColumn("activity", F.col("feed_rows") + F.col("msg_rows"))
     )
-    return totals.withColumns(
+    return with_averages(daily)
+
+
+def with_averages(daily: DataFrame) -> DataFrame:
+    """Add the total `activity`, and the rows per user, to each day's rows and users."""
+    return daily.withColumn("activity", F.col("feed_rows") + F.col("msg_rows")).withColumns(
         {
             "feed_avg": _per_user("feed_rows", "feed_dau"),
             "msg_avg": _per_user("msg_rows", "msg_dau"),

@@ -10,17 +10,23 @@ from pyspark.sql import functions as F
 from tidewatch.functions import events, utc
 from tidewatch.functions.numeric import totals, zero_if_null
 from tidewatch.operators import cohorts, filters
+from tidewatch.operators.sketches import HLL_BITS
 
 # A standard error below this is rounding noise, and dividing by it would invent significance.
 SMALLEST_STD_ERROR = 1e-7
 
 
-def daily_metrics(feed: DataFrame) -> DataFrame:
-    """Return `date, dau, views, likes, ctr` of each day with rows. Any action counts for `dau`."""
+def daily_metrics(feed: DataFrame, approx: bool = False) -> DataFrame:
+    """Return `date, dau, views, likes, ctr` of each day with rows. Any action counts for `dau`.
+
+    With `approx`, `dau` is estimated by a sketch, which saves the shuffle of all users.
+    """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_BITS))
+    users = estimate if approx else F.count_distinct("user_id")
     return (
         filters.timed(feed)
         .groupBy(F.col("day").alias("date"))
-        .agg(F.count_distinct("user_id").alias("dau"), events.views(), events.likes())
+        .agg(users.alias("dau"), events.views(), events.likes())
         .select("*", events.ctr())
     )
 

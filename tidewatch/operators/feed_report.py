@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,10 +27,12 @@ PANELS = {"dau": "dau", "views": "likes_views", "likes": "likes_views", "ctr": "
 HEADROOM = {"dau": 1.3, "likes_views": 1.2, "ctr": 1.3}
 
 
-def recent_metrics(feed_log: DataFrame, as_of: datetime, days: int = REPORT_DAYS) -> DataFrame:
+def recent_metrics(
+    feed_log: DataFrame, as_of: datetime, days: int = REPORT_DAYS, approx: bool = False
+) -> DataFrame:
     """Return the daily metrics of the last `days` complete days. An empty day has no row."""
     start, today = utc.days_before(as_of, days), utc.days_before(as_of, 0)
-    return feed.daily_metrics(filters.during(feed_log, start, today))
+    return feed.daily_metrics(filters.during(feed_log, start, today), approx)
 
 
 def headline(template: str = HEADLINE) -> Column:
@@ -44,14 +47,18 @@ def with_headline(metrics: DataFrame, as_of: datetime, template: str = HEADLINE)
     return metrics.withColumn("message", F.when(is_yesterday, headline(template)))
 
 
-def chart_series(metrics: DataFrame) -> DataFrame:
-    """Return `panel, series, x, y, label`, with each panel's axis ceiling `y_max` and its label."""
+def chart_series(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Return `panel, series, x, y, label`, with each panel's axis ceiling `y_max` and its label.
+
+    The columns `by` tell several reports apart.
+    """
     is_ctr = F.col("series") == "ctr"
-    peak = F.max("y").over(Window.partitionBy("panel"))
+    peak = F.max("y").over(Window.partitionBy(*by, "panel"))
     points = (
-        metrics.unpivot("date", list(METRICS), "series", "y")
+        metrics.unpivot([*by, "date"], list(METRICS), "series", "y")
         .withColumn("panel", text.lookup(PANELS, "series"))
         .select(
+            *by,
             "panel",
             "series",
             F.col("date").alias("x"),

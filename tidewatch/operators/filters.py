@@ -42,8 +42,11 @@ def on_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
     """Keep the rows of any of `days`, from actions or from rows that only have a `day`."""
     if "time" not in rows.columns:
         return rows.where(F.col("day").isin(*days))
-    on_each = (_is_from(day) & _is_before(day + utc.DAY) for day in days)
-    return rows.where(reduce(operator.or_, on_each, F.lit(False)))
+    wanted = set(days)
+    firsts = sorted(day for day in wanted if day - utc.DAY not in wanted)
+    ends = sorted(day + utc.DAY for day in wanted if day + utc.DAY not in wanted)
+    in_stretch = (_is_from(first) & _is_before(end) for first, end in zip(firsts, ends))
+    return rows.where(reduce(operator.or_, in_stretch, F.lit(False)))
 
 
 def _is_from(start: date | datetime) -> Column:

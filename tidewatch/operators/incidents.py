@@ -1,24 +1,44 @@
-"""The incidents that people on call have noted, set against the time axis and the alerts.
+"""The incidents that people on call have noted, set against the time axis, alerts and traffic.
 
-An incident lasts from `started_at` to before `ended_at`. One without a later end is skipped.
+An incident lasts from `started_at` to before `ended_at`.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions import utc
+from tidewatch.functions import events, utc
 from tidewatch.functions.events import FEED, MESSENGER, SERVICES
-from tidewatch.operators import intraday
+from tidewatch.operators import filters, intraday
 from tidewatch.operators.detector import DEFAULT_DETECTOR, Detector
+from tidewatch.operators.joins import broadcast_if_small
+
+# The statuses of incidents that can be measured.
+VALID = ("closed", "open")
+BASELINE_DAYS = 7
+
+
+def with_status(incidents: DataFrame, now: datetime) -> DataFrame:
+    """Add `status`, and `until`: the incident's end, or `now` if none was noted.
+
+    The status is `unknown_service`, `no_duration` if it does not end after it starts, or in `VALID`.
+    """
+    status = (
+        F.when(~F.col("service").isin(*SERVICES).eqNullSafe(True), "unknown_service")
+        .when(~(F.col("until") > F.col("started_at")).eqNullSafe(True), "no_duration")
+        .otherwise(F.nvl2("ended_at", *map(F.lit, VALID)))
+    )
+    ended = incidents.withColumn("until", F.coalesce("ended_at", utc.instant(now)))
+    return ended.withColumn("status", status)
 
 
 def with_labels(points: DataFrame, incidents: DataFrame, grid: utc.Grid) -> DataFrame:
-    """Add `labelled` to `points(service, position)`: whether the period overlaps an incident."""
-    covered = _periods(incidents, grid).select("service", "position", F.lit(True).alias("labelled"))
+    """Add `labelled` to `points(service, position)`: whether a closed incident overlaps it."""
+    closed = with_status(incidents, grid.stop).where(F.col("status") == "closed")
+    covered = closed.select("service", _positions(grid), F.lit(True).alias("labelled"))
     labelled = points.join(covered.distinct(), ["service", "position"], "left")
     return labelled.fillna({"labelled": False})
 
@@ -26,37 +46,81 @@ def with_labels(points: DataFrame, incidents: DataFrame, grid: utc.Grid) -> Data
 def detection(
     actions: DataFrame, incidents: DataFrame, grid: utc.Grid, detector: Detector = DEFAULT_DETECTOR
 ) -> DataFrame:
-    """Return, for each incident, the `alerts` on its service's metrics and how soon the first came.
+    """Return for every incident its `status`, the `alerts` on its service, and how soon one came.
 
-    The detector runs on the unbroken `grid`. An alert is known when its period has ended.
+    The detector runs on the unbroken `grid`, and an alert is known when its period has ended. An
+    open incident lasts until the grid's end. One that is not valid has null in both figures.
     """
-    service = F.when(F.col("metric").startswith("messages"), MESSENGER).otherwise(FEED)
     series = intraday.as_series(intraday.unbroken_metrics(actions, grid))
     alerts = (
         detector.check(series, ["metric"])
         .where("alert")
-        .select(service.alias("service"), grid.position("ts").alias("position"), "ts")
+        .select(_service_of_metric().alias("service"), grid.position("ts").alias("position"), "ts")
     )
     waited = utc.micros_between("started_at", utc.shift(F.min("ts"), grid.step))
     return (
-        _periods(incidents, grid)
+        with_status(incidents, grid.stop)
+        .select("*", _positions(grid))
         .join(alerts, ["service", "position"], "left")
-        .groupBy("service", "started_at", "ended_at")
+        .groupBy("incident_id", "service", "kind", "started_at", "ended_at", "status")
         .agg(
-            F.count("ts").alias("alerts"),
+            F.when(F.col("status").isin(*VALID), F.count("ts")).alias("alerts"),
             (waited / utc.micros(utc.MINUTE)).alias("minutes_to_detect"),
         )
     )
 
 
-def _periods(incidents: DataFrame, grid: utc.Grid) -> DataFrame:
-    """Repeat each distinct incident for every `position` of `grid` that it overlaps."""
-    last_moment = utc.shift("ended_at", -datetime.resolution)
-    first = F.greatest(grid.position("started_at"), F.lit(0))
-    last = F.least(grid.position(last_moment), F.lit(grid.size - 1))
-    is_valid = F.col("service").isin(*SERVICES) & (F.col("ended_at") > F.col("started_at"))
+def impact(actions: DataFrame, incidents: DataFrame, first_day: date) -> DataFrame:
+    """Compare each metric during the valid `incidents`, from `with_status`, with the days before.
+
+    `expected` is the metric's median over the same hours of up to seven earlier days, from
+    `first_day` on, and `impact` is `actual` less that. Each incident is measured by itself.
+    """
+    earlier = F.col("back") * utc.micros(utc.DAY)
+    start, end = (F.timestamp_micros(F.unix_micros(t) - earlier) for t in ("started_at", "until"))
+    window = ["incident_id", "service", "back"]
+    windows = (
+        incidents.where(F.col("status").isin(*VALID))
+        .withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(BASELINE_DAYS))))
+        .select(*window, start.alias("start"), end.alias("end"))
+        .where((F.col("back") == 0) | (F.col("start") >= utc.instant(first_day)))
+    )
+    days = windows.withColumn("day", F.explode(F.sequence(utc.day("start"), utc.day("end"))))
+    counts = (
+        filters.identified(actions)
+        .join(broadcast_if_small(days), ["service", "day"])
+        .where((F.col("time") >= F.col("start")) & (F.col("time") < F.col("end")))
+        .groupBy(window)
+        .agg(
+            F.count_distinct("user_id").alias("feed_users"),
+            F.count_distinct("user_id").alias("messages_users"),
+            events.views(),
+            events.likes(),
+            F.count("*").alias("messages_sent"),
+        )
+    )
+    baseline = F.when(F.col("back") > 0, F.col("value"))
     return (
-        incidents.where(is_valid & (first <= last))
-        .distinct()
-        .withColumn("position", F.explode(F.sequence(first, last)))
+        intraday.zero_filled(counts, windows.select(window))
+        .unpivot(window, None, "metric", "value")
+        .where(F.col("service") == _service_of_metric())
+        .groupBy("incident_id", "metric")
+        .agg(
+            F.min_by("value", "back").alias("actual"),
+            F.count(baseline).cast("int").alias("baseline_days"),
+            F.median(baseline).alias("expected"),
+        )
+        .withColumn("impact", F.col("actual") - F.col("expected"))
     )
+
+
+def _service_of_metric() -> Column:
+    return F.when(F.col("metric").startswith("messages"), MESSENGER).otherwise(FEED)
+
+
+def _positions(grid: utc.Grid) -> Column:
+    """Generator: each `position` of `grid` that a valid incident overlaps, or else one null."""
+    first = F.greatest(grid.position("started_at"), F.lit(0))
+    last = F.least(grid.position(utc.shift("until", -datetime.resolution)), F.lit(grid.size - 1))
+    overlaps = F.col("status").isin(*VALID) & (first <= last)
+    return F.explode_outer(F.when(overlaps, F.sequence(first, last))).alias("position")

@@ -37,12 +37,16 @@ def with_channels(rows: DataFrame, destinations: DataFrame, default: str) -> Dat
 
 
 def report_figures(actions: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add the `report_day, dau, activity` that each of `runs` saw in its `scope`, feed or app."""
+    """Add the `report_day, dau, activity` that each of `runs` saw in its `scope`, feed or app.
+
+    The feed's `views`, `likes` and `ctr` are added too.
+    """
+    row_counts = F.count_if(events.in_feed()).alias("feed_rows"), F.count("*").alias("app_rows")
     totals = _running_totals(
         filters.timed(actions).withColumnRenamed("day", "report_day"),
         ["report_day"],
         audiences={"feed_dau": events.in_feed(), "app_dau": F.lit(True)},
-        counts=[F.count_if(events.in_feed()).alias("feed_rows"), F.count("*").alias("app_rows")],
+        counts=[*row_counts, events.views(), events.likes()],
         runs=runs,
     )
 
@@ -52,7 +56,11 @@ def report_figures(actions: DataFrame, runs: DataFrame) -> DataFrame:
 
     dated = runs.withColumn("report_day", F.date_sub(utc.day("as_of"), 1))
     return _as_seen_by(dated, totals, ["report_day"], "left").select(
-        *dated.columns, in_scope("dau").alias("dau"), in_scope("rows").alias("activity")
+        *dated.columns,
+        in_scope("dau").alias("dau"),
+        in_scope("rows").alias("activity"),
+        *(zero_if_null(name).alias(name) for name in ("views", "likes")),
+        events.ctr(),
     )
 
 
@@ -77,6 +85,27 @@ def replay_alerts(
     return verdicts.where("alert").select("as_of", "metric", "ts", "value", "low", "high")
 
 
+def run_ticks(runs: DataFrame) -> DataFrame:
+    """Return each run's time, its hour, and the time of the next run within that hour."""
+    times = runs.select(
+        F.col("as_of").alias("run_time"), utc.floor("as_of", utc.HOUR).alias("run_hour")
+    )
+    following = F.lead("run_time").over(Window.partitionBy("run_hour").orderBy("run_time"))
+    return broadcast_if_small(materialize(times.withColumn("next_run_time", following)))
+
+
+def with_tick(rows: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Add `tick`: the last full hour or time of `run_ticks` at or before a row's arrival."""
+    arrival, hour = F.col("ingested_at"), utc.floor("ingested_at", utc.HOUR)
+    is_latest_run = (
+        (hour == F.col("run_hour"))
+        & (arrival >= F.col("run_time"))
+        & (F.col("next_run_time").isNull() | (arrival < F.col("next_run_time")))
+    )
+    ticked = rows.join(ticks, is_latest_run, "left")
+    return ticked.withColumn("tick", F.coalesce("run_time", hour))
+
+
 def _running_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -89,7 +118,7 @@ def _running_totals(
     `audiences` names the distinct user counts by the condition on their rows. A user joins one
     with their first such row to arrive, which makes it a count that can be added up.
     """
-    run_ticks = _run_ticks(runs)
+    ticks = run_ticks(runs)
     first_arrivals = [
         F.min(F.when(condition, F.col("ingested_at"))).alias(name)
         for name, condition in audiences.items()
@@ -102,8 +131,8 @@ def _running_totals(
         .where(F.col("ingested_at").isNotNull())
     )
     entry_counts = [F.count_if(F.col("audience") == name).alias(name) for name in audiences]
-    new_users = _with_tick(entries, run_ticks).groupBy(*keys, "tick").agg(*entry_counts)
-    new_rows = _with_tick(rows, run_ticks).groupBy(*keys, "tick").agg(*counts)
+    new_users = with_tick(entries, ticks).groupBy(*keys, "tick").agg(*entry_counts)
+    new_rows = with_tick(rows, ticks).groupBy(*keys, "tick").agg(*counts)
     additions = new_users.unionByName(new_rows, allowMissingColumns=True)
 
     # Two rows of one tick get equal totals, and the first is valid for no time at all.
@@ -113,26 +142,6 @@ def _running_totals(
     return additions.withColumns({**totals, "next_tick": F.lead("tick").over(so_far)})
 
 
-def _run_ticks(runs: DataFrame) -> DataFrame:
-    """Return each run's time, its hour, and the time of the next run within that hour."""
-    times = runs.select(
-        F.col("as_of").alias("run_time"), utc.floor("as_of", utc.HOUR).alias("run_hour")
-    )
-    following = F.lead("run_time").over(Window.partitionBy("run_hour").orderBy("run_time"))
-    return broadcast_if_small(materialize(times.withColumn("next_run_time", following)))
-
-
-def _with_tick(rows: DataFrame, run_ticks: DataFrame) -> DataFrame:
-    arrival, hour = F.col("ingested_at"), utc.floor("ingested_at", utc.HOUR)
-    is_latest_run = (
-        (hour == F.col("run_hour"))
-        & (arrival >= F.col("run_time"))
-        & (F.col("next_run_time").isNull() | (arrival < F.col("next_run_time")))
-    )
-    ticked = rows.join(run_ticks, is_latest_run, "left")
-    return ticked.withColumn("tick", F.coalesce("run_time", hour))
-
-
 def _as_seen_by(runs: DataFrame, totals: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join each of `runs(as_of, *keys)` to the one row of `totals` that was current then."""
     as_of = F.col("as_of")

@@ -9,14 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions import events, utc
-from tidewatch.functions.numeric import zero_if_null
-from tidewatch.operators import cohorts, filters
+from tidewatch.functions.numeric import sum_if, zero_if_null
+from tidewatch.operators import audience, filters
+from tidewatch.operators.joins import broadcast_if_small
 from tidewatch.workspace import materialize
 
 # Sketch sizes as powers of two. Their relative standard errors are about 0.6% and 0.4%.
 HLL_BITS = 15
 THETA_BITS = 16
 
+# A share measured on this many members has a standard error of at most 1%.
+PANEL_SIZE = 2500
+# A year of both services' panels is still small enough to broadcast.
+PANEL_BROADCAST_ROWS = 2_000_000
+
 DELAY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -58,61 +64,65 @@ def rolling_users(sketches: DataFrame) -> DataFrame:
 
 def audience_overlap(actions: DataFrame) -> DataFrame:
     """Estimate each day's users of either service, of both, and of just one."""
-    feed, messenger = (
-        F.theta_sketch_agg(F.when(condition, F.col("user_id")), THETA_BITS)
-        for condition in (events.in_feed(), events.in_messenger())
-    )
+    feed, messenger = _service_audiences()
     audiences = {
         "approx_either": F.theta_union(feed, messenger, THETA_BITS),
         "approx_both": F.theta_intersection(feed, messenger),
         "approx_feed_only": F.theta_difference(feed, messenger),
         "approx_msg_only": F.theta_difference(messenger, feed),
     }
-    sizes = [F.theta_sketch_estimate(sketch).alias(name) for name, sketch in audiences.items()]
-    return filters.identified(actions).groupBy("day").agg(*sizes)
+    return filters.identified(actions).groupBy("day").agg(*_sizes(audiences))
+
+
+def daily_audience(activity: DataFrame, weight: str | None = None) -> DataFrame:
+    """Return what `audience.daily_audience` does, with the users estimated."""
+    feed, messenger = _service_audiences()
+    audiences = {
+        "feed_dau": feed,
+        "msg_dau": messenger,
+        "both_dau": F.theta_intersection(feed, messenger),
+        "app_dau": F.theta_union(feed, messenger, THETA_BITS),
+    }
+    counts = (
+        sum_if(F.col("service") == service, weight or F.lit(1)).alias(f"{service}_rows")
+        for service in events.SERVICES
+    )
+    daily = activity.where(F.isnotnull("day")).groupBy("day").agg(*_sizes(audiences), *counts)
+    return audience.with_averages(daily)
 
 
 def cohort_retention(
-    actions: DataFrame,
-    end: date,
-    max_age: int = 28,
-    tolerance: float = 0.05,
-    sketch_bits: int = THETA_BITS,
+    actions: DataFrame, end: date, max_age: int = 28, panel_size: int = PANEL_SIZE
 ) -> DataFrame:
-    """Estimate each daily cohort's retention before `end` by intersecting theta sketches.
+    """Estimate each daily cohort's retention before `end` from a panel of its members.
 
-    A sketch of a large audience holds only a few members of a small cohort. Wherever the estimate
-    could be off by more than `tolerance` of the cohort's size, the members are counted exactly.
+    The panel is the members of least hash, about `panel_size` of them, and only their days are
+    shuffled. The error, as a share of the cohort, depends neither on its size nor on the audience.
     """
     rows = filters.identified(filters.before(actions, end))
-    sketch = F.theta_sketch_agg("user_id", sketch_bits)
-    audiences = rows.groupBy("service", "day").agg(sketch.alias("audience"))
-    cohort_days = (
-        rows.groupBy("service", "user_id")
-        .agg(F.min("day").alias("cohort_day"))
-        .groupBy("service", "cohort_day")
-        .agg(F.count("*").alias("cohort_size"), sketch.alias("members"))
-        .withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(max_age))))
-        .withColumn("day", F.date_add("cohort_day", "age"))
-        .where(F.col("day") < end)
+    member, cohort = ["service", "user_id"], ["service", "cohort_day"]
+    members = materialize(rows.groupBy(member).agg(F.min("day").alias("cohort_day")))
+    sizes = materialize(members.groupBy(cohort).agg(F.count("*").alias("cohort_size")))
+    # Hashes are uniform, so a threshold finds the least without sorting a cohort in one task.
+    rank = (F.xxhash64("user_id") / 2.0**64 + 0.5) * F.col("cohort_size")
+    panels = materialize(members.join(broadcast_if_small(sizes), cohort).where(rank <= panel_size))
+
+    returns = (
+        rows.join(broadcast_if_small(panels, PANEL_BROADCAST_ROWS), member)
+        .withColumn("age", F.datediff("day", "cohort_day"))
+        .where(F.col("age").between(1, max_age))
+        .groupBy(*cohort, "age")
+        .agg(F.count_distinct("user_id").alias("back"))
     )
-    size = F.col("cohort_size")
-    estimate = zero_if_null(F.theta_sketch_estimate(F.theta_intersection("members", "audience")))
-    # Each user in the intersection stands for this many, so its size is a scaled binomial count.
-    scale = F.greatest(size, F.theta_sketch_estimate("audience")) / 2**sketch_bits
-    variance = (estimate + 8 * scale) * (scale - 1)
-    is_precise = 16 * variance <= (tolerance * size) ** 2
-    key = ["service", "cohort_day", "age"]
-    estimates = materialize(
-        cohort_days.join(audiences.hint("shuffle_hash"), ["service", "day"], "left").select(
-            *key, size, F.when(is_precise, F.least(estimate, size)).alias("approx_retained")
-        )
+    estimate = F.round(zero_if_null("back") * F.col("cohort_size") / F.col("count")).cast("long")
+    return (
+        panels.groupBy(*cohort, "cohort_size")
+        .count()
+        .withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(max_age))))
+        .where(F.date_add("cohort_day", "age") < end)
+        .join(returns, [*cohort, "age"], "left")
+        .select(*cohort, "age", "cohort_size", estimate.alias("approx_retained"))
     )
-    if estimates.where(F.col("approx_retained").isNull()).isEmpty():
-        return estimates
-    retained = F.coalesce("approx_retained", "retained", F.lit(0)).alias("approx_retained")
-    counted = cohorts.cohort_retention(rows, ages=max_age + 1)
-    return estimates.join(counted, key, "left").select(*key, size, retained)
 
 
 def delay_quantiles(actions: DataFrame, rank_error: float = 0.0005) -> DataFrame:
@@ -150,6 +160,18 @@ def heavy_users(actions: DataFrame, share: float = 0.005) -> DataFrame:
     )
 
 
+def _service_audiences() -> list[Column]:
+    """Aggregates: a theta sketch of each service's users."""
+    return [
+        F.theta_sketch_agg(F.when(F.col("service") == service, F.col("user_id")), THETA_BITS)
+        for service in events.SERVICES
+    ]
+
+
+def _sizes(audiences: dict[str, Column]) -> list[Column]:
+    return [F.theta_sketch_estimate(sketch).alias(name) for name, sketch in audiences.items()]
+
+
 def _union_size(sketch: Column) -> Column:
     # A sketch that was never merged keeps an estimate that depends on the order of its rows.
     # Merging it with itself leaves one that depends on the set of users alone.

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.functions import utc
 from tidewatch.jobs import alerts as alert_job
-from tidewatch.jobs import scheduled, tuning
+from tidewatch.jobs import damage, scheduled, tuning
 from tidewatch.operators import accounts, alerts, delivery, filters, incidents, intraday, segments
 from tidewatch.operators.detector import DEFAULT_DETECTOR
 from tidewatch.plans import defaults
-from tidewatch.plans.defaults import ALERT_TIME, HISTORY_START, TEST_START, TODAY
+from tidewatch.plans.defaults import ALERT_TIME, HISTORY_START, LOGS_END, TEST_START, TODAY
 from tidewatch.sources import settings
 from tidewatch.sources.logs import LogPaths
 
@@ -128,6 +128,19 @@ def incident_detection(
     )
 
 
+def incident_impact(
+    spark: SparkSession,
+    data_dir: str,
+    start: date = HISTORY_START,
+    as_of: datetime = LOGS_END,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Return the users, views, likes and messages that each incident cost or added."""
+    labels = settings.read_incident_labels(spark, defaults.table(data_dir, "incident_labels"))
+    actions = defaults.actions(spark, data_dir)
+    return damage.report(actions, labels, start, as_of, defaults.output(spark, output_dir))
+
+
 def alert_rule_sweep(
     spark: SparkSession, data_dir: str, as_of: datetime = ALERT_TIME, output_dir: str | None = None
 ) -> DataFrame:

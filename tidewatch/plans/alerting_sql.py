@@ -177,20 +177,53 @@ LEFT JOIN (WITH {ACTIONS}, {LIVE_POINTS}, {SERIES}, {checked("metric")} FROM che
 WHERE live.alert OR final.alert
 """
 
+
+def _incidents(now: str) -> str:
+    """Return `incidents`: the labels with their `status`, lasting `until` now if they are open."""
+    return f"""
+noted AS (
+    SELECT * REPLACE (make_timestamp(epoch_us(started_at)) AS started_at,
+                      make_timestamp(epoch_us(ended_at)) AS ended_at)
+    FROM incident_labels
+),
+incidents AS (
+    SELECT *, coalesce(ended_at, TIMESTAMP '{now}') AS until,
+           CASE WHEN coalesce(service, '') NOT IN ('feed', 'msg') THEN 'unknown_service'
+                WHEN until <= started_at THEN 'no_duration'
+                WHEN ended_at IS NULL THEN 'open' ELSE 'closed' END AS status,
+           status IN ('open', 'closed') AS valid
+    FROM noted
+)"""
+
+
 INCIDENT_DETECTION = f"""
-WITH incidents AS (
-    SELECT DISTINCT service, make_timestamp(epoch_us(started_at)) AS started_at,
-           make_timestamp(epoch_us(ended_at)) AS ended_at
-    FROM incident_labels WHERE service IN ('feed', 'msg')
-)
-SELECT service, started_at, ended_at, count(ts) AS alerts,
+WITH {_incidents("2025-04-14 11:15:00")}
+SELECT incident_id, service, kind, started_at, ended_at, status,
+       if(valid, count(ts), NULL) AS alerts,
        (epoch_us(min(ts)) - epoch_us(started_at)) / 60e6 + 15 AS minutes_to_detect
 FROM incidents LEFT JOIN ({GAP_FILLED_ALERTS})
-    ON service = if(metric IN ('messages_users', 'messages_sent'), 'msg', 'feed')
-   AND ts < ended_at AND ts + INTERVAL 15 MINUTE > started_at
-WHERE greatest(started_at, '2025-03-03') < least(ended_at, '2025-04-14 11:15:00')
-  AND ended_at IS NOT NULL
-GROUP BY service, started_at, ended_at
+    ON valid AND service = if(metric IN ('messages_users', 'messages_sent'), 'msg', 'feed')
+   AND ts < until AND ts + INTERVAL 15 MINUTE > started_at
+GROUP BY incident_id, service, kind, started_at, ended_at, status, valid
+"""
+
+INCIDENT_IMPACT = f"""
+WITH {ACTIONS}, {_incidents("2025-04-14 12:00:00")},
+windows AS (
+    SELECT incident_id, service AS hit, back,
+           started_at - to_days(back) AS since, until - to_days(back) AS till
+    FROM incidents, range(8) AS days(back)
+    WHERE valid AND (back = 0 OR since >= '2025-03-03')
+),
+points AS (
+    SELECT incident_id, hit, back, {SIX_METRICS}
+    FROM windows LEFT JOIN known ON time >= since AND time < till GROUP BY ALL
+), {SERIES}
+SELECT incident_id, metric, any_value(value) FILTER (WHERE back = 0)::BIGINT AS actual,
+       count(*)::INT - 1 AS baseline_days, median(value) FILTER (WHERE back > 0) AS expected,
+       actual - expected AS impact
+FROM series WHERE metric <> 'ctr' AND (hit = 'msg') = (metric LIKE 'messages%')
+GROUP BY incident_id, metric
 """
 
 ALERT_RULE_SWEEP = f"""

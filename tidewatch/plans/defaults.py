@@ -19,6 +19,7 @@ TODAY = date(2025, 4, 14)
 
 REPORT_TIME = datetime(2025, 4, 14, 11, 0, tzinfo=timezone.utc)
 ALERT_TIME = datetime(2025, 4, 14, 11, 15, tzinfo=timezone.utc)
+LOGS_END = datetime(2025, 4, 14, 12, 0, tzinfo=timezone.utc)
 
 TEAM_ZONES = ("UTC", "Europe/Berlin", "America/New_York", "Asia/Kolkata")
 

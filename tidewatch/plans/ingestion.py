@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewatch.jobs import ingest, rollups
+from tidewatch.jobs import ingest, rollups, source_history
 from tidewatch.operators import delivery, filters
 from tidewatch.plans import defaults
+from tidewatch.plans.defaults import LOGS_END
 from tidewatch.sources import exports
 from tidewatch.sources.logs import LogPaths
 
@@ -25,14 +28,14 @@ def export_files_ingest(
 
 
 def export_backfill_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, as_of: datetime = LOGS_END, output_dir: str | None = None
 ) -> DataFrame:
     """Store the logs, add the exported events that they lack, and return each day's gain."""
     output_dir = defaults.output(spark, output_dir)
     actions = defaults.actions(spark, data_dir, arrivals=True)
     ingest.store_actions(filters.identified(actions), output_dir)
     lines = exports.read_line_table(spark, defaults.table(data_dir, "export_lines"))
-    return ingest.merge_exports(lines, output_dir)
+    return ingest.merge_exports(lines, output_dir, as_of)
 
 
 def user_days_upsert(
@@ -51,6 +54,14 @@ def first_seen_merge(
     return rollups.FIRST_SEEN.catch_up(actions, defaults.output(spark, output_dir))
 
 
+def user_source_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Bring the dated history of each user's acquisition channel up to date, and return it."""
+    actions = defaults.actions(spark, data_dir, arrivals=True)
+    return source_history.catch_up(actions, defaults.output(spark, output_dir))
+
+
 def log_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the counts of faulty and repeated rows among each day's deliveries."""
     return delivery.quality_profile(defaults.actions(spark, data_dir, arrivals=True))

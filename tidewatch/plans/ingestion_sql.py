@@ -101,3 +101,20 @@ SELECT day, coalesce(action, 'message') || 's' AS metric, count(*) AS reported,
        count(DISTINCT (user_id, time, source, os)) AS "unique", reported / "unique" - 1 AS inflation
 FROM known WHERE service = 'msg' OR action IN ('view', 'like') GROUP BY 1, 2
 """
+
+USER_SOURCE_HISTORY = f"""
+WITH {ACTIONS},
+moments AS (
+    SELECT user_id, time, min(source) AS source, count(*) AS events
+    FROM known WHERE source IN ('ads', 'organic') GROUP BY ALL
+),
+islands AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY time)
+              - row_number() OVER (PARTITION BY user_id, source ORDER BY time) AS island
+    FROM moments
+)
+SELECT user_id, min(time) AS valid_from,
+       lead(min(time)) OVER (PARTITION BY user_id ORDER BY min(time)) AS valid_to,
+       source, sum(events)::BIGINT AS events
+FROM islands GROUP BY user_id, source, island
+"""

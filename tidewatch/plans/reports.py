@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.events import APP
 from tidewatch.functions.numeric import sum_if
-from tidewatch.jobs import alerts, dashboards, scheduled
+from tidewatch.jobs import alerts, dashboards, report_archive, scheduled
 from tidewatch.jobs import app_report as app_job
 from tidewatch.jobs import feed_report as feed_job
 from tidewatch.operators import app_report, audience, feed, feed_report, filters, periods
@@ -17,7 +17,7 @@ from tidewatch.plans import defaults
 from tidewatch.plans.defaults import ALERT_TIME, REPORT_TIME, TODAY
 from tidewatch.sinks import charts, outbox
 from tidewatch.sources import settings
-from tidewatch.sources.logs import LogPaths
+from tidewatch.sources.logs import LogPaths, in_catalog
 from tidewatch.workspace import materialize
 
 
@@ -48,6 +48,15 @@ def scheduled_report_outbox(
     )
 
 
+def report_archive_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Archive the figures, charts and message of each report run, reading the logs by name."""
+    job_runs = settings.read_job_runs(spark, defaults.table(data_dir, "job_runs"))
+    with in_catalog(spark, LogPaths.under(data_dir)) as names:
+        return report_archive.run(spark, names, job_runs, defaults.output(spark, output_dir))
+
+
 def feed_daily_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -115,7 +124,7 @@ def app_chart_series(
 ) -> DataFrame:
     """Store and return the app report's panels: acquisition, retention and hourly users."""
     actions = defaults.actions(spark, data_dir)
-    activity = app_job.scan_history(actions, as_of)
+    activity = materialize(app_report.recent_activity(actions, as_of))
     return app_job.publish_chart(activity, actions, as_of, defaults.output(spark, output_dir))
 
 

@@ -185,3 +185,54 @@ SELECT service, day, metric,
        corrected - reported AS difference
 FROM figures GROUP BY service, day, metric HAVING difference <> 0
 """
+
+REPORT_ARCHIVE_JOB = f"""
+WITH {ACTIONS},
+runs AS (SELECT DISTINCT job, make_timestamp(epoch_us(job_runs.as_of)) AS as_of FROM job_runs),
+feed_days AS (
+    SELECT job, as_of, day, {FEED_METRICS}
+    FROM runs JOIN timed ON ingested_at < as_of AND day BETWEEN as_of::DATE - 7 AND as_of::DATE - 1
+    WHERE job = 'feed_report' AND service = 'feed' GROUP BY ALL
+),
+app_days AS (
+    SELECT *, as_of::DATE - unnest([1, 2, 8]) AS shown FROM runs WHERE job = 'app_report'
+),
+firsts AS (SELECT service, user_id, day, min(ingested_at) AS arrived FROM known GROUP BY ALL),
+visits AS (
+    SELECT as_of, shown, service, user_id, count(*) AS n
+    FROM app_days JOIN timed ON ingested_at < as_of AND day = shown GROUP BY ALL
+),
+visitors AS (
+    SELECT as_of, shown, user_id, sum(n) AS n, count(*) AS services,
+           sum(n) FILTER (WHERE service = 'feed') AS feed_n,
+           sum(n) FILTER (WHERE service = 'msg') AS msg_n,
+           list(service) FILTER (WHERE is_new) AS new_to
+    FROM (SELECT *, NOT EXISTS (FROM firsts f WHERE f.service = v.service AND f.user_id = v.user_id
+                                AND day < shown AND arrived < as_of) AS is_new FROM visits v)
+    GROUP BY ALL
+),
+app_figures AS (
+    SELECT job, as_of, shown, unnest(map_entries(MAP {{
+        'feed dau': count(user_id) FILTER (WHERE feed_n > 0),
+        'msg dau': count(user_id) FILTER (WHERE msg_n > 0),
+        'both dau': count(user_id) FILTER (WHERE services = 2),
+        'app dau': count(user_id),
+        'feed new_users': count(user_id) FILTER (WHERE 'feed' IN new_to),
+        'msg new_users': count(user_id) FILTER (WHERE 'msg' IN new_to),
+        'both new_users': count(user_id) FILTER (WHERE len(new_to) = 2),
+        'app new_users': count(user_id) FILTER (WHERE len(new_to) > 0),
+        'feed avg_activity': sum(feed_n) / nullif(count(user_id) FILTER (WHERE feed_n > 0), 0),
+        'msg avg_activity': sum(msg_n) / nullif(count(user_id) FILTER (WHERE msg_n > 0), 0),
+        'both avg_activity': sum(n) / nullif(count(user_id), 0),
+        'app activity': coalesce(sum(n), 0)
+    }})) AS figure
+    FROM app_days LEFT JOIN visitors USING (as_of, shown) GROUP BY job, as_of, shown
+)
+SELECT job, as_of, day, 'feed' AS scope, unnest(['dau', 'views', 'likes', 'ctr']) AS metric,
+       unnest([dau, views, likes, ctr]) AS value
+FROM feed_days
+UNION ALL
+SELECT job, as_of, shown, split_part(figure.key, ' ', 1) AS scope, split_part(figure.key, ' ', 2),
+       round_even(figure.value * 100, 0) / 100
+FROM app_figures WHERE scope <> 'app' OR shown = as_of::DATE - 1
+"""

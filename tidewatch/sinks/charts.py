@@ -1,6 +1,7 @@
 """Chart tables: the points behind each picture, from which any dashboard can draw it.
 
-Each job has one table, divided by chart name and panel, with at least `series, x, y`.
+Each job has one table, divided by chart name and panel, with at least `series, x, y`. A series
+is stored in order of `x`, or of a further column `position` where `x` is only a label.
 """
 
 from __future__ import annotations
@@ -10,20 +11,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewatch.functions import utc
-from tidewatch.sinks import tables
+from tidewatch.sinks import outbox, tables
 
 
 def publish(points: DataFrame, output_dir: str, job: str, name: str) -> DataFrame:
-    """Replace the chart `name` by `points`, each series in order of `x`; return what is stored."""
+    """Replace the chart `name` by `points`; return what is stored."""
     path = f"{output_dir}/charts/{job}/chart={name}"
-    ordered = points.repartition("panel", "series").sortWithinPartitions("panel", "series", "x")
+    ordered = points.repartition("panel", "series").sortWithinPartitions(_order(points))
     tables.replace_table(ordered, path, ["panel"])
     return tables.read_table(points.sparkSession, path, points.schema)
 
 
+def publish_runs(points: DataFrame, output_dir: str, job: str) -> None:
+    """Replace the charts of many runs of a job. Each is named after the `as_of` of its points."""
+    named = points.withColumn("chart", outbox.run_names()).drop("job", "as_of")
+    spread = named.repartition(points.sparkSession.sparkContext.defaultParallelism, "chart")
+    writer = spread.sortWithinPartitions("chart", *_order(points)).write.mode("overwrite")
+    writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("chart")
+    writer.parquet(f"{output_dir}/run_charts/{job}")
+
+
 def read(spark: SparkSession, output_dir: str, job: str, axis: str) -> DataFrame:
     """Read all of a job's charts, whose `x` is stored under the type `axis`, with `x` as text."""
     schema = StructType.fromDDL(f"chart string, panel string, series string, x {axis}, y double")
     points = tables.read_table(spark, f"{output_dir}/charts/{job}", schema)
     x = utc.formatted("x", "yyyy-MM-dd HH:mm") if axis == "timestamp" else F.col("x").cast("string")
     return points.withColumn("x", x).select(F.lit(job).alias("job"), "*")
+
+
+def _order(points: DataFrame) -> list[str]:
+    return ["panel", "series", "position" if "position" in points.columns else "x"]

@@ -30,6 +30,11 @@ def run_name(as_of: datetime) -> str:
     return f"{utc.moment(as_of):%Y%m%d_%H%M%S_%f}"
 
 
+def run_names() -> Column:
+    """The `run_name` of each row's `as_of`."""
+    return utc.formatted("as_of", "yyyyMMdd_HHmmss_SSSSSS")
+
+
 def figures(*columns: str) -> Column:
     """The optional `figures` of a message: its main numbers by column name, unformatted."""
     values = F.array(*(F.col(name).cast("double") for name in columns))
@@ -47,9 +52,8 @@ def publish(messages: DataFrame, output_dir: str, runs: DataFrame) -> None:
 
     A run that has no message now loses those of its earlier attempts.
     """
-    name = utc.formatted("as_of", "yyyyMMdd_HHmmss_SSSSSS")
-    rows = messages.withColumn("run", name).to(StructType.fromDDL(SCHEMA))
-    covering = runs.withColumn("run", name)
+    rows = messages.withColumn("run", run_names()).to(StructType.fromDDL(SCHEMA))
+    covering = runs.withColumn("run", run_names())
     tables.replace_partitions(rows, _path(output_dir), LAYOUT, covering, tiny=True)
 
 

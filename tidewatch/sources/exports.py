@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions import events
+from tidewatch.sinks.files import Folder
 from tidewatch.sources.schemas import EXPORT_LINES, require_schema
 
 FIELDS = ("service", "user_id", "time", "action", "source", "os")
@@ -26,11 +29,14 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Read `line_id, file_name, line` from a folder of text files.
 
-    `line_id` is the line's number within its file, from 1, however Spark splits the file. So a
-    line keeps its identity when its file is read again.
+    `file_name` is relative to the folder. A file's lines are numbered upwards from a 62-bit hash
+    of that name, however Spark splits it. So ids differ between files, and a line keeps its id when
+    its file is read again, also from another folder.
     """
+    depth = Folder(spark, re.sub(r"[^/]*[*?{[].*", "", path) or ".").depth()
+    folder = f"^[^/]*(//[^/]*)?/([^/]*/){{0,{depth}}}"
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
+        F.regexp_replace("_metadata.file_path", folder, "").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
@@ -40,7 +46,8 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     offsets = lines.groupBy(block).count().withColumn("offset", lines_so_far - F.col("count"))
     in_block = F.row_number().over(Window.partitionBy(block).orderBy("position"))
     numbered = lines.withColumn("line_id", in_block).join(offsets, block)
-    line_id = (F.col("offset") + F.col("line_id")).alias("line_id")
+    first_id = F.shiftrightunsigned(F.xxhash64("file_name"), 2)
+    line_id = (first_id + F.col("offset") + F.col("line_id")).alias("line_id")
     return numbered.select(line_id, "file_name", "line")
 
 

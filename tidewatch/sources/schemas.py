@@ -46,7 +46,11 @@ ALERT_RULES = _schema(
     history_points=IntegerType(),
 )
 INCIDENT_LABELS = _schema(
-    service=StringType(), started_at=TimestampType(), ended_at=TimestampType()
+    incident_id=LongType(),
+    service=StringType(),
+    started_at=TimestampType(),
+    ended_at=TimestampType(),
+    kind=StringType(),
 )
 
 

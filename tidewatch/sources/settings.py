@@ -24,7 +24,7 @@ def read_alert_rules(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_incident_labels(spark: SparkSession, path: str) -> DataFrame:
-    """Read the incidents noted on call: `service, started_at, ended_at`."""
+    """Read the incidents noted on call: `incident_id, service, started_at, ended_at, kind`."""
     return _read(spark, path, schemas.INCIDENT_LABELS)
 
 

@@ -45,9 +45,10 @@ def test_both_versions_get_ids_dates_types_and_digests(spark, output_dir):
         record("dns:a.example", b"a.example. 60 IN A 192.0.2.7", "199901020304", "", "text/dns"),
     ]
     moved = b"HTTP/1.0 302 Moved\n\n"
-    second = [description(2), record("http://b.example/", moved, "19991399", " 302 - /new 99 old.arc")]
+    second = [description(2), record("http://b.example/", moved, "19991399", " 302 - /new 9 x.arc")]
     files = files_of(spark, one=b"".join(first), two=b"".join(map(gzip.compress, second)))
-    assert bag(arc.read_arc(files).where("status = '302'"), "version", "location") == bag([(2, "/new")])
+    redirects = arc.read_arc(files).where("status = '302'")
+    assert bag(redirects, "version", "location") == bag([(2, "/new")])
 
     records = converted(files, output_dir)
     captures = records.where("record_type != 'warcinfo'")
@@ -60,7 +61,8 @@ def test_both_versions_get_ids_dates_types_and_digests(spark, output_dir):
     )
     assert bag(records, "intact") == {(True,): 5}
     page = captures.where("target_uri LIKE '%words'").first()
-    assert (page.payload, page.payload_digest) == (TRICKY, f"sha1:{hashlib.sha1(TRICKY).hexdigest()}")
+    assert page.payload == TRICKY
+    assert page.payload_digest == f"sha1:{hashlib.sha1(TRICKY).hexdigest()}"
     assert page.record_id == f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'one#{len(first[0])}').urn}>"
 
 
@@ -115,7 +117,8 @@ def test_nothing_to_convert(spark, output_dir, contents):
 
 def test_the_reader_unfolds_fields_and_notices_damage(spark):
     head = "WARC/1.0\r\nwarc-type: resource\r\nContent-Type: text/plain;\r\n charset=ascii\r\n"
-    head += f"WARC-Block-Digest: sha1:{hashlib.sha1(b'text').hexdigest()}\r\nContent-Length: 4\r\n\r\n"
+    head += f"WARC-Block-Digest: sha1:{hashlib.sha1(b'text').hexdigest()}\r\n"
+    head += "Content-Length: 4\r\n\r\n"
     files = files_of(spark, **{block: (head + block).encode() for block in ("text", "test", "te")})
     records = warc.read_warc(files)
     assert bag(records, "path", "intact") == bag([("text", True), ("test", False), ("te", False)])

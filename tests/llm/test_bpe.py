@@ -66,7 +66,8 @@ def test_exactly_the_wrong_guesses_fail_and_are_merged(chance):
     def tokens(slots):
         return [part[part >= 0].tolist() for part in np.split(slots, bounds[1:-1])]
 
-    merges, expected = Merges(np.array(rules), np.arange(2)), [plainly_merged(w, rules) for w in words]
+    merges = Merges(np.array(rules), np.arange(2))
+    expected = [plainly_merged(word, rules) for word in words]
     guess = merges.propose(symbols, bounds)
     wrong = [i for i, word in enumerate(tokens(guess)) if word != expected[i]]
     assert merges.failing(guess, bounds).tolist() == wrong

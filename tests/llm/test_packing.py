@@ -62,7 +62,10 @@ def test_an_empty_table_has_no_sequences(spark):
 
 def test_the_sample_corpus(spark, sample_dir, sample_documents):
     library = Tokenizer.from_file(tokenizer_file(plans.BPE_FILE))
-    ids = {i: library.encode(text, add_special_tokens=False).ids + [1] for i, text in sample_documents}
+    ids = {
+        doc_id: [*library.encode(text, add_special_tokens=False).ids, 1]
+        for doc_id, text in sample_documents
+    }
     seen = defaultdict(int)
     for piece in in_stream_order(plans.sequence_packing(spark, sample_dir), 2048):
         own = np.array(ids[piece.doc_id], "<u4")

@@ -52,7 +52,8 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = quality.score(docs, model).collect()
     assert len(rows) == docs.count() and all(0 <= row.score <= 1 for row in rows)
     scores = {row.doc_id: row.score for row in rows}
-    assert [scores[i] for i in (1, 2, 3, 200, 201)] == pytest.approx([*[model.labels.mean()] * 3, 1, 0])
+    assert [scores[blank] for blank in (1, 2, 3)] == pytest.approx([model.labels.mean()] * 3)
+    assert (scores[200], scores[201]) == (1, 0)
 
 
 @pytest.mark.parametrize("documents", [[], [(1, "unlabelled")]])

@@ -21,7 +21,8 @@ def brute_force(queries, candidates, k):
 
     for query_id, query in usable(queries):
         products = ((sum(a * b for a, b in zip(query, v)), i) for i, v in usable(candidates))
-        ranked = sorted((-max(min(p, 2**63 - 1), -(2**63)), i) for p, i in products if i != query_id)
+        scores = ((max(min(product, 2**63 - 1), -(2**63)), i) for product, i in products)
+        ranked = sorted((-score, i) for score, i in scores if i != query_id)
         yield from ((query_id, rank, i, -p) for rank, (p, i) in enumerate(ranked[:k], 1))
 
 

@@ -70,7 +70,7 @@ def read_arc(files: DataFrame) -> DataFrame:
 def as_warc_records(captures: DataFrame) -> DataFrame:
     """Give the rows of `read_arc` the identifiers, dates, types and digests of WARC records.
 
-    A date is completed with zeros where it is short; one that is missing or impossible is `NO_DATE`.
+    A short date is completed with zeros; one that is missing or impossible is `NO_DATE`.
     """
     is_http = F.length("http_head") > 0
     is_capture = ~F.col("url").startswith(DESCRIPTION)
@@ -102,7 +102,8 @@ def _uuid_urn(name: Column) -> Column:
     digits = F.sha1(F.concat(namespace, name.cast("binary")))
     variant = F.translate(F.substring(digits, 17, 1), "0123456789abcdef", "89ab" * 4)
     marked = F.overlay(digits, variant, 17)
-    return F.regexp_replace(marked, "(.{8})(.{4}).(.{3})(.{4})(.{12}).*", "<urn:uuid:$1-$2-5$3-$4-$5>")
+    groups = "(.{8})(.{4}).(.{3})(.{4})(.{12}).*"
+    return F.regexp_replace(marked, groups, "<urn:uuid:$1-$2-5$3-$4-$5>")
 
 
 def _records(stream: BinaryIO) -> Iterator[tuple]:
@@ -112,7 +113,8 @@ def _records(stream: BinaryIO) -> Iterator[tuple]:
         is_description = line.startswith(DESCRIPTION.encode())
         header = _match_header(line, None if is_description else version)
         if stray and (header or not line or len(stray) >= BLOCK_BYTES):
-            yield offset - len(stray), version, *[None] * len(HEADER_FIELDS), None, b"", bytes(stray)
+            no_fields = [None] * len(HEADER_FIELDS)
+            yield offset - len(stray), version, *no_fields, None, b"", bytes(stray)
             stray.clear()
         if not line:
             return

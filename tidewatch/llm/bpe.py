@@ -31,7 +31,7 @@ TOKEN_OPTIONS = "single_word", "lstrip", "rstrip", "normalized"
 
 
 class BpeTokenizer:
-    """A byte-level BPE tokenizer from a file of the `tokenizers` library, with or without word ends.
+    """A byte-level BPE tokenizer from a `tokenizers` JSON file, with or without word ends.
 
     It gives that library's ids without special tokens added, truncation or padding. The file is
     read once, where the job starts; tasks get tables whose size the vocabulary bounds.
@@ -47,7 +47,7 @@ class BpeTokenizer:
         self._inner = np.array([vocab[letter] for letter in letters], np.int32)
         word_end = model["end_of_word_suffix"] or ""
         self._final = np.array([vocab[letter + word_end] for letter in letters], np.int32)
-        rules = [(vocab[left], vocab[right], vocab[left + right]) for left, right in model["merges"]]
+        rules = [(vocab[a], vocab[b], vocab[a + b]) for a, b in model["merges"]]
         self._merges = Merges(np.array(rules), np.union1d(self._inner, self._final))
         self._pretokenizer = PreTokenizer(tokenizer, settings)
         self._added = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}

@@ -38,8 +38,8 @@ def connected_components(links: DataFrame, scratch: str) -> DataFrame:
     """
     while True:
         links = store(links.mapInArrow(_contract, LINKS), scratch)
-        lowest = links.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("other"))
-        lowest = store(lowest, scratch)
+        extremes = F.min("root").alias("root"), F.max("root").alias("other")
+        lowest = store(links.groupBy("node").agg(*extremes), scratch)
         parents = broadcast_if_small(lowest).select("node", F.col("root").alias("parent"))
         above = parents.toDF("root", "above")
 

@@ -73,7 +73,7 @@ def pack(encoded: DataFrame, separator_id: int, length: int = SEQUENCE_LENGTH) -
 
 
 def assemble(pieces: DataFrame, padding_id: int, length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Join the pieces from `pack` into rows of `sequence_id`, `n_tokens`, `token_ids`, `boundaries`.
+    """Join pieces from `pack` into rows of `sequence_id`, `n_tokens`, `token_ids`, `boundaries`.
 
     A sequence is padded to `length` unless its own length is a power of two. `boundaries` tell
     where each document lies in it, as attention masks need.

@@ -54,7 +54,8 @@ class PreTokenizer:
         any_added = "|".join(map(regex.escape, reversed(added))) or r"[^\s\S]"
         self._added, self._uncommon = regex.compile(f"({any_added})"), f"{UNCOMMON}|{any_added}"
         spaceless = all(content.split() == [content] for content in added)
-        self._by_chunk = spaceless and (normalizers, splitters) == (WORD_NORMALIZERS, WORD_SPLITTERS)
+        drops_spaces = (normalizers, splitters) == (WORD_NORMALIZERS, WORD_SPLITTERS)
+        self._by_chunk = spaceless and drops_spaces
 
     def chunks(self, texts: pa.Array) -> Words:
         """Divide texts into chunks that can be split independently."""

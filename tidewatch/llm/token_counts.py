@@ -39,7 +39,7 @@ class UnigramModel:
         unknown = min(scores.values()) - UNKNOWN_PENALTY
         # An unknown character pays at its first byte; continuation bytes are 10xxxxxx.
         pieces = {bytes([byte]): 0.0 if byte >> 6 == 2 else unknown for byte in range(256)}
-        pieces |= {piece.replace(SPACE_MARK, " ").encode(): score for piece, score in scores.items()}
+        pieces |= {text.replace(SPACE_MARK, " ").encode(): score for text, score in scores.items()}
         self.scores = np.array(list(pieces.values()))
         self.backwards = Trie((piece[::-1], number) for number, piece in enumerate(pieces))
         self.joined = np.zeros((256, 256), bool)

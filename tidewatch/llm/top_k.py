@@ -73,9 +73,10 @@ def top_inner_products(
     if min(k, query_block, shard) < 1:
         raise ValueError("k, query_block and shard must be positive.")
     queries, candidates = _numbered(queries), _numbered(candidates)
-    sizes = [side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, candidates)]
-    width = max(longest or 1 for _, longest in sizes)
-    counts = {"block": sizes[0][0] // query_block + 1, "shard": sizes[1][0] // shard + 1}
+    extent = F.count("*").alias("rows"), F.max(F.size("vector")).alias("width")
+    asking, offering = queries.agg(*extent).first(), candidates.agg(*extent).first()
+    width = max(asking.width or 1, offering.width or 1)
+    counts = {"block": asking.rows // query_block + 1, "shard": offering.rows // shard + 1}
     rotation, head = _rotation(candidates, width)
 
     def tiled(side: DataFrame, own: str, other: str):

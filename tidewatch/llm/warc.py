@@ -54,8 +54,8 @@ def with_revisits(
     """Of whole responses with equal payloads of `min_bytes` or more, keep one; the rest revisit it.
 
     The one with the highest `priority` stays, by default the earliest. Null ranks lowest, and the
-    record id breaks ties. A revisit keeps its head and digest. Payloads are grouped by digest alone,
-    so they are shuffled only if the revisits are too many to broadcast.
+    record id breaks ties. A revisit keeps its head and digest. Payloads are grouped by digest
+    alone, so they are shuffled only if the revisits are too many to broadcast.
     """
     priority = -F.unix_micros(F.try_to_timestamp("date")) if priority is None else priority
     whole = (F.col("record_type") == "response") & F.isnull("truncated")
@@ -103,8 +103,8 @@ def write_warc(records: DataFrame, path: str) -> None:
 def read_warc(files: DataFrame) -> DataFrame:
     """Parse plain or gzipped files, given as `path` and `content`, into records with their `path`.
 
-    `intact` says whether a block has its declared length and, if it states a hex SHA-1, that digest.
-    Whatever lies between records is passed over.
+    `intact` says whether a block has its declared length and, if it states a hex SHA-1, that
+    digest. Whatever lies between records is passed over.
     """
     columns = ", ".join(f"{name} string" for name in (*FIELDS, "block_digest"))
     columns += ", intact boolean, http_head binary, payload binary"

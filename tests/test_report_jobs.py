@@ -160,10 +160,11 @@ def test_chart_series_are_stored_in_order_of_time(spark, logs_of, output_dir):
 
 def test_the_archive_holds_what_each_report_would_have_published(spark, logs_of, output_dir):
     as_of, events = at("03-29 11:00"), odd_events()
-    # Newcomers of the two cohorts and of yesterday; older rows of theirs come before or after the run.
-    for user, (day, disproved) in enumerate(product(("03-15", "03-22", "03-28"), ("03-29", "03-30"))):
-        older = feed(100 + user, "03-14", arrived=disproved)
-        events += [older, feed(100 + user, day), feed(100 + user, "03-28"), message(100 + user, day)]
+    # Seeming newcomers of both cohorts and of yesterday, with older rows before or after the run.
+    cases = product(("03-15", "03-22", "03-28"), ("03-29", "03-30"))
+    for user, (day, disproved) in enumerate(cases, 100):
+        older = feed(user, "03-14", arrived=disproved)
+        events += [older, feed(user, day), feed(user, "03-28"), message(user, day)]
     runs = [("feed_report", as_of), ("app_report", as_of), ("feed_report", at("01-01"))]
     job_runs = spark.createDataFrame(runs, "job string, as_of timestamp")
     report_archive.run(spark, logs_of(events), job_runs, output_dir)
@@ -244,7 +245,7 @@ def test_scheduled_reports_finish_pending_runs_and_replace_only_their_own(
 
 def test_an_empty_run_counts_as_served_and_a_new_run_opens_only_its_day(spark, logs, output_dir):
     def serve(*times):
-        runs = spark.createDataFrame([("feed_report", at(time)) for time in times], ["job", "as_of"])
+        runs = spark.createDataFrame([("feed_report", at(t)) for t in times], ["job", "as_of"])
         messages = rows(scheduled.serve_reports(actions, runs, no_rooms, output_dir), "message")
         assert served.pending(runs, output_dir, scheduled.DIGESTS).isEmpty()
         return [text.splitlines()[1:] for (text,) in messages]

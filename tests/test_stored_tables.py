@@ -151,7 +151,7 @@ def test_recovered_events_reach_the_rollup_and_quarantined_ones_are_not_doubled(
 
 
 def test_a_batch_of_first_sightings_stores_only_its_own_users(spark, actions_of, output_dir):
-    rollups.FIRST_SEEN.apply(actions_of([feed(user, "03-04") for user in range(3)]), "a", output_dir)
+    rollups.FIRST_SEEN.apply(actions_of(feed(user, "03-04") for user in range(3)), "a", output_dir)
     earlier = data_files(output_dir)
     rollups.FIRST_SEEN.apply(actions_of([feed(1, "03-03")]), "b", output_dir)
     assert spark.read.parquet(*map(str, data_files(output_dir) - earlier)).count() == 1

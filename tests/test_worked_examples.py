@@ -71,8 +71,9 @@ def test_survival_allows_for_users_who_have_not_left(spark, tmp_path):
 
 def test_the_ctr_test_takes_the_user_as_its_unit(spark, tmp_path):
     events = []
-    for user, (source, likes) in enumerate([("ads", 2), ("ads", 0), ("organic", 0), ("organic", 0)]):
-        events += [feed(user, "03-03", action, source) for action in ["view"] * 2 + ["like"] * likes]
+    for user, (source, likes) in enumerate([("ads", 2), ("ads", 0), *[("organic", 0)] * 2]):
+        events += [feed(user, "03-03", "view", source)] * 2
+        events += [feed(user, "03-03", "like", source)] * likes
     # The variance of ads is 2/1 * (1 + 1) / 4**2, and that of organic is 0.
     weeks = usage.source_ctr_test(spark, write_logs(tmp_path, [*events, feed(1, "03-10")]))
     lonely = date(2025, 3, 10), 1, 0, 0.0, None, None, None

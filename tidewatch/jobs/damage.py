@@ -19,7 +19,7 @@ def report(
 ) -> DataFrame:
     """Return the `incidents.impact` of each incident; an open one has lasted until `as_of`.
 
-    Invalid incidents do not fail the run. They go to the `invalid_incidents` table with their status.
+    Invalid incidents do not fail the run. They go to `invalid_incidents` with their status.
     """
     checked = incidents.with_status(labels, as_of)
     invalid = checked.where(~F.col("status").isin(*incidents.VALID))

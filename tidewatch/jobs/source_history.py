@@ -1,7 +1,7 @@
 """Keep the dated history of each user's acquisition channel while batches arrive.
 
-A late row can split a period anywhere, so each user's claims are kept by day. A batch works out anew
-just the days of the users that it touches, and adds them to the history as a newer revision.
+A late row can split a period anywhere, so each user's claims are kept by day. A batch works out
+anew just the days of the users that it touches, and adds them to the history as a newer revision.
 """
 
 from __future__ import annotations

@@ -54,7 +54,8 @@ def hourly_users(
         .withColumn("error", error)
         .withColumn("best", best["damping"])
         .where((F.col("origin") == start) & (F.col("damping") == F.col("best")))
-        .select("service", hour_start.alias("hour_start"), F.col("users").alias("actual"), "forecast")
+        .select("service", hour_start.alias("hour_start"), "users", "forecast")
+        .withColumnRenamed("users", "actual")
     )
 
 

@@ -24,7 +24,7 @@ BASELINE_DAYS = 7
 def with_status(incidents: DataFrame, now: datetime) -> DataFrame:
     """Add `status`, and `until`: the incident's end, or `now` if none was noted.
 
-    The status is `unknown_service`, `no_duration` if it does not end after it starts, or in `VALID`.
+    The status is `unknown_service`, `no_duration` unless it ends after it starts, or in `VALID`.
     """
     status = (
         F.when(~F.col("service").isin(*SERVICES).eqNullSafe(True), "unknown_service")

@@ -1,9 +1,9 @@
 """The complete reports of many past runs at once, each from the rows that had arrived by then.
 
-Every figure is a number of *facts*, such as "this user is new to the feed on that day". A fact holds
-`since` the tick at which its first row arrived (see `schedule`), and `until` a later row disproves
-it, as an older row does a user's newness. Facts are counted per pair of ticks in one pass over the
-logs, which leaves a table of the calendar's size, and a run adds up those that held at its time.
+Every figure is a number of *facts*, such as "this user is new to the feed on that day". A fact
+holds `since` the tick at which its first row arrived (see `schedule`), and `until` a later arrival
+disproves it, as an older row does a user's newness. Counting facts per pair of ticks leaves a table
+of the calendar's size, and each run adds up those that held at its time.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def as_seen(actions: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def feed_weeks(seen: DataFrame) -> DataFrame:
-    """Return each run's `date, dau, views, likes, ctr` for those of its days that have feed rows."""
+    """Return each run's `date, dau, views, likes, ctr` for its days that have feed rows."""
     daily = _daily(seen).where(F.col("back") <= feed_report.REPORT_DAYS).where("feed_rows > 0")
     named = daily.withColumnsRenamed({"day": "date", "feed_dau": "dau"})
     return named.select(*RUN, "back", "date", "dau", "views", "likes", events.ctr())
@@ -138,11 +138,12 @@ def _user_facts(arrivals: DataFrame) -> list[DataFrame]:
         F.min(F.when(F.col("service") == service, F.col("since"))).alias(service)
         for service in events.SERVICES
     )
+    in_both = F.isnotnull("feed") & F.isnotnull("msg")
     days = (
         arrivals.groupBy("user_id", "day")
         .agg(*first_ticks)
         .withColumns({f"{name}_until": _earlier_days(name, "user_id") for name in events.SERVICES})
-        .withColumn("both", F.when(F.isnotnull("feed") & F.isnotnull("msg"), F.greatest("feed", "msg")))
+        .withColumn("both", F.when(in_both, F.greatest("feed", "msg")))
         .withColumn("both_until", F.least("feed_until", "msg_until"))
     )
     figures = []

@@ -1,7 +1,7 @@
 """The periods in which each user was claimed by ads or by organic growth.
 
-Sorting a user's rows would put a whole shared account into one task. So runs of one source are found
-within each day, and only a day's first and last run are ever compared with other days.
+Sorting a user's rows would put a whole shared account into one task. So runs of one source are
+found within each day, and only a day's first and last run are ever compared with other days.
 """
 
 from __future__ import annotations
@@ -48,12 +48,13 @@ def periods(runs: DataFrame) -> DataFrame:
     at_edge = F.col("opens_day") | F.isnull("valid_to")
     in_order = Window.partitionBy("user_id").orderBy("valid_from")
     changes = ~F.col("opens_day") | (F.col("source") != F.lag("source").over(in_order))
+    span = F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("end")
     joined = (
         runs.where(at_edge)
         .withColumn("changes", changes)
         .withColumn("period", F.count_if("changes").over(in_order))
         .groupBy("user_id", "period", "source")
-        .agg(F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("end"), *totals("events"))
+        .agg(*span, *totals("events"))
         .withColumn("valid_to", F.coalesce("end", F.lead("valid_from").over(in_order)))
     )
     return joined.select(PERIOD).union(runs.where(~at_edge).select(PERIOD))

@@ -119,7 +119,7 @@ runs AS (
 ),
 seen AS (
     SELECT job, as_of, as_of::DATE - 1 AS report_day,
-           count(DISTINCT user_id) AS dau, count(time) AS activity
+           {FEED_METRICS}, count(time) AS activity
     FROM runs LEFT JOIN timed
         ON day = as_of::DATE - 1 AND ingested_at < as_of
        AND (job = 'app_report' OR service = 'feed')
@@ -127,10 +127,12 @@ seen AS (
 )
 SELECT DISTINCT seen.job, as_of, coalesce(nullif(channel, ''), 'default') AS channel,
        report_day, dau, activity, if(seen.job = 'feed_report', 'markdown', 'plain') AS text_format,
-       printf(replace(if(seen.job = 'feed_report',
-                         '*News feed report for %s*|DAU: `%d`|Events: `%d`',
-                         'App report for %s|Active users: %d|Events: %d'), '|', chr(10)),
-              report_day::VARCHAR, dau, activity) AS message
+       replace(if(seen.job = 'feed_report',
+                  printf('*News feed report for %s*|DAU: `%d`|Views: `%d`|Likes: `%d`|CTR: `%s`',
+                         report_day::VARCHAR, dau, views, likes,
+                         coalesce(printf('%.2f', ctr), 'n/a')),
+                  printf('App report for %s|Active users: %d|Events: %d',
+                         report_day::VARCHAR, dau, activity)), '|', chr(10)) AS message
 FROM seen LEFT JOIN destinations ON destinations.job = seen.job AND enabled
 WHERE seen.job = 'app_report' OR activity > 0
 """

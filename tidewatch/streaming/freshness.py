@@ -65,7 +65,7 @@ def start(
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Return each stale stretch from `stale_from` to `fresh_at`, if it has ended, and `held_rows`."""
+    """Return each stretch's `stale_from`, its `fresh_at` if it has ended, and `held_rows`."""
     return _stretches(_table(spark, output_dir).read()).drop("now")
 
 

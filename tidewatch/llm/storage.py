@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame
 
 from tidewatch.workspace import configured, new_run_dir
 
-# Once a table is written, the shuffles that led to it are of no further use.
-RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+WRITE_SETTINGS = {
+    # Once a table is written, the shuffles that led to it are of no further use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both sides of every Python step hold a batch several times over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
+}
 TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 * 2**20)}
 
 
@@ -20,6 +24,6 @@ def store(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_run_dir(spark, "corpus")
-    with configured(spark, RELEASE_SHUFFLES):
+    with configured(spark, WRITE_SETTINGS):
         rows.write.options(**TABLE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -56,7 +56,7 @@ def test_odd_rows_and_clashing_columns(spark):
     assert (scores[200], scores[201]) == (1, 0)
 
 
-@pytest.mark.parametrize("documents", [[], [(1, "unlabelled")]])
+@pytest.mark.parametrize("documents", [[], [(1, None)], [(1, "unlabelled ")]])
 def test_without_labels_nothing_is_known(spark, documents):
     docs = frame(spark, documents)
     scored = quality.score(docs, quality.fit(docs, labels_of(spark, [])))

@@ -17,7 +17,10 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
-    """The words of some texts, as `codes` into the `distinct` ones, with each text's `bounds`."""
+    """The words of some texts, as `codes` into the `distinct` ones, with each text's `bounds`.
+
+    `distinct` may also hold the empty string, to which no code refers.
+    """
 
     codes: np.ndarray
     distinct: pa.BinaryArray

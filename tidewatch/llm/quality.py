@@ -114,7 +114,8 @@ def _terms(texts: pa.Array) -> np.ndarray:
     classes = np.full(256, len(BYTE_CLASSES))
     for number, members in enumerate(BYTE_CLASSES):
         classes[list(members)] = number
-    ends = classes[data[edges[:-1]]] * (len(BYTE_CLASSES) + 1) + classes[data[edges[1:] - 1]]
+    kinds = np.append(classes[data], 0)
+    ends = kinds[edges[:-1]] * (len(BYTE_CLASSES) + 1) + kinds[edges[1:] - 1]
     shapes = ends * LENGTH_STEPS + _magnitude(np.diff(edges) // 2, LENGTH_STEPS)
     words = np.fromiter(map(xxhash.xxh32_intdigest, distinct.to_pylist()), np.int64) % WORD_TERMS
 

@@ -42,6 +42,8 @@ COVERING_RADIUS = 1
 DISTANCE_LIMIT = 7
 
 TILE = 256
+# Fingerprints multiply on their way to the anchors, so tasks are sized by number and not by bytes.
+TASK_FINGERPRINTS = 100_000
 BLOCK_BYTES = 2**20
 
 
@@ -106,8 +108,10 @@ def close_links(fingerprints: DataFrame, max_distance: int, tile: int, scratch:
     spark = fingerprints.sparkSession
     # A pair that exceeded both thresholds would differ in more than `max_distance` bits.
     thresholds = [share for share in (max_distance // 2, (max_distance - 1) // 2) if share >= 0]
+    tasks = max(spark.sparkContext.defaultParallelism, fingerprints.count() // TASK_FINGERPRINTS)
+    dealt = fingerprints.repartition(tasks)
     homes = _at_anchors(fingerprints, _flips(spark, [COVERING_RADIUS] * len(thresholds)))
-    visits = _at_anchors(fingerprints, _flips(spark, [COVERING_RADIUS + t for t in thresholds]))
+    visits = _at_anchors(dealt, _flips(spark, [COVERING_RADIUS + t for t in thresholds]))
 
     crowds = homes.groupBy("anchor").agg(F.ceil(F.count("*") / tile).alias("tiles"))
     crowds = broadcast_if_small(store(crowds.where(F.col("tiles") > 1), scratch))

@@ -37,6 +37,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# Catching up takes few, large batches, between which no store need hold memory and local disk.
+CATCH_UP_SETTINGS = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 LOCATOR = "struct<file: string, row: long>"
 LEDGER = (
@@ -91,11 +93,12 @@ class ExactDedup:
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .foreachBatch(self._enter)
         )
+        settings = state_settings(self.spark) | STATE_SETTINGS
         if interval is None:
-            writer = writer.trigger(availableNow=True)
+            writer, settings = writer.trigger(availableNow=True), settings | CATCH_UP_SETTINGS
         else:
             writer = writer.trigger(processingTime=f"{interval.total_seconds():f} seconds")
-        with starting_with(self.spark, state_settings(self.spark) | STATE_SETTINGS):
+        with starting_with(self.spark, settings):
             return writer.start()
 
     def ledger(self) -> DataFrame:

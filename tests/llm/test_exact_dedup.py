@@ -26,7 +26,7 @@ def brute_force(documents):
 
 
 def deliver(dedup, documents, mode="append"):
-    rows = with_clashes(frame(dedup.spark, documents, 2), "locator", "witness")
+    rows = with_clashes(frame(dedup.spark, documents, 2), "locator", "witness", "_metadata")
     rows.write.mode(mode).parquet(dedup.source)
     query = dedup.start()
     query.awaitTermination()

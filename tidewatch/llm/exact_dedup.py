@@ -70,7 +70,7 @@ class ExactDedup:
         self, files_per_batch: int | None = None, interval: timedelta | None = None
     ) -> StreamingQuery:
         """Start or resume the stream. Without an `interval` it ends when it has caught up."""
-        reader = self.spark.readStream.schema(self._corpus().select("doc_id", "text").schema)
+        reader = self.spark.readStream.schema(self._corpus(self.spark).schema)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file source takes a folder or a pattern, so a single file is named by a pattern.
@@ -126,8 +126,10 @@ class ExactDedup:
             .drop("group", "keeper")
         )
 
-    def _corpus(self, spark: SparkSession | None = None) -> DataFrame:
-        return (spark or self.spark).read.parquet(self.source, recursiveFileLookup=True)
+    def _corpus(self, spark: SparkSession) -> DataFrame:
+        reader = spark.read.option("recursiveFileLookup", True)
+        schema = reader.parquet(self.source).select("doc_id", "text").schema
+        return reader.schema(schema).parquet(self.source)
 
     def _enter(self, batch: DataFrame, batch_id: int) -> None:
         """Write one batch's folder of the ledger. A replay of the batch replaces it."""

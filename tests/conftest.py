@@ -6,8 +6,10 @@ import pytest
 
 from tests.odd_tables import write_odd_tables
 from tests.support import TABLES, write_logs, write_table
+from tidewatch.plans import streams
 from tidewatch.session import build_session
 from tidewatch.sources.logs import LogPaths, read_actions
+from tidewatch.streaming.backfill import backfill
 
 
 @pytest.fixture(scope="session")
@@ -69,3 +71,16 @@ def logs_of(tmp_path_factory):
 def actions_of(spark, logs_of):
     """Turn events into actions, by way of real log files."""
     return lambda events: read_actions(spark, logs_of(events), arrivals=True)
+
+
+@pytest.fixture
+def replays(monkeypatch):
+    """Collect, for each streaming query that a plan runs, how many of its batches had data."""
+
+    def watched(*arguments):
+        progress = backfill(*arguments).recentProgress
+        batches.append(sum(batch.numInputRows > 0 for batch in progress))
+
+    batches = []
+    monkeypatch.setattr(streams, "backfill", watched)
+    return batches

@@ -176,15 +176,16 @@ def test_heavy_users(spark, inputs):
     for_each(check, *inputs)
 
 
-def test_live_hourly_users(spark, inputs):
+def test_live_hourly_users(spark, inputs, replays):
     sql = f"""
         WITH {ACTIONS}
         SELECT service, date_trunc('hour', time), os, count(*), count(DISTINCT user_id)
         FROM known GROUP BY ALL"""
 
     def check(data_dir):
-        result = streams.stream_approx_hourly_users(spark, data_dir, period=4 * utc.WEEK)
+        result = streams.stream_approx_hourly_users(spark, data_dir)
         for (users,), (exact,) in paired(result, run_sql(sql, data_dir), 4):
             assert abs(users - exact) <= max(4, 0.05 * exact)
 
     for_each(check, *inputs)
+    assert sorted(replays) == [0, 4, 7]

@@ -34,14 +34,14 @@ def catch_up(
     """Merge the `weekly_batches` that the history lacks, and return it as `read` does."""
     spark, path = actions.sparkSession, f"{output_dir}/source_claims"
     table = _table(spark, output_dir)
-    for rows, batch, days in weekly_batches(actions, table, complete_until):
+    for rows, batch, _ in weekly_batches(actions, table, complete_until):
         # A batch is numbered by where it begins, so that a retry with more rows replaces it.
         revision = int(table.last_batch(BATCH_PREFIX) or FIRST_REVISION)
-        tables.append_batch(source_history.claims(rows), path, "day", revision)
+        claims = source_history.claims(rows)
+        tables.append_batch(claims, path, "day", revision)
 
-        stored = tables.read_table(spark, path, StructType.fromDDL(CLAIMS_SCHEMA))
-        touched = materialize(stored.where(F.col("batch") == revision).select(USER_DAY).distinct())
-        on_days = stored.where(F.col("day").cast("string").isin(days))
+        touched = materialize(claims.select(USER_DAY).distinct())
+        on_days = tables.read_around(touched, path, StructType.fromDDL(CLAIMS_SCHEMA), "day")
         claimed = on_days.join(broadcast_if_small(touched), USER_DAY, "left_semi")
         table.add(source_history.daily_runs(claimed).withColumn("revision", F.lit(revision)), batch)
     return read(spark, output_dir)

@@ -28,10 +28,14 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
-def in_partitions_of(rows: DataFrame, by: str) -> Column:
-    """A filter that opens only those folders of a table divided `by` a column that `rows` touch."""
-    partition = F.col(by).cast("string")
-    return partition.isin([value for (value,) in rows.select(partition).distinct().collect()])
+def read_around(rows: DataFrame, path: str, schema: StructType, by: str) -> DataFrame:
+    """Read the folders that `rows` touch of a table divided `by` a column; list no others."""
+    spark, table = rows.sparkSession, Folder(rows.sparkSession, path)
+    values = rows.select(F.col(by).cast("string")).distinct().collect() if table.exists() else []
+    folders = [f"{path}/{by}={value}" for (value,) in values if table.exists(f"{by}={value}")]
+    if not folders:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(schema.names)
 
 
 def replace_table(rows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
@@ -88,11 +92,8 @@ def append_missing(rows: DataFrame, path: str, by: str, keys: Sequence[str]) ->
 
     A repeated call adds nothing, and a call after a stop adds just what is still missing.
     """
-    spark = rows.sparkSession
-    if Folder(spark, path).exists():
-        stored = read_table(spark, path, rows.schema).where(in_partitions_of(rows, by))
-        rows = rows.join(stored, [by, *keys], "left_anti").select(rows.columns)
-    append(rows, path, [by])
+    stored = read_around(rows, path, rows.schema, by)
+    append(rows.join(stored, [by, *keys], "left_anti").select(rows.columns), path, [by])
 
 
 def _partition_names(rows: DataFrame, by: Sequence[str]) -> list[str]:

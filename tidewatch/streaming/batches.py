@@ -44,7 +44,7 @@ def start_query(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch if condense is None else condense(batch)
+        rows = (condense or _unordered)(batch)
         with configured(batch.sparkSession, SINK_SETTINGS), cached(rows):
             # Counting runs every partition once, and so commits the state even if `store` then
             # finds that this batch was stored before a restart.
@@ -92,6 +92,21 @@ def first_seen_now(condition: Column) -> Column:
     return F.min(seen).eqNullSafe(now) & F.max(seen).eqNullSafe(now)
 
 
+def newcomers(rows: DataFrame, keys: Sequence[str], users: Mapping[str, Column]) -> DataFrame:
+    """Return a stream, for update mode, of each batch's users per `keys`.
+
+    Each of `users` is 1 if the batch has the user's first row that meets its condition, or else 0.
+    The state expires if `rows` have a `deadline`.
+    """
+    expiry = ["deadline"] if "deadline" in rows.columns else []
+    return (
+        with_batch_time(rows.where(events.has_user()))
+        .groupBy(*keys, *expiry, "user_id")
+        .agg(*(first_seen_now(test).cast("long").alias(name) for name, test in users.items()))
+        .drop(*expiry)
+    )
+
+
 def increments(
     rows: DataFrame,
     keys: Sequence[str],
@@ -101,21 +116,19 @@ def increments(
     """Return a stream, for update mode, of what each batch adds to counts per `keys`.
 
     `users` names counts of distinct users and `counts` counts of rows, each by the condition that
-    a row must meet. Only the users need state; it expires if `rows` have a `deadline`.
+    a row must meet. Only the users need state, that of their `newcomers`.
     """
-    expiry = ["deadline"] if "deadline" in rows.columns else []
-    newcomers = (
-        with_batch_time(rows.where(events.has_user()))
-        .groupBy(*keys, *expiry, "user_id")
-        .agg(*(first_seen_now(test).cast("long").alias(name) for name, test in users.items()))
-        .select(*keys, "user_id", *users)
-    )
     counted = rows.select(*keys, *(test.cast("long").alias(name) for name, test in counts.items()))
-    return newcomers.unionByName(counted, allowMissingColumns=True)
+    first_visits = newcomers(rows, keys, users).drop("user_id")
+    return first_visits.unionByName(counted, allowMissingColumns=True)
 
 
 def total_increments(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up one batch of `increments` per `keys`."""
-    counts = batch.drop(*keys, "user_id").columns
-    totals = (zero_if_null(F.sum(name)).alias(name) for name in counts)
+    totals = (zero_if_null(F.sum(name)).alias(name) for name in batch.columns if name not in keys)
     return batch.groupBy(*keys).agg(*totals)
+
+
+def _unordered(batch: DataFrame) -> DataFrame:
+    """Make a batch forget the order left by a sorting aggregate, with which it cannot be cached."""
+    return batch.coalesce(2**31 - 1)

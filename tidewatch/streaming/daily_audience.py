@@ -15,12 +15,11 @@ from pyspark.sql.types import StructType
 
 from tidewatch.functions import events, utc
 from tidewatch.functions.numeric import totals, zero_if_null
-from tidewatch.operators import filters
 from tidewatch.operators.joins import broadcast_if_small
 from tidewatch.sinks import tables
 from tidewatch.sinks.versioned import VersionedTable
 from tidewatch.streaming.arrivals import Arrivals
-from tidewatch.streaming.batches import increments, start_query, total_increments
+from tidewatch.streaming.batches import newcomers, start_query
 from tidewatch.workspace import materialize
 
 NAME = "daily_audience"
@@ -28,10 +27,9 @@ SERVICES = events.SERVICES
 KEY = ("day",)
 USER_DAY = ["day", "user_id"]
 AUDIENCES = ("feed_dau", "msg_dau", "app_dau")
-SCHEMA = "day date, feed_dau long, msg_dau long, both_dau long, app_dau long, activity long"
-COUNTED_SCHEMA = (
-    "user_id long, feed_dau long, msg_dau long, app_dau long, late boolean, day date, batch long"
-)
+COUNTS = (*AUDIENCES, "activity")
+SCHEMA = "day date, feed_dau long, msg_dau long, app_dau long, activity long, ingested_at timestamp"
+COUNTED_SCHEMA = "user_id long, feed_dau long, msg_dau long, app_dau long, day date, batch long"
 
 
 def start(
@@ -40,63 +38,70 @@ def start(
     interval: timedelta | None = None,
     horizon: timedelta = utc.WEEK,
 ) -> StreamingQuery:
-    """Update each day's exact audience with its rows, however late they arrive.
+    """Update each day's exact audience with rows that arrive in any order, however late.
 
     A day's state is dropped once the day has been over for `horizon`; that changes no result.
     """
-    deadline, any_row = utc.shift(utc.midnight("day"), utc.DAY + horizon), F.lit(True)
-    audiences = dict(zip(AUDIENCES, (events.in_feed(), events.in_messenger(), any_row)))
-    counts = {"activity": any_row}
-    in_time = increments(filters.identified(arrivals.until(deadline)), KEY, audiences, counts)
-    claims = (test.cast("long").alias(name) for name, test in (audiences | counts).items())
-    late = filters.identified(arrivals.rows).where(F.col("ingested_at") >= deadline)
-    late = late.select(*USER_DAY, *claims, any_row.alias("late"))
+    deadline = utc.shift(utc.midnight("day"), utc.DAY + horizon)
+    audiences = dict(zip(AUDIENCES, (events.in_feed(), events.in_messenger(), F.lit(True))))
+    by_state = newcomers(arrivals.until(deadline), KEY, audiences)
+    # Every row passes by the state as well, with the claims that it makes if it proves to be late.
+    counts = audiences | {"activity": F.lit(True)}
+    claims = ((events.is_identified() & test).cast("long").alias(n) for n, test in counts.items())
+    day = F.coalesce("day", utc.day("ingested_at")).alias("day")
+    raw = arrivals.rows.select(day, "user_id", *claims, "ingested_at")
 
     def condense(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(USER_DAY).agg(*_any_of(*AUDIENCES, "late"), *totals("activity"))
+        clock = _table(batch.sparkSession, output_dir).read().agg(F.max("ingested_at")).scalar()
+        is_late = deadline <= F.greatest("ingested_at", clock)
+        holds = F.isnull("ingested_at") | F.col("late")
+        return (
+            batch.withColumn("late", is_late)
+            .withColumns({name: F.when(holds, F.col(name)).otherwise(0) for name in AUDIENCES})
+            .groupBy("day", F.when(holds, F.col("user_id")).alias("user_id"))
+            .agg(*_greatest(*AUDIENCES, "late", "ingested_at"), *totals("activity"))
+        )
 
     def store(batch: DataFrame, batch_id: int) -> None:
         table, path = _table(batch.sparkSession, output_dir), f"{output_dir}/{NAME}_users"
-        if table.has_batch(batch_id):
-            return
-        news = materialize(_not_yet_counted(batch, path, batch_id))
-        counted = news.where(F.greatest(*AUDIENCES) > 0).drop("activity")
-        tables.append_batch(counted, path, "day", batch_id)
-        overlap = F.col("feed_dau") + F.col("msg_dau") - F.col("app_dau")
-        gains = total_increments(news.drop("user_id", "late"), KEY)
-        table.add(gains.withColumn("both_dau", overlap), batch_id, KEY)
-
-    changes = in_time.unionByName(late, allowMissingColumns=True)
+        if not table.has_batch(batch_id):
+            news = materialize(_not_yet_counted(batch, path, batch_id))
+            counted = news.where(F.greatest(*AUDIENCES) > 0).select(*USER_DAY, *AUDIENCES)
+            tables.append_batch(counted, path, "day", batch_id)
+            table.merge(news, batch_id, _daily_totals)
+
+    changes = by_state.unionByName(raw, allowMissingColumns=True)
     checkpoint = f"{output_dir}/checkpoints/{NAME}"
     return start_query(changes, "update", store, checkpoint, interval, condense)
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:
     """Return every day's users and `activity`, today's included."""
-    return _table(spark, output_dir).read()
+    both = (F.col("feed_dau") + F.col("msg_dau") - F.col("app_dau")).alias("both_dau")
+    days = _table(spark, output_dir).read().where(F.col("activity") > 0)
+    return days.select("day", "feed_dau", "msg_dau", both, "app_dau", "activity")
 
 
 def _not_yet_counted(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Cancel a batch's claims for the users whom an earlier batch has counted.
-
-    A late row is checked against its whole day. The state has checked the others against all but
-    the late rows, which can precede them if one log runs ahead.
-    """
-    counted = tables.read_table(batch.sparkSession, path, StructType.fromDDL(COUNTED_SCHEMA))
-    unchecked = F.col("late") | tables.in_partitions_of(batch.where("late"), "day")
+    """Cancel the claims of late rows whose user an earlier batch has counted on that day."""
+    late = batch.where("late").select(USER_DAY)
     known = (
-        counted.where(tables.in_partitions_of(batch, "day") & unchecked)
+        tables.read_around(late, path, StructType.fromDDL(COUNTED_SCHEMA), "day")
         .where(F.col("batch") < batch_id)
-        .join(broadcast_if_small(batch.select(USER_DAY)), USER_DAY, "left_semi")
+        .join(broadcast_if_small(late), USER_DAY, "left_semi")
         .groupBy(USER_DAY)
-        .agg(F.struct(*_any_of(*AUDIENCES)).alias("known"))
+        .agg(F.struct(*_greatest(*AUDIENCES)).alias("known"))
     )
     news = {name: F.col(name) * (1 - zero_if_null(f"known.{name}")) for name in AUDIENCES}
     return batch.join(known, USER_DAY, "left").withColumns(news).drop("known")
 
 
-def _any_of(*flags: str) -> list[Column]:
-    return [F.max(flag).alias(flag) for flag in flags]
+def _daily_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*KEY).agg(*totals(*COUNTS), *_greatest("ingested_at"))
+
+
+def _greatest(*names: str) -> list[Column]:
+    return [F.max(name).alias(name) for name in names]
 
 
 def _table(spark: SparkSession, output_dir: str) -> VersionedTable:

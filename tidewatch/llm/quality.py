@@ -86,9 +86,11 @@ def fit(
     terms = packed.view(np.float32).reshape(-1, TERMS)
 
     idf = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
-    weighted = _weighted(terms, idf)
-    basis = np.linalg.eigh(weighted.T @ weighted).eigenvectors[:, -dimensions:].copy()
-    return QualityModel(idf, basis, _unit(weighted @ basis), sample["label"].to_numpy())
+    parts = np.array_split(terms, terms.size // BLOCK_PRODUCTS + 1)
+    gram = sum(rows.T @ rows for rows in (_weighted(part, idf) for part in parts))
+    basis = np.linalg.eigh(gram).eigenvectors[:, -dimensions:].copy()
+    examples = np.vstack([_unit(_weighted(part, idf) @ basis) for part in parts])
+    return QualityModel(idf, basis, examples, sample["label"].to_numpy())
 
 
 def score(docs: DataFrame, model: QualityModel, neighbours: int = NEIGHBOURS) -> DataFrame:

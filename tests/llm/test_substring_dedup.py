@@ -29,7 +29,7 @@ def brute_force(documents, window):
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_odd_rows_and_clashing_columns(spark, partitions):
+def test_odd_rows_and_clashing_columns(spark, partitions, small_batches):
     docs = with_clashes(frame(spark, odd_documents(), partitions), "kept_text", "block")
     result = remove_repeated_words(docs, bucket_bytes=20_000)
     assert bag(result, *COLUMNS) == bag(brute_force(odd_documents(), 20))

@@ -44,7 +44,7 @@ COPIES = [(i, [3, 4] if i % 3 else [i % 7, 1]) for i in range(900)]
     [(uneven_vectors(3000), 100), (COPIES, 50), (ODD_VECTORS, 1), ([], 1)],
     ids=["uneven", "ties", "odd", "empty"],
 )
-def test_results_equal_brute_force(spark, rows, stride):
+def test_results_equal_brute_force(spark, rows, stride, small_batches):
     sides = (spark.createDataFrame(table_of(side)) for side in (rows[::stride], rows))
     sides = (with_clashes(side, "row", "score", "shard") for side in sides)
     found = top_k.top_inner_products(*sides, query_block=16, shard=1000)

@@ -6,10 +6,11 @@ from collections.abc import Callable, Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.llm.arrays import blocks
+from tidewatch.llm.storage import limit_batches
 
 # Ids may be null or repeat, so a document is known by its id together with a hash of its text.
 # This key also orders documents: by id, with null last, and then by that hash.
@@ -44,6 +45,7 @@ def per_block(
         parts = blocks(pc.binary_length(columns[0]).to_numpy() + ROW_BYTES, block_bytes)
         return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(in_blocks, returns)
 
 

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.workspace import configured, new_run_dir
 
-WRITE_SETTINGS = {
-    # Once a table is written, the shuffles that led to it are of no further use.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Both sides of every Python step hold a batch several times over.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
-}
+# Both sides of every Python step hold a batch several times over.
+BATCH_LIMIT = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20)}
+# Once a table is written, the shuffles that led to it are of no further use.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 * 2**20)}
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Give a session the `BATCH_LIMIT` unless it has its own. It stays, as results are lazy."""
+    for key, value in BATCH_LIMIT.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+
+
 def store(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """Write `rows` as a new table and return a reader of it.
 
@@ -24,6 +28,7 @@ def store(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_run_dir(spark, "corpus")
-    with configured(spark, WRITE_SETTINGS):
+    limit_batches(spark)
+    with configured(spark, RELEASE_SHUFFLES):
         rows.write.options(**TABLE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

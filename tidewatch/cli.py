@@ -119,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("database")
     extract.add_argument("table")
     extract.add_argument(
-        "--connection", type=Path, required=True, help="a JSON file with `url` and JDBC options"
+        "--connection", type=Path, required=True, help="a JSON file: `url`, `zone`, JDBC options"
     )
     extract.add_argument("--first-day", type=date.fromisoformat)
     extract.add_argument("--last-day", type=date.fromisoformat)
@@ -225,9 +225,10 @@ def _merge_exports(spark: SparkSession, options: argparse.Namespace) -> DataFram
 def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Copy a log from a SQL database into day folders."""
     jdbc = json.loads(options.connection.read_text())
+    url, zone = jdbc.pop("url"), jdbc.pop("zone", Connection.zone)
     return ingest.extract_log(
         spark,
-        Connection(jdbc.pop("url"), {key: str(value) for key, value in jdbc.items()}),
+        Connection(url, {key: str(value) for key, value in jdbc.items()}, zone),
         options.database,
         options.table,
         options.service,

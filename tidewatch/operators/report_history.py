@@ -31,14 +31,21 @@ COUNTS = (
 
 def as_seen(actions: DataFrame, runs: DataFrame) -> DataFrame:
     """Return the number `n` of each `FACT` that each of `runs` saw, `back` days before its own."""
-    rows = schedule.with_tick(filters.timed(actions), schedule.run_ticks(runs))
+    first_run = utc.from_micros(runs.agg(F.min(F.unix_micros("as_of"))).first()[0] or 0)
+    # No run tells apart the ticks before the first, or the days before those that it shows.
+    folded = {
+        "tick": F.greatest("tick", utc.instant(first_run - utc.SECOND)),
+        "day": F.greatest("day", F.lit(utc.days_before(first_run, app_report.LOOKBACK_DAYS + 1))),
+    }
+    rows = schedule.with_tick(filters.timed(actions), schedule.run_ticks(runs)).withColumns(folded)
+    recent = rows.where(F.col("time") >= utc.instant(periods.yesterday(first_run)))
     arrivals = materialize(
         rows.groupBy("service", "user_id", "source", "day", F.col("tick").alias("since")).agg(
             F.count("*").alias("rows"), events.views(), events.likes()
         )
     )
     known = arrivals.where(events.has_user())
-    kinds = _row_facts(arrivals), *_user_facts(known), _starts(known), _hourly_users(rows)
+    kinds = _row_facts(arrivals), *_user_facts(known), _starts(known), _hourly_users(recent)
     facts = reduce(DataFrame.union, kinds).groupBy(*FACT, "since", "until").agg(*totals("n"))
 
     back = F.explode(F.sequence(F.lit(1), F.lit(app_report.LOOKBACK_DAYS)))

@@ -33,7 +33,8 @@ def run(
     the last two weeks and later arrivals are read from the logs. `approx` estimates active users.
     """
     actions = read_actions(spark, logs, arrivals=rolled_up_to is not None)
-    with cached(app_report.recent_activity(actions, as_of, user_days, rolled_up_to)) as activity:
+    days = app_report.recent_days(actions, as_of, user_days, rolled_up_to)
+    with cached(app_report.by_user(days, as_of)) as activity:
         # Once the cache is filled its partitioning is known, and no step shuffles users again.
         activity.count()
         figures = materialize(app_report.figures(activity, as_of, "count", approx))

@@ -38,32 +38,38 @@ WORDING = {
 }
 
 
-def recent_activity(
+def recent_days(
     actions: DataFrame,
     as_of: datetime,
     user_days: DataFrame | None = None,
     rolled_up_to: datetime | None = None,
 ) -> DataFrame:
-    """Return the `count` of rows per service, user, source and complete day, divided by user.
+    """Return `service, user_id, source, day` of the complete days, with the old days as one.
 
-    Days before the report's earliest only tell that a user is not new. They are folded into one,
-    and users who have no later day are left out, so nothing after this grows with the history.
+    Days before the report's earliest only tell that a user is not new. Folding them keeps every
+    later aggregation from growing with the length of the history.
 
     A summary `user_days` adds its old days. If it holds all arrivals up to `rolled_up_to`, only
     later arrivals of those days are read from `actions`; however stale it is, nothing is missed.
     """
     earliest, today = utc.days_before(as_of, LOOKBACK_DAYS), utc.days_before(as_of, 0)
-    columns = ["service", "user_id", "source", F.greatest("day", F.lit(earliest - utc.DAY))]
+    day = F.greatest("day", F.lit(earliest - utc.DAY))
+    columns = ["service", "user_id", "source", day.alias("day")]
     rows = filters.before(actions, today)
-    if user_days is not None and rolled_up_to is not None:
+    if user_days is None:
+        return rows.select(columns)
+    if rolled_up_to is not None:
         is_missing = F.isnull("ingested_at") | (F.col("ingested_at") > utc.instant(rolled_up_to))
         rows = rows.where(is_missing | (F.col("time") >= utc.instant(earliest)))
-    days = rows.select(columns).toDF("service", "user_id", "source", "day")
-    if user_days is not None:
-        days = days.union(user_days.where(F.col("day") < earliest).select(columns))
+    return rows.select(columns).union(user_days.where(F.col("day") < earliest).select(columns))
+
+
+def by_user(days: DataFrame, as_of: datetime) -> DataFrame:
+    """Reduce `recent_days` to their `count`, divided by user and without users of old days only."""
     last_day = F.max("day").over(Window.partitionBy("user_id"))
-    counted = days.groupBy(days.columns).count().withColumn("last_day", last_day)
-    return counted.where(F.col("last_day") >= earliest).drop("last_day")
+    is_recent = F.col("last_day") >= utc.days_before(as_of, LOOKBACK_DAYS)
+    counted = days.groupBy(days.columns).count()
+    return counted.withColumn("last_day", last_day).where(is_recent).drop("last_day")
 
 
 def figures(

@@ -124,7 +124,7 @@ def app_chart_series(
 ) -> DataFrame:
     """Store and return the app report's panels: acquisition, retention and hourly users."""
     actions = defaults.actions(spark, data_dir)
-    activity = materialize(app_report.recent_activity(actions, as_of))
+    activity = materialize(app_report.by_user(app_report.recent_days(actions, as_of), as_of))
     return app_job.publish_chart(activity, actions, as_of, defaults.output(spark, output_dir))
 
 

@@ -13,6 +13,7 @@ stretches. What a block and a bucket exchange is packed into one row.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -106,13 +107,14 @@ def _level(alive: DataFrame, length: int, window: int, bucket_bytes: int) -> Dat
 
     At the last level, where the two lengths are equal, a first occurrence does not count.
     """
-    size = alive.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks, buckets = _tasks_and_buckets(alive, bucket_bytes)
     entry = CLAIM if length == window else SIGHTING
-    send = partial(_send, length=length, entry=entry, buckets=size // bucket_bytes + 1)
+    send = partial(_send, length=length, entry=entry, buckets=buckets)
     return (
         # A task that is run again must form the same blocks, whatever order its rows come in.
         alive.sortWithinPartitions(KEY)
-        .mapInArrow(send, "bucket long, block long, entries binary, members binary")
+        .mapInArrow(send, "bucket int, block long, entries binary, members binary")
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(
             lambda mail: _answer(mail, entry), "block long, entries binary, members binary"
@@ -125,6 +127,14 @@ def _level(alive: DataFrame, length: int, window: int, bucket_bytes: int) -> Dat
     )
 
 
+def _tasks_and_buckets(alive: DataFrame, bucket_bytes: int) -> tuple[int, int]:
+    """Give all tasks the same number of buckets. Hashing would give some several times as many."""
+    size = alive.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    needed = size // bucket_bytes + 1
+    tasks = min(needed, int(alive.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return tasks, tasks * math.ceil(needed / tasks)
+
+
 def _send(
     batches: Iterator[pa.RecordBatch], length: int, entry: np.dtype, buckets: int
 ) -> Iterator[pa.RecordBatch]:
@@ -145,7 +155,7 @@ def _send(
             note = as_binaries(repeats.astype("<u4"), np.array([0, len(repeats)]))
             yield pa.record_batch(
                 {
-                    "bucket": np.append(targets[cells[:-1]], number % buckets),
+                    "bucket": np.append(targets[cells[:-1]], number % buckets).astype(np.int32),
                     "block": np.full(len(cells), number),
                     "entries": pa.concat_arrays([as_binaries(entries, cells), note]),
                     "members": pa.array([None] * (len(cells) - 1) + [members.tobytes()]),

@@ -1,5 +1,6 @@
 """Converting ARC files to WARC. The captures, the damaged ones too, are made up for the tests."""
 
+import base64
 import gzip
 import hashlib
 import uuid
@@ -8,6 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, with_clashes
 from tidewatch.llm import arc, warc
@@ -27,6 +29,10 @@ def description(version):
     return record("filedesc://old.arc", f"{version} 0 Crawler\nURL ...\n".encode(), more=more)
 
 
+def label(content, encode=base64.b32encode):
+    return f"sha1:{encode(hashlib.sha1(content).digest()).decode()}"
+
+
 def files_of(spark, **contents):
     columns = {"path": pa.array(contents, pa.string())}
     columns["content"] = pa.array(contents.values(), pa.binary())
@@ -62,7 +68,7 @@ def test_both_versions_get_ids_dates_types_and_digests(spark, output_dir):
     assert bag(records, "intact") == {(True,): 5}
     page = captures.where("target_uri LIKE '%words'").first()
     assert page.payload == TRICKY
-    assert page.payload_digest == f"sha1:{hashlib.sha1(TRICKY).hexdigest()}"
+    assert page.payload_digest == label(TRICKY)
     assert page.record_id == f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'one#{len(first[0])}').urn}>"
 
 
@@ -80,6 +86,24 @@ def test_equal_payloads_from_1000_bytes_revisit_the_earliest(spark, output_dir):
     assert records.where("record_type = 'response'").count() == 4
 
 
+@pytest.mark.parametrize("stated", [None, label(b"both")], ids=["missing", "colliding"])
+def test_revisits_do_not_rely_on_the_stated_digest(spark, stated):
+    bodies = {2001: b"x" * 1000, 2002: b"y" * 1000, 2003: b"y" * 1000}
+    pages = (record(f"http://{year}/", HEAD + body, f"{year}0101") for year, body in bodies.items())
+    records = arc.as_warc_records(arc.read_arc(files_of(spark, old=b"".join(pages))))
+    result = warc.with_revisits(records.withColumn("payload_digest", F.lit(stated).cast("string")))
+    assert bag(result.where("record_type = 'revisit'"), "target_uri") == bag([["http://2003/"]])
+
+
+def test_digests_are_written_in_base_32_and_read_in_either_base(spark):
+    contents = [str(number).encode() for number in range(300)]
+    rows = spark.createDataFrame(pa.table({"content": contents}))
+    written, in_hex = warc.sha1_label("content"), F.concat(F.lit("SHA1:"), F.sha1("content"))
+    labels = written, in_hex, F.concat(F.lit("md5:"), F.md5("content"))
+    expected = ((label(c), *2 * [hashlib.sha1(c).hexdigest()], None) for c in contents)
+    assert bag(rows.select(written, *map(warc.sha1_hex, labels))) == bag(expected)
+
+
 def test_damage_costs_no_other_record(spark, output_dir):
     pages = [record(f"http://{number}/", HEAD + b"page") for number in range(4)]
     members = [gzip.compress(part) for part in (description(1), pages[2], pages[3])]
@@ -115,9 +139,10 @@ def test_nothing_to_convert(spark, output_dir, contents):
     assert converted(files_of(spark, **contents), output_dir).count() == 0
 
 
-def test_the_reader_unfolds_fields_and_notices_damage(spark):
+@pytest.mark.parametrize("encode", [base64.b16encode, base64.b32encode])
+def test_the_reader_unfolds_fields_and_notices_damage(spark, encode):
     head = "WARC/1.0\r\nwarc-type: resource\r\nContent-Type: text/plain;\r\n charset=ascii\r\n"
-    head += f"WARC-Block-Digest: sha1:{hashlib.sha1(b'text').hexdigest()}\r\n"
+    head += f"WARC-Block-Digest: {label(b'text', encode)}\r\n"
     head += "Content-Length: 4\r\n\r\n"
     files = files_of(spark, **{block: (head + block).encode() for block in ("text", "test", "te")})
     records = warc.read_warc(files)

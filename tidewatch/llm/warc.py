@@ -36,10 +36,24 @@ CRLF = "\r\n"
 HEAD_END = re.compile(rb"\n\r?\n")
 REVISIT_BYTES = 1000
 
+# The digits of base 32 in RFC 4648, and those that Spark's `conv` has in their place.
+BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+
 
 def sha1_label(content: Column | str) -> Column:
-    """A digest as header fields state it, in hex."""
-    return F.concat(F.lit("sha1:"), F.sha1(content))
+    """A digest as crawlers and their indexes state it: `sha1:` and the value in base 32."""
+    digits = _rebased(F.sha1(content), 16, 32)
+    return F.concat(F.lit("sha1:"), F.translate(digits, CONV_DIGITS, BASE32_DIGITS))
+
+
+def sha1_hex(label: Column | str) -> Column:
+    """The bare lower-case hex of a SHA-1 label in base 32 or hex; null for any other label."""
+    label = F.upper(label)
+    digits = F.substring_index(label, ":", -1)
+    decoded = _rebased(F.translate(digits, BASE32_DIGITS, CONV_DIGITS), 32, 16)
+    in_base32, in_hex = label.rlike("^SHA1:[A-Z2-7]{32}$"), label.rlike("^SHA1:[0-9A-F]{40}$")
+    return F.lower(F.when(in_base32, decoded).when(in_hex, digits))
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:
@@ -54,20 +68,22 @@ def with_revisits(
     """Of whole responses with equal payloads of `min_bytes` or more, keep one; the rest revisit it.
 
     The one with the highest `priority` stays, by default the earliest. Null ranks lowest, and the
-    record id breaks ties. A revisit keeps its head and digest. Payloads are grouped by digest
-    alone, so they are shuffled only if the revisits are too many to broadcast.
+    record id breaks ties. A revisit keeps its head and digest.
+
+    Payloads are grouped by their SHA-256, because a stated digest may be missing and the web holds
+    different files with one SHA-1. They are shuffled only if revisits are too many to broadcast.
     """
     priority = -F.unix_micros(F.try_to_timestamp("date")) if priority is None else priority
     whole = (F.col("record_type") == "response") & F.isnull("truncated")
     offers = store(
         records.where(whole & (F.length("payload") >= min_bytes)).select(
-            "payload_digest", "record_id", priority.alias("priority")
+            F.sha2("payload", 256).alias("sha256"), "record_id", priority.alias("priority")
         )
     )
     original = F.max(F.struct("priority", "record_id"))["record_id"].alias("original")
-    shared = offers.groupBy("payload_digest").agg(original, F.count("*").alias("copies"))
+    shared = offers.groupBy("sha256").agg(original, F.count("*").alias("copies"))
     revisits = (
-        offers.join(store(shared.where(F.col("copies") > 1)), "payload_digest")
+        offers.join(store(shared.where(F.col("copies") > 1)), "sha256")
         .where(F.col("record_id") != F.col("original"))
         .select("record_id", "original")
         .distinct()
@@ -103,15 +119,25 @@ def write_warc(records: DataFrame, path: str) -> None:
 def read_warc(files: DataFrame) -> DataFrame:
     """Parse plain or gzipped files, given as `path` and `content`, into records with their `path`.
 
-    `intact` says whether a block has its declared length and, if it states a hex SHA-1, that
-    digest. Whatever lies between records is passed over.
+    `intact` says whether a block has its declared length and, if it states a SHA-1, that digest.
+    Whatever lies between records is passed over.
     """
     columns = ", ".join(f"{name} string" for name in (*FIELDS, "block_digest"))
     columns += ", intact boolean, http_head binary, payload binary"
-    checkable = F.coalesce(F.col("block_digest").rlike("^sha1:[0-9a-f]{40}$"), F.lit(False))
-    matches = sha1_label(F.concat("http_head", "payload")) == F.col("block_digest")
+    matches = F.sha1(F.concat("http_head", "payload")) == sha1_hex("block_digest")
     records = parse_files(files, _records, columns)
-    return records.withColumn("intact", F.col("intact") & (~checkable | matches))
+    return records.withColumn("intact", F.col("intact") & F.coalesce(matches, F.lit(True)))
+
+
+def _rebased(digits: Column, base: int, new_base: int) -> Column:
+    """Convert between the bases 16 and 32 in groups of 40 bits, which fill digits of both."""
+    widths = {16: 10, 32: 8}
+
+    def converted(group: Column) -> Column:
+        return F.lpad(F.conv(group, base, new_base), widths[new_base], "0")
+
+    groups = F.regexp_extract_all(digits, F.lit("." * widths[base]), 0)
+    return F.array_join(F.transform(groups, converted), "")
 
 
 def _records(stream: BinaryIO) -> Iterator[tuple]:

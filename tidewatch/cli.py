@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.functions.events import SERVICES
 from tidewatch.jobs import alerts, app_report, feed_report, ingest, rollups, source_history, tuning
+from tidewatch.jobs.upkeep import ActionsTable
 from tidewatch.operators.detector import DEFAULT_DETECTOR
 from tidewatch.operators.intraday import METRICS
 from tidewatch.plans.catalog import all_plans
@@ -88,7 +89,9 @@ def _parser() -> argparse.ArgumentParser:
     logs, publishing = ("--feed", "--messages"), ("--output-dir", "--as-of", "--channel")
     add("feed-report", _feed_report, "--feed", *publishing, "--approx")
     app = add("app-report", _app_report, *logs, *publishing, "--approx")
-    app.add_argument("--use-rollup", action="store_true", help="take old days from user_days")
+    history = app.add_mutually_exclusive_group()
+    history.add_argument("--use-rollup", action="store_true", help="take old days from user_days")
+    history.add_argument("--expired-days", help="the catalog's summary of days that the logs lack")
 
     alerting = add("alerts", _alerts, *logs, *publishing)
     alerting.add_argument("--metrics", nargs="+", choices=METRICS, default=METRICS)
@@ -107,6 +110,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add("load", _load, *logs, "--output-dir")
     add("roll-up", _roll_up, *logs, "--output-dir", "--as-of")
+    upkeep = add("upkeep", _upkeep, *logs, "--output-dir", "--as-of")
+    upkeep.add_argument("database", help="the catalog database that names the tables")
     for spool in (
         add("ingest-exports", _ingest_exports, "--output-dir"),
         add("merge-exports", _merge_exports, "--output-dir", "--as-of"),
@@ -153,6 +158,8 @@ def _app_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         if not rollup.locations():
             raise ValueError(f"{options.output_dir} holds no user_days table yet")
         user_days, rolled_up_to = rollup.read(), rollups.applied_through(rollup)
+    elif options.expired_days is not None:
+        user_days = spark.table(options.expired_days)
     return app_report.run(
         spark,
         options.as_of,
@@ -211,6 +218,14 @@ def _roll_up(spark: SparkSession, options: argparse.Namespace) -> None:
         table.catch_up(actions, options.output_dir, complete_until=options.as_of)
 
 
+def _upkeep(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add arrivals to the catalog's actions table, expire and compact it; list unused folders."""
+    table = ActionsTable(spark, options.database, options.output_dir)
+    table.catch_up(read_actions(spark, _logs(options), arrivals=True), options.as_of)
+    table.upkeep(options.as_of)
+    return spark.createDataFrame(zip(table.retired_folders()), "retired_folder string")
+
+
 def _ingest_exports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Store export lines as typed events, and quarantine the invalid ones."""
     return ingest.ingest_exports(spark, options.path, options.output_dir, options.text)

@@ -6,12 +6,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewatch.jobs import ingest, rollups, source_history
+from tidewatch.jobs import ingest, rollups, source_history, upkeep
 from tidewatch.operators import delivery, filters
 from tidewatch.plans import defaults
 from tidewatch.plans.defaults import LOGS_END
+from tidewatch.sinks.catalog import temporary_database
 from tidewatch.sources import exports
 from tidewatch.sources.logs import LogPaths
+from tidewatch.workspace import materialize
 
 
 def actions_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -19,6 +21,17 @@ def actions_load(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return ingest.load_actions(spark, LogPaths.under(data_dir), defaults.output(spark, output_dir))
 
 
+def actions_table_upkeep(
+    spark: SparkSession, data_dir: str, as_of: datetime = LOGS_END, output_dir: str | None = None
+) -> DataFrame:
+    """Deliver the logs to a catalog table, expire and compact it; return what each day holds."""
+    with temporary_database(spark) as database:
+        table = upkeep.ActionsTable(spark, database, defaults.output(spark, output_dir))
+        table.catch_up(defaults.actions(spark, data_dir, arrivals=True))
+        table.upkeep(as_of)
+        return materialize(table.inventory())
+
+
 def export_files_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

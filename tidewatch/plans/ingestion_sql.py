@@ -12,6 +12,19 @@ SELECT service, time::DATE AS day,
 FROM actions GROUP BY ALL
 """
 
+ACTIONS_TABLE_UPKEEP = f"""
+WITH {ACTIONS},
+dated AS (
+    SELECT service, user_id, time::DATE AS day, time < TIMESTAMP '2025-03-31' AS is_old,
+           min(time::DATE) OVER (PARTITION BY service, user_id) AS first_day
+    FROM actions
+)
+SELECT service, day, count(*) FILTER (WHERE is_old IS NOT TRUE) AS raw_rows,
+       count(*) FILTER (WHERE is_old) AS expired_rows, count(DISTINCT user_id) AS users,
+       count(DISTINCT user_id) FILTER (WHERE day = first_day) AS new_users
+FROM dated GROUP BY ALL
+"""
+
 EXPORT_FILES_INGEST = r"""
 WITH fields AS (
     SELECT line_id, list_transform(string_split(line, chr(9)), lambda x: nullif(x, '\N')) AS f

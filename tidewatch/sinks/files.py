@@ -31,6 +31,10 @@ class Folder:
         """Return the number of segments in the absolute path."""
         return self._storage.makeQualified(self._root).depth()
 
+    def size(self) -> int:
+        """Return the bytes of all files under the location."""
+        return self._storage.getContentSummary(self._root).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """Return the last path segment of every match, in order."""
         return [match.getPath().getName() for match in self._matches(pattern)]

@@ -51,6 +51,21 @@ class VersionedTable:
         versions = self._versions()
         return self._commit(versions - 1)["partitions"] if versions else {}
 
+    def uris(self) -> dict[str, str]:
+        """Return the `locations` as absolute ones."""
+        root = self._folder.uri()
+        return {partition: f"{root}/{folder}" for partition, folder in self.locations().items()}
+
+    def unused(self) -> list[str]:
+        """Return the data folders that the latest version does not read. Ask between writes."""
+        written = {
+            f"data/{write}/{name}"
+            for write in self._folder.names("data/*")
+            for name in self._folder.names(f"data/{write}/part=*")
+        }
+        current = set(self.locations().values())
+        return [f"{self._path}/{folder}" for folder in sorted(written - current)]
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Read the latest version, or only some of its partitions."""
         folders = [

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import utc
 from tidewatch.functions.events import FEED, MESSENGER, SERVICES
+from tidewatch.sinks.catalog import temporary_database
 from tidewatch.sinks.files import Folder
 from tidewatch.sources.schemas import log_schema, require_schema
-from tidewatch.workspace import new_run_dir
 
 # The name of a catalog table, the path of a Parquet file or folder, or the rows themselves.
 Log = str | DataFrame
@@ -33,6 +32,11 @@ class LogPaths:
         """Return the logs under their usual names in `data_dir`."""
         return cls(f"{data_dir}/feed_actions.parquet", f"{data_dir}/message_actions.parquet")
 
+    @classmethod
+    def in_database(cls, database: str) -> LogPaths:
+        """Return the logs under their usual names in a `database` of the catalog."""
+        return cls(f"{database}.feed_actions", f"{database}.message_actions")
+
     def by_service(self, services: Sequence[str] = SERVICES) -> dict[str, Log]:
         """Return the log of each of `services`."""
         paths = {FEED: self.feed, MESSENGER: self.messages}
@@ -81,15 +85,11 @@ def in_catalog(spark: SparkSession, paths: LogPaths) -> Iterator[LogPaths]:
 
     The tables are external, so the logs' files are left alone when the database is dropped.
     """
-    database = f"logs_{uuid.uuid4().hex}"
-    names = LogPaths(f"{database}.feed_actions", f"{database}.message_actions")
-    spark.sql(f"CREATE DATABASE {database} LOCATION {{home}}", home=new_run_dir(spark, "catalog"))
-    try:
+    with temporary_database(spark) as database:
+        names = LogPaths.in_database(database)
         spark.catalog.createTable(names.feed, Folder(spark, paths.feed).uri(), "parquet")
         spark.catalog.createTable(names.messages, Folder(spark, paths.messages).uri(), "parquet")
         yield names
-    finally:
-        spark.sql(f"DROP DATABASE {database} CASCADE")
 
 
 def query_log(log: DataFrame, query: str, **parameters: object) -> DataFrame:

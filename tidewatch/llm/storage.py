@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewatch.sinks.files import Folder
 from tidewatch.workspace import configured, new_run_dir
 
 # Both sides of every Python step hold a batch several times over.
@@ -32,3 +34,15 @@ def store(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     with configured(spark, RELEASE_SHUFFLES):
         rows.write.options(**TABLE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def store_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Return the finished table in `folder`; if there is none, `compute` it and store it there.
+
+    Each attempt writes a subfolder of its own, so one that broke off is simply never read.
+    """
+    attempts = Folder(spark, folder)
+    for name in attempts.names("*"):
+        if attempts.exists(f"{name}/_SUCCESS"):
+            return spark.read.parquet(f"{folder}/{name}")
+    return store(compute(), folder)

@@ -8,13 +8,15 @@ texts count as empty, ids may be null or repeat, and an empty table passes throu
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm import plans, quality
 from tidewatch.llm.exact_dedup import drop_exact_duplicates
 from tidewatch.llm.simhash import drop_near_duplicates
-from tidewatch.llm.storage import store
+from tidewatch.llm.storage import store, store_once
 from tidewatch.llm.suffix_dedup import remove_repeated_bytes
 from tidewatch.workspace import scratch_dir
 
@@ -73,6 +75,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return store(STAGES[-1][1](spark, docs, sf_dir))
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Do as `run`, but keep each stage's table under `output_dir`, a folder for this one corpus.
+
+    Called again after the application was lost, it goes on behind the last finished stage.
+    """
+    docs = plans.read(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = store_once(spark, f"{output_dir}/{name}", partial(stage, spark, docs, sf_dir))
+    return docs
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Put each whole row aside in `row`, where no result column can replace a part of it."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))

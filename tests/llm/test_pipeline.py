@@ -1,5 +1,7 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +44,27 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample_dir, sample_do
     assert bag(docs, "text", "n_chars") == bag((t, len(t)) for t in (one, f"{two}\n", f" {three}"))
 
 
+def test_a_second_call_goes_on_behind_the_finished_stages(
+    spark, sample_dir, output_dir, monkeypatch
+):
+    def run_with(first, second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        return corpus_pipeline.run_resumably(spark, sample_dir, output_dir)
+
+    def shortened(spark, docs, sf_dir):
+        return docs.withColumn("n_chars", F.col("n_chars") - 1)
+
+    def lost(spark, docs, sf_dir):
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        run_with(shortened, lost)
+    Path(output_dir, "second", "0-broken-off").mkdir(parents=True)
+    expected = bag(plans.read(spark, sample_dir, "documents").selectExpr("doc_id", "n_chars - 2"))
+    assert bag(run_with(lost, shortened), "doc_id", "n_chars") == expected
+    assert bag(run_with(lost, lost), "doc_id", "n_chars") == expected
+
+
 def test_the_sample_corpus_ends_up_in_full_sequences(spark, sample_dir, sample_documents):
     pieces = corpus_pipeline.run(spark, sample_dir)
     sizes = pieces.groupBy("sequence_id").sum("length").orderBy("sequence_id").collect()

@@ -20,7 +20,8 @@ def spark():
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails gets another attempt.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -3,6 +3,9 @@
 import base64
 import gzip
 import hashlib
+import io
+import random
+import tracemalloc
 import uuid
 import zlib
 from pathlib import Path
@@ -13,11 +16,13 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, with_clashes
 from tidewatch.llm import arc, warc
-from tidewatch.llm.archive_files import read_files
+from tidewatch.llm.archive_files import BLOCK_BYTES, read_block, read_files
 
 HEAD = b"HTTP/1.0 200 OK\r\nServer: old\r\n\r\n"
 # A payload that looks like records itself, and is not UTF-8.
 TRICKY = b"\nhttp://inner.example/ 192.0.2.9 20000101000000 text/html 5\r\n\r\nWARC/1.1\r\n\xff\x00"
+# A payload that stays long when it is compressed.
+NOISE = random.Random(1).randbytes(30_000).hex().encode()
 
 
 def record(url, block, stamp="19990102030405", more="", mime_type="text/html"):
@@ -125,6 +130,37 @@ def test_damage_costs_no_other_record(spark, output_dir):
     )
 
 
+def with_damage(first, *others):
+    """Return files whose first gzip member fails its checksum, or is cut in half."""
+    member = gzip.compress(first, mtime=0)
+    rest = b"".join(gzip.compress(other, mtime=0) for other in others)
+    return {"checksum": member[:-8] + bytes(8) + rest, "half": member[: len(member) // 2] + rest}
+
+
+def test_a_capture_that_breaks_off_does_not_swallow_the_next(spark):
+    pages = (record(f"http://{n}/", HEAD + body) for n, body in enumerate([NOISE, b"1", b"2"]))
+    records = arc.as_warc_records(arc.read_arc(files_of(spark, **with_damage(*pages))))
+    expected = [("http://0/", "unspecified"), ("http://1/", None), ("http://2/", None)]
+    assert bag(records, "target_uri", "truncated") == bag(2 * expected)
+    assert len(bag(records, "record_id")) == 6
+
+
+def test_a_warc_record_that_breaks_off_does_not_swallow_the_next(spark):
+    form = b"WARC/1.1\r\nWARC-Record-ID: %d\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n"
+    written = (form % (n, len(body), body) for n, body in enumerate([NOISE, b"1", b"2"]))
+    records = warc.read_warc(files_of(spark, **with_damage(*written)))
+    assert bag(records, "record_id", "intact") == bag(2 * [("0", False), ("1", True), ("2", True)])
+
+
+def test_a_wrong_length_reserves_no_memory():
+    tracemalloc.start()
+    try:
+        assert read_block(io.BufferedReader(io.BytesIO(b"short")), 9_999_999_999) == b"short"
+        assert tracemalloc.get_traced_memory()[1] < 2 * BLOCK_BYTES
+    finally:
+        tracemalloc.stop()
+
+
 def test_each_record_is_a_gzip_member_however_long(spark, output_dir):
     payload = b"long " * 4_000_000
     files = files_of(spark, big=description(1) + record("http://big/", HEAD + payload))

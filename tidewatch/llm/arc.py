@@ -8,13 +8,15 @@ ids, record types or digests; they are derived here, the same in every run.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import chain
 from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.archive_files import BLOCK_BYTES, parse_files
+from tidewatch.llm.archive_files import BLOCK_BYTES, parse_files, read_block
 from tidewatch.llm.warc import (
     FIELDS,
     HTTP_RESPONSE,
@@ -49,8 +51,8 @@ def convert(
     Equal payloads become revisits as `warc.with_revisits` describes. A file with null or empty
     content has no records, and no files give an archive without records. Payloads may be empty or
     of any length, and a repeated capture is a record of its own. Bytes that form no record are kept
-    as `metadata`, and a record that the file cuts short is marked as truncated. Other columns are
-    ignored.
+    as `metadata`. A record that the file's end or a damaged gzip member cuts short is marked as
+    truncated, and the members after it are read as usual. Other columns are ignored.
     """
     records = as_warc_records(read_arc(files))
     write_warc(with_revisits(records, priority, revisit_bytes), path)
@@ -106,21 +108,18 @@ def _uuid_urn(name: Column) -> Column:
     return F.regexp_replace(marked, groups, "<urn:uuid:$1-$2-5$3-$4-$5>")
 
 
-def _records(stream: BinaryIO) -> Iterator[tuple]:
+def _records(streams: Iterable[BinaryIO]) -> Iterator[tuple]:
     version, offset, stray = None, 0, bytearray()
-    while True:
-        line = stream.readline(BLOCK_BYTES)
+    for stream, line in _lines(streams):
         is_description = line.startswith(DESCRIPTION.encode())
         header = _match_header(line, None if is_description else version)
         if stray and (header or not line or len(stray) >= BLOCK_BYTES):
             no_fields = [None] * len(HEADER_FIELDS)
             yield offset - len(stray), version, *no_fields, None, b"", bytes(stray)
             stray.clear()
-        if not line:
-            return
         if header:
             size = int(header["length"])
-            block = stream.read(size)
+            block = read_block(stream, size)
             if is_description:
                 version = {b"1": 1, b"2": 2}.get(block[:1])
             values = (header.get(name) for name in HEADER_FIELDS)
@@ -133,6 +132,13 @@ def _records(stream: BinaryIO) -> Iterator[tuple]:
         offset += len(line)
 
 
+def _lines(streams: Iterable[BinaryIO]) -> Iterator[tuple[BinaryIO, bytes]]:
+    """Yield each line with its stream, and an empty line for each stream's end."""
+    for stream in streams:
+        for line in chain(iter(partial(stream.readline, BLOCK_BYTES), b""), [b""]):
+            yield stream, line
+
+
 def _match_header(line: bytes, version: int | None) -> dict[str, bytes] | None:
     """Read a header line of `version`, or of either while none is known."""
     for pattern in [HEADER_LINES[version]] if version else HEADER_LINES.values():

@@ -5,6 +5,8 @@ from __future__ import annotations
 import io
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
+from itertools import groupby
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -29,11 +31,13 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_files(
-    files: DataFrame, parse: Callable[[BinaryIO], Iterable[tuple]], columns: str
+    files: DataFrame, parse: Callable[[Iterable[BinaryIO]], Iterable[tuple]], columns: str
 ) -> DataFrame:
-    """Unpack each file as a stream; return its `path` and the `columns` of each parsed record.
+    """Unpack each file piecemeal; return its `path` and the `columns` of each parsed record.
 
-    The last column holds a record's bytes. Null or empty content has no records.
+    `parse` gets a file as streams, each of which ends where a gzip member is damaged. So a record
+    that is cut short there does not run on into the next ones. The last column holds a record's
+    bytes. Null or empty content has no records.
     """
     schema = StructType.fromDDL(f"path string, {columns}")
     arrow_schema = to_arrow_schema(schema)
@@ -54,6 +58,15 @@ def parse_files(
     return files.select("path", "content").mapInArrow(records, schema)
 
 
+def read_block(stream: BinaryIO, size: int) -> bytes:
+    """Read up to `size` bytes. A declared size may be wrong, so no memory is reserved for it."""
+    pieces = []
+    while size and (piece := stream.read(min(size, BLOCK_BYTES))):
+        pieces.append(piece)
+        size -= len(piece)
+    return b"".join(pieces)
+
+
 def write_files(rows: DataFrame, record: Column, path: str, extension: str) -> None:
     """Write a new folder with one file per partition and one gzip member per `record`.
 
@@ -75,25 +88,27 @@ def _gzip_members(records: pa.Array) -> pa.Array:
     return pa.array([(member + empty if member[-1] else member)[:-1] for member in members])
 
 
-def _unpacked(content: bytes) -> BinaryIO:
-    if content.startswith(GZIP_MAGIC):
-        return io.BufferedReader(_Pieces(_inflate(content)), 2**16)
-    return io.BytesIO(content)
+def _unpacked(content: bytes) -> Iterable[BinaryIO]:
+    if not content.startswith(GZIP_MAGIC):
+        return [io.BytesIO(content)]
+    runs = groupby(_inflate(content), lambda piece: piece is None)
+    return (io.BufferedReader(_Pieces(run), 2**16) for is_gap, run in runs if not is_gap)
 
 
-def _inflate(content: bytes) -> Iterator[bytes]:
-    """Yield what the gzip members hold. After a damaged one, go on with the next."""
+def _inflate(content: bytes) -> Iterator[bytes | None]:
+    """Yield what the gzip members hold, and None where one breaks off; then seek the next."""
     start = 0
     while start >= 0:
         member, position = zlib.decompressobj(GZIP_FORMAT), start
-        try:
+        with suppress(zlib.error):
             while not member.eof and position < len(content):
                 yield member.decompress(content[position : position + READ_BYTES])
                 position = min(position + READ_BYTES, len(content))
-            position -= len(member.unused_data)
-        except zlib.error:
-            position = start + 1
-        start = content.find(GZIP_MAGIC, position)
+        if member.eof:
+            start = content.find(GZIP_MAGIC, position - len(member.unused_data))
+        else:
+            yield None
+            start = content.find(GZIP_MAGIC, start + 1)
 
 
 class _Pieces(io.RawIOBase):

@@ -7,13 +7,13 @@ and the `payload` after it. A block that is no HTTP message is all payload.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.archive_files import parse_files, write_files
+from tidewatch.llm.archive_files import parse_files, read_block, write_files
 from tidewatch.llm.storage import store
 from tidewatch.operators.joins import broadcast_if_small
 
@@ -140,17 +140,20 @@ def _rebased(digits: Column, base: int, new_base: int) -> Column:
     return F.array_join(F.transform(groups, converted), "")
 
 
-def _records(stream: BinaryIO) -> Iterator[tuple]:
-    wanted = [field.lower() for field in (*FIELDS.values(), "WARC-Block-Digest")]
-    for line in stream:
-        if line.startswith(b"WARC/"):
-            fields = _header_fields(stream)
-            declared = fields.get("content-length", "")
-            size = int(declared) if re.fullmatch("[0-9]{1,10}", declared) else None
-            block = stream.read(size or 0)
-            is_http = fields.get("content-type", "").startswith("application/http")
-            parts = split_http(block) if is_http else (b"", block)
-            yield *map(fields.get, wanted), len(block) == size, *parts
+def _records(streams: Iterable[BinaryIO]) -> Iterator[tuple]:
+    return (_record(stream) for stream in streams for line in stream if line.startswith(b"WARC/"))
+
+
+def _record(stream: BinaryIO) -> tuple:
+    """Read the record whose version line has just been read."""
+    fields = _header_fields(stream)
+    values = (fields.get(field.lower()) for field in (*FIELDS.values(), "WARC-Block-Digest"))
+    declared = fields.get("content-length", "")
+    size = int(declared) if re.fullmatch("[0-9]{1,10}", declared) else None
+    block = read_block(stream, size or 0)
+    is_http = fields.get("content-type", "").startswith("application/http")
+    parts = split_http(block) if is_http else (b"", block)
+    return *values, len(block) == size, *parts
 
 
 def _header_fields(stream: BinaryIO) -> dict[str, str]:

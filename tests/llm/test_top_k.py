@@ -1,5 +1,7 @@
 """Top-k search, against scoring every pair."""
 
+import tracemalloc
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -60,6 +62,28 @@ def test_most_products_are_never_computed(monkeypatch):
     assert sum(computed) < 0.05 * 50 * len(rows)
 
 
+def test_wide_vectors_are_searched_in_bounded_memory():
+    vectors = np.random.default_rng(1).integers(-99, 99, (512, 1536))
+    rows = pa.table({"vec_id": range(512), "row": range(512), "vector": list(vectors)})
+    rotation = np.eye(1536)
+    tracemalloc.start()
+    try:
+        found = top_k._search_tile(rows[:256], rows, 10, rotation, 1200)
+        assert tracemalloc.get_traced_memory()[1] < 10 * vectors.nbytes
+    finally:
+        tracemalloc.stop()
+    scores = vectors[:256] @ vectors.T
+    np.fill_diagonal(scores, scores.min() - 1)
+    assert found["score"].to_pylist() == np.sort(scores)[:, :-11:-1].ravel().tolist()
+
+
+def test_tiles_that_the_width_makes_smaller_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "TILE_COMPONENTS", 240)
+    rows = uneven_vectors(100)
+    vectors = spark.createDataFrame(table_of(rows))
+    assert bag(top_k.top_inner_products(vectors, vectors)) == bag(brute_force(rows, rows, 10))
+
+
 def test_quantizing_floors_and_voids_vectors_that_are_not_finite(spark):
     vectors = [[0.5, -0.0001], [float("nan")], [1, -float("inf")], [1, None], None]
     rows = spark.createDataFrame(table_of(list(enumerate(vectors)), pa.float32())).orderBy("vec_id")

@@ -27,6 +27,9 @@ from tidewatch.llm.storage import store
 QUERY_BLOCK = 8192
 SHARD = 16_384
 STEP = 256
+# Wide vectors are bounded by their components: of one side in a task, and of the pairs multiplied.
+TILE_COMPONENTS = 2**23
+PRODUCT_COMPONENTS = 2**17
 HEAD_ENERGY = 0.8
 # Bounds are floating point. This share of the lengths' product far exceeds their rounding error.
 SLACK = 1e-9
@@ -63,7 +66,7 @@ def top_inner_products(
 
     Both sides have a `vec_id` and an integer `vector`. Ties go to the smaller id, and a candidate
     with the query's own id is passed over. `query_block` and `shard` are the rows that meet in one
-    task; they change no result.
+    task, or fewer if the vectors are wide; they change no result.
 
     Rows with a null id, vector or component take no part. Shorter vectors are filled with zeros,
     and a score beyond a long becomes the nearest long. A repeated candidate takes several ranks,
@@ -76,6 +79,7 @@ def top_inner_products(
     extent = F.count("*").alias("rows"), F.max(F.size("vector")).alias("width")
     asking, offering = queries.agg(*extent).first(), candidates.agg(*extent).first()
     width = max(asking.width or 1, offering.width or 1)
+    query_block, shard = (min(rows, TILE_COMPONENTS // width + 1) for rows in (query_block, shard))
     counts = {"block": asking.rows // query_block + 1, "shard": offering.rows // shard + 1}
     rotation, head = _rotation(candidates, width)
 
@@ -164,7 +168,7 @@ def _scan(queries: Vectors, candidates: Vectors, k: int) -> np.ndarray:
         bounds = asking.heads @ step.heads.T + np.outer(asking.residuals, step.residuals)
         hopeful = np.maximum(bounds, -(2.0**63)) >= needed[searching, None]
         rows, columns = np.nonzero(hopeful & (asking.ids[:, None] != step.ids))
-        scores = _products(asking.exact[rows], step.exact[columns], reach.max())
+        scores = _pair_scores(asking.exact, step.exact, rows, columns, reach.max())
 
         best = np.hstack([best, [searching[rows], step.ids[columns], scores]])
         best = best[:, np.lexsort([best[1], ~best[2], best[0]])]
@@ -175,6 +179,15 @@ def _scan(queries: Vectors, candidates: Vectors, k: int) -> np.ndarray:
     return best
 
 
+def _pair_scores(
+    left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray, reach: float
+) -> np.ndarray:
+    """Score `left[rows]` against `right[columns]`, copying only a few pairs' vectors at a time."""
+    parts = len(rows) * left.shape[1] // PRODUCT_COMPONENTS + 1
+    pairs = zip(np.array_split(rows, parts), np.array_split(columns, parts))
+    return np.concatenate([_products(left[row], right[column], reach) for row, column in pairs])
+
+
 def _products(left: np.ndarray, right: np.ndarray, reach: float) -> np.ndarray:
     """Multiply row by row. Sums that wrap around on the way are still exact if the result fits."""
     scores = np.einsum("ij,ij->i", left, right)

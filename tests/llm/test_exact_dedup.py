@@ -40,10 +40,13 @@ def test_state_outlives_a_restart_and_a_replayed_batch(spark, tmp_path, output_d
     state = deliver(dedup, later).lastProgress["stateOperators"][0]
     assert any(name.startswith("rocksdb") for name in state["customMetrics"])
 
+    entered = set(Path(output_dir, "ledger").rglob("*.parquet"))
     for commit in Path(output_dir, "checkpoint/commits").glob("*1*"):
         commit.unlink()
-    dedup.start().awaitTermination()
-    assert bag(dedup.decisions(), *COLUMNS) == bag(brute_force(odd_documents() + later))
+    last = [(95, "École")]
+    assert [batch.batchId for batch in deliver(dedup, last).recentProgress] == [1, 2]
+    assert entered < set(Path(output_dir, "ledger").rglob("*.parquet"))
+    assert bag(dedup.decisions(), *COLUMNS) == bag(brute_force(odd_documents() + later + last))
     assert dedup.ledger().where("doc_id = 90").first().witness_id in (4, 5)
 
 

@@ -8,6 +8,7 @@ collision cannot merge different texts. Every document is then entered in a ledg
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -132,8 +133,13 @@ class ExactDedup:
         return reader.schema(schema).parquet(self.source)
 
     def _enter(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one batch's folder of the ledger. A replay of the batch replaces it."""
-        spark = batch.sparkSession
+        """Add one batch's folder to the ledger, whole or not at all, and never twice."""
+        spark, name = batch.sparkSession, f"ledger/batch={batch_id}"
+        output, draft = Folder(spark, self.output_dir), f"drafts/{uuid.uuid4().hex}"
+        if output.exists(name):
+            # The state of a replayed batch is committed only if all its partitions run.
+            batch.write.format("noop").mode("append").save()
+            return
         with configured(spark, SINK_SETTINGS), scratch_dir(spark, "dedup-batch") as scratch:
             rows = store(batch, scratch)
             arrivals = rows.where(F.isnotnull("locator")).drop("witness_id", "witness")
@@ -141,8 +147,9 @@ class ExactDedup:
             entries = store(arrivals.join(state, "digest"), scratch)
             hits = entries.where(F.col("locator") != F.col("witness")).select("locator", "witness")
             variants = broadcast_if_small(store(self._variants(hits, scratch), scratch))
-            writer = entries.join(variants, "locator", "left").write.mode("overwrite")
-            writer.options(**TABLE_OPTIONS).parquet(f"{self.output_dir}/ledger/batch={batch_id}")
+            checked = entries.join(variants, "locator", "left")
+            checked.write.options(**TABLE_OPTIONS).parquet(f"{self.output_dir}/{draft}")
+        output.move(draft, name)
 
     def _variants(self, hits: DataFrame, scratch: str) -> DataFrame:
         """Fetch both texts of each hit, opening only their files; return those that differ."""

@@ -1,5 +1,6 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
+import zlib
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import bag, frame, odd_documents, prose, with_clashes
-from tidewatch.llm import plans
+from tidewatch.llm import packing, plans
 from tidewatch.llm.storage import store
 
 
@@ -67,6 +68,9 @@ def test_a_second_call_goes_on_behind_the_finished_stages(
 
 def test_the_sample_corpus_ends_up_in_full_sequences(spark, sample_dir, sample_documents):
     pieces = corpus_pipeline.run(spark, sample_dir)
-    sizes = pieces.groupBy("sequence_id").sum("length").orderBy("sequence_id").collect()
-    assert {size for _, size in sizes[:-1]} == {2048}
+    sequences = packing.assemble(pieces, padding_id=0).orderBy("sequence_id").collect()
+    assert {(row.n_tokens, len(row.token_ids)) for row in sequences[:-1]} == {(2048, 4 * 2048)}
+    for piece in pieces.collect():
+        ids = sequences[piece.sequence_id].token_ids[4 * piece.offset :][: 4 * piece.length]
+        assert zlib.crc32(ids) == piece.ids_crc32
     assert 0.5 < pieces.select("doc_id").distinct().count() / len(sample_documents) < 0.9

@@ -41,7 +41,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and pack documents; return the boundary records, each with a checksum of its ids."""
+    """Encode and pack documents; return the boundary records with their ids and a checksum."""
     tokenizer = bpe.BpeTokenizer(tokenizer_file(BPE_FILE, tokenizer_dir))
     return packing.pack(bpe.encode(docs, tokenizer), SEPARATOR_ID).select(
         "doc_id",
@@ -51,6 +51,7 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
         "doc_tokens",
         "sequence_id",
         "offset",
+        "token_ids",
     )
 
 
@@ -120,7 +121,7 @@ def sequence_packing(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 2,048 tokens."""
-    return packed_pieces(_texts(spark, data_dir), tokenizer_dir)
+    return packed_pieces(_texts(spark, data_dir), tokenizer_dir).drop("token_ids")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

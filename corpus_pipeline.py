@@ -53,7 +53,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and return the place of each piece in the training sequences."""
+    """Encode the documents and return each piece's `token_ids` and place in the sequences.
+
+    `packing.assemble` turns these pieces into one padded row per training sequence.
+    """
     return plans.packed_pieces(docs)
 
 

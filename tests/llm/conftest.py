@@ -17,3 +17,16 @@ def small_batches(spark):
     """Hand Python a few rows at a time, so that small inputs cross batches as large ones do."""
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
         yield
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Shuffle into 16 tasks with no broadcast, merging or splitting, so that hot keys show."""
+    settings = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.enabled": "false",
+    }
+    with configured(spark, settings):
+        yield

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SYLLABLES = "an ble ción de er é ing keit la ñ on qu re ß th tion ung ö".split()
 Document = tuple[int | None, str | None]
+# An Arrow pool must outlive everything that was allocated from it.
+POOLS = []
 
 
 def prose(seed: int, words: int) -> str:
@@ -66,3 +70,31 @@ def bag(rows: DataFrame | Iterable[Sequence], *columns: str) -> Counter:
     if isinstance(rows, DataFrame):
         rows = (rows.select(*columns) if columns else rows).collect()
     return Counter(map(tuple, rows))
+
+
+def run_sql(sql: str, data_dir: str, *tables: str) -> pa.Table:
+    """Run DuckDB SQL over some tables of a data folder."""
+    with duckdb.connect() as connection:
+        for name in tables:
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        return connection.sql(sql).to_arrow_table()
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    """Return the sizes of a result's partitions that have rows."""
+    placed = rows.select(F.spark_partition_id(), "*").collect()
+    return list(Counter(row[0] for row in placed).values())
+
+
+def peak_bytes(work: Callable[[], object]) -> int:
+    """Return the most memory that `work` took in Python and NumPy, plus the most in Arrow."""
+    usual = pa.default_memory_pool()
+    POOLS.append(pa.proxy_memory_pool(usual))
+    pa.set_memory_pool(POOLS[-1])
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] + POOLS[-1].max_memory()
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(usual)

@@ -23,16 +23,18 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(key, spark.conf.get(key, value))
 
 
-def store(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+def store(rows: DataFrame, scratch: str | None = None, group_rows: int | None = None) -> DataFrame:
     """Write `rows` as a new table and return a reader of it.
 
     A table in a `scratch` folder goes with that folder. Any other stays, for a result to read.
+    `group_rows` limits the rows of a Parquet row group.
     """
     spark = rows.sparkSession
     path = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_run_dir(spark, "corpus")
     limit_batches(spark)
+    limit = {"parquet.block.row.count.limit": group_rows} if group_rows else {}
     with configured(spark, RELEASE_SHUFFLES):
-        rows.write.options(**TABLE_OPTIONS).parquet(path)
+        rows.write.options(**TABLE_OPTIONS, **limit).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

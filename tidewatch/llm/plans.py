@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import bpe, packing, quality, top_k
+from tidewatch.llm import bpe, hard_negatives, packing, quality, resampling, sharding, top_k
+from tidewatch.llm.documents import whole_text
 from tidewatch.llm.exact_dedup import deduplicate_files
 from tidewatch.llm.simhash import near_duplicate_groups
 from tidewatch.llm.storage import store
@@ -17,6 +18,7 @@ from tidewatch.llm.substring_dedup import remove_repeated_words
 from tidewatch.llm.suffix_dedup import remove_repeated_bytes
 from tidewatch.llm.token_counts import UnigramModel, count_tokens
 from tidewatch.llm.vocabulary import tokenizer_file
+from tidewatch.workspace import new_run_dir
 
 REPEATED_BYTES = 200
 REPEATED_WORDS = 20
@@ -27,6 +29,12 @@ PIECES_FILE = "piece_bpe_32k.model"
 SEPARATOR_ID = 1
 VECTOR_SCALE = 1024
 QUERY_STRIDE = 100
+SHARDS = 8
+DRAWN_PERCENT = 10
+MINING_SCALE = 256
+ANCHOR_STRIDE = 50
+# Every seventh embedding counts under the next of the ten labels, as noisy labels would.
+MISLABELLED_STRIDE, LABELS = 7, 10
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -131,6 +139,38 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k.top_inner_products(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors)
 
 
+def training_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write eight shards with equal rows and the corpus's mixture; report what each slot holds."""
+    placed = sharding.interleave(read(spark, data_dir, "documents"), SHARDS)
+    return sharding.write_shards(placed, output_dir or new_run_dir(spark, "shards")).select(
+        "doc_id",
+        (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
+        F.crc32(whole_text()).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "source",
+    )
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark by single words, and its rank if it is drawn."""
+    texts = _texts(spark, data_dir)
+    importance = resampling.fit(texts, read(spark, data_dir, "benchmark"), longest_run=1)
+    drawn = resampling.draw(resampling.weigh(texts, importance).drop("text"), DRAWN_PERCENT)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three hard negatives for each of the five positives of every fiftieth embedding."""
+    vec_id, label = F.col("vec_id"), F.col("label").cast("long")
+    moved = F.when(vec_id % MISLABELLED_STRIDE == 0, (label + 1) % LABELS).otherwise(label)
+    vector = top_k.quantized("embedding", MINING_SCALE).alias("vector")
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", moved.alias("label"), vector)
+    return hard_negatives.mine(vectors, vec_id % ANCHOR_STRIDE == 0)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -50,7 +50,7 @@ def logs(logs_of):
 
 
 def stored_chart(spark, output_dir, job):
-    return charts.read(spark, output_dir, job.JOB, job.CHART_AXIS)
+    return charts.read(spark, output_dir, job.JOB).drop("product", "edition")
 
 
 def test_feed_report_publishes_once_per_run(spark, logs, output_dir):
@@ -80,7 +80,7 @@ def test_feed_report_stays_silent_after_an_empty_day(spark, logs, output_dir):
 
 def test_app_report_is_completed_by_a_retry(spark, logs, output_dir, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(outbox, "publish", lambda *_: 1 / 0)
+        patch.setattr(outbox, "write", lambda *_: 1 / 0)
         app_report.run(spark, AS_OF, logs, output_dir)
     figures = app_report.run(spark, AS_OF, logs, output_dir, channel="leads")
 
@@ -153,7 +153,8 @@ def test_stored_logs_and_estimates_give_the_same_small_report(spark, logs_of, ou
 def test_chart_series_are_stored_in_order_of_time(spark, logs_of, output_dir):
     times = "01-15 10:00", "01-15 02:00", "01-14", "01-08"
     app_report.run(spark, AS_OF, logs_of(map(feed, range(4), times)), output_dir)
-    points = pq.read_table(f"{output_dir}/charts/app_report").to_pandas().groupby("series").x
+    [stored] = Path(output_dir).rglob("content=charts")
+    points = pq.read_table(stored).to_pandas().groupby("series").x
     assert points.get_group("feed/iOS").tolist() == ["2", "10"]
     assert points.get_group("ads").tolist() == ["week_ago", "day_before", "yesterday"]
 
@@ -175,11 +176,12 @@ def test_the_archive_holds_what_each_report_would_have_published(spark, logs_of,
     seen, live = logs_of(e for e in events if e.ingested_at < as_of), f"{output_dir}/live"
     feed_report.run(spark, as_of, seen.feed, live)
     app_report.run(spark, as_of, seen, live)
-    assert_same(*(outbox.read(spark, folder).drop("figures") for folder in (output_dir, live)))
-    for job in ("feed_report", "app_report"):
-        published = spark.read.parquet(f"{live}/charts/{job}").drop("chart")
-        archived = spark.read.parquet(f"{output_dir}/run_charts/{job}")
-        assert_same(archived.select(published.columns), published)
+    folders = output_dir, live
+    assert_same(*(outbox.read(spark, folder).drop("product", "edition") for folder in folders))
+    for job in (feed_report, app_report):
+        archived, published = (stored_chart(spark, folder, job).drop("chart") for folder in folders)
+        assert not archived.isEmpty()
+        assert_same(archived, published)
 
 
 @pytest.fixture(scope="module")

@@ -7,11 +7,12 @@ import pytest
 
 from tests.support import assert_same, at, data_files, feed, for_each, message, rows
 from tidewatch import cli
-from tidewatch.jobs import alerts, app_report, feed_report
+from tidewatch.jobs import alerts, app_report, feed_report, report_archive
 from tidewatch.jobs.upkeep import ActionsTable
-from tidewatch.sinks import catalog
+from tidewatch.sinks import catalog, charts
 from tidewatch.sinks.versioned import VersionedTable
-from tidewatch.sources.logs import LogPaths
+from tidewatch.sources.expiry import ExpiredDays, Expiry
+from tidewatch.sources.logs import LogPaths, read_actions, read_history
 
 AS_OF = at("04-14 11:15")
 EVENTS = [
@@ -62,9 +63,45 @@ def test_old_days_expire_and_late_rows_join_their_summary(spark, table, actions_
         again = ActionsTable(spark, database, table.output_dir)
         again.upkeep(AS_OF)
         assert rows(again.inventory()) == INVENTORY_WITH_LATE
+        stated = f"{database}.expired_days", date(2025, 3, 31), at("04-08 09:00")
+        for name in ("actions", "feed_actions", "message_actions"):
+            assert Expiry.of_table(spark, f"{database}.{name}") == stated
     assert data_files(table.output_dir) == written
 
 
+def test_a_job_that_needs_expired_rows_is_refused(spark, table, actions_of, output_dir):
+    names = LogPaths.in_database(table.database)
+    table.catch_up(actions_of(EVENTS))
+    assert read_actions(spark, names).count() == len(EVENTS)
+    table.upkeep(AS_OF)
+    assert read_actions(spark, names, since=date(2025, 3, 31)).count() == 4
+
+    with pytest.raises(ExpiredDays, match="from 2025-03-31 on, but all of them.*expired_days"):
+        read_actions(spark, names)
+    too_early = (feed_report, "04-06", names.feed), (app_report, "04-07", names)
+    for job, day, logs in (*too_early, (alerts, "03-31", names)):
+        with pytest.raises(ExpiredDays, match="those from 2025-03-30 on are needed"):
+            job.run(spark, at(day), logs, output_dir)
+
+
+def test_runs_after_an_upkeep_are_served_from_its_summary(spark, table, logs_of, output_dir):
+    def archive(logs, as_of, folder):
+        runs = spark.createDataFrame([("app_report", at(as_of))], ["job", "as_of"])
+        return report_archive.run(spark, logs, runs, f"{output_dir}/{folder}")
+
+    # User 4 is in last week's cohort, which the summary alone still knows.
+    later = [feed(4, "03-26"), feed(4, "03-28"), feed(4, "04-08 10:00"), feed(5, "04-08 10:00")]
+    whole, kept = logs_of(EVENTS + later), LogPaths.in_database(table.database)
+    table.catch_up(read_actions(spark, whole, arrivals=True))
+    table.upkeep(AS_OF)
+    assert_same(archive(kept, "04-09", "kept"), archive(whole, "04-09", "whole"))
+    drawn = [charts.read(spark, f"{output_dir}/{name}") for name in ("kept", "whole")]
+    assert_same(*(points.drop("edition") for points in drawn))
+    assert drawn[0].where("series = 'feed/previous' AND y = 1").count() == 2
+    with pytest.raises(ExpiredDays, match="Serve runs before the upkeep"):
+        archive(kept, "04-08 10:00", "early")
+
+
 def test_large_parts_are_not_rewritten(table, actions_of):
     table.catch_up(actions_of(EVENTS[2:]))
     written = data_files(table.output_dir)
@@ -84,6 +121,8 @@ def test_a_stop_neither_loses_nor_doubles_rows(spark, table, actions_of, owner,
         patch.setattr(owner, step, lambda *given, **named: works_once.pop()(*given, **named))
         table.upkeep(AS_OF)
     assert spark.table(f"{table.database}.actions").count() == len(EVENTS)
+    history = read_history(spark, LogPaths.in_database(table.database), date(2025, 4, 6))
+    assert (1, date(2025, 3, 30)) in rows(history, "user_id", "day")
 
     table.catch_up(actions_of(EVENTS + LATE))
     table.upkeep(AS_OF)
@@ -109,8 +148,11 @@ def test_the_jobs_say_the_same_after_upkeep(spark, table, sample_dir, tmp_path):
         assert_same(*(alerts.run(spark, AS_OF, logs, folder) for logs in (kept, whole)))
 
     def same_app_report(folder):
-        figures = command("app-report", kept, "--expired-days", f"{table.database}.expired_days")
+        figures = command("app-report", kept)
         assert_same(figures, app_report.run(spark, AS_OF, whole, folder))
+        assert rows(figures.where("metric = 'new_users' AND scope = 'app'"), "yesterday") == [(38,)]
+        drawn = (charts.read(spark, place) for place in (table.output_dir, folder))
+        assert_same(*(points.drop("edition", "as_of") for points in drawn))
 
     checks = same_feed_report, same_alerts, same_app_report
     for_each(lambda check: check(str(tmp_path / check.__name__)), *checks)

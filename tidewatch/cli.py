@@ -14,16 +14,28 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.functions.events import SERVICES
-from tidewatch.jobs import alerts, app_report, feed_report, ingest, rollups, source_history, tuning
+from tidewatch.jobs import (
+    alerts,
+    app_report,
+    feed_report,
+    ingest,
+    report_archive,
+    report_delivery,
+    rollups,
+    source_history,
+    tuning,
+)
 from tidewatch.jobs.upkeep import ActionsTable
 from tidewatch.operators.detector import DEFAULT_DETECTOR
 from tidewatch.operators.intraday import METRICS
 from tidewatch.plans.catalog import all_plans
 from tidewatch.session import build_session
+from tidewatch.sinks import charts, outbox
 from tidewatch.sinks.outbox import DEFAULT_CHANNEL
 from tidewatch.sources import exports
 from tidewatch.sources.database import DEFAULT_SLICES, Connection
 from tidewatch.sources.logs import LogPaths, query_log, read_actions
+from tidewatch.sources.settings import read_destinations, read_job_runs
 from tidewatch.streaming import closed_quarters
 from tidewatch.streaming.arrivals import Arrivals
 from tidewatch.streaming.catalog import STREAMS
@@ -69,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
         "--output-dir": {"required": True, "help": "the folder for the job's tables"},
         "--channel": {"default": DEFAULT_CHANNEL, "help": "where the messages should go"},
         "--approx": {"action": "store_true", "help": "estimate the active users"},
+        "--job-runs": {"required": True, "help": "the scheduler's log"},
         "--as-of": {
             "type": datetime.fromisoformat,
             "default": datetime.now(timezone.utc),
@@ -89,9 +102,16 @@ def _parser() -> argparse.ArgumentParser:
     logs, publishing = ("--feed", "--messages"), ("--output-dir", "--as-of", "--channel")
     add("feed-report", _feed_report, "--feed", *publishing, "--approx")
     app = add("app-report", _app_report, *logs, *publishing, "--approx")
-    history = app.add_mutually_exclusive_group()
-    history.add_argument("--use-rollup", action="store_true", help="take old days from user_days")
-    history.add_argument("--expired-days", help="the catalog's summary of days that the logs lack")
+    app.add_argument("--use-rollup", action="store_true", help="take old days from user_days")
+
+    scheduled = *logs, "--job-runs", "--output-dir", "--approx"
+    add("archive-reports", _archive_reports, *scheduled, "--channel")
+    deliver = add("deliver-reports", _deliver_reports, *scheduled)
+    deliver.add_argument("--destinations", required=True, help="the table of each job's channels")
+    deliver.add_argument("--again", action="store_true", help="also serve runs that were served")
+    for reader in (add("outbox", _outbox, "--output-dir"), add("charts", _charts, "--output-dir")):
+        reader.add_argument("--job")
+        reader.add_argument("--product")
 
     alerting = add("alerts", _alerts, *logs, *publishing)
     alerting.add_argument("--metrics", nargs="+", choices=METRICS, default=METRICS)
@@ -132,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = add("sql", _sql, *logs)
     sql.add_argument("query")
+    sql.add_argument("--since", type=date.fromisoformat, help="earlier days may have expired")
     sql.add_argument("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
     plan = add("plan", _plan)
@@ -158,8 +179,6 @@ def _app_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         if not rollup.locations():
             raise ValueError(f"{options.output_dir} holds no user_days table yet")
         user_days, rolled_up_to = rollup.read(), rollups.applied_through(rollup)
-    elif options.expired_days is not None:
-        user_days = spark.table(options.expired_days)
     return app_report.run(
         spark,
         options.as_of,
@@ -172,6 +191,37 @@ def _app_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
 
 
+def _archive_reports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Archive the figures, message and charts of every report run that the archive lacks."""
+    job_runs = read_job_runs(spark, options.job_runs)
+    return report_archive.run(
+        spark, _logs(options), job_runs, options.output_dir, options.channel, options.approx
+    )
+
+
+def _deliver_reports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Deliver every report run that is not yet served to its destinations, with its charts."""
+    return report_delivery.run(
+        spark,
+        _logs(options),
+        read_job_runs(spark, options.job_runs),
+        read_destinations(spark, options.destinations),
+        options.output_dir,
+        options.approx,
+        options.again,
+    )
+
+
+def _outbox(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show the current messages."""
+    return outbox.read(spark, options.output_dir, options.job, options.product)
+
+
+def _charts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show the points of the current charts."""
+    return charts.read(spark, options.output_dir, options.job, options.product)
+
+
 def _alerts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Check the newest closed quarter hour and publish its alerts."""
     settings = options
@@ -256,7 +306,8 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run Spark SQL in which {log} is both logs and :name is a bound value."""
-    return query_log(read_actions(spark, _logs(options)), options.query, **dict(options.bind))
+    actions = read_actions(spark, _logs(options), since=options.since)
+    return query_log(actions, options.query, **dict(options.bind))
 
 
 def _plan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -92,6 +92,11 @@ def midnight(calendar_day: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(calendar_day).cast("long") * (DAY // SECOND))
 
 
+def hour_start(calendar_day: Column | str, hour: Column) -> Column:
+    """The instant at which an hour of a UTC date begins."""
+    return period(period_number(midnight(calendar_day), HOUR) + hour, HOUR)
+
+
 def monday(calendar_day: Column | str) -> Column:
     """The Monday of a date's week."""
     return F.date_sub(calendar_day, F.weekday(calendar_day))

@@ -12,11 +12,11 @@ from tidewatch.functions import utc
 from tidewatch.operators import alerts, intraday, periods
 from tidewatch.operators.detector import DEFAULT_DETECTOR, Detector
 from tidewatch.sinks import charts, outbox
+from tidewatch.sinks.editions import Edition
 from tidewatch.sources.logs import LogPaths, read_actions
 from tidewatch.workspace import materialize
 
 JOB = "alerts"
-CHART_AXIS = "timestamp"
 
 
 def run(
@@ -36,13 +36,15 @@ def run(
     total outage goes unnoticed; with `fill_gaps` it counts as a point of zeros.
     """
     detector = Detector(iqr_factor, history)
-    series = materialize(run_series(read_actions(spark, logs), as_of, metrics, fill_gaps))
+    actions = read_actions(spark, logs, since=periods.yesterday(as_of))
+    series = materialize(run_series(actions, as_of, metrics, fill_gaps))
     verdicts = materialize(alerts.latest_verdicts(series, detector))
     messages = alerts.raised(verdicts).select(
         F.col("metric").alias("subject"), "message", outbox.figures(*alerts.FIGURES)
     )
-    publish_chart(series, as_of, output_dir, detector)
-    outbox.publish_run(messages, output_dir, JOB, as_of, channel, outbox.MARKDOWN)
+    with Edition.next(spark, output_dir) as edition:
+        write_chart(edition, series, as_of, detector)
+        outbox.write_run(edition, messages, JOB, as_of, channel, outbox.MARKDOWN)
     return alerts.with_change(verdicts)
 
 
@@ -63,9 +65,9 @@ def run_series(
     return intraday.as_series(points).where(F.col("metric").isin(*metrics))
 
 
-def publish_chart(
-    series: DataFrame, as_of: datetime, output_dir: str, detector: Detector = DEFAULT_DETECTOR
-) -> DataFrame:
-    """Store the value and band of each alerting metric under the run's name, and return them."""
+def write_chart(
+    edition: Edition, series: DataFrame, as_of: datetime, detector: Detector = DEFAULT_DETECTOR
+) -> None:
+    """Add the value and band of each alerting metric to an edition, under the run's name."""
     lines = alerts.chart_series(detector.chart_band(series, ["metric"]))
-    return charts.publish(lines, output_dir, JOB, outbox.run_name(as_of))
+    charts.write_run(edition, charts.on_time_axis(lines), JOB, as_of, outbox.run_name(as_of))

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators import app_report, periods
 from tidewatch.sinks import charts, outbox
-from tidewatch.sources.logs import LogPaths, read_actions
+from tidewatch.sinks.editions import Edition
+from tidewatch.sources.logs import LogPaths, read_history
 from tidewatch.workspace import cached, materialize
 
 JOB = "app_report"
-CHART_AXIS = "string"
 
 
 def run(
@@ -30,34 +30,35 @@ def run(
 
     Returns the published figures. History is scanned and divided by user once, for the text and the
     chart together. Given the stored `user_days` and the arrival that they are `rolled_up_to`, only
-    the last two weeks and later arrivals are read from the logs. `approx` estimates active users.
+    the last two weeks and later arrivals are read from the logs. Catalog tables whose old days have
+    expired bring their own summary. `approx` estimates the active users in text and chart.
     """
-    actions = read_actions(spark, logs, arrivals=rolled_up_to is not None)
+    actions = read_history(spark, logs, periods.first_compared_day(as_of), rolled_up_to is not None)
     days = app_report.recent_days(actions, as_of, user_days, rolled_up_to)
     with cached(app_report.by_user(days, as_of)) as activity:
         # Once the cache is filled its partitioning is known, and no step shuffles users again.
         activity.count()
         figures = materialize(app_report.figures(activity, as_of, "count", approx))
-        publish_chart(activity, actions, as_of, output_dir)
-    publish_text(figures, as_of, output_dir, channel)
+        with Edition.next(spark, output_dir) as edition:
+            write_chart(edition, activity, actions, as_of, approx)
+            write_text(edition, figures, as_of, channel)
     return figures
 
 
-def publish_text(
-    figures: DataFrame, as_of: datetime, output_dir: str, channel: str = outbox.DEFAULT_CHANNEL
+def write_text(
+    edition: Edition, figures: DataFrame, as_of: datetime, channel: str = outbox.DEFAULT_CHANNEL
 ) -> DataFrame:
-    """Word the `figures`, publish the lines as one plain-text message, and return the lines."""
+    """Word the `figures`, add the lines to an edition as one plain message, and return them."""
     lines = app_report.lines(figures, F.lit(periods.yesterday(as_of)))
     subject = F.lit(periods.yesterday(as_of).isoformat())
     message = app_report.message(lines).withColumn("subject", subject)
-    outbox.publish_run(message, output_dir, JOB, as_of, channel, outbox.PLAIN)
+    outbox.write_run(edition, message, JOB, as_of, channel, outbox.PLAIN)
     return lines
 
 
-def publish_chart(
-    activity: DataFrame, actions: DataFrame, as_of: datetime, output_dir: str
-) -> DataFrame:
-    """Store the report's four panels under yesterday's date, and return them."""
-    name = periods.yesterday(as_of).isoformat()
-    points = app_report.chart_series(activity, actions, as_of)
-    return charts.publish(points, output_dir, JOB, name).drop("position")
+def write_chart(
+    edition: Edition, activity: DataFrame, actions: DataFrame, as_of: datetime, approx: bool = False
+) -> None:
+    """Add the report's four panels to an edition, under yesterday's date."""
+    points = app_report.chart_series(activity, actions, as_of, approx)
+    charts.write_run(edition, points, JOB, as_of, periods.yesterday(as_of).isoformat())

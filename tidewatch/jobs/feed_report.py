@@ -7,14 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.functions import utc
 from tidewatch.functions.events import FEED
 from tidewatch.operators import feed_report, periods
 from tidewatch.sinks import charts, outbox
+from tidewatch.sinks.editions import Edition
 from tidewatch.sources.logs import Log, read_log
 from tidewatch.workspace import materialize
 
 JOB = "feed_report"
-CHART_AXIS = "date"
 
 
 def run(
@@ -30,7 +31,7 @@ def run(
     Returns the seven days' metrics, with the published `message` on yesterday's row. If yesterday
     has no rows, nothing is published. With `approx`, users are estimated.
     """
-    actions = read_log(spark, feed_log, FEED)
+    actions = read_log(spark, feed_log, FEED, since=utc.days_before(as_of, feed_report.REPORT_DAYS))
     week = materialize(feed_report.recent_metrics(actions, as_of, approx=approx))
     report = feed_report.with_headline(week, as_of)
     headline = report.where(F.col("message").isNotNull()).select(
@@ -39,13 +40,13 @@ def run(
         outbox.figures(*feed_report.METRICS),
     )
     if not headline.isEmpty():
-        # The chart goes first, so that whoever picks up the message finds it.
-        publish_chart(week, as_of, output_dir)
-        outbox.publish_run(headline, output_dir, JOB, as_of, channel, outbox.MARKDOWN)
+        with Edition.next(spark, output_dir) as edition:
+            write_chart(edition, week, as_of)
+            outbox.write_run(edition, headline, JOB, as_of, channel, outbox.MARKDOWN)
     return report.orderBy("date")
 
 
-def publish_chart(week: DataFrame, as_of: datetime, output_dir: str) -> DataFrame:
-    """Store the chart of the `week`'s daily metrics under yesterday's date, and return it."""
-    name = periods.yesterday(as_of).isoformat()
-    return charts.publish(feed_report.chart_series(week), output_dir, JOB, name)
+def write_chart(edition: Edition, week: DataFrame, as_of: datetime) -> None:
+    """Add the chart of the `week`'s daily metrics to an edition, under yesterday's date."""
+    points = charts.on_time_axis(feed_report.chart_series(week))
+    charts.write_run(edition, points, JOB, as_of, periods.yesterday(as_of).isoformat())

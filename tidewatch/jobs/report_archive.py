@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewatch.functions import events, utc
-from tidewatch.jobs import app_report as app_job
-from tidewatch.jobs import feed_report as feed_job
-from tidewatch.operators import app_report, feed_report, periods, report_history, schedule
-from tidewatch.operators.report_history import RUN
-from tidewatch.sinks import charts, outbox, served, tables
-from tidewatch.sources.logs import LogPaths, read_actions
+from tidewatch.jobs import past_runs
+from tidewatch.operators import schedule
+from tidewatch.sinks import outbox, served, tables
+from tidewatch.sources.logs import LogPaths
 from tidewatch.workspace import materialize
 
 NAME = "report_archive"
@@ -25,48 +22,18 @@ def run(
     job_runs: DataFrame,
     output_dir: str,
     channel: str = outbox.DEFAULT_CHANNEL,
+    approx: bool = False,
 ) -> DataFrame:
     """Store the figures, charts and message of each run not yet served; return all figures.
 
     Every output is replaced run by run, and runs are recorded last, so a retry leaves one copy.
+    `approx` estimates the active users of both reports.
     """
-    runs = schedule.distinct_runs(job_runs, [feed_job.JOB, app_job.JOB])
+    runs = schedule.distinct_runs(job_runs, past_runs.JOBS)
     due = materialize(served.pending(runs, output_dir, NAME))
     if not due.isEmpty():
-        _archive(read_actions(spark, logs, arrivals=True), due, output_dir, channel)
-        served.record(due, output_dir, NAME)
+        reports = past_runs.compose(spark, logs, due, approx)
+        figures = reports.figures.withColumn("run", outbox.run_names())
+        tables.replace_partitions(figures, f"{output_dir}/{NAME}", ["job", "run"], tiny=True)
+        reports.publish(due.withColumn("channel", F.lit(channel)), output_dir, NAME)
     return tables.read_table(spark, f"{output_dir}/{NAME}", StructType.fromDDL(SCHEMA))
-
-
-def _archive(actions: DataFrame, runs: DataFrame, output_dir: str, channel: str) -> None:
-    is_feed = F.col("job") == feed_job.JOB
-    seen = materialize(report_history.as_seen(actions, runs))
-    weeks = materialize(report_history.feed_weeks(seen.where(is_feed)))
-    figures = materialize(report_history.app_figures(seen, runs.where(~is_feed)))
-
-    feed_figures = weeks.unpivot([*RUN, "date"], list(feed_report.METRICS), "metric", "value")
-    feed_figures = feed_figures.select(*RUN, "date", F.lit(events.FEED), "metric", "value")
-    rows = figures.drop("back").union(feed_figures).withColumn("run", outbox.run_names())
-    tables.replace_partitions(rows, f"{output_dir}/{NAME}", outbox.LAYOUT, tiny=True)
-
-    app_points = report_history.app_charts(seen.where(~is_feed))
-    charts.publish_runs(feed_report.chart_series(weeks, RUN), output_dir, feed_job.JOB)
-    charts.publish_runs(app_points, output_dir, app_job.JOB)
-
-    headlines = weeks.where(F.col("back") == 1).select(*RUN, feed_report.headline())
-    envelope = {
-        "subject": F.date_sub(utc.day("as_of"), 1).cast("string"),
-        "channel": F.lit(channel),
-        "text_format": F.when(is_feed, outbox.MARKDOWN).otherwise(outbox.PLAIN),
-    }
-    outbox.publish(_app_messages(figures).union(headlines).withColumns(envelope), output_dir, runs)
-
-
-def _app_messages(figures: DataFrame) -> DataFrame:
-    cells = (
-        F.max(F.when(F.col("back") == back, F.col("value"))).alias(period)
-        for period, back in zip(app_report.PERIODS, periods.COMPARED_DAYS.values())
-    )
-    compared = figures.groupBy(*RUN, "metric", "scope").agg(*cells)
-    lines = app_report.lines(compared, F.date_sub(utc.day("as_of"), 1), by=RUN)
-    return app_report.message(lines, RUN)

@@ -11,6 +11,7 @@ from tidewatch.operators import filters, schedule
 from tidewatch.operators.detector import DEFAULT_DETECTOR, Detector
 from tidewatch.operators.feed_report import headline
 from tidewatch.sinks import outbox, served, tables
+from tidewatch.sinks.editions import Edition
 from tidewatch.workspace import materialize
 
 DIGESTS = "report_digests"
@@ -52,10 +53,12 @@ def serve_reports(
         F.when(is_feed, feed_digest).otherwise(app_digest).alias("message"),
         outbox.figures("dau", "activity"),
     )
-    outbox.publish(materialize(messages), output_dir, due)
-    served.record(due, output_dir, DIGESTS)
+    if not due.isEmpty():
+        with Edition.next(spark, output_dir, DIGESTS) as edition:
+            outbox.write(edition, messages, due)
+        served.record(due, output_dir, DIGESTS)
 
-    published = outbox.read(spark, output_dir).join(runs, run, "left_semi")
+    published = outbox.read(spark, output_dir, product=DIGESTS).join(runs, run, "left_semi")
     return published.select(
         *run,
         "channel",

@@ -19,9 +19,10 @@ from tidewatch.functions import events, utc
 from tidewatch.functions.numeric import totals
 from tidewatch.jobs.rollups import BATCH_PREFIX, USER_DAY, weekly_batches
 from tidewatch.operators.app_report import LOOKBACK_DAYS
-from tidewatch.sinks.catalog import define_view, publish_days
+from tidewatch.sinks.catalog import define_view, publish_days, set_view_properties
 from tidewatch.sinks.files import Folder
 from tidewatch.sinks.versioned import VersionedTable
+from tidewatch.sources.expiry import Expiry
 from tidewatch.sources.logs import LogPaths
 
 ACTIONS = (
@@ -41,8 +42,8 @@ class ActionsTable:
     """Both logs stored under `output_dir` and named in `database`, for one writer at a time.
 
     The database gets `actions`, its two halves `feed_actions` and `message_actions`, and the
-    summary `expired_days`. Jobs take the halves as their logs; the app report also needs the
-    summary as its `user_days`, to know who is not new.
+    summary `expired_days`. Jobs take the halves as their logs. Once days have expired, the
+    properties of all three say so and name the summary; see `sources.expiry`.
     """
 
     spark: SparkSession
@@ -122,15 +123,32 @@ class ActionsTable:
         return [p for p in dated if _day(p) < _day(limit) and _arrival(p) <= _arrival(limit)]
 
     def _publish(self) -> None:
-        """Point the catalog at the latest commits; the summary first, so that no user turns new."""
+        """Point the catalog at the latest commits.
+
+        Rows leave last, after the summary has them and the views say so; no user ever turns new.
+        """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        tables = ("expired_days", SUMMARY, self._summary()), ("actions", ACTIONS, self._raw())
-        for name, schema, table in tables:
-            days = {uri: _day(part) for part, uri in table.uris().items()}
-            publish_days(self.spark, f"{self.database}.{name}", schema, self._home(name), days)
-        for service, name in LogPaths.in_database(self.database).by_service().items():
+        halves, stated = LogPaths.in_database(self.database).by_service(), self._properties()
+        self._publish_table("expired_days", SUMMARY, self._summary(), {})
+        for name in halves.values():
+            set_view_properties(self.spark, name, stated)
+        self._publish_table("actions", ACTIONS, self._raw(), stated)
+        for service, name in halves.items():
             query = f"SELECT * FROM {self.database}.actions WHERE service = '{service}'"
-            define_view(self.spark, name, query)
+            define_view(self.spark, name, query, stated)
+
+    def _publish_table(
+        self, name: str, schema: str, table: VersionedTable, stated: dict[str, str]
+    ) -> None:
+        days = {uri: _day(part) for part, uri in table.uris().items()}
+        publish_days(self.spark, f"{self.database}.{name}", schema, self._home(name), days, stated)
+
+    def _properties(self) -> dict[str, str]:
+        if (limit := self._summary().last_batch(EXPIRY_PREFIX)) is None:
+            return {}
+        first_raw_day = date.fromisoformat(max(self._summary().locations())) + utc.DAY
+        last_arrival = utc.from_micros(_arrival(limit))
+        return Expiry(f"{self.database}.expired_days", first_raw_day, last_arrival).properties()
 
     def _raw(self, arrival: str = "") -> VersionedTable:
         """Return the raw rows' table, which names the parts that it writes after `arrival`."""

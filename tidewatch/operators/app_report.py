@@ -134,16 +134,21 @@ def message(report_lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return report_lines.groupBy(*by).agg(F.array_join(ordered["line"], "\n").alias("message"))
 
 
-def chart_series(activity: DataFrame, actions: DataFrame, as_of: datetime) -> DataFrame:
+def chart_series(
+    activity: DataFrame, actions: DataFrame, as_of: datetime, approx: bool = False
+) -> DataFrame:
     """Return `panel, series, x, y` for acquisition per service, retention and hourly users.
 
-    `position` orders a series in time. Only the hourly panel goes back to the raw `actions`, and
-    only for one day.
+    `time` starts the day or hour that a point measures. Only the hourly panel goes back to the raw
+    `actions`, and only for one day. With `approx`, retained and hourly users are estimated.
     """
+    retention = sketches.first_week_retention if approx else cohorts.cohort_retention
+    hourly = sketches.hourly_active_by_os if approx else audience.hourly_active_by_os
+    one_day = filters.identified(filters.on_days(actions, [periods.yesterday(as_of)]))
     return (
         _acquisition_panels(activity, as_of)
-        .unionByName(_retention_panel(activity, as_of))
-        .unionByName(_hourly_panel(actions, as_of))
+        .unionByName(_retention_panel(retention(activity), as_of))
+        .unionByName(_hourly_panel(hourly(one_day)))
     )
 
 
@@ -151,33 +156,30 @@ def _acquisition_panels(activity: DataFrame, as_of: datetime) -> DataFrame:
     bars = (
         audience.acquisition_by_source(activity, as_of)
         .where(F.col("period").isNotNull())
-        .withColumn("offset", F.datediff("start_date", F.lit(utc.days_before(as_of, 0))))
-        .unpivot(["service", "period", "offset"], list(events.SOURCES), "source", "users")
+        .unpivot(["service", "period", "start_date"], list(events.SOURCES), "source", "users")
     )
     panel = F.concat(F.lit("acquisition_"), "service")
-    return _points(bars, panel, F.col("source"), "period", "users", "offset")
+    return _points(bars, panel, F.col("source"), "period", "users", utc.midnight("start_date"))
 
 
-def _retention_panel(activity: DataFrame, as_of: datetime) -> DataFrame:
-    curves = cohorts.week_over_week(cohorts.cohort_retention(activity), as_of)
-    series = F.concat_ws("/", "service", "week")
-    return _points(curves, F.lit("retention"), series, "short_date", "norm_retention", "age")
+def _retention_panel(retention: DataFrame, as_of: datetime) -> DataFrame:
+    curves = cohorts.week_over_week(retention, as_of)
+    series, time = F.concat_ws("/", "service", "week"), utc.midnight("day")
+    return _points(curves, F.lit("retention"), series, "short_date", "norm_retention", time)
 
 
-def _hourly_panel(actions: DataFrame, as_of: datetime) -> DataFrame:
-    one_day = filters.on_days(actions, [periods.yesterday(as_of)])
-    hours = audience.hourly_active_by_os(filters.identified(one_day))
-    series = F.concat_ws("/", "service", "os")
-    return _points(hours, F.lit("hourly"), series, "hour", "active_users", "hour")
+def _hourly_panel(hours: DataFrame) -> DataFrame:
+    series, time = F.concat_ws("/", "service", "os"), utc.hour_start("day", F.col("hour"))
+    return _points(hours, F.lit("hourly"), series, "hour", "active_users", time)
 
 
 def _points(
-    rows: DataFrame, panel: Column, series: Column, x: str, y: str, position: str
+    rows: DataFrame, panel: Column, series: Column, x: str, y: str, time: Column
 ) -> DataFrame:
     return rows.select(
         panel.alias("panel"),
         series.alias("series"),
         F.col(x).cast("string").alias("x"),
         F.col(y).cast("double").alias("y"),
-        F.col(position).alias("position"),
+        time.alias("time"),
     )

@@ -25,6 +25,11 @@ def compared_days(as_of: date | datetime) -> dict[str, date]:
     return {name: utc.days_before(as_of, offset) for name, offset in COMPARED_DAYS.items()}
 
 
+def first_compared_day(as_of: date | datetime) -> date:
+    """Return the earliest day whose rows a report counts."""
+    return min(compared_days(as_of).values())
+
+
 def period_label(day: Column | str, as_of: date | datetime) -> Column:
     """The name of a compared day; null for any other day."""
     return text.lookup({value: name for name, value in compared_days(as_of).items()}, day)

@@ -8,6 +8,7 @@ of the calendar's size, and each run adds up those that held at its time.
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,7 @@ from tidewatch.functions import events, text, utc
 from tidewatch.functions.numeric import round_half_even, sum_if, totals
 from tidewatch.operators import app_report, audience, feed_report, filters, periods, schedule
 from tidewatch.operators.cohorts import FIRST_WEEK
+from tidewatch.operators.sketches import THETA_BITS
 from tidewatch.workspace import materialize
 
 RUN = ["job", "as_of"]
@@ -29,30 +31,44 @@ COUNTS = (
 )
 
 
-def as_seen(actions: DataFrame, runs: DataFrame) -> DataFrame:
-    """Return the number `n` of each `FACT` that each of `runs` saw, `back` days before its own."""
-    first_run = utc.from_micros(runs.agg(F.min(F.unix_micros("as_of"))).first()[0] or 0)
+def first_run(runs: DataFrame) -> datetime:
+    """Return the earliest `as_of` of `runs`."""
+    return utc.from_micros(runs.agg(F.min(F.unix_micros("as_of"))).first()[0] or 0)
+
+
+def as_seen(actions: DataFrame, runs: DataFrame, approx: bool = False) -> DataFrame:
+    """Return the number `n` of each `FACT` that each of `runs` saw, `back` days before its own.
+
+    With `approx`, the facts that a user was active, on a day or in an hour, are gathered in one
+    sketch per pair of ticks. A run merges those, and hourly users are never shuffled one by one.
+    """
+    first = first_run(runs)
     # No run tells apart the ticks before the first, or the days before those that it shows.
     folded = {
-        "tick": F.greatest("tick", utc.instant(first_run - utc.SECOND)),
-        "day": F.greatest("day", F.lit(utc.days_before(first_run, app_report.LOOKBACK_DAYS + 1))),
+        "tick": F.greatest("tick", utc.instant(first - utc.SECOND)),
+        "day": F.greatest("day", F.lit(utc.days_before(first, app_report.LOOKBACK_DAYS + 1))),
     }
     rows = schedule.with_tick(filters.timed(actions), schedule.run_ticks(runs)).withColumns(folded)
-    recent = rows.where(F.col("time") >= utc.instant(periods.yesterday(first_run)))
+    recent = rows.where(F.col("time") >= utc.instant(periods.yesterday(first)))
     arrivals = materialize(
         rows.groupBy("service", "user_id", "source", "day", F.col("tick").alias("since")).agg(
             F.count("*").alias("rows"), events.views(), events.likes()
         )
     )
     known = arrivals.where(events.has_user())
-    kinds = _row_facts(arrivals), *_user_facts(known), _starts(known), _hourly_users(recent)
-    facts = reduce(DataFrame.union, kinds).groupBy(*FACT, "since", "until").agg(*totals("n"))
+    kinds = _row_facts(arrivals), *_user_facts(known), _starts(known), _hourly_users(recent, approx)
+    per_tick, per_run = totals("n"), F.sum("n")
+    if approx:
+        sketch = F.theta_sketch_agg("active", THETA_BITS).alias("sketch")
+        per_tick = sum_if(F.isnull("active"), "n").alias("n"), sketch
+        per_run += F.theta_sketch_estimate(F.theta_union_agg("sketch", THETA_BITS))
+    facts = reduce(DataFrame.union, kinds).groupBy(*FACT, "since", "until").agg(*per_tick)
 
     back = F.explode(F.sequence(F.lit(1), F.lit(app_report.LOOKBACK_DAYS)))
     days = runs.withColumn("back", back).withColumn("day", F.date_sub(utc.day("as_of"), "back"))
     as_of = F.col("as_of")
     holds = (F.col("since") < as_of) & (F.coalesce("until", as_of) >= as_of)
-    return days.join(facts, "day").where(holds).groupBy(*RUN, "back", *FACT).agg(*totals("n"))
+    return days.join(facts, "day").where(holds).groupBy(*RUN, "back", *FACT).agg(per_run.alias("n"))
 
 
 def feed_weeks(seen: DataFrame) -> DataFrame:
@@ -86,10 +102,10 @@ def app_charts(seen: DataFrame) -> DataFrame:
     period = text.lookup({days: name for name, days in periods.COMPARED_DAYS.items()}, back)
     acquisition = (
         seen.where(panel.startswith("acquisition") & period.isNotNull())
-        .groupBy(*RUN, "panel", "back")
+        .groupBy(*RUN, "panel", "back", "day")
         .agg(*(sum_if(F.col("series") == source, "n").alias(source) for source in events.SOURCES))
-        .unpivot([*RUN, "panel", "back"], None, "series", "n")
-        .select(*RUN, "panel", "series", period, "n", -back)
+        .unpivot([*RUN, "panel", "back", "day"], None, "series", "n")
+        .select(*RUN, "panel", "series", period, "n", utc.midnight("day"))
     )
     week = text.lookup({FIRST_WEEK: "current", 2 * FIRST_WEEK: "previous"}, back)
     curve = F.array(*(sum_if(F.col("position") == age, "n") for age in range(FIRST_WEEK)))
@@ -97,16 +113,17 @@ def app_charts(seen: DataFrame) -> DataFrame:
     share = round_half_even(F.col("n") / F.col("curve")[0], 4)
     retention = (
         seen.where((panel == "retention") & week.isNotNull())
-        .groupBy(*RUN, "panel", F.concat_ws("/", "series", week).alias("series"))
+        .groupBy(*RUN, "panel", "day", F.concat_ws("/", "series", week).alias("series"))
         .agg(curve.alias("curve"))
         .select("*", F.posexplode("curve").alias("age", "n"))
-        .select(*RUN, "panel", "series", axis, share, "age")
+        .select(*RUN, "panel", "series", axis, share, utc.midnight(F.date_add("day", "age")))
     )
+    hour = F.col("position")
     hourly = seen.where((panel == "hourly") & (back == 1)).select(
-        *RUN, "panel", "series", F.col("position").cast("string"), "n", "position"
+        *RUN, "panel", "series", hour.cast("string"), "n", utc.hour_start("day", hour)
     )
     points = acquisition.union(retention).union(hourly)
-    return points.toDF(*RUN, "panel", "series", "x", "y", "position")
+    return points.toDF(*RUN, "panel", "series", "x", "y", "time")
 
 
 def _daily(seen: DataFrame) -> DataFrame:
@@ -117,9 +134,12 @@ def _daily(seen: DataFrame) -> DataFrame:
 
 
 def _fact(panel: Column | str, series: Column | str, **given: Column) -> Column:
-    """A struct of `n` facts; by default one, which holds for good from the row's `since`."""
+    """A struct of `n` facts; by default one, which holds for good from the row's `since`.
+
+    A fact that may be estimated names its user as `active`.
+    """
     usual = {"position": 0, "since": F.col("since"), "until": F.lit(None).cast("timestamp"), "n": 1}
-    fields = {"panel": panel, "series": series} | usual | given
+    fields = {"panel": panel, "series": series, "active": F.lit(None).cast("long")} | usual | given
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
@@ -153,10 +173,10 @@ def _user_facts(arrivals: DataFrame) -> list[DataFrame]:
         .withColumn("both", F.when(in_both, F.greatest("feed", "msg")))
         .withColumn("both_until", F.least("feed_until", "msg_until"))
     )
-    figures = []
+    figures, user = [], F.col("user_id")
     for scope in (*events.SERVICES, "both"):
         since, until = F.col(scope), F.col(f"{scope}_until")
-        figures.append(_fact(FIGURES, f"{scope}_dau", since=since))
+        figures.append(_fact(FIGURES, f"{scope}_dau", since=since, active=user))
         figures.append(_fact(FIGURES, f"{scope}_new", since=since, until=until))
 
     visits = days.withColumn("week", F.collect_list(F.struct("day", *events.SERVICES)).over(week))
@@ -165,7 +185,8 @@ def _user_facts(arrivals: DataFrame) -> list[DataFrame]:
         joined, came = F.col(service), F.col(f"visit.{service}")
         since = F.when(joined.isNotNull() & came.isNotNull(), F.greatest(joined, came))
         age, until = F.datediff("visit.day", "day"), F.col(f"{service}_until")
-        returns.append(_fact("retention", service, position=age, since=since, until=until))
+        held = {"since": since, "until": until}
+        returns.append(_fact("retention", service, position=age, active=user, **held))
     return [_facts(days, *figures), _facts(visits.withColumn("visit", F.explode("week")), *returns)]
 
 
@@ -178,8 +199,11 @@ def _starts(arrivals: DataFrame) -> DataFrame:
     return _facts(days.withColumn("until", _earlier_days("since", *member)), start)
 
 
-def _hourly_users(rows: DataFrame) -> DataFrame:
-    hour = utc.period_of_day("time", utc.HOUR).alias("hour")
-    visits = rows.where(events.has_user()).groupBy("service", "os", "day", hour, "user_id")
-    visit = _fact("hourly", F.concat_ws("/", "service", "os"), position=F.col("hour"))
-    return _facts(visits.agg(F.min("tick").alias("since")), visit)
+def _hourly_users(rows: DataFrame, approx: bool) -> DataFrame:
+    """Return who is active in each hour. A sketch takes a user in any number of times."""
+    key = "service", "os", "day", utc.period_of_day("time", utc.HOUR).alias("hour"), "user_id"
+    visits = rows.where(events.has_user()).select(*key, F.col("tick").alias("since"))
+    if not approx:
+        visits = visits.groupBy(visits.columns[:-1]).agg(F.min("since").alias("since"))
+    series = F.concat_ws("/", "service", "os")
+    return _facts(visits, _fact("hourly", series, position=F.col("hour"), active=F.col("user_id")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import events, utc
 from tidewatch.functions.numeric import sum_if, zero_if_null
-from tidewatch.operators import audience, filters
+from tidewatch.operators import audience, cohorts, filters
 from tidewatch.operators.joins import broadcast_if_small
 from tidewatch.workspace import materialize
 
@@ -91,6 +91,20 @@ def daily_audience(activity: DataFrame, weight: str | None = None) -> DataFrame:
     return audience.with_averages(daily)
 
 
+def hourly_active_by_os(actions: DataFrame) -> DataFrame:
+    """Return what `audience.hourly_active_by_os` does, with the users estimated."""
+    hour = utc.period_of_day("time", utc.HOUR).alias("hour")
+    users = _sizes({"active_users": F.theta_sketch_agg("user_id", THETA_BITS)})
+    return filters.timed(actions).groupBy("service", "day", hour, "os").agg(*users)
+
+
+def first_week_retention(activity: DataFrame) -> DataFrame:
+    """Return what `cohorts.cohort_retention` does, with the retained users estimated."""
+    aged = cohorts.with_age(filters.attributed(activity)).where(F.col("age") < cohorts.FIRST_WEEK)
+    users = _sizes({"retained": F.theta_sketch_agg("user_id", THETA_BITS)})
+    return aged.groupBy("service", "cohort_day", "age", "day").agg(*users)
+
+
 def cohort_retention(
     actions: DataFrame, end: date, max_age: int = 28, panel_size: int = PANEL_SIZE
 ) -> DataFrame:

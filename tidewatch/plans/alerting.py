@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewatch.functions import utc
 from tidewatch.jobs import alerts as alert_job
@@ -13,6 +14,8 @@ from tidewatch.operators import accounts, alerts, delivery, filters, incidents,
 from tidewatch.operators.detector import DEFAULT_DETECTOR
 from tidewatch.plans import defaults
 from tidewatch.plans.defaults import ALERT_TIME, HISTORY_START, LOGS_END, TEST_START, TODAY
+from tidewatch.sinks import charts
+from tidewatch.sinks.editions import Edition
 from tidewatch.sources import settings
 from tidewatch.sources.logs import LogPaths
 
@@ -35,7 +38,9 @@ def alert_chart_series(
 ) -> DataFrame:
     """Store and return the value, low and high lines of each metric that alerts in one run."""
     series = alert_job.run_series(defaults.actions(spark, data_dir), as_of)
-    return alert_job.publish_chart(series, as_of, defaults.output(spark, output_dir))
+    with Edition.next(spark, defaults.output(spark, output_dir)) as edition:
+        alert_job.write_chart(edition, series, as_of)
+    return charts.read_edition(edition).select("panel", "series", F.col("time").alias("x"), "y")
 
 
 def scheduled_alerts_replay(

@@ -7,15 +7,18 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.functions import utc
 from tidewatch.functions.events import APP
 from tidewatch.functions.numeric import sum_if
-from tidewatch.jobs import alerts, dashboards, report_archive, scheduled
+from tidewatch.jobs import alerts, dashboards, report_archive, report_delivery, scheduled, upkeep
 from tidewatch.jobs import app_report as app_job
 from tidewatch.jobs import feed_report as feed_job
 from tidewatch.operators import app_report, audience, feed, feed_report, filters, periods
 from tidewatch.plans import defaults
-from tidewatch.plans.defaults import ALERT_TIME, REPORT_TIME, TODAY
+from tidewatch.plans.defaults import ALERT_TIME, LOGS_END, REPORT_TIME, TODAY
 from tidewatch.sinks import charts, outbox
+from tidewatch.sinks.catalog import temporary_database
+from tidewatch.sinks.editions import Edition
 from tidewatch.sources import settings
 from tidewatch.sources.logs import LogPaths, in_catalog
 from tidewatch.workspace import materialize
@@ -36,6 +39,18 @@ def app_report_job(
     return app_job.run(spark, as_of, LogPaths.under(data_dir), defaults.output(spark, output_dir))
 
 
+def app_report_after_upkeep(
+    spark: SparkSession, data_dir: str, as_of: datetime = LOGS_END, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the app report from the names alone of catalog tables whose old days have expired."""
+    output_dir = defaults.output(spark, output_dir)
+    with temporary_database(spark) as database:
+        table = upkeep.ActionsTable(spark, database, output_dir)
+        table.catch_up(defaults.actions(spark, data_dir, arrivals=True))
+        table.upkeep(as_of)
+        return app_job.run(spark, as_of, LogPaths.in_database(database), output_dir)
+
+
 def scheduled_report_outbox(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -57,6 +72,27 @@ def report_archive_job(
         return report_archive.run(spark, names, job_runs, defaults.output(spark, output_dir))
 
 
+def report_delivery_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Deliver each run's whole report to its channels; return their charts' positive points."""
+    output_dir = defaults.output(spark, output_dir)
+    messages = _deliver_reports(spark, data_dir, output_dir)
+    return report_delivery.delivered_points(messages, output_dir).where(F.col("y") > 0)
+
+
+def shared_outbox(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Serve digests, archive and delivery into one folder; return every message's address."""
+    output_dir = defaults.output(spark, output_dir)
+    for product in (scheduled_report_outbox, report_archive_job, _deliver_reports):
+        product(spark, data_dir, output_dir)
+    messages, address = outbox.read(spark, output_dir), ["product", "job", "as_of", "channel"]
+    panels = F.count_distinct(F.when(F.col("y") > 0, F.col("panel"))).alias("panels")
+    drawn = charts.attached_to(messages, output_dir).groupBy(address).agg(panels)
+    listed = messages.select(*address, "subject", "text_format")
+    return listed.join(drawn, address, "left").fillna({"panels": 0})
+
+
 def feed_daily_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -81,8 +117,10 @@ def feed_chart_series(
 ) -> DataFrame:
     """Store and return the labelled points of the feed report's three panels."""
     week = feed_report.recent_metrics(defaults.feed_log(spark, data_dir), as_of)
-    chart = feed_job.publish_chart(week, as_of, defaults.output(spark, output_dir))
-    return chart.drop("y_max_label")
+    with Edition.next(spark, defaults.output(spark, output_dir)) as edition:
+        feed_job.write_chart(edition, week, as_of)
+    day = utc.day("time").alias("x")
+    return charts.read_edition(edition).select("panel", "series", day, "y", "label", "y_max")
 
 
 def app_activity(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
@@ -116,7 +154,8 @@ def app_report_text(
 ) -> DataFrame:
     """Publish the app report's message without its chart, and return its numbered lines."""
     figures = materialize(app_report.figures(defaults.actions(spark, data_dir), as_of))
-    return app_job.publish_text(figures, as_of, defaults.output(spark, output_dir))
+    with Edition.next(spark, defaults.output(spark, output_dir)) as edition:
+        return app_job.write_text(edition, figures, as_of)
 
 
 def app_chart_series(
@@ -125,7 +164,9 @@ def app_chart_series(
     """Store and return the app report's panels: acquisition, retention and hourly users."""
     actions = defaults.actions(spark, data_dir)
     activity = materialize(app_report.by_user(app_report.recent_days(actions, as_of), as_of))
-    return app_job.publish_chart(activity, actions, as_of, defaults.output(spark, output_dir))
+    with Edition.next(spark, defaults.output(spark, output_dir)) as edition:
+        app_job.write_chart(edition, activity, actions, as_of)
+    return charts.read_edition(edition).select("panel", "series", "x", "y")
 
 
 def published_messages(
@@ -133,7 +174,7 @@ def published_messages(
 ) -> DataFrame:
     """Run both reports and the alert check, and return the outbox as a notifier finds it."""
     output_dir = _run_all_jobs(spark, data_dir, as_of, output_dir)
-    return outbox.read(spark, output_dir).drop("run", "figures")
+    return outbox.read(spark, output_dir).drop("product", "edition", "run", "figures")
 
 
 def published_charts(
@@ -141,11 +182,7 @@ def published_charts(
 ) -> DataFrame:
     """Run both reports and the alert check, and return all charts as a dashboard finds them."""
     output_dir = _run_all_jobs(spark, data_dir, as_of, output_dir)
-    feed_chart, app_chart, alert_chart = (
-        charts.read(spark, output_dir, job.JOB, job.CHART_AXIS)
-        for job in (feed_job, app_job, alerts)
-    )
-    return feed_chart.unionByName(app_chart).unionByName(alert_chart)
+    return charts.read(spark, output_dir).select("job", "chart", "panel", "series", "x", "y")
 
 
 def report_restatements(
@@ -156,6 +193,16 @@ def report_restatements(
     return dashboards.restate_figures(actions, end, defaults.output(spark, output_dir))
 
 
+def _deliver_reports(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    return report_delivery.run(
+        spark,
+        LogPaths.under(data_dir),
+        settings.read_job_runs(spark, defaults.table(data_dir, "job_runs")),
+        settings.read_destinations(spark, defaults.table(data_dir, "destinations")),
+        output_dir,
+    )
+
+
 def _run_all_jobs(
     spark: SparkSession, data_dir: str, as_of: datetime, output_dir: str | None
 ) -> str:

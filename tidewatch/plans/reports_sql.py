@@ -66,6 +66,8 @@ SELECT metric, scope, max(value) FILTER (WHERE back = 1) AS yesterday,
 FROM cells GROUP BY metric, scope
 """
 
+APP_REPORT_AFTER_UPKEEP = APP_REPORT_JOB
+
 APP_FIGURES = f"(SELECT metric, yesterday::BIGINT AS n FROM ({APP_REPORT_JOB}) WHERE scope = 'app')"
 APP_ACTIVITY = f"SELECT n AS activity_sum FROM {APP_FIGURES} WHERE metric = 'activity'"
 APP_DAU = f"SELECT n AS dau FROM {APP_FIGURES} WHERE metric = 'dau'"
@@ -238,3 +240,69 @@ SELECT job, as_of, shown, split_part(figure.key, ' ', 1) AS scope, split_part(fi
        round_even(figure.value * 100, 0) / 100
 FROM app_figures WHERE scope <> 'app' OR shown = as_of::DATE - 1
 """
+
+# `addressed` is each report run with each of its channels.
+ADDRESSED = """
+runs AS (
+    SELECT DISTINCT job, make_timestamp(epoch_us(job_runs.as_of)) AS as_of
+    FROM job_runs WHERE job IN ('feed_report', 'app_report')
+),
+addressed AS (
+    SELECT DISTINCT runs.*, coalesce(nullif(channel, ''), 'default') AS channel
+    FROM runs LEFT JOIN destinations ON destinations.job = runs.job AND enabled
+)"""
+
+REPORT_DELIVERY_JOB = f"""
+WITH {ACTIONS}, {ADDRESSED},
+seen AS (
+    SELECT *, as_of::DATE - day AS back FROM runs JOIN timed ON ingested_at < as_of
+    WHERE job = 'app_report' OR (service = 'feed' AND back BETWEEN 1 AND 7)
+),
+feed_days AS (
+    SELECT job, as_of, day, {FEED_METRICS} FROM seen WHERE job = 'feed_report'
+    GROUP BY job, as_of, day QUALIFY max(day) OVER (PARTITION BY as_of) = as_of::DATE - 1
+),
+app AS (FROM seen WHERE job = 'app_report' AND user_id IS NOT NULL),
+starts AS (SELECT job, as_of, service, source, user_id, min(day) AS day FROM app GROUP BY ALL),
+returns AS (
+    SELECT job, as_of, service, as_of::DATE - first_day AS back, day,
+           count(*) / max(count(*)) OVER (PARTITION BY as_of, service, first_day) AS y
+    FROM (SELECT *, min(day) OVER (PARTITION BY as_of, service, user_id) AS first_day
+          FROM (SELECT DISTINCT job, as_of, service, user_id, day FROM app))
+    WHERE back IN (7, 14) AND day < first_day + 7 GROUP BY job, as_of, service, first_day, day
+),
+points(job, as_of, service, chart, series, x, y) AS (
+    SELECT job, as_of, 'feed', 'daily', unnest(['dau', 'views', 'likes', 'ctr']), day::TIMESTAMP,
+           unnest([dau, views, likes, ctr]::DOUBLE[])
+    FROM feed_days
+    UNION ALL
+    SELECT job, as_of, service, 'acquisition', source, day, count(*) FROM starts
+    WHERE source IN ('ads', 'organic') AND as_of::DATE - day IN (1, 2, 8) GROUP BY ALL
+    UNION ALL
+    SELECT job, as_of, service, 'retention', if(back = 7, 'current', 'previous'), day,
+           round_even(y * 10000, 0) / 10000
+    FROM returns
+    UNION ALL
+    SELECT job, as_of, service, 'hourly', os, date_trunc('hour', time), count(DISTINCT user_id)
+    FROM app WHERE back = 1 GROUP BY ALL
+)
+SELECT * FROM addressed JOIN points USING (job, as_of) WHERE y > 0
+"""
+
+SHARED_OUTBOX = f"""
+WITH sent AS (
+    SELECT job, as_of, channel, report_day::VARCHAR AS subject, text_format
+    FROM ({SCHEDULED_REPORT_OUTBOX})
+),
+drawn AS (
+    SELECT job, as_of, count(DISTINCT CASE chart WHEN 'daily' THEN replace(series, 'likes', 'views')
+                                      WHEN 'acquisition' THEN service ELSE chart END) AS panels
+    FROM ({REPORT_DELIVERY_JOB}) GROUP BY ALL
+),
+whole AS (SELECT sent.*, coalesce(panels, 0) AS panels FROM sent LEFT JOIN drawn USING (job, as_of))
+SELECT 'report_delivery' AS product, * FROM whole
+UNION ALL
+SELECT DISTINCT 'report_archive', * REPLACE ('default' AS channel) FROM whole
+UNION ALL
+SELECT 'report_digests', *, 0 FROM sent
+"""

@@ -25,14 +25,35 @@ def temporary_database(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP DATABASE {database} CASCADE")
 
 
-def define_view(spark: SparkSession, name: str, query: str) -> None:
-    """Create a view or alter it in place. Replacing it would leave a moment without one."""
-    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
-    spark.sql(f"{verb} VIEW {name} AS {query}")
+def define_view(
+    spark: SparkSession, name: str, query: str, properties: Mapping[str, str] | None = None
+) -> None:
+    """Create a view or alter it in place. Replacing it would leave a moment without one.
+
+    The `properties` are there no later than the new `query`.
+    """
+    if spark.catalog.tableExists(name):
+        set_view_properties(spark, name, properties)
+        spark.sql(f"ALTER VIEW {name} AS {query}")
+    else:
+        spark.sql(f"CREATE VIEW {name} {_clause(properties)} AS {query}")
+
+
+def set_view_properties(
+    spark: SparkSession, name: str, properties: Mapping[str, str] | None
+) -> None:
+    """Set some properties of a view in one step, if it exists."""
+    if properties and spark.catalog.tableExists(name):
+        spark.sql(f"ALTER VIEW {name} SET {_clause(properties)}")
 
 
 def publish_days(
-    spark: SparkSession, name: str, schema: str, home: str, days: Mapping[str, str | None]
+    spark: SparkSession,
+    name: str,
+    schema: str,
+    home: str,
+    days: Mapping[str, str | None],
+    properties: Mapping[str, str] | None = None,
 ) -> None:
     """Let `name` stand for exactly the Parquet folders in `days`, which gives each one's `day`.
 
@@ -59,11 +80,16 @@ def publish_days(
         folders = {f"folder{i}": wanted[spec] for i, spec in enumerate(new)}
         spark.sql(f"ALTER TABLE {table} ADD {' '.join(clauses)}", **folders)
     current = f"part IN ({', '.join(map(repr, parts.values()))})" if parts else "false"
-    define_view(spark, name, f"SELECT * EXCEPT (part) FROM {table} WHERE {current}")
+    define_view(spark, name, f"SELECT * EXCEPT (part) FROM {table} WHERE {current}", properties)
     if old := sorted(known - wanted.keys()):
         spark.sql(f"ALTER TABLE {table} DROP {', '.join(old)}")
 
 
+def _clause(properties: Mapping[str, str] | None) -> str:
+    pairs = ", ".join(f"{key!r} = {value!r}" for key, value in (properties or {}).items())
+    return f"TBLPROPERTIES ({pairs})" if pairs else ""
+
+
 def _spec(day: str | None, part: str) -> str:
     value = "null" if day in (None, NULL_PARTITION) else repr(day)
     return f"PARTITION (day = {value}, part = {part!r})"

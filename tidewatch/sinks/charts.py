@@ -1,43 +1,75 @@
-"""Chart tables: the points behind each picture, from which any dashboard can draw it.
+"""The chart table: the points behind each picture, from which any dashboard can draw it.
 
-Each job has one table, divided by chart name and panel, with at least `series, x, y`. A series
-is stored in order of `x`, or of a further column `position` where `x` is only a label.
+All jobs share one layout. A chart has a name within its product and job, and is published in the
+same edition as the messages that go with it. A point's `x` is its label on the axis, and `time` the
+start of what it measures; each series is stored in that order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidewatch.functions import utc
-from tidewatch.sinks import outbox, tables
+from tidewatch.sinks import editions, outbox
+from tidewatch.sinks.editions import Edition
+
+CONTENT = "charts"
+# A row without a panel only names a chart that its edition replaces.
+SCHEMA = (
+    "job string, as_of timestamp, chart string, panel string, series string, x string,"
+    " time timestamp, y double, label string, y_max double, y_max_label string"
+)
+
+
+def on_time_axis(points: DataFrame) -> DataFrame:
+    """Turn an `x` that is a date or a timestamp into a label, and add it as `time`."""
+    if ("x", "date") in points.dtypes:
+        return points.withColumns({"time": utc.midnight("x"), "x": F.col("x").cast("string")})
+    return points.withColumns({"time": F.col("x"), "x": utc.formatted("x", "yyyy-MM-dd HH:mm")})
+
+
+def write(edition: Edition, points: DataFrame, names: DataFrame) -> None:
+    """Add `points` to an edition, as all that the charts `names(job, as_of, chart)` show."""
+    series = "job", "chart", "panel", "series"
+    rows = points.unionByName(names, allowMissingColumns=True)
+    edition.write(CONTENT, SCHEMA, rows.repartition(*series).sortWithinPartitions(*series, "time"))
+
+
+def write_run(edition: Edition, points: DataFrame, job: str, as_of: datetime, name: str) -> None:
+    """Add `points(panel, series, x, time, y)` as the whole of one run's chart `name`."""
+    chart = outbox.literals(job=job, as_of=utc.moment(as_of), chart=name)
+    write(edition, points.withColumns(chart), edition.spark.range(0, 1, 1, 1).withColumns(chart))
+
 
+def read(
+    spark: SparkSession, output_dir: str, job: str | None = None, product: str | None = None
+) -> DataFrame:
+    """Read the latest edition of every chart, or of those of one job or product."""
+    rows = editions.read_all(spark, output_dir, CONTENT, SCHEMA, product)
+    if job is not None:
+        rows = rows.where(F.col("job") == job)
+    latest = F.max("edition").over(Window.partitionBy("product", "job", "chart"))
+    current = rows.withColumn("latest", latest).where(F.col("edition") == F.col("latest"))
+    return _points(current.drop("latest"))
 
-def publish(points: DataFrame, output_dir: str, job: str, name: str) -> DataFrame:
-    """Replace the chart `name` by `points`; return what is stored."""
-    path = f"{output_dir}/charts/{job}/chart={name}"
-    ordered = points.repartition("panel", "series").sortWithinPartitions(_order(points))
-    tables.replace_table(ordered, path, ["panel"])
-    return tables.read_table(points.sparkSession, path, points.schema)
 
+def read_edition(edition: Edition) -> DataFrame:
+    """Read the points of one published edition."""
+    return _points(edition.read(CONTENT, SCHEMA))
 
-def publish_runs(points: DataFrame, output_dir: str, job: str) -> None:
-    """Replace the charts of many runs of a job. Each is named after the `as_of` of its points."""
-    named = points.withColumn("chart", outbox.run_names()).drop("job", "as_of")
-    spread = named.repartition(points.sparkSession.sparkContext.defaultParallelism, "chart")
-    writer = spread.sortWithinPartitions("chart", *_order(points)).write.mode("overwrite")
-    writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("chart")
-    writer.parquet(f"{output_dir}/run_charts/{job}")
 
+def attached_to(messages: DataFrame, output_dir: str) -> DataFrame:
+    """Return, for each run and `channel` of some outbox `messages`, the points that came with them.
 
-def read(spark: SparkSession, output_dir: str, job: str, axis: str) -> DataFrame:
-    """Read all of a job's charts, whose `x` is stored under the type `axis`, with `x` as text."""
-    schema = StructType.fromDDL(f"chart string, panel string, series string, x {axis}, y double")
-    points = tables.read_table(spark, f"{output_dir}/charts/{job}", schema)
-    x = utc.formatted("x", "yyyy-MM-dd HH:mm") if axis == "timestamp" else F.col("x").cast("string")
-    return points.withColumn("x", x).select(F.lit(job).alias("job"), "*")
+    They match the text even if a later run has since replaced the chart of that name.
+    """
+    together = ["product", "edition", "job", "as_of"]
+    points = _points(editions.read_all(messages.sparkSession, output_dir, CONTENT, SCHEMA))
+    return messages.select(*together, "channel").distinct().join(points, together)
 
 
-def _order(points: DataFrame) -> list[str]:
-    return ["panel", "series", "position" if "position" in points.columns else "x"]
+def _points(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnotnull("panel"))

@@ -39,10 +39,14 @@ class Folder:
         """Return the last path segment of every match, in order."""
         return [match.getPath().getName() for match in self._matches(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """Return the last of `names(pattern)` without fetching the others."""
+    def last_names(self, pattern: str, count: int) -> list[str]:
+        """Return the last `count` of `names(pattern)` without fetching the others."""
         matches = self._matches(pattern)
-        return matches[-1].getPath().getName() if matches else None
+        return [matches[i].getPath().getName() for i in range(len(matches))[-count:]]
+
+    def last_name(self, pattern: str) -> str | None:
+        """Return the last of `names(pattern)`, if there is any."""
+        return next(iter(self.last_names(pattern, 1)), None)
 
     def read_text(self, name: str) -> str:
         """Return the content of a small file."""

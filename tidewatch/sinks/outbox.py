@@ -1,28 +1,32 @@
 """The outbox: a table of finished messages, from which any notifier can post to chat rooms.
 
-It is divided by job and run. Publishing a run again replaces that run's messages and no others.
+A message belongs to its *address*: the product that made it, the job, the run and the channel. An
+edition names the addresses that it speaks for, and replaces their earlier messages and no others.
+So a digest and an archive of the same run both stay, as do its messages to different channels.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidewatch.functions import utc
-from tidewatch.sinks import tables
+from tidewatch.sinks import editions
+from tidewatch.sinks.editions import Edition
 
 DEFAULT_CHANNEL = "default"
 MARKDOWN = "markdown"
 PLAIN = "plain"
 
+CONTENT = "outbox"
+# A row without a message only names an address; without a channel either, all those of its run.
 SCHEMA = (
     "job string, run string, as_of timestamp, channel string, subject string,"
     " text_format string, message string, figures map<string, double>"
 )
-LAYOUT = ("job", "run")
+RUN = ("product", "job", "run")
 
 
 def run_name(as_of: datetime) -> str:
@@ -41,43 +45,59 @@ def figures(*columns: str) -> Column:
     return F.map_from_arrays(F.lit(list(columns)), values).alias("figures")
 
 
-def read(spark: SparkSession, output_dir: str, job: str | None = None) -> DataFrame:
-    """Read the published messages of one job, or of all."""
-    messages = tables.read_table(spark, _path(output_dir), StructType.fromDDL(SCHEMA))
-    return messages if job is None else messages.where(F.col("job") == job)
-
-
-def publish(messages: DataFrame, output_dir: str, runs: DataFrame) -> None:
-    """Publish `messages` as all that `runs(job, as_of)` have to say.
-
-    A run that has no message now loses those of its earlier attempts.
+def read(
+    spark: SparkSession, output_dir: str, job: str | None = None, product: str | None = None
+) -> DataFrame:
+    """Read the current messages with their `product` and `edition`: all, or those asked for."""
+    rows = editions.read_all(spark, output_dir, CONTENT, SCHEMA, product)
+    if job is not None:
+        rows = rows.where(F.col("job") == job)
+    of_run = F.max(F.when(F.isnull("channel"), F.col("edition"))).over(Window.partitionBy(*RUN))
+    of_address = F.max("edition").over(Window.partitionBy(*RUN, "channel"))
+    return (
+        rows.withColumn("latest", of_run)
+        .withColumn("latest", F.greatest("latest", of_address))
+        .where((F.col("edition") == F.col("latest")) & F.isnotnull("message"))
+        .drop("latest")
+    )
+
+
+def write(edition: Edition, messages: DataFrame, addresses: DataFrame) -> None:
+    """Add `messages` to an edition, as all that there is to say to `addresses`.
+
+    Those are rows of `job, as_of, channel`; without that last column, they stand for all channels.
+    An address that has no message now loses those of earlier attempts.
     """
-    rows = messages.withColumn("run", run_names()).to(StructType.fromDDL(SCHEMA))
-    covering = runs.withColumn("run", run_names())
-    tables.replace_partitions(rows, _path(output_dir), LAYOUT, covering, tiny=True)
+    rows = messages.unionByName(addresses, allowMissingColumns=True)
+    edition.write(CONTENT, SCHEMA, rows.withColumn("run", run_names()))
 
 
-def publish_run(
-    messages: DataFrame, output_dir: str, job: str, as_of: datetime, channel: str, text_format: str
+def write_run(
+    edition: Edition, messages: DataFrame, job: str, as_of: datetime, channel: str, text_format: str
 ) -> None:
-    """Publish `messages(subject, message, figures)` as all that one run has to say."""
-    run = _literals(job=job, as_of=utc.moment(as_of))
-    addressed = messages.withColumns(run | _literals(channel=channel, text_format=text_format))
-    publish(addressed, output_dir, messages.sparkSession.range(1).withColumns(run))
+    """Add `messages(subject, message, figures)` as all that one run has to say to one channel."""
+    address = literals(job=job, as_of=utc.moment(as_of), channel=channel)
+    addressed = messages.withColumns(address | literals(text_format=text_format))
+    write(edition, addressed, edition.spark.range(0, 1, 1, 1).withColumns(address))
+
+
+def write_batch(edition: Edition, messages: DataFrame, channel: str) -> None:
+    """Add the Markdown `messages(as_of, subject, message, figures)` to a micro-batch's edition."""
+    run = f"batch_{edition.name}"
+    envelope = literals(job=edition.product, run=run, channel=channel, text_format=MARKDOWN)
+    edition.write(CONTENT, SCHEMA, messages.withColumns(envelope))
 
 
 def publish_batch(
-    messages: DataFrame, output_dir: str, job: str, batch_id: int, channel: str
+    messages: DataFrame, output_dir: str, stream: str, batch_id: int, channel: str
 ) -> None:
-    """Publish the Markdown `messages(as_of, subject, message, figures)` of one micro-batch."""
-    envelope = _literals(job=job, run=f"batch_{batch_id}", channel=channel, text_format=MARKDOWN)
-    rows = messages.withColumns(envelope).to(StructType.fromDDL(SCHEMA))
-    tables.replace_partitions(rows, _path(output_dir), LAYOUT)
+    """Publish a micro-batch's messages by themselves, if it has any and has not done so before."""
+    edition = Edition.of_batch(messages.sparkSession, output_dir, stream, batch_id)
+    if not edition.is_published() and not messages.isEmpty():
+        with edition:
+            write_batch(edition, messages, channel)
 
 
-def _literals(**values: object) -> dict[str, Column]:
+def literals(**values: object) -> dict[str, Column]:
+    """Constant columns by name."""
     return {name: F.lit(value) for name, value in values.items()}
-
-
-def _path(output_dir: str) -> str:
-    return f"{output_dir}/outbox"

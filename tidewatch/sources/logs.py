@@ -6,6 +6,8 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from tidewatch.functions import utc
 from tidewatch.functions.events import FEED, MESSENGER, SERVICES
 from tidewatch.sinks.catalog import temporary_database
 from tidewatch.sinks.files import Folder
+from tidewatch.sources.expiry import Expiry
 from tidewatch.sources.schemas import log_schema, require_schema
 
 # The name of a catalog table, the path of a Parquet file or folder, or the rows themselves.
@@ -61,22 +64,44 @@ def as_actions(log: DataFrame, service: str, arrivals: bool = False) -> DataFram
     )
 
 
-def read_log(spark: SparkSession, log: Log, service: str, arrivals: bool = False) -> DataFrame:
-    """Read one log as actions. With `arrivals`, `ingested_at` is required and kept too."""
-    if isinstance(log, DataFrame):
-        rows, origin = log, f"{service} log"
-    elif re.fullmatch(r"\w+(\.\w+){0,2}", log) and spark.catalog.tableExists(log):
-        rows, origin = spark.table(log), f"{service} log in {log}"
-    else:
-        rows, origin = spark.read.parquet(log), f"{service} log at {log}"
-    require_schema(rows, log_schema(service, arrivals), origin)
-    return as_actions(rows, service, arrivals)
+def read_log(
+    spark: SparkSession, log: Log, service: str, arrivals: bool = False, since: date | None = None
+) -> DataFrame:
+    """Read one log as actions. With `arrivals`, `ingested_at` is required and kept too.
+
+    A caller that looks only at the days from `since` on says so. A catalog table that has let any
+    needed day expire is refused with `ExpiredDays`.
+    """
+    return _read(spark, log, service, arrivals, since)[0]
 
 
-def read_actions(spark: SparkSession, logs: LogPaths, arrivals: bool = False) -> DataFrame:
+def read_actions(
+    spark: SparkSession, logs: LogPaths, arrivals: bool = False, since: date | None = None
+) -> DataFrame:
     """Read both logs as one relation. Messages have a null `action`."""
-    feed = read_log(spark, logs.feed, FEED, arrivals)
-    return feed.unionByName(read_log(spark, logs.messages, MESSENGER, arrivals))
+    feed = read_log(spark, logs.feed, FEED, arrivals, since)
+    return feed.unionByName(read_log(spark, logs.messages, MESSENGER, arrivals, since))
+
+
+def read_history(
+    spark: SparkSession,
+    logs: LogPaths,
+    since: date,
+    arrivals: bool = False,
+    seen_at: datetime | None = None,
+) -> DataFrame:
+    """Read both logs for a caller that, before `since`, needs only each user's days and sources.
+
+    Those can come from the summary that a table names for its expired days. A caller that wants the
+    logs as they were `seen_at` some time gets `ingested_at`, unless the summary is newer than that.
+    """
+    parts, arrivals = [], arrivals or seen_at is not None
+    for service, log in logs.by_service().items():
+        actions, expiry = _read(spark, log, service, arrivals, since)
+        if expiry is not None and seen_at is not None:
+            expiry.require_seen(log, seen_at)
+        parts += [actions] if expiry is None else [actions, expiry.visits(spark, service, arrivals)]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 @contextmanager
@@ -98,3 +123,21 @@ def query_log(log: DataFrame, query: str, **parameters: object) -> DataFrame:
     Values are bound, not pasted into the text, so one query serves any log and any day.
     """
     return log.sparkSession.sql(query, args=parameters, log=log)
+
+
+def _read(
+    spark: SparkSession, log: Log, service: str, arrivals: bool, since: date | None
+) -> tuple[DataFrame, Expiry | None]:
+    expiry = None
+    if isinstance(log, DataFrame):
+        rows, origin = log, f"{service} log"
+    elif re.fullmatch(r"\w+(\.\w+){0,2}", log) and spark.catalog.tableExists(log):
+        # A table states an expiry before its rows leave, so in this order none is missed.
+        rows, origin = spark.table(log), f"{service} log in {log}"
+        expiry = Expiry.of_table(spark, log)
+    else:
+        rows, origin = spark.read.parquet(log), f"{service} log at {log}"
+    require_schema(rows, log_schema(service, arrivals), origin)
+    if expiry is not None:
+        expiry.require_raw(log, since)
+    return as_actions(rows, service, arrivals), expiry

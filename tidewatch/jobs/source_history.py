@@ -1,7 +1,7 @@
 """Keep the dated history of each user's acquisition channel while batches arrive.
 
 A late row can split a period anywhere, so each user's claims are kept by day. A batch works out
-anew just the days of the users that it touches, and adds them to the history as a newer revision.
+anew just the slots of the users that it touches, and adds them to the history as a newer revision.
 """
 
 from __future__ import annotations
@@ -15,15 +15,17 @@ from pyspark.sql.types import StructType
 from tidewatch.jobs.rollups import BATCH_PREFIX, weekly_batches
 from tidewatch.operators import source_history
 from tidewatch.operators.joins import broadcast_if_small
-from tidewatch.operators.source_history import USER_DAY
+from tidewatch.operators.source_history import USER_SLOT
 from tidewatch.sinks import tables
 from tidewatch.sinks.layered import LayeredTable
 from tidewatch.workspace import materialize
 
-CLAIMS_SCHEMA = "user_id long, time timestamp, by_ads boolean, events long, day date, batch long"
+CLAIMS_SCHEMA = (
+    "user_id long, slot int, time timestamp, by_ads boolean, events long, day date, batch long"
+)
 RUNS_SCHEMA = (
     "user_id long, valid_from timestamp, valid_to timestamp, source string, events long, day date,"
-    " opens_day boolean, revision long"
+    " slot int, opens_slot boolean, revision long"
 )
 FIRST_REVISION = -(2**63)
 
@@ -40,10 +42,10 @@ def catch_up(
         claims = source_history.claims(rows)
         tables.append_batch(claims, path, "day", revision)
 
-        touched = materialize(claims.select(USER_DAY).distinct())
+        touched = materialize(claims.select(USER_SLOT).distinct())
         on_days = tables.read_around(touched, path, StructType.fromDDL(CLAIMS_SCHEMA), "day")
-        claimed = on_days.join(broadcast_if_small(touched), USER_DAY, "left_semi")
-        table.add(source_history.daily_runs(claimed).withColumn("revision", F.lit(revision)), batch)
+        claimed = on_days.join(broadcast_if_small(touched), USER_SLOT, "left_semi")
+        table.add(source_history.slot_runs(claimed).withColumn("revision", F.lit(revision)), batch)
     return read(spark, output_dir)
 
 
@@ -54,7 +56,7 @@ def read(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def _table(spark: SparkSession, output_dir: str) -> LayeredTable:
     def latest(runs: DataFrame) -> DataFrame:
-        ranked = runs.withColumn("latest", F.max("revision").over(Window.partitionBy(USER_DAY)))
+        ranked = runs.withColumn("latest", F.max("revision").over(Window.partitionBy(USER_SLOT)))
         return ranked.where(F.col("revision") == F.col("latest")).drop("latest")
 
     return LayeredTable(spark, f"{output_dir}/source_history", RUNS_SCHEMA, latest)

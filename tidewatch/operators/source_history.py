@@ -1,7 +1,7 @@
 """The periods in which each user was claimed by ads or by organic growth.
 
 Sorting a user's rows would put a whole shared account into one task. So runs of one source are
-found within each day, and only a day's first and last run are ever compared with other days.
+found within short slots of time, and only a slot's first and last run are compared with others.
 """
 
 from __future__ import annotations
@@ -9,45 +9,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions import events
+from tidewatch.functions import events, utc
 from tidewatch.functions.numeric import totals
 from tidewatch.operators import filters
 
-USER_DAY = ["user_id", "day"]
+SLOT = 10 * utc.MINUTE
+USER_SLOT = ["user_id", "day", "slot"]
 PERIOD = ["user_id", "valid_from", "valid_to", "source", "events"]
 
 
 def claims(actions: DataFrame) -> DataFrame:
-    """Return one row of `user_id, day, time, by_ads, events` for each row of either channel."""
+    """Return `by_ads` and the `events` of either channel for each `USER_SLOT` and `time`."""
     claimed = filters.identified(actions).where(F.col("source").isin(*events.SOURCES))
-    by_ads = (F.col("source") == events.ADS).alias("by_ads")
-    return claimed.select(*USER_DAY, "time", by_ads, F.lit(1).cast("long").alias("events"))
+    by_ads, slot = F.col("source") == events.ADS, utc.period_of_day("time", SLOT)
+    return _moments(claimed.withColumns({"slot": slot, "by_ads": by_ads, "events": F.lit(1)}))
 
 
-def daily_runs(claimed: DataFrame) -> DataFrame:
-    """Return the `PERIOD`s within each day of `claims`, and whether each `opens_day`.
+def slot_runs(claimed: DataFrame) -> DataFrame:
+    """Return the `PERIOD`s within each slot of `claims`, and whether each `opens_slot`.
 
-    Ads win a moment that both channels claim. A day's last run has no `valid_to`.
+    A slot's last run has no `valid_to`.
     """
-    in_day = Window.partitionBy(USER_DAY).orderBy("time")
+    in_slot = Window.partitionBy(USER_SLOT).orderBy("time")
     source = F.when(F.col("by_ads"), events.ADS).otherwise(events.ORGANIC)
     return (
-        claimed.groupBy(*USER_DAY, "time")
-        .agg(F.max("by_ads").alias("by_ads"), *totals("events"))
-        .withColumn("changes", F.col("by_ads") != F.lag("by_ads").over(in_day))
-        .withColumn("run", F.count_if("changes").over(in_day))
-        .groupBy(*USER_DAY, "run", source.alias("source"))
+        _moments(claimed)
+        .withColumn("changes", F.col("by_ads") != F.lag("by_ads").over(in_slot))
+        .withColumn("run", F.count_if("changes").over(in_slot))
+        .groupBy(*USER_SLOT, "run", source.alias("source"))
         .agg(F.min("time").alias("time"), *totals("events"))
-        .withColumns({"valid_from": F.col("time"), "valid_to": F.lead("time").over(in_day)})
-        .select(*PERIOD, "day", (F.col("run") == 0).alias("opens_day"))
+        .withColumns({"valid_from": F.col("time"), "valid_to": F.lead("time").over(in_slot)})
+        .select(*PERIOD, "day", "slot", (F.col("run") == 0).alias("opens_slot"))
     )
 
 
 def periods(runs: DataFrame) -> DataFrame:
-    """Join `daily_runs` across days into `PERIOD`s. Only a user's last has no `valid_to`."""
-    at_edge = F.col("opens_day") | F.isnull("valid_to")
+    """Join `slot_runs` across slots into `PERIOD`s. Only a user's last has no `valid_to`."""
+    at_edge = F.col("opens_slot") | F.isnull("valid_to")
     in_order = Window.partitionBy("user_id").orderBy("valid_from")
-    changes = ~F.col("opens_day") | (F.col("source") != F.lag("source").over(in_order))
+    changes = ~F.col("opens_slot") | (F.col("source") != F.lag("source").over(in_order))
     span = F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("end")
     joined = (
         runs.where(at_edge)
@@ -58,3 +58,9 @@ def periods(runs: DataFrame) -> DataFrame:
         .withColumn("valid_to", F.coalesce("end", F.lead("valid_from").over(in_order)))
     )
     return joined.select(PERIOD).union(runs.where(~at_edge).select(PERIOD))
+
+
+def _moments(claimed: DataFrame) -> DataFrame:
+    """Merge the claims of each moment. Ads win one that both channels claim."""
+    by_ads = F.max("by_ads").alias("by_ads")
+    return claimed.groupBy(*USER_SLOT, "time").agg(by_ads, *totals("events"))

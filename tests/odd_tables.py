@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import datetime, timedelta, timezone
+from itertools import cycle
 from pathlib import Path
 
 from tests.support import Event, at, feed, message, write_logs, write_table
@@ -98,7 +99,8 @@ def write_odd_tables(data_dir: Path, seed: int = 7) -> str:
     runs = [("alerts", as_of) for as_of in (*hourly, *hourly[:9], *manual, *daily)]
     for job in ("feed_report", "app_report", "Feed_Report"):
         runs += [(job, as_of) for as_of in (*daily, daily[5], daily[5] + TICK, at("04-14 00:00"))]
-    write_table(data_dir, "job_runs", runs)
+    waits = cycle([timedelta(0), TICK, timedelta(minutes=5), timedelta(minutes=15) - TICK])
+    write_table(data_dir, "job_runs", [(job, as_of, as_of + next(waits)) for job, as_of in runs])
 
     channels = [("team", True), ("team", True), ("", True), (None, True), ("old", False)]
     destinations = [("feed_report", *channel) for channel in channels]

@@ -33,7 +33,7 @@ TABLES = {
         "ingested_at": INSTANT,
     },
     "export_lines": {"line_id": pa.int64(), "file_name": pa.string(), "line": pa.string()},
-    "job_runs": {"job": pa.string(), "as_of": INSTANT},
+    "job_runs": {"job": pa.string(), "as_of": INSTANT, "started_at": INSTANT},
     "destinations": {"job": pa.string(), "channel": pa.string(), "enabled": pa.bool_()},
     "alert_rules": {
         "rule_id": pa.int64(),

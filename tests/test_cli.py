@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import at, feed, message, rows
+from tests.support import at, feed, message, rows, write_table
 from tidewatch.cli import main
 from tidewatch.jobs.ingest import read_stored_actions
 from tidewatch.sinks import outbox
@@ -61,3 +61,29 @@ def test_plans_are_listed_and_take_only_their_own_arguments(spark, sample_dir, c
     assert "2025-03-09" in capsys.readouterr().out
     assert main(["plan", "service_dau", sample_dir, "--end", "2025-03-10"], spark) == 1
     assert "service_dau does not take end" in capsys.readouterr().err
+
+
+def test_scheduled_reports_are_delivered_and_read_back(spark, both_logs, tmp_path, capsys):
+    runs = write_table(tmp_path, "job_runs", [("feed_report", at("03-04 11:00"))])
+    rooms = write_table(tmp_path, "destinations", [("feed_report", "editors", True)])
+    place = ["--output-dir", str(tmp_path / "output")]
+    schedule = ["--job-runs", runs, "--destinations", rooms]
+    assert main(["deliver-reports", *both_logs, *place, *schedule], spark) == 0
+    assert "editors" in capsys.readouterr().out
+    assert main(["charts", *place, "--product", "report_delivery"], spark) == 0
+    assert "likes_views" in capsys.readouterr().out
+    assert main(["outbox", *place, "--job", "app_report"], spark) == 0
+    assert "editors" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "arguments, complaint",
+    [
+        (["clocked_alerts"], "needs a clock"),
+        (["live_alerts", "--wall-clock"], "add --every"),
+        (["new_users", "--wall-clock", "--every", "1"], "does not go by a clock"),
+    ],
+)
+def test_a_stream_needs_the_right_clock(spark, both_logs, output_dir, capsys, arguments, complaint):
+    assert main(["stream", *arguments, *both_logs, "--output-dir", output_dir], spark) == 1
+    assert complaint in capsys.readouterr().err

@@ -36,9 +36,9 @@ from tidewatch.sources import exports
 from tidewatch.sources.database import DEFAULT_SLICES, Connection
 from tidewatch.sources.logs import LogPaths, query_log, read_actions
 from tidewatch.sources.settings import read_destinations, read_job_runs
-from tidewatch.streaming import closed_quarters
+from tidewatch.streaming import clocks, closed_quarters
 from tidewatch.streaming.arrivals import Arrivals
-from tidewatch.streaming.catalog import STREAMS
+from tidewatch.streaming.catalog import CLOCKED, STREAMS
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -125,6 +125,16 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", type=float, help="seconds between batches; else just catch up")
     stream.add_argument("--in-step", action="store_true", help="both logs are delivered together")
     stream.add_argument("--max-bytes-per-trigger", type=int)
+    clock = stream.add_mutually_exclusive_group()
+    clock.add_argument("--job-runs", help="also go by the alert runs in this scheduler's log")
+    clock.add_argument(
+        "--wall-clock",
+        type=float,
+        nargs="?",
+        const=clocks.PATIENCE.total_seconds(),
+        metavar="SECONDS",
+        help="also go by the time of day, this far behind it",
+    )
     repair = add("repair-quarters", _repair_quarters, "--output-dir")
     repair.add_argument("--since", type=date.fromisoformat, help="leave earlier weeks as they are")
 
@@ -244,13 +254,26 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job from where it last stopped."""
     job = STREAMS[options.name]
     paths = _logs(options).by_service(job.SERVICES)
-    arrivals = Arrivals(spark, paths, options.in_step, options.max_bytes_per_trigger)
+    ticks = _ticks(spark, options)
+    if ticks is not None and job not in CLOCKED:
+        raise ValueError(f"{job.NAME} does not go by a clock")
+    arrivals = Arrivals(spark, paths, options.in_step, options.max_bytes_per_trigger, ticks)
     interval = None if options.every is None else timedelta(seconds=options.every)
     publishes = "channel" in inspect.signature(job.start).parameters
     address = {"channel": options.channel} if publishes else {}
     job.start(arrivals, options.output_dir, interval, **address).awaitTermination()
 
 
+def _ticks(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    if options.job_runs is not None:
+        return clocks.scheduler_clock(spark, options.job_runs)
+    if options.wall_clock is None:
+        return None
+    if options.every is None:
+        raise ValueError("the wall clock ticks only in a stream that keeps running; add --every")
+    return clocks.wall_clock(spark, timedelta(seconds=options.wall_clock))
+
+
 def _repair_quarters(spark: SparkSession, options: argparse.Namespace) -> None:
     """Work the late rows that the closed_quarters stream set aside into its figures."""
     closed_quarters.repair(spark, options.output_dir, options.since)

@@ -1,6 +1,15 @@
 """DuckDB definitions of what the streaming plans hold once they have caught up."""
 
-from tidewatch.plans.shared_sql import ACTIONS, LIKES, SCOPED, SERIES, VIEWS, checked, points
+from tidewatch.plans.shared_sql import (
+    ACTIONS,
+    LIKES,
+    SCOPED,
+    SERIES,
+    SIX_METRICS,
+    VIEWS,
+    checked,
+    points,
+)
 from tidewatch.plans.usage_sql import SERVICE_DAU
 from tidewatch.plans.users_sql import SESSIONED
 
@@ -27,6 +36,23 @@ WITH {ACTIONS}, {points(f"{ON_TIME} AND {HAS_CLOSED}")}, {SERIES}, {checked("met
 SELECT metric, ts, value, prev, low, high FROM checked WHERE alert
 """
 
+STREAM_CLOCKED_ALERTS = f"""
+WITH {ACTIONS},
+ticks AS (SELECT make_timestamp(epoch_us(started_at)) AS tick FROM job_runs WHERE job = 'alerts'),
+quarters AS (
+    SELECT unnest(range(TIMESTAMP '2025-03-03', max(tick), INTERVAL 15 MINUTE)) AS ts FROM ticks
+),
+closings AS (
+    SELECT ts, min(tick) AS closed_at
+    FROM quarters JOIN ticks ON tick >= ts + INTERVAL 15 MINUTE GROUP BY ts
+),
+points AS (
+    SELECT closings.ts, closed_at, {SIX_METRICS}
+    FROM closings LEFT JOIN timed ON timed.ts = closings.ts AND ingested_at < closed_at GROUP BY ALL
+), {SERIES}, {checked("metric")}
+SELECT metric, ts, closed_at, value, low, high, alert FROM checked
+"""
+
 STREAM_ACTIONS_DEDUP = f"""
 WITH {ACTIONS}
 SELECT service, user_id, time, action, source, os, min(ingested_at) AS ingested_at

@@ -38,6 +38,7 @@ ARRIVAL = StructField("ingested_at", TimestampType())
 
 EXPORT_LINES = _schema(line_id=LongType(), file_name=StringType(), line=StringType())
 JOB_RUNS = _schema(job=StringType(), as_of=TimestampType())
+JOB_STARTS = _schema(job=StringType(), started_at=TimestampType())
 DESTINATIONS = _schema(job=StringType(), channel=StringType(), enabled=BooleanType())
 ALERT_RULES = _schema(
     rule_id=LongType(),

@@ -13,6 +13,11 @@ def read_job_runs(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schemas.JOB_RUNS)
 
 
+def read_job_starts(spark: SparkSession, path: str) -> DataFrame:
+    """Read the scheduler's log as a clock: `job, started_at`, once per attempt."""
+    return _read(spark, path, schemas.JOB_STARTS)
+
+
 def read_destinations(spark: SparkSession, path: str) -> DataFrame:
     """Read where each job's messages go: `job, channel, enabled`."""
     return _read(spark, path, schemas.DESTINATIONS)

@@ -13,16 +13,13 @@ from tidewatch.operators import alerts, intraday
 from tidewatch.operators.detector import DEFAULT_DETECTOR, Detector
 from tidewatch.operators.intraday import GRACE, closing_time
 from tidewatch.sinks import outbox
-from tidewatch.sinks.versioned import VersionedTable
+from tidewatch.sinks.editions import Edition
+from tidewatch.streaming import verdicts
 from tidewatch.streaming.arrivals import Arrivals
 from tidewatch.streaming.batches import start_query
 
 NAME = "live_alerts"
 SERVICES = events.SERVICES
-POINT_SCHEMA = (
-    "ts timestamp, feed_users long, views long, likes long, ctr double, messages_users long,"
-    " messages_sent long"
-)
 
 
 def start(
@@ -35,8 +32,8 @@ def start(
 ) -> StreamingQuery:
     """Store the metrics of each closed quarter hour and publish each breach to the outbox, once.
 
-    Rows that come after their quarter hour has closed are ignored. The detector's history is the
-    tail of the stored points, so it outlives a restart.
+    Rows that come after their quarter hour has closed are ignored. If the `arrivals` have ticks,
+    quarter hours close by those too, so a silent log holds no alert back.
     """
     closed_users = (
         arrivals.until(closing_time(grace), intraday.quarter())
@@ -48,23 +45,10 @@ def start(
         return intraday.feed_points(intraday.sum_users(batch, "ts"))
 
     def store(points: DataFrame, batch_id: int) -> None:
-        table = points_table(points.sparkSession, output_dir)
-        if table.has_batch(batch_id):
-            return
-        last_days = sorted(table.locations())[-detector.span :]
-        tail = table.read(last_days).orderBy(F.desc("ts")).limit(detector.span - 1)
-        new_points = points.withColumn("is_new", F.lit(True))
-        recent = new_points.unionByName(tail, allowMissingColumns=True)
-        checked = detector.check(intraday.as_series(recent, keep=["ts", "is_new"]), ["metric"])
-        messages = alerts.raised(checked.where("is_new")).select(
-            F.col("ts").alias("as_of"),
-            F.col("metric").alias("subject"),
-            "message",
-            outbox.figures(*alerts.FIGURES),
-        )
-        # The points are committed last: until then, a restart publishes the same messages anew.
-        outbox.publish_batch(messages, output_dir, NAME, batch_id, channel)
-        table.upsert(points, batch_id, ["ts"])
+        edition = Edition.of_batch(points.sparkSession, output_dir, NAME, batch_id)
+        if not edition.is_published():
+            closed = points.withColumn("closed_at", utc.shift("ts", utc.QUARTER_HOUR + grace))
+            verdicts.publish(closed, edition, detector, channel)
 
     checkpoint = f"{output_dir}/checkpoints/{NAME}"
     return start_query(closed_users, "append", store, checkpoint, interval, condense)
@@ -77,8 +61,3 @@ def read(spark: SparkSession, output_dir: str) -> DataFrame:
         F.col("as_of").alias("ts"),
         *(F.col("figures")[name].alias(name) for name in alerts.FIGURES),
     )
-
-
-def points_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    """Return the table of closed quarter hours and their six metrics."""
-    return VersionedTable(spark, f"{output_dir}/alert_points", POINT_SCHEMA, utc.day("ts"))

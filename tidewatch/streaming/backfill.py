@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewatch.functions import utc
 from tidewatch.sinks.files import Folder
 from tidewatch.sources.logs import Log, read_log
-from tidewatch.streaming.arrivals import Arrivals
+from tidewatch.streaming.arrivals import Arrivals, with_ticks
 from tidewatch.streaming.batches import starting_with
 from tidewatch.workspace import scratch_dir
 
@@ -28,15 +28,17 @@ def backfill(
     logs: Mapping[str, Log],
     output_dir: str,
     period: timedelta = utc.DAY,
+    ticks: DataFrame | None = None,
 ) -> StreamingQuery:
     """Feed `logs` to one run of a job with a new `output_dir`; return the finished query.
 
     Each `period` of `ingested_at` is one delivery and one micro-batch, so state expires along the
     way as it would have live. A delivery is read by a pushed-down range, holds both logs, appears
-    in the inbox by one rename, and is cleared once it is consumed.
+    in the inbox by one rename, and is cleared once it is consumed. It also holds the period's
+    share of the stored `ticks` of a clock.
     """
     read = (read_log(spark, log, service, arrivals=True) for service, log in logs.items())
-    actions = reduce(DataFrame.unionByName, read).drop("day")
+    actions = with_ticks(reduce(DataFrame.unionByName, read).drop("day"), ticks)
     arrival = F.col("ingested_at")
     numbers = actions.select(utc.period_number(arrival, period)).distinct().collect()
 
@@ -44,7 +46,7 @@ def backfill(
         reader = spark.readStream.schema(actions.schema).option("cleanSource", "delete")
         inbox = reader.parquet(f"{scratch}/inbox/*").withColumn("day", utc.day("time"))
         with starting_with(spark, CLEAR_IN_TURN):
-            query = start(Arrivals.of_actions(inbox), output_dir, POLL)
+            query = start(Arrivals.of_actions(inbox, ticks is not None), output_dir, POLL)
         try:
             for (number,) in sorted(numbers):
                 first, end = (utc.instant(utc.EPOCH + n * period) for n in (number, number + 1))

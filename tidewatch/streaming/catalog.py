@@ -2,6 +2,7 @@
 
 from tidewatch.streaming import (
     alerts,
+    clocked_alerts,
     closed_quarters,
     daily_audience,
     feed_sessions,
@@ -18,6 +19,7 @@ STREAMS = {
     job.NAME: job
     for job in (
         alerts,
+        clocked_alerts,
         closed_quarters,
         daily_audience,
         feed_sessions,
@@ -30,3 +32,6 @@ STREAMS = {
         unique_actions,
     )
 }
+
+# The jobs that act on the passing of time, and so can go by one of the `clocks`.
+CLOCKED = (alerts, clocked_alerts, closed_quarters, freshness)

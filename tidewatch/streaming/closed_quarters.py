@@ -14,12 +14,15 @@ from tidewatch.functions.numeric import zero_if_null
 from tidewatch.operators import filters, intraday
 from tidewatch.operators.intraday import GRACE, closing_time
 from tidewatch.sinks import tables
-from tidewatch.streaming.arrivals import Arrivals
+from tidewatch.sinks.editions import Edition
+from tidewatch.streaming.arrivals import CLOCK, Arrivals
 from tidewatch.streaming.batches import start_query
 
 NAME = "closed_quarters"
 SERVICES = events.SERVICES
 QUARTER = ("service", "ts")
+# How far ticks had closed the quarter hours after a batch.
+PROGRESS = "progress", "deadline timestamp"
 SCHEMAS = {
     "closed_quarters": "service string, ts timestamp, events long, users long, week date",
     "closed_quarter_users": "service string, ts timestamp, user_id long, week date",
@@ -39,18 +42,25 @@ def start(
 ) -> StreamingQuery:
     """Append each closed quarter hour's on-time figures and users, and the rows that came late.
 
-    Only open quarter hours have state.
+    Only open quarter hours have state. If the `arrivals` have ticks, those close quarter hours too.
+    A row that is stamped in time, but whose file lands only after such a tick, then counts as late.
     """
+    passed = utc.shift(utc.floor(utc.shift("ingested_at", -grace), utc.QUARTER_HOUR), grace)
     closed = (
-        arrivals.until(closing_time(grace), intraday.quarter())
+        arrivals.until(closing_time(grace), intraday.quarter(), passed=passed)
         .groupBy(*QUARTER, "deadline", "user_id")
         .agg(F.count("*").alias("events"))
-        .drop("deadline")
     )
-    late = filters.identified(arrivals.rows).where(F.col("ingested_at") >= closing_time(grace))
+    may_be_late = F.col("ingested_at") >= closing_time(grace)
+    if arrivals.ticks is not None:
+        may_be_late |= F.current_timestamp() >= closing_time(grace)
+    late = filters.identified(arrivals.rows).where(may_be_late)
     outputs = closed.unionByName(late.select("*", intraday.quarter()), allowMissingColumns=True)
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        if arrivals.ticks is not None:
+            edition = Edition.of_batch(batch.sparkSession, output_dir, NAME, batch_id)
+            batch = _without_counted(batch, edition, grace)
         dated = batch.where(events.has_user()).withColumn("week", utc.monday(utc.day("ts")))
         on_time = dated.where(F.col("events").isNotNull())
         figures = on_time.groupBy(*QUARTER, "week").agg(
@@ -95,3 +105,14 @@ def read(spark: SparkSession, output_dir: str) -> DataFrame:
 def read_table(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """Return one of the tables in `SCHEMAS`."""
     return tables.read_table(spark, f"{output_dir}/{name}", StructType.fromDDL(SCHEMAS[name]))
+
+
+def _without_counted(batch: DataFrame, edition: Edition, grace: timedelta) -> DataFrame:
+    """Drop the rows that may have been late but were not, and note how far the ticks have come."""
+    marks = batch.where(F.col("service") == CLOCK)
+    if not edition.is_published() and not marks.isEmpty():
+        with edition:
+            edition.write(*PROGRESS, marks.agg(F.max("deadline").alias("deadline")))
+    closed_before = edition.read_earlier(*PROGRESS, count=1).agg(F.max("deadline")).scalar()
+    is_late = F.greatest("ingested_at", closed_before) >= closing_time(grace)
+    return batch.where(F.isnotnull("events") | is_late)

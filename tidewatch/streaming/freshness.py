@@ -3,6 +3,7 @@
 A row keeps its log *fresh* from its arrival until its event is `max_age` old. A row that is already
 that old on arrival was *held* up. Many held rows from a stale stretch mean a stalled delivery, and
 none a real outage. Either log moves the clock, so a silent one is noticed while it is silent.
+To notice that both are, give the arrivals the ticks of one of the `clocks`.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from tidewatch.operators.joins import broadcast_if_small
 from tidewatch.operators.sessions import merge_spans
 from tidewatch.sinks import outbox
 from tidewatch.sinks.versioned import VersionedTable
-from tidewatch.streaming.arrivals import Arrivals
+from tidewatch.streaming.arrivals import CLOCK, Arrivals, with_ticks
 from tidewatch.streaming.batches import start_query
 from tidewatch.workspace import materialize
 
@@ -29,7 +30,6 @@ STRETCH = ["service", "stale_from"]
 # One row per unbroken fresh span, with the rows held in the stretch after it, and one row whose
 # service is `CLOCK` and whose end is the latest arrival.
 SCHEMA = "service string, session_start timestamp, session_end timestamp, held_rows long"
-CLOCK = "clock"
 
 STALE = "*Stale log*\nThe `{service}` log has had no recent events since {since}."
 RECOVERED = "*Log recovered*\nThe `{service}` log, stale since {since}, is fresh again at {until}."
@@ -60,7 +60,7 @@ def start(
         outbox.publish_batch(news, output_dir, NAME, batch_id, channel)
         table.replace(after, batch_id)
 
-    rows = arrivals.rows.select("service", "time", "ingested_at")
+    rows = with_ticks(arrivals.rows, arrivals.ticks).select("service", "time", "ingested_at")
     return start_query(rows, "append", store, f"{output_dir}/checkpoints/{NAME}", interval)
 
 

@@ -29,6 +29,7 @@ LAZY_PLANS = [
     usage.feed_metrics_by_tenure,
     usage.local_day_metrics,
     usage.source_ctr_test,
+    usage.peak_concurrent_users,
     retention.cohort_retention,
     retention.weekly_growth_accounting,
     retention.audience_transitions,

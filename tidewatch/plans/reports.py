@@ -14,6 +14,7 @@ from tidewatch.jobs import alerts, dashboards, report_archive, report_delivery,
 from tidewatch.jobs import app_report as app_job
 from tidewatch.jobs import feed_report as feed_job
 from tidewatch.operators import app_report, audience, feed, feed_report, filters, periods
+from tidewatch.operators.significance import change_tests
 from tidewatch.plans import defaults
 from tidewatch.plans.defaults import ALERT_TIME, LOGS_END, REPORT_TIME, TODAY
 from tidewatch.sinks import charts, outbox
@@ -193,6 +194,11 @@ def report_restatements(
     return dashboards.restate_figures(actions, end, defaults.output(spark, output_dir))
 
 
+def report_change_tests(spark: SparkSession, data_dir: str, end: date = TODAY) -> DataFrame:
+    """Test each day's users, activity and CTR against a day and a week earlier, user by user."""
+    return change_tests(defaults.actions(spark, data_dir), end)
+
+
 def _deliver_reports(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     return report_delivery.run(
         spark,

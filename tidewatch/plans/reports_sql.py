@@ -2,7 +2,7 @@
 
 from tidewatch.plans.alerting_sql import ALERT_CHART_SERIES, ALERT_MESSAGE, ALERTS_JOB
 from tidewatch.plans.retention_sql import RETENTION_WEEK_OVER_WEEK
-from tidewatch.plans.shared_sql import ACTIONS, FEED_METRICS
+from tidewatch.plans.shared_sql import ACTIONS, FEED_METRICS, LIKES, VIEWS
 from tidewatch.plans.usage_sql import (
     ACQUISITION_BY_SOURCE,
     HOURLY_ACTIVE_BY_OS,
@@ -306,3 +306,29 @@ SELECT DISTINCT 'report_archive', * REPLACE ('default' AS channel) FROM whole
 UNION ALL
 SELECT 'report_digests', *, 0 FROM sent
 """
+
+REPORT_CHANGE_TESTS = f"""
+WITH {ACTIONS},
+user_days AS (
+    SELECT service, day, user_id, count(*) AS n, {VIEWS} AS views, {LIKES} AS likes
+    FROM known WHERE day < DATE '2025-04-14' GROUP BY ALL
+),
+days AS (
+    SELECT service, day, count(*) AS dau, sum(n) / count(*) AS mean,
+           nullif(sum(views), 0) AS all_views, sum(likes) / all_views AS ctr
+    FROM user_days GROUP BY service, day
+),
+terms AS (
+    SELECT service, day, user_id, unnest(['dau', 'events_per_user', 'ctr']) AS metric,
+           unnest([dau, mean, ctr]) AS figure,
+           unnest([1, (n - mean) / dau, (likes - ctr * views) / all_views]) AS term
+    FROM user_days JOIN days USING (service, day)
+),
+lagged AS (SELECT *, unnest([1, 7]) AS lag_days FROM terms)
+SELECT service, metric, day, lag_days, max(own.figure) AS value, max(past.figure) AS earlier,
+       sqrt(sum((coalesce(own.term, 0) - coalesce(past.term, 0)) ** 2)) AS std_error,
+       if(std_error < 1e-7, NULL, (value - earlier) / std_error) AS z
+FROM lagged own FULL JOIN (SELECT * REPLACE (day + lag_days AS day) FROM lagged) past
+    USING (service, metric, day, lag_days, user_id)
+GROUP BY service, metric, day, lag_days HAVING value IS NOT NULL AND earlier IS NOT NULL
+"""

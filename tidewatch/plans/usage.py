@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.jobs import dashboards
-from tidewatch.operators import audience, feed, intraday, lifecycle, segments
+from tidewatch.operators import audience, concurrency, feed, intraday, lifecycle, segments
 from tidewatch.plans import defaults
 from tidewatch.plans.defaults import REPORT_TIME, TEAM_ZONES, TODAY
 
@@ -86,3 +86,8 @@ def ctr_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_frequency(spark: SparkSession, data_dir: str, end: date = TODAY) -> DataFrame:
     """Return the audience of the last 28 days by the number of days on which they came."""
     return lifecycle.usage_frequency(defaults.actions(spark, data_dir), end)
+
+
+def peak_concurrent_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return each hour's greatest number of users online at once, its moment and the average."""
+    return concurrency.hourly_peaks(defaults.actions(spark, data_dir))

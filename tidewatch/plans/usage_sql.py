@@ -187,3 +187,27 @@ habits AS (
 )
 SELECT scope, active_days, count(*) AS users, share_at_least FROM habits GROUP BY ALL
 """
+
+PEAK_CONCURRENT_USERS = f"""
+WITH {ACTIONS}, {SCOPED},
+stays AS (
+    SELECT scope, time, least(time + INTERVAL 5 MINUTE,
+                              lead(time) OVER (PARTITION BY scope, user_id ORDER BY time)) AS ends
+    FROM scoped
+),
+in_hours AS (
+    SELECT scope, hour_start, greatest(time, hour_start) AS comes,
+           least(ends, hour_start + INTERVAL 1 HOUR) AS goes
+    FROM (SELECT *, date_trunc('hour', time) + to_hours(unnest([0, 1])) AS hour_start FROM stays)
+    WHERE comes < goes
+),
+levels AS (
+    SELECT scope, hour_start, moment, sum(-step * epoch_us(moment)) AS online,
+           sum(sum(step)) OVER (PARTITION BY scope, hour_start ORDER BY moment) AS users
+    FROM (SELECT *, unnest([comes, goes]) AS moment, unnest([1, -1]) AS step FROM in_hours)
+    GROUP BY scope, hour_start, moment
+)
+SELECT scope, hour_start, max(users)::BIGINT AS peak_users,
+       first(moment ORDER BY users DESC, moment) AS peak_at, sum(online) / 3600e6 AS avg_users
+FROM levels GROUP BY scope, hour_start
+"""

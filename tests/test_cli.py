@@ -1,5 +1,7 @@
 """The command line reaches the jobs with the right arguments."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import at, feed, message, rows, write_table
@@ -26,9 +28,10 @@ def test_reports_go_to_the_given_channel(spark, both_logs, output_dir):
 
 
 def test_a_stream_catches_up_and_ends(spark, both_logs, output_dir):
-    limit = ["--max-bytes-per-trigger", "1"]
+    limit = ["--max-bytes-per-trigger", "1", "--state-partitions", "3"]
     main(["stream", "daily_audience", *both_logs, "--output-dir", output_dir, *limit], spark)
     assert rows(daily_audience.read(spark, output_dir), "both_dau", "app_dau") == [(1, 2)]
+    assert len(list(Path(output_dir).glob("checkpoints/*/state/0/[0-9]*"))) == 3
 
 
 def test_logs_and_exports_end_up_in_one_table(spark, both_logs, tmp_path, output_dir):

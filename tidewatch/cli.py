@@ -38,6 +38,7 @@ from tidewatch.sources.logs import LogPaths, query_log, read_actions
 from tidewatch.sources.settings import read_destinations, read_job_runs
 from tidewatch.streaming import clocks, closed_quarters
 from tidewatch.streaming.arrivals import Arrivals
+from tidewatch.streaming.batches import starting_with, state_settings
 from tidewatch.streaming.catalog import CLOCKED, STREAMS
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -125,6 +126,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", type=float, help="seconds between batches; else just catch up")
     stream.add_argument("--in-step", action="store_true", help="both logs are delivered together")
     stream.add_argument("--max-bytes-per-trigger", type=int)
+    stream.add_argument(
+        "--state-partitions", type=int, help="fixed at the first start; by default one per core"
+    )
     clock = stream.add_mutually_exclusive_group()
     clock.add_argument("--job-runs", help="also go by the alert runs in this scheduler's log")
     clock.add_argument(
@@ -261,7 +265,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     interval = None if options.every is None else timedelta(seconds=options.every)
     publishes = "channel" in inspect.signature(job.start).parameters
     address = {"channel": options.channel} if publishes else {}
-    job.start(arrivals, options.output_dir, interval, **address).awaitTermination()
+    with starting_with(spark, state_settings(spark, options.state_partitions)):
+        query = job.start(arrivals, options.output_dir, interval, **address)
+    query.awaitTermination()
 
 
 def _ticks(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:

@@ -56,7 +56,7 @@ def start(
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:
     """Return the published alerts as `metric, ts, value, prev, low, high`."""
-    return outbox.read(spark, output_dir, NAME).select(
+    return outbox.read(spark, output_dir, product=NAME).select(
         F.col("subject").alias("metric"),
         F.col("as_of").alias("ts"),
         *(F.col("figures")[name].alias(name) for name in alerts.FIGURES),

@@ -50,9 +50,11 @@ def backfill(
         try:
             for (number,) in sorted(numbers):
                 first, end = (utc.instant(utc.EPOCH + n * period) for n in (number, number + 1))
+                # Each delivery is got ready while the query works on the one before.
                 actions.where((arrival >= first) & (arrival < end)).write.parquet(f"{scratch}/next")
-                Folder(spark, scratch).move("next", f"inbox/{number}")
                 query.processAllAvailable()
+                Folder(spark, scratch).move("next", f"inbox/{number}")
+            query.processAllAvailable()
         finally:
             query.stop()
     return query

@@ -24,6 +24,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+PARTITIONS = "spark.sql.shuffle.partitions"
+
 # A stateful query turns adaptive execution off, but its sink runs batch queries that rely on it.
 SINK_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
 
@@ -64,10 +66,14 @@ def start_query(
         return writer.foreachBatch(on_batch).start()
 
 
-def state_settings(spark: SparkSession) -> dict[str, str]:
-    """Return `STATE_DEFAULTS` and a state partition per core, unless the session sets its own."""
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return {key: spark.conf.get(key, value) for key, value in (STATE_DEFAULTS | partitions).items()}
+def state_settings(spark: SparkSession, partitions: int | None = None) -> dict[str, str]:
+    """Return `STATE_DEFAULTS` and a state partition per core, unless the session sets its own.
+
+    A query keeps the number of `partitions` of its first start, so choose it for the state to come.
+    """
+    defaults = STATE_DEFAULTS | {PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    settings = {key: spark.conf.get(key, value) for key, value in defaults.items()}
+    return settings if partitions is None else settings | {PARTITIONS: str(partitions)}
 
 
 @contextmanager

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import random
-import tracemalloc
+import re
+import sys
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SYLLABLES = "an ble ción de er é ing keit la ñ on qu re ß th tion ung ö".split()
 Document = tuple[int | None, str | None]
-# An Arrow pool must outlive everything that was allocated from it.
-POOLS = []
 
 
 def prose(seed: int, words: int) -> str:
@@ -87,14 +88,16 @@ def rows_per_task(rows: DataFrame) -> list[int]:
 
 
 def peak_bytes(work: Callable[[], object]) -> int:
-    """Return the most memory that `work` took in Python and NumPy, plus the most in Arrow."""
-    usual = pa.default_memory_pool()
-    POOLS.append(pa.proxy_memory_pool(usual))
-    pa.set_memory_pool(POOLS[-1])
-    tracemalloc.start()
-    try:
-        work()
-        return tracemalloc.get_traced_memory()[1] + POOLS[-1].max_memory()
-    finally:
-        tracemalloc.stop()
-        pa.set_memory_pool(usual)
+    """Return by how much the process's resident memory rose at most during `work`."""
+
+    def status(field: str) -> int:
+        return 1024 * int(re.search(rf"{field}:\s*(\d+)", Path("/proc/self/status").read_text())[1])
+
+    if sys.platform != "linux":
+        pytest.skip("Peak memory is read from Linux's process files.")
+    pa.default_memory_pool().release_unused()
+    # This sets the process's high-water mark back to what is resident now.
+    Path("/proc/self/clear_refs").write_text("5")
+    before = status("VmRSS")
+    work()
+    return status("VmHWM") - before

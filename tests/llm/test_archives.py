@@ -14,9 +14,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import bag, with_clashes
-from tidewatch.llm import arc, warc
-from tidewatch.llm.archive_files import BLOCK_BYTES, read_block, read_files
+from tests.llm.corpus import bag, peak_bytes, rows_per_task, with_clashes
+from tidewatch.llm import arc, archive_files, warc
+from tidewatch.llm.archive_bytes import BLOCK_BYTES, Unpacked, can_open, open_range, read_block
+from tidewatch.llm.archive_files import read_files
 
 HEAD = b"HTTP/1.0 200 OK\r\nServer: old\r\n\r\n"
 # A payload that looks like records itself, and is not UTF-8.
@@ -184,3 +185,74 @@ def test_the_reader_unfolds_fields_and_notices_damage(spark, encode):
     records = warc.read_warc(files)
     assert bag(records, "path", "intact") == bag([("text", True), ("test", False), ("te", False)])
     assert records.first().content_type == "text/plain; charset=ascii"
+
+
+def stored(content):
+    """A gzip member that holds its content as it is, so that what lies inside shows through."""
+    return gzip.compress(content, compresslevel=0, mtime=0)
+
+
+def test_pieces_of_large_files_read_as_the_whole_files_do(spark, tmp_path):
+    def crawl(version, pack):
+        more = " 200 - - 12345678 old.arc" if version == 2 else ""
+        pages = [record(f"http://{n}/", HEAD + NOISE[n:][:900], more=more) for n in range(25)]
+        # A captured archive, whose records are false borders over more than one range.
+        inner = record("http://inner/", HEAD + b"".join(map(pack, pages)), more=more)
+        return [description(version), *pages, inner, b"stray bytes\n", *pages[:15]]
+
+    members = [stored(part) for part in crawl(1, stored)]
+    members[9] = members[9][:-8] + bytes(8)
+    contents = {
+        "plain, 100%.arc": b"".join(crawl(1, bytes)[:20] + crawl(2, bytes)),
+        "members.arc.gz": b"".join(members),
+        "single.arc.gz": stored(b"".join(crawl(2, stored)[20:])),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    whole = files_of(spark, **{f"file:{tmp_path / name}": data for name, data in contents.items()})
+    in_pieces = arc.read_arc(read_files(spark, str(tmp_path)), range_bytes=10_000)
+    assert bag(in_pieces) == bag(arc.read_arc(whole))
+    assert len(rows_per_task(in_pieces)) >= 8
+
+
+def test_a_file_is_read_in_bounded_memory(tmp_path):
+    path, member = tmp_path / "large.arc.gz", stored(record("http://a/", HEAD + NOISE))
+    path.write_bytes(member * 1500)
+
+    def read():
+        with open_range(f"file:{path}", 0, path.stat().st_size) as file:
+            assert sum(found[-1] == NOISE for found in arc._records(Unpacked(file))) == 1500
+
+    assert peak_bytes(read) < 3 * BLOCK_BYTES < path.stat().st_size / 6
+
+
+def test_storage_that_only_spark_can_read_gives_whole_files(spark, tmp_path, monkeypatch):
+    (tmp_path / "old.arc").write_bytes(description(1))
+    assert can_open(f"file:{tmp_path}/old.arc") and not can_open("unheard://host/old.arc")
+    monkeypatch.setattr(archive_files, "can_open", lambda path: False)
+    files = read_files(spark, str(tmp_path))
+    assert "content" in files.columns and arc.read_arc(files).count() == 1
+
+
+def test_a_converted_crawl_has_the_inventory_of_its_pages(spark, tmp_path, output_dir):
+    chance = random.Random(2)
+    bodies = [b"", b"x" * 999, b"x" * 1000, TRICKY * 20, *(NOISE[n:][:1500] for n in range(40))]
+    pages = {f"http://{n:03}/": chance.choice(bodies[: 4 if n % 3 else None]) for n in range(150)}
+    members = (gzip.compress(record(url, HEAD + body)) for url, body in pages.items())
+    (tmp_path / "old.arc.gz").write_bytes(b"".join(members))
+
+    url = F.col("target_uri")
+    arc.convert(read_files(spark, f"{tmp_path}/old.arc.gz"), output_dir, url, range_bytes=5_000)
+    assert len(list(Path(output_dir).glob("*.warc.gz"))) > 1
+    records = warc.read_warc(read_files(spark, output_dir), range_bytes=10_000)
+
+    def expected(url, body):
+        holder = max(other for other in pages if pages[other] == body)
+        kind = ("revisit", holder) if len(body) >= 1000 and url != holder else ("response", None)
+        return url, len(body), hashlib.sha1(body).hexdigest(), *kind
+
+    assert bag(warc.inventory(records, url)) == bag(expected(*page) for page in pages.items())
+    with pytest.raises(Exception, match="is missing"):
+        warc.inventory(records.where("record_type = 'revisit'"), url).collect()
+    with pytest.raises(Exception, match="is damaged"):
+        warc.inventory(records.withColumn("intact", url != "http://007/"), url)

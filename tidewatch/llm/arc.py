@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import chain
 from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.archive_files import BLOCK_BYTES, parse_files, read_block
+from tidewatch.llm.archive_bytes import BLOCK_BYTES, lines_of, read_block
+from tidewatch.llm.archive_files import RANGE_BYTES, Format, parse_files
 from tidewatch.llm.warc import (
     FIELDS,
     HTTP_RESPONSE,
@@ -45,20 +45,24 @@ def convert(
     path: str,
     priority: Column | None = None,
     revisit_bytes: int = REVISIT_BYTES,
+    range_bytes: int = RANGE_BYTES,
 ) -> None:
-    """Convert ARC `files`, given as `path` and `content`, to WARC files in the new folder `path`.
+    """Convert ARC `files`, as `read_files` gives them, to WARC files in the new folder `path`.
+
+    A file may be of any size. About every `range_bytes` of it are a task and a WARC file, which
+    changes no record. A record takes several times its bytes in memory, and must be below 2 GB.
 
     Equal payloads become revisits as `warc.with_revisits` describes. A file with null or empty
-    content has no records, and no files give an archive without records. Payloads may be empty or
-    of any length, and a repeated capture is a record of its own. Bytes that form no record are kept
-    as `metadata`. A record that the file's end or a damaged gzip member cuts short is marked as
+    content has no records, and no files give an archive without records. Payloads may be empty,
+    and a repeated capture is a record of its own. Bytes that form no record are kept as
+    `metadata`. A record that the file's end or a damaged gzip member cuts short is marked as
     truncated, and the members after it are read as usual. Other columns are ignored.
     """
-    records = as_warc_records(read_arc(files))
+    records = as_warc_records(read_arc(files, range_bytes))
     write_warc(with_revisits(records, priority, revisit_bytes), path)
 
 
-def read_arc(files: DataFrame) -> DataFrame:
+def read_arc(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Parse plain or gzipped ARC files into one row per record.
 
     A row has its `path`, its `offset` in the unpacked file, the `version`, the `HEADER_FIELDS`,
@@ -66,7 +70,10 @@ def read_arc(files: DataFrame) -> DataFrame:
     """
     fields = ", ".join(f"{name} string" for name in HEADER_FIELDS)
     sizes = "declared_length long, http_head binary, payload binary"
-    return parse_files(files, _records, f"offset long, version int, {fields}, {sizes}")
+    form = Format(_records, f"offset long, version int, {fields}, {sizes}", _version_of, _closed_by)
+    captures = parse_files(files, form, range_bytes)
+    offset = F.col("unpacked_start") + F.col("offset")
+    return captures.withColumn("offset", offset).drop("unpacked_start")
 
 
 def as_warc_records(captures: DataFrame) -> DataFrame:
@@ -112,7 +119,8 @@ def _records(streams: Iterable[BinaryIO]) -> Iterator[tuple]:
     version, offset, stray = None, 0, bytearray()
     for stream, line in _lines(streams):
         is_description = line.startswith(DESCRIPTION.encode())
-        header = _match_header(line, None if is_description else version)
+        stated = _version_of(line) if is_description or version is None else version
+        header = stated and HEADER_LINES[stated].fullmatch(line)
         if stray and (header or not line or len(stray) >= BLOCK_BYTES):
             no_fields = [None] * len(HEADER_FIELDS)
             yield offset - len(stray), version, *no_fields, None, b"", bytes(stray)
@@ -120,9 +128,8 @@ def _records(streams: Iterable[BinaryIO]) -> Iterator[tuple]:
         if header:
             size = int(header["length"])
             block = read_block(stream, size)
-            if is_description:
-                version = {b"1": 1, b"2": 2}.get(block[:1])
-            values = (header.get(name) for name in HEADER_FIELDS)
+            version = {b"1": 1, b"2": 2}.get(block[:1]) if is_description else stated
+            values = map(header.groupdict().get, HEADER_FIELDS)
             fields = (value and value.decode(errors="replace") for value in values)
             parts = split_http(block) if block.startswith(b"HTTP/") else (b"", block)
             yield offset, version, *fields, size, *parts
@@ -135,13 +142,15 @@ def _records(streams: Iterable[BinaryIO]) -> Iterator[tuple]:
 def _lines(streams: Iterable[BinaryIO]) -> Iterator[tuple[BinaryIO, bytes]]:
     """Yield each line with its stream, and an empty line for each stream's end."""
     for stream in streams:
-        for line in chain(iter(partial(stream.readline, BLOCK_BYTES), b""), [b""]):
+        for line in chain(lines_of(stream), [b""]):
             yield stream, line
 
 
-def _match_header(line: bytes, version: int | None) -> dict[str, bytes] | None:
-    """Read a header line of `version`, or of either while none is known."""
-    for pattern in [HEADER_LINES[version]] if version else HEADER_LINES.values():
-        if match := pattern.fullmatch(line):
-            return match.groupdict()
-    return None
+def _version_of(line: bytes) -> int | None:
+    """Tell a header line's version. One of the second can pass for the first with a long URL."""
+    return next((version for version in (2, 1) if HEADER_LINES[version].fullmatch(line)), None)
+
+
+def _closed_by(record: tuple) -> int | None:
+    _, version, *_, declared_length, http_head, payload = record
+    return version if len(http_head) + len(payload) == declared_length else None

@@ -1,70 +1,117 @@
-"""Read and write crawl archives as files of bytes, on any storage that Spark can reach."""
+"""Read crawl archives of any size in pieces, a task each, and write them as gzip members.
+
+Nothing in an archive marks where a record begins for certain: a captured file may itself be an
+archive. So the first likely border in each range of bytes is only a guess. It is confirmed if the
+piece before it ends there with a whole record and a whole gzip member, and dropped otherwise. The
+first piece begins the file, so when all borders are confirmed, the pieces read as the whole would.
+"""
 
 from __future__ import annotations
 
 import io
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import suppress
-from itertools import groupby
-from typing import BinaryIO
+from functools import partial
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidewatch.llm.archive_bytes import (
+    BLOCK_BYTES,
+    GZIP_FORMAT,
+    GZIP_MAGIC,
+    Unpacked,
+    can_open,
+    is_gzipped,
+    open_range,
+    possible_starts,
+)
 from tidewatch.llm.documents import ROW_BYTES, per_block
+from tidewatch.llm.storage import store
 from tidewatch.sinks.files import Folder
+from tidewatch.workspace import scratch_dir
 
-BLOCK_BYTES = 4 * 2**20
-GZIP_MAGIC = b"\x1f\x8b\x08"
-GZIP_FORMAT = 16 + zlib.MAX_WBITS
+RANGE_BYTES = 64 * 2**20
 GZIP_LEVEL = 1
-READ_BYTES = 2**13
-
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """Return the `path` and `content` of each file under `path`. A file is one task's work."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(path).select("path", "content")
+PIECE = ["path", "start", "end", "unpacked_start"]
 
 
-def parse_files(
-    files: DataFrame, parse: Callable[[Iterable[BinaryIO]], Iterable[tuple]], columns: str
-) -> DataFrame:
-    """Unpack each file piecemeal; return its `path` and the `columns` of each parsed record.
+class Format(NamedTuple):
+    """A kind of archive: how to parse `records` with these `columns`, the last their bytes.
 
-    `parse` gets a file as streams, each of which ends where a gzip member is damaged. So a record
-    that is cut short there does not run on into the next ones. The last column holds a record's
-    bytes. Null or empty content has no records.
+    `opened_by` gives the format's version if a line can begin a record, and `closed_by` gives it if
+    a record was read whole. A piece must end in the version with which the next one begins.
     """
-    schema = StructType.fromDDL(f"path string, {columns}")
-    arrow_schema = to_arrow_schema(schema)
 
-    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for record in parse(_unpacked(content.as_py() or b"")):
-                    rows.append((path, *record))
-                    size += len(record[-1]) + ROW_BYTES
-                    if size >= BLOCK_BYTES:
-                        yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
-                        rows, size = [], 0
-        if rows:
-            yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
+    records: Callable[[Iterable[BinaryIO]], Iterable[tuple]]
+    columns: str
+    opened_by: Callable[[bytes], int | None]
+    closed_by: Callable[[tuple], int | None]
 
-    return files.select("path", "content").mapInArrow(records, schema)
 
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """Return the `path` and `length` of each file under `path`, for tasks to open by ranges.
+
+    Arrow does that on mounted disks, HDFS and the common object stores. On any other storage, each
+    file's `content` is returned too, and must then fit several times into an executor's memory.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    first = files.select("path").first()
+    if first is None or can_open(first.path):
+        return files.select("path", "length")
+    return files.select("path", "length", "content")
 
-def read_block(stream: BinaryIO, size: int) -> bytes:
-    """Read up to `size` bytes. A declared size may be wrong, so no memory is reserved for it."""
-    pieces = []
-    while size and (piece := stream.read(min(size, BLOCK_BYTES))):
-        pieces.append(piece)
-        size -= len(piece)
-    return b"".join(pieces)
+
+def parse_files(files: DataFrame, form: Format, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Return each record's columns, its file's `path`, and the `unpacked_start` of its piece.
+
+    Files that come with their `content` are one piece, and null content has no records. Others are
+    read in pieces of about `range_bytes`. A task holds one record and a few buffers at a time.
+    """
+    schema = StructType.fromDDL(f"path string, unpacked_start long, {form.columns}")
+    if "content" in files.columns:
+        pieces = files.select("path", "content", F.lit(0).alias("unpacked_start"))
+    else:
+        pieces = _one_per_task(split_files(files, form, range_bytes))
+    return pieces.mapInArrow(partial(_parse, form=form, schema=to_arrow_schema(schema)), schema)
+
+
+def split_files(files: DataFrame, form: Format, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Divide files at confirmed borders into rows of `PIECE`. A single gzip member has none."""
+    if range_bytes < 1:
+        raise ValueError("range_bytes must be positive.")
+    listed, zero = store(files.select("path", "length")), F.lit(0).cast("long")
+    is_large = F.col("length") > range_bytes
+    whole = listed.where(~is_large).select("path", zero, "length", zero).toDF(*PIECE)
+    if listed.where(is_large).isEmpty():
+        return whole
+
+    starts = F.explode(F.sequence(zero, F.col("length") - 1, F.lit(range_bytes)))
+    unknown = {name: F.lit(None).cast("long") for name in ("version", "end", "size")}
+    ranges = listed.where(is_large).withColumns({"start": starts, **unknown})
+    in_file = Window.partitionBy("path").orderBy("start")
+    end = F.coalesce(F.lead("start").over(in_file), "length")
+    up_to_next = {
+        "end": end,
+        "size": F.when(F.col("end") == end, F.col("size")),
+        "next_version": F.lead("version").over(in_file),
+    }
+    with scratch_dir(files.sparkSession, "archive-borders") as scratch:
+        borders = _each(ranges, partial(_guess_border, form=form, reach=range_bytes), scratch)
+        while True:
+            pieces = _each(borders.withColumns(up_to_next), partial(_measure, form=form), scratch)
+            if pieces.where(F.isnull("size")).isEmpty():
+                break
+            judged = pieces.withColumn("refuted", F.lag(F.isnull("size"), 1, False).over(in_file))
+            borders = judged.where(~F.col("refuted")).drop("refuted")
+        before = F.sum("size").over(in_file) - F.col("size")
+        return whole.union(store(pieces.withColumn("unpacked_start", before).select(PIECE)))
 
 
 def write_files(rows: DataFrame, record: Column, path: str, extension: str) -> None:
@@ -88,40 +135,62 @@ def _gzip_members(records: pa.Array) -> pa.Array:
     return pa.array([(member + empty if member[-1] else member)[:-1] for member in members])
 
 
-def _unpacked(content: bytes) -> Iterable[BinaryIO]:
-    if not content.startswith(GZIP_MAGIC):
-        return [io.BytesIO(content)]
-    runs = groupby(_inflate(content), lambda piece: piece is None)
-    return (io.BufferedReader(_Pieces(run), 2**16) for is_gap, run in runs if not is_gap)
-
-
-def _inflate(content: bytes) -> Iterator[bytes | None]:
-    """Yield what the gzip members hold, and None where one breaks off; then seek the next."""
-    start = 0
-    while start >= 0:
-        member, position = zlib.decompressobj(GZIP_FORMAT), start
-        with suppress(zlib.error):
-            while not member.eof and position < len(content):
-                yield member.decompress(content[position : position + READ_BYTES])
-                position = min(position + READ_BYTES, len(content))
-        if member.eof:
-            start = content.find(GZIP_MAGIC, position - len(member.unused_data))
-        else:
-            yield None
-            start = content.find(GZIP_MAGIC, start + 1)
-
+def _one_per_task(pieces: DataFrame) -> DataFrame:
+    """Each of these small rows stands for many bytes, which Spark cannot know."""
+    return pieces.repartitionByRange(max(pieces.count(), 1), "path", "start")
 
-class _Pieces(io.RawIOBase):
-    """A readable stream over pieces of bytes."""
 
-    def __init__(self, pieces: Iterable[bytes]) -> None:
-        self._pieces, self._rest = filter(None, pieces), memoryview(b"")
+def _each(pieces: DataFrame, change: Callable[[dict], dict | None], scratch: str) -> DataFrame:
+    """Store what `change` makes of each row, if anything."""
 
-    def readable(self) -> bool:
-        return True
-
-    def readinto(self, buffer: memoryview) -> int:
-        rest = self._rest or memoryview(next(self._pieces, b""))
-        size = min(len(buffer), len(rest))
-        buffer[:size], self._rest = rest[:size], rest[size:]
-        return size
+    def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = filter(None, map(change, batch.to_pylist()))
+            yield pa.RecordBatch.from_pylist(list(rows), batch.schema)
+
+    return store(_one_per_task(pieces).mapInArrow(changed, pieces.schema), scratch)
+
+
+def _guess_border(piece: dict, form: Format, reach: int) -> dict | None:
+    """Move a range's `start` on to the first place within `reach` at which a record may begin."""
+    path, start = piece["path"], piece["start"]
+    if start == 0:
+        return piece
+    with open_range(path, 0, len(GZIP_MAGIC)) as head:
+        gzipped = is_gzipped(head)
+    with open_range(path, start, min(start + reach, piece["length"])) as file:
+        for place, line in possible_starts(file, gzipped):
+            if version := form.opened_by(line):
+                return piece | {"start": start + place, "version": version}
+    return None
+
+
+def _measure(piece: dict, form: Format) -> dict:
+    """Give a piece its unpacked `size` if it ends at a true border. A file's last is not read."""
+    if piece["size"] is not None or piece["next_version"] is None:
+        return piece | {"size": piece["size"] or 0}
+    with open_range(piece["path"], piece["start"], piece["end"]) as file:
+        unpacked = Unpacked(file)
+        last = deque(form.records(unpacked), maxlen=1)
+    is_whole = last and form.closed_by(last[0]) == piece["next_version"] and not unpacked.breaks_off
+    return piece | {"size": unpacked.size if is_whole else None}
+
+
+def _parse(
+    batches: Iterator[pa.RecordBatch], form: Format, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    rows, size = [], 0
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        if "content" in piece:
+            source = io.BytesIO(piece["content"] or b"")
+        else:
+            source = open_range(piece["path"], piece["start"], piece["end"])
+        with source as file:
+            for record in form.records(Unpacked(file)):
+                rows.append((piece["path"], piece["unpacked_start"], *record))
+                size += len(record[-1]) + ROW_BYTES
+                if size >= BLOCK_BYTES:
+                    yield pa.record_batch(list(zip(*rows)), schema=schema)
+                    rows, size = [], 0
+    if rows:
+        yield pa.record_batch(list(zip(*rows)), schema=schema)

@@ -13,7 +13,9 @@ from typing import BinaryIO
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.archive_files import parse_files, read_block, write_files
+from tidewatch.llm.archive_bytes import BLOCK_BYTES, lines_of, read_block
+from tidewatch.llm.archive_files import RANGE_BYTES, Format, parse_files, write_files
+from tidewatch.llm.groups import with_group_values
 from tidewatch.llm.storage import store
 from tidewatch.operators.joins import broadcast_if_small
 
@@ -80,10 +82,9 @@ def with_revisits(
             F.sha2("payload", 256).alias("sha256"), "record_id", priority.alias("priority")
         )
     )
-    original = F.max(F.struct("priority", "record_id"))["record_id"].alias("original")
-    shared = offers.groupBy("sha256").agg(original, F.count("*").alias("copies"))
+    original = F.max(F.struct("priority", "record_id"))["record_id"]
     revisits = (
-        offers.join(store(shared.where(F.col("copies") > 1)), "sha256")
+        with_group_values(offers, ["sha256"], {"original": original}, spread_by="record_id")
         .where(F.col("record_id") != F.col("original"))
         .select("record_id", "original")
         .distinct()
@@ -116,8 +117,8 @@ def write_warc(records: DataFrame, path: str) -> None:
     write_files(records, F.concat(header, block, F.lit(2 * CRLF.encode())), path, "warc")
 
 
-def read_warc(files: DataFrame) -> DataFrame:
-    """Parse plain or gzipped files, given as `path` and `content`, into records with their `path`.
+def read_warc(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Parse plain or gzipped files, as `read_files` gives them, into records with their `path`.
 
     `intact` says whether a block has its declared length and, if it states a SHA-1, that digest.
     Whatever lies between records is passed over.
@@ -125,10 +126,40 @@ def read_warc(files: DataFrame) -> DataFrame:
     columns = ", ".join(f"{name} string" for name in (*FIELDS, "block_digest"))
     columns += ", intact boolean, http_head binary, payload binary"
     matches = F.sha1(F.concat("http_head", "payload")) == sha1_hex("block_digest")
-    records = parse_files(files, _records, columns)
+    form = Format(_records, columns, _opened_by, _closed_by)
+    records = parse_files(files, form, range_bytes).drop("unpacked_start")
     return records.withColumn("intact", F.col("intact") & F.coalesce(matches, F.lit(True)))
 
 
+def inventory(records: DataFrame, name: Column) -> DataFrame:
+    """List the captures among `records`, each by its `name`, with their revisits resolved.
+
+    Returns `name`, the `payload_bytes` and hex `payload_digest` of the full payload, `record_type`,
+    and for a revisit the name that it `refers_to`. An inventory accounts for everything, so it
+    fails on a record that is damaged or truncated, and on a revisit of a record that is not there.
+    """
+    is_whole = F.col("intact") & F.isnull("truncated")
+    damage = F.raise_error(F.format_string("%s in %s is damaged.", "record_id", "path"))
+    captures = records.where(F.when(is_whole, F.isnotnull("target_uri")).otherwise(damage))
+    listed = captures.select(
+        F.struct(F.length("payload").cast("long").alias("size"), name.alias("name")).alias("own"),
+        sha1_hex("payload_digest").alias("payload_digest"),
+        "record_type",
+        "record_id",
+        F.coalesce("refers_to", "record_id").alias("holder"),
+    )
+    is_revisit = F.col("record_type") == "revisit"
+    held = {"held": F.max(F.when(~is_revisit, F.col("own")))}
+    missing = F.raise_error(F.format_string("The revisited record %s is missing.", "holder"))
+    return with_group_values(store(listed), ["holder"], held, spread_by="record_id").select(
+        "own.name",
+        F.coalesce("held.size", missing).alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        F.when(is_revisit, F.col("held.name")).alias("refers_to"),
+    )
+
+
 def _rebased(digits: Column, base: int, new_base: int) -> Column:
     """Convert between the bases 16 and 32 in groups of 40 bits, which fill digits of both."""
     widths = {16: 10, 32: 8}
@@ -141,7 +172,16 @@ def _rebased(digits: Column, base: int, new_base: int) -> Column:
 
 
 def _records(streams: Iterable[BinaryIO]) -> Iterator[tuple]:
-    return (_record(stream) for stream in streams for line in stream if line.startswith(b"WARC/"))
+    return (_record(stream) for stream in streams for line in lines_of(stream) if _opened_by(line))
+
+
+def _opened_by(line: bytes) -> int | None:
+    return 1 if line.startswith(b"WARC/") else None
+
+
+def _closed_by(record: tuple) -> int | None:
+    *_, has_its_length, _, _ = record
+    return 1 if has_its_length else None
 
 
 def _record(stream: BinaryIO) -> tuple:
@@ -159,7 +199,7 @@ def _record(stream: BinaryIO) -> tuple:
 def _header_fields(stream: BinaryIO) -> dict[str, str]:
     """Read fields up to the blank line. A line that starts with white space continues the last."""
     fields, name = {}, None
-    while line := stream.readline().decode(errors="replace").rstrip(CRLF):
+    while line := stream.readline(BLOCK_BYTES).decode(errors="replace").rstrip(CRLF):
         if line[0] in " \t" and name is not None:
             fields[name] += " " + line.strip()
         else:

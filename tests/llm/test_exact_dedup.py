@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import bag, frame, odd_documents, with_clashes
+from tests.llm.corpus import bag, frame, odd_documents, prose, rows_per_task, with_clashes
 from tests.support import assert_same
-from tidewatch.llm import plans, plans_sql
+from tidewatch.llm import exact_dedup, plans, plans_sql
 from tidewatch.llm.exact_dedup import ExactDedup, drop_exact_duplicates
+from tidewatch.llm.groups import with_group_values
 
 COLUMNS = "doc_id", "keep_id", "group_size", "kept"
 
@@ -34,11 +35,12 @@ def deliver(dedup, documents, mode="append"):
 
 
 def test_state_outlives_a_restart_and_a_replayed_batch(spark, tmp_path, output_dir):
-    dedup = ExactDedup(spark, str(tmp_path / "new texts"), output_dir)
+    dedup = ExactDedup(spark, str(tmp_path / "new texts"), output_dir, state_partitions=3)
     later = [(90, "oNe"), (0, "one"), (91, "école"), (92, "École"), (93, "éCOLE"), (94, None)]
     deliver(dedup, odd_documents())
     state = deliver(dedup, later).lastProgress["stateOperators"][0]
     assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+    assert state["numShufflePartitions"] == 3
 
     entered = set(Path(output_dir, "ledger").rglob("*.parquet"))
     for commit in Path(output_dir, "checkpoint/commits").glob("*1*"):
@@ -72,6 +74,24 @@ def test_one_row_of_each_group_stays_with_its_columns(spark, documents):
     assert bag(result, "doc_id") == bag(row[:1] for row in brute_force(documents) if row[3])
 
 
+def test_copies_in_a_third_of_the_rows_make_no_large_task(spark, tmp_path, many_tasks, monkeypatch):
+    text = F.when(F.col("id") % 3 == 0, prose(1, 50)).otherwise((F.col("id") % 3000).cast("string"))
+    docs = spark.range(0, 6000, 1, 4).select(F.col("id").alias("doc_id"), text.alias("text"))
+    docs.write.parquet(str(tmp_path / "texts"))
+    next((tmp_path / "texts").glob("part-*")).rename(tmp_path / "texts" / "odd [name] 100%.parquet")
+    located = spark.read.parquet(str(tmp_path / "texts")).select("text", exact_dedup._locator())
+    entries = with_group_values(located, ["text"], {"witness": F.min("locator")}, "locator")
+    hits = entries.where("locator != witness").drop("text")
+
+    # The source is nowhere to be listed, so files can only be opened by their names.
+    monkeypatch.setattr(exact_dedup, "FILES_AT_ONCE", 3)
+    dedup = ExactDedup(spark, str(tmp_path / "nowhere"), str(tmp_path / "output"))
+    pairs = dedup._paired_texts(hits, docs.schema, str(tmp_path / "scratch"))
+    assert bag(pairs.selectExpr("variant = original")) == {(True,): 3999}
+    for sizes in map(rows_per_task, (entries, pairs)):
+        assert len(sizes) == 16 and max(sizes) < 2 * sum(sizes) / 16
+
+
 def test_the_sample_corpus(spark, sample_dir):
     documents = duckdb.read_parquet(f"{sample_dir}/documents.parquet")
     expected = documents.query("documents", plans_sql.EXACT_DEDUP).to_arrow_table()

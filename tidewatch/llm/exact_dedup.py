@@ -4,21 +4,28 @@ RocksDB state holds, for each digest and for ever, the *witness*: the id and the
 row) of the first document that had it. Texts stay out of the state and out of its shuffle. When a
 document hits a known digest, both texts are fetched by locator and compared in full, so even a
 collision cannot merge different texts. Every document is then entered in a ledger with its witness.
+
+The copies of a text are never gathered. They are dealt by salt, and the witness travels to them.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial, reduce
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidewatch.llm.documents import NULL_ID, only, whole_text
+from tidewatch.llm.groups import salted, with_group_values
 from tidewatch.llm.storage import TABLE_OPTIONS, store
 from tidewatch.operators.joins import broadcast_if_small
 from tidewatch.sinks.files import Folder
@@ -41,6 +48,9 @@ STATE_SETTINGS = {
 # Catching up takes few, large batches, between which no store need hold memory and local disk.
 CATCH_UP_SETTINGS = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
+# The names of about this many files are collected and opened at a time.
+FILES_AT_ONCE = 20_000
+
 LOCATOR = "struct<file: string, row: long>"
 LEDGER = (
     f"doc_id long, digest string, raw_hash long, locator {LOCATOR}, witness_id long,"
@@ -59,19 +69,27 @@ class ExactDedup:
 
     Texts are equal if they are identical after lower-casing A-Z; a null text is empty. Each row of
     a file is a document, so ids may be null and rows may repeat. Other columns are ignored. Files
-    must stay where they landed, because later copies are checked against them.
+    must stay where they landed, because later copies are checked against them. A text takes a few
+    times its bytes of the executor's heap.
+
+    The state is divided into `state_partitions` at the first start, for good; by default into the
+    session's shuffle partitions, or one per core. It takes about 200 bytes per distinct text, so
+    choose one partition for every ten million texts that the corpus will ever hold.
     """
 
     spark: SparkSession
     source: str
     output_dir: str
     digest: Callable[[Column], Column] = sha256
+    state_partitions: int | None = None
 
     def start(
         self, files_per_batch: int | None = None, interval: timedelta | None = None
     ) -> StreamingQuery:
         """Start or resume the stream. Without an `interval` it ends when it has caught up."""
-        reader = self.spark.readStream.schema(self._corpus(self.spark).schema)
+        landed = self.spark.read.option("recursiveFileLookup", True).parquet(self.source)
+        schema = landed.select("doc_id", "text").schema
+        reader = self.spark.readStream.schema(schema)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file source takes a folder or a pattern, so a single file is named by a pattern.
@@ -92,9 +110,9 @@ class ExactDedup:
             arrivals.unionByName(state, allowMissingColumns=True)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
-            .foreachBatch(self._enter)
+            .foreachBatch(partial(self._enter, schema=schema))
         )
-        settings = state_settings(self.spark) | STATE_SETTINGS
+        settings = state_settings(self.spark, self.state_partitions) | STATE_SETTINGS
         if interval is None:
             writer, settings = writer.trigger(availableNow=True), settings | CATCH_UP_SETTINGS
         else:
@@ -116,23 +134,15 @@ class ExactDedup:
         Null ids rank lowest, and of rows that tie, the last by locator stays. So exactly one row of
         each group is `kept`. No documents give an empty result.
         """
-        members = self.ledger().withColumn("group", F.struct("witness", "variant"))
-        groups = members.groupBy("group").agg(
-            F.max(F.struct("doc_id", "locator")).alias("keeper"), F.count("*").alias("group_size")
-        )
+        group = {"keeper": F.max(F.struct("doc_id", "locator")), "group_size": F.count("*")}
         return (
-            members.join(store(groups), "group")
+            with_group_values(self.ledger(), ["witness", "variant"], group, spread_by="locator")
             .withColumn("keep_id", F.col("keeper.doc_id"))
             .withColumn("kept", F.col("locator") == F.col("keeper.locator"))
-            .drop("group", "keeper")
+            .drop("keeper")
         )
 
-    def _corpus(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.option("recursiveFileLookup", True)
-        schema = reader.parquet(self.source).select("doc_id", "text").schema
-        return reader.schema(schema).parquet(self.source)
-
-    def _enter(self, batch: DataFrame, batch_id: int) -> None:
+    def _enter(self, batch: DataFrame, batch_id: int, schema: StructType) -> None:
         """Add one batch's folder to the ledger, whole or not at all, and never twice."""
         spark, name = batch.sparkSession, f"ledger/batch={batch_id}"
         output, draft = Folder(spark, self.output_dir), f"drafts/{uuid.uuid4().hex}"
@@ -141,28 +151,44 @@ class ExactDedup:
             batch.write.format("noop").mode("append").save()
             return
         with configured(spark, SINK_SETTINGS), scratch_dir(spark, "dedup-batch") as scratch:
-            rows = store(batch, scratch)
-            arrivals = rows.where(F.isnotnull("locator")).drop("witness_id", "witness")
-            state = rows.where(F.isnull("locator")).select("digest", "witness_id", "witness")
-            entries = store(arrivals.join(state, "digest"), scratch)
+            # Of each digest's rows, the one from the state alone has a witness, and no locator.
+            witness = {name: F.max(name) for name in ("witness_id", "witness")}
+            told = with_group_values(store(batch, scratch), ["digest"], witness, "locator")
+            entries = store(told.where(F.isnotnull("locator")), scratch)
             hits = entries.where(F.col("locator") != F.col("witness")).select("locator", "witness")
-            variants = broadcast_if_small(store(self._variants(hits, scratch), scratch))
-            checked = entries.join(variants, "locator", "left")
+            pairs = self._paired_texts(hits, schema, scratch)
+            variants = pairs.where(F.col("variant") != F.col("original")).drop("original")
+            checked = entries.join(broadcast_if_small(store(variants, scratch)), "locator", "left")
             checked.write.options(**TABLE_OPTIONS).parquet(f"{self.output_dir}/{draft}")
         output.move(draft, name)
 
-    def _variants(self, hits: DataFrame, scratch: str) -> DataFrame:
-        """Fetch both texts of each hit, opening only their files; return those that differ."""
-        wanted = hits.select(F.explode(F.array("locator", "witness")).alias("locator"))
-        wanted = store(wanted.distinct(), scratch)
-        files = [file for (file,) in wanted.select("locator.file").distinct().collect()]
-        opened = self._corpus(hits.sparkSession).where(F.col("_metadata.file_path").isin(files))
-        fetched = opened.select("text", _locator()).join(broadcast_if_small(wanted), "locator")
-        texts = store(fetched.select("locator", _normalized().alias("variant")), scratch)
-        if texts.count() != wanted.count():
-            raise FileNotFoundError(f"Documents that arrived earlier have left {self.source}.")
-        pairs = hits.join(texts, "locator").join(texts.toDF("witness", "original"), "witness")
-        return pairs.where(F.col("variant") != F.col("original")).select("locator", "variant")
+    def _paired_texts(self, hits: DataFrame, schema: StructType, scratch: str) -> DataFrame:
+        """Return each hit's `locator` and text as `variant`, beside its witness's `original`."""
+        copies = salted(hits, "locator")
+        witnesses = copies.groupBy("witness").agg(F.collect_set("salt").alias("salts"))
+        located = witnesses.withColumn("locator", F.col("witness"))
+        wanted = store(copies.unionByName(located, allowMissingColumns=True), scratch)
+        texts = self._fetch(wanted, schema, scratch)
+        sent = texts.select("witness", F.explode("salts"), "text")
+        pairs = texts.join(sent.toDF("witness", "salt", "original"), ["witness", "salt"])
+        return pairs.select("locator", F.col("text").alias("variant"), "original")
+
+    def _fetch(self, wanted: DataFrame, schema: StructType, scratch: str) -> DataFrame:
+        """Add the normalized `text` at each `locator`. No other file is listed or opened."""
+        rows, files = wanted.agg(F.count("*"), F.count_distinct("locator.file")).first()
+        groups = files // FILES_AT_ONCE + 1
+        group = F.pmod(F.xxhash64("locator.file"), F.lit(groups))
+        gone = FileNotFoundError(f"Documents that arrived earlier have left {self.source}.")
+        try:
+            parts = (_with_texts(wanted.where(group == own), schema) for own in range(groups))
+            texts = reduce(DataFrame.unionByName, (store(part, scratch) for part in parts))
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                raise gone from error
+            raise
+        if texts.count() != rows:
+            raise gone
+        return texts
 
 
 def deduplicate_files(spark: SparkSession, source: str, batches: int = 2) -> DataFrame:
@@ -189,6 +215,16 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return only(docs, kept.toDF("id", "digest"))
 
 
+def _with_texts(wanted: DataFrame, schema: StructType) -> DataFrame:
+    # A locator has its file as a URL, whereas the reader takes patterns.
+    names = (unquote(file) for (file,) in wanted.select("locator.file").distinct().collect())
+    patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", name) for name in names]
+    if not patterns:
+        return wanted.withColumn("text", F.lit(""))
+    opened = wanted.sparkSession.read.schema(schema).parquet(*patterns).select("text", _locator())
+    return opened.join(broadcast_if_small(wanted), "locator").withColumn("text", _normalized())
+
+
 def _normalized() -> Column:
     """The text with A-Z lower-cased. `lower` is much faster, but right for pure ASCII only."""
     text = whole_text()

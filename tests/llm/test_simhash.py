@@ -3,12 +3,13 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
 
-from tests.llm.corpus import bag, frame, odd_documents, prose, with_clashes
-from tidewatch.llm import plans, simhash
+from tests.llm.corpus import bag, frame, odd_documents, peak_bytes, prose, with_clashes
+from tidewatch.llm import anchors, plans, simhash
 from tidewatch.llm.components import connected_components
 
 
@@ -46,11 +47,42 @@ def test_every_close_pair_meets_at_an_anchor(spark, output_dir, max_distance):
             value ^= sum(1 << place for place in chance.sample(places, chance.randint(1, 6)))
             values.add(value - 2**63)
     rows = spark.createDataFrame(pa.table({"fingerprint": list(values)}))
-    roots = connected_components(simhash.close_links(rows, max_distance, 2, output_dir), output_dir)
+    roots = connected_components(anchors.close_links(rows, max_distance, 2, output_dir), output_dir)
     least = {value: min(group) for value, group in classes(values, max_distance).items()}
     assert bag(roots, "node", "root") == bag(pair for pair in least.items() if pair[0] != pair[1])
 
 
+def test_visits_to_empty_anchors_are_never_made(spark):
+    values = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 1000)
+    rows = spark.createDataFrame(pa.table({"fingerprint": values}))
+    homes = anchors.visits(rows, [0, 0])
+    occupied = spark.sparkContext.broadcast(anchors.occupied_anchors(homes))
+    everywhere, made = anchors.visits(rows, [2, 1]), bag(anchors.visits(rows, [2, 1], occupied))
+    assert made == bag(everywhere.join(homes, "anchor", "left_semi"))
+    assert made.total() < 2100 and everywhere.count() > 170_000
+
+
+def test_a_full_anchor_compares_few_of_its_pairs():
+    others = np.random.default_rng(2).integers(0, 2**31, (2, 4000))
+    others[0, :500] = others[1, :500] ^ (1 << 30 | 1)
+    sides = (
+        pa.table({"table": [0] * 4000, "fingerprint": other << 32 | own, "used": [2] * 4000})
+        for other, own in zip(others, (0b111, 0b1))
+    )
+    guests, hosts = map(np.concatenate, zip(*anchors._candidates(*sides, max_distance=4)))
+    near = np.nonzero(np.bitwise_count(others[0][:, None] ^ others[1]) <= 2)
+    assert set(zip(guests >> 32, hosts >> 32)) >= set(zip(others[0][near[0]], others[1][near[1]]))
+    assert len(guests) < 4000**2 / 300
+
+
+@pytest.mark.parametrize("unit", ["Ab cd e ", "abcdefgh"], ids=["prose", "one word"])
+def test_a_text_of_32_mb_takes_bounded_memory(unit):
+    texts, found = pa.array([unit * 2**22]), []
+    assert peak_bytes(lambda: found.extend(simhash._fingerprints(texts, 4))) < 15 * texts.nbytes
+    # Three shingles that take turns give the same majority however long they go on.
+    assert found[0].as_py() % 2**64 == fingerprint(unit * (2**22 if unit.isalpha() else 9))
+
+
 def test_components_of_long_paths_and_hubs_over_many_partitions(spark, output_dir, small_batches):
     path = random.Random(1).sample(range(40), 40)
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(480, 520) if leaf != 500)]

@@ -1,50 +1,31 @@
-"""Group near-duplicate documents by SimHash, finding all close fingerprints at anchor points.
-
-The anchors are the words of a covering code: every point has a *home* anchor within the covering
-radius. If two points differ in at most t bits, each is within radius + t of the other's home. So
-sending every point to all anchors that near, and comparing it with those at home there, misses no
-pair (Afrati et al., "Fuzzy joins using MapReduce", 2012).
-
-A code over all 64 bits would need over 100,000 copies of each fingerprint for four bits. But the
-differing bits are shared between its two halves, so the perfect Hamming code of length 31 is laid
-over each half with a share of the threshold. That makes 172 copies and 2**27 anchors.
-"""
+"""Group near-duplicate documents by SimHash. Close fingerprints are found at `anchors`."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial, reduce
-from itertools import combinations, repeat
-from operator import add, xor
+from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.arrays import blocks
-from tidewatch.llm.components import LINKS, connected_components, stars
-from tidewatch.llm.documents import KEY, NULL_ID, key_columns, only, per_block, whole_text
+from tidewatch.llm.anchors import DISTANCE_LIMIT, TILE, close_links
+from tidewatch.llm.arrays import as_lists, bounds_of, owners, run_bounds, split_words, spread
+from tidewatch.llm.components import connected_components
+from tidewatch.llm.documents import NULL_ID, key_columns, only, per_block, whole_text
+from tidewatch.llm.groups import with_group_values
 from tidewatch.llm.storage import store
-from tidewatch.operators.joins import broadcast_if_small
 from tidewatch.workspace import scratch_dir
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
 
-CHECK_BITS = 5
-CODE_BITS = 2**CHECK_BITS - 1
-COVERING_RADIUS = 1
-# At this distance a fingerprint already has 2,279 copies, and the table of flips 72,914 rows.
-DISTANCE_LIMIT = 7
-
-TILE = 256
-# Fingerprints multiply on their way to the anchors, so tasks are sized by number and not by bytes.
-TASK_FINGERPRINTS = 100_000
 BLOCK_BYTES = 2**20
+BLOCK_SHINGLES = 2**15
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -52,10 +33,10 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
 
     A-Z are lower-cased and words are split at ASCII white space. A bit is set if it is set in the
     XXH64 of more than half of the shingles, repeats included. A text of fewer words is one
-    shingle, and a null or blank text has fingerprint 0.
+    shingle, and a null or blank text has fingerprint 0. A text takes up to 15 times its bytes.
     """
     simhash = per_block(partial(_fingerprints, shingle_words=shingle_words), "long", BLOCK_BYTES)
-    return docs.withColumn("fingerprint", simhash(whole_text().cast("binary")))
+    return docs.withColumn("fingerprint", simhash(whole_text()))
 
 
 def near_duplicate_groups(
@@ -64,11 +45,11 @@ def near_duplicate_groups(
     max_distance: int = MAX_DISTANCE,
     tile: int = TILE,
 ) -> DataFrame:
-    """Return each row's `doc_id`, `fingerprint` and `component_id`, and its group's `keeper`.
+    """Return each row's `doc_id`, `fingerprint` and `component_id`, its `key` and its `keeper`.
 
     Fingerprints link if at most `max_distance` bits differ. `component_id` is the smallest id that
-    links lead to, the row's own included, and `keeper` is that document's `KEY`. An anchor that is
-    home to more than `tile` fingerprints is split, which changes no result.
+    links lead to, the row's own included, and `keeper` is that document's `key`. An anchor with
+    more than about `tile` visitors is split, which changes no result.
 
     Null and blank texts link like any others, and so do repeated rows. A shared id is no link. Null
     ids come last, so `component_id` is null only in a group without any id. Other columns are
@@ -77,21 +58,21 @@ def near_duplicate_groups(
     if shingle_words < 1 or not 0 <= max_distance <= DISTANCE_LIMIT:
         raise ValueError(f"shingle_words must be positive, and max_distance 0 to {DISTANCE_LIMIT}.")
     hashed = with_fingerprints(docs.select("doc_id", "text"), shingle_words)
-    signed = store(hashed.select("doc_id", *key_columns(), "fingerprint"))
+    key, row = F.struct(*key_columns()).alias("key"), F.monotonically_increasing_id().alias("row")
 
     with scratch_dir(docs.sparkSession, "simhash") as scratch:
-        first = F.min(F.struct(*KEY)).alias("keeper")
-        distinct = store(signed.groupBy("fingerprint").agg(first), scratch)
-        links = close_links(distinct.select("fingerprint"), max_distance, tile, scratch)
+        signed = store(hashed.select("doc_id", "fingerprint", key, row), scratch)
+        distinct = store(signed.select("fingerprint").distinct(), scratch)
+        links = close_links(distinct, max_distance, tile, scratch)
         roots = connected_components(links, scratch).withColumnRenamed("node", "fingerprint")
 
-        members = distinct.join(broadcast_if_small(roots), "fingerprint", "left")
-        members = members.withColumn("root", F.coalesce("root", "fingerprint"))
-        keepers = store(members.groupBy("root").agg(F.min("keeper").alias("keeper")), scratch)
-        groups = store(members.drop("keeper").join(keepers, "root").drop("root"))
+        both = signed.unionByName(roots, allowMissingColumns=True)
+        root = {"root": F.min(F.least("root", "fingerprint"))}
+        rooted = store(with_group_values(both, ["fingerprint"], root, "row").dropna(subset="row"))
 
+    groups = with_group_values(rooted, ["root"], {"keeper": F.min("key")}, spread_by="row")
     component = F.nullif("keeper.id", F.lit(NULL_ID)).alias("component_id")
-    return signed.join(groups, "fingerprint").select("doc_id", "fingerprint", component, "keeper")
+    return groups.select("doc_id", "fingerprint", component, "key", "keeper")
 
 
 def drop_near_duplicates(
@@ -99,90 +80,24 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each of the `near_duplicate_groups`, with all its columns."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return only(docs, first.select("keeper.*").distinct())
-
-
-def close_links(fingerprints: DataFrame, max_distance: int, tile: int, scratch: str) -> DataFrame:
-    """Return links between distinct fingerprints that connect whatever the close pairs connect."""
-    spark = fingerprints.sparkSession
-    # A pair that exceeded both thresholds would differ in more than `max_distance` bits.
-    thresholds = [share for share in (max_distance // 2, (max_distance - 1) // 2) if share >= 0]
-    tasks = max(spark.sparkContext.defaultParallelism, fingerprints.count() // TASK_FINGERPRINTS)
-    dealt = fingerprints.repartition(tasks)
-    homes = _at_anchors(fingerprints, _flips(spark, [COVERING_RADIUS] * len(thresholds)))
-    visits = _at_anchors(dealt, _flips(spark, [COVERING_RADIUS + t for t in thresholds]))
-
-    crowds = homes.groupBy("anchor").agg(F.ceil(F.count("*") / tile).alias("tiles"))
-    crowds = broadcast_if_small(store(crowds.where(F.col("tiles") > 1), scratch))
-    residents = (
-        homes.join(crowds, "anchor", "left")
-        .groupBy("anchor", F.pmod(F.xxhash64("fingerprint"), "tiles"))
-        .agg(F.collect_list("fingerprint").alias("residents"), F.min("fingerprint").alias("least"))
-        .select("anchor", "residents", "least")
-    )
-    # Each pair needs finding only from its larger end. A busy anchor's join is split adaptively.
-    meetings = visits.join(store(residents, scratch), "anchor")
-    meetings = meetings.where(F.col("least") < F.col("fingerprint"))
-    compare = partial(_compare, max_distance=max_distance)
-    return store(meetings.select("fingerprint", "residents").mapInArrow(compare, LINKS), scratch)
+    return only(docs, groups.select("keeper.*").distinct())
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
-    bits = np.zeros((len(texts), 64), bool)
-    for row, text in enumerate(texts.to_pylist()):
-        # On bytes, `lower` and `split` know ASCII only.
-        words = text.lower().split()
-        shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-        hashes = map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(SEED))
-        votes = np.unpackbits(np.fromiter(hashes, np.uint64).view(np.uint8)).reshape(-1, 64)
-        bits[row] = votes.sum(axis=0, dtype=np.uint32) > len(votes) // 2
-    return pa.array(np.packbits(bits).view(np.int64))
-
-
-def _flips(spark: SparkSession, radii: list[int]) -> DataFrame:
-    """List for each half all the sets of bits within its radius, by their Hamming syndrome."""
-    rows = [
-        {
-            "half": half,
-            "syndrome": reduce(xor, (bit + 1 for bit in bits), 0),
-            "flip": sum(1 << bit for bit in bits),
-        }
-        for half, radius in enumerate(radii)
-        for count in range(radius + 1)
-        for bits in combinations(range(CODE_BITS), count)
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
-
-
-def _at_anchors(fingerprints: DataFrame, flips: DataFrame) -> DataFrame:
-    """Copy fingerprints to anchors: flipping bits of a point's own syndrome gives a code word."""
-    halves = (F.shiftright("fingerprint", shift).bitwiseAND(2**CODE_BITS - 1) for shift in (0, 32))
-    points = fingerprints.select("*", F.posexplode(F.array(*halves)).alias("half", "point"))
-    anchor = F.col("point").bitwiseXOR(F.col("flip")) * 2 + F.col("half")
-    return (
-        points.withColumn("syndrome", _syndrome(F.col("point")))
-        .join(F.broadcast(flips), ["half", "syndrome"])
-        .select(anchor.alias("anchor"), "fingerprint")
-    )
-
-
-def _syndrome(point: Column) -> Column:
-    """The XOR of the places, counted from 1, of the bits that are set."""
-
-    def parity(check: int) -> Column:
-        mask = sum(1 << bit for bit in range(CODE_BITS) if (bit + 1) >> check & 1)
-        return F.shiftleft(F.bit_count(point.bitwiseAND(mask)) % 2, check)
-
-    return reduce(add, map(parity, range(CHECK_BITS)))
-
-
-def _compare(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Compare visitors with residents, and pass on a spanning forest in place of the pairs."""
-    for batch in batches:
-        sizes = pc.list_value_length(batch["residents"]).to_numpy()
-        for part in blocks(sizes, BLOCK_BYTES // 4):
-            visitors = np.repeat(batch["fingerprint"][part].to_numpy(), sizes[part])
-            residents = batch["residents"][part].flatten().to_numpy()
-            close = np.bitwise_count((visitors ^ residents).view(np.uint64)) <= max_distance
-            yield stars(visitors[close], residents[close])
+    """Add up the shingles' votes a bounded number at a time, across the texts' borders."""
+    codes, distinct, bounds = split_words(pc.ascii_lower(texts))
+    widths = np.minimum(np.diff(bounds), shingle_words)
+    shingles = bounds_of(np.diff(bounds) - widths + (widths > 0))
+    votes = np.zeros((len(texts), 64), np.int64)
+    for first in range(0, shingles[-1], BLOCK_SHINGLES):
+        numbers = np.arange(first, min(first + BLOCK_SHINGLES, shingles[-1]))
+        rows = owners(shingles, numbers)
+        words = distinct.take(codes[spread(bounds[rows] + numbers - shingles[rows], widths[rows])])
+        joined = pc.binary_join(as_lists(words, bounds_of(widths[rows])), b" ")
+        hashes = map(xxhash.xxh64_intdigest, joined.to_numpy(zero_copy_only=False), repeat(SEED))
+        bits = np.unpackbits(np.fromiter(hashes, np.uint64, len(rows)).view(np.uint8))
+        # Up to 255 votes fit into a byte, so eight counters are added in one operation.
+        starts = run_bounds(rows, numbers // 255)[:-1]
+        sums = np.add.reduceat(bits.view(np.uint64).reshape(-1, 8), starts)
+        np.add.at(votes, rows[starts], sums.view(np.uint8).astype(np.int64))
+    return pa.array(np.packbits(2 * votes > np.diff(shingles)[:, None]).view(np.int64))

@@ -4,10 +4,13 @@ import hashlib
 import random
 from itertools import compress
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import bag, frame, odd_documents, prose, with_clashes
+from tests.llm.corpus import bag, frame, odd_documents, prose, rows_per_task, with_clashes
 from tidewatch.llm import plans
+from tidewatch.llm.exchange import PARCEL, Exchange, as_letters
 from tidewatch.llm.substring_dedup import remove_repeated_words
 
 COLUMNS = "doc_id", "n_words", "n_removed", "kept_text"
@@ -44,6 +47,38 @@ def test_texts_of_two_words(spark, window, first_length):
     assert bag(result, *COLUMNS) == bag(brute_force(documents, window))
 
 
+def test_several_hops_change_no_result(spark):
+    result = remove_repeated_words(frame(spark, odd_documents()), bucket_bytes=12_000, fan_out=3)
+    assert bag(result, *COLUMNS) == bag(brute_force(odd_documents(), 20))
+
+
+@pytest.mark.parametrize("nodes, hops, tasks", [(12, 1, 2), (144, 2, 24)])
+def test_rows_and_tasks_of_an_exchange_grow_as_its_nodes_do(spark, nodes, hops, tasks):
+    exchange = Exchange.between(nodes, fan_out=12)
+    contents = pa.array([b"%d" % address for address in range(nodes)])
+    to_everyone = (
+        exchange.post(as_letters(contents, address=np.arange(nodes), sender=node, kind=0), node)
+        for node in range(nodes)
+    )
+    posted = spark.createDataFrame(pa.concat_tables(to_everyone).combine_chunks())
+
+    def reply(letters, node):
+        assert letters["content"].to_pylist() == [b"%d" % node] * nodes
+        assert sorted(letters["sender"].to_pylist()) == list(range(nodes))
+        return exchange.post(letters.set_column(0, "address", letters["sender"]), node)
+
+    replies = rows_per_task(exchange.deliver(posted, reply, PARCEL))
+    assert exchange.hops == hops and len(replies) >= tasks
+    assert posted.count() == sum(replies) == 12 * nodes
+
+
+def test_a_text_of_32_mb_keeps_its_first_period(spark):
+    period = prose(1, 4000)
+    repeats = 2**25 // len(period.encode())
+    result = remove_repeated_words(frame(spark, [(1, f"{period} " * repeats)], 1), first_length=20)
+    assert bag(result, *COLUMNS) == bag([(1, 4000 * repeats, 4000 * (repeats - 1), period)])
+
+
 def test_the_first_occurrence_stays(spark):
     documents = [(2, "x a b c y"), (1, "a\tb\nc"), (3, "A b c"), (4, "z z z z z")]
     result = remove_repeated_words(frame(spark, documents), 3, 1)

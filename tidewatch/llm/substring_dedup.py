@@ -8,14 +8,14 @@ at the wanted length, whose windows already cover every longer repeat.
 A level has three steps. Each *block* of documents settles its own repeats and sends every distinct
 window once to the *bucket* of its hash, so a phrase in a third of all documents makes no hot task.
 Each bucket tells the blocks which windows it saw elsewhere. Each block then joins those into
-stretches. What a block and a bucket exchange is packed into one row.
+stretches. Their letters go through an `exchange`, whose rows and tasks grow as the text does.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,7 @@ from tidewatch.llm.arrays import (
     widen_hashes,
 )
 from tidewatch.llm.documents import KEY, key_columns, per_block, whole_text, with_findings
+from tidewatch.llm.exchange import FAN_OUT, PARCEL, Exchange, as_letters
 from tidewatch.llm.ranges import (
     SPANS,
     as_spans,
@@ -62,24 +63,31 @@ SIGHTING = np.dtype([("position", "<u4"), ("hash", "<u4")])
 CLAIM = np.dtype([*SIGHTING.descr, ("second_hash", "<u8"), ("id", "<i8"), ("digest", "<i8")])
 MEMBER = np.dtype([("id", "<i8"), ("digest", "<i8"), ("words", "<i8")])
 
+# The kinds of letters: entries to check, positions of repeated windows, and a block's members.
+ENTRIES, REPEATS, MEMBERS = range(3)
+
 RESULT = f"n_words long, n_removed long, removed_spans {SPANS}, kept_text string"
 
 
 def remove_repeated_words(
-    docs: DataFrame, window: int = 20, first_length: int = 5, bucket_bytes: int = BUCKET_BYTES
+    docs: DataFrame,
+    window: int = 20,
+    first_length: int = 5,
+    bucket_bytes: int = BUCKET_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Remove each word covered by a `window` of words whose sequence also starts earlier.
 
     Words are runs of anything but ASCII white space, compared unchanged. Earlier means in a
     document with a smaller id, or nearer the start of the same one, so first occurrences stay.
     Adds `n_words`, `n_removed`, the `removed_spans` in words, and `kept_text`, in which the kept
-    words are joined by one space. `first_length` is where doubling begins, and `bucket_bytes` how
-    much text makes one bucket; neither changes the result.
+    words are joined by one space. `first_length` is where doubling begins, `bucket_bytes` how much
+    text makes one bucket, and `fan_out` the most rows that a block sends; none changes the result.
 
     A null text has no words, and a text below `window` words stays whole. Null ids come last.
     Different texts under one id are ordered by a hash, and repeated rows are one document, with
     the same result in each. Other columns are kept unless a result has their name, and an empty
-    table gives an empty result.
+    table gives an empty result. A text takes up to 30 times its bytes in memory.
     """
     if min(window, first_length) < 1:
         raise ValueError("window and first_length must be positive.")
@@ -89,10 +97,10 @@ def remove_repeated_words(
     with scratch_dir(docs.sparkSession, "doubling") as scratch:
         length = first_length
         while length < window and not alive.isEmpty():
-            survivors = store(_level(alive, length, window, bucket_bytes), scratch)
+            survivors = store(_level(alive, length, window, bucket_bytes, fan_out), scratch)
             alive = store(alive.drop("ranges").join(survivors, KEY), scratch)
             length *= 2
-        repeats = store(_level(alive, window, window, bucket_bytes))
+        repeats = store(_level(alive, window, window, bucket_bytes, fan_out))
 
     def results(text: Column) -> dict[str, Column]:
         result = per_block(_remove, RESULT, BLOCK_BYTES)(text, "ranges")
@@ -102,43 +110,30 @@ def remove_repeated_words(
     return with_findings(docs, repeats, results)
 
 
-def _level(alive: DataFrame, length: int, window: int, bucket_bytes: int) -> DataFrame:
+def _level(
+    alive: DataFrame, length: int, window: int, bucket_bytes: int, fan_out: int
+) -> DataFrame:
     """Return each document's `ranges` of `window` words or more whose windows of `length` repeat.
 
     At the last level, where the two lengths are equal, a first occurrence does not count.
     """
-    tasks, buckets = _tasks_and_buckets(alive, bucket_bytes)
+    size = alive.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    exchange = Exchange.between(size // bucket_bytes + 1, fan_out)
     entry = CLAIM if length == window else SIGHTING
-    send = partial(_send, length=length, entry=entry, buckets=buckets)
-    return (
-        # A task that is run again must form the same blocks, whatever order its rows come in.
-        alive.sortWithinPartitions(KEY)
-        .mapInArrow(send, "bucket int, block long, entries binary, members binary")
-        .repartitionById(tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(
-            lambda mail: _answer(mail, entry), "block long, entries binary, members binary"
-        )
-        .groupBy("block")
-        .applyInArrow(
-            lambda mail: _join_up(mail, length, window), "id long, digest long, ranges array<long>"
-        )
-        .dropDuplicates(KEY)
+    # A task that is run again must form the same blocks, whatever order its rows come in.
+    sent = alive.sortWithinPartitions(KEY).mapInArrow(
+        partial(_send, length=length, entry=entry, exchange=exchange), PARCEL
     )
-
-
-def _tasks_and_buckets(alive: DataFrame, bucket_bytes: int) -> tuple[int, int]:
-    """Give all tasks the same number of buckets. Hashing would give some several times as many."""
-    size = alive.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    needed = size // bucket_bytes + 1
-    tasks = min(needed, int(alive.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return tasks, tasks * math.ceil(needed / tasks)
+    answers = exchange.deliver(sent, partial(_answer, entry=entry, exchange=exchange), PARCEL)
+    join_up = partial(_join_up, length=length, window=window)
+    found = exchange.deliver(answers, join_up, "id long, digest long, ranges array<long>")
+    return found.dropDuplicates(KEY)
 
 
 def _send(
-    batches: Iterator[pa.RecordBatch], length: int, entry: np.dtype, buckets: int
+    batches: Iterator[pa.RecordBatch], length: int, entry: np.dtype, exchange: Exchange
 ) -> Iterator[pa.RecordBatch]:
-    """Yield each block's entries by bucket, and a note to itself of its members and own repeats."""
+    """Post each block's entries by bucket, and its members and own repeats to itself."""
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
         for part in blocks(pc.binary_length(batch["text"]).to_numpy(), BLOCK_BYTES):
@@ -149,18 +144,16 @@ def _send(
             positions = _candidates(words.bounds, block["ranges"], length)
             hashes, entries, repeats = _distinct_windows(words, members, positions, length, entry)
 
-            targets = ((hashes >> 32) * buckets >> 32).view(np.int64)
-            cells = run_bounds(targets)
             number += 1
-            note = as_binaries(repeats.astype("<u4"), np.array([0, len(repeats)]))
-            yield pa.record_batch(
-                {
-                    "bucket": np.append(targets[cells[:-1]], number % buckets).astype(np.int32),
-                    "block": np.full(len(cells), number),
-                    "entries": pa.concat_arrays([as_binaries(entries, cells), note]),
-                    "members": pa.array([None] * (len(cells) - 1) + [members.tobytes()]),
-                }
-            )
+            [home] = exchange.homes(np.array([number]))
+            buckets = (hashes >> 32) * exchange.nodes >> 32
+            cells, letters = run_bounds(buckets), partial(as_letters, sender=number)
+            notes = pa.array([repeats.astype("<u4").tobytes(), members.tobytes()])
+            mail = [
+                letters(as_binaries(entries, cells), address=buckets[cells[:-1]], kind=ENTRIES),
+                letters(notes, address=home, kind=[REPEATS, MEMBERS]),
+            ]
+            yield from exchange.post(pa.concat_tables(mail), home).to_batches()
 
 
 def _candidates(bounds: np.ndarray, ranges: pa.ListArray, length: int) -> np.ndarray:
@@ -191,11 +184,10 @@ def _distinct_windows(
     return fields[1], np.rec.fromarrays(fields, dtype=entry), positions[repeats]
 
 
-def _answer(mail: pa.Table, entry: np.dtype) -> pa.Table:
-    """Cut one bucket's entries down to the positions of those that repeat; pass notes on."""
-    is_note = pc.is_valid(mail["members"])
-    cells = mail.filter(pc.invert(is_note)).drop_columns("bucket")
-    data, bounds = flat_bytes(cells["entries"].combine_chunks())
+def _answer(mail: pa.Table, bucket: int, entry: np.dtype, exchange: Exchange) -> pa.Table:
+    """Reply to one bucket's entries with the positions of those that repeat; pass notes on."""
+    cells, notes = (mail.filter(test(mail["kind"], ENTRIES)) for test in (pc.equal, pc.not_equal))
+    data, bounds = flat_bytes(cells["content"].combine_chunks())
     entries = data.view(entry)
 
     repeats = np.empty(len(entries), bool)
@@ -210,15 +202,28 @@ def _answer(mail: pa.Table, entry: np.dtype) -> pa.Table:
         repeats[order] = ~(heads & np.roll(heads, -1))
 
     found = as_binaries(entries["position"][repeats], bounds_of(repeats)[bounds // entry.itemsize])
-    answers = cells.set_column(1, "entries", found).filter(pc.greater(pc.binary_length(found), 0))
-    return pa.concat_tables([answers, mail.filter(is_note).drop_columns("bucket")])
+    senders = cells["sender"].to_numpy()
+    replies = as_letters(found, address=exchange.homes(senders), sender=senders, kind=REPEATS)
+    with_news = replies.filter(pc.greater(pc.binary_length(found), 0))
+    return exchange.post(pa.concat_tables([with_news, notes]), bucket)
+
+
+def _join_up(mail: pa.Table, home: int, length: int, window: int) -> pa.Table:
+    """Return the ranges of all the blocks that have their `home` at one node."""
+    mail = mail.sort_by("sender")
+    own = (mail[start:end] for start, end in pairwise(run_bounds(mail["sender"].to_numpy())))
+    return pa.concat_tables(_block_ranges(letters, length, window) for letters in own)
 
 
-def _join_up(mail: pa.Table, length: int, window: int) -> pa.Table:
+def _block_ranges(mail: pa.Table, length: int, window: int) -> pa.Table:
     """Turn the positions of one block's repeated windows into ranges of words per document."""
-    members = np.frombuffer(mail["members"].drop_null()[0].as_py(), MEMBER)
+
+    def contents(kind: int) -> np.ndarray:
+        return flat_bytes(mail["content"].filter(pc.equal(mail["kind"], kind)).combine_chunks())[0]
+
+    members = contents(MEMBERS).view(MEMBER)
     repeated = np.zeros(members["words"].sum(), bool)
-    repeated[flat_bytes(mail["entries"].combine_chunks())[0].view("<u4")] = True
+    repeated[contents(REPEATS).view("<u4")] = True
     rows, starts, ends = stretches(np.flatnonzero(repeated), bounds_of(members["words"]))
     ends = ends + length - 1
 

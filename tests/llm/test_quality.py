@@ -1,4 +1,4 @@
-"""The quality classifier, by held-out accuracy and by votes worked out by hand."""
+"""The quality classifier, by held-out accuracy and against comparing all pairs."""
 
 import zlib
 from dataclasses import replace
@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import bag, frame, odd_documents, prose, with_clashes
+from tests.llm.corpus import bag, frame, odd_documents, peak_bytes, prose, with_clashes
 from tidewatch.llm import plans, quality
 
 
@@ -30,6 +30,28 @@ def test_held_out_documents_are_classified_right(spark, sample_dir):
     assert len(plans.quality_model(spark, sample_dir).labels) == len(labels) - len(held_out)
 
 
+def test_blocked_votes_equal_those_of_all_pairs(spark, sample_dir, sample_documents, monkeypatch):
+    monkeypatch.setattr(quality, "BLOCK_BYTES", 50_000)
+    monkeypatch.setattr(quality, "BLOCK_PRODUCTS", 2_000)
+    model = plans.quality_model(spark, sample_dir)
+    scored = quality.score(frame(spark, sample_documents), model)
+    for text, found in scored.select("text", "score").collect():
+        [vector] = quality._weighted(quality._terms(pa.array([text])), model.idf) @ model.basis
+        cosines = [vector @ example / np.linalg.norm(vector) for example in model.examples]
+        last = sorted(cosines)[-quality.NEIGHBOURS] - quality.TIE
+        weights = [cosine if cosine >= last else 0 for cosine in cosines]
+        assert found == pytest.approx(np.average(model.labels, weights=weights), abs=1e-8)
+
+
+def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
+    (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
+    flipped = "if(crc32(string(doc_id)) % 4 = 2, 1 - quality, quality) AS quality"
+    labels = plans.read(spark, sample_dir, "labels").selectExpr("doc_id", flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    one, other = (bag(plans.quality_scores(spark, place)) for place in (sample_dir, tmp_path))
+    assert one == other
+
+
 def test_neighbours_vote_with_their_cosine_and_ties_all_vote(spark):
     docs = frame(spark, [(1, "some text")])
     model = quality.fit(docs, labels_of(spark, [(1, 1)]), dimensions=2)
@@ -52,12 +74,18 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = quality.score(docs, model).collect()
     assert len(rows) == docs.count() and all(0 <= row.score <= 1 for row in rows)
     scores = {row.doc_id: row.score for row in rows}
-    assert [scores[blank] for blank in (1, 2, 3)] == pytest.approx([model.labels.mean()] * 3)
+    assert [scores[blank] for blank in (1, 2, 3)] == [0] * 3
     assert (scores[200], scores[201]) == (1, 0)
 
 
+def test_a_text_of_32_mb_is_counted_whole_in_bounded_memory():
+    texts, found = pa.array(["Some words here " * 2**21]), []
+    assert peak_bytes(lambda: found.extend(quality._terms(texts))) < 25 * texts.nbytes
+    assert [kind.sum() for kind in np.split(found[0], quality.KINDS[1:])] == [3 * 2**21] * 3
+
+
 @pytest.mark.parametrize("documents", [[], [(1, None)], [(1, "unlabelled ")]])
 def test_without_labels_nothing_is_known(spark, documents):
     docs = frame(spark, documents)
     scored = quality.score(docs, quality.fit(docs, labels_of(spark, [])))
-    assert bag(scored, "score") == bag([[0.5]] * len(documents))
+    assert bag(scored, "score") == bag([0.5 if text else 0] for _, text in documents)

@@ -96,15 +96,17 @@ def fit(
 def score(docs: DataFrame, model: QualityModel, neighbours: int = NEIGHBOURS) -> DataFrame:
     """Add `score`, from 0 to 1: the mean label of a text's `neighbours`, weighted by cosine.
 
-    All examples that tie for the last place vote. A text that resembles no example, such as a null
-    or blank one, gets the examples' mean label, or 0.5 if there are none. A score depends on the
-    whole text and nothing else, so ids may be null and rows may repeat. Other columns are kept
-    unless they are called `score`; no rows give no rows.
+    All examples that tie for the last place vote. A null or blank text scores 0. Any other that
+    resembles no example gets the examples' mean label, or 0.5 if there are none. A score depends on
+    the whole text and nothing else, so ids may be null and rows may repeat. A text takes up to 25
+    times its bytes in memory. Other columns are kept unless they are called `score`; no rows give
+    no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def scores(texts: pa.Array) -> pa.Array:
-        return pa.array(_vote(_terms(texts), neighbours, **shared.value))
+        terms = _terms(texts)
+        return pa.array(_vote(terms, neighbours, **shared.value) * terms.any(axis=1))
 
     return docs.withColumn("score", per_block(scores, "double", BLOCK_BYTES)(whole_text()))
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import bag, with_clashes
+from tests.llm.corpus import bag, peak_bytes, with_clashes
 from tests.support import assert_same
 from tidewatch.llm import plans, plans_sql, top_k
 
@@ -17,6 +17,11 @@ def table_of(rows, kind=pa.int64()):
     return pa.table({"vec_id": ids, "vector": pa.array([v for _, v in rows], pa.list_(kind))})
 
 
+def as_tile(table):
+    numbered = table.append_column("row", pa.array(range(len(table))))
+    return numbered.append_column("floor", pa.array([-np.inf] * len(table)))
+
+
 def brute_force(queries, candidates, k):
     def usable(rows):
         return [(i, v) for i, v in rows if i is not None and v is not None and None not in v]
@@ -56,7 +61,7 @@ def test_results_equal_brute_force(spark, rows, stride, small_batches):
 def test_most_products_are_never_computed(monkeypatch):
     computed, products = [], top_k._products
     monkeypatch.setattr(top_k, "_products", lambda *p: computed.append(len(p[0])) or products(*p))
-    rows = table_of(uneven_vectors(20_000)).append_column("row", pa.array(range(20_000)))
+    rows = as_tile(table_of(uneven_vectors(20_000)))
     directions = np.linalg.svd(rows["vector"].to_pylist(), full_matrices=False).Vh.T
     assert len(top_k._search_tile(rows[:50], rows, 10, directions, 3)) == 500
     assert sum(computed) < 0.05 * 50 * len(rows)
@@ -64,7 +69,7 @@ def test_most_products_are_never_computed(monkeypatch):
 
 def test_wide_vectors_are_searched_in_bounded_memory():
     vectors = np.random.default_rng(1).integers(-99, 99, (512, 1536))
-    rows = pa.table({"vec_id": range(512), "row": range(512), "vector": list(vectors)})
+    rows = as_tile(pa.table({"vec_id": range(512), "vector": list(vectors)}))
     rotation = np.eye(1536)
     tracemalloc.start()
     try:
@@ -77,6 +82,31 @@ def test_wide_vectors_are_searched_in_bounded_memory():
     assert found["score"].to_pylist() == np.sort(scores)[:, :-11:-1].ravel().tolist()
 
 
+def test_short_shards_and_finished_queries_are_never_shuffled(spark, monkeypatch):
+    def counted(queries, blocks, wave, shards):
+        met.append(queries.count() * wave.count())
+        searched.extend(shards)
+        return tiles(queries, blocks, wave, shards)
+
+    met, searched, tiles, rows = [], [], top_k._tiles, uneven_vectors(6400)
+    monkeypatch.setattr(top_k, "_tiles", counted)
+    asking = [row for row in rows[::100] if any(row[1])]
+    sides = (spark.createDataFrame(table_of(side)) for side in (asking, rows))
+    found = top_k.top_inner_products(*sides, query_block=16, shard=25)
+    assert bag(found) == bag(brute_force(asking, rows, 10))
+    assert len(searched) <= 256 / 4 and sum(met) < 0.05 * len(asking) * len(rows)
+
+
+def test_one_very_wide_vector_takes_bounded_memory(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "ROTATED_COMPONENTS", 16)
+    rows = [(-1, [1, -2, 3] * 10_000), (-2, [0] * 29_999 + [10**6]), *uneven_vectors(278)]
+    vectors = spark.createDataFrame(table_of(rows))
+    found = top_k.top_inner_products(vectors.where("vec_id < 9"), vectors)
+    assert bag(found) == bag(brute_force(rows[:11], rows, 10))
+    tile = as_tile(table_of(rows))
+    assert peak_bytes(lambda: top_k._search_tile(tile[:11], tile, 10, np.eye(2048), 9)) < 500e6
+
+
 def test_tiles_that_the_width_makes_smaller_change_no_result(spark, monkeypatch):
     monkeypatch.setattr(top_k, "TILE_COMPONENTS", 240)
     rows = uneven_vectors(100)

@@ -6,33 +6,43 @@ SVD, so that their leading coordinates hold most of the energy: the sum over tho
 of the two residual lengths, bounds a score. Only pairs whose bound reaches the k-th best get their
 integer product (Li et al., "FEXIPRO", 2017).
 
-Neither side is broadcast. Blocks of queries meet shards of candidates, both of bounded size.
+Neither side is broadcast. Blocks of queries meet shards of candidates, both of bounded size. Shards
+are ranges of length, searched in growing *waves*. A query takes its k-th best score from one wave
+into all tiles of the next, or drops out; once none is left, the shorter shards are never shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
+from pyspark.sql.types import StructType
 
-from tidewatch.llm.arrays import run_bounds, spread
+from tidewatch.llm.ordering import numbered, quotient
 from tidewatch.llm.storage import store
+from tidewatch.llm.vectors import GREATEST, LEAST, SLACK, as_matrix, is_usable, keep_best, widest
+from tidewatch.sinks.tables import empty_table
+from tidewatch.workspace import scratch_dir
 
 QUERY_BLOCK = 8192
 SHARD = 16_384
+WAVE_GROWTH = 4
 STEP = 256
 # Wide vectors are bounded by their components: of one side in a task, and of the pairs multiplied.
 TILE_COMPONENTS = 2**23
 PRODUCT_COMPONENTS = 2**17
+# Components beyond these are not rotated, and count as residual.
+ROTATED_COMPONENTS = 2048
 HEAD_ENERGY = 0.8
-# Bounds are floating point. This share of the lengths' product far exceeds their rounding error.
-SLACK = 1e-9
+
+FOUND = "row long, query_id long, vec_id long, score long"
 
 
 class Vectors(NamedTuple):
@@ -70,40 +80,74 @@ def top_inner_products(
 
     Rows with a null id, vector or component take no part. Shorter vectors are filled with zeros,
     and a score beyond a long becomes the nearest long. A repeated candidate takes several ranks,
-    and a repeated query is answered each time. Other columns are ignored; an empty side gives an
-    empty result.
+    and a repeated query is answered each time. A task needs about 500 MB however wide the vectors
+    are. Other columns are ignored; an empty side gives an empty result.
     """
     if min(k, query_block, shard) < 1:
         raise ValueError("k, query_block and shard must be positive.")
-    queries, candidates = _numbered(queries), _numbered(candidates)
-    extent = F.count("*").alias("rows"), F.max(F.size("vector")).alias("width")
-    asking, offering = queries.agg(*extent).first(), candidates.agg(*extent).first()
-    width = max(asking.width or 1, offering.width or 1)
-    query_block, shard = (min(rows, TILE_COMPONENTS // width + 1) for rows in (query_block, shard))
-    counts = {"block": asking.rows // query_block + 1, "shard": offering.rows // shard + 1}
-    rotation, head = _rotation(candidates, width)
-
-    def tiled(side: DataFrame, own: str, other: str):
-        # Dealing by row number spreads a vector with any number of copies evenly.
-        dealt = side.withColumn(own, F.pmod(F.xxhash64("row"), F.lit(counts[own])).cast("int"))
-        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))))
-        return copied.groupBy(*counts)
-
-    best = tiled(queries, "block", "shard").cogroup(tiled(candidates, "shard", "block"))
-    best = best.applyInArrow(
-        lambda asked, offered: _search_tile(asked, offered, k, rotation, head),
-        "row long, query_id long, vec_id long, score long",
+    spark, number = queries.sparkSession, F.monotonically_increasing_id()
+    with scratch_dir(spark, "top-k") as scratch:
+        queries = store(_measured(queries).withColumn("row", number), scratch)
+        candidates = numbered(_measured(candidates), [F.desc("norm")], scratch)
+        extent = F.count("*").alias("rows"), F.max(F.size("vector")).alias("width")
+        asking, offering = queries.agg(*extent).first(), candidates.agg(*extent).first()
+        # Beyond the narrower side's width, every component is multiplied by zero.
+        width = min(asking.width or 1, offering.width or 1)
+        query_block, shard = (min(n, TILE_COMPONENTS // width + 1) for n in (query_block, shard))
+        rotation, head = _rotation(candidates, min(width, ROTATED_COMPONENTS))
+
+        rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
+        best = empty_table(spark, StructType.fromDDL(f"{FOUND}, rank int"))
+        for wave, shards, longest in _waves(candidates, offering.rows, shard):
+            floors = best.where(F.col("rank") == k).select("row", F.col("score").alias("floor"))
+            floor = F.coalesce(F.col("floor").cast("double"), F.lit(-np.inf))
+            searching = queries.join(floors, "row", "left").withColumn("floor", floor)
+            searching = searching.where(F.col("norm") * longest * (1 + SLACK) >= F.col("floor"))
+            if not (remaining := searching.count()):
+                break
+            found = _tiles(searching, remaining // query_block + 1, wave, shards).applyInArrow(
+                lambda asked, offered: _search_tile(asked, offered, k, rotation, head), FOUND
+            )
+            ranked = found.union(best.drop("rank")).withColumn("rank", rank)
+            best = store(ranked.where(F.col("rank") <= k), scratch)
+        return store(best.select("query_id", "rank", "vec_id", "score"))
+
+
+def _measured(side: DataFrame) -> DataFrame:
+    """Return the usable rows with their length, the `norm`."""
+    typed = side.where(is_usable()).select(
+        F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")
     )
-    rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
-    ranked = best.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    energy = F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda s, x: s + x * x)
+    return typed.withColumn("norm", F.sqrt(energy))
+
+
+def _waves(
+    candidates: DataFrame, rows: int, shard: int
+) -> Iterator[tuple[DataFrame, range, float]]:
+    """Yield ever more of the length-sorted candidates, with their shards and greatest length."""
+    borders = [0]
+    while borders[-1] < rows:
+        borders.append(min(max(WAVE_GROWTH * borders[-1], shard), rows))
+    position, norm = F.col("position"), F.col("norm")
+    norms = dict(candidates.where(position.isin(borders)).select(position, norm).collect())
+    for first, end in pairwise(borders):
+        # The stored lengths let Parquet skip the other waves.
+        near = candidates.where(norm.between(norms.get(end, 0.0), norms[first]))
+        wave = near.where(position.between(first, end - 1))
+        shards = range(first // shard, (end - 1) // shard + 1)
+        yield wave.withColumn("shard", quotient(position, shard)), shards, norms[first]
+
 
+def _tiles(queries: DataFrame, blocks: int, wave: DataFrame, shards: range) -> PandasCogroupedOps:
+    """Let each block of the queries that are still searching meet each shard of a wave."""
 
-def _numbered(side: DataFrame) -> DataFrame:
-    """Store the usable rows, which fixes a number for each."""
-    usable = side.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: x.isNotNull()))
-    columns = F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")
-    return store(usable.select(*columns, F.monotonically_increasing_id().alias("row")))
+    def every(numbers: range) -> Column:
+        return F.explode(F.sequence(F.lit(numbers[0]).cast("long"), F.lit(numbers[-1])))
+
+    dealt = queries.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)))
+    asked = dealt.withColumn("shard", every(shards)).groupBy("block", "shard")
+    return asked.cogroup(wave.withColumn("block", every(range(blocks))).groupBy("block", "shard"))
 
 
 def _rotation(candidates: DataFrame, width: int) -> tuple[np.ndarray, int]:
@@ -120,43 +164,40 @@ def _rotation(candidates: DataFrame, width: int) -> tuple[np.ndarray, int]:
 def _gram(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     gram = np.zeros((width, width))
     for batch in batches:
-        rows = _matrix(batch["vector"], width).astype(np.float64)
-        gram += rows.T @ rows
-    yield pa.record_batch({"i": np.arange(gram.size), "x": gram.ravel()})
-
-
-def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    filled = np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]
-    matrix[filled] = pc.list_flatten(vectors).to_numpy()
-    return matrix
+        for first in range(0, len(batch), ROTATED_COMPONENTS):
+            rows = as_matrix(batch["vector"].slice(first, ROTATED_COMPONENTS), width).astype(float)
+            gram += rows.T @ rows
+    yield pa.record_batch({"i": np.flatnonzero(gram), "x": gram[gram != 0]})
 
 
-def _rotated(rows: pa.Table, rotation: np.ndarray, head: int) -> Vectors:
-    exact = _matrix(rows["vector"], len(rotation))
-    turned = exact.astype(np.float64) @ rotation
-    norms, residuals = (np.linalg.norm(part, axis=1) for part in (turned, turned[:, head:]))
-    return Vectors(rows["vec_id"].to_numpy(), exact, norms, turned[:, :head], residuals)
+def _rotated(rows: pa.Table, width: int, rotation: np.ndarray, head: int) -> Vectors:
+    exact = as_matrix(rows["vector"], width)
+    leading, rest = np.hsplit(exact.astype(np.float64), [len(rotation)])
+    heads, tails = np.hsplit(leading @ rotation[:width], [head])
+    residuals = np.hypot(np.linalg.norm(tails, axis=1), np.linalg.norm(rest, axis=1))
+    norms = np.hypot(np.linalg.norm(heads, axis=1), residuals)
+    return Vectors(rows["vec_id"].to_numpy(), exact, norms, heads, residuals)
 
 
 def _search_tile(
     asked: pa.Table, offered: pa.Table, k: int, rotation: np.ndarray, head: int
 ) -> pa.Table:
-    queries, candidates = _rotated(asked, rotation, head), _rotated(offered, rotation, head)
+    width = min(widest(asked["vector"]), widest(offered["vector"]))
+    queries, candidates = (_rotated(side, width, rotation, head) for side in (asked, offered))
     candidates = candidates.take(np.argsort(-candidates.norms))
-    found = [np.empty((3, 0), np.int64)]
+    found, floors = [np.empty((3, 0), np.int64)], asked["floor"].to_numpy()
     for first in range(0, len(asked), STEP):
-        found.append(_scan(queries.take(slice(first, first + STEP)), candidates, k))
+        step = slice(first, first + STEP)
+        found.append(_scan(queries.take(step), floors[step].copy(), candidates, k))
         found[-1][0] += first
     rows, ids, scores = np.hstack(found)
     number = asked["row"].to_numpy()[rows]
     return pa.table({"row": number, "query_id": queries.ids[rows], "vec_id": ids, "score": scores})
 
 
-def _scan(queries: Vectors, candidates: Vectors, k: int) -> np.ndarray:
-    """Return the best pairs among length-sorted candidates, as rows of query, id and score."""
+def _scan(queries: Vectors, floors: np.ndarray, candidates: Vectors, k: int) -> np.ndarray:
+    """Return the best pairs that reach the `floors`, as rows of query, id and score."""
     best = np.empty((3, 0), np.int64)
-    floors = np.full(len(queries.ids), -np.inf)
     for first in range(0, len(candidates.ids), STEP):
         step = candidates.take(slice(first, first + STEP))
         reach = queries.norms * step.norms[0]
@@ -170,12 +211,8 @@ def _scan(queries: Vectors, candidates: Vectors, k: int) -> np.ndarray:
         rows, columns = np.nonzero(hopeful & (asking.ids[:, None] != step.ids))
         scores = _pair_scores(asking.exact, step.exact, rows, columns, reach.max())
 
-        best = np.hstack([best, [searching[rows], step.ids[columns], scores]])
-        best = best[:, np.lexsort([best[1], ~best[2], best[0]])]
-        sizes = np.diff(run_bounds(best[0]))
-        ranks = spread(np.ones_like(sizes), sizes)
-        floors[best[0, ranks == k]] = best[2, ranks == k]
-        best = best[:, ranks <= k]
+        pairs = np.array([searching[rows], step.ids[columns], scores])
+        best = keep_best(np.hstack([best, pairs[:, scores >= floors[pairs[0]]]]), k, floors)
     return best
 
 
@@ -193,5 +230,5 @@ def _products(left: np.ndarray, right: np.ndarray, reach: float) -> np.ndarray:
     scores = np.einsum("ij,ij->i", left, right)
     if reach >= 2.0**62:
         whole = (left.astype(object) * right).sum(axis=1)
-        scores = np.clip(whole, -(2**63), 2**63 - 1).astype(np.int64)
+        scores = np.clip(whole, LEAST, GREATEST).astype(np.int64)
     return scores

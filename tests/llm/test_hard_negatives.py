@@ -86,7 +86,8 @@ def test_blocks_are_row_groups_and_a_window_reads_few_of_them(spark, output_dir)
     assert sum(file.num_row_groups for file in files) == len(blocks)
 
     ends = {"low": F.lit(900_000), "high": F.lit(950_000), "batch": F.col("vec_id")}
-    reads = bag(index.reads(placed.where("vec_id < 20").withColumns(ends), same_label=False))
+    windows = placed.where("vec_id < 20").withColumns(ends)
+    reads = bag(index.reads(windows, same_label=False), "batch", "block")
     for (anchor, label, vector), (other, own, member) in product(rows[:20], rows):
         if own != label and 900_000 <= np.dot(vector, member) <= 950_000:
             assert (anchor, block_of[other]) in reads

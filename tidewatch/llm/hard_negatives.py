@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidewatch.llm.hilbert import curve_key
 from tidewatch.llm.storage import store
 from tidewatch.llm.vectors import GREATEST, LEAST, is_usable, keep_best, widest
-from tidewatch.llm.zone_maps import MEMBER, BlockIndex, Windows, best_members, each_block
+from tidewatch.llm.zone_maps import MEMBER, PLACE, BlockIndex, Windows, best_members, each_block
 from tidewatch.workspace import scratch_dir
 
 POSITIVES = 5
@@ -98,7 +98,7 @@ def _positive_windows(index: BlockIndex, positives: int) -> DataFrame:
     """Give each anchor a window that is open above, from the last positive in its own block."""
     unbounded = index.members.withColumns({"low": F.lit(LEAST), "high": F.lit(GREATEST)})
     narrow = partial(_narrowed_at_home, positives=positives)
-    return store(unbounded.mapInArrow(narrow, unbounded.schema).drop("block"), index.scratch)
+    return store(unbounded.mapInArrow(narrow, unbounded.schema).drop(*PLACE), index.scratch)
 
 
 def _narrowed_at_home(

@@ -30,17 +30,21 @@ def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return ranged.withColumns({"partition": F.spark_partition_id(), "local": local})
 
 
-def numbered(
-    rows: DataFrame, order: Sequence[Column | str], scratch: str | None = None
-) -> DataFrame:
-    """Store `rows` in `order` and add their `position`, gapless from 0. Ties come in any order.
+def positions(stored: DataFrame) -> Column:
+    """Each row's place, gapless from 0, in a stored result of `in_ranges`.
 
     Only the size of each partition is collected.
     """
-    stored = store(in_ranges(rows, order), scratch)
     sizes = dict(stored.groupBy("partition").count().collect())
     before = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
     # As one text, the offsets reach the JVM in one call however many they are.
     offsets = F.split(F.lit(" ".join(map(str, before))), " ").cast("array<long>")
-    position = offsets[F.col("partition")] + F.col("local")
-    return stored.withColumn("position", position).drop("partition", "local")
+    return offsets[F.col("partition")] + F.col("local")
+
+
+def numbered(
+    rows: DataFrame, order: Sequence[Column | str], scratch: str | None = None
+) -> DataFrame:
+    """Store `rows` in `order` and add their `position`. Ties come in any order."""
+    stored = store(in_ranges(rows, order), scratch)
+    return stored.withColumn("position", positions(stored)).drop("partition", "local")

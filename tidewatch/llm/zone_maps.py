@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.llm.arrays import run_bounds
-from tidewatch.llm.ordering import LOCAL_BITS, in_ranges, numbered, quotient
+from tidewatch.llm.ordering import LOCAL_BITS, in_ranges, numbered, positions, quotient
 from tidewatch.llm.storage import store
 from tidewatch.llm.vectors import (
     GREATEST,
@@ -46,7 +46,8 @@ NAMED_BLOCKS = 1024
 
 MEMBER = ["vec_id", "label", "vector"]
 WINDOW = [*MEMBER, "low", "high"]
-ZONE = "block long, least_label long, greatest_label long, lows array<long>, highs array<long>"
+PLACE = ["stripe", "block"]
+ZONE = "least_label long, greatest_label long, lows array<long>, highs array<long>"
 
 
 class Zones(NamedTuple):
@@ -113,8 +114,12 @@ class BlockIndex:
         blocked = in_ranges(vectors, order).withColumn(
             "block", partition + quotient("local", block_rows)
         )
-        members = store(blocked.drop("partition", "local"), scratch, group_rows=block_rows)
-        zones = store(members.select("block", *MEMBER).mapInArrow(_zone_maps, ZONE), scratch)
+        stored = store(blocked.drop("stripe"), scratch, group_rows=block_rows)
+        # Stripes go by rows, so that small partitions, with their short blocks, share one.
+        block_start = positions(stored) - F.col("local") % block_rows
+        striped = stored.withColumn("stripe", quotient(block_start, STRIPE_BLOCKS * block_rows))
+        members, mapped = striped.drop("partition", "local"), f"stripe long, block long, {ZONE}"
+        zones = store(members.select(*PLACE, *MEMBER).mapInArrow(_zone_maps, mapped), scratch)
         return cls(members, zones, order, block_rows, scratch)
 
     def search(self, windows: DataFrame, k: int, same_label: bool) -> DataFrame:
@@ -127,11 +132,10 @@ class BlockIndex:
         windows = numbered(windows, self.order, self.scratch).withColumn("batch", batch)
         reads = store(self.reads(windows, same_label), self.scratch)
 
-        stripe, tile = quotient("block", STRIPE_BLOCKS), ["batch", "stripe"]
-        tiles = reads.select("batch", stripe.alias("stripe")).distinct()
+        tiles = reads.select("batch", "stripe").distinct()
         asked = windows.select("batch", "position", *WINDOW).join(tiles, "batch")
-        offered = self._blocks(reads).join(broadcast_if_small(reads), "block")
-        meetings = asked.groupBy(tile).cogroup(offered.withColumn("stripe", stripe).groupBy(tile))
+        offered = self._blocks(reads).join(broadcast_if_small(reads), PLACE)
+        meetings = asked.groupBy(tiles.columns).cogroup(offered.groupBy(tiles.columns))
         found = meetings.applyInArrow(
             lambda batch, members: _search_tile(batch, members, k, same_label),
             "position long, found_id long, score long",
@@ -141,7 +145,7 @@ class BlockIndex:
         return windows.join(best, "position").drop("position", "batch")
 
     def reads(self, windows: DataFrame, same_label: bool) -> DataFrame:
-        """Return each `block` that some window of each `batch` must read, by the zone maps."""
+        """Return each `block` that some window of each `batch` must read, with its `stripe`."""
         pages = max(math.ceil(self.zones.count() / (PAGE_BLOCKS * self.block_rows)), 1)
         batches = windows.agg(F.zeroifnull(F.max("batch")) + 1).first()[0]
         every_page, every_batch = (
@@ -152,11 +156,12 @@ class BlockIndex:
         mapped, both = paged.withColumn("batch", every_batch), ["batch", "page"]
         meetings = asked.groupBy(both).cogroup(mapped.groupBy(both))
         return meetings.applyInArrow(
-            lambda batch, page: _choose_blocks(batch, page, same_label), "batch long, block long"
+            lambda batch, page: _choose_blocks(batch, page, same_label),
+            "batch long, stripe long, block long",
         )
 
     def _blocks(self, reads: DataFrame) -> DataFrame:
-        members = self.members.select("block", *MEMBER)
+        members = self.members.select(*PLACE, *MEMBER)
         wanted = reads.select("block").distinct().limit(NAMED_BLOCKS + 1).collect()
         if len(wanted) > NAMED_BLOCKS:
             return members
@@ -204,7 +209,8 @@ def _zone_maps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = list(each_block(batch))
         zones = zip(*(_zone_of(block, widest(block["vector"])) for block in blocks))
         columns = {name: [row for (row,) in rows] for name, rows in zip(Zones._fields, zones)}
-        yield pa.record_batch({"block": [block["block"][0] for block in blocks], **columns})
+        places = {name: [block[name][0] for block in blocks] for name in PLACE}
+        yield pa.record_batch(places | columns)
 
 
 def _choose_blocks(batch: pa.Table, page: pa.Table, same_label: bool) -> pa.Table:
@@ -214,8 +220,8 @@ def _choose_blocks(batch: pa.Table, page: pa.Table, same_label: bool) -> pa.Tabl
     windows, needed = Windows.of(batch, width), np.zeros(len(page), bool)
     for first in range(0, len(batch), STEP):
         needed |= windows.take(slice(first, first + STEP)).may_meet(zones, same_label).any(axis=0)
-    blocks = np.unique(page["block"].to_numpy()[needed])
-    return pa.table({"batch": np.full(len(blocks), batch["batch"][0].as_py()), "block": blocks})
+    chosen = page.filter(needed).group_by(PLACE).aggregate([])
+    return chosen.add_column(0, "batch", pa.repeat(batch["batch"][0], len(chosen)))
 
 
 def _search_tile(batch: pa.Table, members: pa.Table, k: int, same_label: bool) -> pa.Table:

@@ -14,8 +14,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import bag, frame, odd_documents, with_clashes
+from tests.llm.corpus import bag, frame, odd_documents, peak_bytes, prose, with_clashes
 from tidewatch.llm import bpe, plans
+from tidewatch.llm import merges as merging
 from tidewatch.llm.arrays import bounds_of
 from tidewatch.llm.merges import Merges
 from tidewatch.llm.pretokens import UNCOMMON
@@ -96,6 +97,27 @@ def test_odd_rows_and_clashing_columns(spark, name, documents):
     assert bag(result, "doc_id", "n_tokens", "token_ids", "decoded") == bag(expected)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_long_words_get_the_library_s_ids_across_windows(name, monkeypatch):
+    monkeypatch.setattr(merging, "WINDOW_BYTES", 101)
+    monkeypatch.setattr(merging, "LOCKSTEP_BYTES", 1)
+    for word in (prose(3, 300).replace(" ", ""), "b" + "a" * 999, "!" + "-" * 999, "hahah" * 199):
+        assert_encodes(name, [word])
+
+
+@pytest.mark.parametrize("gap, megabytes", [(" ", 32), ("", 16)], ids=["prose", "one word"])
+def test_a_very_long_text_takes_bounded_memory(gap, megabytes):
+    unit = prose(5, 2000).replace(" ", gap) + gap
+    repeats = megabytes * 2**20 // len(unit.encode())
+    texts, found, own = pa.array([unit * repeats]), [], tokenizers(FILES[0])[0]
+    assert peak_bytes(lambda: found.extend(own.encode_block(texts))) < 25 * texts.nbytes
+    # Every further unit adds the same ids in the middle.
+    two, three = (by_library(FILES[0], unit * units)[1] for units in (2, 3))
+    middle, added = len(two) // 8 * 4, len(three) - len(two)
+    expected = two[:middle] + three[middle : middle + added] * (repeats - 2) + two[middle:]
+    assert hashlib.sha256(found[0].as_py()).digest() == hashlib.sha256(expected).digest()
+
+
 def test_null_unknown_and_partial_ids_decode(spark):
     own, library = tokenizers(FILES[1])
     ids = [99_999, *library.encode("ok 漢").ids[:-1]]

@@ -1,13 +1,14 @@
 """Token counts, against the Viterbi recurrence over each whole text."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from tests.llm.corpus import SYLLABLES, bag, frame, odd_documents, with_clashes
-from tidewatch.llm import plans
+from tests.llm.corpus import SYLLABLES, bag, frame, odd_documents, peak_bytes, with_clashes
+from tidewatch.llm import plans, token_counts
 from tidewatch.llm.token_counts import (
     UnigramModel,
     count_block,
@@ -40,13 +41,16 @@ def test_words_share_the_nodes_of_their_prefixes():
     assert trie.terminals.tolist() == [6, 4, 3, 5]
 
 
-@settings(deadline=None)
+@settings(deadline=None, max_examples=300)
 @given(
     st.dictionaries(st.text("abé ", min_size=1, max_size=4), st.integers(-4, -1), min_size=1),
     st.lists(st.text("abé 漢", max_size=90), min_size=1),
+    st.sampled_from([3, 20, token_counts.TRIE_BYTES]),
 )
-def test_any_vocabulary_with_tied_scores(scores, texts):
-    counted = count_block(pa.array(texts, pa.string()), UnigramModel(scores)).to_pylist()
+def test_any_vocabulary_with_tied_scores(scores, texts, trie_bytes):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(token_counts, "TRIE_BYTES", trie_bytes)
+        counted = count_block(pa.array(texts, pa.string()), UnigramModel(scores)).to_pylist()
     found = [(row["n_tokens"], row["token_score"]) for row in counted]
     assert found == [viterbi(text, scores) for text in texts]
 
@@ -68,3 +72,26 @@ def test_counts_from_a_ranked_vocabulary_are_close_to_its_own(spark, sample_dir,
     counts = [row.n_tokens for row in plans.token_counts(spark, sample_dir).collect()]
     assert len(counts) == len(sample_documents)
     assert sum(counts) == pytest.approx(own, rel=0.03)
+
+
+def test_every_document_of_a_corpus_gets_its_viterbi_count(spark, data_dir):
+    file = SentencePieceProcessor(model_file=tokenizer_file(plans.PIECES_FILE))
+    # The file's first ids are three special tokens and the 256 bytes.
+    pieces = [file.id_to_piece(i).replace("▁", " ") for i in range(259, file.vocab_size())]
+    shares = 1 / np.arange(1, len(pieces) + 1)
+    scores = dict(zip(pieces, np.log(shares / shares.sum()).tolist()))
+    corpus = f"{data_dir}/sf0.001"
+    found = {row.doc_id: row for row in plans.token_counts(spark, corpus).collect()}
+    for doc_id, text in plans.read(spark, corpus, "documents").select("doc_id", "text").collect():
+        count, score = viterbi(f" {text}" if text else "", scores)
+        assert (found[doc_id].n_tokens, found[doc_id].token_score) == (count, pytest.approx(score))
+
+
+@pytest.mark.parametrize("unit, repeats", [(" abcabca", 2**22), ("abca", 2**22)])
+def test_a_very_long_text_or_word_takes_bounded_memory(unit, repeats):
+    scores = {" ": -1, "a": -2, "ab": -2, "ca": -1, "aa": -9, "b": -9, "c": -9}
+    texts, found = pa.array([unit * repeats]), []
+    peak = peak_bytes(lambda: found.extend(count_block(texts, UnigramModel(scores)).to_pylist()))
+    assert peak < 15 * texts.nbytes + 250e6
+    count, score = viterbi(unit, scores)
+    assert (found[0]["n_tokens"], found[0]["token_score"]) == (repeats * count, repeats * score)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidewatch.llm.arrays import as_binaries, as_lists, blocks, bounds_of, flat_bytes
+from tidewatch.llm.arrays import as_binaries, as_lists, blocks, flat_bytes
 from tidewatch.llm.documents import per_block, whole_text
 from tidewatch.llm.merges import Merges
 from tidewatch.llm.pretokens import BYTE_OF, PreTokenizer, spelled_bytes
@@ -89,7 +89,8 @@ class BpeTokenizer:
         for word in np.flatnonzero(added):
             slots[bounds[word] : bounds[word + 1]] = -1
             slots[bounds[word]] = self._added[words[word].as_py()]
-        return as_binaries(slots[slots >= 0].astype(ID_TYPE), bounds_of(slots >= 0)[bounds])
+        places = np.flatnonzero(slots >= 0)
+        return as_binaries(slots[places].astype(ID_TYPE), places.searchsorted(bounds))
 
 
 def encode(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
@@ -98,6 +99,9 @@ def encode(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     A null or empty text has no ids. Bytes that are not UTF-8 count as U+FFFD, and the string of a
     special token becomes that token. Each row is encoded by itself, so ids may be null and rows
     may repeat. Other columns are kept unless a result has their name; no rows give no rows.
+
+    A text takes up to 25 times its bytes in memory, also if it is one word. What the file's own
+    pre-tokenizer has to split, as `pretokens` describes, takes that library's memory besides.
     """
     ids = per_block(tokenizer.encode_block, "binary", TEXT_BLOCK_BYTES)
     count = (F.length("token_ids") / ID_TYPE.itemsize).cast("long")

@@ -9,17 +9,18 @@ A block of words is held as *slots*, one per byte: a token stands where it begin
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 import pandas as pd
 
-from tidewatch.llm.arrays import bounds_of, spread
+from tidewatch.llm.arrays import bounds_of, run_bounds, spread
 from tidewatch.llm.vocabulary import SYMBOL_BITS, Trie
 
 NEVER = 2**30
-# Words merge in lockstep, one merge a round. That would be quadratic for longer ones.
+# Words merge in lockstep, one merge a round. That would be quadratic for longer ones, which
+# go through the merge list instead, each rule at all its places at once.
 LOCKSTEP_BYTES = 64
+# A word that is longer still is encoded a window at a time.
+WINDOW_BYTES = 2**20
 
 
 class Merges:
@@ -45,19 +46,54 @@ class Merges:
         self._sizes[list(spellings)] = [len(spelling) for spelling in spellings.values()]
 
     def encode(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Return the slots of non-empty words that are given as single-byte tokens."""
+        """Return the slots of non-empty words that are given as single-byte tokens.
+
+        Memory follows the number of symbols, unless they are one word alone.
+        """
+        if len(symbols) > WINDOW_BYTES and len(bounds) == 2:
+            return self._encode_by_windows(symbols)
+        return self._encode_at_once(symbols, bounds)
+
+    def _encode_at_once(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         slots = self.propose(symbols, bounds)
         failing = self.failing(slots, bounds)
         starts, sizes = bounds[failing], np.diff(bounds)[failing]
         short = sizes <= LOCKSTEP_BYTES
         places = spread(starts[short], sizes[short])
         slots[places] = self._merge_in_lockstep(symbols[places], sizes[short])
-        for start, size in zip(starts[~short], sizes[~short]):
-            slots[start : start + size] = self._merge_by_heap(symbols[start : start + size])
+        if not short.all():
+            places = spread(starts[~short], sizes[~short])
+            slots[places] = self._merge_rule_by_rule(symbols[places], sizes[~short])
+        return slots
+
+    def _encode_by_windows(self, symbols: np.ndarray) -> np.ndarray:
+        """Extend the encoding of a prefix, taking its last tokens into the next window.
+
+        If the window's first token is not compatible with the one before, more of them are taken.
+        """
+        slots, done, overlap = np.empty_like(symbols), 0, LOCKSTEP_BYTES
+
+        def token_start(place: int) -> int:
+            return next((at for at in range(place, 0, -1) if slots[at] >= 0), 0)
+
+        while done < len(symbols):
+            start, end = token_start(done - overlap), min(done + WINDOW_BYTES, len(symbols))
+            window = self._encode_at_once(symbols[start:end], np.array([0, end - start]))
+            before = slots[[token_start(start - 1)]]
+            if start == 0 or self.compatible(before, window[:1], np.array([NEVER])).all():
+                slots[start:end], done, overlap = window, end, LOCKSTEP_BYTES
+            else:
+                overlap *= 2
         return slots
 
     def propose(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Guess the slots by taking, from the left, the longest token that matches."""
+        """Guess the slots by taking, from the left, the longest token that matches.
+
+        A long word is guessed in stretches, all at once.
+        """
+        stretches = -(-np.diff(bounds) // LOCKSTEP_BYTES)
+        within = LOCKSTEP_BYTES * spread(np.zeros_like(stretches), stretches)
+        bounds = np.append(np.repeat(bounds[:-1], stretches) + within, bounds[-1])
         room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(symbols))
         longest = symbols.copy()
         at = np.flatnonzero(room > 1)
@@ -139,30 +175,27 @@ class Merges:
             entries, sizes = entries[stays], sizes[merging] - 1
         return slots
 
-    def _merge_by_heap(self, symbols: np.ndarray) -> list[int]:
-        """Merge one long word. Its tokens form a linked list, and stale offers are skipped."""
-        slots, size = symbols.tolist(), len(symbols)
-        previous, following = list(range(-1, size)), list(range(1, size + 1))
-        offers: list[tuple[int, int]] = []
-
-        def rank_at(slot: int) -> int:
-            if slot < 0 or slots[slot] < 0 or following[slot] == size:
-                return NEVER
-            pair = slots[slot] << SYMBOL_BITS | slots[following[slot]]
-            return self._pairs.get_loc(pair) if pair in self._pairs else NEVER
-
-        def offer(slot: int) -> None:
-            if (rank := rank_at(slot)) < NEVER:
-                heapq.heappush(offers, (rank, slot))
-
-        for slot in range(size):
-            offer(slot)
-        while offers:
-            rank, slot = heapq.heappop(offers)
-            if rank == rank_at(slot):
-                gone = following[slot]
-                slots[slot], slots[gone] = int(self._merged[rank]), -1
-                following[slot], previous[following[gone]] = following[gone], slot
-                offer(previous[slot])
-                offer(slot)
-        return slots
+    def _merge_rule_by_rule(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Apply each merge in turn, looking for it only at the places of its rarer token."""
+        ends = bounds_of(sizes)[1:]
+        # An empty slot after each word keeps the words apart.
+        slots = np.insert(symbols, ends, -1)
+        order = np.argsort(slots, kind="stable")
+        runs = run_bounds(slots[order])
+        places = dict(zip(slots[order[runs[:-1]]].tolist(), np.split(order, runs[1:-1])))
+        for left, right, merged in zip(*map(memoryview, (self._left, self._right, self._merged))):
+            if left not in places or right not in places:
+                continue
+            size, rarer = self._sizes[left], min(left, right, key=lambda own: len(places[own]))
+            places[rarer] = places[rarer][slots[places[rarer]] == rarer]
+            if rarer == left:
+                at = places[left][slots[places[left] + size] == right]
+            else:
+                at = places[right][slots[places[right] - size] == left] - size
+            if left == right:
+                # In a run of one token, every other pair merges, from the left.
+                chains = np.diff(run_bounds(at - size * np.arange(len(at))))
+                at = at[spread(np.zeros_like(chains), chains) % 2 == 0]
+            if len(at):
+                slots[at], slots[at + size], places[merged] = merged, -1, at
+        return np.delete(slots, ends + np.arange(len(ends)))

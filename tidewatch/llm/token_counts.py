@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tidewatch.llm.arrays import as_binaries, as_structs, bounds_of, flat_bytes, spread
+from tidewatch.llm.arrays import as_binaries, as_structs, blocks, bounds_of, flat_bytes, spread
 from tidewatch.llm.documents import per_block, whole_text
 from tidewatch.llm.vocabulary import Trie
 
@@ -28,6 +28,8 @@ SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 # Levels down to this depth are computed as arrays. Deeper ones have too few nodes to gain by it.
 WIDE_LEVELS = 48
+# A trie takes pre-tokens of this many bytes. A longer one is a path, followed a window at a time.
+TRIE_BYTES = 2**20
 
 RESULT = "n_pretokens long, n_tokens long, token_score double"
 
@@ -41,6 +43,7 @@ class UnigramModel:
         pieces = {bytes([byte]): 0.0 if byte >> 6 == 2 else unknown for byte in range(256)}
         pieces |= {text.replace(SPACE_MARK, " ").encode(): score for text, score in scores.items()}
         self.scores = np.array(list(pieces.values()))
+        self.longest = max(map(len, pieces))
         self.backwards = Trie((piece[::-1], number) for number, piece in enumerate(pieces))
         self.joined = np.zeros((256, 256), bool)
         for piece in pieces:
@@ -76,9 +79,10 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Add `n_tokens` and `token_score` of each text's best segmentation, and `n_pretokens`.
 
     As in SentencePiece, a space is put before the text. Of equally good segmentations of a prefix,
-    the one with the longest last piece counts. A null or empty text has no tokens and scores 0, and
-    a word may be of any length. Each row is counted by itself, so ids may be null and rows may
-    repeat. Other columns are kept unless a result has their name; no rows give no rows.
+    the one with the longest last piece counts. A null or empty text has no tokens and scores 0. A
+    text takes up to 15 times its bytes in memory and 250 MB, also if it is one word. Each row is
+    counted by itself, so ids may be null and rows may repeat. Other columns are kept unless a
+    result has their name; no rows give no rows.
     """
     text = F.replace(whole_text(), F.lit(SPACE_MARK), F.lit(" "))
     spaced = F.when(whole_text() == "", "").otherwise(F.concat(F.lit(" "), text))
@@ -132,15 +136,18 @@ def count_block(texts: pa.Array, model: UnigramModel) -> pa.StructArray:
     cuts = np.flatnonzero(is_cut)
     pretokens = as_binaries(data, cuts).dictionary_encode()
 
-    trie = prefix_trie(pretokens.dictionary)
-    scores, counts = _forward(trie, model)
-    nodes = trie.terminals[pretokens.indices.to_numpy()]
+    distinct, codes = pretokens.dictionary, pretokens.indices.to_numpy()
+    lengths = pc.binary_length(distinct).to_numpy()
+    scores, counts = np.empty(len(distinct)), np.empty(len(distinct), np.int64)
+    for part in blocks(lengths, TRIE_BYTES):
+        terminal_values = _along_path if lengths[part.start] > TRIE_BYTES else _through_trie
+        scores[part], counts[part] = terminal_values(distinct[part], model)
     sizes = np.diff(np.searchsorted(cuts, bounds))
     rows = np.repeat(np.arange(len(texts)), sizes)
     return as_structs(
         n_pretokens=sizes,
-        n_tokens=np.bincount(rows, counts[nodes], len(texts)).astype(np.int64),
-        token_score=np.bincount(rows, scores[nodes], len(texts)).astype(np.float64),
+        n_tokens=np.bincount(rows, counts[codes], len(texts)).astype(np.int64),
+        token_score=np.bincount(rows, scores[codes], len(texts)).astype(np.float64),
     )
 
 
@@ -159,8 +166,9 @@ def _arcs(trie: PrefixTrie, model: UnigramModel) -> list[tuple[np.ndarray, ...]]
     return arcs
 
 
-def _forward(trie: PrefixTrie, model: UnigramModel) -> tuple[np.ndarray, np.ndarray]:
-    """Return the score and the number of tokens of the best segmentation up to each node."""
+def _through_trie(words: pa.BinaryArray, model: UnigramModel) -> tuple[np.ndarray, np.ndarray]:
+    """Return the score and the number of tokens of each word's best segmentation."""
+    trie = prefix_trie(words)
     arcs = _arcs(trie, model)
     best, counts = np.full(len(trie.parents), -np.inf), np.zeros(len(trie.parents), np.int64)
     best[0] = 0.0
@@ -175,10 +183,33 @@ def _forward(trie: PrefixTrie, model: UnigramModel) -> tuple[np.ndarray, np.ndar
             best[ends[wins]], counts[ends[wins]] = scores[wins], counts[starts[wins]] + 1
 
     if borders[-1] < len(best):
-        deep = [[column[group[0] >= borders[-1]] for column in group] for group in arcs]
-        ends, starts, scores = map(np.concatenate, zip(*deep))
-        order = np.argsort(ends, kind="stable")
-        for end, start, score in zip(ends[order], starts[order], scores[order]):
-            if best[start] + score >= best[end]:
-                best[end], counts[end] = best[start] + score, counts[start] + 1
-    return best, counts
+        _node_by_node(arcs, borders[-1], best, counts)
+    return best[trie.terminals], counts[trie.terminals]
+
+
+def _along_path(word: pa.BinaryArray, model: UnigramModel) -> tuple[float, int]:
+    """Do the same for one long word. A window starts with the nodes that its pieces can reach."""
+    data, best, counts = flat_bytes(word)[0], np.zeros(1), np.zeros(1, np.int64)
+    for first in range(0, len(data), TRIE_BYTES):
+        known = min(len(best), model.longest)
+        window = np.append(0, data[first + 1 - known : first + TRIE_BYTES])
+        nodes, new = np.arange(len(window) + 1), (0, len(window) - known)
+        path = PrefixTrie(nodes[:-1] - 1, window, levels=nodes, terminals=nodes[-2:-1])
+        best = np.pad(best[-known:], new, constant_values=-np.inf)
+        counts = np.pad(counts[-known:], new)
+        _node_by_node(_arcs(path, model), known, best, counts)
+    return best[-1], counts[-1]
+
+
+def _node_by_node(
+    arcs: list[tuple[np.ndarray, ...]], first: int, best: np.ndarray, counts: np.ndarray
+) -> None:
+    """Fill in the values of the nodes from `first` on, in their order."""
+    later = [[column[group[0] >= first] for column in group] for group in arcs]
+    columns = list(map(np.concatenate, zip(*later)))
+    order = np.argsort(columns[0], kind="stable")
+    # Views give plain numbers, several times as fast as an array's items.
+    best, counts = memoryview(best), memoryview(counts)
+    for end, start, score in zip(*(memoryview(column[order]) for column in columns)):
+        if (total := best[start] + score) >= best[end]:
+            best[end], counts[end] = total, counts[start] + 1

@@ -36,6 +36,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample_dir, sample_do
         (5, f"{passage} {three}"),
         # Junk, made up for the test.
         (6, two.upper().replace(" ", "!! ")),
+        (7, " \n"),
+        (8, None),
     ]
     docs = frame(spark, documents).withColumn("n_chars", F.length("text").cast("long"))
     left = [{1, 2, 3, 4, 5}, {2, 3, 4, 5}, {2, 4, 5}, {2, 4, 5}]

@@ -99,6 +99,13 @@ def test_odd_rows_and_clashing_columns(spark, shards, output_dir):
     assert bag(placed(1), *columns) == bag(written, *columns)
 
 
+def test_a_text_of_32_mb_is_moved_whole(spark, output_dir):
+    text = F.when(F.col("doc_id") == 3, F.repeat(F.md5("source"), 2**20)).otherwise(F.col("text"))
+    placed = sharding.interleave(mixed(spark, 9).withColumn("text", text), 2)
+    lengths = sharding.write_shards(placed, output_dir).select(F.length("text"))
+    assert bag(lengths) == {(4,): 8, (2**25,): 1}
+
+
 def test_an_empty_table(spark, output_dir):
     placed = sharding.interleave(mixed(spark, 0), 8)
     assert sharding.write_shards(placed, output_dir).select("shard", "slot").collect() == []

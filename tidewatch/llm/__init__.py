@@ -3,7 +3,9 @@
 Document operators take any DataFrame with an integer `doc_id` and a string `text`. Unless its
 docstring says otherwise, each treats odd input alike:
 
-- A null text is an empty text, and texts are processed whole, however long.
+- A null text is an empty text.
+- Texts are processed whole. One is a single value in a single task, so an executor's memory limits
+  its length; each operator says how many times the text's bytes it takes, which is 30 at most.
 - Every input row has a result, also where ids are null or rows repeat.
 - Further columns are never read. A result column replaces an input column of the same name.
 - An empty table gives an empty result with the usual columns.

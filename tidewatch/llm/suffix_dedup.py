@@ -77,7 +77,7 @@ def remove_repeated_bytes(
 
     A null text is empty, and a text below `length` bytes stays whole. Ids may be null or repeat. A
     repeated row is a second occurrence of its text. Other columns are kept unless a result has
-    their name, and an empty table gives an empty result.
+    their name, and an empty table gives an empty result. A text takes a few times its bytes.
     """
     if not 1 <= length <= MAX_LENGTH or anchor_limit > 4 * ANCHOR_LIMIT:
         raise ValueError(f"length is 1 to {MAX_LENGTH}, anchor_limit at most {4 * ANCHOR_LIMIT}.")

@@ -4,6 +4,9 @@ Junk goes first, then exact copies, near copies and repeated passages; what is l
 stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder, and its result is written as
 Parquet for the next. All but the last return the columns of `docs`, whatever others it has. Null
 texts count as empty, ids may be null or repeat, and an empty table passes through every stage.
+
+A text is never shortened to fit. Its task takes up to 25 times its bytes in memory when scoring and
+packing, 15 times for near copies, and a few times in the other two stages.
 """
 
 from __future__ import annotations
@@ -22,7 +25,10 @@ from tidewatch.workspace import scratch_dir
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score below the threshold of the folder's quality classifier."""
+    """Drop the documents that score below the threshold of the folder's quality classifier.
+
+    Null and blank texts are among them.
+    """
     scored = quality.score(_wrapped(docs), plans.quality_model(spark, sf_dir))
     return scored.where(F.col("score") >= plans.QUALITY_THRESHOLD).select("row.*")
 

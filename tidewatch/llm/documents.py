@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.llm.arrays import blocks
-from tidewatch.llm.storage import limit_batches
+from tidewatch.llm.storage import limit_batches, store
+from tidewatch.operators.joins import broadcast_if_small
 
 # Ids may be null or repeat, so a document is known by its id together with a hash of its text.
 # This key also orders documents: by id, with null last, and then by that hash.
@@ -62,8 +63,18 @@ def with_findings(
     return keyed.join(findings, KEY, "left").select("document.*", *named)
 
 
-def only(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """Keep one row of `docs` for each `KEY` in `keys`. Repeats are dropped before the shuffle."""
+def only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Keep one row of `docs` for each `KEY` that is `kept`; `verdicts` has a row for every row.
+
+    Only the keys that lose are joined, so the rows stay where they are if those are few. Should any
+    row repeat, the repeats are dropped first, and mostly before their shuffle.
+    """
+    keys = verdicts.groupBy(KEY).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    loses, repeats = ~F.col("kept"), F.col("rows") > 1
+    contested = store(keys.where(loses | repeats))
     keyed = docs.select(F.struct("*").alias("document"), *key_columns())
-    numbered = keyed.withColumn("copy", F.row_number().over(Window.partitionBy(KEY).orderBy(KEY)))
-    return numbered.where(F.col("copy") == 1).join(keys, KEY, "left_semi").select("document.*")
+    if not contested.where(repeats).isEmpty():
+        copy = F.row_number().over(Window.partitionBy(KEY).orderBy(KEY))
+        keyed = keyed.withColumn("copy", copy).where(F.col("copy") == 1)
+    losers = broadcast_if_small(contested.where(loses).select(KEY))
+    return keyed.join(losers, KEY, "left_anti").select("document.*")

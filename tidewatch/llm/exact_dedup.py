@@ -211,8 +211,8 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     with scratch_dir(spark, "dedup-spool") as scratch:
         docs.select("doc_id", "text").write.options(**TABLE_OPTIONS).parquet(f"{scratch}/texts")
         decisions = deduplicate_files(spark, f"{scratch}/texts")
-    kept = decisions.where("kept").select(F.coalesce("doc_id", F.lit(NULL_ID)), "raw_hash")
-    return only(docs, kept.toDF("id", "digest"))
+    verdicts = decisions.select(F.coalesce("doc_id", F.lit(NULL_ID)), "raw_hash", "kept")
+    return only(docs, verdicts.toDF("id", "digest", "kept"))
 
 
 def _with_texts(wanted: DataFrame, schema: StructType) -> DataFrame:

@@ -80,7 +80,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each of the `near_duplicate_groups`, with all its columns."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return only(docs, groups.select("keeper.*").distinct())
+    return only(docs, groups.select("key.*", (F.col("key") == F.col("keeper")).alias("kept")))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

@@ -94,7 +94,7 @@ def occupied_anchors(homes: DataFrame) -> np.ndarray:
     """Return one bit for each anchor there is, set if it is a home."""
     page, bit = F.shiftright("anchor", PAGE_BITS), F.col("anchor") % 2**PAGE_BITS
     pages = homes.groupBy(page).agg(F.bitmap_construct_agg(bit)).toArrow()
-    bitmap = np.zeros((2 << NAME_BITS - PAGE_BITS, 2**PAGE_BITS // 8), np.uint8)
+    bitmap = np.zeros((2 ** (NAME_BITS + 1 - PAGE_BITS), 2**PAGE_BITS // 8), np.uint8)
     for numbers, bits in (batch.columns for batch in pages.to_batches()):
         bitmap[numbers.to_numpy()] = flat_bytes(bits)[0].reshape(len(numbers), bitmap.shape[1])
     return bitmap.ravel()
@@ -126,7 +126,7 @@ def _copies(
             for part in blocks(sizes, BLOCK_PAIRS):
                 rows = np.repeat(np.arange(len(points))[part], sizes[part])
                 flipped = masks[spread(starts[part], sizes[part])]
-                anchors = (points[rows] ^ flipped) & (1 << NAME_BITS) - 1 | half << NAME_BITS
+                anchors = ((points[rows] ^ flipped) & (2**NAME_BITS - 1)) | (half << NAME_BITS)
                 if occupied is not None:
                     kept = np.flatnonzero(occupied.value[anchors >> 3] >> (anchors & 7) & 1)
                     rows, flipped, anchors = rows[kept], flipped[kept], anchors[kept]
@@ -181,4 +181,4 @@ def _part_keys(side: pa.Table, low: int, high: int) -> np.ndarray:
     """Hash each row's table with some bits of its other half. A collision costs a comparison."""
     tables, fingerprints = side["table"].to_numpy(), side["fingerprint"].to_numpy()
     others = np.where(tables >> NAME_BITS & 1, fingerprints, fingerprints >> 32)
-    return tables.view(np.uint64) * MULTIPLIER + (others & (1 << high) - (1 << low)).view(np.uint64)
+    return tables.view(np.uint64) * MULTIPLIER + (others & (2**high - 2**low)).view(np.uint64)

@@ -51,8 +51,8 @@ def mine(
     Rows with a null id, label, vector or component take no part, and a null `is_anchor` is false.
     Shorter vectors are filled with zeros, and a score beyond a long becomes the nearest long. Rows
     with the anchor's id are not its positives. Otherwise a repeated row takes several ranks, and a
-    repeated anchor is answered each time. A task needs about 300 MB for vectors of up to 262,144
-    components. Other columns are ignored; no rows, or no anchors, give no rows.
+    repeated anchor is answered each time. A task holds about ten million components, or 40 vectors
+    if those have more. Other columns are ignored; no rows, or no anchors, give no rows.
     """
     lower, upper = window_percent
     if min(positives, negatives, block_rows) < 1 or not 0 <= lower < upper <= 100:

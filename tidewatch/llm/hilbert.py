@@ -42,7 +42,7 @@ def curve_places(cells: np.ndarray) -> np.ndarray:
     for level in levels:
         for axis in axes:
             # Each level reflects or exchanges the finer bits, which turns the curve's sub-cube.
-            reflects = axis & level > 0
+            reflects = (axis & level) > 0
             exchanged = np.where(reflects, 0, (axes[0] ^ axis) & (level - 1))
             axes[0] ^= np.where(reflects, level - 1, exchanged)
             axis ^= exchanged

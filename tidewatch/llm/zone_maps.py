@@ -192,7 +192,7 @@ def best_members(windows: Windows, block: pa.Table, k: int, same_label: bool) ->
         last = np.partition(scores, -k)[:, -k, None]
         ahead, tied = scores > last, inside[hit] & (scores == last)
         room = k - ahead.sum(axis=1, keepdims=True)
-        rows, columns = np.nonzero(ahead | tied & (tied.cumsum(axis=1, dtype=np.int32) <= room))
+        rows, columns = np.nonzero(ahead | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= room)))
         found.append([first + hit[rows], ids[columns], scores[rows, columns]])
     return np.hstack(found)
 

@@ -221,7 +221,7 @@ def _choose_blocks(batch: pa.Table, page: pa.Table, same_label: bool) -> pa.Tabl
     for first in range(0, len(batch), STEP):
         needed |= windows.take(slice(first, first + STEP)).may_meet(zones, same_label).any(axis=0)
     chosen = page.filter(needed).group_by(PLACE).aggregate([])
-    return chosen.add_column(0, "batch", pa.repeat(batch["batch"][0], len(chosen)))
+    return chosen.add_column(0, "batch", batch["batch"].take(np.zeros(len(chosen), np.int64)))
 
 
 def _search_tile(batch: pa.Table, members: pa.Table, k: int, same_label: bool) -> pa.Table:

@@ -28,31 +28,37 @@ def hourly_peaks(actions: DataFrame, linger: timedelta = LINGER) -> DataFrame:
     """
     if linger < utc.SECOND or linger % utc.SECOND or utc.HOUR % linger:
         raise ValueError(f"linger must be whole seconds that divide an hour, got {linger}")
-    at, slot = F.col("at"), F.col("slot")
+    at, slot, hour = F.col("at"), F.col("slot"), F.lit(utc.micros(utc.HOUR))
     in_second = Window.partitionBy("scope", "second").orderBy(at)
     rest_of_slot = ((slot + 1) * utc.micros(linger) - at).cast("double")
+    # A *height* orders an hour's instants by users and then by earliness, in one number.
+    height = F.sum("step").over(in_second) * hour - F.pmod(at, hour)
     seconds = (
         _changes(actions, linger)
         .withColumn("second", F.unix_seconds(F.timestamp_micros(at)))
-        .withColumn("rise", F.sum("step").over(in_second))
+        .withColumn("height", height)
         .groupBy("scope", slot, "second")
         .agg(
-            _earliest_peak(F.col("rise"), -at).alias("peak"),
+            F.max("height").alias("height"),
             F.sum(F.col("step") * rest_of_slot).alias("online"),
             *totals("step"),
         )
     )
     in_slot = Window.partitionBy("scope", slot).orderBy("second")
-    peak = _earliest_peak(F.col("opening") + F.col("peak.users"), F.col("peak.earliness"))
+    opening = F.sum("step").over(in_slot) - F.col("step")
+    past_the_hour = F.pmod(-F.col("top"), hour)
     return (
-        seconds.withColumn("opening", F.sum("step").over(in_slot) - F.col("step"))
+        seconds.withColumn("height", opening * hour + F.col("height"))
         .groupBy("scope", utc.floor(utc.period(slot, linger), utc.HOUR).alias("hour_start"))
-        .agg(
-            peak["users"].alias("peak_users"),
-            F.timestamp_micros(-peak["earliness"]).alias("peak_at"),
-            (F.sum("online") / utc.micros(utc.HOUR)).alias("avg_users"),
+        .agg(F.max("height").alias("top"), *totals("online"))
+        .where(F.col("top") > 0)
+        .select(
+            "scope",
+            "hour_start",
+            F.call_function("div", F.col("top") + past_the_hour, hour).alias("peak_users"),
+            F.timestamp_micros(F.unix_micros("hour_start") + past_the_hour).alias("peak_at"),
+            (F.col("online") / hour).alias("avg_users"),
         )
-        .where(F.col("peak_users") > 0)
     )
 
 
@@ -84,7 +90,3 @@ def _changes(actions: DataFrame, linger: timedelta) -> DataFrame:
 def _rows(*rows: tuple) -> Column:
     """Generator: these rows of columns and constants."""
     return F.stack(F.lit(len(rows)), *(F.lit(value) for row in rows for value in row))
-
-
-def _earliest_peak(users: Column, earliness: Column) -> Column:
-    return F.max(F.struct(users.alias("users"), earliness.alias("earliness")))

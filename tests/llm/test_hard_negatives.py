@@ -101,6 +101,22 @@ def test_blocks_across_arrow_batches_and_too_many_to_name(spark, small_batches,
     assert bag(found) == bag(brute_force(rows, 9))
 
 
+def test_where_no_block_is_skipped_each_wave_shuffles_a_few_copies(spark, monkeypatch):
+    scattered = np.random.default_rng(5).integers(-99, 99, (600, 24)).tolist()
+    rows = [(i, i % 3, vector) for i, vector in enumerate(scattered)]
+    copies, search_wave = [], BlockIndex._search_wave
+
+    def measured(index, windows, reads, k, same_label):
+        if not same_label:
+            copies.append(index.members.join(reads, zone_maps.PLACE).count() / len(rows))
+        return search_wave(index, windows, reads, k, same_label)
+
+    monkeypatch.setattr(BlockIndex, "_search_wave", measured)
+    found = hard_negatives.mine(frame_of(spark, rows), F.col("vec_id") % 13 == 0, block_rows=5)
+    assert bag(found) == bag(brute_force(rows, 13))
+    assert sum(copies) > 5 and 1 < max(copies) <= zone_maps.WAVE_COPIES
+
+
 def test_the_sample_embeddings(spark, sample_dir):
     expected = run_sql(plans_sql.MINED_NEGATIVES, sample_dir, "embeddings")
     assert expected.num_rows > 100

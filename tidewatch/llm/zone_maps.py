@@ -7,11 +7,16 @@ is neither read nor multiplied for it.
 
 Windows travel in *batches* of neighbours. A block is sent to the batches that have a window for it,
 and a task works on one batch and one *stripe* of consecutive blocks. Neither side is broadcast.
+
+Where the bounds exclude little, every batch wants a copy of the whole index. So batches go in
+*waves*, and each wave's shuffle is released before the next begins: the executors' disks hold a few
+times the index, however many windows there are.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -41,6 +46,8 @@ BATCH_BLOCKS = 8
 PAGE_BLOCKS = 4
 STRIPE_BLOCKS = 32
 STEP = 256
+# A wave shuffles at most this many times the rows of the index, unless it is a single batch.
+WAVE_COPIES = 3
 # Up to this many wanted blocks are named in the scan's filter, which then skips all other ones.
 NAMED_BLOCKS = 1024
 
@@ -131,18 +138,23 @@ class BlockIndex:
         batch = quotient("position", BATCH_BLOCKS * self.block_rows)
         windows = numbered(windows, self.order, self.scratch).withColumn("batch", batch)
         reads = store(self.reads(windows, same_label), self.scratch)
-
-        tiles = reads.select("batch", "stripe").distinct()
-        asked = windows.select("batch", "position", *WINDOW).join(tiles, "batch")
-        offered = self._blocks(reads).join(broadcast_if_small(reads), PLACE)
-        meetings = asked.groupBy(tiles.columns).cogroup(offered.groupBy(tiles.columns))
-        found = meetings.applyInArrow(
-            lambda batch, members: _search_tile(batch, members, k, same_label),
-            "position long, found_id long, score long",
-        )
-        by_score = Window.partitionBy("position").orderBy(F.desc("score"), "found_id")
-        best = found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
-        return windows.join(best, "position").drop("position", "batch")
+        folder = f"{self.scratch}/waves-{uuid.uuid4().hex}"
+        for first, last in self.waves(reads):
+            wave = F.col("batch").between(first, last)
+            found = self._search_wave(windows.where(wave), reads.where(wave), k, same_label)
+            store(found, folder)
+        reader = windows.sparkSession.read.schema(found.schema)
+        return reader.parquet(folder, recursiveFileLookup=True)
+
+    def waves(self, reads: DataFrame) -> list[tuple[int, int]]:
+        """Return the first and the last batch of each wave. There is always at least one."""
+        shuffled_blocks = F.count("*") + BATCH_BLOCKS * F.count_distinct("stripe")
+        waves, room, capacity = [], 0, WAVE_COPIES * self.zones.count()
+        for batch, load in sorted(reads.groupBy("batch").agg(shuffled_blocks).collect()):
+            first, room = (waves.pop()[0], room) if load <= room else (batch, capacity)
+            waves.append((first, batch))
+            room -= load
+        return waves or [(0, 0)]
 
     def reads(self, windows: DataFrame, same_label: bool) -> DataFrame:
         """Return each `block` that some window of each `batch` must read, with its `stripe`."""
@@ -160,6 +172,21 @@ class BlockIndex:
             "batch long, stripe long, block long",
         )
 
+    def _search_wave(
+        self, windows: DataFrame, reads: DataFrame, k: int, same_label: bool
+    ) -> DataFrame:
+        tiles = reads.select("batch", "stripe").distinct()
+        asked = windows.select("batch", "position", *WINDOW).join(tiles, "batch")
+        offered = self._blocks(reads).join(broadcast_if_small(reads), PLACE)
+        meetings = asked.groupBy(tiles.columns).cogroup(offered.groupBy(tiles.columns))
+        found = meetings.applyInArrow(
+            lambda batch, members: _search_tile(batch, members, k, same_label),
+            "position long, found_id long, score long",
+        )
+        by_score = Window.partitionBy("position").orderBy(F.desc("score"), "found_id")
+        best = found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
+        return windows.join(best, "position").drop("position", "batch")
+
     def _blocks(self, reads: DataFrame) -> DataFrame:
         members = self.members.select(*PLACE, *MEMBER)
         wanted = reads.select("block").distinct().limit(NAMED_BLOCKS + 1).collect()

@@ -72,6 +72,18 @@ def test_no_source_and_no_repeated_row_makes_a_large_task(spark, many_tasks):
     assert len(per_shard) == 8 and all(abs(rows - 375) < 15 for rows in per_shard)
 
 
+def test_long_texts_make_more_tasks_and_change_no_place(spark):
+    long = F.when(F.col("source") == "web", F.repeat("text", 1500)).otherwise(F.col("text"))
+    docs, limit = mixed(spark, 3000).withColumn("text", long), 150_000
+    placed = sharding.interleave(docs, 8, part_bytes=limit)
+    found = placed.withColumn("task", F.spark_partition_id()).collect()
+    sizes = Counter()
+    for row in found:
+        sizes[row.task] += len(row.text)
+    assert len(sizes) > 40 and max(sizes.values()) < 1.1 * limit
+    assert [row[:-1] for row in found] == sharding.interleave(docs, 8).collect()
+
+
 def test_texts_are_shuffled_once_and_by_built_in_operations(spark, capsys):
     sharding.interleave(mixed(spark), 8).explain()
     plan = capsys.readouterr().out

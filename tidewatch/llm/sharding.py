@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.llm.documents import whole_text
 from tidewatch.llm.groups import with_group_values
 from tidewatch.llm.ordering import numbered, quotient
 from tidewatch.llm.storage import RELEASE_SHUFFLES, TABLE_OPTIONS, store
@@ -25,6 +26,7 @@ from tidewatch.workspace import configured, scratch_dir
 
 SEED = 2024
 PART_ROWS = 20_000
+PART_BYTES = 64 * 2**20
 # A route is a dozen numbers. More routes than this are joined by a further shuffle of the texts.
 BROADCAST_ROUTES = 1_000_000
 # Repeated ids are marked in this many slots, which bounds their broadcast.
@@ -37,22 +39,27 @@ def interleave(
     seed: int = SEED,
     by: Sequence[str] = ("source",),
     part_rows: int = PART_ROWS,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Add each row's `shard`, from 0, and its `slot` there, gapless from 0.
 
     The shards' numbers of rows are at most one apart. A source is a value of the columns `by`. The
-    result depends on the rows and the `seed`, not on their partitioning or on `part_rows`, about
-    how many rows one task sorts. Its partitions are in order of shard and slot.
+    result depends on the rows and the `seed`, not on their partitioning. Nor does it depend on
+    `part_rows` and `part_bytes`, about the most rows and bytes of text that one task sorts. Its
+    partitions are in order of shard and slot.
 
     Null is a source like any other. Texts are only moved, so they may be null, empty or of any
     length. Equal texts, null or repeated ids and repeated rows are all shuffled apart; rows that
     differ only in further columns may swap places. With fewer rows than shards, some shards have
     none. Other columns are kept unless a result has their name; no rows give no rows.
     """
-    if min(shards, part_rows) < 1:
-        raise ValueError("shards and part_rows must be positive.")
-    spark, total = docs.sparkSession, max(docs.count(), 1)
-    parts = max(spark.sparkContext.defaultParallelism, math.ceil(total / part_rows))
+    if min(shards, part_rows, part_bytes) < 1:
+        raise ValueError("shards, part_rows and part_bytes must be positive.")
+    count, size = docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(whole_text())))).first()
+    spark, total = docs.sparkSession, max(count, 1)
+    # Every part has the mixture of the whole, so parts of equal rows have about equal bytes too.
+    needed = min(max(total / part_rows, size / part_bytes), total)
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(needed))
     # A cell of tickets meets about two routes of its source.
     cell = F.floor(_uniform(F.col("ticket.draw")) * parts)
     rows = _with_tickets(docs, by, seed).withColumn("cell", cell)

@@ -5,7 +5,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, frame, odd_documents
-from tidewatch.llm import packing, warc
+from tests.llm.test_hard_negatives import COPIES, brute_force, frame_of
+from tidewatch.llm import hard_negatives, packing, resampling, sharding, warc
 from tidewatch.llm.archive_files import read_files
 from tidewatch.llm.exact_dedup import drop_exact_duplicates
 from tidewatch.llm.simhash import near_duplicate_groups
@@ -46,6 +47,24 @@ def test_deduplication_decides_the_same(docs, operator, columns):
     assert bag(retried, "doc_id", *columns) == bag(steady, "doc_id", *columns)
 
 
+def test_shards_get_the_same_rows_in_the_same_slots(docs, output_dir):
+    sourced, columns = docs.withColumn("source", F.col("doc_id") % 3), ["shard", "slot"]
+    retried = sharding.write_shards(sharding.interleave(failing_once(sourced), 3), output_dir)
+    steady = sharding.interleave(sourced, 3)
+    assert bag(retried, *docs.columns, *columns) == bag(steady, *docs.columns, *columns)
+
+
+def test_resampling_draws_the_same_rows(docs):
+    retried, steady = (resampling.resample(rows, rows, 50) for rows in (failing_once(docs), docs))
+    assert bag(retried) == bag(steady) and not steady.isEmpty()
+
+
+def test_mining_finds_the_same_negatives(spark):
+    vectors = failing_once(store(frame_of(spark, COPIES[:90]).coalesce(2)))
+    found = hard_negatives.mine(vectors, F.col("vec_id") % 25 == 0, block_rows=10)
+    assert bag(found) == bag(brute_force(COPIES[:90], 25))
+
+
 def test_packing_leaves_no_gap_and_no_overlap(spark):
     ids = F.repeat(F.lit("abcd"), F.col("id").cast("int")).cast("binary")
     encoded = spark.range(0, 40, 1, 2).select(F.col("id").alias("doc_id"), ids.alias("token_ids"))

@@ -7,6 +7,7 @@ start of what it measures; each series is stored in that order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -44,6 +45,12 @@ def write_run(edition: Edition, points: DataFrame, job: str, as_of: datetime, na
     write(edition, points.withColumns(chart), edition.spark.range(0, 1, 1, 1).withColumns(chart))
 
 
+def write_batch(edition: Edition, points: DataFrame) -> None:
+    """Add `points(as_of, panel, series, x, time, y)` to a micro-batch's edition: a chart a time."""
+    named = points.withColumns({"job": F.lit(edition.product), "chart": outbox.run_names()})
+    write(edition, named, names=named.limit(0))
+
+
 def read(
     spark: SparkSession, output_dir: str, job: str | None = None, product: str | None = None
 ) -> DataFrame:
@@ -61,14 +68,20 @@ def read_edition(edition: Edition) -> DataFrame:
     return _points(edition.read(CONTENT, SCHEMA))
 
 
-def attached_to(messages: DataFrame, output_dir: str) -> DataFrame:
+def attached_to(
+    messages: DataFrame, output_dir: str, folders: Sequence[str] | None = None
+) -> DataFrame:
     """Return, for each run and `channel` of some outbox `messages`, the points that came with them.
 
-    They match the text even if a later run has since replaced the chart of that name.
+    They match the text even if a later run has since replaced the chart of that name. A caller that
+    knows the `folders` of the messages' editions saves the listing of all others.
     """
-    together = ["product", "edition", "job", "as_of"]
-    points = _points(editions.read_all(messages.sparkSession, output_dir, CONTENT, SCHEMA))
-    return messages.select(*together, "channel").distinct().join(points, together)
+    spark, together = messages.sparkSession, ["product", "edition", "job", "as_of"]
+    if folders is None:
+        rows = editions.read_all(spark, output_dir, CONTENT, SCHEMA)
+    else:
+        rows = editions.read_folders(spark, output_dir, folders, CONTENT, SCHEMA)
+    return messages.select(*together, "channel").distinct().join(_points(rows), together)
 
 
 def _points(rows: DataFrame) -> DataFrame:

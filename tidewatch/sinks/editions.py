@@ -36,10 +36,16 @@ class Edition:
     @classmethod
     def next(cls, spark: SparkSession, output_dir: str, product: str = SINGLE_RUNS) -> Edition:
         """Begin the edition after all published ones. Two begun at once are both kept."""
-        last = _root(spark, output_dir).last_name(f"product={product}/edition=*")
-        number = int(last.removeprefix("edition=").partition("-")[0]) + 1 if last else 0
+        last = cls.latest(spark, output_dir, product)
+        number = int(last.name.partition("-")[0]) + 1 if last else 0
         return cls(spark, output_dir, product, f"{number:010}-{uuid.uuid4().hex[:8]}")
 
+    @classmethod
+    def latest(cls, spark: SparkSession, output_dir: str, product: str) -> Edition | None:
+        """Return the last published edition of a product, if it has any."""
+        last = root(spark, output_dir).last_name(f"product={product}/edition=*")
+        return cls(spark, output_dir, product, last.removeprefix("edition=")) if last else None
+
     @classmethod
     def of_batch(cls, spark: SparkSession, output_dir: str, stream: str, batch_id: int) -> Edition:
         """Return the one edition of a micro-batch. A replayed batch may have published it."""
@@ -50,11 +56,11 @@ class Edition:
 
     def __exit__(self, error_type: type | None, *_: object) -> None:
         if error_type is None:
-            _root(self.spark, self.output_dir).move(self.draft, self._folder)
+            root(self.spark, self.output_dir).move(self.draft, self.folder)
 
     def is_published(self) -> bool:
         """Return whether readers can see the edition."""
-        return _root(self.spark, self.output_dir).exists(self._folder)
+        return root(self.spark, self.output_dir).exists(self.folder)
 
     def write(self, content: str, schema: str, rows: DataFrame) -> DataFrame:
         """Add the table `content` to the draft; return a reader of it for use within the block."""
@@ -64,17 +70,18 @@ class Edition:
 
     def read(self, content: str, schema: str) -> DataFrame:
         """Read one table of the edition, once it is published."""
-        return _read(self.spark, self.output_dir, [self._folder], content, schema)
+        return read_folders(self.spark, self.output_dir, [self.folder], content, schema)
 
     def read_earlier(self, content: str, schema: str, count: int) -> DataFrame:
         """Read one table of the `count` editions before this one, the product's latest."""
         product = f"product={self.product}"
-        names = _root(self.spark, self.output_dir).last_names(f"{product}/edition=*", count + 1)
-        folders = [f"{product}/{name}" for name in names if f"{product}/{name}" < self._folder]
-        return _read(self.spark, self.output_dir, folders[-count:], content, schema)
+        names = root(self.spark, self.output_dir).last_names(f"{product}/edition=*", count + 1)
+        folders = [f"{product}/{name}" for name in names if f"{product}/{name}" < self.folder]
+        return read_folders(self.spark, self.output_dir, folders[-count:], content, schema)
 
     @property
-    def _folder(self) -> str:
+    def folder(self) -> str:
+        """Where the edition lies under the `root`."""
         return f"product={self.product}/edition={self.name}"
 
 
@@ -83,20 +90,31 @@ def read_all(
 ) -> DataFrame:
     """Read one table of all editions, of one product or of all, with `product` and `edition`."""
     folder = "." if product is None else f"product={product}"
-    folders = [folder] if _root(spark, output_dir).exists(folder) else []
-    return _read(spark, output_dir, folders, content, schema)
+    folders = [folder] if root(spark, output_dir).exists(folder) else []
+    return read_folders(spark, output_dir, folders, content, schema)
 
 
-def _read(
+def read_folders(
     spark: SparkSession, output_dir: str, folders: Sequence[str], content: str, schema: str
 ) -> DataFrame:
+    """Read one table of some editions, or of some products; list no others."""
     stored = StructType.fromDDL(f"product string, edition string, {schema}, content string")
-    root, rows = f"{output_dir}/published", empty_table(spark, stored)
+    base, rows = f"{output_dir}/published", empty_table(spark, stored)
     if folders:
-        reader = spark.read.schema(stored).option("basePath", root)
-        rows = reader.parquet(*(f"{root}/{folder}" for folder in folders))
+        reader = spark.read.schema(stored).option("basePath", base)
+        rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
     return rows.where(F.col("content") == content).select(stored.names[:-1])
 
 
-def _root(spark: SparkSession, output_dir: str) -> Folder:
+def listed(top: Folder) -> set[str]:
+    """Return the `folder` of every edition under `top`, without looking into any."""
+    return {
+        f"{product}/{edition}"
+        for product in top.names("product=*")
+        for edition in top.names(f"{product}/edition=*")
+    }
+
+
+def root(spark: SparkSession, output_dir: str) -> Folder:
+    """Return the folder that holds all products."""
     return Folder(spark, f"{output_dir}/published")

@@ -52,12 +52,17 @@ def read(
     rows = editions.read_all(spark, output_dir, CONTENT, SCHEMA, product)
     if job is not None:
         rows = rows.where(F.col("job") == job)
+    return standing(rows).where(F.isnotnull("message"))
+
+
+def standing(rows: DataFrame) -> DataFrame:
+    """Keep the stored rows, with or without a message, that no later edition has replaced."""
     of_run = F.max(F.when(F.isnull("channel"), F.col("edition"))).over(Window.partitionBy(*RUN))
     of_address = F.max("edition").over(Window.partitionBy(*RUN, "channel"))
     return (
         rows.withColumn("latest", of_run)
         .withColumn("latest", F.greatest("latest", of_address))
-        .where((F.col("edition") == F.col("latest")) & F.isnotnull("message"))
+        .where(F.col("edition") == F.col("latest"))
         .drop("latest")
     )
 

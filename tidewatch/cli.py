@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.functions.events import SERVICES
 from tidewatch.jobs import (
+    alert_delivery,
     alerts,
     app_report,
     feed_report,
@@ -31,6 +32,7 @@ from tidewatch.operators.intraday import METRICS
 from tidewatch.plans.catalog import all_plans
 from tidewatch.session import build_session
 from tidewatch.sinks import charts, outbox
+from tidewatch.sinks.notifiers import Notifier
 from tidewatch.sinks.outbox import DEFAULT_CHANNEL
 from tidewatch.sources import exports
 from tidewatch.sources.database import DEFAULT_SLICES, Connection
@@ -83,6 +85,8 @@ def _parser() -> argparse.ArgumentParser:
         "--channel": {"default": DEFAULT_CHANNEL, "help": "where the messages should go"},
         "--approx": {"action": "store_true", "help": "estimate the active users"},
         "--job-runs": {"required": True, "help": "the scheduler's log"},
+        "--destinations": {"required": True, "help": "the table of each job's channels"},
+        "notifier": {"help": "the name under which a poster's progress is kept"},
         "--as-of": {
             "type": datetime.fromisoformat,
             "default": datetime.now(timezone.utc),
@@ -107,9 +111,16 @@ def _parser() -> argparse.ArgumentParser:
 
     scheduled = *logs, "--job-runs", "--output-dir", "--approx"
     add("archive-reports", _archive_reports, *scheduled, "--channel")
-    deliver = add("deliver-reports", _deliver_reports, *scheduled)
-    deliver.add_argument("--destinations", required=True, help="the table of each job's channels")
+    deliver = add("deliver-reports", _deliver_reports, *scheduled, "--destinations")
     deliver.add_argument("--again", action="store_true", help="also serve runs that were served")
+    past_alerts = add(
+        "deliver-alerts", _deliver_alerts, *logs, "--job-runs", "--destinations", "--output-dir"
+    )
+    past_alerts.add_argument(
+        "--recheck-at", type=datetime.fromisoformat, help="redo past runs with the rows until then"
+    )
+    add("orders", _orders, "notifier", "--output-dir")
+    add("confirm-orders", _confirm_orders, "notifier", "--output-dir")
     for reader in (add("outbox", _outbox, "--output-dir"), add("charts", _charts, "--output-dir")):
         reader.add_argument("--job")
         reader.add_argument("--product")
@@ -125,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", type=float, help="seconds between batches; else just catch up")
     stream.add_argument("--in-step", action="store_true", help="both logs are delivered together")
+    stream.add_argument("--charts", action="store_true", help="publish a chart with each alert")
     stream.add_argument("--max-bytes-per-trigger", type=int)
     stream.add_argument(
         "--state-partitions", type=int, help="fixed at the first start; by default one per core"
@@ -226,6 +238,28 @@ def _deliver_reports(spark: SparkSession, options: argparse.Namespace) -> DataFr
     )
 
 
+def _deliver_alerts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Deliver the alerts of every run that is not yet served to its destinations, with charts."""
+    return alert_delivery.run(
+        spark,
+        _logs(options),
+        read_job_runs(spark, options.job_runs),
+        read_destinations(spark, options.destinations),
+        options.output_dir,
+        recheck_at=options.recheck_at,
+    )
+
+
+def _orders(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show the messages that a notifier has yet to post, edit or withdraw."""
+    return Notifier(spark, options.output_dir, options.notifier).take()
+
+
+def _confirm_orders(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Record that a notifier has carried out the orders that it was given."""
+    Notifier(spark, options.output_dir, options.notifier).confirm()
+
+
 def _outbox(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Show the current messages."""
     return outbox.read(spark, options.output_dir, options.job, options.product)
@@ -263,10 +297,12 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         raise ValueError(f"{job.NAME} does not go by a clock")
     arrivals = Arrivals(spark, paths, options.in_step, options.max_bytes_per_trigger, ticks)
     interval = None if options.every is None else timedelta(seconds=options.every)
-    publishes = "channel" in inspect.signature(job.start).parameters
-    address = {"channel": options.channel} if publishes else {}
+    wishes = {"channel": options.channel, "with_charts": options.charts}
+    taken = {key: wishes[key] for key in inspect.signature(job.start).parameters if key in wishes}
+    if options.charts and "with_charts" not in taken:
+        raise ValueError(f"{job.NAME} draws no charts")
     with starting_with(spark, state_settings(spark, options.state_partitions)):
-        query = job.start(arrivals, options.output_dir, interval, **address)
+        query = job.start(arrivals, options.output_dir, interval, **taken)
     query.awaitTermination()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import events, text, utc
 from tidewatch.jobs import alerts, app_report, feed_report
-from tidewatch.operators import filters, schedule
+from tidewatch.operators import schedule
 from tidewatch.operators.detector import DEFAULT_DETECTOR, Detector
 from tidewatch.operators.feed_report import headline
 from tidewatch.sinks import outbox, served, tables
@@ -40,7 +40,8 @@ def serve_reports(
 
     is_feed = F.col("job") == feed_report.JOB
     figures = schedule.report_figures(
-        _rows_in_view(actions, due, [1]), due.withColumn("scope", text.lookup(SCOPES, "job"))
+        schedule.rows_in_view(actions, due, [1]),
+        due.withColumn("scope", text.lookup(SCOPES, "job")),
     ).where(~is_feed | (F.col("activity") > 0))
     figures = figures.withColumn("date", F.col("report_day"))
     fields = {name: F.col(name) for name in ("report_day", "dau", "activity")}
@@ -69,22 +70,25 @@ def serve_reports(
     )
 
 
+def correct_reports(
+    actions: DataFrame, job_runs: DataFrame, destinations: DataFrame, output_dir: str, now: datetime
+) -> DataFrame:
+    """Publish the digests of the runs up to `now` anew, with the late rows that have come since."""
+    past = job_runs.where(F.col("as_of") <= utc.instant(now))
+    known = schedule.in_hindsight(actions, now)
+    return serve_reports(known, past, destinations, output_dir, again=True)
+
+
 def replay_alerts(
     actions: DataFrame, job_runs: DataFrame, output_dir: str, detector: Detector = DEFAULT_DETECTOR
 ) -> DataFrame:
     """Add what each alert run raised to the `alert_history` table, once; return the table."""
     runs = schedule.distinct_runs(job_runs, [alerts.JOB])
     due = materialize(served.pending(runs, output_dir, ALERT_HISTORY))
-    raised = schedule.replay_alerts(_rows_in_view(actions, due, [0, 1]), due, detector)
+    in_view = schedule.rows_in_view(actions, due, schedule.ALERT_DAYS)
+    raised = schedule.replay_alerts(in_view, due, detector)
     history = materialize(raised.withColumn("month", utc.month(utc.day("as_of"))))
     path = f"{output_dir}/{ALERT_HISTORY}"
     tables.append_missing(history, path, "month", ["as_of", "metric"])
     served.record(due, output_dir, ALERT_HISTORY)
     return tables.read_table(actions.sparkSession, path, history.schema).drop("month")
-
-
-def _rows_in_view(actions: DataFrame, runs: DataFrame, days_back: list[int]) -> DataFrame:
-    """Keep the days that lie `days_back` before any of `runs`, so that no other day is opened."""
-    run_days = runs.select(utc.day("as_of")).distinct().collect()
-    days = {day - back * utc.DAY for (day,) in run_days for back in days_back}
-    return filters.on_days(actions, days)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ MARKERS = {"peak": "🟢", "drop": "🔴", "flat": "🟡"}
 MARKER_REPEATS = 5
 
 FIGURES = ("value", "prev", "low", "high")
+LINES = ("value", "low", "high")
 
 MESSAGE = (
     "{markers} *{direction}*\n"
@@ -40,7 +43,7 @@ def with_change(checked: DataFrame) -> DataFrame:
     return checked.withColumns({"deviation": deviation, "direction": direction})
 
 
-def raised(checked: DataFrame, template: str = MESSAGE) -> DataFrame:
+def raised(checked: DataFrame, template: str = MESSAGE, keep: Sequence[str] = ()) -> DataFrame:
     """Keep the points that alert, with `deviation`, `direction` and a Markdown `message`."""
     message = text.fill(
         template,
@@ -50,19 +53,21 @@ def raised(checked: DataFrame, template: str = MESSAGE) -> DataFrame:
         value=text.number("value", "0.00"),
         deviation=text.percent(F.col("deviation")),
     )
-    alerting = checked.where("alert").select("metric", "ts", *FIGURES)
+    alerting = checked.where("alert").select(*keep, "metric", "ts", *FIGURES)
     return with_change(alerting).withColumn("message", message)
 
 
 def chart_series(banded: DataFrame) -> DataFrame:
     """Return `panel, series, x, y`: value, low and high of each metric whose last point alerts."""
     ends_outside = F.max_by(is_outside(), "ts").over(Window.partitionBy("metric"))
-    return (
-        banded.withColumn("charted", ends_outside)
-        .where("charted")
-        .unpivot(["metric", "ts"], ["value", "low", "high"], "series", "y")
-        .select(F.col("metric").alias("panel"), "series", F.col("ts").alias("x"), "y")
-    )
+    return chart_lines(banded.withColumn("charted", ends_outside).where("charted"))
+
+
+def chart_lines(banded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Return `panel, series, x, y`: the `LINES` of all points, in one panel per metric."""
+    lines = banded.unpivot([*keep, "metric", "ts"], list(LINES), "series", "y")
+    named = lines.withColumnsRenamed({"metric": "panel", "ts": "x"})
+    return named.select(*keep, "panel", "series", "x", "y")
 
 
 def episodes(checked: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ depends on the calendar alone, and a run's view is a running total.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from tidewatch.operators.detector import DEFAULT_DETECTOR, Detector, newest
 from tidewatch.operators.joins import broadcast_if_small
 from tidewatch.workspace import materialize
 
+# An alert run looks at its own day and at the one before.
+ALERT_DAYS = (0, 1)
+
 
 def distinct_runs(job_runs: DataFrame, jobs: Sequence[str]) -> DataFrame:
     """Return `job, as_of` once for each run of `jobs`, however often it was attempted."""
@@ -36,6 +40,22 @@ def with_channels(rows: DataFrame, destinations: DataFrame, default: str) -> Dat
     return rows.join(enabled, "job", "left").withColumn("channel", channel)
 
 
+def rows_in_view(actions: DataFrame, runs: DataFrame, days_back: Sequence[int]) -> DataFrame:
+    """Keep the days that lie `days_back` before any of `runs`, so that no other day is opened."""
+    run_days = runs.select(utc.day("as_of")).distinct().collect()
+    days = {day - back * utc.DAY for (day,) in run_days for back in days_back}
+    return filters.on_days(actions, days)
+
+
+def in_hindsight(actions: DataFrame, now: datetime) -> DataFrame:
+    """Keep the rows that arrived before `now`, as if each had been there when its day began.
+
+    A past run then sees all that is now known of the days and quarter hours that it looks at.
+    """
+    arrived = actions.where(F.col("ingested_at") < utc.instant(now))
+    return arrived.withColumn("ingested_at", utc.midnight("day"))
+
+
 def report_figures(actions: DataFrame, runs: DataFrame) -> DataFrame:
     """Add the `report_day, dau, activity` that each of `runs` saw in its `scope`, feed or app.
 
@@ -68,6 +88,12 @@ def replay_alerts(
     actions: DataFrame, runs: DataFrame, detector: Detector = DEFAULT_DETECTOR
 ) -> DataFrame:
     """Return the alerts that each of `runs(as_of)` raised on its newest quarter hour."""
+    breaches = run_breaches(alert_points(actions, runs), detector)
+    return breaches.select("as_of", "metric", "ts", "value", "low", "high")
+
+
+def alert_points(actions: DataFrame, runs: DataFrame) -> DataFrame:
+    """Return `as_of, ts` and the six metrics of the closed quarter hours that each run saw."""
     totals = _running_totals(
         filters.timed(actions).select("*", intraday.quarter()),
         ["ts"],
@@ -79,10 +105,14 @@ def replay_alerts(
     first, current = (utc.period_number(time, utc.QUARTER_HOUR) for time in (start, "as_of"))
     closed_quarters = runs.select("as_of", F.explode(F.sequence(first, current - 1)).alias("n"))
     looked_at = closed_quarters.select("as_of", utc.period("n", utc.QUARTER_HOUR).alias("ts"))
-    points = intraday.feed_points(_as_seen_by(looked_at, totals, ["ts"], "inner"), "as_of")
+    return intraday.feed_points(_as_seen_by(looked_at, totals, ["ts"], "inner"), "as_of")
+
+
+def run_breaches(points: DataFrame, detector: Detector = DEFAULT_DETECTOR) -> DataFrame:
+    """Test the newest of each run's `alert_points`, and return the verdicts that alert."""
     series = intraday.as_series(newest(points, ["as_of"], detector.span), keep=["as_of", "ts"])
     verdicts = newest(detector.check(series, ["as_of", "metric"]), ["as_of", "metric"])
-    return verdicts.where("alert").select("as_of", "metric", "ts", "value", "low", "high")
+    return verdicts.where("alert")
 
 
 def run_ticks(runs: DataFrame) -> DataFrame:

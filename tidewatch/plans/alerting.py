@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions import utc
+from tidewatch.jobs import alert_delivery, damage, scheduled, tuning
 from tidewatch.jobs import alerts as alert_job
-from tidewatch.jobs import damage, scheduled, tuning
 from tidewatch.operators import accounts, alerts, delivery, filters, incidents, intraday, segments
 from tidewatch.operators.detector import DEFAULT_DETECTOR
 from tidewatch.plans import defaults
@@ -54,6 +54,16 @@ def scheduled_alerts_replay(
     )
 
 
+def alert_delivery_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Deliver each run's alerts to their channels; return every message with its chart's points."""
+    output_dir = defaults.output(spark, output_dir)
+    schedule = defaults.schedule(spark, data_dir)
+    messages = alert_delivery.run(spark, LogPaths.under(data_dir), *schedule, output_dir)
+    return alert_delivery.with_lines(messages, output_dir)
+
+
 def intraday_metrics(spark: SparkSession, data_dir: str, as_of: datetime = ALERT_TIME) -> DataFrame:
     """Return the six alert metrics of every closed quarter hour that has feed rows."""
     return intraday.with_clock(intraday.quarter_metrics(_closed_rows(spark, data_dir, as_of)))

@@ -25,6 +25,21 @@ ruled AS (
     WINDOW near AS (PARTITION BY trial ORDER BY i ROWS BETWEEN n // 2 PRECEDING AND CURRENT ROW)
 )"""
 
+
+def checked_by_runs(seen_until: str) -> str:
+    """Return `checked`: the points of each alert run, from the rows that arrived before a time."""
+    return f"""{ACTIONS},
+runs AS (
+    SELECT DISTINCT make_timestamp(epoch_us(as_of)) AS as_of FROM job_runs WHERE job = 'alerts'
+),
+points AS (
+    SELECT as_of, ts, {SIX_METRICS}
+    FROM (SELECT as_of, as_of::DATE - unnest([0, 1]) AS day FROM runs) JOIN timed USING (day)
+    WHERE ingested_at < {seen_until} AND ts + INTERVAL 15 MINUTE <= as_of
+    GROUP BY as_of, ts HAVING bool_or(service = 'feed')
+), {SERIES}, {checked("as_of, metric")}"""
+
+
 ALERTS_JOB = f"""
 WITH {RUN_POINTS}, {checked("metric")}
 SELECT metric, ts, value, prev, low, high, alert, {CHANGE} FROM checked WHERE newest
@@ -40,16 +55,7 @@ FROM checked WHERE metric IN (SELECT metric FROM checked WHERE newest AND alert)
 """
 
 SCHEDULED_ALERTS_REPLAY = f"""
-WITH {ACTIONS},
-runs AS (
-    SELECT DISTINCT make_timestamp(epoch_us(as_of)) AS as_of FROM job_runs WHERE job = 'alerts'
-),
-points AS (
-    SELECT as_of, ts, {SIX_METRICS}
-    FROM (SELECT as_of, as_of::DATE - unnest([0, 1]) AS day FROM runs) JOIN timed USING (day)
-    WHERE ingested_at < as_of AND ts + INTERVAL 15 MINUTE <= as_of
-    GROUP BY as_of, ts HAVING bool_or(service = 'feed')
-), {SERIES}, {checked("as_of, metric")}
+WITH {checked_by_runs("as_of")}
 SELECT as_of, metric, ts, value, low, high FROM checked WHERE newest AND alert
 """
 
@@ -78,6 +84,23 @@ SELECT metric, ts, value, prev, low, high, {CHANGE}, {ALERT_MESSAGE} AS message
 FROM checked WHERE alert
 """
 
+# `sent` is the message of each run's alerts in `checked`, once for each channel.
+SENT_ALERTS = f"""
+rooms AS (
+    SELECT DISTINCT coalesce(nullif(channel, ''), 'default') AS channel
+    FROM (SELECT 'alerts' AS job) LEFT JOIN (FROM destinations WHERE enabled) USING (job)
+),
+sent AS (
+    SELECT as_of, channel, metric, {ALERT_MESSAGE} AS message
+    FROM (SELECT *, {CHANGE} FROM checked WHERE newest AND alert), rooms
+)"""
+
+ALERT_DELIVERY_JOB = f"""
+WITH {checked_by_runs("as_of")}, {SENT_ALERTS}
+SELECT sent.*, ts, value, low, high
+FROM sent JOIN (WITH {checked("as_of, metric", ahead=3)} FROM checked) USING (as_of, metric)
+"""
+
 ALERT_EPISODES = f"""
 WITH {ALL_POINTS}, {checked("metric")},
 numbered AS (SELECT *, dense_rank() OVER (ORDER BY ts) AS point FROM checked),

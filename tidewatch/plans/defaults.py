@@ -7,6 +7,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.functions.events import FEED
+from tidewatch.sources import settings
 from tidewatch.sources.logs import LogPaths, read_actions, read_log
 from tidewatch.workspace import new_run_dir
 
@@ -34,6 +35,14 @@ def feed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log(spark, LogPaths.under(data_dir).feed, FEED)
 
 
+def schedule(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Read the scheduler's log and the jobs' destinations in `data_dir`."""
+    return (
+        settings.read_job_runs(spark, table(data_dir, "job_runs")),
+        settings.read_destinations(spark, table(data_dir, "destinations")),
+    )
+
+
 def table(data_dir: str, name: str) -> str:
     """Return the location of a table in `data_dir`."""
     return f"{data_dir}/{name}.parquet"

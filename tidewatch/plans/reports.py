@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from tidewatch.functions import utc
 from tidewatch.functions.events import APP
 from tidewatch.functions.numeric import sum_if
-from tidewatch.jobs import alerts, dashboards, report_archive, report_delivery, scheduled, upkeep
+from tidewatch.jobs import (
+    alert_delivery,
+    alerts,
+    dashboards,
+    report_archive,
+    report_delivery,
+    scheduled,
+    upkeep,
+)
 from tidewatch.jobs import app_report as app_job
 from tidewatch.jobs import feed_report as feed_job
 from tidewatch.operators import app_report, audience, feed, feed_report, filters, periods
@@ -20,6 +28,7 @@ from tidewatch.plans.defaults import ALERT_TIME, LOGS_END, REPORT_TIME, TODAY
 from tidewatch.sinks import charts, outbox
 from tidewatch.sinks.catalog import temporary_database
 from tidewatch.sinks.editions import Edition
+from tidewatch.sinks.notifiers import Notifier
 from tidewatch.sources import settings
 from tidewatch.sources.logs import LogPaths, in_catalog
 from tidewatch.workspace import materialize
@@ -58,8 +67,7 @@ def scheduled_report_outbox(
     """Serve each report run in `job_runs` once per destination, from the rows it could see."""
     return scheduled.serve_reports(
         defaults.actions(spark, data_dir, arrivals=True),
-        settings.read_job_runs(spark, defaults.table(data_dir, "job_runs")),
-        settings.read_destinations(spark, defaults.table(data_dir, "destinations")),
+        *defaults.schedule(spark, data_dir),
         defaults.output(spark, output_dir),
     )
 
@@ -94,6 +102,25 @@ def shared_outbox(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return listed.join(drawn, address, "left").fillna({"panels": 0})
 
 
+def notifier_orders(
+    spark: SparkSession, data_dir: str, as_of: datetime = LOGS_END, output_dir: str | None = None
+) -> DataFrame:
+    """Hand all digests and alerts to a notifier, then the changes that late rows make to them."""
+    output_dir, logs = defaults.output(spark, output_dir), LogPaths.under(data_dir)
+    actions = defaults.actions(spark, data_dir, arrivals=True)
+    schedule, notifier = defaults.schedule(spark, data_dir), Notifier(spark, output_dir, "chat")
+
+    scheduled.serve_reports(actions, *schedule, output_dir)
+    alert_delivery.run(spark, logs, *schedule, output_dir)
+    first = notifier.take().withColumn("handover", F.lit(1))
+    notifier.confirm()
+
+    scheduled.correct_reports(actions, *schedule, output_dir, now=as_of)
+    alert_delivery.run(spark, logs, *schedule, output_dir, recheck_at=as_of)
+    orders = first.union(notifier.take().withColumn("handover", F.lit(2)))
+    return orders.select("handover", "action", "job", "as_of", "channel", "subject", "message")
+
+
 def feed_daily_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -203,8 +230,7 @@ def _deliver_reports(spark: SparkSession, data_dir: str, output_dir: str) -> Dat
     return report_delivery.run(
         spark,
         LogPaths.under(data_dir),
-        settings.read_job_runs(spark, defaults.table(data_dir, "job_runs")),
-        settings.read_destinations(spark, defaults.table(data_dir, "destinations")),
+        *defaults.schedule(spark, data_dir),
         output_dir,
     )
 

@@ -1,6 +1,12 @@
 """DuckDB definitions of the report plans, for their default arguments."""
 
-from tidewatch.plans.alerting_sql import ALERT_CHART_SERIES, ALERT_MESSAGE, ALERTS_JOB
+from tidewatch.plans.alerting_sql import (
+    ALERT_CHART_SERIES,
+    ALERT_MESSAGE,
+    ALERTS_JOB,
+    SENT_ALERTS,
+    checked_by_runs,
+)
 from tidewatch.plans.retention_sql import RETENTION_WEEK_OVER_WEEK
 from tidewatch.plans.shared_sql import ACTIONS, FEED_METRICS, LIKES, VIEWS
 from tidewatch.plans.usage_sql import (
@@ -113,7 +119,10 @@ SELECT 'hourly', service || coalesce('/' || os, ''), hour::VARCHAR, active_users
 FROM ({HOURLY_ACTIVE_BY_OS}) WHERE day = DATE '2025-04-13' AND active_users > 0
 """
 
-SCHEDULED_REPORT_OUTBOX = f"""
+
+def digests(seen_until: str) -> str:
+    """Return each report run's digest by channel, from the rows that arrived before a time."""
+    return f"""
 WITH {ACTIONS},
 runs AS (
     SELECT DISTINCT job, make_timestamp(epoch_us(as_of)) AS as_of
@@ -123,7 +132,7 @@ seen AS (
     SELECT job, as_of, as_of::DATE - 1 AS report_day,
            {FEED_METRICS}, count(time) AS activity
     FROM runs LEFT JOIN timed
-        ON day = as_of::DATE - 1 AND ingested_at < as_of
+        ON day = as_of::DATE - 1 AND ingested_at < {seen_until}
        AND (job = 'app_report' OR service = 'feed')
     GROUP BY ALL
 )
@@ -139,6 +148,29 @@ FROM seen LEFT JOIN destinations ON destinations.job = seen.job AND enabled
 WHERE seen.job = 'app_report' OR activity > 0
 """
 
+
+def scheduled_messages(seen_until: str) -> str:
+    """Return the digests and alerts of all runs, from the rows that arrived before a time."""
+    return f"""
+SELECT job, as_of, channel, report_day::VARCHAR AS subject, message FROM ({digests(seen_until)})
+UNION ALL (WITH {checked_by_runs(seen_until)}, {SENT_ALERTS} SELECT 'alerts', * FROM sent)
+"""
+
+
+SCHEDULED_REPORT_OUTBOX = digests("as_of")
+
+NOTIFIER_ORDERS = f"""
+WITH live AS ({scheduled_messages("as_of")}),
+corrected AS ({scheduled_messages("greatest(as_of, TIMESTAMP '2025-04-14 12:00:00')")})
+SELECT 1 AS handover, 'post' AS action, * FROM live
+UNION ALL
+SELECT 2, CASE WHEN live.message IS NULL THEN 'post'
+               WHEN corrected.message IS NULL THEN 'withdraw' ELSE 'edit' END,
+       job, as_of, channel, subject, coalesce(corrected.message, live.message)
+FROM live FULL JOIN corrected USING (job, as_of, channel, subject)
+WHERE live.message IS DISTINCT FROM corrected.message
+"""
+
 PUBLISHED_MESSAGES = f"""
 WITH messages(job, subject, text_format, message) AS (
     SELECT 'feed_report', '2025-04-13', 'markdown', message

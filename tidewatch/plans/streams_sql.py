@@ -1,7 +1,9 @@
 """DuckDB definitions of what the streaming plans hold once they have caught up."""
 
+from tidewatch.plans.alerting_sql import ALERT_MESSAGE
 from tidewatch.plans.shared_sql import (
     ACTIONS,
+    CHANGE,
     LIKES,
     SCOPED,
     SERIES,
@@ -36,6 +38,17 @@ WITH {ACTIONS}, {points(f"{ON_TIME} AND {HAS_CLOSED}")}, {SERIES}, {checked("met
 SELECT metric, ts, value, prev, low, high FROM checked WHERE alert
 """
 
+STREAM_ALERT_CHARTS = f"""
+WITH {ACTIONS}, {points(f"{ON_TIME} AND {HAS_CLOSED}")}, {SERIES}, {checked("metric")},
+raised AS (
+    SELECT ts AS as_of, metric, {ALERT_MESSAGE} AS message
+    FROM (SELECT *, {CHANGE} FROM checked WHERE alert)
+)
+SELECT as_of, 'default' AS channel, metric, message, ts, value, low, high
+FROM raised JOIN checked USING (metric)
+WHERE ts BETWEEN (as_of + INTERVAL 15 MINUTE)::DATE - 1 AND as_of
+"""
+
 STREAM_CLOCKED_ALERTS = f"""
 WITH {ACTIONS},
 ticks AS (SELECT make_timestamp(epoch_us(started_at)) AS tick FROM job_runs WHERE job = 'alerts'),

@@ -29,11 +29,13 @@ def start(
     channel: str = outbox.DEFAULT_CHANNEL,
     detector: Detector = DEFAULT_DETECTOR,
     grace: timedelta = GRACE,
+    with_charts: bool = False,
 ) -> StreamingQuery:
     """Store the metrics of each closed quarter hour and publish each breach to the outbox, once.
 
     Rows that come after their quarter hour has closed are ignored. If the `arrivals` have ticks,
-    quarter hours close by those too, so a silent log holds no alert back.
+    quarter hours close by those too, so a silent log holds no alert back. `with_charts` publishes
+    each alert together with a chart of its metric.
     """
     closed_users = (
         arrivals.until(closing_time(grace), intraday.quarter())
@@ -48,7 +50,7 @@ def start(
         edition = Edition.of_batch(points.sparkSession, output_dir, NAME, batch_id)
         if not edition.is_published():
             closed = points.withColumn("closed_at", utc.shift("ts", utc.QUARTER_HOUR + grace))
-            verdicts.publish(closed, edition, detector, channel)
+            verdicts.publish(closed, edition, detector, channel, with_charts)
 
     checkpoint = f"{output_dir}/checkpoints/{NAME}"
     return start_query(closed_users, "append", store, checkpoint, interval, condense)

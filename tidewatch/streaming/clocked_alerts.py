@@ -38,11 +38,13 @@ def start(
     channel: str = outbox.DEFAULT_CHANNEL,
     detector: Detector = DEFAULT_DETECTOR,
     since: date | datetime | None = None,
+    with_charts: bool = False,
 ) -> StreamingQuery:
     """Close, store and test the quarter hours at each tick, and publish each breach once.
 
     Points begin with the quarter hour of `since`, by default with the last one that the first tick
-    closes. Only open quarter hours have state; a row of a closed one is ignored.
+    closes. Only open quarter hours have state; a row of a closed one is ignored. `with_charts`
+    publishes each alert together with a chart of its metric.
     """
     if arrivals.ticks is None:
         raise ValueError(f"{NAME} needs a clock.")
@@ -64,7 +66,7 @@ def start(
             return
         with cached(_closings(batch, edition, since)) as closings:
             if not closings.isEmpty():
-                verdicts.publish(_points(batch, closings), edition, detector, channel)
+                verdicts.publish(_points(batch, closings), edition, detector, channel, with_charts)
 
     return start_query(ended, "append", store, f"{output_dir}/checkpoints/{NAME}", interval)
 

@@ -1,7 +1,7 @@
 """What the alert streams do with newly closed quarter hours: test them, and publish the outcome.
 
-A closed point never changes, so a batch only appends. Its verdicts and messages are one edition,
-and the detector's history is the tail of the editions before it, so it outlives a restart.
+A closed point never changes, so a batch only appends. Its verdicts, messages and charts are one
+edition. The detector's history is the tail of the editions before it, so it outlives a restart.
 """
 
 from __future__ import annotations
@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.functions import utc
 from tidewatch.operators import alerts, intraday
 from tidewatch.operators.detector import Detector
-from tidewatch.sinks import editions, outbox
+from tidewatch.sinks import charts, editions, outbox
 from tidewatch.sinks.editions import Edition
 
 CONTENT = "verdicts"
@@ -19,9 +20,13 @@ SCHEMA = (
     "metric string, ts timestamp, closed_at timestamp, value double, prev double, low double,"
     " high double, alert boolean"
 )
+# A chart shows two days at most, and every edition holds a quarter hour or more.
+CHART_EDITIONS = 2 * utc.DAY // utc.QUARTER_HOUR
 
 
-def publish(points: DataFrame, edition: Edition, detector: Detector, channel: str) -> None:
+def publish(
+    points: DataFrame, edition: Edition, detector: Detector, channel: str, with_charts: bool = False
+) -> None:
     """Test `points`, the six metrics of each `ts` with its `closed_at`, and publish the edition."""
     remembered = detector.span - 1
     earlier = edition.read_earlier(CONTENT, SCHEMA, remembered).select("ts", "metric", "value")
@@ -37,8 +42,21 @@ def publish(points: DataFrame, edition: Edition, detector: Detector, channel: st
             outbox.figures(*alerts.FIGURES),
         )
         outbox.write_batch(edition, messages, channel)
+        if with_charts and not messages.isEmpty():
+            charts.write_batch(edition, _chart_points(stored, edition))
 
 
 def read(spark: SparkSession, output_dir: str, stream: str) -> DataFrame:
     """Return every point that a stream has closed, with its band and verdict."""
     return editions.read_all(spark, output_dir, CONTENT, SCHEMA, stream).drop("product", "edition")
+
+
+def _chart_points(verdicts: DataFrame, edition: Edition) -> DataFrame:
+    """Draw each alert's metric since yesterday began, with the band that each point had to meet."""
+    earlier = edition.read_earlier(CONTENT, SCHEMA, CHART_EDITIONS).select(verdicts.columns)
+    history = verdicts.union(earlier).withColumn("day", utc.day("ts"))
+    today = utc.day(utc.shift("ts", utc.QUARTER_HOUR))
+    days = F.explode(F.array(F.date_sub(today, 1), today))
+    shown = verdicts.where("alert").select("metric", "ts", days).toDF("metric", "as_of", "day")
+    drawn = shown.join(history, ["metric", "day"]).where(F.col("ts") <= F.col("as_of"))
+    return charts.on_time_axis(alerts.chart_lines(drawn, keep=["as_of"]))

@@ -1,6 +1,7 @@
 """The catalog's actions table through deliveries, expiry, compaction and stops."""
 
 from datetime import date
+from itertools import groupby
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from tidewatch.jobs.upkeep import ActionsTable
 from tidewatch.sinks import catalog, charts
 from tidewatch.sinks.versioned import VersionedTable
 from tidewatch.sources.expiry import ExpiredDays, Expiry
-from tidewatch.sources.logs import LogPaths, read_actions, read_history
+from tidewatch.sources.logs import LogPaths, read_actions, read_daily_counts, read_history
 
 AS_OF = at("04-14 11:15")
 EVENTS = [
@@ -43,6 +44,11 @@ def files_in_use(table):
     return {file for file in parts if file.parent not in retired}
 
 
+def daily_counts(spark, logs):
+    counts = read_daily_counts(spark, logs)
+    return rows(counts.groupBy("service", "user_id", "source", "day").sum("events"))
+
+
 def test_old_days_expire_and_late_rows_join_their_summary(spark, table, actions_of):
     table.catch_up(actions_of(EVENTS))
     assert len(files_in_use(table)) == 5
@@ -102,6 +108,41 @@ def test_runs_after_an_upkeep_are_served_from_its_summary(spark, table, logs_of,
         archive(kept, "04-08 10:00", "early")
 
 
+def test_history_is_exact_or_refused_at_every_step_of_an_upkeep(spark, table, logs_of, monkeypatch):
+    whole, kept = logs_of(EVENTS + LATE), LogPaths.in_database(table.database)
+    table.catch_up(read_actions(spark, logs_of(EVENTS), arrivals=True))
+    table.upkeep(AS_OF)
+    table.catch_up(read_actions(spark, whole, arrivals=True))
+    answers, run_statement = [daily_counts(spark, kept)], spark.sql
+
+    def watched(statement, *given, **named):
+        result = run_statement(statement, *given, **named)
+        if statement.startswith("ALTER VIEW"):
+            try:
+                answers.append(daily_counts(spark, kept))
+            except ExpiredDays:
+                answers.append(None)
+        return result
+
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "sql", watched)
+        table.upkeep(at("04-15"))
+    exact = daily_counts(spark, whole)
+    assert [answer for answer, _ in groupby(answers)] == [exact, None, exact]
+
+
+def test_an_upkeep_for_an_earlier_day_summarizes_late_rows(spark, table, actions_of, tmp_path):
+    for events, as_of in ((EVENTS, AS_OF), (EVENTS + LATE, at("04-10"))):
+        table.catch_up(actions_of(events))
+        table.upkeep(as_of)
+    assert rows(table.inventory()) == INVENTORY_WITH_LATE
+    names, saved = LogPaths.in_database(table.database), str(tmp_path / "history")
+    logs = "--feed", names.feed, "--messages", names.messages
+    assert cli.main(["audience-history", *logs, "--save", saved], spark) == 0
+    history = rows(spark.read.parquet(saved), "day", "activity", "app_dau", "first_ever")
+    assert history == [(date(2025, 3, 30), 4, 2, 2), (date(2025, 3, 31), 2, 2, 0)]
+
+
 def test_large_parts_are_not_rewritten(table, actions_of):
     table.catch_up(actions_of(EVENTS[2:]))
     written = data_files(table.output_dir)

@@ -27,6 +27,7 @@ from tidewatch.jobs import (
     tuning,
 )
 from tidewatch.jobs.upkeep import ActionsTable
+from tidewatch.operators.audience import daily_history
 from tidewatch.operators.detector import DEFAULT_DETECTOR
 from tidewatch.operators.intraday import METRICS
 from tidewatch.plans.catalog import all_plans
@@ -36,7 +37,7 @@ from tidewatch.sinks.notifiers import Notifier
 from tidewatch.sinks.outbox import DEFAULT_CHANNEL
 from tidewatch.sources import exports
 from tidewatch.sources.database import DEFAULT_SLICES, Connection
-from tidewatch.sources.logs import LogPaths, query_log, read_actions
+from tidewatch.sources.logs import LogPaths, query_log, read_actions, read_daily_counts
 from tidewatch.sources.settings import read_destinations, read_job_runs
 from tidewatch.streaming import clocks, closed_quarters
 from tidewatch.streaming.arrivals import Arrivals
@@ -158,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     add("roll-up", _roll_up, *logs, "--output-dir", "--as-of")
     upkeep = add("upkeep", _upkeep, *logs, "--output-dir", "--as-of")
     upkeep.add_argument("database", help="the catalog database that names the tables")
+    add("audience-history", _audience_history, *logs)
     for spool in (
         add("ingest-exports", _ingest_exports, "--output-dir"),
         add("merge-exports", _merge_exports, "--output-dir", "--as-of"),
@@ -341,6 +343,11 @@ def _upkeep(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.createDataFrame(zip(table.retired_folders()), "retired_folder string")
 
 
+def _audience_history(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show every day's users, activity and newcomers, also for days that have expired."""
+    return daily_history(read_daily_counts(spark, _logs(options))).orderBy("day")
+
+
 def _ingest_exports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Store export lines as typed events, and quarantine the invalid ones."""
     return ingest.ingest_exports(spark, options.path, options.output_dir, options.text)

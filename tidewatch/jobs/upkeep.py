@@ -43,7 +43,7 @@ class ActionsTable:
 
     The database gets `actions`, its two halves `feed_actions` and `message_actions`, and the
     summary `expired_days`. Jobs take the halves as their logs. Once days have expired, the
-    properties of all three say so and name the summary; see `sources.expiry`.
+    properties of all four say so and name the summary; see `sources.expiry`.
     """
 
     spark: SparkSession
@@ -68,7 +68,8 @@ class ActionsTable:
         """
         if (through := self._raw().last_batch(BATCH_PREFIX)) is not None:
             self._drop_summarized()
-            self._summarize(f"{utc.days_before(as_of, LOOKBACK_DAYS)}_{through}")
+            first_kept = max(utc.days_before(as_of, LOOKBACK_DAYS), self._first_raw_day())
+            self._summarize(f"{first_kept}_{through}")
             self._drop_summarized()
             self._compact(through, small_bytes)
         self._publish()
@@ -129,7 +130,7 @@ class ActionsTable:
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
         halves, stated = LogPaths.in_database(self.database).by_service(), self._properties()
-        self._publish_table("expired_days", SUMMARY, self._summary(), {})
+        self._publish_table("expired_days", SUMMARY, self._summary(), stated)
         for name in halves.values():
             set_view_properties(self.spark, name, stated)
         self._publish_table("actions", ACTIONS, self._raw(), stated)
@@ -146,9 +147,12 @@ class ActionsTable:
     def _properties(self) -> dict[str, str]:
         if (limit := self._summary().last_batch(EXPIRY_PREFIX)) is None:
             return {}
-        first_raw_day = date.fromisoformat(max(self._summary().locations())) + utc.DAY
-        last_arrival = utc.from_micros(_arrival(limit))
-        return Expiry(f"{self.database}.expired_days", first_raw_day, last_arrival).properties()
+        summary, last_arrival = f"{self.database}.expired_days", utc.from_micros(_arrival(limit))
+        return Expiry(summary, self._first_raw_day(), last_arrival).properties()
+
+    def _first_raw_day(self) -> date:
+        expired = self._summary().locations()
+        return date.fromisoformat(max(expired)) + utc.DAY if expired else date.min
 
     def _raw(self, arrival: str = "") -> VersionedTable:
         """Return the raw rows' table, which names the parts that it writes after `arrival`."""

@@ -124,6 +124,15 @@ def new_users(activity: DataFrame) -> DataFrame:
     )
 
 
+def daily_history(counts: DataFrame) -> DataFrame:
+    """Return each day's activity, users and newcomers, from rows that stand for some `events`."""
+    dated = counts.where(F.isnotnull("day")).groupBy("service", "user_id", "day")
+    days = materialize(dated.agg(*totals("events")))
+    daily, newcomers = daily_audience(days, "events"), new_users(days)
+    joined = daily.drop("feed_rows", "msg_rows").join(newcomers, "day", "left")
+    return joined.fillna(0, newcomers.drop("day").columns)
+
+
 def source_starts(activity: DataFrame) -> DataFrame:
     """Return the `start_date` of each user under each `source` in each service."""
     pairs = filters.attributed(activity).groupBy("service", "user_id", "source")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +32,7 @@ from tidewatch.sinks.catalog import temporary_database
 from tidewatch.sinks.editions import Edition
 from tidewatch.sinks.notifiers import Notifier
 from tidewatch.sources import settings
-from tidewatch.sources.logs import LogPaths, in_catalog
+from tidewatch.sources.logs import LogPaths, in_catalog, read_daily_counts
 from tidewatch.workspace import materialize
 
 
@@ -54,11 +56,16 @@ def app_report_after_upkeep(
 ) -> DataFrame:
     """Publish the app report from the names alone of catalog tables whose old days have expired."""
     output_dir = defaults.output(spark, output_dir)
-    with temporary_database(spark) as database:
-        table = upkeep.ActionsTable(spark, database, output_dir)
-        table.catch_up(defaults.actions(spark, data_dir, arrivals=True))
-        table.upkeep(as_of)
-        return app_job.run(spark, as_of, LogPaths.in_database(database), output_dir)
+    with _after_upkeep(spark, data_dir, as_of, output_dir) as names:
+        return app_job.run(spark, as_of, names, output_dir)
+
+
+def audience_after_upkeep(
+    spark: SparkSession, data_dir: str, as_of: datetime = LOGS_END, output_dir: str | None = None
+) -> DataFrame:
+    """Return every day's users, activity and newcomers from tables whose old days have expired."""
+    with _after_upkeep(spark, data_dir, as_of, defaults.output(spark, output_dir)) as names:
+        return audience.daily_history(read_daily_counts(spark, names))
 
 
 def scheduled_report_outbox(
@@ -226,6 +233,18 @@ def report_change_tests(spark: SparkSession, data_dir: str, end: date = TODAY) -
     return change_tests(defaults.actions(spark, data_dir), end)
 
 
+@contextmanager
+def _after_upkeep(
+    spark: SparkSession, data_dir: str, as_of: datetime, output_dir: str
+) -> Iterator[LogPaths]:
+    """Load the logs into catalog tables, let their old days expire, and yield their names."""
+    with temporary_database(spark) as database:
+        table = upkeep.ActionsTable(spark, database, output_dir)
+        table.catch_up(defaults.actions(spark, data_dir, arrivals=True))
+        table.upkeep(as_of)
+        yield LogPaths.in_database(database)
+
+
 def _deliver_reports(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     return report_delivery.run(
         spark,

@@ -171,6 +171,13 @@ FROM live FULL JOIN corrected USING (job, as_of, channel, subject)
 WHERE live.message IS DISTINCT FROM corrected.message
 """
 
+AUDIENCE_AFTER_UPKEEP = f"""
+SELECT day, coalesce(COLUMNS('_dau$'), 0), activity, feed_avg, msg_avg, both_avg,
+       coalesce(COLUMNS('_new$|first_ever'), 0)
+FROM ({SERVICE_AVG_ACTIVITY})
+LEFT JOIN ({SERVICE_DAU}) USING (day) LEFT JOIN ({SERVICE_NEW_USERS}) USING (day)
+"""
+
 PUBLISHED_MESSAGES = f"""
 WITH messages(job, subject, text_format, message) AS (
     SELECT 'feed_report', '2025-04-13', 'markdown', message

@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions import utc
@@ -66,3 +66,16 @@ class Expiry(NamedTuple):
         return days.where(F.col("service") == service).select(
             "service", "user_id", utc.midnight("day").alias("time"), "day", "source", *arrival
         )
+
+    def counts(self, spark: SparkSession, service: str) -> DataFrame:
+        """Return the summary's rows for one service, provided that it still is as stated here."""
+        # A summary states an expiry before it takes in its rows, so in this order none is missed.
+        summary = spark.table(self.summary)
+        if Expiry.of_table(spark, self.summary) != self:
+            raise ExpiredDays(f"An upkeep of {self.summary} is unfinished. Finish it first.")
+        return summary.where(F.col("service") == service)
+
+    def is_counted(self) -> Column:
+        """Whether the summary has counted a raw row, which is then about to leave its table."""
+        in_time = F.col("ingested_at") <= utc.instant(self.last_arrival)
+        return F.coalesce((F.col("day") < self.first_raw_day) & in_time, F.lit(False))

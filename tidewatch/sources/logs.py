@@ -22,6 +22,8 @@ from tidewatch.sources.schemas import log_schema, require_schema
 # The name of a catalog table, the path of a Parquet file or folder, or the rows themselves.
 Log = str | DataFrame
 
+DAILY_COUNTS = ("service", "user_id", "source", "day", "events")
+
 
 @dataclass(frozen=True)
 class LogPaths:
@@ -104,6 +106,23 @@ def read_history(
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
+def read_daily_counts(spark: SparkSession, logs: LogPaths) -> DataFrame:
+    """Read all history, expired or not, as rows of `DAILY_COUNTS` whose `events` are to be added.
+
+    Every log row counts exactly once, also a late one of an expired day. While an upkeep has
+    changed the summary but not yet the table that names it, the read is refused.
+    """
+    parts = []
+    for service, log in logs.by_service().items():
+        actions, expiry = _read(spark, log, service, arrivals=False, since=date.max)
+        if expiry is not None:
+            actions, expiry = _read(spark, log, service, arrivals=True, since=date.max)
+            actions = actions.where(~expiry.is_counted())
+            parts.append(expiry.counts(spark, service))
+        parts.append(actions.withColumn("events", F.lit(1).cast("long")))
+    return reduce(DataFrame.union, (part.select(*DAILY_COUNTS) for part in parts))
+
+
 @contextmanager
 def in_catalog(spark: SparkSession, paths: LogPaths) -> Iterator[LogPaths]:
     """Register two Parquet logs in a new database for a `with` block; yield their table names.

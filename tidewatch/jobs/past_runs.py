@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions import events, utc
 from tidewatch.jobs import app_report as app_job
 from tidewatch.jobs import feed_report as feed_job
-from tidewatch.operators import app_report, feed_report, periods, report_history
+from tidewatch.operators import app_report, feed_report, periods, report_history, schedule
 from tidewatch.operators.report_history import RUN
 from tidewatch.sinks import charts, outbox, served
 from tidewatch.sinks.editions import Edition
@@ -44,10 +45,22 @@ class Reports(NamedTuple):
         served.record(self.runs, output_dir, product)
 
 
-def compose(spark: SparkSession, logs: LogPaths, runs: DataFrame, approx: bool = False) -> Reports:
-    """Work out the reports of `runs(job, as_of)` in one pass. `approx` estimates active users."""
+def compose(
+    spark: SparkSession,
+    logs: LogPaths,
+    runs: DataFrame,
+    approx: bool = False,
+    known_at: datetime | None = None,
+) -> Reports:
+    """Work out the reports of `runs(job, as_of)` in one pass. `approx` estimates active users.
+
+    A run sees the rows that had arrived before it, or else all those that were `known_at` a time.
+    """
     first_run = report_history.first_run(runs)
-    actions = read_history(spark, logs, periods.first_compared_day(first_run), seen_at=first_run)
+    first_day = periods.first_compared_day(first_run)
+    actions = read_history(spark, logs, first_day, seen_at=known_at or first_run)
+    if known_at is not None:
+        actions = schedule.in_hindsight(actions, known_at)
     is_feed = F.col("job") == feed_job.JOB
     seen = materialize(report_history.as_seen(actions, runs, approx))
     weeks = materialize(report_history.feed_weeks(seen.where(is_feed)))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions import events
+from tidewatch.functions import events, utc
 from tidewatch.jobs import feed_report, past_runs
 from tidewatch.operators import schedule
 from tidewatch.operators.report_history import RUN
@@ -14,6 +16,7 @@ from tidewatch.sources.logs import LogPaths
 from tidewatch.workspace import materialize
 
 NAME = "report_delivery"
+ADDRESS = [*RUN, "channel"]
 
 
 def run(
@@ -24,6 +27,7 @@ def run(
     output_dir: str,
     approx: bool = False,
     again: bool = False,
+    recheck_at: datetime | None = None,
 ) -> DataFrame:
     """Publish each run's message to its job's channels, with its charts; return these messages.
 
@@ -31,11 +35,17 @@ def run(
     publishes nothing. Runs that are recorded as served are skipped, unless they are served `again`,
     which also withdraws their messages to channels that are no longer enabled. `approx` estimates
     the active users in messages and charts.
+
+    With `recheck_at`, all runs up to then are served anew, from all that had arrived before that
+    time. Late rows then amend texts and charts, and a feed run that saw nothing may speak at last.
     """
     runs = schedule.distinct_runs(job_runs, past_runs.JOBS)
-    due = materialize(runs if again else served.pending(runs, output_dir, NAME))
+    if recheck_at is None:
+        due = materialize(runs if again else served.pending(runs, output_dir, NAME))
+    else:
+        due = materialize(runs.where(F.col("as_of") <= utc.instant(recheck_at)))
     if not due.isEmpty():
-        reports = past_runs.compose(spark, logs, due, approx)
+        reports = past_runs.compose(spark, logs, due, approx, recheck_at)
         with_text = reports.points.join(reports.messages, RUN, "left_semi")
         addresses = schedule.with_channels(due, destinations, outbox.DEFAULT_CHANNEL)
         reports._replace(points=with_text).publish(addresses, output_dir, NAME)
@@ -56,9 +66,20 @@ def delivered_points(messages: DataFrame, output_dir: str) -> DataFrame:
     )
     names = "service", "chart", "series"
     return charts.attached_to(messages, output_dir).select(
-        *RUN,
-        "channel",
+        *ADDRESS,
         *(service_chart_series[place].alias(name) for place, name in enumerate(names)),
         F.col("time").alias("x"),
         "y",
     )
+
+
+def moved_points(posted: DataFrame, orders: DataFrame, output_dir: str) -> DataFrame:
+    """Return the `delivered_points` that a notifier's `orders` change in the reports it `posted`.
+
+    Each has its order's `action`, and `posted_y` beside `y`. A missing value counts as 0.
+    """
+    was = delivered_points(posted, output_dir).withColumnRenamed("y", "posted_y")
+    both = was.unionByName(delivered_points(orders, output_dir), allowMissingColumns=True)
+    heights = (F.zeroifnull(F.max(name)).alias(name) for name in ("posted_y", "y"))
+    moved = both.groupBy(was.columns[:-1]).agg(*heights).where(F.col("posted_y") != F.col("y"))
+    return orders.select(*ADDRESS, "action").join(moved, ADDRESS)

@@ -23,6 +23,9 @@ SCHEMA = (
     "job string, as_of timestamp, chart string, panel string, series string, x string,"
     " time timestamp, y double, label string, y_max double, y_max_label string"
 )
+# What a message has in common with its chart, and what a point shows.
+TOGETHER = ["product", "edition", "job", "as_of"]
+SHOWN = ("panel", "series", "x", "y", "label", "y_max", "y_max_label")
 
 
 def on_time_axis(points: DataFrame) -> DataFrame:
@@ -76,12 +79,28 @@ def attached_to(
     They match the text even if a later run has since replaced the chart of that name. A caller that
     knows the `folders` of the messages' editions saves the listing of all others.
     """
-    spark, together = messages.sparkSession, ["product", "edition", "job", "as_of"]
+    spark = messages.sparkSession
     if folders is None:
         rows = editions.read_all(spark, output_dir, CONTENT, SCHEMA)
     else:
         rows = editions.read_folders(spark, output_dir, folders, CONTENT, SCHEMA)
-    return messages.select(*together, "channel").distinct().join(_points(rows), together)
+    return messages.select(*TOGETHER, "channel").distinct().join(_points(rows), TOGETHER)
+
+
+def with_digests(messages: DataFrame, output_dir: str, folders: Sequence[str]) -> DataFrame:
+    """Add to the `messages` of the editions in `folders` a `chart_digest`; null without a chart.
+
+    It changes with anything that the chart shows, but not with the order of the points. A message
+    whose subject names a panel, as an alert's does, shows that one; any other all those of its run.
+    """
+    rows = editions.read_folders(messages.sparkSession, output_dir, folders, CONTENT, SCHEMA)
+    point = F.xxhash64(F.to_json(F.struct(*SHOWN)), "time").cast("decimal(19, 0)")
+    panels = _points(rows).groupBy(*TOGETHER, "panel").agg(F.sum(point).alias("digest"))
+    by_panel = F.map_from_entries(F.collect_list(F.struct("panel", "digest"))).alias("by_panel")
+    runs = panels.groupBy(TOGETHER).agg(by_panel, F.sum("digest").alias("of_run"))
+    digest = F.coalesce(F.try_element_at("by_panel", "subject"), "of_run").cast("string")
+    attached = messages.join(runs, TOGETHER, "left")
+    return attached.select(*messages.columns, digest.alias("chart_digest"))
 
 
 def _points(rows: DataFrame) -> DataFrame:

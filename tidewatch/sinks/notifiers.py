@@ -2,7 +2,8 @@
 
 The outbox says what ought to stand in each channel, and a *notifier* keeps a record of what does.
 The difference is a *handover* of orders: to post a new message, to edit one whose text a rerun has
-changed, or to withdraw one that a rerun no longer has. A retry that says the same orders nothing.
+changed, to redraw one of which only the chart has changed, or to withdraw one that a rerun no
+longer has. A retry that says and shows the same orders nothing.
 
 A handover is stored before the notifier sees it, and stays as it is until it is confirmed, so a
 notifier that stops halfway gets the same orders again. It opens only the editions that are new to
@@ -24,9 +25,9 @@ from tidewatch.sinks.editions import Edition
 from tidewatch.sinks.files import Folder
 from tidewatch.sinks.versioned import VersionedTable
 
-POST, EDIT, WITHDRAW = "post", "edit", "withdraw"
+POST, EDIT, REDRAW, WITHDRAW = "post", "edit", "redraw", "withdraw"
 
-RECORD = f"product string, edition string, {outbox.SCHEMA}"
+RECORD = f"product string, edition string, {outbox.SCHEMA}, chart_digest string"
 HANDOVERS = "handovers"
 # The two tables of a handover: its orders, and the editions that it takes in.
 ORDERS = "orders", f"message_id string, action string, entry struct<{RECORD}>"
@@ -35,11 +36,15 @@ TAKEN = "taken", "folder string"
 
 @dataclass(frozen=True)
 class Notifier:
-    """One reader of the outbox in `output_dir`. Each `name` is for one process at a time."""
+    """One reader of the outbox in `output_dir`. Each `name` is for one process at a time.
+
+    Only a notifier that `shows_charts` is told to redraw them.
+    """
 
     spark: SparkSession
     output_dir: str
     name: str
+    shows_charts: bool = False
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", self.name):
@@ -57,7 +62,7 @@ class Notifier:
         return stored.select("message_id", "action", "entry.*")
 
     def charts(self) -> DataFrame:
-        """Return, by run and channel, the chart points for the posts and edits of `take`."""
+        """Return, by run and channel, the chart points for all of `take` but its withdrawals."""
         sent = self.take().where(F.col("action") != WITHDRAW)
         return charts.attached_to(sent, self.output_dir, self._folders_of(self._open_handover()))
 
@@ -81,8 +86,9 @@ class Notifier:
             return None
         news = self._news(folders)
         before = self._record().read_around(news).join(news, list(outbox.RUN), "left_semi")
+        after = outbox.standing(before.unionByName(news))
         with Edition.next(self.spark, self._home, HANDOVERS) as handover:
-            handover.write(*ORDERS, _orders(before, outbox.standing(before.unionByName(news))))
+            handover.write(*ORDERS, _orders(before, after, self.shows_charts))
             handover.write(*TAKEN, self.spark.createDataFrame(pa.table({"folder": folders})))
         return handover
 
@@ -91,7 +97,8 @@ class Notifier:
 
     def _news(self, folders: list[str]) -> DataFrame:
         content = outbox.CONTENT, outbox.SCHEMA
-        return editions.read_folders(self.spark, self.output_dir, folders, *content)
+        rows = editions.read_folders(self.spark, self.output_dir, folders, *content)
+        return charts.with_digests(rows, self.output_dir, folders)
 
     def _record(self) -> VersionedTable:
         """Return the outbox as of the last confirmed handover."""
@@ -107,11 +114,13 @@ class Notifier:
         return f"{self.output_dir}/notifiers/{self.name}"
 
 
-def _orders(before: DataFrame, after: DataFrame) -> DataFrame:
+def _orders(before: DataFrame, after: DataFrame, shows_charts: bool) -> DataFrame:
     """Return what turns one state of the outbox into another."""
     old, new = F.col("old"), F.col("new")
     said, says = (F.struct(side["message"], side["text_format"]) for side in (old, new))
     action = F.when(old.isNull(), POST).when(new.isNull(), WITHDRAW).when(said != says, EDIT)
+    if shows_charts:
+        action = action.when(~old["chart_digest"].eqNullSafe(new["chart_digest"]), REDRAW)
     return (
         _identified(before, "old")
         .join(_identified(after, "new"), "message_id", "full")

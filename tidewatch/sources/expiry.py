@@ -2,20 +2,26 @@
 
 A table that has lost its old days looks just like the log of a young app: every returning user
 would count as new. So the table itself names its summary and its first whole day, and readers
-either take that summary in or refuse.
+either take that summary in or refuse. A view or DataFrame made from such a table has lost the same
+days, but the summary does not describe it, so a reader that needs them can only refuse.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions import utc
 
 PROPERTY_PREFIX = "tidewatch.expiry."
+# How an analyzed plan names each table or view of the catalog that it reads.
+CATALOG_NAME = re.compile(r"SubqueryAlias \w+\.(\w+\.\w+)$", re.MULTILINE)
 
 
 class ExpiredDays(ValueError):
@@ -59,18 +65,22 @@ class Expiry(NamedTuple):
                 f" rows that came until {self.last_arrival}. Serve runs before the upkeep."
             )
 
-    def visits(self, spark: SparkSession, service: str, arrivals: bool) -> DataFrame:
+    def visits(
+        self, spark: SparkSession, service: str, arrivals: bool, conditions: Sequence[str] = ()
+    ) -> DataFrame:
         """Return a stand-in action, at midnight, for each expired day of each user and source."""
-        days = spark.table(self.summary).where(F.col("day") < self.first_raw_day)
+        days = self._rows(spark, conditions).where(F.col("day") < self.first_raw_day)
         arrival = [utc.instant(self.last_arrival).alias("ingested_at")] if arrivals else []
         return days.where(F.col("service") == service).select(
             "service", "user_id", utc.midnight("day").alias("time"), "day", "source", *arrival
         )
 
-    def counts(self, spark: SparkSession, service: str) -> DataFrame:
+    def counts(
+        self, spark: SparkSession, service: str, conditions: Sequence[str] = ()
+    ) -> DataFrame:
         """Return the summary's rows for one service, provided that it still is as stated here."""
         # A summary states an expiry before it takes in its rows, so in this order none is missed.
-        summary = spark.table(self.summary)
+        summary = self._rows(spark, conditions)
         if Expiry.of_table(spark, self.summary) != self:
             raise ExpiredDays(f"An upkeep of {self.summary} is unfinished. Finish it first.")
         return summary.where(F.col("service") == service)
@@ -79,3 +89,28 @@ class Expiry(NamedTuple):
         """Whether the summary has counted a raw row, which is then about to leave its table."""
         in_time = F.col("ingested_at") <= utc.instant(self.last_arrival)
         return F.coalesce((F.col("day") < self.first_raw_day) & in_time, F.lit(False))
+
+    def _rows(self, spark: SparkSession, conditions: Sequence[str]) -> DataFrame:
+        """Return the summary's rows that meet `conditions`, if it has the columns to tell."""
+        rows = spark.table(self.summary)
+        for condition in conditions:
+            try:
+                rows = rows.where(condition)
+            except AnalysisException as error:
+                raise ExpiredDays(
+                    f"{self.summary} cannot tell which expired rows meet {condition!r}."
+                    f" It has only the columns {', '.join(rows.columns)}."
+                ) from error
+        return rows
+
+
+def require_raw_beneath(rows: DataFrame, origin: str, since: date | None) -> None:
+    """Raise `ExpiredDays` if `rows` are made from a table that has lost a day from `since` on.
+
+    The tables are asked as they are now, so this also holds for a view that is older than their
+    expiry. Rows that were checkpointed or copied elsewhere no longer show where they came from.
+    """
+    spark, plan = rows.sparkSession, rows._jdf.queryExecution().analyzed().toString()
+    for name in dict.fromkeys(CATALOG_NAME.findall(plan)):
+        if spark.catalog.tableExists(name) and (expiry := Expiry.of_table(spark, name)):
+            expiry.require_raw(f"The {origin} is made from {name}, which", since)

@@ -16,15 +16,34 @@ from tidewatch.functions import utc
 from tidewatch.functions.events import FEED, MESSENGER, SERVICES
 from tidewatch.sinks.catalog import temporary_database
 from tidewatch.sinks.files import Folder
-from tidewatch.sources.expiry import Expiry
+from tidewatch.sources.expiry import Expiry, require_raw_beneath
 from tidewatch.sources.schemas import log_schema, require_schema
 
-# The name of a catalog table, the path of a Parquet file or folder, or the rows themselves.
-Log = str | DataFrame
-
 DAILY_COUNTS = ("service", "user_id", "source", "day", "events")
 
 
+@dataclass(frozen=True)
+class Segment:
+    """The actions of a `whole` log that meet all of some SQL `conditions`.
+
+    Unlike a view, it narrows the summary of the log's expired days in the same way. So its history
+    stays whole if the conditions use only `service`, `user_id`, `source` and `day`.
+    """
+
+    whole: str | DataFrame
+    conditions: tuple[str, ...] = ()
+
+    @classmethod
+    def of(cls, log: Log, *conditions: str) -> Segment:
+        """Return any log as a segment, narrowed by further `conditions`."""
+        segment = log if isinstance(log, cls) else cls(log)
+        return cls(segment.whole, segment.conditions + conditions)
+
+
+# The name of a catalog table, the path of a Parquet file or folder, the rows, or a part of those.
+Log = str | DataFrame | Segment
+
+
 @dataclass(frozen=True)
 class LogPaths:
     """Where the two logs are to be found."""
@@ -42,6 +61,10 @@ class LogPaths:
         """Return the logs under their usual names in a `database` of the catalog."""
         return cls(f"{database}.feed_actions", f"{database}.message_actions")
 
+    def where(self, *conditions: str) -> LogPaths:
+        """Return the `Segment` of each log that meets the SQL `conditions`, for batch jobs."""
+        return LogPaths(Segment.of(self.feed, *conditions), Segment.of(self.messages, *conditions))
+
     def by_service(self, services: Sequence[str] = SERVICES) -> dict[str, Log]:
         """Return the log of each of `services`."""
         paths = {FEED: self.feed, MESSENGER: self.messages}
@@ -72,7 +95,7 @@ def read_log(
     """Read one log as actions. With `arrivals`, `ingested_at` is required and kept too.
 
     A caller that looks only at the days from `since` on says so. A catalog table that has let any
-    needed day expire is refused with `ExpiredDays`.
+    needed day expire is refused with `ExpiredDays`, and so is a view or DataFrame made from it.
     """
     return _read(spark, log, service, arrivals, since)[0]
 
@@ -99,10 +122,13 @@ def read_history(
     """
     parts, arrivals = [], arrivals or seen_at is not None
     for service, log in logs.by_service().items():
-        actions, expiry = _read(spark, log, service, arrivals, since)
-        if expiry is not None and seen_at is not None:
-            expiry.require_seen(log, seen_at)
-        parts += [actions] if expiry is None else [actions, expiry.visits(spark, service, arrivals)]
+        segment = Segment.of(log)
+        actions, expiry = _read(spark, segment, service, arrivals, since, summarized=True)
+        parts.append(actions)
+        if expiry is not None:
+            if seen_at is not None:
+                expiry.require_seen(segment.whole, seen_at)
+            parts.append(expiry.visits(spark, service, arrivals, segment.conditions))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
@@ -114,11 +140,12 @@ def read_daily_counts(spark: SparkSession, logs: LogPaths) -> DataFrame:
     """
     parts = []
     for service, log in logs.by_service().items():
-        actions, expiry = _read(spark, log, service, arrivals=False, since=date.max)
+        read = partial(_read, spark, log, service, since=date.max, summarized=True)
+        actions, expiry = read(arrivals=False)
         if expiry is not None:
-            actions, expiry = _read(spark, log, service, arrivals=True, since=date.max)
+            actions, expiry = read(arrivals=True)
             actions = actions.where(~expiry.is_counted())
-            parts.append(expiry.counts(spark, service))
+            parts.append(expiry.counts(spark, service, Segment.of(log).conditions))
         parts.append(actions.withColumn("events", F.lit(1).cast("long")))
     return reduce(DataFrame.union, (part.select(*DAILY_COUNTS) for part in parts))
 
@@ -145,18 +172,30 @@ def query_log(log: DataFrame, query: str, **parameters: object) -> DataFrame:
 
 
 def _read(
-    spark: SparkSession, log: Log, service: str, arrivals: bool, since: date | None
+    spark: SparkSession,
+    log: Log,
+    service: str,
+    arrivals: bool,
+    since: date | None,
+    summarized: bool = False,
 ) -> tuple[DataFrame, Expiry | None]:
-    expiry = None
-    if isinstance(log, DataFrame):
-        rows, origin = log, f"{service} log"
-    elif re.fullmatch(r"\w+(\.\w+){0,2}", log) and spark.catalog.tableExists(log):
+    """Read a log that has all rows from `since` on and, if asked, the earlier ones `summarized`."""
+    segment = Segment.of(log)
+    whole, expiry = segment.whole, None
+    if isinstance(whole, DataFrame):
+        rows, origin = whole, f"{service} log"
+    elif re.fullmatch(r"\w+(\.\w+){0,2}", whole) and spark.catalog.tableExists(whole):
         # A table states an expiry before its rows leave, so in this order none is missed.
-        rows, origin = spark.table(log), f"{service} log in {log}"
-        expiry = Expiry.of_table(spark, log)
+        rows, origin = spark.table(whole), f"{service} log in {whole}"
+        expiry = Expiry.of_table(spark, whole)
     else:
-        rows, origin = spark.read.parquet(log), f"{service} log at {log}"
+        rows, origin = spark.read.parquet(whole), f"{service} log at {whole}"
     require_schema(rows, log_schema(service, arrivals), origin)
-    if expiry is not None:
-        expiry.require_raw(log, since)
-    return as_actions(rows, service, arrivals), expiry
+    if expiry is None:
+        require_raw_beneath(rows, origin, None if summarized else since)
+    else:
+        expiry.require_raw(whole, since)
+    actions = as_actions(rows, service, arrivals)
+    for condition in segment.conditions:
+        actions = actions.where(condition)
+    return actions, expiry

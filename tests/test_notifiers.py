@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import at, data_files, feed, rows, write_table
+from tests.support import at, data_files, feed, for_each, rows, write_table
 from tests.test_publishing import say
 from tidewatch.cli import main
 from tidewatch.functions import utc
@@ -127,6 +127,45 @@ def test_late_rows_withdraw_a_false_alert_and_add_a_missed_one(
         assert line == [(RUNS[1], "views", y) for y in [2] * 15 + [9]]
 
 
+def test_only_a_message_whose_own_panel_changes_is_redrawn(spark, output_dir):
+    def publish(**heights):
+        messages = spark.createDataFrame([(name, name) for name in heights], ["subject", "message"])
+        line = [(name, "value", RUNS[0], y) for name, y in heights.items()]
+        points = spark.createDataFrame(line, "panel string, series string, time timestamp, y double")
+        with Edition.next(spark, output_dir) as edition:
+            charts.write_run(edition, points, "alerts", RUNS[0], "bands")
+            outbox.write_run(edition, messages, "alerts", RUNS[0], "team", outbox.PLAIN)
+
+    chat = Notifier(spark, output_dir, "chat", shows_charts=True)
+    mail = Notifier(spark, output_dir, "mail")
+    publish(views=1.0, likes=2.0)
+    for_each(carry_out, chat, mail)
+    publish(likes=None, views=1.0)
+    assert rows(chat.take(), "action", "message") == [("redraw", "likes")]
+    assert mail.take().isEmpty()
+
+
+def test_late_rows_post_edit_or_redraw_a_whole_report(spark, logs_of, output_dir, tmp_path):
+    # A run in each of four months. Late rows fall on its yesterday, an earlier day, or none at all.
+    runs = [at(f"0{month}-10 11:00") for month in range(1, 5)]
+    in_time = [feed(1, day) for day in ("02-09", "03-09", "04-09")]
+    late = [feed(2, day, arrived="04-20") for day in ("01-09", "02-09", "03-05")]
+    logs = logs_of([*in_time, *late, feed(2, "04-09", arrived="05-01")])
+    job_runs = write_table(tmp_path, "job_runs", [("feed_report", run, run) for run in runs])
+    deliver = ["deliver-reports", "--feed", logs.feed, "--messages", logs.messages]
+    deliver += ["--job-runs", job_runs, "--destinations", write_table(tmp_path, "destinations", [])]
+    deliver += ["--output-dir", output_dir]
+    chat = Notifier(spark, output_dir, "chat", shows_charts=True)
+
+    assert main(deliver, spark) == 0
+    assert [action for action, *_ in carry_out(chat)] == ["post"] * 3
+    assert main([*deliver, "--recheck-at", "2025-05-01"], spark) == 0
+    assert main(["orders", "chat", "--charts", "--output-dir", output_dir], spark) == 0
+    assert rows(chat.take(), "as_of", "action") == list(zip(runs, ["post", "edit", "redraw"]))
+    users = rows(chat.charts().where("series = 'dau'"), "x", "y")
+    assert users == [("2025-01-09", 1), ("2025-02-09", 2), ("2025-03-05", 1), ("2025-03-09", 1)]
+
+
 def test_a_stopped_alert_delivery_is_finished_once(spark, stalled_logs, output_dir, monkeypatch):
     def deliver():
         runs = spark.createDataFrame(zip(["alerts"], RUNS), "job string, as_of timestamp")

@@ -13,7 +13,7 @@ from tidewatch.jobs.upkeep import ActionsTable
 from tidewatch.sinks import catalog, charts
 from tidewatch.sinks.versioned import VersionedTable
 from tidewatch.sources.expiry import ExpiredDays, Expiry
-from tidewatch.sources.logs import LogPaths, read_actions, read_daily_counts, read_history
+from tidewatch.sources.logs import LogPaths, read_actions, read_daily_counts, read_history, read_log
 
 AS_OF = at("04-14 11:15")
 EVENTS = [
@@ -90,6 +90,42 @@ def test_a_job_that_needs_expired_rows_is_refused(spark, table, actions_of, outp
             job.run(spark, at(day), logs, output_dir)
 
 
+def test_views_and_frames_of_an_expired_table_serve_recent_days_only(spark, table, actions_of):
+    names, view = LogPaths.in_database(table.database), f"{table.database}.on_ios"
+    table.catch_up(actions_of(EVENTS))
+    spark.sql(f"CREATE VIEW {view} AS SELECT * FROM {names.feed} WHERE os = 'iOS'")
+    assert read_log(spark, view, "feed").count() == 4
+    table.upkeep(AS_OF)
+
+    renamed = spark.table(view).alias("mine").drop("day")
+    for derived in (view, renamed, spark.table(names.feed)):
+        assert read_log(spark, derived, "feed", since=date(2025, 3, 31)).count() == 2
+        with pytest.raises(ExpiredDays, match=f"made from {names.feed}, which has its rows only"):
+            app_report.run(spark, AS_OF, LogPaths(derived, names.messages), table.output_dir)
+
+
+def test_a_segment_keeps_its_history_if_the_summary_can_tell(spark, table, logs_of, tmp_path):
+    # Only the summary knows that user 1 has come by an ad before, and that user 6 has not.
+    returning = [feed(6, "03-30", source="organic"), feed(6, "04-13"), feed(1, "04-13")]
+    whole, kept = logs_of(EVENTS + returning), LogPaths.in_database(table.database)
+    table.catch_up(read_actions(spark, whole, arrivals=True))
+    table.upkeep(AS_OF)
+
+    report = ["app-report", "--feed", kept.feed, "--messages", kept.messages]
+    report += ["--output-dir", table.output_dir, "--as-of", "2025-04-14", "--where"]
+    saved = str(tmp_path / "figures")
+    assert cli.main([*report, "source = 'ads'", "--save", saved], spark) == 0
+    in_app = rows(spark.read.parquet(saved).where("scope = 'app'"), "metric", "yesterday")
+    assert in_app == [("activity", 2), ("dau", 2), ("new_users", 1)]
+    narrow = (logs.where("source = 'ads'").where("user_id != 2") for logs in (kept, whole))
+    assert daily_counts(spark, next(narrow)) == daily_counts(spark, next(narrow))
+
+    on_ios = kept.where("os = 'iOS'")
+    assert read_actions(spark, on_ios, since=date(2025, 4, 1)).count() == 6
+    with pytest.raises(ExpiredDays, match="cannot tell which expired rows meet"):
+        app_report.run(spark, AS_OF, on_ios, table.output_dir)
+
+
 def test_runs_after_an_upkeep_are_served_from_its_summary(spark, table, logs_of, output_dir):
     def archive(logs, as_of, folder):
         runs = spark.createDataFrame([("app_report", at(as_of))], ["job", "as_of"])

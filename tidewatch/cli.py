@@ -37,7 +37,7 @@ from tidewatch.sinks.notifiers import Notifier
 from tidewatch.sinks.outbox import DEFAULT_CHANNEL
 from tidewatch.sources import exports
 from tidewatch.sources.database import DEFAULT_SLICES, Connection
-from tidewatch.sources.logs import LogPaths, query_log, read_actions, read_daily_counts
+from tidewatch.sources.logs import LogPaths, Segment, query_log, read_actions, read_daily_counts
 from tidewatch.sources.settings import read_destinations, read_job_runs
 from tidewatch.streaming import clocks, closed_quarters
 from tidewatch.streaming.arrivals import Arrivals
@@ -54,6 +54,7 @@ PLAN_ARGUMENTS = {
     "cutoff": date.fromisoformat,
     "end": date.fromisoformat,
     "output_dir": str,
+    "where": str,
 }
 
 
@@ -85,6 +86,16 @@ def _parser() -> argparse.ArgumentParser:
         "--output-dir": {"required": True, "help": "the folder for the job's tables"},
         "--channel": {"default": DEFAULT_CHANNEL, "help": "where the messages should go"},
         "--approx": {"action": "store_true", "help": "estimate the active users"},
+        "--where": {
+            "action": "append",
+            "default": [],
+            "metavar": "CONDITION",
+            "help": "count only the actions that meet this SQL condition",
+        },
+        "--recheck-at": {
+            "type": datetime.fromisoformat,
+            "help": "redo past runs with the rows until then",
+        },
         "--job-runs": {"required": True, "help": "the scheduler's log"},
         "--destinations": {"required": True, "help": "the table of each job's channels"},
         "notifier": {"help": "the name under which a poster's progress is kept"},
@@ -105,22 +116,19 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--save", help="write the whole result to this new folder instead")
         return subparser
 
-    logs, publishing = ("--feed", "--messages"), ("--output-dir", "--as-of", "--channel")
+    logs, publishing = ("--feed", "--messages"), ("--output-dir", "--as-of", "--channel", "--where")
     add("feed-report", _feed_report, "--feed", *publishing, "--approx")
     app = add("app-report", _app_report, *logs, *publishing, "--approx")
     app.add_argument("--use-rollup", action="store_true", help="take old days from user_days")
 
     scheduled = *logs, "--job-runs", "--output-dir", "--approx"
     add("archive-reports", _archive_reports, *scheduled, "--channel")
-    deliver = add("deliver-reports", _deliver_reports, *scheduled, "--destinations")
+    deliver = add("deliver-reports", _deliver_reports, *scheduled, "--destinations", "--recheck-at")
     deliver.add_argument("--again", action="store_true", help="also serve runs that were served")
-    past_alerts = add(
-        "deliver-alerts", _deliver_alerts, *logs, "--job-runs", "--destinations", "--output-dir"
-    )
-    past_alerts.add_argument(
-        "--recheck-at", type=datetime.fromisoformat, help="redo past runs with the rows until then"
-    )
-    add("orders", _orders, "notifier", "--output-dir")
+    addressed = "--job-runs", "--destinations", "--output-dir"
+    add("deliver-alerts", _deliver_alerts, *logs, *addressed, "--recheck-at")
+    orders = add("orders", _orders, "notifier", "--output-dir")
+    orders.add_argument("--charts", action="store_true", help="also redraw charts that changed")
     add("confirm-orders", _confirm_orders, "notifier", "--output-dir")
     for reader in (add("outbox", _outbox, "--output-dir"), add("charts", _charts, "--output-dir")):
         reader.add_argument("--job")
@@ -159,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     add("roll-up", _roll_up, *logs, "--output-dir", "--as-of")
     upkeep = add("upkeep", _upkeep, *logs, "--output-dir", "--as-of")
     upkeep.add_argument("database", help="the catalog database that names the tables")
-    add("audience-history", _audience_history, *logs)
+    add("audience-history", _audience_history, *logs, "--where")
     for spool in (
         add("ingest-exports", _ingest_exports, "--output-dir"),
         add("merge-exports", _merge_exports, "--output-dir", "--as-of"),
@@ -194,14 +202,17 @@ def _parser() -> argparse.ArgumentParser:
 
 def _feed_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish the daily feed report."""
+    feed = Segment.of(options.feed, *options.where)
     return feed_report.run(
-        spark, options.as_of, options.feed, options.output_dir, options.channel, options.approx
+        spark, options.as_of, feed, options.output_dir, options.channel, options.approx
     )
 
 
 def _app_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish the daily app report."""
     user_days = rolled_up_to = None
+    if options.use_rollup and options.where:
+        raise ValueError("user_days is that of the whole logs, so it cannot serve a segment")
     if options.use_rollup:
         rollup = rollups.USER_DAYS.table(spark, options.output_dir)
         if not rollup.locations():
@@ -210,7 +221,7 @@ def _app_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return app_report.run(
         spark,
         options.as_of,
-        _logs(options),
+        _logs(options).where(*options.where),
         options.output_dir,
         options.channel,
         user_days,
@@ -237,6 +248,7 @@ def _deliver_reports(spark: SparkSession, options: argparse.Namespace) -> DataFr
         options.output_dir,
         options.approx,
         options.again,
+        options.recheck_at,
     )
 
 
@@ -253,8 +265,8 @@ def _deliver_alerts(spark: SparkSession, options: argparse.Namespace) -> DataFra
 
 
 def _orders(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Show the messages that a notifier has yet to post, edit or withdraw."""
-    return Notifier(spark, options.output_dir, options.notifier).take()
+    """Show the messages that a notifier has yet to post, edit, redraw or withdraw."""
+    return Notifier(spark, options.output_dir, options.notifier, options.charts).take()
 
 
 def _confirm_orders(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -280,7 +292,7 @@ def _alerts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return alerts.run(
         spark,
         options.as_of,
-        _logs(options),
+        _logs(options).where(*options.where),
         options.output_dir,
         options.channel,
         options.metrics,
@@ -345,7 +357,8 @@ def _upkeep(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _audience_history(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Show every day's users, activity and newcomers, also for days that have expired."""
-    return daily_history(read_daily_counts(spark, _logs(options))).orderBy("day")
+    logs = _logs(options).where(*options.where)
+    return daily_history(read_daily_counts(spark, logs)).orderBy("day")
 
 
 def _ingest_exports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

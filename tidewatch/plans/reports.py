@@ -60,6 +60,19 @@ def app_report_after_upkeep(
         return app_job.run(spark, as_of, names, output_dir)
 
 
+def segment_report_after_upkeep(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = LOGS_END,
+    output_dir: str | None = None,
+    where: str = "source = 'ads'",
+) -> DataFrame:
+    """Publish the app report of one segment, by default ads, from tables with expired days."""
+    output_dir = defaults.output(spark, output_dir)
+    with _after_upkeep(spark, data_dir, as_of, output_dir) as names:
+        return app_job.run(spark, as_of, names.where(where), output_dir)
+
+
 def audience_after_upkeep(
     spark: SparkSession, data_dir: str, as_of: datetime = LOGS_END, output_dir: str | None = None
 ) -> DataFrame:
@@ -128,6 +141,19 @@ def notifier_orders(
     return orders.select("handover", "action", "job", "as_of", "channel", "subject", "message")
 
 
+def report_chart_corrections(
+    spark: SparkSession, data_dir: str, as_of: datetime = LOGS_END, output_dir: str | None = None
+) -> DataFrame:
+    """Post all reports, amend them for late rows, and return each moved point with its order."""
+    output_dir = defaults.output(spark, output_dir)
+    notifier = Notifier(spark, output_dir, "chat", shows_charts=True)
+    _deliver_reports(spark, data_dir, output_dir)
+    posted = notifier.take()
+    notifier.confirm()
+    _deliver_reports(spark, data_dir, output_dir, recheck_at=as_of)
+    return report_delivery.moved_points(posted, notifier.take(), output_dir)
+
+
 def feed_daily_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -245,12 +271,15 @@ def _after_upkeep(
         yield LogPaths.in_database(database)
 
 
-def _deliver_reports(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def _deliver_reports(
+    spark: SparkSession, data_dir: str, output_dir: str, recheck_at: datetime | None = None
+) -> DataFrame:
     return report_delivery.run(
         spark,
         LogPaths.under(data_dir),
         *defaults.schedule(spark, data_dir),
         output_dir,
+        recheck_at=recheck_at,
     )
 
 

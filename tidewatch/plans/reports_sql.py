@@ -74,6 +74,12 @@ FROM cells GROUP BY metric, scope
 
 APP_REPORT_AFTER_UPKEEP = APP_REPORT_JOB
 
+SEGMENT_REPORT_AFTER_UPKEEP = f"""
+WITH feed_actions AS (FROM main.feed_actions WHERE source = 'ads'),
+message_actions AS (FROM main.message_actions WHERE source = 'ads')
+FROM ({APP_REPORT_JOB})
+"""
+
 APP_FIGURES = f"(SELECT metric, yesterday::BIGINT AS n FROM ({APP_REPORT_JOB}) WHERE scope = 'app')"
 APP_ACTIVITY = f"SELECT n AS activity_sum FROM {APP_FIGURES} WHERE metric = 'activity'"
 APP_DAU = f"SELECT n AS dau FROM {APP_FIGURES} WHERE metric = 'dau'"
@@ -159,9 +165,12 @@ UNION ALL (WITH {checked_by_runs(seen_until)}, {SENT_ALERTS} SELECT 'alerts', *
 
 SCHEDULED_REPORT_OUTBOX = digests("as_of")
 
+# The time up to which a run sees arrivals once it has been checked again at the logs' end.
+RECHECKED = "greatest(as_of, TIMESTAMP '2025-04-14 12:00:00')"
+
 NOTIFIER_ORDERS = f"""
 WITH live AS ({scheduled_messages("as_of")}),
-corrected AS ({scheduled_messages("greatest(as_of, TIMESTAMP '2025-04-14 12:00:00')")})
+corrected AS ({scheduled_messages(RECHECKED)})
 SELECT 1 AS handover, 'post' AS action, * FROM live
 UNION ALL
 SELECT 2, CASE WHEN live.message IS NULL THEN 'post'
@@ -229,12 +238,16 @@ SELECT service, day, metric,
 FROM figures GROUP BY service, day, metric HAVING difference <> 0
 """
 
-REPORT_ARCHIVE_JOB = f"""
+
+def run_figures(seen_until: str) -> str:
+    """Return the figures of each report run, from the rows that arrived before a time."""
+    return f"""
 WITH {ACTIONS},
 runs AS (SELECT DISTINCT job, make_timestamp(epoch_us(job_runs.as_of)) AS as_of FROM job_runs),
 feed_days AS (
     SELECT job, as_of, day, {FEED_METRICS}
-    FROM runs JOIN timed ON ingested_at < as_of AND day BETWEEN as_of::DATE - 7 AND as_of::DATE - 1
+    FROM runs JOIN timed
+        ON ingested_at < {seen_until} AND day BETWEEN as_of::DATE - 7 AND as_of::DATE - 1
     WHERE job = 'feed_report' AND service = 'feed' GROUP BY ALL
 ),
 app_days AS (
@@ -243,7 +256,7 @@ app_days AS (
 firsts AS (SELECT service, user_id, day, min(ingested_at) AS arrived FROM known GROUP BY ALL),
 visits AS (
     SELECT as_of, shown, service, user_id, count(*) AS n
-    FROM app_days JOIN timed ON ingested_at < as_of AND day = shown GROUP BY ALL
+    FROM app_days JOIN timed ON ingested_at < {seen_until} AND day = shown GROUP BY ALL
 ),
 visitors AS (
     SELECT as_of, shown, user_id, sum(n) AS n, count(*) AS services,
@@ -251,7 +264,7 @@ visitors AS (
            sum(n) FILTER (WHERE service = 'msg') AS msg_n,
            list(service) FILTER (WHERE is_new) AS new_to
     FROM (SELECT *, NOT EXISTS (FROM firsts f WHERE f.service = v.service AND f.user_id = v.user_id
-                                AND day < shown AND arrived < as_of) AS is_new FROM visits v)
+                                AND day < shown AND arrived < {seen_until}) AS is_new FROM visits v)
     GROUP BY ALL
 ),
 app_figures AS (
@@ -280,6 +293,9 @@ SELECT job, as_of, shown, split_part(figure.key, ' ', 1) AS scope, split_part(fi
 FROM app_figures WHERE scope <> 'app' OR shown = as_of::DATE - 1
 """
 
+
+REPORT_ARCHIVE_JOB = run_figures("as_of")
+
 # `addressed` is each report run with each of its channels.
 ADDRESSED = """
 runs AS (
@@ -291,10 +307,13 @@ addressed AS (
     FROM runs LEFT JOIN destinations ON destinations.job = runs.job AND enabled
 )"""
 
-REPORT_DELIVERY_JOB = f"""
+
+def run_points(seen_until: str) -> str:
+    """Return each report run's chart by channel, from the rows that arrived before a time."""
+    return f"""
 WITH {ACTIONS}, {ADDRESSED},
 seen AS (
-    SELECT *, as_of::DATE - day AS back FROM runs JOIN timed ON ingested_at < as_of
+    SELECT *, as_of::DATE - day AS back FROM runs JOIN timed ON ingested_at < {seen_until}
     WHERE job = 'app_report' OR (service = 'feed' AND back BETWEEN 1 AND 7)
 ),
 feed_days AS (
@@ -328,6 +347,28 @@ points(job, as_of, service, chart, series, x, y) AS (
 SELECT * FROM addressed JOIN points USING (job, as_of) WHERE y > 0
 """
 
+
+REPORT_DELIVERY_JOB = run_points("as_of")
+
+REPORT_CHART_CORRECTIONS = f"""
+WITH said AS (FROM ({run_figures("as_of")}) WHERE job = 'app_report' OR day = as_of::DATE - 1),
+says AS (FROM ({run_figures(RECHECKED)}) WHERE job = 'app_report' OR day = as_of::DATE - 1),
+orders AS (
+    SELECT job, as_of, CASE WHEN count(said.job) = 0 THEN 'post'
+                            WHEN bool_or(said.value IS DISTINCT FROM says.value) THEN 'edit'
+                            ELSE 'redraw' END AS action
+    FROM says LEFT JOIN said USING (job, as_of, day, scope, metric) GROUP BY job, as_of
+),
+heights AS (
+    SELECT * RENAME (y AS was) FROM ({REPORT_DELIVERY_JOB})
+    UNION ALL BY NAME
+    SELECT * RENAME (y AS amended) FROM ({run_points(RECHECKED)})
+)
+SELECT job, as_of, channel, action, service, chart, series, x,
+       coalesce(max(was), 0) AS posted_y, coalesce(max(amended), 0) AS y
+FROM heights JOIN orders USING (job, as_of) GROUP BY ALL HAVING posted_y <> y
+"""
+
 SHARED_OUTBOX = f"""
 WITH sent AS (
     SELECT job, as_of, channel, report_day::VARCHAR AS subject, text_format

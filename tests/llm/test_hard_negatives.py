@@ -85,7 +85,7 @@ def test_blocks_are_row_groups_and_a_window_reads_few_of_them(spark, output_dir)
     files = (pq.ParquetFile(Path(urlparse(uri).path)) for uri in index.members.inputFiles())
     assert sum(file.num_row_groups for file in files) == len(blocks)
 
-    ends = {"low": F.lit(900_000), "high": F.lit(950_000), "batch": F.col("vec_id")}
+    ends = {"low": F.lit([900_000]), "high": F.lit([950_000]), "batch": F.col("vec_id")}
     windows = placed.where("vec_id < 20").withColumns(ends)
     reads = bag(index.reads(windows, same_label=False), "batch", "block")
     for (anchor, label, vector), (other, own, member) in product(rows[:20], rows):
@@ -94,6 +94,15 @@ def test_blocks_are_row_groups_and_a_window_reads_few_of_them(spark, output_dir)
     assert len(reads) < 20 * len(blocks) / 4
 
 
+def test_a_block_between_the_windows_of_an_anchor_is_not_read():
+    ends = {"low": [[10, 80], [45]], "high": [[20, 90], [55]]}
+    anchors = pa.table({"vec_id": [1, 2], "label": [0, 0], "vector": [[1], [1]], **ends})
+    lows, labels = np.array([[-5], [15], [40], [90]]), np.ones(4, int)
+    zones = zone_maps.Zones(labels, labels, lows, lows + 10)
+    read = zone_maps.Anchors.of(anchors, 1).may_meet(zones, same_label=False)
+    assert read.tolist() == [[False, True, False, True], [False, False, True, False]]
+
+
 def test_blocks_across_arrow_batches_and_too_many_to_name(spark, small_batches, monkeypatch):
     monkeypatch.setattr(zone_maps, "NAMED_BLOCKS", 2)
     rows = on_a_ring(300)
@@ -112,9 +121,11 @@ def test_where_no_block_is_skipped_each_wave_shuffles_a_few_copies(spark, monkey
         return search_wave(index, windows, reads, k, same_label)
 
     monkeypatch.setattr(BlockIndex, "_search_wave", measured)
-    found = hard_negatives.mine(frame_of(spark, rows), F.col("vec_id") % 13 == 0, block_rows=5)
-    assert bag(found) == bag(brute_force(rows, 13))
+    found = hard_negatives.mine(frame_of(spark, rows), F.col("vec_id") % 2 == 0, block_rows=5)
+    assert bag(found) == bag(brute_force(rows, 2))
     assert sum(copies) > 5 and 1 < max(copies) <= zone_maps.WAVE_COPIES
+    # The 300 anchors are eight batches, however many windows each of them has.
+    assert sum(copies) <= 8
 
 
 def test_the_sample_embeddings(spark, sample_dir):

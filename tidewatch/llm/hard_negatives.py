@@ -10,7 +10,7 @@ the curve is walked label by label, so that an anchor reads only blocks of its o
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidewatch.llm.hilbert import curve_key
 from tidewatch.llm.storage import store
 from tidewatch.llm.vectors import GREATEST, LEAST, is_usable, keep_best, widest
-from tidewatch.llm.zone_maps import MEMBER, PLACE, BlockIndex, Windows, best_members, each_block
+from tidewatch.llm.zone_maps import MEMBER, PLACE, Anchors, BlockIndex, best_members, each_block
 from tidewatch.workspace import scratch_dir
 
 POSITIVES = 5
@@ -71,32 +71,38 @@ def mine(
         by_label = BlockIndex.build(placed, ["label", "curve"], block_rows, scratch)
         by_curve = BlockIndex.build(by_label.members, ["curve"], block_rows, scratch)
 
-        pairs = by_label.search(_positive_windows(by_label, positives), positives, same_label=True)
-        share = F.col("score").cast("decimal(19, 0)") / 100
-        windows = pairs.where(F.col("score") >= 0).select(
+        paired = by_label.search(_positive_windows(by_label, positives), positives, same_label=True)
+        with_window = F.filter("found", lambda positive: positive["score"] >= 0)
+        anchors = paired.where(F.size(with_window) > 0).select(
             *MEMBER,
             "curve",
-            F.ceil(share * lower).cast("long").alias("low"),
-            F.floor(share * upper).cast("long").alias("high"),
-            F.col("found_id").alias("positive_id"),
-            F.col("score").alias("positive_score"),
+            _shares(with_window, lower, F.ceil).alias("low"),
+            _shares(with_window, upper, F.floor).alias("high"),
+            with_window.alias("positives"),
         )
-        triples = by_curve.search(store(windows, scratch), negatives, same_label=False)
+        mined = by_curve.search(anchors, negatives, same_label=False)
+        positive = F.col("positives")[F.col("window").cast("int")]
         return store(
-            triples.select(
+            mined.select("vec_id", "positives", F.inline("found")).select(
                 F.col("vec_id").alias("anchor_id"),
-                "positive_id",
+                positive["found_id"].alias("positive_id"),
                 "rank",
                 F.col("found_id").alias("negative_id"),
-                "positive_score",
+                positive["score"].alias("positive_score"),
                 F.col("score").alias("negative_score"),
             )
         )
 
 
+def _shares(found: Column, percent: int, rounded: Callable[[Column], Column]) -> Column:
+    """`percent` of each score in `found`, worked out exactly and then `rounded`."""
+    scores = found["score"].cast("array<decimal(19, 0)>")
+    return F.transform(scores, lambda score: rounded(score / 100 * percent).cast("long"))
+
+
 def _positive_windows(index: BlockIndex, positives: int) -> DataFrame:
     """Give each anchor a window that is open above, from the last positive in its own block."""
-    unbounded = index.members.withColumns({"low": F.lit(LEAST), "high": F.lit(GREATEST)})
+    unbounded = index.members.withColumns({"low": F.lit([LEAST]), "high": F.lit([GREATEST])})
     narrow = partial(_narrowed_at_home, positives=positives)
     return store(unbounded.mapInArrow(narrow, unbounded.schema).drop(*PLACE), index.scratch)
 
@@ -105,8 +111,9 @@ def _narrowed_at_home(
     batches: Iterator[pa.RecordBatch], positives: int
 ) -> Iterator[pa.RecordBatch]:
     for block in (block for batch in batches for block in each_block(batch)):
-        anchors = block.filter(block["is_anchor"])
-        windows = Windows.of(anchors, widest(anchors["vector"]))
-        keep_best(best_members(windows, block, positives, same_label=True), positives, windows.low)
-        place = anchors.schema.get_field_index("low")
-        yield anchors.set_column(place, anchors.field(place), pa.array(windows.low))
+        rows = block.filter(block["is_anchor"])
+        anchors = Anchors.of(rows, widest(rows["vector"]))
+        at_home = best_members(anchors, block, positives, same_label=True)
+        keep_best(at_home, positives, anchors.low.ravel())
+        place, low = rows.schema.get_field_index("low"), rows.field("low")
+        yield rows.set_column(place, low, pa.array(anchors.low.tolist(), low.type))

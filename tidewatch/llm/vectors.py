@@ -25,11 +25,11 @@ def widest(vectors: pa.ListArray) -> int:
     return pc.max(pc.list_value_length(vectors)).as_py() or 1
 
 
-def as_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """Return the first `width` components of each vector, filled with zeros."""
+def as_matrix(vectors: pa.ListArray, width: int, filler: int = 0) -> np.ndarray:
+    """Return the first `width` components of each vector; a short one goes on with `filler`."""
     if widest(vectors) > width:
         vectors = pc.list_slice(vectors, 0, width)
-    matrix = np.zeros((len(vectors), width), np.int64)
+    matrix = np.full((len(vectors), width), filler, np.int64)
     filled = np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]
     matrix[filled] = pc.list_flatten(vectors).to_numpy()
     return matrix

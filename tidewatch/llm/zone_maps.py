@@ -5,12 +5,13 @@ least and the greatest value of every component, and of the label. By interval a
 the inner product of any vector with all the block's members, so a block whose bounds miss a window
 is neither read nor multiplied for it.
 
-Windows travel in *batches* of neighbours. A block is sent to the batches that have a window for it,
-and a task works on one batch and one *stripe* of consecutive blocks. Neither side is broadcast.
+An *anchor* is a vector with some windows, which share its bounds and products. Anchors travel in
+*batches* of neighbours. A block is sent to the batches that have a window for it, and a task works
+on one batch and one *stripe* of consecutive blocks. Neither side is broadcast.
 
 Where the bounds exclude little, every batch wants a copy of the whole index. So batches go in
 *waves*, and each wave's shuffle is released before the next begins: the executors' disks hold a few
-times the index, however many windows there are.
+times the index, however many anchors there are.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ from tidewatch.llm.vectors import (
 )
 from tidewatch.operators.joins import broadcast_if_small
 
-# A batch has as many windows as this many blocks have rows, and a page as many zone maps.
+# A batch has as many anchors as this many blocks have rows, and a page as many zone maps.
 BATCH_BLOCKS = 8
 PAGE_BLOCKS = 4
 STRIPE_BLOCKS = 32
@@ -52,7 +53,7 @@ WAVE_COPIES = 3
 NAMED_BLOCKS = 1024
 
 MEMBER = ["vec_id", "label", "vector"]
-WINDOW = [*MEMBER, "low", "high"]
+ANCHOR = [*MEMBER, "low", "high"]
 PLACE = ["stripe", "block"]
 ZONE = "least_label long, greatest_label long, lows array<long>, highs array<long>"
 
@@ -66,27 +67,38 @@ class Zones(NamedTuple):
     highs: np.ndarray
 
 
-class Windows(NamedTuple):
-    """Some windows as arrays: who asks, and for scores from `low` to `high` inclusive."""
+class Anchors(NamedTuple):
+    """Some anchors as arrays. Each has a row of windows, from `low` to `high` inclusive.
+
+    A window's `number` is its place among those of all the anchors that were read together.
+    """
 
     vec_id: np.ndarray
     label: np.ndarray
     vector: np.ndarray
     low: np.ndarray
     high: np.ndarray
+    number: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table, width: int) -> Windows:
-        """Take the windows of a table, with `width` components."""
-        plain = {name: rows[name].to_numpy().copy() for name in cls._fields if name != "vector"}
-        return cls(vector=as_matrix(rows["vector"], width), **plain)
+    def of(cls, rows: pa.Table, width: int) -> Anchors:
+        """Take the anchors of a table, with `width` components. Empty windows fill short rows."""
+        count = widest(rows["low"])
+        return cls(
+            rows["vec_id"].to_numpy(),
+            rows["label"].to_numpy(),
+            as_matrix(rows["vector"], width),
+            as_matrix(rows["low"], count, GREATEST),
+            as_matrix(rows["high"], count, LEAST),
+            np.arange(len(rows) * count).reshape(-1, count),
+        )
 
-    def take(self, rows: np.ndarray | slice) -> Windows:
-        """Return some of the windows."""
+    def take(self, rows: np.ndarray | slice) -> Anchors:
+        """Return some of the anchors."""
         return self._make(column[rows] for column in self)
 
     def may_meet(self, zones: Zones, same_label: bool) -> np.ndarray:
-        """Mark, for each window, the zones that can hold a member for it."""
+        """Mark, for each anchor, the zones that can hold a member for one of its windows."""
         vector, lows, highs = (m.astype(np.float64) for m in (self.vector, zones.lows, zones.highs))
         margins = (highs - lows) / 2 + SLACK * np.maximum(highs, -lows)
         middle, radius = vector @ (lows + highs).T / 2, np.abs(vector) @ margins.T
@@ -96,7 +108,10 @@ class Windows(NamedTuple):
             labelled = (zones.least_label <= label) & (label <= zones.greatest_label)
         else:
             labelled = (zones.least_label != label) | (label != zones.greatest_label)
-        return labelled & (upper >= self.low[:, None]) & (lower <= self.high[:, None])
+        reached = np.zeros_like(labelled)
+        for low, high in zip(self.low.T, self.high.T):
+            reached |= (upper >= low[:, None]) & (lower <= high[:, None])
+        return labelled & reached
 
 
 @dataclass(frozen=True)
@@ -129,21 +144,22 @@ class BlockIndex:
         zones = store(members.select(*PLACE, *MEMBER).mapInArrow(_zone_maps, mapped), scratch)
         return cls(members, zones, order, block_rows, scratch)
 
-    def search(self, windows: DataFrame, k: int, same_label: bool) -> DataFrame:
-        """Add to each window its `k` best members, as `rank` from 1, `found_id` and `score`.
+    def search(self, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
+        """Return the anchors that find any member, with the `k` best of each window as `found`.
 
-        A window has the columns of a member, and `low` and `high`. It finds members of other
-        labels, or with `same_label` those of its own that have another id.
+        An anchor has the columns of a member, and its windows as the arrays `low` and `high`. It
+        finds members of other labels, or with `same_label` those of its own that have another id.
+        `found` is a sorted array of `window` from 0, `rank` from 1, `found_id` and `score`.
         """
         batch = quotient("position", BATCH_BLOCKS * self.block_rows)
-        windows = numbered(windows, self.order, self.scratch).withColumn("batch", batch)
-        reads = store(self.reads(windows, same_label), self.scratch)
+        anchors = numbered(anchors, self.order, self.scratch).withColumn("batch", batch)
+        reads = store(self.reads(anchors, same_label), self.scratch)
         folder = f"{self.scratch}/waves-{uuid.uuid4().hex}"
         for first, last in self.waves(reads):
             wave = F.col("batch").between(first, last)
-            found = self._search_wave(windows.where(wave), reads.where(wave), k, same_label)
+            found = self._search_wave(anchors.where(wave), reads.where(wave), k, same_label)
             store(found, folder)
-        reader = windows.sparkSession.read.schema(found.schema)
+        reader = anchors.sparkSession.read.schema(found.schema)
         return reader.parquet(folder, recursiveFileLookup=True)
 
     def waves(self, reads: DataFrame) -> list[tuple[int, int]]:
@@ -156,14 +172,14 @@ class BlockIndex:
             room -= load
         return waves or [(0, 0)]
 
-    def reads(self, windows: DataFrame, same_label: bool) -> DataFrame:
+    def reads(self, anchors: DataFrame, same_label: bool) -> DataFrame:
         """Return each `block` that some window of each `batch` must read, with its `stripe`."""
         pages = max(math.ceil(self.zones.count() / (PAGE_BLOCKS * self.block_rows)), 1)
-        batches = windows.agg(F.zeroifnull(F.max("batch")) + 1).first()[0]
+        batches = anchors.agg(F.zeroifnull(F.max("batch")) + 1).first()[0]
         every_page, every_batch = (
             F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1))) for n in (pages, batches)
         )
-        asked = windows.select("batch", *WINDOW, every_page.alias("page"))
+        asked = anchors.select("batch", *ANCHOR, every_page.alias("page"))
         paged = self.zones.withColumn("page", F.pmod(F.xxhash64("block"), F.lit(pages)))
         mapped, both = paged.withColumn("batch", every_batch), ["batch", "page"]
         meetings = asked.groupBy(both).cogroup(mapped.groupBy(both))
@@ -173,19 +189,21 @@ class BlockIndex:
         )
 
     def _search_wave(
-        self, windows: DataFrame, reads: DataFrame, k: int, same_label: bool
+        self, anchors: DataFrame, reads: DataFrame, k: int, same_label: bool
     ) -> DataFrame:
         tiles = reads.select("batch", "stripe").distinct()
-        asked = windows.select("batch", "position", *WINDOW).join(tiles, "batch")
+        asked = anchors.select("batch", "position", *ANCHOR).join(tiles, "batch")
         offered = self._blocks(reads).join(broadcast_if_small(reads), PLACE)
         meetings = asked.groupBy(tiles.columns).cogroup(offered.groupBy(tiles.columns))
         found = meetings.applyInArrow(
             lambda batch, members: _search_tile(batch, members, k, same_label),
-            "position long, found_id long, score long",
+            "position long, window long, found_id long, score long",
         )
-        by_score = Window.partitionBy("position").orderBy(F.desc("score"), "found_id")
+        by_score = Window.partitionBy("position", "window").orderBy(F.desc("score"), "found_id")
         best = found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
-        return windows.join(best, "position").drop("position", "batch")
+        listed = F.sort_array(F.collect_list(F.struct("window", "rank", "found_id", "score")))
+        answers = best.groupBy("position").agg(listed.alias("found"))
+        return anchors.join(answers, "position").drop("position", "batch")
 
     def _blocks(self, reads: DataFrame) -> DataFrame:
         members = self.members.select(*PLACE, *MEMBER)
@@ -200,27 +218,32 @@ def each_block(members: pa.Table | pa.RecordBatch) -> Iterator[pa.Table | pa.Rec
     return (members[start:end] for start, end in pairwise(run_bounds(members["block"].to_numpy())))
 
 
-def best_members(windows: Windows, block: pa.Table, k: int, same_label: bool) -> np.ndarray:
-    """Return each window's `k` best members of one block, as rows of window, id and score."""
+def best_members(anchors: Anchors, block: pa.Table, k: int, same_label: bool) -> np.ndarray:
+    """Return each window's `k` best members of one block, as rows of its number, id and score.
+
+    The products within the span of an anchor's windows are sorted once; each takes a run of them.
+    """
     block = block.sort_by("vec_id")
     ids, labels = block["vec_id"].to_numpy(), block["label"].to_numpy()
-    matrix, k = as_matrix(block["vector"], windows.vector.shape[1]), min(k, len(block))
+    matrix = as_matrix(block["vector"], anchors.vector.shape[1])
     found = [np.empty((3, 0), np.int64)]
-    for first in range(0, len(windows.low), STEP):
-        step = windows.take(slice(first, first + STEP))
-        scores = all_products(step.vector, matrix)
-        inside = (scores >= step.low[:, None]) & (scores <= step.high[:, None])
-        inside &= (step.label[:, None] == labels) == same_label
+    for first in range(0, len(anchors.low), STEP):
+        step = anchors.take(slice(first, first + STEP))
+        products = all_products(step.vector, matrix)
+        least, greatest = step.low.min(axis=1, keepdims=True), step.high.max(axis=1, keepdims=True)
+        spanned = np.flatnonzero((products >= least) & (products <= greatest))
+        rows, columns = np.divmod(spanned, len(block))
+        allowed = (step.label[rows] == labels[columns]) == same_label
         if same_label:
-            inside &= step.vec_id[:, None] != ids
-
-        hit = np.flatnonzero(inside.any(axis=1))
-        scores = np.where(inside[hit], scores[hit], LEAST)
-        last = np.partition(scores, -k)[:, -k, None]
-        ahead, tied = scores > last, inside[hit] & (scores == last)
-        room = k - ahead.sum(axis=1, keepdims=True)
-        rows, columns = np.nonzero(ahead | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= room)))
-        found.append([first + hit[rows], ids[columns], scores[rows, columns]])
+            allowed &= step.vec_id[rows] != ids[columns]
+        pairs = np.array([rows, ids[columns], products[rows, columns]])[:, allowed]
+        rows, found_ids, scores = pairs[:, np.lexsort([~pairs[2], pairs[0]])]
+
+        for low, high, number in zip(step.low.T, step.high.T, step.number.T):
+            inside = np.flatnonzero((low[rows] <= scores) & (scores <= high[rows]))
+            ahead = np.arange(len(inside)) - np.searchsorted(rows[inside], rows[inside])
+            best = inside[ahead < k]
+            found.append([number[rows[best]], found_ids[best], scores[best]])
     return np.hstack(found)
 
 
@@ -244,9 +267,9 @@ def _choose_blocks(batch: pa.Table, page: pa.Table, same_label: bool) -> pa.Tabl
     width = min(widest(batch["vector"]), widest(page["lows"]))
     labels = (page[name].to_numpy() for name in ("least_label", "greatest_label"))
     zones = Zones(*labels, as_matrix(page["lows"], width), as_matrix(page["highs"], width))
-    windows, needed = Windows.of(batch, width), np.zeros(len(page), bool)
+    anchors, needed = Anchors.of(batch, width), np.zeros(len(page), bool)
     for first in range(0, len(batch), STEP):
-        needed |= windows.take(slice(first, first + STEP)).may_meet(zones, same_label).any(axis=0)
+        needed |= anchors.take(slice(first, first + STEP)).may_meet(zones, same_label).any(axis=0)
     chosen = page.filter(needed).group_by(PLACE).aggregate([])
     return chosen.add_column(0, "batch", batch["batch"].take(np.zeros(len(chosen), np.int64)))
 
@@ -254,11 +277,11 @@ def _choose_blocks(batch: pa.Table, page: pa.Table, same_label: bool) -> pa.Tabl
 def _search_tile(batch: pa.Table, members: pa.Table, k: int, same_label: bool) -> pa.Table:
     """Go through a stripe's blocks. A window narrows to its k-th best, and so skips ever more."""
     width = min(widest(batch["vector"]), widest(members["vector"]))
-    windows, best = Windows.of(batch, width), np.empty((3, 0), np.int64)
+    anchors, best = Anchors.of(batch, width), np.empty((3, 0), np.int64)
     for block in each_block(members.sort_by("block")):
-        readers = np.flatnonzero(windows.may_meet(_zone_of(block, width), same_label))
-        found = best_members(windows.take(readers), block, k, same_label)
-        found[0] = readers[found[0]]
-        best = keep_best(np.hstack([best, found]), k, windows.low)
-    positions = batch["position"].to_numpy()[best[0]]
-    return pa.table({"position": positions, "found_id": best[1], "score": best[2]})
+        readers = np.flatnonzero(anchors.may_meet(_zone_of(block, width), same_label))
+        found = best_members(anchors.take(readers), block, k, same_label)
+        best = keep_best(np.hstack([best, found]), k, anchors.low.ravel())
+    rows, window = np.divmod(best[0], anchors.low.shape[1])
+    asked = {"position": batch["position"].to_numpy()[rows], "window": window}
+    return pa.table(asked | {"found_id": best[1], "score": best[2]})

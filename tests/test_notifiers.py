@@ -130,8 +130,9 @@ def test_late_rows_withdraw_a_false_alert_and_add_a_missed_one(
 def test_only_a_message_whose_own_panel_changes_is_redrawn(spark, output_dir):
     def publish(**heights):
         messages = spark.createDataFrame([(name, name) for name in heights], ["subject", "message"])
-        line = [(name, "value", RUNS[0], y) for name, y in heights.items()]
-        points = spark.createDataFrame(line, "panel string, series string, time timestamp, y double")
+        dots = [(name, "value", RUNS[0], y) for name, y in heights.items()]
+        schema = "panel string, series string, time timestamp, y double"
+        points = spark.createDataFrame(dots, schema)
         with Edition.next(spark, output_dir) as edition:
             charts.write_run(edition, points, "alerts", RUNS[0], "bands")
             outbox.write_run(edition, messages, "alerts", RUNS[0], "team", outbox.PLAIN)

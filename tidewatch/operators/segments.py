@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import events
 from tidewatch.functions.numeric import sum_if, totals, zero_if_null
-from tidewatch.operators import filters, intraday
+from tidewatch.operators import filters, intraday, tasks
 from tidewatch.operators.detector import DEFAULT_DETECTOR, Detector
 from tidewatch.workspace import materialize
 
@@ -23,22 +23,24 @@ SEGMENT = ("service", "os", "source")
 def kpi_cube(actions: DataFrame) -> DataFrame:
     """Return daily users, activity and CTR for every subset `dims` of the segment's dimensions.
 
-    `cube` with a distinct count would shuffle each user's day once per subset. Here the day is
-    moved once, and its eight copies are made and merged again within the task.
+    `cube` with a distinct count would copy each user's day once per subset. Here one of the user's
+    segments is marked to stand for them in each cell. Marks can be added up, so only the segments'
+    daily totals are copied.
     """
     sums = totals("events", "views", "likes")
     subsets = [kept for size in range(len(SEGMENT) + 1) for kept in combinations(SEGMENT, size)]
-    cells = F.inline(F.array(*map(_cube_cell, subsets)))
+    marks = {_users_of(kept): _opens_cell(kept).cast("long") for kept in subsets}
     return (
         filters.identified(actions)
         .groupBy("day", "user_id", *SEGMENT)
         .agg(F.count("*").alias("events"), events.views(), events.likes())
-        .repartition("day", "user_id")
-        .select("day", "user_id", "events", "views", "likes", cells)
-        .groupBy("day", "user_id", "dims", *SEGMENT)
-        .agg(*sums)
+        .repartition(tasks.sized_for(actions), "day", "user_id")
+        .withColumns(marks)
+        .groupBy("day", *SEGMENT)
+        .agg(*sums, *totals(*marks))
+        .select("day", "events", "views", "likes", F.inline(F.array(*map(_cube_cell, subsets))))
         .groupBy("day", "dims", *SEGMENT)
-        .agg(F.count("*").alias("users"), *sums)
+        .agg(*totals("users"), *sums)
         .select("*", events.ctr())
     )
 
@@ -163,7 +165,26 @@ def top_movers(
     )
 
 
+def _users_of(kept: tuple[str, ...]) -> str:
+    return "_".join(("users", *kept))
+
+
+def _opens_cell(kept: tuple[str, ...]) -> Column:
+    """Whether a segment is the first of a user's day with its values in the `kept` dimensions.
+
+    Every subset of three dimensions begins one of their rotations, so three orders serve all.
+    """
+    rotations = (SEGMENT[turn:] + SEGMENT[:turn] for turn in range(len(SEGMENT)))
+    order = next(names for names in rotations if set(names[: len(kept)]) == set(kept))
+    in_order = Window.partitionBy("user_id", "day").orderBy(*order)
+    opens = F.row_number().over(in_order) == 1
+    for name in kept:
+        opens |= ~F.col(name).eqNullSafe(F.lag(name).over(in_order))
+    return opens
+
+
 def _cube_cell(kept: tuple[str, ...]) -> Column:
     absent = F.lit(None).cast("string")
     values = ((F.col(name) if name in kept else absent).alias(name) for name in SEGMENT)
-    return F.struct(F.lit(",".join(kept) or "total").alias("dims"), *values)
+    users = F.col(_users_of(kept)).alias("users")
+    return F.struct(F.lit(",".join(kept) or "total").alias("dims"), *values, users)

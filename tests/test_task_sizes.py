@@ -1,12 +1,17 @@
 """Larger logs get more tasks rather than larger ones, and the results stay the same."""
 
 import re
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import feed, message, rows
+from tests.support import data_files, feed, message, rows
 from tests.test_scaling import physical_plan
 from tidewatch.operators import segments, tasks
+from tidewatch.sinks.files import Folder
+from tidewatch.streaming import sliding_users
+from tidewatch.streaming.backfill import backfill
 
 ROWS_PER_TASK = 12
 
@@ -38,3 +43,21 @@ def test_the_cube_copies_segment_totals_and_never_users(actions_of, capsys, part
     users = {row[:-1]: row[-1] for row in rows(cube, "dims", *segments.SEGMENT, "users")}
     assert users["total", None, None, None] == users["source", None, None, "ads"] == size
     assert users["os", None, None, None] == users["service,source", "msg", None, None] == 1
+
+
+def test_a_backfill_divides_files_and_state_by_its_largest_delivery(
+    spark, logs_of, output_dir, monkeypatch, parts
+):
+    def move(folder, source, target, original=Folder.move):
+        if target.startswith("inbox/"):
+            files = data_files(f"{urlparse(folder.uri()).path}/{source}")
+            file_rows.extend(pq.read_metadata(file).num_rows for file in files)
+        return original(folder, source, target)
+
+    size, file_rows, settings_before = parts * 4, [], spark.conf.getAll
+    monkeypatch.setattr(Folder, "move", move)
+    query = backfill(spark, sliding_users.start, logs_of(crowd(size)).by_service(), output_dir)
+    assert query.recentProgress[-1].stateOperators[0].numShufflePartitions == parts
+    assert (max(file_rows), sum(file_rows)) == (4, size)
+    assert rows(sliding_users.read(spark, output_dir), "users", "events") == [(size, size)] * 8
+    assert spark.conf.getAll == settings_before

@@ -11,15 +11,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.functions import utc
+from tidewatch.operators import tasks
 from tidewatch.sinks.files import Folder
 from tidewatch.sources.logs import Log, read_log
 from tidewatch.streaming.arrivals import Arrivals, with_ticks
-from tidewatch.streaming.batches import starting_with
-from tidewatch.workspace import scratch_dir
+from tidewatch.streaming.batches import PARTITIONS, starting_with, state_settings
+from tidewatch.workspace import configured, scratch_dir
 
 POLL = timedelta(milliseconds=100)
 # Consumed deliveries are cleared between batches, never while the inbox is being listed.
 CLEAR_IN_TURN = {"spark.sql.streaming.fileSource.cleaner.numThreads": "0"}
+# Each state partition keeps these outside the heap, and an executor may hold many partitions.
+SMALL_BUFFERS = {
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "8",
+    "spark.sql.streaming.stateStore.rocksdb.blockCacheSizeMB": "2",
+}
+READ_TASKS = "spark.sql.files.minPartitionNum"
+# One task of a stateful aggregation holds a group as it arrives, as merged and as it leaves.
+STATE_COPIES = 3
 
 
 def backfill(
@@ -36,25 +45,44 @@ def backfill(
     way as it would have live. A delivery is read by a pushed-down range, holds both logs, appears
     in the inbox by one rename, and is cleared once it is consumed. It also holds the period's
     share of the stored `ticks` of a clock.
+
+    Deliveries grow with the audience, and a stream cannot divide its state anew. So the largest
+    delivery decides beforehand how many tasks read a batch and how many hold the state.
     """
     read = (read_log(spark, log, service, arrivals=True) for service, log in logs.items())
     actions = with_ticks(reduce(DataFrame.unionByName, read).drop("day"), ticks)
     arrival = F.col("ingested_at")
-    numbers = actions.select(utc.period_number(arrival, period)).distinct().collect()
+    sizes = dict(actions.groupBy(utc.period_number(arrival, period)).count().collect())
+    parts = tasks.needed(max(sizes.values(), default=0) * STATE_COPIES)
+    for_reading, for_state = _division(spark, parts)
+    file_rows = tasks.ROWS_PER_TASK // STATE_COPIES
 
-    with scratch_dir(spark, "replay") as scratch:
+    # A file source follows the session's settings as they are at each batch, not the query's copy.
+    with scratch_dir(spark, "replay") as scratch, configured(spark, for_reading):
         reader = spark.readStream.schema(actions.schema).option("cleanSource", "delete")
         inbox = reader.parquet(f"{scratch}/inbox/*").withColumn("day", utc.day("time"))
-        with starting_with(spark, CLEAR_IN_TURN):
+        with starting_with(spark, CLEAR_IN_TURN | for_state):
             query = start(Arrivals.of_actions(inbox, ticks is not None), output_dir, POLL)
         try:
-            for (number,) in sorted(numbers):
+            for number in sorted(sizes):
                 first, end = (utc.instant(utc.EPOCH + n * period) for n in (number, number + 1))
                 # Each delivery is got ready while the query works on the one before.
-                actions.where((arrival >= first) & (arrival < end)).write.parquet(f"{scratch}/next")
+                delivery = actions.where((arrival >= first) & (arrival < end))
+                delivery.write.option("maxRecordsPerFile", file_rows).parquet(f"{scratch}/next")
                 query.processAllAvailable()
                 Folder(spark, scratch).move("next", f"inbox/{number}")
             query.processAllAvailable()
         finally:
             query.stop()
     return query
+
+
+def _division(spark: SparkSession, parts: int) -> tuple[dict[str, str], dict[str, str]]:
+    """Return the settings for reading and for state that raise the session's tasks to `parts`."""
+    readers = int(spark.conf.get(READ_TASKS, None) or spark.sparkContext.defaultParallelism)
+    holders = int(state_settings(spark)[PARTITIONS])
+    buffers = {key: spark.conf.get(key, value) for key, value in SMALL_BUFFERS.items()}
+    return (
+        {READ_TASKS: str(parts)} if parts > readers else {},
+        {PARTITIONS: str(parts), **buffers} if parts > holders else {},
+    )

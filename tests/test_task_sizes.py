@@ -6,9 +6,9 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import data_files, feed, message, rows
+from tests.support import at, data_files, feed, message, rows
 from tests.test_scaling import physical_plan
-from tidewatch.operators import segments, tasks
+from tidewatch.operators import concurrency, segments, tasks
 from tidewatch.sinks.files import Folder
 from tidewatch.streaming import sliding_users
 from tidewatch.streaming.backfill import backfill
@@ -61,3 +61,15 @@ def test_a_backfill_divides_files_and_state_by_its_largest_delivery(
     assert (max(file_rows), sum(file_rows)) == (4, size)
     assert rows(sliding_users.read(spark, output_dir), "users", "events") == [(size, size)] * 8
     assert spark.conf.getAll == settings_before
+
+
+def test_peaks_add_up_the_steps_of_all_lanes(actions_of, capsys, parts):
+    size = parts * ROWS_PER_TASK // 4
+    relief = [message(size + user, "03-03 10:05") for user in range(size)]
+    peaks = concurrency.hourly_peaks(actions_of(crowd(size) + relief))
+    assert fixed_partitions(physical_plan(peaks, capsys)) == {parts}
+    assert rows(peaks, "scope", "peak_users", "peak_at") == [
+        ("app", size, at("03-03 10:00")),
+        ("feed", size, at("03-03 10:00")),
+        ("msg", size, at("03-03 10:05")),
+    ]

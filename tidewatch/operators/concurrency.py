@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import events, utc
 from tidewatch.functions.numeric import totals
-from tidewatch.operators import filters
+from tidewatch.operators import filters, tasks
 
 LINGER = 5 * utc.MINUTE
 
@@ -29,13 +29,15 @@ def hourly_peaks(actions: DataFrame, linger: timedelta = LINGER) -> DataFrame:
     if linger < utc.SECOND or linger % utc.SECOND or utc.HOUR % linger:
         raise ValueError(f"linger must be whole seconds that divide an hour, got {linger}")
     at, slot, hour = F.col("at"), F.col("slot"), F.lit(utc.micros(utc.HOUR))
-    in_second = Window.partitionBy("scope", "second").orderBy(at)
+    parts = tasks.sized_for(actions, copies=2)
+    in_second = Window.partitionBy("second", "scope").orderBy(at)
     rest_of_slot = ((slot + 1) * utc.micros(linger) - at).cast("double")
     # A *height* orders an hour's instants by users and then by earliness, in one number.
     height = F.sum("step").over(in_second) * hour - F.pmod(at, hour)
     seconds = (
-        _changes(actions, linger)
+        _changes(actions, linger, parts)
         .withColumn("second", F.unix_seconds(F.timestamp_micros(at)))
+        .repartition(parts, "second", "scope")
         .withColumn("height", height)
         .groupBy("scope", slot, "second")
         .agg(
@@ -62,28 +64,47 @@ def hourly_peaks(actions: DataFrame, linger: timedelta = LINGER) -> DataFrame:
     )
 
 
-def _changes(actions: DataFrame, linger: timedelta) -> DataFrame:
-    """Return the `step` by which a scope's users change `at` each microsecond, from 0 in a slot."""
+def _changes(actions: DataFrame, linger: timedelta, parts: int) -> DataFrame:
+    """Return the `step`s by which a scope's users change `at` each microsecond, from 0 in a slot.
+
+    A slot's users are dealt into `parts` lanes, and each lane has one step per instant at most.
+    """
     width, slot, time = utc.micros(linger), F.col("slot"), F.unix_micros("time")
+    comes, goes = F.col("comes"), F.col("goes")
     own_and_next = _rows((slot, F.col("first"), None), (slot + 1, None, F.col("last") + width))
+    in_scope = {
+        events.FEED: events.in_feed(),
+        events.MESSENGER: events.in_messenger(),
+        events.APP: F.lit(True),
+    }
+    spans = (
+        F.struct(
+            F.lit(scope).alias("scope"),
+            F.min(F.when(counts, comes)).alias("comes"),
+            F.max(F.when(counts, goes)).alias("goes"),
+        )
+        for scope, counts in in_scope.items()
+    )
     presence = (
         filters.identified(actions)
         .groupBy("service", "user_id", utc.period_number("time", linger).alias("slot"))
         .agg(F.min(time).alias("first"), F.max(time).alias("last"))
-        .select("*", events.scopes())
-        .select("scope", "user_id", own_and_next.alias("slot", "comes", "goes"))
-        .groupBy("scope", "user_id", slot)
-        .agg(F.min("comes").alias("comes"), F.max("goes").alias("goes"))
+        .select("service", "user_id", own_and_next.alias("slot", "comes", "goes"))
+        .withColumn("lane", F.pmod(F.xxhash64("user_id"), F.lit(parts)))
+        .repartition(parts, slot, "lane")
+        .groupBy(slot, "lane", "user_id")
+        .agg(F.array(*spans).alias("spans"))
+        .select(slot, "lane", F.inline("spans"))
     )
-    comes, goes = F.col("comes"), F.col("goes")
     pauses = F.coalesce(goes < comes, F.lit(True))
     is_there = F.when(goes.isNotNull(), slot * width)
     steps = _rows((is_there, 1), (F.when(pauses, goes), -1), (F.when(pauses, comes), 1))
     return (
-        presence.select("scope", slot, steps.alias("at", "step"))
+        presence.select("scope", slot, "lane", steps.alias("at", "step"))
         .where(F.isnotnull("at"))
-        .groupBy("scope", slot, "at")
+        .groupBy("scope", slot, "lane", "at")
         .agg(*totals("step"))
+        .drop("lane")
     )
 
 

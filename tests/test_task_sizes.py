@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import at, data_files, feed, message, rows
 from tests.test_scaling import physical_plan
-from tidewatch.operators import concurrency, segments, tasks
+from tidewatch.operators import concurrency, segments, significance, tasks
 from tidewatch.sinks.files import Folder
 from tidewatch.streaming import sliding_users
 from tidewatch.streaming.backfill import backfill
@@ -73,3 +73,12 @@ def test_peaks_add_up_the_steps_of_all_lanes(actions_of, capsys, parts):
         ("feed", size, at("03-03 10:00")),
         ("msg", size, at("03-03 10:05")),
     ]
+
+
+def test_change_tests_have_tasks_for_every_comparison_of_a_day(actions_of, capsys, parts):
+    size = parts * ROWS_PER_TASK // 4 - 1
+    actions = actions_of([*crowd(size), feed(0, "03-04 10:00")])
+    tested = significance.change_tests(actions, at("03-05").date())
+    assert fixed_partitions(physical_plan(tested, capsys)) == {parts}
+    dau = rows(tested.where("metric = 'dau'"), "value", "earlier", "std_error")
+    assert dau == [(1, size, pytest.approx((size - 1) ** 0.5))]

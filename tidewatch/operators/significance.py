@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import events
 from tidewatch.functions.numeric import totals
-from tidewatch.operators import filters
+from tidewatch.operators import filters, tasks
 from tidewatch.operators.feed import SMALLEST_STD_ERROR
 from tidewatch.operators.joins import broadcast_if_small
 from tidewatch.workspace import materialize
@@ -49,7 +49,8 @@ def change_tests(actions: DataFrame, end: date, lags: Sequence[int] = LAGS) -> D
         "ctr": F.try_divide(F.col("likes") - F.col("ctr") * F.col("views"), "all_views"),
     }
     # Divided by user before it is repeated, a user's day is shuffled once for all its comparisons.
-    by_user = user_days.join(broadcast_if_small(days), DAY).repartition("service", "user_id")
+    parts = tasks.sized_for(user_days, copies=2 * len(lags))
+    by_user = user_days.join(broadcast_if_small(days), DAY).repartition(parts, "service", "user_id")
     errors = (
         _in_comparisons(by_user, lags)
         .groupBy(*CHANGE, "user_id")

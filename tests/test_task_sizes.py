@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import at, data_files, feed, message, rows
 from tests.test_scaling import physical_plan
-from tidewatch.operators import concurrency, segments, significance, tasks
+from tidewatch.operators import concurrency, report_history, segments, significance, tasks
 from tidewatch.sinks.files import Folder
 from tidewatch.streaming import sliding_users
 from tidewatch.streaming.backfill import backfill
@@ -82,3 +82,16 @@ def test_change_tests_have_tasks_for_every_comparison_of_a_day(actions_of, capsy
     assert fixed_partitions(physical_plan(tested, capsys)) == {parts}
     dau = rows(tested.where("metric = 'dau'"), "value", "earlier", "std_error")
     assert dau == [(1, size, pytest.approx((size - 1) ** 0.5))]
+
+
+def test_past_reports_divide_their_users_by_the_arrivals(spark, actions_of, capsys, parts):
+    size = parts * ROWS_PER_TASK
+    runs = spark.createDataFrame([("app_report", at("03-04 11:00"))], report_history.RUN)
+    seen = report_history.as_seen(actions_of(crowd(size)), runs)
+    assert fixed_partitions(physical_plan(seen, capsys)) == {parts}
+    assert rows(seen.where("n > 0"), "panel", "series", "n") == [
+        ("acquisition_feed", "ads", size),
+        *(("figures", name, size) for name in ("feed_dau", "feed_new", "feed_rows", "views")),
+        ("hourly", "feed/iOS", size),
+        ("retention", "feed", size),
+    ]

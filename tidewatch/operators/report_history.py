@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import events, text, utc
 from tidewatch.functions.numeric import round_half_even, sum_if, totals
-from tidewatch.operators import app_report, audience, feed_report, filters, periods, schedule
+from tidewatch.operators import app_report, audience, feed_report, filters, periods, schedule, tasks
 from tidewatch.operators.cohorts import FIRST_WEEK
 from tidewatch.operators.sketches import THETA_BITS
 from tidewatch.workspace import materialize
@@ -55,14 +55,17 @@ def as_seen(actions: DataFrame, runs: DataFrame, approx: bool = False) -> DataFr
             F.count("*").alias("rows"), events.views(), events.likes()
         )
     )
-    known = arrivals.where(events.has_user())
+    # However busy an account is, it has only one row here per service, source, day and tick.
+    known = arrivals.where(events.has_user()).repartition(tasks.sized_for(arrivals), "user_id")
     kinds = _row_facts(arrivals), *_user_facts(known), _starts(known), _hourly_users(recent, approx)
     per_tick, per_run = totals("n"), F.sum("n")
     if approx:
         sketch = F.theta_sketch_agg("active", THETA_BITS).alias("sketch")
         per_tick = sum_if(F.isnull("active"), "n").alias("n"), sketch
         per_run += F.theta_sketch_estimate(F.theta_union_agg("sketch", THETA_BITS))
-    facts = reduce(DataFrame.union, kinds).groupBy(*FACT, "since", "until").agg(*per_tick)
+    # No two kinds share a fact. Counted before the union, each has all the cores to itself.
+    counted = (kind.groupBy(*FACT, "since", "until").agg(*per_tick) for kind in kinds)
+    facts = reduce(DataFrame.union, counted)
 
     back = F.explode(F.sequence(F.lit(1), F.lit(app_report.LOOKBACK_DAYS)))
     days = runs.withColumn("back", back).withColumn("day", F.date_sub(utc.day("as_of"), "back"))
@@ -144,7 +147,9 @@ def _fact(panel: Column | str, series: Column | str, **given: Column) -> Column:
 
 
 def _facts(rows: DataFrame, *facts: Column) -> DataFrame:
-    return rows.select("day", F.inline(F.array(*facts))).where(F.isnotnull("since"))
+    """Return those of each row's `facts` that ever hold; most are disproved before they begin."""
+    ever_holds = F.coalesce(F.col("since") < F.col("until"), F.isnotnull("since"))
+    return rows.select("day", F.inline(F.array(*facts))).where(ever_holds)
 
 
 def _earlier_days(since: str, *member: str) -> Column:

@@ -29,6 +29,11 @@ SMALL_BUFFERS = {
 READ_TASKS = "spark.sql.files.minPartitionNum"
 # One task of a stateful aggregation holds a group as it arrives, as merged and as it leaves.
 STATE_COPIES = 3
+# Times are delivered as differences of microseconds, which cost far less than Spark's INT96.
+TIMES = ("time", "ingested_at")
+ENCODING = {"parquet.writer.version": "v2"} | {
+    f"parquet.enable.dictionary#{name}": "false" for name in TIMES
+}
 
 
 def backfill(
@@ -56,19 +61,23 @@ def backfill(
     parts = tasks.needed(max(sizes.values(), default=0) * STATE_COPIES)
     for_reading, for_state = _division(spark, parts)
     file_rows = tasks.ROWS_PER_TASK // STATE_COPIES
+    packed = {name: F.unix_micros(name) for name in TIMES}
+    unpacked = {name: F.timestamp_micros(name) for name in TIMES}
 
     # A file source follows the session's settings as they are at each batch, not the query's copy.
     with scratch_dir(spark, "replay") as scratch, configured(spark, for_reading):
-        reader = spark.readStream.schema(actions.schema).option("cleanSource", "delete")
-        inbox = reader.parquet(f"{scratch}/inbox/*").withColumn("day", utc.day("time"))
+        reader = spark.readStream.schema(actions.withColumns(packed).schema)
+        delivered = reader.option("cleanSource", "delete").parquet(f"{scratch}/inbox/*")
+        inbox = delivered.withColumns(unpacked).withColumn("day", utc.day("time"))
         with starting_with(spark, CLEAR_IN_TURN | for_state):
             query = start(Arrivals.of_actions(inbox, ticks is not None), output_dir, POLL)
         try:
             for number in sorted(sizes):
                 first, end = (utc.instant(utc.EPOCH + n * period) for n in (number, number + 1))
                 # Each delivery is got ready while the query works on the one before.
-                delivery = actions.where((arrival >= first) & (arrival < end))
-                delivery.write.option("maxRecordsPerFile", file_rows).parquet(f"{scratch}/next")
+                delivery = actions.where((arrival >= first) & (arrival < end)).withColumns(packed)
+                writer = delivery.write.options(maxRecordsPerFile=file_rows, **ENCODING)
+                writer.parquet(f"{scratch}/next")
                 query.processAllAvailable()
                 Folder(spark, scratch).move("next", f"inbox/{number}")
             query.processAllAvailable()

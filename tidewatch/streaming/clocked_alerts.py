@@ -25,7 +25,7 @@ from tidewatch.sinks.editions import Edition
 from tidewatch.streaming import verdicts
 from tidewatch.streaming.arrivals import Arrivals
 from tidewatch.streaming.batches import start_query
-from tidewatch.workspace import cached
+from tidewatch.workspace import materialize
 
 NAME = "clocked_alerts"
 SERVICES = events.SERVICES
@@ -64,9 +64,10 @@ def start(
         edition = Edition.of_batch(batch.sparkSession, output_dir, NAME, batch_id)
         if edition.is_published():
             return
-        with cached(_closings(batch, edition, since)) as closings:
-            if not closings.isEmpty():
-                verdicts.publish(_points(batch, closings), edition, detector, channel, with_charts)
+        # Joined to a plan of its own, the batch would miss its cache and be computed anew.
+        closings = materialize(_closings(batch, edition, since))
+        if not closings.isEmpty():
+            verdicts.publish(_points(batch, closings), edition, detector, channel, with_charts)
 
     return start_query(ended, "append", store, f"{output_dir}/checkpoints/{NAME}", interval)
 

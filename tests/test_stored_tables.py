@@ -190,6 +190,24 @@ def test_a_late_row_splits_a_period_and_a_stopped_batch_counts_once(
     ]
 
 
+def test_a_batch_looks_up_only_slots_that_earlier_ones_reached(actions_of, output_dir, monkeypatch):
+    def watched(slots):
+        looked_up.append(rows(slots, "user_id"))
+        return slots
+
+    looked_up, late = [], feed(1, "03-09 10:01", source="organic", arrived="03-10")
+    monkeypatch.setattr(source_history, "broadcast_if_small", watched)
+    events = [feed(user, time) for user in range(5) for time in ("03-09 10:00", "03-11")]
+    history = source_history.catch_up(actions_of([*events, late]), output_dir)
+    assert looked_up == [[], [(1,)]]
+    assert rows(history.where("user_id < 2")) == [
+        (0, at("03-09 10:00"), None, "ads", 2),
+        (1, at("03-09 10:00"), at("03-09 10:01"), "ads", 1),
+        (1, at("03-09 10:01"), at("03-11"), "organic", 1),
+        (1, at("03-11"), None, "ads", 1),
+    ]
+
+
 def test_upserts_match_null_keys_and_can_set_null(spark, output_dir):
     schema = "shard int, key string, value int"
     table = VersionedTable(spark, output_dir, schema, F.col("shard"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewatch.jobs.rollups import BATCH_PREFIX, weekly_batches
-from tidewatch.operators import source_history
+from tidewatch.operators import source_history, tasks
 from tidewatch.operators.joins import broadcast_if_small
 from tidewatch.operators.source_history import USER_SLOT
 from tidewatch.sinks import tables
@@ -40,11 +40,10 @@ def catch_up(
         # A batch is numbered by where it begins, so that a retry with more rows replaces it.
         revision = int(table.last_batch(BATCH_PREFIX) or FIRST_REVISION)
         claims = source_history.claims(rows)
-        tables.append_batch(claims, path, "day", revision)
+        tables.append_batch(claims, path, "day", revision, balanced=True)
 
-        touched = materialize(claims.select(USER_SLOT).distinct())
-        on_days = tables.read_around(touched, path, StructType.fromDDL(CLAIMS_SCHEMA), "day")
-        claimed = on_days.join(broadcast_if_small(touched), USER_SLOT, "left_semi")
+        on_days = tables.read_around(claims, path, StructType.fromDDL(CLAIMS_SCHEMA), "day")
+        claimed = _in_touched_slots(on_days, revision)
         table.add(source_history.slot_runs(claimed).withColumn("revision", F.lit(revision)), batch)
     return read(spark, output_dir)
 
@@ -54,6 +53,20 @@ def read(spark: SparkSession, output_dir: str) -> DataFrame:
     return source_history.periods(_table(spark, output_dir).read())
 
 
+def _in_touched_slots(claims: DataFrame, batch: int) -> DataFrame:
+    """Return a batch's claims and the earlier ones of the same users and slots, divided by those.
+
+    Only the few claims in a stretch of time that earlier batches have reached need looking up.
+    """
+    own, earlier = claims.where(F.col("batch") == batch), claims.where(F.col("batch") != batch)
+    # One row per slot of the calendar, however many users there are.
+    reached = earlier.select("day", "slot").distinct()
+    overlapping = own.join(F.broadcast(reached), reached.columns, "left_semi")
+    revisited = materialize(overlapping.select(USER_SLOT).distinct())
+    known = earlier.join(broadcast_if_small(revisited), USER_SLOT, "left_semi")
+    return own.unionByName(known).repartition(tasks.sized_for(own), *USER_SLOT)
+
+
 def _table(spark: SparkSession, output_dir: str) -> LayeredTable:
     def latest(runs: DataFrame) -> DataFrame:
         ranked = runs.withColumn("latest", F.max("revision").over(Window.partitionBy(USER_SLOT)))

@@ -50,6 +50,7 @@ def replace_partitions(
     by: Sequence[str],
     covering: DataFrame | None = None,
     tiny: bool = False,
+    balanced: bool = False,
 ) -> None:
     """Replace the partitions that `rows` fall into and leave the others as they are.
 
@@ -58,14 +59,19 @@ def replace_partitions(
 
     `tiny` says that each partition has just a few rows. Creating files is then all the work, so it
     is spread over the cores rather than sized by bytes, which would leave it to a single task.
+    `balanced` says that `rows` are evenly spread and fall into few partitions, so they are written
+    from where they are, without a shuffle.
     """
     spark = rows.sparkSession
     table = Folder(spark, path)
     covered = [] if covering is None or not table.exists() else _partition_names(covering, by)
     old_files = {name: table.last_name(f"{name}/part-*") for name in covered}
 
-    spread = rows.repartition(spark.sparkContext.defaultParallelism, *by)
-    writer = (spread if tiny else _sized(rows, by)).write.mode("overwrite")
+    if tiny:
+        rows = rows.repartition(spark.sparkContext.defaultParallelism, *by)
+    elif not balanced:
+        rows = _sized(rows, by)
+    writer = rows.write.mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
     for name, old_file in old_files.items():
@@ -82,9 +88,12 @@ def append(rows: DataFrame, path: str, by: Sequence[str]) -> None:
     writer.mode("append").partitionBy(*by).parquet(path)
 
 
-def append_batch(rows: DataFrame, path: str, by: str, batch_id: int) -> None:
+def append_batch(
+    rows: DataFrame, path: str, by: str, batch_id: int, balanced: bool = False
+) -> None:
     """Add a micro-batch in `batch=` folders of its own, which a replay of the batch replaces."""
-    replace_partitions(rows.withColumn("batch", F.lit(batch_id)), path, [by, "batch"])
+    numbered = rows.withColumn("batch", F.lit(batch_id))
+    replace_partitions(numbered, path, [by, "batch"], balanced=balanced)
 
 
 def append_missing(rows: DataFrame, path: str, by: str, keys: Sequence[str]) -> None:

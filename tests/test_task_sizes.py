@@ -9,6 +9,7 @@ import pytest
 from tests.support import at, data_files, feed, message, rows
 from tests.test_scaling import physical_plan
 from tidewatch.operators import concurrency, report_history, segments, significance, tasks
+from tidewatch.operators.feed import local_day_metrics
 from tidewatch.sinks.files import Folder
 from tidewatch.streaming import sliding_users
 from tidewatch.streaming.backfill import backfill
@@ -95,3 +96,13 @@ def test_past_reports_divide_their_users_by_the_arrivals(spark, actions_of, caps
         ("hourly", "feed/iOS", size),
         ("retention", "feed", size),
     ]
+
+
+def test_local_days_have_tasks_for_every_zone(actions_of, capsys, parts):
+    size = parts * ROWS_PER_TASK // 2
+    metrics = local_day_metrics(actions_of(crowd(size)), ["UTC", "Pacific/Kiritimati"])
+    assert fixed_partitions(physical_plan(metrics, capsys)) == {parts}
+    assert rows(metrics, "zone", "local_day", "dau") == [
+        ("Pacific/Kiritimati", at("03-04").date(), size),
+        ("UTC", at("03-03").date(), size),
+    ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import events, utc
 from tidewatch.functions.numeric import totals, zero_if_null
-from tidewatch.operators import cohorts, filters
+from tidewatch.operators import cohorts, filters, tasks
 from tidewatch.operators.sketches import HLL_BITS
 
 # A standard error below this is rounding noise, and dividing by it would invent significance.
@@ -35,7 +35,7 @@ def local_day_metrics(feed: DataFrame, zones: Sequence[str]) -> DataFrame:
     """Return the daily metrics per `zone` and `local_day`, with each zone's own midnights.
 
     Rows are grouped by their dates in all zones at once and copied per zone only after the
-    shuffle, so a further zone costs little.
+    shuffle, so a further zone costs little. The tasks are sized for those copies.
     """
     local_days = {zone: utc.day(F.from_utc_timestamp("time", zone)) for zone in zones}
     user_days = (
@@ -43,7 +43,7 @@ def local_day_metrics(feed: DataFrame, zones: Sequence[str]) -> DataFrame:
         .withColumns(local_days)
         .groupBy("user_id", *local_days)
         .agg(events.views(), events.likes())
-        .repartition("user_id")
+        .repartition(tasks.sized_for(feed, copies=len(local_days)), "user_id")
         .select("*", F.explode(F.map_from_arrays(F.lit(list(local_days)), F.array(*local_days))))
         .groupBy("user_id", F.col("key").alias("zone"), F.col("value").alias("local_day"))
         .agg(*totals("views", "likes"))

@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import at, data_files, feed, message, rows
 from tests.test_scaling import physical_plan
+from tidewatch.jobs import past_runs
 from tidewatch.operators import concurrency, report_history, segments, significance, tasks
 from tidewatch.operators.feed import local_day_metrics
 from tidewatch.sinks.files import Folder
@@ -24,6 +25,19 @@ def parts(spark, monkeypatch):
     return spark.sparkContext.defaultParallelism + 3
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch, capsys):
+    """Collect the plan of each result that is materialized."""
+    frame, plans = type(spark.range(0)), []
+
+    def checkpoint(result, original=frame.checkpoint):
+        plans.append(physical_plan(result, capsys))
+        return original(result)
+
+    monkeypatch.setattr(frame, "checkpoint", checkpoint)
+    return plans
+
+
 def crowd(size):
     return [feed(user, "03-03 10:00") for user in range(size)]
 
@@ -33,6 +47,12 @@ def fixed_partitions(plan):
     return {int(count) for count in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)}
 
 
+def user_partitions(*plans):
+    """Return the numbers of tasks of all shuffles that have the user in their key."""
+    counts = re.findall(r"hashpartitioning\([^)]*user_id[^)]*, (\d+)\)", "".join(plans))
+    return {int(count) for count in counts}
+
+
 def test_the_cube_copies_segment_totals_and_never_users(actions_of, capsys, parts):
     size = parts * ROWS_PER_TASK - 2
     elsewhere = [feed(0, "03-03 11:00", os=None), message(0, "03-03 12:00", None, None)]
@@ -98,6 +118,19 @@ def test_past_reports_divide_their_users_by_the_arrivals(spark, actions_of, caps
     ]
 
 
+@pytest.mark.parametrize("known_at, late_users", [(None, 0), (at("03-05"), 1)])
+def test_past_reports_size_every_shuffle_of_users(
+    spark, logs_of, stored_plans, parts, known_at, late_users
+):
+    size, settings_before = parts * ROWS_PER_TASK - 1, spark.conf.getAll
+    logs = logs_of([*crowd(size), feed(size, "03-03 10:30", arrived="03-04 12:00")])
+    runs = spark.createDataFrame([("app_report", at("03-04 11:00"))], report_history.RUN)
+    points = past_runs.compose(spark, logs, runs, known_at=known_at).points
+    assert user_partitions(*stored_plans) == {parts}
+    assert rows(points.where("panel = 'hourly'"), "x", "y") == [("10", size + late_users)]
+    assert spark.conf.getAll == settings_before
+
+
 def test_local_days_have_tasks_for_every_zone(actions_of, capsys, parts):
     size = parts * ROWS_PER_TASK // 2
     metrics = local_day_metrics(actions_of(crowd(size)), ["UTC", "Pacific/Kiritimati"])

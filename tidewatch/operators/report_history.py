@@ -50,22 +50,25 @@ def as_seen(actions: DataFrame, runs: DataFrame, approx: bool = False) -> DataFr
     }
     rows = schedule.with_tick(filters.timed(actions), schedule.run_ticks(runs)).withColumns(folded)
     recent = rows.where(F.col("time") >= utc.instant(periods.yesterday(first)))
-    arrivals = materialize(
-        rows.groupBy("service", "user_id", "source", "day", F.col("tick").alias("since")).agg(
-            F.count("*").alias("rows"), events.views(), events.likes()
-        )
-    )
-    # However busy an account is, it has only one row here per service, source, day and tick.
-    known = arrivals.where(events.has_user()).repartition(tasks.sized_for(arrivals), "user_id")
-    kinds = _row_facts(arrivals), *_user_facts(known), _starts(known), _hourly_users(recent, approx)
+    per_user = rows.groupBy("service", "user_id", "source", "day", F.col("tick").alias("since"))
     per_tick, per_run = totals("n"), F.sum("n")
     if approx:
         sketch = F.theta_sketch_agg("active", THETA_BITS).alias("sketch")
         per_tick = sum_if(F.isnull("active"), "n").alias("n"), sketch
         per_run += F.theta_sketch_estimate(F.theta_union_agg("sketch", THETA_BITS))
+
+    def counted(kind: DataFrame) -> DataFrame:
+        return kind.groupBy(*FACT, "since", "until").agg(*per_tick)
+
+    with tasks.dividing(actions) as parts:
+        row_counts = F.count("*").alias("rows"), events.views(), events.likes()
+        arrivals = materialize(per_user.agg(*row_counts))
+        hourly = materialize(counted(_hourly_users(recent, approx)))
+    # However busy an account is, it has only one row here per service, source, day and tick.
+    known = arrivals.where(events.has_user()).repartition(parts, "user_id")
+    kinds = _row_facts(arrivals), *_user_facts(known), _starts(known)
     # No two kinds share a fact. Counted before the union, each has all the cores to itself.
-    counted = (kind.groupBy(*FACT, "since", "until").agg(*per_tick) for kind in kinds)
-    facts = reduce(DataFrame.union, counted)
+    facts = reduce(DataFrame.union, map(counted, kinds), hourly)
 
     back = F.explode(F.sequence(F.lit(1), F.lit(app_report.LOOKBACK_DAYS)))
     days = runs.withColumn("back", back).withColumn("day", F.date_sub(utc.day("as_of"), "back"))

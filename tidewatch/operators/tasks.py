@@ -7,9 +7,13 @@ makes afterwards, and it never divides an aggregation further than the session's
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from tidewatch.workspace import configured
+
 ROWS_PER_TASK = 1_000_000
 
 
@@ -21,3 +25,20 @@ def needed(row_count: int) -> int:
 def sized_for(rows: DataFrame, copies: int = 1) -> int:
     """Count `rows`, and return the tasks `needed` for `copies` of each; one per core at least."""
     return max(needed(rows.count() * copies), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def dividing(rows: DataFrame) -> Iterator[int]:
+    """Read and shuffle in tasks `sized_for` `rows` during a `with` block; yield their number.
+
+    Unlike a repartition, this lets an aggregation combine rows before it shuffles them. It changes
+    the session's settings, so it holds only for what is materialized within the block.
+    """
+    parts = sized_for(rows)
+    settings = {
+        "spark.sql.files.minPartitionNum": str(parts),
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(rows.sparkSession, settings):
+        yield parts

@@ -131,6 +131,20 @@ def test_past_reports_size_every_shuffle_of_users(
     assert spark.conf.getAll == settings_before
 
 
+def test_past_reports_merge_the_arrivals_of_a_day_between_runs(spark, actions_of, monkeypatch):
+    def materialize(result, original=report_history.materialize):
+        stored.append(original(result))
+        return stored[-1]
+
+    stored, times = [], [at("03-03 00:00"), at("03-04 11:00"), at("03-04 15:30")]
+    monkeypatch.setattr(report_history, "materialize", materialize)
+    trickle = [feed(1, "03-03 10:00", arrived=f"03-04 {hour:02}:00") for hour in range(24)]
+    runs = spark.createDataFrame([("feed_report", time) for time in times], report_history.RUN)
+    weeks = report_history.feed_weeks(report_history.as_seen(actions_of(trickle), runs))
+    assert rows(weeks, "as_of", "dau", "views") == [(times[1], 1, 11), (times[2], 1, 16)]
+    assert [result.count() for result in stored if "user_id" in result.columns] == [3]
+
+
 def test_local_days_have_tasks_for_every_zone(actions_of, capsys, parts):
     size = parts * ROWS_PER_TASK // 2
     metrics = local_day_metrics(actions_of(crowd(size)), ["UTC", "Pacific/Kiritimati"])

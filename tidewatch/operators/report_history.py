@@ -48,7 +48,9 @@ def as_seen(actions: DataFrame, runs: DataFrame, approx: bool = False) -> DataFr
         "tick": F.greatest("tick", utc.instant(first - utc.SECOND)),
         "day": F.greatest("day", F.lit(utc.days_before(first, app_report.LOOKBACK_DAYS + 1))),
     }
-    rows = schedule.with_tick(filters.timed(actions), schedule.run_ticks(runs)).withColumns(folded)
+    # Reports run about once a day, so hourly ticks would only multiply each user's rows.
+    ticks = schedule.run_ticks(runs.select("as_of").distinct(), utc.DAY)
+    rows = schedule.with_tick(filters.timed(actions), ticks, utc.DAY).withColumns(folded)
     recent = rows.where(F.col("time") >= utc.instant(periods.yesterday(first)))
     per_user = rows.groupBy("service", "user_id", "source", "day", F.col("tick").alias("since"))
     per_tick, per_run = totals("n"), F.sum("n")

@@ -1,15 +1,15 @@
 """What past runs saw: metrics from just the rows that had arrived when each run was due.
 
 Joining the logs to the runs would copy a row once for every run that sees it. Instead, arrival
-times are rounded down to *ticks*, the full hours and the runs' own times. A row arrived before a
-run exactly if its tick lies before the run, so the logs reduce to counts per tick, whose number
-depends on the calendar alone, and a run's view is a running total.
+times are rounded down to *ticks*, the full hours or days and the runs' own times. A row arrived
+before a run exactly if its tick lies before the run, so the logs reduce to counts per tick, whose
+number depends on the calendar alone, and a run's view is a running total.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -115,25 +115,28 @@ def run_breaches(points: DataFrame, detector: Detector = DEFAULT_DETECTOR) -> Da
     return verdicts.where("alert")
 
 
-def run_ticks(runs: DataFrame) -> DataFrame:
-    """Return each run's time, its hour, and the time of the next run within that hour."""
+def run_ticks(runs: DataFrame, width: timedelta = utc.HOUR) -> DataFrame:
+    """Return each run's time, its period of that `width`, and the time of the next run in it."""
     times = runs.select(
-        F.col("as_of").alias("run_time"), utc.floor("as_of", utc.HOUR).alias("run_hour")
+        F.col("as_of").alias("run_time"), utc.floor("as_of", width).alias("run_period")
     )
-    following = F.lead("run_time").over(Window.partitionBy("run_hour").orderBy("run_time"))
+    following = F.lead("run_time").over(Window.partitionBy("run_period").orderBy("run_time"))
     return broadcast_if_small(materialize(times.withColumn("next_run_time", following)))
 
 
-def with_tick(rows: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Add `tick`: the last full hour or time of `run_ticks` at or before a row's arrival."""
-    arrival, hour = F.col("ingested_at"), utc.floor("ingested_at", utc.HOUR)
+def with_tick(rows: DataFrame, ticks: DataFrame, width: timedelta = utc.HOUR) -> DataFrame:
+    """Add `tick`: the last start of a period or time of a run at or before a row's arrival.
+
+    The `ticks` are `run_ticks` of the same `width`.
+    """
+    arrival, period = F.col("ingested_at"), utc.floor("ingested_at", width)
     is_latest_run = (
-        (hour == F.col("run_hour"))
+        (period == F.col("run_period"))
         & (arrival >= F.col("run_time"))
         & (F.col("next_run_time").isNull() | (arrival < F.col("next_run_time")))
     )
     ticked = rows.join(ticks, is_latest_run, "left")
-    return ticked.withColumn("tick", F.coalesce("run_time", hour))
+    return ticked.withColumn("tick", F.coalesce("run_time", period))
 
 
 def _running_totals(

@@ -9,7 +9,7 @@ import pytest
 from tests.support import at, data_files, feed, message, rows
 from tests.test_scaling import physical_plan
 from tidewatch.jobs import past_runs
-from tidewatch.operators import concurrency, report_history, segments, significance, tasks
+from tidewatch.operators import concurrency, report_history, schedule, segments, significance, tasks
 from tidewatch.operators.feed import local_day_metrics
 from tidewatch.sinks.files import Folder
 from tidewatch.streaming import sliding_users
@@ -145,6 +145,15 @@ def test_past_reports_merge_the_arrivals_of_a_day_between_runs(spark, actions_of
     assert [result.count() for result in stored if "user_id" in result.columns] == [3]
 
 
+def test_digests_size_their_shuffle_of_users(spark, actions_of, stored_plans, capsys, parts):
+    size = parts * ROWS_PER_TASK - 2
+    actions = actions_of([*crowd(size), message(0, "03-03 12:00"), message(size, "03-03 12:00")])
+    scopes = [(scope, at("03-04 11:00")) for scope in ("app", "feed")]
+    figures = schedule.report_figures(actions, spark.createDataFrame(scopes, ["scope", "as_of"]))
+    assert user_partitions(*stored_plans, physical_plan(figures, capsys)) == {parts}
+    assert rows(figures, "scope", "dau") == [("app", size + 1), ("feed", size)]
+
+
 def test_local_days_have_tasks_for_every_zone(actions_of, capsys, parts):
     size = parts * ROWS_PER_TASK // 2
     metrics = local_day_metrics(actions_of(crowd(size)), ["UTC", "Pacific/Kiritimati"])

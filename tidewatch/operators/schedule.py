@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import events, utc
 from tidewatch.functions.numeric import zero_if_null
-from tidewatch.operators import filters, intraday
+from tidewatch.operators import filters, intraday, tasks
 from tidewatch.operators.detector import DEFAULT_DETECTOR, Detector, newest
 from tidewatch.operators.joins import broadcast_if_small
 from tidewatch.workspace import materialize
@@ -164,7 +164,8 @@ def _running_totals(
         .where(F.col("ingested_at").isNotNull())
     )
     entry_counts = [F.count_if(F.col("audience") == name).alias(name) for name in audiences]
-    new_users = with_tick(entries, ticks).groupBy(*keys, "tick").agg(*entry_counts)
+    with tasks.dividing(rows):
+        new_users = materialize(with_tick(entries, ticks).groupBy(*keys, "tick").agg(*entry_counts))
     new_rows = with_tick(rows, ticks).groupBy(*keys, "tick").agg(*counts)
     additions = new_users.unionByName(new_rows, allowMissingColumns=True)
 

@@ -7,7 +7,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, at, data_files, feed, message, rows, run_sql
+from tests.support import assert_same, at, data_files, feed, message, rows, run_sql, write_logs
+from tests.test_scaling import physical_plan
 from tidewatch.jobs import dashboards, ingest, rollups, source_history, tuning
 from tidewatch.operators import filters
 from tidewatch.plans import alerting, defaults, ingestion_sql
@@ -208,6 +209,47 @@ def test_a_batch_looks_up_only_slots_that_earlier_ones_reached(actions_of, outpu
     ]
 
 
+def test_a_batch_s_claims_are_worked_out_once(spark, actions_of, output_dir, monkeypatch):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(day):
+        passes.add(1)
+        return day
+
+    def claims(actions, original=source_history.source_history.claims):
+        return original(actions).withColumn("day", F.udf(counted, "date")("day"))
+
+    monkeypatch.setattr(source_history.source_history, "claims", claims)
+    history = source_history.catch_up(actions_of([feed(1, "03-03"), feed(1, "03-10")]), output_dir)
+    assert rows(history) == [(1, at("03-03"), None, "ads", 2)]
+    assert passes.value == 2
+
+
+def test_the_history_picks_its_latest_revisions_once(actions_of, output_dir, capsys):
+    history = source_history.catch_up(actions_of([feed(1, "03-03")]), output_dir)
+    assert physical_plan(history, capsys).count("FileScan") == 1
+
+
+def test_the_history_takes_odd_rows_from_either_side_of_a_week(spark, tmp_path, output_dir):
+    sources = ["ads", "organic"] * 3
+    events = [
+        *(feed(1, f"03-09 10:0{minute}", source=source) for minute, source in enumerate(sources)),
+        *[message(1, "03-09 10:01", arrived="03-10")] * 2,
+        feed(1, "03-09 09:00"),
+        feed(1, "03-09 11:00", source="organic", arrived="03-10"),
+        feed(2, "03-10 01:01", source="organic", arrived="03-09 23:00"),
+        *(feed(2, time) for time in ("03-10 01:00", "03-10 01:02", "03-10 02:00")),
+        feed(3, "03-04"),
+        feed(3, "02-01", source="organic", arrived="03-11"),
+        *(feed(3, "03-04", source=source, arrived="03-18") for source in (None, "", "Ads")),
+        feed(None, "03-10"),
+        feed(3, None, arrived="03-25"),
+    ]
+    data_dir = write_logs(tmp_path, events)
+    history = source_history.catch_up(defaults.actions(spark, data_dir, arrivals=True), output_dir)
+    assert_same(history, run_sql(ingestion_sql.USER_SOURCE_HISTORY, data_dir))
+
+
 def test_upserts_match_null_keys_and_can_set_null(spark, output_dir):
     schema = "shard int, key string, value int"
     table = VersionedTable(spark, output_dir, schema, F.col("shard"))

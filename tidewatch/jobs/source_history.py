@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewatch.functions import utc
 from tidewatch.jobs.rollups import BATCH_PREFIX, weekly_batches
 from tidewatch.operators import source_history, tasks
 from tidewatch.operators.joins import broadcast_if_small
-from tidewatch.operators.source_history import USER_SLOT
+from tidewatch.operators.source_history import SLOT, USER_SLOT
 from tidewatch.sinks import tables
+from tidewatch.sinks.files import Folder
 from tidewatch.sinks.layered import LayeredTable
 from tidewatch.workspace import materialize
 
@@ -36,14 +38,15 @@ def catch_up(
     """Merge the `weekly_batches` that the history lacks, and return it as `read` does."""
     spark, path = actions.sparkSession, f"{output_dir}/source_claims"
     table = _table(spark, output_dir)
-    for rows, batch, _ in weekly_batches(actions, table, complete_until):
+    for rows, batch, days in weekly_batches(actions, table, complete_until):
         # A batch is numbered by where it begins, so that a retry with more rows replaces it.
         revision = int(table.last_batch(BATCH_PREFIX) or FIRST_REVISION)
+        past_days = _past_days(Folder(spark, path), days, batch)
         claims = source_history.claims(rows)
         tables.append_batch(claims, path, "day", revision, balanced=True)
 
-        on_days = tables.read_around(claims, path, StructType.fromDDL(CLAIMS_SCHEMA), "day")
-        claimed = _in_touched_slots(on_days, revision)
+        on_days = tables.read_around(claims, path, StructType.fromDDL(CLAIMS_SCHEMA), "day", days)
+        claimed = _in_touched_slots(on_days, revision, past_days)
         table.add(source_history.slot_runs(claimed).withColumn("revision", F.lit(revision)), batch)
     return read(spark, output_dir)
 
@@ -53,20 +56,37 @@ def read(spark: SparkSession, output_dir: str) -> DataFrame:
     return source_history.periods(_table(spark, output_dir).read())
 
 
-def _in_touched_slots(claims: DataFrame, batch: int) -> DataFrame:
+def _past_days(stored: Folder, days: list[str], batch: str) -> list[str]:
+    """Return those of a batch's `days` that lie before its week and have `stored` claims."""
+    arrived = utc.from_micros(int(batch.removeprefix(BATCH_PREFIX)))
+    monday = utc.days_before(arrived, arrived.weekday()).isoformat()
+    return [day for day in days if day < monday and stored.exists(f"day={day}")]
+
+
+def _in_touched_slots(claims: DataFrame, batch: int, past_days: list[str]) -> DataFrame:
     """Return a batch's claims and the earlier ones of the same users and slots, divided by those.
 
     Only the few claims in a stretch of time that earlier batches have reached need looking up.
     """
     own, earlier = claims.where(F.col("batch") == batch), claims.where(F.col("batch") != batch)
-    # One row per slot of the calendar, however many users there are.
-    reached = earlier.select("day", "slot").distinct()
+    reached = _reached_slots(earlier, past_days)
     overlapping = own.join(F.broadcast(reached), reached.columns, "left_semi")
     revisited = materialize(overlapping.select(USER_SLOT).distinct())
     known = earlier.join(broadcast_if_small(revisited), USER_SLOT, "left_semi")
     return own.unionByName(known).repartition(tasks.sized_for(own), *USER_SLOT)
 
 
+def _reached_slots(earlier: DataFrame, past_days: list[str]) -> DataFrame:
+    """Return each `day, slot` that may hold `earlier` claims once, however many users there are.
+
+    `past_days` have claims nearly throughout, so all their slots are taken without reading them.
+    """
+    past = F.lit(past_days).cast("array<date>")
+    slots = earlier.sparkSession.range(0, utc.DAY // SLOT, numPartitions=1)
+    recent = earlier.where(~F.array_contains(past, F.col("day"))).select("day", "slot").distinct()
+    return recent.union(slots.select(F.explode(past), F.col("id").cast("int")))
+
+
 def _table(spark: SparkSession, output_dir: str) -> LayeredTable:
     def latest(runs: DataFrame) -> DataFrame:
         ranked = runs.withColumn("latest", F.max("revision").over(Window.partitionBy(USER_SLOT)))

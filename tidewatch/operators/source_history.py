@@ -46,18 +46,28 @@ def slot_runs(claimed: DataFrame) -> DataFrame:
 def periods(runs: DataFrame) -> DataFrame:
     """Join `slot_runs` across slots into `PERIOD`s. Only a user's last has no `valid_to`."""
     at_edge = F.col("opens_slot") | F.isnull("valid_to")
-    in_order = Window.partitionBy("user_id").orderBy("valid_from")
-    changes = ~F.col("opens_slot") | (F.col("source") != F.lag("source").over(in_order))
-    span = F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("end")
-    joined = (
-        runs.where(at_edge)
-        .withColumn("changes", changes)
-        .withColumn("period", F.count_if("changes").over(in_order))
-        .groupBy("user_id", "period", "source")
-        .agg(*span, *totals("events"))
-        .withColumn("valid_to", F.coalesce("end", F.lead("valid_from").over(in_order)))
+    # A run inside a slot is a period as it is, so it stays apart from the user's other runs.
+    in_order = Window.partitionBy("user_id", "apart").orderBy("valid_from")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    continues = F.col("opens_slot") & F.col("source").eqNullSafe(F.lag("source").over(in_order))
+    # A period's first run stands for it, and the next period's first run tells how it ended.
+    starts = (
+        runs.withColumn("apart", F.when(~at_edge, F.col("valid_from")))
+        .withColumns(
+            {
+                "continues": continues,
+                "last_end": F.coalesce(F.lag("valid_to").over(in_order), "valid_from"),
+                "events_before": F.sum("events").over(so_far) - F.col("events"),
+                "all_events": F.sum("events").over(whole),
+            }
+        )
+        .where(~F.col("continues"))
     )
-    return joined.select(PERIOD).union(runs.where(~at_edge).select(PERIOD))
+    end = F.coalesce("valid_to", F.lead("last_end").over(in_order))
+    events_by_end = F.coalesce(F.lead("events_before").over(in_order), "all_events")
+    ended = starts.withColumns({"valid_to": end, "events": events_by_end - F.col("events_before")})
+    return ended.select(PERIOD)
 
 
 def _moments(claimed: DataFrame) -> DataFrame:

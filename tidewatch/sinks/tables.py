@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import secrets
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +28,17 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
-def read_around(rows: DataFrame, path: str, schema: StructType, by: str) -> DataFrame:
-    """Read the folders that `rows` touch of a table divided `by` a column; list no others."""
+def read_around(
+    rows: DataFrame, path: str, schema: StructType, by: str, touched: Collection[str] | None = None
+) -> DataFrame:
+    """Read the folders that `rows` touch of a table divided `by` a column; list no others.
+
+    A caller that knows the `touched` values of that column saves a pass over `rows`.
+    """
     spark, table = rows.sparkSession, Folder(rows.sparkSession, path)
-    values = rows.select(F.col(by).cast("string")).distinct().collect() if table.exists() else []
-    folders = [f"{path}/{by}={value}" for (value,) in values if table.exists(f"{by}={value}")]
+    if touched is None and table.exists():
+        touched = [value for (value,) in rows.select(F.col(by).cast("string")).distinct().collect()]
+    folders = [f"{path}/{by}={value}" for value in touched or () if table.exists(f"{by}={value}")]
     if not folders:
         return empty_table(spark, schema)
     return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(schema.names)

stream_sliding_active_users: count users and events in one pass

Symptom: Every micro-batch was read twice, and most of the CPU time went into the stage that holds the state.
Evidence: Users and events were two sides of a union, each with its own scan and four copies of a row; the state had an entry for every user and window.
Fix: One aggregation gives both, and the four windows that start in an hour share a user's entry, so the added tallies need no more memory. The state has a new layout, so an existing sliding_users stream must be rebuilt in a new output folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1902 -> 1322 s, shuffle 1.22 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.70 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 134 -> 117 MB; at 6 GB of input CPU 9819 -> 5697 s, shuffle 9.74 -> 8.04 GB, spill 0.00 -> 0.00 GB, read 20.87 -> 16.19 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 252 -> 193 MB; with hot keys, at 1 GB of input CPU 1830 -> 1180 s, shuffle 1.17 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.68 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 134 -> 114 MB.

@@ -29,6 +29,9 @@ PARTITIONS = "spark.sql.shuffle.partitions"
 # A stateful query turns adaptive execution off, but its sink runs batch queries that rely on it.
 SINK_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
 
+# A condition, or a list of which any may hold. Those that are also used alone share their state.
+AnyOf = Column | list[Column]
+
 _STARTING = threading.RLock()
 
 
@@ -88,44 +91,70 @@ def with_batch_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn("batch_time", F.current_timestamp())
 
 
-def first_seen_now(condition: Column) -> Column:
+def first_seen_now(condition: AnyOf) -> Column:
     """Aggregate: whether this batch is the first in which one of a group's rows meets `condition`.
 
     It is for update mode, over rows `with_batch_time`. It does the work of `dropDuplicates`, which
     would send all the copies of a key to one task; an aggregate merges them before the shuffle.
     """
-    seen, now = F.when(condition, F.col("batch_time")), F.current_timestamp()
-    return F.min(seen).eqNullSafe(now) & F.max(seen).eqNullSafe(now)
+    tests, now = condition if isinstance(condition, list) else [condition], F.current_timestamp()
+    seen = [end(F.when(test, F.col("batch_time"))) for test in tests for end in (F.min, F.max)]
+    return F.least(*seen).eqNullSafe(now) & F.greatest(*seen).eqNullSafe(now)
 
 
-def newcomers(rows: DataFrame, keys: Sequence[str], users: Mapping[str, Column]) -> DataFrame:
+def newcomers(
+    rows: DataFrame, keys: Sequence[str], users: Mapping[str, AnyOf], tally_by: Sequence[str] = ()
+) -> DataFrame:
     """Return a stream, for update mode, of each batch's users per `keys`.
 
     Each of `users` is 1 if the batch has the user's first row that meets its condition, or else 0.
-    The state expires if `rows` have a `deadline`.
+    The state expires if `rows` have a `deadline`. With columns to `tally_by`, further rows without
+    a user give the `tally` of all users' rows in the batch for each value of those.
     """
     expiry = ["deadline"] if "deadline" in rows.columns else []
+    visits = with_batch_time(rows.where(events.has_user()))
+    firsts = [first_seen_now(test).cast("long").alias(name) for name, test in users.items()]
+    if not tally_by:
+        return visits.groupBy(*keys, *expiry, "user_id").agg(*firsts).drop(*expiry)
+
+    # Each row goes to its user's group, and to a tally that belongs to this batch alone.
+    twice = visits.withColumn("tallied_at", F.explode(F.array(F.lit(None), "batch_time")))
+    is_tally = F.isnotnull("tallied_at")
+    if expiry:
+        # Spark drops groups whose deadline has passed, but a tally counts rows out of order too.
+        on_clock = rows.schema["deadline"].metadata
+        deadline = F.greatest("deadline", "tallied_at")
+        twice = twice.withColumn("deadline", deadline).withMetadata("deadline", on_clock)
+    user = F.when(~is_tally, F.col("user_id")).alias("user_id")
+    kinds = (F.when(is_tally, F.col(name)).alias(name) for name in tally_by)
     return (
-        with_batch_time(rows.where(events.has_user()))
-        .groupBy(*keys, *expiry, "user_id")
-        .agg(*(first_seen_now(test).cast("long").alias(name) for name, test in users.items()))
-        .drop(*expiry)
+        twice.groupBy(*keys, *expiry, user, "tallied_at", *kinds)
+        .agg(*firsts, F.count_if(is_tally).alias("tally"))
+        .withColumns({name: F.when(~is_tally, F.col(name)) for name in users})
+        .drop(*expiry, "tallied_at")
     )
 
 
 def increments(
     rows: DataFrame,
     keys: Sequence[str],
-    users: Mapping[str, Column],
+    users: Mapping[str, AnyOf],
     counts: Mapping[str, Column],
+    tally_by: Sequence[str] = (),
 ) -> DataFrame:
     """Return a stream, for update mode, of what each batch adds to counts per `keys`.
 
     `users` names counts of distinct users and `counts` counts of rows, each by the condition that
     a row must meet. Only the users need state, that of their `newcomers`.
+
+    Counting the rows takes a second scan of each batch. To save it where all rows have a user, name
+    as `tally_by` the few columns besides `keys` on which the conditions of `counts` depend.
     """
+    first_visits = newcomers(rows, keys, users, tally_by).drop("user_id")
+    if tally_by:
+        tallied = (F.when(test, F.col("tally")).alias(name) for name, test in counts.items())
+        return first_visits.select(*keys, *users, *tallied)
     counted = rows.select(*keys, *(test.cast("long").alias(name) for name, test in counts.items()))
-    first_visits = newcomers(rows, keys, users).drop("user_id")
     return first_visits.unionByName(counted, allowMissingColumns=True)
 
 

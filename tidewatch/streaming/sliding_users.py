@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import operator
 from datetime import timedelta
+from functools import reduce
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +18,7 @@ from tidewatch.streaming.batches import increments, start_query, total_increment
 
 NAME = "sliding_users"
 SERVICES = events.SERVICES
+QUARTERS = utc.HOUR // utc.QUARTER_HOUR
 WINDOW = ("window_start", "window_end")
 SCHEMA = "scope string, window_start timestamp, window_end timestamp, users long, events long"
 
@@ -26,38 +30,40 @@ def start(
     max_delay: timedelta = utc.DAY,
 ) -> StreamingQuery:
     """Update each scope's hour-long windows with the rows that are at most `max_delay` late."""
-    quarter = utc.period_number("time", utc.QUARTER_HOUR)
-    starts = [quarter - back for back in range(utc.HOUR // utc.QUARTER_HOUR)]
-    window_start = F.explode(F.array(*(utc.period(number, utc.QUARTER_HOUR) for number in starts)))
-    deadline = utc.shift("window_start", utc.HOUR + max_delay)
+    # A row's windows start in its own hour or the one before. All the windows that start in one
+    # hour, and their three scopes, share one state entry per user.
+    earliest = utc.shift("time", utc.QUARTER_HOUR - utc.HOUR)
+    hours = F.sequence(utc.period_number(earliest, utc.HOUR), utc.period_number("time", utc.HOUR))
+    deadline = utc.shift(_window_start(QUARTERS - 1), utc.HOUR + max_delay)
+    quarter = utc.period_number("time", utc.QUARTER_HOUR) - F.col("hour") * QUARTERS
     rows = (
-        arrivals.until(deadline, window_start.alias("window_start"))
+        arrivals.until(deadline, F.explode(hours).alias("hour"))
         .where(events.has_user() & (events.delay_micros() <= utc.micros(max_delay)))
-        .withColumn("window_end", utc.shift("window_start", utc.HOUR))
+        .withColumn("quarter", quarter)
     )
-    # The three scopes share one state entry per user and window.
     scopes = {
-        events.FEED: events.in_feed(),
-        events.MESSENGER: events.in_messenger(),
-        events.APP: F.lit(True),
+        events.FEED: [events.in_feed()],
+        events.MESSENGER: [events.in_messenger()],
+        events.APP: [events.in_feed(), events.in_messenger()],
     }
-    changes = increments(
-        rows,
-        WINDOW,
-        users={f"{scope}_users": test for scope, test in scopes.items()},
-        counts={f"{scope}_events": test for scope, test in scopes.items()},
-    )
-
-    def condense(batch: DataFrame) -> DataFrame:
-        per_scope = (
+    users, counts, per_window = {}, {}, []
+    for first, (scope, tests) in product(range(QUARTERS), scopes.items()):
+        inside, name = F.col("quarter").between(first, first + QUARTERS - 1), f"{scope}_{first}"
+        users[f"{name}_users"] = [inside & test for test in tests]
+        counts[f"{name}_events"] = inside & reduce(operator.or_, tests)
+        per_window.append(
             F.struct(
                 F.lit(scope).alias("scope"),
-                F.col(f"{scope}_users").alias("users"),
-                F.col(f"{scope}_events").alias("events"),
+                _window_start(first).alias("window_start"),
+                _window_start(first + QUARTERS).alias("window_end"),
+                F.col(f"{name}_users").alias("users"),
+                F.col(f"{name}_events").alias("events"),
             )
-            for scope in scopes
         )
-        totals = total_increments(batch, WINDOW).select(*WINDOW, F.inline(F.array(*per_scope)))
+    changes = increments(rows, ["hour"], users, counts, tally_by=["service", "quarter"])
+
+    def condense(batch: DataFrame) -> DataFrame:
+        totals = total_increments(batch, ["hour"]).select(F.inline(F.array(*per_window)))
         return totals.where(F.col("events") > 0)
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -72,5 +78,10 @@ def read(spark: SparkSession, output_dir: str) -> DataFrame:
     return _table(spark, output_dir).read()
 
 
+def _window_start(quarters: int) -> Column:
+    """The time so many quarter hours after the start of a row's `hour`."""
+    return utc.period(F.col("hour") * QUARTERS + quarters, utc.QUARTER_HOUR)
+
+
 def _table(spark: SparkSession, output_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{output_dir}/{NAME}", SCHEMA, utc.day("window_start"))

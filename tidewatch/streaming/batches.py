@@ -165,5 +165,11 @@ def total_increments(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _unordered(batch: DataFrame) -> DataFrame:
-    """Make a batch forget the order left by a sorting aggregate, with which it cannot be cached."""
+    """Make a batch forget the order left by a sorting aggregate, with which it cannot be cached.
+
+    Other batches stay as they are. A coalesced task asks only for the host that has its state, not
+    for the executor, and any other executor must first rebuild that state from the checkpoint.
+    """
+    if batch._jdf.queryExecution().analyzed().outputOrdering().isEmpty():
+        return batch
     return batch.coalesce(2**31 - 1)
